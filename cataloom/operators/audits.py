@@ -1,0 +1,261 @@
+"""Finds what documents silently lose or multiply, and how many products each fault reaches."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cataloom.codes import IMAGE_ATTRIBUTES, PRODUCT_FEATURES, THUMBNAIL_WIDTHS, XML_TYPES
+from cataloom.functions.scalars import strict_int
+from cataloom.operators.content import ITEM_DEPTH, NAME_DEPTH, of_types, parse_content
+from cataloom.operators.deliveries import with_path_parts
+from cataloom.operators.images import IMAGE_TABLES, image_assets, image_attributes
+from cataloom.operators.specs import EXT_ROLES, MAIN_ROLES
+from cataloom.plans.reshape import literal_table, union_all
+from cataloom.plans.skew import skew_join
+from cataloom.sources.catalog import Catalog
+from cataloom.sources.schemas import CATALOG_TABLES
+
+# The columns of each table that point to another table, with the table they point to.
+FOREIGN_KEYS = {
+    "links": {"contentguid": "assets"},
+    "attributes": {"contentguid": "assets", "metavalueid": "attribute_values"},
+    "content": {"contentguid": "assets"},
+    "main_lines": dict.fromkeys(MAIN_ROLES, "main_terms"),
+    "ext_lines": dict.fromkeys(EXT_ROLES, "ext_terms"),
+}
+
+# The columns that are meant to identify a row, though nothing enforces it.
+INTENDED_KEYS = {
+    "assets": ("contentguid",),
+    "links": ("prodid", "contentguid"),
+    "attributes": ("contentguid", "metaatrid"),
+    "attribute_values": ("metavalueid",),
+    "descriptions": ("prodid",),
+    "main_terms": ("id",),
+    "ext_terms": ("id",),
+}
+
+# The kinds of id that products share, with the table and columns through which they use them.
+SHARED_IDS = {
+    "asset": ("links", ("contentguid",)),
+    "main_term": ("main_lines", tuple(MAIN_ROLES)),
+    "ext_term": ("ext_lines", tuple(EXT_ROLES)),
+}
+
+
+def with_product_count(catalog: Catalog, findings: DataFrame) -> DataFrame:
+    """Add the number of distinct products that link to each finding's ``contentguid``."""
+    counts = catalog.links.dropna().distinct().groupBy("contentguid").count()
+    return findings.join(counts, "contentguid", "left").selectExpr(
+        *findings.columns, "coalesce(count, 0) AS product_count"
+    )
+
+
+def control_totals(catalog: Catalog) -> DataFrame:
+    """Rows, nulls, distinct values and bytes of every column, to compare two copies of a catalog."""
+    catalog.require()
+    columns = {table: schema.columns for table, schema in CATALOG_TABLES.items()}
+    return _value_counts(catalog, columns).groupBy("table_name", "column_name").agg(
+        F.expr("sum(copies) AS row_count"),
+        F.expr("sum(IF(value IS NULL, copies, 0)) AS null_count"),
+        F.expr("count(value) AS distinct_count"),
+        F.expr("sum(coalesce(octet_length(value), 0) * copies) AS total_bytes"),
+    )
+
+
+def integrity_audit(catalog: Catalog) -> DataFrame:
+    """For each foreign key, count the rows whose id is null, unknown or defined more than once.
+
+    Both sides are reduced to one row per id before they meet, so a hot id is no burden.
+    """
+    targets = {target for keys in FOREIGN_KEYS.values() for target in keys.values()}
+    catalog.require(*FOREIGN_KEYS, *targets)
+    target_of_column = " ".join(
+        f"WHEN table_name = '{CATALOG_TABLES[table].name}' AND column_name = '{column}' "
+        f"THEN '{target}'"
+        for table, keys in FOREIGN_KEYS.items()
+        for column, target in keys.items()
+    )
+    used = _value_counts(catalog, FOREIGN_KEYS).selectExpr("*", f"CASE {target_of_column} END target")
+    definitions = union_all(
+        catalog[target].selectExpr(f"'{target}' AS target", f"{INTENDED_KEYS[target][0]} AS value")
+        for target in sorted(targets)
+    )
+    defined = definitions.groupBy("target", "value").agg(F.expr("count(*) AS definitions"))
+    orphan = "value IS NOT NULL AND definitions IS NULL"
+    return (
+        used.join(defined, ["target", "value"], "left")
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.expr("sum(copies) AS row_count"),
+            F.expr("sum(IF(value IS NULL, copies, 0)) AS null_rows"),
+            F.expr(f"sum(IF({orphan}, copies, 0)) AS orphan_rows"),
+            F.expr("sum(IF(definitions > 1, copies, 0)) AS multiplied_rows"),
+            F.expr(f"count_if({orphan}) AS orphan_values"),
+        )
+    )
+
+
+def repeated_keys(catalog: Catalog) -> DataFrame:
+    """The intended keys that have several rows; ``distinct_rows`` is 1 where these are copies."""
+    catalog.require(*INTENDED_KEYS)
+
+    def keyed_rows(table: str) -> DataFrame:
+        first, second = (*INTENDED_KEYS[table], "''")[:2]
+        others = [column for column in catalog[table].columns if column not in INTENDED_KEYS[table]]
+        return catalog[table].selectExpr(
+            f"'{CATALOG_TABLES[table].name}' AS table_name",
+            f"{first} AS key_1",
+            f"CAST({second} AS string) AS key_2",
+            *(f"CAST({column} AS string) AS other_{i}" for i, column in enumerate(others)),
+        )
+
+    rows = union_all(map(keyed_rows, INTENDED_KEYS)).where("key_1 IS NOT NULL AND key_2 IS NOT NULL")
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.expr("count(*) AS copies"))
+        .groupBy("table_name", "key_1", "key_2")
+        .agg(F.expr("sum(copies) AS row_count"), F.expr("count(*) AS distinct_rows"))
+        .where("row_count > 1")
+    )
+
+
+def change_impact(catalog: Catalog, min_products: int = 2) -> DataFrame:
+    """``kind, id, product_count`` for the assets and terms that at least so many products use."""
+    catalog.require(*(table for table, _ in SHARED_IDS.values()))
+    uses = union_all(
+        catalog[table].selectExpr(f"'{kind}' kind", f"explode(array({', '.join(ids)})) id", "prodid")
+        for kind, (table, ids) in SHARED_IDS.items()
+    )
+    counts = uses.dropna().distinct().groupBy("kind", "id").agg(F.expr("count(*) AS product_count"))
+    return counts.where(f"product_count >= {min_products}")
+
+
+def content_reconciliation(catalog: Catalog, deliveries: DataFrame) -> DataFrame:
+    """Whether each XML asset id is ``registered``, ``delivered`` and ``stored``."""
+    catalog.require("assets", "content", "links")
+    places = {
+        "registered": of_types(catalog.assets, XML_TYPES).where("contentguid IS NOT NULL"),
+        "delivered": with_path_parts(deliveries).where(r"contentguid RLIKE r'\A[^/]+\z'"),
+        "stored": catalog.content,
+    }
+    sightings = union_all(
+        rows.selectExpr("contentguid", f"true AS `{place}`") for place, rows in places.items()
+    )
+    flags = [F.expr(f"count(`{place}`) > 0 AS `{place}`") for place in places]
+    return with_product_count(catalog, sightings.groupBy("contentguid").agg(*flags))
+
+
+def image_attribute_faults(catalog: Catalog) -> DataFrame:
+    """``contentguid, metaatrid, fault, product_count``: the gravest fault of each image attribute.
+
+    From the gravest down: ``missing``, ``unknown_value`` and ``not_integer`` make a rendition
+    vanish, ``null_value`` shows as null, and ``several_values`` repeats the rendition.
+    """
+    catalog.require(*IMAGE_TABLES)
+    values = catalog.attribute_values.withColumns(
+        {"number": strict_int("metavaluename"), "defined": F.lit(True)}
+    )
+    stated = skew_join(image_attributes(catalog), values, "metavalueid", "left")
+    expected = image_assets(catalog).selectExpr(
+        "contentguid", f"explode(array{tuple(IMAGE_ATTRIBUTES.values())}) metaatrid", "true expected"
+    )
+    fault = f"""CASE
+        WHEN count(expected) = count(*) THEN 'missing'
+        WHEN count(defined) = 0 THEN 'unknown_value'
+        WHEN metaatrid <> {IMAGE_ATTRIBUTES["imageid"]} AND count(number) < count(metavaluename)
+            THEN 'not_integer'
+        WHEN count(metavaluename) < count(defined) THEN 'null_value'
+        WHEN count(defined) > 1 THEN 'several_values'
+    END"""
+    faults = (
+        union_all([stated, expected])
+        .groupBy("contentguid", "metaatrid")
+        .agg(F.expr(f"IF(count(expected) > 0, {fault}, NULL) AS fault"))
+    )
+    return with_product_count(catalog, faults.where("fault IS NOT NULL"))
+
+
+def missing_thumbnails(renditions: DataFrame) -> DataFrame:
+    """The thumbnail widths that each picture lacks, with the widest rendition to make them from."""
+    lacking = ", ".join(
+        f"IF(bool_or(width = {width}), NULL, {width})" for width in THUMBNAIL_WIDTHS.values()
+    )
+    best_source = "min(IF(width IS NULL, NULL, struct(~width, url IS NULL, url, width)))"
+    pictures = (
+        renditions.where("imageid IS NOT NULL")
+        .groupBy("prodid", "imageid")
+        .agg(F.expr(f"array_compact(array({lacking})) AS lacking"), F.expr(f"{best_source} source"))
+    )
+    return pictures.selectExpr(
+        "prodid",
+        "imageid",
+        "explode(lacking) AS missing_width",
+        "source.width AS source_width",
+        "source.url AS source_url",
+    )
+
+
+def unparsable_content(catalog: Catalog) -> DataFrame:
+    """``contentguid, mediatypeid, problem, product_count`` of stored documents that give no text."""
+    parsed = parse_content(catalog.require("content", "links").content).where("nodes IS NULL")
+    problem = "IF(content IS NULL, 'null_content', 'bad_xml') AS problem"
+    return with_product_count(catalog, parsed.selectExpr("contentguid", "mediatypeid", problem))
+
+
+def feature_pairing_audit(catalog: Catalog) -> DataFrame:
+    """Feature documents with an item that does not give exactly one name and one text.
+
+    From ``first_irregular`` on, pairing by position may put a name beside the wrong text.
+    """
+    parsed = parse_content(catalog.require("content", "links").content, [PRODUCT_FEATURES])
+    # An outline such as "|NT|T" has a bar for each item, then a letter for each name and text.
+    outline = f"""array_join(transform(nodes, node -> CASE
+        WHEN node.depth = {ITEM_DEPTH} THEN IF(node.text IS NULL, '|', 'T')
+        WHEN node.depth = {NAME_DEPTH} AND node.text IS NOT NULL THEN 'N'
+    END), '')"""
+    regular = f"transform(regexp_extract_all({outline}, '[|]([NT]*)'), item -> item IN ('NT', 'TN'))"
+    audited = parsed.withColumn("regular", F.expr(regular)).selectExpr(
+        "contentguid",
+        "size(regular) AS item_count",
+        "size(names) AS name_count",
+        "size(texts) AS text_count",
+        "CAST(array_position(regular, false) - 1 AS int) AS first_irregular",
+    )
+    return with_product_count(catalog, audited.where("first_irregular >= 0"))
+
+
+def lost_text(catalog: Catalog) -> DataFrame:
+    """Stored documents with visible characters outside the elements that documents show."""
+
+    def visible_characters(texts: str) -> str:
+        return rf"CAST(length(regexp_replace(concat_ws('', {texts}), r'[ \t\r\n]+', '')) AS bigint)"
+
+    measured = parse_content(catalog.require("content", "links").content).selectExpr(
+        "contentguid",
+        "mediatypeid",
+        f"{visible_characters('nodes.text')} AS total_chars",
+        f"{visible_characters('names, texts')} AS kept_chars",
+    )
+    return with_product_count(catalog, measured.where("kept_chars < total_chars"))
+
+
+def _value_counts(catalog: Catalog, columns: dict[str, dict[str, str]]) -> DataFrame:
+    """``table_name, column_name, value, copies``, from one scan of each table.
+
+    Every column has at least a row of zero nulls, so that an empty table is reported too.
+    """
+    names = [(CATALOG_TABLES[table].name, column) for table in columns for column in columns[table]]
+    zeros = literal_table(catalog.spark, names, "table_name string, column_name string")
+
+    def values(table: str) -> DataFrame:
+        cells = ", ".join(f"'{column}', CAST({column} AS string)" for column in columns[table])
+        return catalog[table].selectExpr(
+            f"'{CATALOG_TABLES[table].name}' AS table_name",
+            f"stack({len(columns[table])}, {cells}) AS (column_name, value)",
+            "true AS counted",
+        )
+
+    cells = union_all([*map(values, columns), zeros])
+    return cells.groupBy("table_name", "column_name", "value").agg(F.expr("count(counted) copies"))
