@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +16,11 @@ from cataloom.operators.specs import ext_spec_rows
 from cataloom.plans.staging import stage
 from cataloom.sources.catalog import Catalog
 
-# Attributes are hashed to a fixed number of columns, which bounds the size of the centers.
-_COLUMNS = 2**12
+# The vectors have a column for each of the most common attributes, which bounds the centers' size.
+_MAX_COLUMNS = 2**13
 _FINE_CLUSTERS_PER_TEMPLATE = 5
 _PASSES = 3
-_SETS_PER_PARTITION = 50_000
+_SETS_PER_PARTITION = 20_000
 
 
 def template_clusters(catalog: Catalog, templates: int = 20) -> DataFrame:
@@ -29,25 +29,25 @@ def template_clusters(catalog: Catalog, templates: int = 20) -> DataFrame:
     Clusters are numbered from 0 to ``templates - 1``. Products that fill the same attributes share
     one, and the same catalog always gives the same result.
     """
-    attributes = ext_spec_rows(catalog).drop("lines").dropna().repartition("prodid").distinct()
+    named = ext_spec_rows(catalog).where("head IS NOT NULL AND name IS NOT NULL")
     products = stage(
-        attributes.groupBy("prodid").agg(
-            F.expr("int(count(*)) AS attribute_count"),
-            F.expr("sort_array(collect_set(pmod(hash(head, name), 65536))) AS attributes"),
-        )
+        named.selectExpr("prodid", "xxhash64(head, name) AS attribute")
+        .repartition("prodid")
+        .groupBy("prodid")
+        .agg(F.expr("CAST(sort_array(collect_set(attribute)) AS array<string>) AS attributes"))
     )
-    sets = products.groupBy("attributes").agg(F.expr("double(count(*)) AS weight"))
+    sets = stage(products.groupBy("attributes").agg(F.expr("double(count(*)) AS weight")))
     set_count = sets.count()
     if set_count < 2:
-        return products.selectExpr("prodid", "attribute_count", "0 AS cluster")
+        return products.selectExpr("prodid", "size(attributes) AS attribute_count", "0 AS cluster")
 
     # K-means samples by position, so a fixed layout of the rows is what makes it repeatable.
     layout = sets.repartition(set_count // _SETS_PER_PARTITION + 2, "attributes")
-    vectors = HashingTF(inputCol="attributes", outputCol="features", numFeatures=_COLUMNS, binary=True)
+    vectors = _vectorizer(sets)
     examples = vectors.transform(layout.sortWithinPartitions("attributes"))
-    model = KMeans(
-        k=templates * _FINE_CLUSTERS_PER_TEMPLATE, maxIter=_PASSES, weightCol="weight", seed=0
-    ).fit(examples)
+    fine_clusters = templates * _FINE_CLUSTERS_PER_TEMPLATE
+    kmeans = KMeans(k=fine_clusters, maxIter=_PASSES, weightCol="weight", solver="row", seed=0)
+    model = kmeans.fit(examples)
 
     centers = np.array(model.clusterCenters())
     weights = np.zeros(len(centers))
@@ -55,10 +55,23 @@ def template_clusters(catalog: Catalog, templates: int = 20) -> DataFrame:
         weights[fine] = weight
     merged = ", ".join(map(str, _merge_centers(centers, weights, templates)))
     return model.transform(vectors.transform(products)).selectExpr(
-        "prodid", "attribute_count", f"array({merged})[prediction] AS cluster"
+        "prodid", "size(attributes) AS attribute_count", f"array({merged})[prediction] AS cluster"
     )
 
 
+def _vectorizer(sets: DataFrame) -> CountVectorizerModel:
+    """Chooses the columns; unlike ``CountVectorizer``, it breaks ties the same way every time."""
+    common = (
+        sets.selectExpr("explode(attributes) AS attribute", "weight")
+        .groupBy("attribute")
+        .agg(F.expr("sum(weight) AS products"))
+        .orderBy(F.desc("products"), "attribute")
+        .take(_MAX_COLUMNS)
+    )
+    columns = [row.attribute for row in common]
+    return CountVectorizerModel.from_vocabulary(columns, "attributes", "features")
+
+
 def _merge_centers(centers: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarray:
     """The group of each center, after always merging the two that add the least squared error."""
     weights = np.maximum(weights, 1e-9)

@@ -21,7 +21,7 @@ def catalog_scan(spark: SparkSession, location: str) -> DataFrame:
     return audits.control_totals(read_catalog(spark, location))
 
 
-CONTROL_TOTALS_SQL = " UNION ALL ".join(
+CATALOG_SCAN_SQL = " UNION ALL ".join(
     f"""
     SELECT '{schema.name}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
            count(*) - count("{column}") AS null_count, count(DISTINCT "{column}") AS distinct_count,

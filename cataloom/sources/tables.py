@@ -33,7 +33,7 @@ _COMPACTION_SHARE = 0.25
 class Table:
     """A table at ``<folder>/<schema name>``, with a non-null ``key`` if rows are to be replaced.
 
-    Every write is all or nothing. A write may carry a ``label``; it is skipped if the newest
+    Every write is all or nothing, and may carry a ``label``. A change is skipped if the newest
     labelled write has the same one, which makes a repeated step or stream batch harmless.
     """
 
@@ -131,7 +131,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, kind: str, rows: DataFrame, label: str | None) -> None:
-        if label and label == self.last_label():
+        if label and kind not in _WHOLE_KINDS and label == self.last_label():
             return
         with self.versions.new_version(kind, label) as folder:
             if kind != "delete":
