@@ -6,12 +6,12 @@ from cataloom.jobs.export import export_documents, read_export
 from cataloom.jobs.publish import publish_catalog
 from cataloom.jobs.published_documents import PublishedDocuments
 from cataloom.operators.documents import (
-    DocumentOptions,
     product_document,
     product_documents,
     product_sections,
     register_sql,
 )
+from cataloom.operators.layout import DocumentOptions
 from cataloom.session import build_session
 from cataloom.sources.catalog import Catalog, read_catalog, read_database
 from cataloom.sources.download_folder import read_download_folder

@@ -21,7 +21,8 @@ from cataloom.jobs.export import export_documents, export_to_table
 from cataloom.jobs.publish import publish_catalog
 from cataloom.jobs.published_documents import PublishedDocuments
 from cataloom.jobs.storefront import write_listing_feed, write_search_index
-from cataloom.operators.documents import DocumentOptions, product_document, product_documents
+from cataloom.operators.documents import product_document, product_documents
+from cataloom.operators.layout import DocumentOptions
 from cataloom.plans.staging import staging_scope
 from cataloom.session import build_session
 from cataloom.sources.catalog import Catalog, read_catalog, read_table

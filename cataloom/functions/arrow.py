@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 def map_values(
     function: Callable[..., Any], column: Column | str, result_type: pa.DataType, *fixed: Any
 ) -> Column:
-    """Compute ``function(value, *fixed)`` for each value of ``column``; nulls stay null.
+    """Compute ``function(value, *fixed)`` once for each distinct value in a batch; null stays null.
 
     The function travels inside the plan, so executors need not have this package installed.
     The call is marked nondeterministic only to keep the optimizer from copying it into
@@ -23,10 +23,9 @@ def map_values(
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.array(
-            [None if value is None else function(value, *fixed) for value in values.to_pylist()],
-            result_type,
-        )
+        coded = values.dictionary_encode()
+        results = [function(value, *fixed) for value in coded.dictionary.to_pylist()]
+        return pa.array(results, result_type).take(coded.indices)
 
     apply.__name__ = function.__name__.lstrip("_")
     return F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()(column)

@@ -10,15 +10,23 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cataloom.functions.arrow import map_values
+from cataloom.functions.scalars import byte_slice
 
 _MEMBERS = pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())]))
-_SEPARATORS = re.compile(r"[ \t\r\n,:]*")
+_SLOT = re.compile(r'"\$(\w+)"')
+
+# The punctuation of an object, with the white space that JSON allows around it.
+_OPENING = re.compile(r"[ \t\r\n]*\{[ \t\r\n]*")
+_COLON = re.compile(r"[ \t\r\n]*:[ \t\r\n]*")
+_COMMA = re.compile(r"[ \t\r\n]*,[ \t\r\n]*")
+_CLOSING = re.compile(r"[ \t\r\n]*\}[ \t\r\n]*")
 
 # The type of a JSON value by its first character; any other character starts a number.
 _TYPE_BY_INITIAL = {
@@ -41,24 +49,30 @@ def json_string(text: Column | str) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def json_constant(text: str) -> Column:
-    """A fixed text as a JSON string."""
-    return F.lit(json.dumps(text, ensure_ascii=False))
+def fill_template(template: Any) -> Column:
+    """The JSON text of a Python value in which each string ``"$name"`` is a slot.
+
+    A slot is filled with the JSON text in the column of that name, or with ``null``.
+    """
+    first, *others = _SLOT.split(_compact(template))
+    pieces = [_sql_text(first)]
+    for slot, following in zip(others[::2], others[1::2]):
+        pieces += [f"coalesce(`{slot}`, 'null')", _sql_text(following)]
+    return F.expr(f"concat({', '.join(pieces)})")
+
 
+def template_slots(template: Any) -> list[str]:
+    """The names of the columns that :func:`fill_template` reads."""
+    return _SLOT.findall(_compact(template))
 
-def or_json_null(value: Column | str) -> Column:
-    """JSON text, or the JSON word ``null`` where there is none."""
-    return F.coalesce(value, F.lit("null"))
 
+def join_members(columns: Mapping[str, str]) -> Column:
+    """The text ``"a":1,"b":2`` from fixed keys, each with the name of a column of JSON text.
 
-def json_object(values: Mapping[str, Column | str]) -> Column:
-    """An object with fixed keys, from each value's JSON text. A null column omits its member."""
-    return enclose_members(
-        *(
-            F.concat(F.lit(f"{json.dumps(key, ensure_ascii=False)}:"), value)
-            for key, value in values.items()
-        )
-    )
+    A null column leaves its member out.
+    """
+    members = [f"{_sql_text(_compact(key) + ':')} || `{column}`" for key, column in columns.items()]
+    return F.expr(f"concat_ws(',', {', '.join(members)})")
 
 
 def json_member(key: Column | str, value: Column | str) -> Column:
@@ -78,7 +92,7 @@ def object_members(text: Column | str) -> Column:
     result is null unless the text is one strictly valid JSON object. Spark's own JSON functions
     forgive single quotes and trailing text and rewrite values, so this uses Python's decoder.
     """
-    return map_values(_object_members, text, _MEMBERS)
+    return map_values(_object_members, text, _MEMBERS, _StrictDecoder())
 
 
 def member_texts(members: Column | str) -> Column:
@@ -87,12 +101,8 @@ def member_texts(members: Column | str) -> Column:
 
 
 def append_members(document: Column, members: Column) -> Column:
-    """Add the result of :func:`object_members` to the end of a compact object.
-
-    The object is not parsed, and is cut as bytes because counting its characters would cost
-    more than the rest of the work.
-    """
-    unclosed = F.substring(document.cast("binary"), 1, F.octet_length(document) - 1).cast("string")
+    """Add the result of :func:`object_members` to the end of a compact object, unparsed."""
+    unclosed = byte_slice(document, 0, F.octet_length(document) - 1)
     separator = F.when(document == "{}", "").otherwise(",")
     extended = F.concat(unclosed, separator, F.array_join(member_texts(members), ","), F.lit("}"))
     return F.when(F.array_size(members) > 0, extended).otherwise(document)
@@ -104,23 +114,42 @@ def json_type(value: Column | str) -> Column:
     return F.coalesce(F.try_element_at(types, F.substring(value, 1, 1)), F.lit("number"))
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+def _compact(value: Any) -> str:
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
 
+def _sql_text(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
 
-def _object_members(text: str) -> list[tuple[str, str]] | None:
-    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse_constant)
-    members = []
+
+class _StrictDecoder(json.JSONDecoder):
+    """Refuses NaN and Infinity, and takes numbers of any length."""
+
+    def __init__(self) -> None:
+        super().__init__(parse_int=str, parse_float=str, parse_constant=self._refuse)
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+    @staticmethod
+    def _refuse(name: str) -> None:
+        raise ValueError(f"{name} is not JSON")
+
+
+def _object_members(text: str, decoder: json.JSONDecoder) -> list[tuple[bytes, str]] | None:
+    if not (before_key := _OPENING.match(text)):
+        return None
+    members, end = [], before_key.end()
     try:
-        if not isinstance(decoder.decode(text), dict):
-            return None
-        end = text.index("{") + 1
-        while text[start := _SEPARATORS.match(text, end).end()] != "}":
-            key, end = decoder.raw_decode(text, start)
-            start = _SEPARATORS.match(text, end).end()
-            _, end = decoder.raw_decode(text, start)
+        while before_key and text.startswith('"', before_key.end()):
+            key, end = decoder.raw_decode(text, before_key.end())
+            if not (colon := _COLON.match(text, end)):
+                return None
+            _, end = decoder.raw_decode(text, colon.end())
             # Encoding fails for half of a surrogate pair, which no text column can hold.
-            members.append((key.encode(), text[start:end]))
+            members.append((key.encode(), text[colon.end() : end]))
+            before_key = _COMMA.match(text, end)
     except (ValueError, RecursionError):
         return None
-    return members
+    return members if _CLOSING.fullmatch(text, end) else None

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER = r"\A\s*([+-]?[0-9]+)\s*\z"
+_WORD = r"[\p{L}\p{M}\p{Nd}]+"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -17,6 +18,19 @@ def strict_int(text: Column | str) -> Column:
     return F.regexp_extract(text, _INTEGER, 1).try_cast("int")
 
 
+def words(text: Column | str) -> Column:
+    """The longest runs of letters, marks and decimal digits in a text, in any script."""
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
 def utc_date(timestamp: Column | str) -> Column:
     """The calendar day of a timestamp in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
+
+
+def byte_slice(text: Column, start: Column | int, length: Column | int) -> Column:
+    """``length`` bytes of a text, after skipping ``start``; both must fall between characters.
+
+    Cutting a long text by characters would mean decoding all of it.
+    """
+    return F.substring(text.cast("binary"), start + 1, length).cast("string")

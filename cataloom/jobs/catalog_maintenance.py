@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.operators.selection import ProductIds, select_products
-from cataloom.operators.spec_insights import SPEC_TABLES
+from cataloom.operators.specs import SPEC_TABLES
 from cataloom.operators.vocabulary import apply_term_mapping, term_mapping
 from cataloom.plans.reshape import literal_table, union_all
 from cataloom.plans.staging import staging_scope

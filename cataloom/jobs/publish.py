@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from cataloom.jobs.content_store import ContentStore
 from cataloom.jobs.export import export_documents
-from cataloom.operators.documents import STANDARD, DocumentOptions, product_documents
+from cataloom.operators.documents import product_documents
+from cataloom.operators.layout import STANDARD, DocumentOptions
 from cataloom.plans.staging import staging_scope
 from cataloom.sources.catalog import Catalog
 from cataloom.sources.schemas import CATALOG_TABLES

@@ -5,26 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cataloom.functions.json_text import enclose_members
+from cataloom.functions.scalars import byte_slice
 from cataloom.jobs.content_store import ContentStore
-from cataloom.operators.content import per_product
-from cataloom.operators.documents import STANDARD, DocumentOptions, product_documents
-from cataloom.operators.selection import products_using
+from cataloom.operators.content import TEXT_TABLES, per_product, product_texts
+from cataloom.operators.documents import product_sections
+from cataloom.operators.layout import (
+    PICTURE_MEMBERS,
+    SPEC_MEMBERS,
+    STANDARD,
+    TEXT_MEMBERS,
+    DocumentOptions,
+    document_members,
+    member_text,
+)
+from cataloom.operators.selection import Selection, products_using
 from cataloom.plans.staging import stage, staging_scope
 from cataloom.sources.catalog import Catalog
 from cataloom.sources.schemas import TableSchema
 from cataloom.sources.tables import Table
 
 DOCUMENTS = TableSchema(
-    "documents", {"prodid": "string", "document": "string", "content_as_of": "timestamp"}
+    "documents",
+    {
+        "prodid": "string",
+        "document": "string",
+        "content_as_of": "timestamp",
+        "picture_bytes": "int",
+        "spec_bytes": "int",
+    },
 )
 
+_PARTS = {"pictures": PICTURE_MEMBERS, "texts": TEXT_MEMBERS, "specs": SPEC_MEMBERS}
 _LABEL = "store-"
 
 
 class PublishedDocuments:
     """The table ``DOCUMENTS`` inside a folder.
 
-    ``content_as_of`` is the time of the newest delivered file among a product's stored documents.
+    A document is its picture, text and specification members, in that order. The table keeps the
+    lengths of the first and the last part, so new XML text can be put between them without a look
+    at the eight catalog tables that they come from.
+
     Every write is labelled with the version of the store that it reflects. A refresh starts from
     that label, so however a run was stopped, the next one finds all the products that are behind.
     """
@@ -35,27 +57,58 @@ class PublishedDocuments:
         self.options = options
         self.table = Table(spark, folder, DOCUMENTS, key=["prodid"])
 
+    def read(self) -> DataFrame:
+        """``prodid, document, content_as_of``: the last is the time of its newest XML delivery."""
+        return self.table.read().select("prodid", "document", "content_as_of")
+
     def rebuild(self, catalog: Catalog, store: ContentStore) -> None:
-        """Build every document anew, as is needed after a change to the other catalog tables."""
+        """Build every document anew, as is needed after a change of options or of other tables."""
         label, content = f"{_LABEL}{store.table.version()}", store.table.read()
         with staging_scope(self.spark):
-            self.table.replace(self._documents(catalog, content, None), label)
+            sections = product_sections(catalog.replace(content=content), options=self.options)
+            parts = document_members(sections, self.options).select(
+                "prodid", *(member_text(keys).alias(part) for part, keys in _PARTS.items())
+            )
+            self.table.replace(_table_rows(parts, catalog, content), label)
 
     def refresh(self, catalog: Catalog, store: ContentStore) -> None:
-        """Rebuild the products whose stored content has changed since the last write, if any."""
-        published, current = self.table.last_label(), f"{_LABEL}{store.table.version()}"
-        if published == current:
+        """Rebuild the text of the products whose stored content has changed, if there are any."""
+        last_label, label = self.table.last_label(), f"{_LABEL}{store.table.version()}"
+        if last_label == label:
             return
-        changed = store.table.changed_keys(int(published.removeprefix(_LABEL))) if published else None
+        changed = last_label and store.table.changed_keys(int(last_label.removeprefix(_LABEL)))
         if changed is None or self.options.features_from is not None:
             self.rebuild(catalog, store)
             return
         with staging_scope(self.spark):
+            content = store.table.read()
             touched = stage(products_using(catalog, changed).distinct())
-            self.table.upsert(self._documents(catalog, store.table.read(), touched), current)
+            chosen = Selection(self.spark, touched).apply(
+                catalog.replace(content=content), TEXT_TABLES
+            )
+            parts = self._with_new_text(self.table.read().join(touched, "prodid"), chosen)
+            self.table.upsert(_table_rows(parts, chosen, content), label)
+
+    def _with_new_text(self, published: DataFrame, catalog: Catalog) -> DataFrame:
+        options, document = self.options, F.col("document")
+        spec_start = F.expr("octet_length(document) - 1 - spec_bytes")
+        kept = published.select(
+            "prodid",
+            byte_slice(document, 1, F.col("picture_bytes")).alias("pictures"),
+            byte_slice(document, spec_start, F.col("spec_bytes")).alias("specs"),
+        )
+        texts = product_texts(catalog, options.media_types, options.pairing, options.plain_text)
+        members = document_members(kept.join(texts, "prodid", "left"), options, TEXT_MEMBERS)
+        return members.select(*kept.columns, member_text(TEXT_MEMBERS).alias("texts"))
+
 
-    def _documents(self, catalog: Catalog, content: DataFrame, ids: DataFrame | None) -> DataFrame:
-        documents = product_documents(catalog.replace(content=content), ids, self.options)
-        delivered = per_product(catalog, content.selectExpr("contentguid", "modified_at").dropna())
-        ages = delivered.groupBy("prodid").agg(F.expr("max(modified_at) AS content_as_of"))
-        return documents.join(ages, "prodid", "left")
+def _table_rows(parts: DataFrame, catalog: Catalog, content: DataFrame) -> DataFrame:
+    delivered = per_product(catalog, content.select("contentguid", "modified_at").dropna())
+    ages = delivered.groupBy("prodid").agg(F.expr("max(modified_at) AS content_as_of"))
+    return parts.join(ages, "prodid", "left").select(
+        "prodid",
+        enclose_members(F.array_remove(F.array(*_PARTS), "")).alias("document"),
+        "content_as_of",
+        F.octet_length("pictures").alias("picture_bytes"),
+        F.octet_length("specs").alias("spec_bytes"),
+    )

@@ -15,9 +15,14 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.operators.spec_insights import SPEC_TABLES
-from cataloom.operators.specs import ext_spec_rows, product_categories, standard_description
+from cataloom.operators.specs import (
+    SPEC_TABLES,
+    ext_spec_rows,
+    product_categories,
+    standard_description,
+)
 from cataloom.plans.reshape import union_all
+from cataloom.plans.skew import colocate
 from cataloom.plans.staging import stage
 from cataloom.sources.catalog import Catalog
 from cataloom.sources.versions import VersionedFolder
@@ -46,16 +51,14 @@ def product_clues(catalog: Catalog) -> DataFrame:
 
     Hashing before collecting bounds the set, however many lines a product has.
     """
-    words = standard_description(catalog).dropna().selectExpr(
-        "prodid", r"explode_outer(regexp_extract_all(lower(description), r'[\p{L}\p{M}]+', 0)) AS word"
-    )
-    clues = [
-        words.selectExpr("prodid", f"pmod(hash(word), {_MAX_COLUMNS}) AS clue"),
-        ext_spec_rows(catalog).selectExpr("prodid", f"pmod(hash(0, head, name), {_MAX_COLUMNS}) clue"),
+    word = r"explode_outer(regexp_extract_all(lower(description), r'[\p{L}\p{M}]+', 0)) AS word"
+    words = standard_description(catalog).dropna().selectExpr("prodid", word)
+    hashes = [
+        words.selectExpr("prodid", "hash(word) AS clue"),
+        ext_spec_rows(catalog).selectExpr("prodid", "hash(0, head, name) AS clue"),
     ]
-    return union_all(clues).repartition("prodid").groupBy("prodid").agg(
-        F.expr("collect_set(clue) AS clues")
-    )
+    clues = colocate(union_all(hashes), ["prodid"], like=catalog.ext_lines)
+    return clues.groupBy("prodid").agg(F.expr(f"collect_set(pmod(clue, {_MAX_COLUMNS})) AS clues"))
 
 
 def train(examples: DataFrame) -> PipelineModel | None:

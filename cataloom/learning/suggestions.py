@@ -3,7 +3,7 @@
 Four kinds of evidence propose values:
 
 * ``main_spec``: the product's main specification has a line of the same name.
-* ``text``: its description or XML text mentions a value that others have for the attribute.
+* ``text``: its description or XML text mentions a value that others in its category have.
 * ``similar_products``: the products that share an XML document with it mostly have the value.
 * ``category``: the products of its category mostly have the value.
 
@@ -16,20 +16,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.operators.content import parse_content, per_product
-from cataloom.operators.spec_insights import SPEC_TABLES, categorized_lines, spec_gaps
-from cataloom.operators.specs import main_spec_rows, standard_description
-from cataloom.operators.storefront import search_terms
+from cataloom.functions.scalars import words
+from cataloom.operators.content import TEXT_TABLES, per_product, shown_text
+from cataloom.operators.spec_insights import ATTRIBUTE, spec_gaps, stated_values, value_shares
+from cataloom.operators.specs import (
+    SPEC_TABLES,
+    main_spec_rows,
+    product_categories,
+    standard_description,
+)
+from cataloom.plans.concurrency import run_concurrently
 from cataloom.plans.reshape import union_all
 from cataloom.plans.skew import skew_join
 from cataloom.plans.staging import stage, stage_if_large
+from cataloom.plans.windows import with_group_totals
 from cataloom.sources.catalog import Catalog
 
-_ATTRIBUTE = ["head", "name"]
-_SLOT = ["prodid", *_ATTRIBUTE]
+_SLOT = ["prodid", *ATTRIBUTE]
+_FACET = ["category", *ATTRIBUTE]
+_PROPOSAL = [*_SLOT, "lines", "evidence", "confidence"]
 
 # Values that are quoted in running text are short, such as "Deep Teal" or "1.5 m".
-_PHRASE_TERMS = 3
+_PHRASE_WORDS = 3
 
 
 def suggest_values(catalog: Catalog, min_coverage: float = 0.8) -> DataFrame:
@@ -38,86 +46,120 @@ def suggest_values(catalog: Catalog, min_coverage: float = 0.8) -> DataFrame:
     Gaps are as :func:`~cataloom.operators.spec_insights.spec_gaps` finds them. Of a gap's
     proposals the most trusted wins; ``confidence`` estimates its chance of being right.
     """
-    catalog.require(*SPEC_TABLES, "descriptions", "content", "links")
-    lines = stage(categorized_lines(catalog).distinct())
-    known = lines.dropna()
-    gaps = stage(spec_gaps(lines, min_coverage))
-
-    shared_documents = per_product(catalog, catalog.content.selectExpr("contentguid")).distinct()
-    with_documents = [skew_join(rows, shared_documents, "prodid") for rows in (known, gaps)]
-    proposals = union_all(
-        [
-            _trusted(_own_statements(catalog, known), known).join(gaps, _SLOT, "left_semi"),
-            _majority_values(*with_documents, "contentguid", "similar_products"),
-            _majority_values(known, gaps, "category", "category"),
-        ]
+    catalog.require(*SPEC_TABLES, *TEXT_TABLES, "descriptions")
+    known, gaps, categories = run_concurrently(
+        catalog.spark,
+        lambda: stage(stated_values(catalog).where("category IS NOT NULL")),
+        lambda: stage(spec_gaps(catalog, min_coverage)),
+        lambda: stage(product_categories(catalog)),
+    )
+    # Only attributes that some product of a category lacks need to be learned for it.
+    open_facets = stage(gaps.select(*_FACET).distinct())
+    known = skew_join(known, open_facets, _FACET, "left_semi")
+    shares = stage(value_shares(known))
+
+    def own_statements() -> DataFrame:
+        in_main_spec = _main_spec_statements(catalog, categories, open_facets)
+        return union_all([in_main_spec, _text_statements(catalog, categories, shares)])
+
+    proposals = run_concurrently(
+        catalog.spark,
+        lambda: _from_statements(own_statements(), known, gaps),
+        lambda: _from_peers(_peer_groups(catalog), known, gaps),
+        lambda: _from_category(shares, gaps),
+    )
+    best = F.expr("max(struct(confidence, evidence, lines)) AS best")
+    return (
+        union_all(rows.select(*_PROPOSAL) for rows in proposals)
+        .groupBy(*_SLOT)
+        .agg(best)
+        .selectExpr(*_SLOT, "best.lines AS suggested_value", "best.evidence", "best.confidence")
     )
-    best = proposals.groupBy(*_SLOT).agg(F.expr("max(struct(confidence, evidence, lines)) AS best"))
-    return best.selectExpr(*_SLOT, "best.lines AS suggested_value", "best.evidence", "best.confidence")
 
 
-def _own_statements(catalog: Catalog, known: DataFrame) -> DataFrame:
-    """``prodid, head, name, lines, evidence``: values that a product's other data name."""
-    values = known.groupBy(*_ATTRIBUTE, "lines").agg(F.expr("count(*) AS products"))
-    attributes = stage_if_large(values.select(*_ATTRIBUTE).distinct())
-    from_main_spec = skew_join(main_spec_rows(catalog).where("lines IS NOT NULL"), attributes, "name")
+def _main_spec_statements(catalog: Catalog, categories: DataFrame, facets: DataFrame) -> DataFrame:
+    """Main specification lines, as values for the attributes of the same name."""
+    lines = main_spec_rows(catalog).where("lines IS NOT NULL")
+    categorized = skew_join(lines, categories, "prodid", like=catalog.main_lines)
+    matched = skew_join(categorized, facets, ["category", "name"])
+    return matched.selectExpr(*_SLOT, "lines", "'main_spec' AS evidence")
 
-    phrases = stage(
-        values.where("products > 1").selectExpr(
-            *_ATTRIBUTE, "lines", f"array_join({search_terms('lines')}, ' ') AS phrase"
-        )
-    )
-    in_descriptions = _mentions(standard_description(catalog), "prodid", "description", phrases)
-    in_documents = _mentions(
-        parse_content(catalog.content), "contentguid", "concat_ws(' ', names, texts)", phrases
-    )
-    from_text = union_all([in_descriptions, per_product(catalog, in_documents)])
-    return stage(
-        union_all(
-            rows.selectExpr(*_SLOT, "lines", f"'{evidence}' AS evidence")
-            for evidence, rows in {"main_spec": from_main_spec, "text": from_text}.items()
-        ).distinct()
-    )
+
+def _text_statements(catalog: Catalog, categories: DataFrame, shares: DataFrame) -> DataFrame:
+    """The values that several products of a category have, where a product's text quotes them."""
+    phrase = F.array_join(words(F.lower("lines")), " ").alias("phrase")
+    phrases = stage(shares.where("product_count > 1").select(*_FACET, "lines", phrase))
+    in_descriptions = _quoted(standard_description(catalog), "prodid", "description", phrases)
+    in_documents = _quoted(shown_text(catalog.content), "contentguid", "text", phrases)
+    found = union_all([in_descriptions, per_product(catalog, in_documents)])
+    mentions = stage_if_large(found.select("prodid", "phrase").distinct())
+    matched = skew_join(skew_join(mentions, categories, "prodid"), phrases, ["category", "phrase"])
+    return matched.selectExpr(*_SLOT, "lines", "'text' AS evidence")
 
 
-def _mentions(texts: DataFrame, owner: str, text: str, phrases: DataFrame) -> DataFrame:
-    """The rows of ``phrases`` that occur anywhere in each owner's text."""
+def _quoted(texts: DataFrame, owner: str, text: str, phrases: DataFrame) -> DataFrame:
+    """``owner, phrase`` for each of the ``phrases`` that occurs anywhere in the owner's text."""
     runs = (
-        texts.selectExpr(owner, f"{search_terms(text)} AS terms")
-        .selectExpr("*", "posexplode_outer(terms) AS (start, term)")
-        .selectExpr("*", f"explode(sequence(1, {_PHRASE_TERMS})) AS length")
-        .selectExpr(owner, "array_join(slice(terms, start + 1, length), ' ') AS phrase")
+        stage_if_large(texts.select(owner, words(F.lower(text)).alias("words")))
+        .selectExpr("*", "posexplode_outer(words) AS (start, word)")
+        .selectExpr("*", f"explode(sequence(1, {_PHRASE_WORDS})) AS length")
+        .selectExpr(owner, "array_join(slice(words, start + 1, length), ' ') AS phrase")
     )
-    return skew_join(runs, phrases, "phrase")
+    return skew_join(runs, phrases, "phrase", "left_semi")
 
 
-def _trusted(statements: DataFrame, known: DataFrame) -> DataFrame:
-    """Add as ``confidence`` how often such statements are right where the value is known."""
-    answered = statements.join(known, _SLOT, "left_semi")
-    checked = answered.join(known.withColumn("right", F.lit(True)), [*_SLOT, "lines"], "left")
-    trust = checked.groupBy(*_ATTRIBUTE, "evidence").agg(
-        F.expr("count(right) / (count(*) + 1) AS confidence")
+def _from_statements(statements: DataFrame, known: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Statements about gaps, trusted as far as their like are right where the value is known."""
+    answers = known.where("is_first").selectExpr(*_SLOT, "lines AS answer")
+    checked = stage(skew_join(stage_if_large(statements), answers, _SLOT, "left"))
+    trust = checked.groupBy(*ATTRIBUTE, "evidence").agg(
+        F.expr("count_if(lines = answer) / (count(answer) + 1) AS confidence")
     )
-    return skew_join(statements, stage_if_large(trust), [*_ATTRIBUTE, "evidence"])
+    unanswered = skew_join(checked.where("answer IS NULL"), gaps, _SLOT, "left_semi")
+    return skew_join(unanswered, stage_if_large(trust), [*ATTRIBUTE, "evidence"])
 
 
-def _majority_values(known: DataFrame, gaps: DataFrame, group: str, evidence: str) -> DataFrame:
-    """For each gap, the most common value among the other products of each ``group`` it is in.
+def _peer_groups(catalog: Catalog) -> DataFrame:
+    """``prodid, peers``: of the XML documents that a product shares, the one with fewest users."""
+    uses = stage_if_large(per_product(catalog, catalog.content.select("contentguid")).distinct())
+    shared = with_group_totals(uses, ["contentguid"], {"users": F.count("*")}).where("users > 1")
+    closest = F.expr("min(struct(users, contentguid)).contentguid AS peers")
+    return stage(shared.groupBy("prodid").agg(closest))
+
+
+def _from_peers(groups: DataFrame, known: DataFrame, gaps: DataFrame) -> DataFrame:
+    """For each gap, the most common value among the product's peers.
 
     Groups are only counted, never paired up. A large group speaks for itself through its
     majority's share; a small one leans on how well such groups agree on the attribute at all.
     """
-    majorities = stage(
-        known.groupBy(group, *_ATTRIBUTE, "lines")
+    question = ["peers", *ATTRIBUTE]
+    asked = stage(gaps.join(groups, "prodid"))
+    voters = known.where("is_first").join(groups, "prodid")
+    majorities = (
+        skew_join(voters, asked.select(*question).distinct(), question, "left_semi", like=groups)
+        .groupBy(*question, "lines")
         .agg(F.expr("count(*) AS votes"))
-        .groupBy(group, *_ATTRIBUTE)
+        .groupBy(*question)
         .agg(F.expr("max(struct(votes, lines)) AS top"), F.expr("sum(votes) AS voters"))
-        .selectExpr(group, *_ATTRIBUTE, "top.*", "voters")
-    )
-    agreement = majorities.groupBy(*_ATTRIBUTE).agg(
-        F.expr("count_if(voters > 1 AND votes = voters) / (count_if(voters > 1) + 1) agreement")
+        .selectExpr(*question, "top.*", "voters")
     )
-    proposed = skew_join(gaps, majorities, [group, *_ATTRIBUTE])
-    return skew_join(proposed, stage_if_large(agreement), _ATTRIBUTE).selectExpr(
-        *_SLOT, "lines", f"'{evidence}' AS evidence", "(votes - 1 + agreement) / voters AS confidence"
+    record = {
+        "polls": F.expr("count_if(voters > 1)"),
+        "unanimous": F.expr("count_if(voters > 1 AND votes = voters)"),
+    }
+    judged = with_group_totals(stage_if_large(majorities), ATTRIBUTE, record).selectExpr(
+        "*",
+        "'similar_products' AS evidence",
+        "(votes - 1 + unanimous / (polls + 1)) / voters AS confidence",
     )
+    return skew_join(asked, judged, question)
+
+
+def _from_category(shares: DataFrame, gaps: DataFrame) -> DataFrame:
+    """For each gap, the most common value in the product's category."""
+    usual = shares.groupBy(*_FACET).agg(F.expr("max(struct(share, product_count, lines)) AS top"))
+    # A value that only one product has says nothing about another.
+    confidence = "top.share * (top.product_count - 1) / top.product_count AS confidence"
+    proposed = skew_join(gaps, stage_if_large(usual), _FACET)
+    return proposed.selectExpr("*", "top.lines", "'category' AS evidence", confidence)

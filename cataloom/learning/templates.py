@@ -12,7 +12,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.operators.specs import ext_spec_rows
+from cataloom.operators.spec_insights import lines_by_product
 from cataloom.plans.staging import stage
 from cataloom.sources.catalog import Catalog
 
@@ -29,10 +29,10 @@ def template_clusters(catalog: Catalog, templates: int = 20) -> DataFrame:
     Clusters are numbered from 0 to ``templates - 1``. Products that fill the same attributes share
     one, and the same catalog always gives the same result.
     """
-    named = ext_spec_rows(catalog).where("head IS NOT NULL AND name IS NOT NULL")
+    attribute = "IF(head IS NULL OR name IS NULL, NULL, xxhash64(head, name)) AS attribute"
     products = stage(
-        named.selectExpr("prodid", "xxhash64(head, name) AS attribute")
-        .repartition("prodid")
+        lines_by_product(catalog, attribute)
+        .dropna()
         .groupBy("prodid")
         .agg(F.expr("CAST(sort_array(collect_set(attribute)) AS array<string>) AS attributes"))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from cataloom.operators.deliveries import with_path_parts
 from cataloom.operators.images import IMAGE_TABLES, image_assets, image_attributes
 from cataloom.operators.specs import EXT_ROLES, MAIN_ROLES
 from cataloom.plans.reshape import literal_table, union_all
-from cataloom.plans.skew import skew_join
+from cataloom.plans.skew import skew_join, split_hot
+from cataloom.plans.windows import with_group_totals
 from cataloom.sources.catalog import Catalog
 from cataloom.sources.schemas import CATALOG_TABLES
 
@@ -98,7 +101,10 @@ def integrity_audit(catalog: Catalog) -> DataFrame:
 
 
 def repeated_keys(catalog: Catalog) -> DataFrame:
-    """The intended keys that have several rows; ``distinct_rows`` is 1 where these are copies."""
+    """The intended keys that have several rows; ``distinct_rows`` is 1 where these are copies.
+
+    Most keys have one row, so rows are counted first and only the repeated ones are compared.
+    """
     catalog.require(*INTENDED_KEYS)
 
     def keyed_rows(table: str) -> DataFrame:
@@ -111,13 +117,13 @@ def repeated_keys(catalog: Catalog) -> DataFrame:
             *(f"CAST({column} AS string) AS other_{i}" for i, column in enumerate(others)),
         )
 
-    rows = union_all(map(keyed_rows, INTENDED_KEYS)).where("key_1 IS NOT NULL AND key_2 IS NOT NULL")
+    rows = union_all(map(keyed_rows, INTENDED_KEYS)).dropna(subset=["key_1", "key_2"])
     return (
-        rows.groupBy(*rows.columns)
-        .agg(F.expr("count(*) AS copies"))
-        .groupBy("table_name", "key_1", "key_2")
-        .agg(F.expr("sum(copies) AS row_count"), F.expr("count(*) AS distinct_rows"))
+        with_group_totals(rows, ["key_1", "key_2", "table_name"], {"row_count": F.count("*")})
         .where("row_count > 1")
+        .distinct()
+        .groupBy("table_name", "key_1", "key_2", "row_count")
+        .agg(F.expr("count(*) AS distinct_rows"))
     )
 
 
@@ -125,11 +131,11 @@ def change_impact(catalog: Catalog, min_products: int = 2) -> DataFrame:
     """``kind, id, product_count`` for the assets and terms that at least so many products use."""
     catalog.require(*(table for table, _ in SHARED_IDS.values()))
     uses = union_all(
-        catalog[table].selectExpr(f"'{kind}' kind", f"explode(array({', '.join(ids)})) id", "prodid")
-        for kind, (table, ids) in SHARED_IDS.items()
+        _once_per_product(catalog[table], columns).withColumn("kind", F.lit(kind))
+        for kind, (table, columns) in SHARED_IDS.items()
     )
-    counts = uses.dropna().distinct().groupBy("kind", "id").agg(F.expr("count(*) AS product_count"))
-    return counts.where(f"product_count >= {min_products}")
+    counts = uses.groupBy("kind", "id").agg(F.expr("count(*) AS product_count"))
+    return counts.where(F.col("product_count") >= min_products)
 
 
 def content_reconciliation(catalog: Catalog, deliveries: DataFrame) -> DataFrame:
@@ -241,6 +247,24 @@ def lost_text(catalog: Catalog) -> DataFrame:
     return with_product_count(catalog, measured.where("kept_chars < total_chars"))
 
 
+def _once_per_product(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every non-null ``id`` in the given columns, once for each product that has it.
+
+    Small sets per product are much quicker than one large ``distinct``, which only hot ones need.
+    """
+    usual, hot = split_hot(rows.where("prodid IS NOT NULL"), ["prodid"])
+    sets = ", ".join(f"collect_set({column})" for column in columns)
+    ids = (
+        usual.repartition("prodid")
+        .groupBy("prodid")
+        .agg(F.expr(f"explode(array_distinct(concat({sets}))) AS id"))
+    )
+    if hot is not None:
+        mentions = hot.selectExpr("prodid", f"explode(array({', '.join(columns)})) AS id")
+        ids = ids.unionByName(mentions.dropna().distinct())
+    return ids.select("id")
+
+
 def _value_counts(catalog: Catalog, columns: dict[str, dict[str, str]]) -> DataFrame:
     """``table_name, column_name, value, copies``, from one scan of each table.
 

@@ -22,6 +22,7 @@ from cataloom.codes import (
 from cataloom.functions.ordering import Order
 from cataloom.functions.xml_text import xml_escape, xml_nodes
 from cataloom.operators.sections import Section, gather
+from cataloom.plans.sizing import spread
 from cataloom.plans.skew import skew_join
 from cataloom.sources.catalog import Catalog
 
@@ -32,6 +33,7 @@ Pairing = Literal["pad", "cycle"]
 TEXT_PATH = "/body/ul/li/strong"
 BODY_DEPTH, ITEM_DEPTH, NAME_DEPTH = 1, 3, 4
 
+TEXT_TABLES = ("links", "content")
 LINE_TYPES = (MARKETING_TEXT, KEY_SELLING_POINTS, BOX_CONTENTS)
 
 _DOCUMENT_ORDER = Order(ascending=("contentguid", "pos"))
@@ -50,12 +52,12 @@ def of_types(rows: DataFrame, media_types: Iterable[int]) -> DataFrame:
 
 def per_product(catalog: Catalog, per_asset: DataFrame) -> DataFrame:
     """Add ``prodid`` to rows with a ``contentguid``, repeating them for every link."""
-    return skew_join(catalog.links.where("prodid IS NOT NULL"), per_asset, "contentguid")
+    return skew_join(catalog.links.dropna(), per_asset, "contentguid")
 
 
 def product_content(catalog: Catalog, media_types: Iterable[int] = XML_TYPES) -> DataFrame:
     """``prodid, contentguid, mediatypeid, content``: each product's stored XML, unparsed."""
-    catalog.require("links", "content")
+    catalog.require(*TEXT_TABLES)
     linked = per_product(catalog, of_types(catalog.content, media_types))
     return linked.selectExpr("prodid", "contentguid", "mediatypeid", "content")
 
@@ -69,8 +71,8 @@ def parse_content(content: DataFrame, media_types: Iterable[int] = XML_TYPES) ->
     def text_at(depth: str) -> Column:
         return F.expr(f"filter(nodes, node -> node.depth = {depth} AND node.text IS NOT NULL).text")
 
-    parsed = of_types(content, media_types).withColumn("nodes", xml_nodes("content", TEXT_PATH))
-    return parsed.withColumns(
+    documents = spread(of_types(content, media_types), "contentguid")
+    return documents.withColumn("nodes", xml_nodes("content", TEXT_PATH)).withColumns(
         {
             "names": text_at(f"IF(mediatypeid = {PRODUCT_FEATURES}, {NAME_DEPTH}, NULL)"),
             "texts": text_at(f"IF(mediatypeid = {MARKETING_TEXT}, {BODY_DEPTH}, {ITEM_DEPTH})"),
@@ -78,6 +80,12 @@ def parse_content(content: DataFrame, media_types: Iterable[int] = XML_TYPES) ->
     )
 
 
+def shown_text(content: DataFrame, media_types: Iterable[int] = XML_TYPES) -> DataFrame:
+    """``contentguid, text``: all that each document shows, unescaped and joined by spaces."""
+    parsed = parse_content(content, media_types)
+    return parsed.selectExpr("contentguid", "concat_ws(' ', names, texts) AS text")
+
+
 def text_lines(parsed: DataFrame) -> DataFrame:
     """``contentguid, mediatypeid, pos, line``: one row per text of :func:`parse_content`."""
     lines = parsed.selectExpr("contentguid", "mediatypeid", "posexplode(texts) AS (pos, line)")
@@ -102,7 +110,7 @@ def text_entries(
     Text stays XML-escaped unless ``plain`` is set.
     """
     sections = {media_type: TEXT_SECTIONS[media_type] for media_type in media_types}
-    parsed = parse_content(catalog.require("links", "content").content, sections)
+    parsed = parse_content(catalog.require(*TEXT_TABLES).content, sections)
     pairs = _pair(per_product(catalog, parsed.drop("content", "nodes")), pairing)
     return (pairs if plain else _escaped(pairs)).select(
         "prodid",

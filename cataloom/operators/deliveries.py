@@ -13,6 +13,7 @@ from cataloom.codes import MAX_GUID_LENGTH, XML_DIRECTORIES, XML_TYPES
 from cataloom.functions.xml_text import is_well_formed, without_declaration
 from cataloom.operators.content import of_types
 from cataloom.plans.skew import skew_join
+from cataloom.plans.staging import stage_if_large
 from cataloom.plans.windows import OrderedGroups
 
 _DIRECTORY_OF_TYPE = " ".join(f"WHEN {code} THEN '{name}'" for code, name in XML_DIRECTORIES.items())
@@ -118,7 +119,7 @@ def version_history(deliveries: DataFrame) -> DataFrame:
     digests = deliveries.selectExpr("*", "sha2(file_bytes, 256) AS sha256").drop("file_bytes")
     starts_version = "sha256 IS DISTINCT FROM previous"
     numbered = (
-        OrderedGroups.of(digests, "path", ["modified_at", "delivery_id"])
+        OrderedGroups.of(stage_if_large(digests), "path", ["modified_at", "delivery_id"])
         .with_previous("previous", "sha256")
         .with_running_total("number", F.expr(f"IF({starts_version}, 1, 0)"))
         .rows

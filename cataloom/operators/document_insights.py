@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.codes import BOX_CONTENTS, KEY_SELLING_POINTS, MARKETING_TEXT, PRODUCT_FEATURES
-from cataloom.operators.content import parse_content, per_product, product_texts
-from cataloom.operators.documents import SHOWN_TYPES, document_text, member_keys, text_members
+from cataloom.operators import layout
+from cataloom.operators.content import TEXT_TABLES, parse_content, per_product, product_texts
 from cataloom.operators.images import gallery_sizes, image_renditions
 from cataloom.operators.requests import unique_requests
 from cataloom.operators.selection import Selection, product_ids, products_using
@@ -65,17 +65,17 @@ def size_percentiles(members: DataFrame) -> DataFrame:
     ``document_count`` and ``max_bytes`` are exact; the percentiles come from mergeable summaries.
     """
     sizes = members.select(
-        *(F.expr(f"octet_length(`{key}`) AS `{key}`") for key in member_keys(members)),
-        F.octet_length(document_text(members)).alias("document"),
+        *(F.expr(f"octet_length(`{key}`) AS `{key}`") for key in layout.MEMBERS),
+        F.octet_length(layout.document_text()).alias("document"),
     )
-    quantiles = ", ".join(map(str, _PERCENTILES.values()))
+    quantiles = f"array{tuple(_PERCENTILES.values())}"
     summaries = (
         sizes.unpivot([], None, "section", "bytes")
         .dropna()
         .groupBy("section")
         .agg(
             F.expr("count(*) AS document_count"),
-            F.expr(f"percentile_approx(bytes, array({quantiles}), {_PERCENTILE_ACCURACY}) AS ranks"),
+            F.expr(f"percentile_approx(bytes, {quantiles}, {_PERCENTILE_ACCURACY}) AS ranks"),
             F.expr("bigint(max(bytes)) AS max_bytes"),
         )
     )
@@ -90,18 +90,18 @@ def section_diff(catalog: Catalog, revisions: DataFrame) -> DataFrame:
     products that link to one are looked at, and only their text members are built.
     """
     touched = Selection(catalog.spark, products_using(catalog, revisions))
-    before = touched.apply(catalog, ["links", "content"])
+    before = touched.apply(catalog, TEXT_TABLES)
     unrevised = before.content.join(revisions, "contentguid", "left_anti")
     after = before.replace(content=union_all([unrevised, revisions]))
-    members = text_members()
-    values = F.array(*members.values())
+    keys = list(layout.TEXT_MEMBERS)
 
-    def with_values(products: DataFrame, state: Catalog, name: str) -> DataFrame:
-        texts = products.join(product_texts(state, SHOWN_TYPES), "prodid", "left")
-        return texts.select(*products.columns, values.alias(name))
+    def with_members(products: DataFrame, state: Catalog, name: str) -> DataFrame:
+        texts = products.join(product_texts(state, layout.STANDARD.media_types), "prodid", "left")
+        members = layout.document_members(texts, keys=keys)
+        return members.select(*products.columns, F.struct(*keys).alias(name))
 
-    compared = with_values(with_values(touched.ids, before, "old"), after, "new")
-    rows = ", ".join(f"'{key}', old[{i}], new[{i}]" for i, key in enumerate(members))
+    compared = with_members(with_members(touched.ids, before, "old"), after, "new")
+    rows = ", ".join(f"'{key}', old.`{key}`, new.`{key}`" for key in keys)
     return compared.selectExpr(
-        "prodid", f"stack({len(members)}, {rows}) AS (section, old_value, new_value)"
+        "prodid", f"stack({len(keys)}, {rows}) AS (section, old_value, new_value)"
     ).where("old_value <> new_value")

@@ -1,91 +1,38 @@
 """Assembles the JSON document of each product.
 
 Assembly has three steps, each a table with one row per product: the typed *sections*, the JSON
-text of each top-level *member*, and the *document* that joins the members.
+text of each top-level *member*, and the *document* that joins the members. The last two follow
+:mod:`cataloom.operators.layout`.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cataloom.codes import BOX_CONTENTS, KEY_SELLING_POINTS, MARKETING_TEXT, PRODUCT_FEATURES
-from cataloom.functions.json_text import (
-    json_constant,
-    json_object,
-    json_string,
-    json_value,
-    or_json_null,
-)
-from cataloom.operators.content import TEXT_SECTIONS, Pairing, product_texts, text_entries
+from cataloom.codes import PRODUCT_FEATURES
+from cataloom.operators.content import TEXT_SECTIONS, TEXT_TABLES, product_texts, text_entries
 from cataloom.operators.images import GALLERY, image_renditions, image_variants
+from cataloom.operators.layout import (
+    SECTION_TYPES,
+    STANDARD,
+    DocumentOptions,
+    document_members,
+    document_text,
+)
 from cataloom.operators.sections import gather
 from cataloom.operators.selection import ProductIds, Selection, product_ids
-from cataloom.operators.specs import EXT_SPEC, MAIN_SPEC, ext_spec_rows, main_spec_rows
+from cataloom.operators.specs import (
+    EXT_SPEC,
+    MAIN_SPEC,
+    ext_spec_rows,
+    main_spec_rows,
+    standard_description,
+)
+from cataloom.plans.concurrency import run_concurrently
 from cataloom.plans.reshape import literal_table
 from cataloom.sources.catalog import Catalog
 
-# The top-level keys that consumers expect, in document order.
-TILED_GALLERY_KEY = "ccs-tiled-gallery"
-GALLERY_KEY = "ccs-gallery"
-STANDARD_IMAGE_KEY = "ccs-standard-image"
-MARKETING_KEY = "ccs-mkt-desc"
-BOX_KEY = "ccs-in-the-box"
-FEATURES_KEY = "ccs-features"
-HEADED_FEATURES_KEY = "ccs-ksp-features"
-MARKETING_AND_FEATURES_KEY = "ccs-mkt-ksp-features"
-DESCRIPTION_KEY = "ccs-standard-desc"
-NAME_KEY = "ccs-product-name"
-MAIN_SPEC_KEY = "ccs-main-spec"
-EXT_SPEC_KEY = "ccs-ext-spec"
-
-# The inner key of the standard image, and the fixed headings, that consumers expect.
-STANDARD_IMAGE_WRAPPER = "json_array_elements"
-MARKETING_HEADING = "Marketing Description"
-FEATURES_HEADING = "Product Features"
-SELLING_POINTS_HEADING = "Key Selling Points"
-
-# The XML media types that the standard document shows.
-SHOWN_TYPES = (MARKETING_TEXT, BOX_CONTENTS, PRODUCT_FEATURES)
-
-_ITEMS = "array<struct<name:string,lines:string>>"
-SECTION_TYPES = {
-    "description": "string",
-    "images": "array<struct<full:string,w:int,h:int,s200:string,p75:string>>",
-    "marketing": "array<string>",
-    "selling_points": "array<string>",
-    "box": "array<string>",
-    "features": _ITEMS,
-    "main_spec": _ITEMS,
-    "ext_spec": f"array<struct<head:string,items:{_ITEMS}>>",
-}
-
-
-@dataclass(frozen=True)
-class DocumentOptions:
-    """Departures from the standard document.
-
-    Attributes:
-        selling_points: add the key selling points, which the standard document leaves out.
-        plain_text: leave text from XML unescaped, for consumers that do not render markup.
-        omit_empty: leave out members that have no data, rather than showing null lists.
-        pairing: how unequal lists of feature names and texts are paired.
-        strict_numbers: fail on an image attribute that is no integer, rather than drop the image.
-        features_from: show the features of this one product in every document.
-    """
-
-    selling_points: bool = False
-    plain_text: bool = False
-    omit_empty: bool = False
-    pairing: Pairing = "pad"
-    strict_numbers: bool = False
-    features_from: str | None = None
-
-
-STANDARD = DocumentOptions()
-
 
 def product_documents(
     catalog: Catalog, ids: ProductIds | None = None, options: DocumentOptions = STANDARD
@@ -95,7 +42,7 @@ def product_documents(
     An id that no table has is not ``known``, and gets a document of headings and null lists.
     """
     members = document_members(product_sections(catalog, ids, options), options)
-    return members.select("prodid", "known", document_text(members).alias("document"))
+    return members.select("prodid", "known", document_text().alias("document"))
 
 
 def product_document(catalog: Catalog, prodid: str, options: DocumentOptions = STANDARD) -> str:
@@ -106,9 +53,8 @@ def product_document(catalog: Catalog, prodid: str, options: DocumentOptions = S
 def empty_document(spark: SparkSession, options: DocumentOptions = STANDARD) -> str:
     """The document of an id that no table has."""
     nothing = [f"CAST(NULL AS {kind}) AS {section}" for section, kind in SECTION_TYPES.items()]
-    no_product = literal_table(spark, [("", False)], "prodid string, known boolean")
-    members = document_members(no_product.selectExpr("*", "false AS described", *nothing), options)
-    return members.select(document_text(members)).first()[0]
+    no_product = literal_table(spark, [(False,)], "described boolean").selectExpr("*", *nothing)
+    return document_members(no_product, options).select(document_text()).first()[0]
 
 
 def register_sql(documents: DataFrame, options: DocumentOptions = STANDARD) -> None:
@@ -135,98 +81,40 @@ def product_sections(
     main_spec, ext_spec`` and, if asked for, ``selling_points``. ``described`` tells a product with
     a null description from one with no description row.
     """
-    selection = None if ids is None else Selection(catalog.spark, ids)
-    chosen = selection.apply(catalog.require()) if selection else catalog.require()
-    media_types = (*SHOWN_TYPES, KEY_SELLING_POINTS) if options.selling_points else SHOWN_TYPES
-    entries = [
-        product_ids(chosen).selectExpr("prodid", "true AS known"),
-        chosen.descriptions.where("prodid IS NOT NULL").selectExpr("*", "true AS described"),
-        GALLERY.entries(image_variants(image_renditions(chosen, options.strict_numbers))),
-        text_entries(chosen, media_types, options.pairing, options.plain_text),
-        MAIN_SPEC.entries(main_spec_rows(chosen)),
-        EXT_SPEC.entries(ext_spec_rows(chosen)),
-    ]
+    catalog.require()
+    if ids is None:
+        entries = _entries(catalog, options)
+    else:
+        selection = Selection(catalog.spark, ids)
+        entries = [*_entries(selection.apply(catalog), options), selection.ids]
+    texts = [TEXT_SECTIONS[media_type] for media_type in options.media_types]
     sections = gather(
-        [*entries, selection.ids] if selection else entries,
-        [GALLERY, *(TEXT_SECTIONS[media_type] for media_type in media_types), MAIN_SPEC, EXT_SPEC],
+        entries,
+        [GALLERY, *texts, MAIN_SPEC, EXT_SPEC],
         F.expr("count(known) > 0 AS known"),
         F.expr("count(described) > 0 AS described"),
         F.expr("min(description) AS description"),
     )
     if options.features_from is None:
         return sections
-    model = Selection(catalog.spark, options.features_from).apply(catalog, ["links", "content"])
+    model = Selection(catalog.spark, options.features_from).apply(catalog, TEXT_TABLES)
     features = product_texts(model, [PRODUCT_FEATURES], options.pairing, options.plain_text)
     return sections.withColumn("features", features.select("features").scalar())
 
 
-def document_members(sections: DataFrame, options: DocumentOptions = STANDARD) -> DataFrame:
-    """``prodid``, ``known`` and a column of JSON text per top-level key, null where it is absent."""
-    shown = F.expr("description IS NOT NULL" if options.omit_empty else "described")
-    description = F.when(shown, json_string("description"))
-    members = {
-        **gallery_members(),
-        **text_members(options),
-        DESCRIPTION_KEY: description,
-        NAME_KEY: description,
-        MAIN_SPEC_KEY: _member({"items": _list("main_spec")}, options, "main_spec"),
-        EXT_SPEC_KEY: _member({"blocks": _list("ext_spec")}, options, "ext_spec"),
-    }
-    return sections.select("prodid", "known", *(text.alias(key) for key, text in members.items()))
-
-
-def member_keys(members: DataFrame) -> list[str]:
-    """The columns of :func:`document_members` that are members, in document order."""
-    return [column for column in members.columns if column not in ("prodid", "known")]
-
-
-def document_text(members: DataFrame) -> Column:
-    """The document that a row of :func:`document_members` makes."""
-    return json_object({key: key for key in member_keys(members)})
-
-
-def gallery_members() -> dict[str, Column]:
-    """The three picture members, from a column ``images``. Without a picture all are absent."""
-    has_picture = F.isnotnull("images")
-    gallery = F.when(has_picture, json_object({"images": json_value("images")}))
-    first = json_object({STANDARD_IMAGE_WRAPPER: json_value(F.get("images", 0))})
-    return {
-        TILED_GALLERY_KEY: gallery,
-        GALLERY_KEY: gallery,
-        STANDARD_IMAGE_KEY: F.when(has_picture, first),
-    }
-
-
-def text_members(options: DocumentOptions = STANDARD) -> dict[str, Column]:
-    """The five members that show XML text, from the columns of the text sections."""
-    marketing, features = _list("marketing"), _list("features")
-    headed_features = json_object({"head": json_constant(FEATURES_HEADING), "items": features})
-    headed_marketing = json_object({"name": json_constant(MARKETING_HEADING), "lines": marketing})
-    highlights = {"features": headed_features}
-    if options.selling_points:
-        heading = json_constant(SELLING_POINTS_HEADING)
-        highlights["ksp"] = json_object({"name": heading, "lines": _list("selling_points")})
-    combined = {"mktDesc": headed_marketing, "features": headed_features}
-    return {
-        MARKETING_KEY: _member({"lines": marketing}, options, "marketing"),
-        BOX_KEY: _member({"lines": _list("box")}, options, "box"),
-        FEATURES_KEY: _member({"items": features}, options, "features"),
-        HEADED_FEATURES_KEY: _member(highlights, options, "features", *_optional_lists(options)),
-        MARKETING_AND_FEATURES_KEY: _member(combined, options, "marketing", "features"),
-    }
-
-
-def _optional_lists(options: DocumentOptions) -> list[str]:
-    return ["selling_points"] if options.selling_points else []
-
-
-def _list(section: str) -> Column:
-    return or_json_null(json_value(section))
-
-
-def _member(values: dict[str, Column], options: DocumentOptions, *sections: str) -> Column:
-    """An object that shows ``sections``; absent if they are all empty and such are to be omitted."""
-    if not options.omit_empty:
-        return json_object(values)
-    has_data = F.expr(" OR ".join(f"{section} IS NOT NULL" for section in sections))
-    return F.when(has_data, json_object(values))
+def _entries(catalog: Catalog, options: DocumentOptions) -> list[DataFrame]:
+    """What each source contributes. In a large catalog each first looks for its hot keys."""
+
+    def pictures() -> DataFrame:
+        renditions = image_renditions(catalog, options.strict_numbers)
+        return GALLERY.entries(image_variants(renditions, catalog.links))
+
+    return run_concurrently(
+        catalog.spark,
+        pictures,
+        lambda: text_entries(catalog, options.media_types, options.pairing, options.plain_text),
+        lambda: MAIN_SPEC.entries(main_spec_rows(catalog)),
+        lambda: EXT_SPEC.entries(ext_spec_rows(catalog)),
+        lambda: standard_description(catalog).selectExpr("*", "true AS described"),
+        lambda: product_ids(catalog).selectExpr("prodid", "true AS known"),
+    )

@@ -14,12 +14,15 @@ from cataloom.codes import IMAGE, IMAGE_ATTRIBUTES, THUMBNAIL_WIDTHS
 from cataloom.functions.ordering import Order
 from cataloom.functions.scalars import strict_int
 from cataloom.operators.sections import Section, gather
+from cataloom.plans.pivot import pivot_all
 from cataloom.plans.skew import skew_join
-from cataloom.plans.windows import OrderedGroups
+from cataloom.plans.staging import stage_if_large
+from cataloom.plans.windows import OrderedGroups, with_group_totals
 from cataloom.sources.catalog import Catalog
 
 IMAGE_TABLES = ("assets", "links", "attributes", "attribute_values")
 NUMBER_ATTRIBUTES = ("width", "height", "weight")
+PICTURE = ("prodid", "imageid")
 
 RENDITION_ORDER = Order(
     descending=("weight", "width"), ascending=("imageid", "contentguid", "url", "height")
@@ -30,16 +33,18 @@ GALLERY = Section(
     fields=("full", "w", "h", *THUMBNAIL_WIDTHS),
 )
 
+# A variant's columns, from one struct for its widest rendition and one for each thumbnail.
 _VARIANT_COLUMNS = (
-    "prodid",
-    "imageid",
+    *PICTURE,
     "widest.weight AS weight",
     "widest.url AS `full`",
     "widest.width AS w",
     "widest.height AS h",
-    *THUMBNAIL_WIDTHS,
+    *(f"{thumbnail}.url AS {thumbnail}" for thumbnail in THUMBNAIL_WIDTHS),
 )
 
+_IN_A_PICTURE = "imageid IS NOT NULL AND width IS NOT NULL"
+
 
 def image_assets(catalog: Catalog) -> DataFrame:
     """``contentguid, url`` of the registry's image rows."""
@@ -49,7 +54,8 @@ def image_assets(catalog: Catalog) -> DataFrame:
 
 def image_attributes(catalog: Catalog) -> DataFrame:
     """The attribute rows of the four kinds that renditions use."""
-    return catalog.attributes.where(f"metaatrid IN {tuple(IMAGE_ATTRIBUTES.values())}")
+    kinds = tuple(IMAGE_ATTRIBUTES.values())
+    return catalog.attributes.where(f"metaatrid IN {kinds} AND contentguid IS NOT NULL")
 
 
 def checked_renditions(catalog: Catalog) -> DataFrame:
@@ -58,11 +64,9 @@ def checked_renditions(catalog: Catalog) -> DataFrame:
     ``bad_numbers`` names the values that are no integers, as in ``width=75px``, or is null.
     """
     catalog.require(*IMAGE_TABLES)
-    described = image_assets(catalog).join(_attribute_combinations(catalog), "contentguid")
-    linked = skew_join(catalog.links.where("prodid IS NOT NULL"), described, "contentguid")
-    return linked.selectExpr(
-        "prodid", "imageid", "contentguid", "url", *NUMBER_ATTRIBUTES, "bad_numbers"
-    )
+    described = skew_join(image_assets(catalog), _attribute_columns(catalog), "contentguid")
+    linked = skew_join(catalog.links.dropna(), described, "contentguid")
+    return linked.selectExpr(*PICTURE, "contentguid", "url", *NUMBER_ATTRIBUTES, "bad_numbers")
 
 
 def image_renditions(catalog: Catalog, strict: bool = False) -> DataFrame:
@@ -86,7 +90,7 @@ def usable_renditions(checked: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def dropped_renditions(catalog: Catalog) -> DataFrame:
-    """``prodid, contentguid, bad_numbers, rendition_count``: what bad numbers keep from galleries."""
+    """``prodid, contentguid, bad_numbers, rendition_count``: what bad numbers cost galleries."""
     dropped = checked_renditions(catalog).where("bad_numbers IS NOT NULL")
     return dropped.groupBy("prodid", "contentguid", "bad_numbers").agg(
         F.expr("count(*) AS rendition_count")
@@ -95,7 +99,7 @@ def dropped_renditions(catalog: Catalog) -> DataFrame:
 
 def rendition_order(renditions: DataFrame) -> DataFrame:
     """Add ``position``, which numbers a product's renditions from 1: heaviest, then widest."""
-    groups = OrderedGroups.of(renditions, "prodid", RENDITION_ORDER.columns())
+    groups = OrderedGroups.of(stage_if_large(renditions), "prodid", RENDITION_ORDER.columns())
     numbered = groups.with_running_total("position", F.lit(1)).rows
     return numbered.selectExpr(*renditions.columns, "CAST(position AS int) AS position")
 
@@ -105,33 +109,25 @@ def widest_rendition(renditions: DataFrame) -> DataFrame:
 
     A filter on a rank lets Spark discard narrower renditions before the shuffle.
     """
-    picture = Window.partitionBy("prodid", "imageid").orderBy(F.desc("width"))
-    measured = renditions.where("imageid IS NOT NULL AND width IS NOT NULL")
-    return measured.withColumn("rank", F.rank().over(picture)).where("rank = 1").drop("rank")
+    rank = F.rank().over(Window.partitionBy(*PICTURE).orderBy(F.desc("width")))
+    return renditions.where(_IN_A_PICTURE).withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
-def image_variants(renditions: DataFrame) -> DataFrame:
+def image_variants(renditions: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """``prodid, imageid, weight, full, w, h, s200, p75`` for pictures with both thumbnails.
 
-    There is one row for each choice of a widest rendition and of the two thumbnails.
+    There is one row for each choice of a widest rendition and of the two thumbnails. Given the
+    catalog's ``links``, hot products are looked for there, which saves a pass over the renditions.
     """
-    pictures = (
-        renditions.where("imageid IS NOT NULL AND width IS NOT NULL")
-        .repartition("prodid", "imageid")
-        .groupBy("prodid", "imageid")
-        .agg(
-            F.expr("max(width) AS greatest_width"),
-            F.expr("collect_list(struct(width, height, weight, url)) AS sizes"),
-        )
+    greatest = {"greatest_width": F.max("width")}
+    candidates = (
+        with_group_totals(renditions.where(_IN_A_PICTURE), PICTURE, greatest, like=links)
+        .where(f"width = greatest_width OR width IN {tuple(THUMBNAIL_WIDTHS.values())}")
+        .selectExpr(*PICTURE, "struct(width, greatest_width, height, weight, url) AS value")
     )
-    choices = {"widest": "filter(sizes, size -> size.width = greatest_width)"} | {
-        thumbnail: f"filter(sizes, size -> size.width = {width}).url"
-        for thumbnail, width in THUMBNAIL_WIDTHS.items()
-    }
-    roles = pictures.selectExpr(
-        "prodid", "imageid", *(f"{chosen} AS {role}" for role, chosen in choices.items())
-    )
-    return _explode_each(roles, *choices).selectExpr(*_VARIANT_COLUMNS)
+    widths = {"widest": "value.greatest_width", **THUMBNAIL_WIDTHS}
+    roles = {role: f"value.width = {width}" for role, width in widths.items()}
+    return pivot_all(candidates, PICTURE, roles, like=links).selectExpr(*_VARIANT_COLUMNS)
 
 
 def image_gallery(variants: DataFrame) -> DataFrame:
@@ -146,20 +142,15 @@ def standard_image(renditions: DataFrame) -> DataFrame:
     """
     widest_first = Order(descending=("width", "weight"), ascending=("url", "height"))
     first_url = Order(ascending=("url",)).entry()
-    pictures = (
-        renditions.where("imageid IS NOT NULL AND width IS NOT NULL")
-        .groupBy("prodid", "imageid")
-        .agg(
-            F.min(widest_first.entry("width", "weight")).alias("widest"),
-            *(
-                F.min(F.when(F.expr(f"width = {width}"), first_url)).alias(thumbnail)
-                for thumbnail, width in THUMBNAIL_WIDTHS.items()
-            ),
-        )
-    )
+    thumbnails = [
+        F.min(F.when(F.expr(f"width = {width}"), first_url)).alias(thumbnail)
+        for thumbnail, width in THUMBNAIL_WIDTHS.items()
+    ]
     first_variants = (
-        pictures.where(" AND ".join(f"{thumbnail} IS NOT NULL" for thumbnail in THUMBNAIL_WIDTHS))
-        .withColumns({thumbnail: F.expr(f"{thumbnail}.url") for thumbnail in THUMBNAIL_WIDTHS})
+        renditions.where(_IN_A_PICTURE)
+        .groupBy(*PICTURE)
+        .agg(F.min(widest_first.entry("width", "weight")).alias("widest"), *thumbnails)
+        .dropna(subset=list(THUMBNAIL_WIDTHS))
         .selectExpr(*_VARIANT_COLUMNS)
     )
     leads = first_variants.groupBy("prodid").agg(F.min(GALLERY.entry()).alias("image"))
@@ -168,47 +159,28 @@ def standard_image(renditions: DataFrame) -> DataFrame:
 
 def gallery_sizes(renditions: DataFrame) -> DataFrame:
     """``prodid, imageid, image_count``: how many gallery images each picture gives, by counting."""
-    widths = (
-        renditions.where("imageid IS NOT NULL AND width IS NOT NULL")
-        .groupBy("prodid", "imageid", "width")
-        .agg(F.expr("count(*) AS copies"))
-    )
-    factors = [f"sum(IF(width = {width}, copies, 0))" for width in THUMBNAIL_WIDTHS.values()]
-    return widths.groupBy("prodid", "imageid").agg(
-        F.expr(f"max_by(copies, width) * {' * '.join(factors)} AS image_count")
+    widths = renditions.where(_IN_A_PICTURE).groupBy(*PICTURE, "width").count()
+    factors = [f"sum(IF(width = {width}, count, 0))" for width in THUMBNAIL_WIDTHS.values()]
+    return widths.groupBy(*PICTURE).agg(
+        F.expr(f"max_by(count, width) * {' * '.join(factors)} AS image_count")
     )
 
 
-def _attribute_combinations(catalog: Catalog) -> DataFrame:
-    """One row per asset and choice of a value for each attribute, from one pass over them."""
+def _attribute_columns(catalog: Catalog) -> DataFrame:
+    """One row per asset and choice of a value for each attribute."""
+    attributes = image_attributes(catalog)
     values = catalog.attribute_values.withColumn("number", strict_int("metavaluename"))
     # Text is carried only where it will be shown: for image ids and for bad numbers.
-    coded = skew_join(image_attributes(catalog), values, "metavalueid").selectExpr(
+    shows_text = f"metaatrid = {IMAGE_ATTRIBUTES['imageid']} OR number IS NULL"
+    decoded = skew_join(attributes, values, "metavalueid").selectExpr(
         "contentguid",
-        "metaatrid",
-        "number",
-        f"IF(metaatrid = {IMAGE_ATTRIBUTES['imageid']} OR number IS NULL, metavaluename, NULL) text",
-    )
-    pivoted = (
-        coded.repartition("contentguid")
-        .groupBy("contentguid")
-        .agg(
-            *(
-                F.expr(f"collect_list(IF(metaatrid = {code}, struct(number, text), NULL)) AS {name}")
-                for name, code in IMAGE_ATTRIBUTES.items()
-            )
-        )
+        f"struct(metaatrid, number, IF({shows_text}, metavaluename, NULL) AS text) AS value",
     )
+    columns = {name: f"value.metaatrid = {code}" for name, code in IMAGE_ATTRIBUTES.items()}
     faults = ", ".join(f"'{name}=' || {name}.text" for name in NUMBER_ATTRIBUTES)
-    return _explode_each(pivoted, *IMAGE_ATTRIBUTES).selectExpr(
+    return pivot_all(decoded, ["contentguid"], columns, like=attributes).selectExpr(
         "contentguid",
         "imageid.text AS imageid",
         *(f"{name}.number AS {name}" for name in NUMBER_ATTRIBUTES),
         f"nullif(concat_ws('; ', {faults}), '') AS bad_numbers",
     )
-
-
-def _explode_each(rows: DataFrame, *columns: str) -> DataFrame:
-    for column in columns:
-        rows = rows.withColumn(column, F.explode(column))
-    return rows

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.functions.json_text import append_members
-from cataloom.operators.documents import STANDARD, DocumentOptions, empty_document
+from cataloom.operators.documents import empty_document
 from cataloom.operators.json_tables import parse_objects
+from cataloom.operators.layout import STANDARD, DocumentOptions
 from cataloom.plans.skew import skew_join
 
 

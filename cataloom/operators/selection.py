@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.operators.specs import EXT_ROLES, MAIN_ROLES, used_term_ids
+from cataloom.plans.concurrency import map_concurrently
 from cataloom.plans.reshape import literal_table, union_all
 from cataloom.plans.skew import skew_join
 from cataloom.plans.staging import stage_if_large
@@ -28,9 +29,8 @@ def product_ids(catalog: Catalog) -> DataFrame:
 
 def products_using(catalog: Catalog, assets: DataFrame) -> DataFrame:
     """The ``prodid`` of every link to one of the given ``contentguid`` values."""
-    links = catalog.links.where("prodid IS NOT NULL")
-    used = skew_join(links, assets.selectExpr("contentguid"), "contentguid", "left_semi")
-    return used.selectExpr("prodid")
+    wanted = assets.selectExpr("contentguid")
+    return skew_join(catalog.links.dropna(), wanted, "contentguid", "left_semi").select("prodid")
 
 
 class Selection:
@@ -49,22 +49,26 @@ class Selection:
     ) -> Catalog:
         """Reduce the product and asset ``tables``, which must include the links.
 
-        Listed ids become a filter that reaches the scans. In a large catalog the products' own
-        rows are staged, so that Spark sees how few they are and scans the asset tables against
-        them instead of shuffling those.
+        Listed ids become a filter that reaches the scans. What is kept of a large table is staged,
+        so that each is read once and Spark sees how little is left: it then scans the asset tables
+        against the kept links instead of shuffling them.
         """
         tables = list(tables)
         catalog.require(*tables)
-        kept = {
-            table: stage_if_large(self._rows_of_products(catalog[table]))
-            for table in tables
-            if table in PRODUCT_TABLES
-        }
-        linked = kept["links"].selectExpr("contentguid").distinct()
-        for table in tables:
-            if table in ASSET_TABLES:
-                kept[table] = skew_join(catalog[table], linked, "contentguid", "left_semi")
-        return catalog.replace(**kept)
+
+        def reduce(among: Iterable[str], keep: Callable[[DataFrame], DataFrame]) -> dict:
+            names = [table for table in among if table in tables]
+            kept = map_concurrently(
+                catalog.spark, lambda table: stage_if_large(keep(catalog[table])), names
+            )
+            return dict(zip(names, kept))
+
+        of_products = reduce(PRODUCT_TABLES, self._rows_of_products)
+        linked = of_products["links"].select("contentguid").distinct()
+        of_assets = reduce(
+            ASSET_TABLES, lambda rows: skew_join(rows, linked, "contentguid", "left_semi")
+        )
+        return catalog.replace(**of_products, **of_assets)
 
     def _rows_of_products(self, rows: DataFrame) -> DataFrame:
         if self._listed is None:

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.operators.specs import ext_spec_rows, main_spec_rows, product_categories
+from cataloom.operators.specs import SPEC_TABLES, ext_spec_rows, main_spec_rows, product_categories
 from cataloom.plans.reshape import union_all
-from cataloom.plans.skew import skew_join
-from cataloom.plans.staging import stage_if_large
-from cataloom.plans.windows import OrderedGroups
+from cataloom.plans.skew import colocate, skew_join
+from cataloom.plans.staging import stage, stage_if_large
+from cataloom.plans.windows import OrderedGroups, with_group_totals
 from cataloom.sources.catalog import Catalog
 
-SPEC_TABLES = ("main_lines", "main_terms", "ext_lines", "ext_terms")
+ATTRIBUTE = ("head", "name")
 
 # A number, one space and a unit. The number always fits decimal(18, 6).
 _MEASUREMENT = r"\A[0-9]{1,12}(?:\.[0-9]{1,6})? [A-Za-z/]+\z"
@@ -25,60 +25,101 @@ _MEASUREMENT = r"\A[0-9]{1,12}(?:\.[0-9]{1,6})? [A-Za-z/]+\z"
 _SKETCH_BITS = 14
 
 
+def lines_by_product(catalog: Catalog, *columns: str) -> DataFrame:
+    """``prodid`` and SQL expressions over the extended lines, ready to be grouped by product."""
+    lines = ext_spec_rows(catalog).selectExpr("prodid", *columns)
+    return colocate(lines, ["prodid"], like=catalog.ext_lines)
+
+
+def stated_values(catalog: Catalog) -> DataFrame:
+    """``prodid, category, head, name, lines, is_first``: the distinct lines with no part null.
+
+    ``category`` may be null. ``is_first`` marks one value for each attribute of a product.
+    """
+    catalog.require(*SPEC_TABLES)
+    lines = lines_by_product(catalog, *ATTRIBUTE, "lines").dropna()
+    groups = OrderedGroups.of(lines, ["prodid", *ATTRIBUTE], ["lines"], like=catalog.ext_lines)
+    distinct = (
+        groups.with_previous("previous", "lines")
+        .rows.where("lines IS DISTINCT FROM previous")
+        .selectExpr(*lines.columns, "previous IS NULL AS is_first")
+    )
+    return _with_category(catalog, distinct, "left")
+
+
 def spec_conflicts(catalog: Catalog) -> DataFrame:
     """``prodid, name, main_values, ext_values`` where the two sides have no value in common.
 
-    Conflicts are found by counting, and only their values are collected.
+    Conflicts are found with flags, and only their values are collected. Extended lines whose name
+    no main line has, which are most, are dropped before the shuffle.
     """
     catalog.require(*SPEC_TABLES)
-    sides = {"main": main_spec_rows(catalog), "ext": ext_spec_rows(catalog)}
+    name_ids = catalog.main_lines.selectExpr("hdrid AS id").distinct()
+    names = catalog.main_terms.join(stage_if_large(name_ids), "id").selectExpr("text AS name")
+    sides = {
+        "main": main_spec_rows(catalog),
+        "ext": skew_join(ext_spec_rows(catalog), stage(names.distinct()), "name", "left_semi"),
+    }
     lines = union_all(
         rows.selectExpr("prodid", "name", "lines", f"true AS {side}").dropna()
         for side, rows in sides.items()
     )
-    values = stage_if_large(
-        lines.groupBy("prodid", "name", "lines").agg(
-            *(F.expr(f"count({side}) > 0 AS {side}") for side in sides)
-        )
-    )
-    conflicts = (
-        values.groupBy("prodid", "name")
-        .agg(F.expr("bool_or(main) AND bool_or(ext) AND NOT bool_or(main AND ext) AS conflict"))
-        .where("conflict")
+    slot = ["prodid", "name"]
+    products = union_all([catalog.main_lines, catalog.ext_lines])
+    values = (
+        colocate(lines, slot, like=products)
+        .groupBy(*slot, "lines")
+        .agg(*(F.expr(f"count({side}) > 0 AS {side}") for side in sides))
     )
+    flags = {
+        "in_main": F.bool_or("main"),
+        "in_ext": F.bool_or("ext"),
+        "agreed": F.expr("bool_or(main AND ext)"),
+    }
+    lists = [f"sort_array(collect_list(IF({side}, lines, NULL))) {side}_values" for side in sides]
     return (
-        skew_join(values, conflicts, ["prodid", "name"], "left_semi")
-        .groupBy("prodid", "name")
-        .agg(*(F.expr(f"sort_array(collect_list(IF({s}, lines, NULL))) {s}_values") for s in sides))
+        with_group_totals(values, slot, flags, like=products)
+        .where("in_main AND in_ext AND NOT agreed")
+        .groupBy(*slot)
+        .agg(*map(F.expr, lists))
     )
 
 
-def categorized_lines(catalog: Catalog, how: str = "inner") -> DataFrame:
-    """The rows of the extended specification with their product's ``category``."""
-    catalog.require(*SPEC_TABLES)
-    categories = stage_if_large(product_categories(catalog))
-    return skew_join(stage_if_large(ext_spec_rows(catalog)), categories, "prodid", how)
-
-
-def spec_gaps(lines: DataFrame, min_coverage: float = 0.8) -> DataFrame:
+def spec_gaps(catalog: Catalog, min_coverage: float = 0.8) -> DataFrame:
     """``prodid, head, name, category, coverage``: usual attributes that a product lacks.
 
-    ``lines`` are :func:`categorized_lines`. ``coverage`` is the share of the category's products
-    that have the attribute. Products meet only their category's usual attributes, and since most
-    have those, that makes barely more rows than the input.
+    ``coverage`` is the share of the category's products that have the attribute. Each product is
+    first reduced to its set of attributes, which stays small however many lines it has. A
+    category's usual attributes cannot outnumber its average set by more than ``1 / min_coverage``.
     """
-    filled = stage_if_large(lines.selectExpr("prodid", "category", "head", "name").distinct())
-    products = filled.selectExpr("prodid", "category").distinct()
-    sizes = products.groupBy("category").agg(F.expr("count(*) AS products"))
-    holders = filled.dropna().groupBy("category", "head", "name").agg(F.expr("count(*) AS holders"))
-    usual = stage_if_large(
-        skew_join(holders, sizes, "category")
-        .selectExpr("category", "head", "name", "holders / products AS coverage")
-        .where(F.col("coverage") >= min_coverage)
+    catalog.require(*SPEC_TABLES)
+    # Spark's set functions hash texts but compare structs one by one, so an attribute is a text.
+    attribute = "IF(head IS NULL OR name IS NULL, NULL, to_json(array(head, name)))"
+    sets = (
+        lines_by_product(catalog, *ATTRIBUTE)
+        .groupBy("prodid")
+        .agg(F.expr(f"collect_set({attribute}) AS filled"))
+    )
+    products = stage(sets.join(product_categories(catalog), "prodid"))
+    # Every product also counts once under a null attribute, which gives the category's size.
+    holders = (
+        products.selectExpr("category", "explode(array_append(filled, NULL)) AS attribute")
+        .groupBy("category", "attribute")
+        .count()
+    )
+    usual = (
+        with_group_totals(stage_if_large(holders), ["category"], {"products": F.max("count")})
+        .selectExpr("category", "attribute", "count / products AS coverage")
+        .where(F.isnotnull("attribute") & (F.col("coverage") >= min_coverage))
+        .groupBy("category")
+        .agg(F.expr("map_from_entries(collect_list(struct(attribute, coverage))) AS usual"))
+    )
+    return (
+        skew_join(products, stage_if_large(usual), "category")
+        .selectExpr("*", "explode(array_except(map_keys(usual), filled)) AS gap")
+        .selectExpr("*", "from_json(gap, 'array<string>') AS texts", "usual[gap] AS coverage")
+        .selectExpr("prodid", "texts[0] AS head", "texts[1] AS name", "category", "coverage")
     )
-    expected = skew_join(products, usual, "category")
-    gaps = expected.join(filled, ["prodid", "category", "head", "name"], "left_anti")
-    return gaps.selectExpr("prodid", "head", "name", "category", "coverage")
 
 
 def spec_facets(catalog: Catalog) -> DataFrame:
@@ -87,16 +128,17 @@ def spec_facets(catalog: Catalog) -> DataFrame:
     ``share`` is among the category's products that have any value for the attribute. Products
     without a category form one of their own.
     """
-    lines = categorized_lines(catalog, "left").dropna(subset=["head", "name", "lines"])
-    # As a struct, a facet matches itself in a join even if its category is null.
-    choices = stage_if_large(
-        lines.selectExpr("struct(category, head, name) AS facet", "prodid", "lines").distinct()
-    )
-    counts = choices.groupBy("facet", "lines").agg(F.expr("count(*) AS product_count"))
-    totals = choices.groupBy("facet").agg(F.expr("count(DISTINCT prodid) AS products"))
-    return skew_join(stage_if_large(counts), stage_if_large(totals), "facet").selectExpr(
-        "facet.*", "lines", "product_count", "product_count / products AS share"
+    return value_shares(stated_values(catalog))
+
+
+def value_shares(values: DataFrame) -> DataFrame:
+    """The rows of :func:`spec_facets` from those of :func:`stated_values`."""
+    facet = ["category", *ATTRIBUTE]
+    counts = values.groupBy(*facet, "lines").agg(
+        F.expr("count(*) AS product_count"), F.expr("count_if(is_first) AS firsts")
     )
+    totalled = with_group_totals(stage_if_large(counts), facet, {"products": F.sum("firsts")})
+    return totalled.selectExpr(*facet, "lines", "product_count", "product_count / products share")
 
 
 def measure_outliers(catalog: Catalog, factor: int = 10) -> DataFrame:
@@ -105,30 +147,32 @@ def measure_outliers(catalog: Catalog, factor: int = 10) -> DataFrame:
     The columns are ``prodid, name, lines, category, amount, median``; a kind is a category, name
     and unit. The median is exact, and is read off a running count of each kind's distinct amounts.
     """
-    measurements = stage_if_large(
-        categorized_lines(catalog)
+    catalog.require(*SPEC_TABLES)
+    kind = ["category", "name", "unit"]
+    measured = (
+        ext_spec_rows(catalog)
         .where(f"name IS NOT NULL AND lines RLIKE r'{_MEASUREMENT}'")
-        .selectExpr("prodid", "name", "lines", "category")
-        .distinct()
-        .selectExpr(
+        .drop("head")
+    )
+    distinct = colocate(measured, ["prodid"], like=catalog.ext_lines).distinct()
+    measurements = stage(
+        _with_category(catalog, distinct, "inner").selectExpr(
             "*",
-            "struct(category, name, substring_index(lines, ' ', -1) AS unit) AS kind",
+            "substring_index(lines, ' ', -1) AS unit",
             "try_cast(substring_index(lines, ' ', 1) AS decimal(18, 6)) AS amount",
         )
     )
-    amounts = stage_if_large(measurements.groupBy("kind", "amount").agg(F.expr("count(*) copies")))
-    totals = amounts.groupBy("kind").agg(F.expr("sum(copies) AS total"))
-    ranked = OrderedGroups.of(amounts, "kind", ["amount"]).with_running_total(
-        "reached", F.col("copies")
-    )
+    amounts = stage_if_large(measurements.groupBy(*kind, "amount").count())
+    totalled = with_group_totals(amounts, kind, {"total": F.sum("count")})
     medians = (
-        skew_join(ranked.rows, stage_if_large(totals), "kind")
-        .where("total BETWEEN 2 * (reached - copies) AND 2 * reached")
-        .groupBy("kind")
+        OrderedGroups.of(totalled, kind, ["amount"], like=amounts)
+        .with_running_total("reached", F.col("count"))
+        .rows.where("total BETWEEN 2 * (reached - count) AND 2 * reached")
+        .groupBy(*kind)
         .agg(F.expr("(min(amount) + max(amount)) * 0.5 AS median"))
     )
     return (
-        skew_join(measurements, stage_if_large(medians), "kind")
+        skew_join(measurements, stage(medians), kind)
         .where(f"amount > median * {factor} OR amount * {factor} < median")
         .selectExpr(
             "prodid", "name", "lines", "category", "double(amount) amount", "double(median) median"
@@ -157,3 +201,7 @@ def attribute_cardinality(catalog: Catalog) -> DataFrame:
             F.expr(f"{estimate('lines')} AS value_estimate"),
         )
     )
+
+
+def _with_category(catalog: Catalog, lines: DataFrame, how: str) -> DataFrame:
+    return skew_join(lines, product_categories(catalog), "prodid", how, like=catalog.ext_lines)

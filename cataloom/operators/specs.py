@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,12 @@ from cataloom.codes import CATEGORY_NAME
 from cataloom.functions.ordering import Order
 from cataloom.operators.sections import Section, gather
 from cataloom.plans.sizing import is_small, will_broadcast
-from cataloom.plans.skew import hot_keys, join_hot, skew_join
+from cataloom.plans.skew import hot_keys, skew_join
 from cataloom.plans.staging import stage
 from cataloom.sources.catalog import Catalog
 
+SPEC_TABLES = ("main_lines", "main_terms", "ext_lines", "ext_terms")
+
 # The coded columns of each specification table, and the names of their decoded texts.
 MAIN_ROLES = {"hdrid": "name", "bodyid": "lines"}
 EXT_ROLES = {"sectid": "head", "hdrid": "name", "bodyid": "lines"}
@@ -26,6 +28,9 @@ EXT_SPEC = Section(
     "ext_spec", Order(ascending=("head", "name", "lines")), ("name", "lines"), block_by="head"
 )
 
+# A value is worth broadcasting long before it is hot: from this share of a task's rows on.
+_FREQUENT_SHARE = 0.01
+
 
 def standard_description(catalog: Catalog) -> DataFrame:
     """``prodid, description``: of several descriptions the smallest, so that reruns agree."""
@@ -63,9 +68,14 @@ def product_categories(catalog: Catalog) -> DataFrame:
     return stated.groupBy("prodid").agg(F.expr("min(lines) AS category"))
 
 
-def used_term_ids(lines: DataFrame, roles: Iterable[str]) -> DataFrame:
+def used_term_ids(lines: DataFrame, roles: Collection[str]) -> DataFrame:
     """The distinct ``id`` values that specification lines name in any of the given columns."""
-    return lines.selectExpr(f"explode(array({', '.join(roles)})) AS id").distinct()
+    # Sections and names come in few combinations, so they are reduced before they are stacked.
+    labels = [column for column in roles if column != "bodyid"]
+    ids = lines.select(*labels).distinct().select(F.explode(F.array(*labels)).alias("id"))
+    if "bodyid" in roles:
+        ids = ids.unionByName(lines.selectExpr("bodyid AS id"))
+    return ids.distinct()
 
 
 def _decode(lines: DataFrame, terms: DataFrame, roles: Mapping[str, str]) -> DataFrame:
@@ -83,22 +93,22 @@ def _decode(lines: DataFrame, terms: DataFrame, roles: Mapping[str, str]) -> Dat
 
     def look_up(rows: DataFrame, vocabulary: DataFrame, columns: Iterable[str]) -> DataFrame:
         for column in columns:
-            rows = skew_join(rows, texts(vocabulary, column), column)
+            rows = skew_join(rows, texts(vocabulary, column), column, like=lines)
         return rows
 
-    def terms_used_in(columns: Iterable[str]) -> DataFrame:
+    def terms_used_in(columns: Collection[str]) -> DataFrame:
         return stage(terms.join(stage(used_term_ids(lines, columns)), "id", "left_semi"))
 
     if will_broadcast(terms):
         return look_up(lines, terms, roles)
     if is_small(lines):
-        return look_up(lines, terms if is_small(terms) else terms_used_in(roles), roles)
+        return look_up(lines, terms_used_in(roles), roles)
 
     labels = [column for column in roles if column != "bodyid"]
     labelled = look_up(lines, terms_used_in(labels), labels)
-    hot = hot_keys(lines, ["bodyid"])
+    values = texts(terms, "bodyid")
+    hot = hot_keys(lines, ["bodyid"], share=_FREQUENT_SHARE)
     if hot is None:
-        return labelled.join(texts(terms, "bodyid"), "bodyid")
-    frequent = look_up(labelled, stage(join_hot(terms, hot, ["id"], "left_semi")), ["bodyid"])
-    rare = join_hot(labelled, hot, ["bodyid"], "left_anti").join(texts(terms, "bodyid"), "bodyid")
-    return frequent.unionByName(rare)
+        return labelled.join(values, "bodyid")
+    frequent = skew_join(labelled, stage(hot.only(values)), "bodyid", like=lines)
+    return frequent.unionByName(hot.without(labelled).join(values, "bodyid"))

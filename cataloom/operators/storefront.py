@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.codes import CATEGORY_NAME, MARKETING_TEXT, PRODUCT_FEATURES
-from cataloom.operators.content import parse_content, per_product
+from cataloom.functions.scalars import words
+from cataloom.operators.content import TEXT_TABLES, per_product, shown_text
 from cataloom.operators.images import IMAGE_TABLES, image_renditions, standard_image
 from cataloom.operators.selection import product_ids
 from cataloom.operators.specs import MAIN_SPEC, main_spec_rows, standard_description
 from cataloom.plans.reshape import union_all
-from cataloom.plans.skew import skew_join
-from cataloom.plans.staging import stage_if_large
+from cataloom.plans.skew import colocate, skew_join
+from cataloom.plans.staging import stage, stage_if_large
 from cataloom.sources.catalog import PRODUCT_TABLES, Catalog
 
 # The default columns of the listing feed, with the main specification name that fills each.
@@ -28,11 +29,6 @@ LISTING_COLUMNS = {
 }
 
 
-def search_terms(text: str) -> str:
-    """SQL for the lower-cased runs of letters, marks and digits in the SQL expression ``text``."""
-    return rf"transform(regexp_extract_all({text}, r'[\p{{L}}\p{{M}}\p{{Nd}}]+', 0), t -> lower(t))"
-
-
 def listing_feed(catalog: Catalog, columns: Mapping[str, str] = LISTING_COLUMNS) -> DataFrame:
     """``prodid, product_name, image_url, thumbnail_url`` and the chosen specification ``columns``.
 
@@ -66,23 +62,20 @@ def search_index(catalog: Catalog) -> DataFrame:
     That text is the description, the marketing text, the features and the main specification's
     values. An XML document is split into terms once, however many products share it.
     """
-    catalog.require("content", "links", "descriptions", "main_lines", "main_terms")
-    xml_text = "concat_ws(' ', names, texts)"
-    xml_terms = parse_content(catalog.content, [MARKETING_TEXT, PRODUCT_FEATURES]).selectExpr(
-        "contentguid", f"{search_terms(xml_text)} AS terms"
-    )
-    texts = union_all(
-        [
-            standard_description(catalog).selectExpr("prodid", "description AS text"),
-            main_spec_rows(catalog).selectExpr("prodid", "lines AS text"),
-        ]
-    )
-    terms = union_all(
-        [per_product(catalog, xml_terms), texts.selectExpr("prodid", f"{search_terms('text')} terms")]
-    )
-    postings = stage_if_large(
-        terms.selectExpr("explode(terms) AS term", "prodid")
-        .groupBy("term", "prodid")
+    catalog.require(*TEXT_TABLES, "descriptions", "main_lines", "main_terms")
+    xml_texts = shown_text(catalog.content, [MARKETING_TEXT, PRODUCT_FEATURES])
+    sources = [
+        per_product(catalog, xml_texts.select("contentguid", words("text").alias("words"))),
+        standard_description(catalog).select("prodid", words("description").alias("words")),
+        main_spec_rows(catalog).select("prodid", words("lines").alias("words")),
+    ]
+    mentions = union_all([catalog.links, catalog.main_lines])
+    # With a plain explode, Spark would split every text a second time to see if it has words.
+    postings = stage(
+        colocate(union_all(sources), ["prodid"], like=mentions)
+        .selectExpr("prodid", "explode_outer(words) AS word")
+        .where("word IS NOT NULL")
+        .groupBy(F.lower("word").alias("term"), "prodid")
         .agg(F.expr("count(*) AS term_count"))
     )
     frequencies = postings.groupBy("term").agg(F.expr("count(*) AS product_count"))

@@ -9,6 +9,7 @@ from cataloom.operators.specs import EXT_ROLES, MAIN_ROLES, used_term_ids
 from cataloom.plans.reshape import union_all
 from cataloom.plans.skew import skew_join
 from cataloom.plans.staging import stage_if_large
+from cataloom.plans.windows import with_group_totals
 from cataloom.sources.catalog import Catalog
 
 # Each vocabulary's table, the table of lines that use it, and the coded columns of those.
@@ -27,25 +28,26 @@ def term_mapping(catalog: Catalog) -> DataFrame:
     mentions = []
     for vocabulary, (terms, lines, roles) in VOCABULARIES.items():
         label = f"'{vocabulary}' AS vocabulary"
-        mentions.append(catalog[terms].selectExpr(label, "id", "text", "true AS defined"))
-        mentions.append(used_term_ids(catalog[lines], roles).selectExpr(label, "id", "true AS used"))
-    ids = stage_if_large(
+        used = used_term_ids(catalog[lines], roles)
+        mentions.append(catalog[terms].selectExpr("id", label, "text", "true AS defined"))
+        mentions.append(used.selectExpr("id", label, "true AS used"))
+    ids = (
         union_all(mentions)
         .where("id IS NOT NULL")
-        .groupBy("vocabulary", "id")
+        .groupBy("id", "vocabulary")
         .agg(
             F.expr("count(defined) AS definitions"),
             F.expr("count(used) > 0 AS used"),
-            F.expr("min(text) AS text"),
+            F.expr("IF(count(used) > 0 AND count(defined) = 1, min(text), NULL) AS mergeable_text"),
         )
         .where("definitions > 0")
     )
-    can_merge = "used AND definitions = 1 AND text IS NOT NULL"
-    mergeable = ids.where(can_merge)
-    smallest = mergeable.groupBy("vocabulary", "text").agg(F.expr("min(id) AS new_id"))
-    merged = skew_join(mergeable, smallest, ["vocabulary", "text"])
-    others = ids.where(f"NOT ({can_merge})").withColumn("new_id", F.expr("IF(used, id, NULL)"))
-    return union_all([merged, others]).selectExpr("vocabulary", "id", "new_id")
+    # An id that cannot merge is put with its own name and then ignored, so these form no group.
+    grouped = stage_if_large(ids.withColumn("group", F.coalesce("mergeable_text", "id")))
+    smallest = {"smallest": F.expr("min(IF(mergeable_text IS NULL, NULL, id))")}
+    new_id = "CASE WHEN mergeable_text IS NOT NULL THEN smallest WHEN used THEN id END AS new_id"
+    compared = with_group_totals(grouped, ["group", "vocabulary"], smallest)
+    return compared.selectExpr("vocabulary", "id", new_id)
 
 
 def apply_term_mapping(catalog: Catalog, mapping: DataFrame) -> Catalog:

@@ -29,3 +29,8 @@ def map_concurrently(
             for item in items
         ]
     return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Call each of ``actions`` in its own thread, as :func:`map_concurrently` does."""
+    return map_concurrently(spark, lambda action: action(), actions)

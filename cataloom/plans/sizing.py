@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 SMALL_INPUT_SETTING = "spark.cataloom.smallInputBytes"
 HOT_KEY_SETTING = "spark.cataloom.hotKeyRows"
 
-_DEFAULTS = {SMALL_INPUT_SETTING: 64 * 1024 * 1024, HOT_KEY_SETTING: 200_000}
+_DEFAULTS = {SMALL_INPUT_SETTING: 16 * 1024 * 1024, HOT_KEY_SETTING: 200_000}
+
+# Spark cuts files into splits of at least the first size; a task is worth starting for the second.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+_SMALLEST_SHARE = 1024 * 1024
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -33,3 +37,13 @@ def will_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Share out a modest input that would leave cores idle during costly work, such as parsing.
+
+    A large input has a split for every core, and is not shuffled.
+    """
+    size = input_bytes(rows)
+    shares = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_SHARE)
+    return rows.repartition(shares, unique_key) if shares > size // _SMALLEST_SPLIT + 1 else rows

@@ -1,83 +1,143 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins and groupings that stay balanced when one key holds a large share of the rows.
 
 Catalogs are full of such keys: one manual linked to half of the products, one "Yes" in a tenth
 of the specification lines, one product in most requests. Adaptive execution splits a skewed
 partition only when both sides come straight from a shuffle, and judges it by input size rather
 than by fan-out, so hot keys are found and spread here.
+
+Finding them reads the key columns of ``rows`` once more, which is cheap for a stored or staged
+table. Where ``rows`` is costly to compute, pass the stored table that it comes from as ``like``,
+and that is sampled instead.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cataloom.plans.reshape import literal_table
 from cataloom.plans.sizing import HOT_KEY_SETTING, is_small, setting, will_broadcast
+from cataloom.plans.staging import stage
 
-# Any key beyond this many has less than a ten-thousandth of the rows, and is joined as usual.
+# Any key beyond this many has less than a ten-thousandth of the rows, and is treated as usual.
 MAX_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_SHARD = 200
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Find the keys with more rows than one task should take, or ``None`` if there are none.
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``columns`` that have more rows than one task should take.
+
+    ``table`` has each one's ``_key_hash`` and the number of ``_shards`` it needs. That is at most
+    ``MAX_HOT_KEYS`` rows of twelve bytes, so it is safe to broadcast.
+    """
+
+    columns: list[str]
+    table: DataFrame
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a hot key."""
+        return self._join(rows, "left_semi")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        return self._join(rows, "left_anti")
+
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """Add ``_shard``, which deals the rows of a hot key out to its shards."""
+        # The partition id parts exact copies of a row. Neither it nor the hash depends on row
+        # order, so a task that is run again deals its rows out the same way.
+        dealt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "_shards")
+        shard = F.coalesce(dealt, F.lit(0)).alias("_shard")
+        return self._join(rows, "left").select(*rows.columns, shard)
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Add ``_shard``, repeating the rows of a hot key for each of its shards."""
+        shard = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1)) AS _shard")
+        return self._join(rows, "left").select(*rows.columns, shard)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        same_key = F.xxhash64(*self.columns) == F.col("_key_hash")
+        return rows.join(F.broadcast(self.table), same_key, how)
+
 
-    The result has the key's ``xxhash64`` as ``_key_hash`` and the number of ``_shards`` it needs.
-    It holds at most ``MAX_HOT_KEYS`` rows of twelve bytes and so is safe to broadcast. It comes
-    from a sample, which affects only how work is spread and never a result.
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None, share: float = 1.0
+) -> HotKeys | None:
+    """Find the keys with more than ``share`` of a task's rows, or ``None`` if there are none.
+
+    They come from a sample, which affects only how work is spread and never a result. If ``like``
+    has just some of the key columns, every key that shares a hot value of those counts as hot.
     """
-    if is_small(rows):
+    source = rows if like is None else like
+    if is_small(source):
         return None
-    spark = rows.sparkSession
-    rows_per_shard = setting(spark, HOT_KEY_SETTING)
+    columns = [key for key in keys if key in source.columns]
+    rows_per_shard = setting(rows.sparkSession, HOT_KEY_SETTING)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SHARD / rows_per_shard)
     sampled_per_shard = rows_per_shard * fraction
     counts = (
-        rows.select(*keys)
+        source.select(*columns)
         .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys))
+        .groupBy(F.xxhash64(*columns))
         .count()
-        .where(F.col("count") > sampled_per_shard)
+        .where(F.col("count") > share * sampled_per_shard)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
     if not counts:
         return None
-    hashes = pa.array([key_hash for key_hash, _ in counts], pa.int64())
-    shards = pa.array([math.ceil(count / sampled_per_shard) for _, count in counts], pa.int32())
-    return spark.createDataFrame(pa.table({"_key_hash": hashes, "_shards": shards}))
+    shards = [(key_hash, math.ceil(count / sampled_per_shard)) for key_hash, count in counts]
+    return HotKeys(columns, literal_table(rows.sparkSession, shards, "_key_hash long, _shards int"))
+
+
+def split_hot(
+    rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit a task, and those of the hot groups if there are any."""
+    hot = hot_keys(rows, keys, like)
+    if hot is None:
+        return rows, None
+    stored = rows if like is None else stage(rows)
+    return hot.without(stored), hot.only(stored)
+
 
+def colocate(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Bring each key's rows together, so that all groupings within the key share one shuffle.
 
-def join_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join rows to the result of :func:`hot_keys`, without a shuffle."""
-    return rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), how)
+    If some key is hot, the rows are left where they are. Each grouping then aggregates within
+    every task first, and shuffles by its own, finer key.
+    """
+    return rows if hot_keys(rows, keys, like) else rows.repartition(*keys)
 
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows for each key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup that passes Spark's
-    size check is broadcast by Spark. Otherwise the rows of each hot key are dealt out to several
-    shards, and only that key's lookup rows are repeated for each.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Whichever side passes Spark's
+    size check is broadcast. Otherwise the rows of each hot key are dealt out to several shards,
+    and only that key's lookup rows are repeated for each.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = None if is_small(rows) or will_broadcast(lookup) else hot_keys(rows, keys)
+    if (is_small(rows) and is_small(lookup)) or will_broadcast(lookup):
+        return rows.join(lookup, keys, how)
+    if will_broadcast(rows):
+        # Spark cannot broadcast the side that an outer join preserves, but its keys can filter
+        # the lookup during the scan. So a small batch never shuffles a whole table.
+        wanted = lookup if how == "inner" else lookup.join(rows, keys, "left_semi")
+        return rows.join(wanted, keys, how)
+    hot = hot_keys(rows, keys, like)
     if hot is None:
         return rows.join(lookup, keys, how)
-
-    # The partition id parts exact copies of a row. Neither it nor the hash depends on row
-    # order, so a task that is run again deals its rows out the same way.
-    dealt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "_shards")
-    salted = join_hot(rows, hot, keys, "left").select(
-        *rows.columns, F.coalesce(dealt, F.lit(0)).alias("_shard")
-    )
-    repeated = join_hot(lookup, hot, keys, "left").select(
-        *lookup.columns, F.expr("explode(sequence(0, coalesce(_shards, 1) - 1)) AS _shard")
-    )
-    return salted.join(repeated, [*keys, "_shard"], how).drop("_shard")
+    return hot.salt(rows).join(hot.repeat(lookup), [*keys, "_shard"], how).drop("_shard")

@@ -1,41 +1,74 @@
-"""Ordered windows that do not send a hot group to a single task."""
+"""Windows that do not send a hot group to a single task.
+
+``like`` is as in :mod:`cataloom.plans.skew`.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cataloom.plans.skew import hot_keys
-from cataloom.plans.staging import stage, stage_if_large
+from cataloom.plans.skew import hot_keys, skew_join, split_hot
+from cataloom.plans.staging import stage
 
 _SLICE = "_slice"
 
 
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Add to every row the named aggregates over its whole group. Null keys form groups too.
+
+    Ordinary groups go through a window. The rows of hot groups stay where they are: they are
+    aggregated task by task, and the few results are joined back.
+    """
+    usual, hot = split_hot(rows, keys, like)
+    group = Window.partitionBy(*keys)
+    windowed = usual.withColumns({name: total.over(group) for name, total in totals.items()})
+    if hot is None:
+        return windowed
+    # As a struct, a key matches itself in a join even if part of it is null.
+    hot = hot.withColumn("_group", F.struct(*keys))
+    results = hot.groupBy("_group").agg(*(total.alias(name) for name, total in totals.items()))
+    return windowed.unionByName(skew_join(hot, stage(results), "_group").drop("_group"))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by a non-null ``key`` and ordered within each group.
+    """Rows grouped by non-null ``keys`` and ordered within each group.
 
     Without hot groups, each method is one ordinary window. With them, the table is first cut
-    into even slices along (key, order). Windows then run per slice, and what a group carries
+    into even slices along (keys, order). Windows then run per slice, and what a group carries
     over from its earlier slices is worked out from one summary row per group and slice.
     """
 
     table: DataFrame
-    key: str
+    keys: Sequence[str]
     order: Sequence[Column | str]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[Column | str]) -> OrderedGroups:
+    def of(
+        cls,
+        rows: DataFrame,
+        by: str | Sequence[str],
+        order: Sequence[Column | str],
+        like: DataFrame | None = None,
+    ) -> OrderedGroups:
         """Prepare ``rows``, slicing them if some group is hot."""
-        rows = stage_if_large(rows)
-        if hot_keys(rows, [key]) is not None:
-            # Range bounds come from a sample; staging makes every later pass see the same ones.
-            sliced = rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id())
-            rows = stage(sliced)
-        return cls(rows, key, order)
+        keys = [by] if isinstance(by, str) else list(by)
+        if hot_keys(rows, keys, like) is None:
+            return cls(rows, keys, order)
+        # The partition that a row comes from lets a run of exact copies be cut as well.
+        marked = rows.withColumn(_SLICE, F.spark_partition_id())
+        sliced = marked.repartitionByRange(*keys, *order, _SLICE)
+        # Range bounds come from a sample; staging makes every later pass see the same ones.
+        return cls(stage(sliced.withColumn(_SLICE, F.spark_partition_id())), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -55,7 +88,7 @@ class OrderedGroups:
     def with_previous(self, name: str, column: str) -> OrderedGroups:
         """Add the previous row's value of a non-null ``column``; null for a group's first row.
 
-        The order must be plain column names, ascending and without ties.
+        The order must be plain column names, ascending, and rows that tie must agree in ``column``.
         """
         table = self.table.withColumn(name, F.lag(column).over(self._within_slice()))
         if self._sliced:
@@ -69,18 +102,18 @@ class OrderedGroups:
         return _SLICE in self.table.columns
 
     def _within_slice(self) -> WindowSpec:
-        partition = [self.key, _SLICE] if self._sliced else [self.key]
+        partition = [*self.keys, _SLICE] if self._sliced else self.keys
         return Window.partitionBy(*partition).orderBy(*self.order)
 
     def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(self.key).orderBy(_SLICE)
+        return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
     def _with_carry(self, table: DataFrame, summary: Column, carry: Column) -> DataFrame:
         carries = (
-            self.table.groupBy(self.key, _SLICE)
+            self.table.groupBy(*self.keys, _SLICE)
             .agg(summary.alias("_summary"))
-            .select(self.key, _SLICE, carry.alias("_carry"))
+            .select(*self.keys, _SLICE, carry.alias("_carry"))
             .where("_carry IS NOT NULL")
         )
         # Only a slice's first group can have begun earlier: at most one row per partition.
-        return table.join(F.broadcast(carries), [self.key, _SLICE], "left")
+        return table.join(F.broadcast(carries), [*self.keys, _SLICE], "left")

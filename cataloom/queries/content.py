@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cataloom.codes import BOX_CONTENTS, KEY_SELLING_POINTS, MARKETING_TEXT, PRODUCT_FEATURES
 from cataloom.functions.json_text import json_value
 from cataloom.operators import content
-from cataloom.operators.documents import BOX_KEY, SELLING_POINTS_HEADING, text_members
+from cataloom.operators.layout import SELLING_POINTS, document_members
 from cataloom.sources.catalog import read_catalog
 
 # The tags and text nodes of every stored document with one root, properly nested tags, and only
@@ -177,7 +177,7 @@ SELECT prodid, marketing::VARCHAR AS lines FROM ({PRODUCT_TEXTS_SQL}) WHERE line
 def key_selling_points(spark: SparkSession, location: str) -> DataFrame:
     """Each product's key selling points, which the standard document leaves out."""
     lists = _text_list(spark, location, KEY_SELLING_POINTS, "lines")
-    return lists.selectExpr("prodid", f"'{SELLING_POINTS_HEADING}' AS name", "lines")
+    return lists.select("prodid", F.lit(SELLING_POINTS["name"]).alias("name"), "lines")
 
 
 KEY_SELLING_POINTS_SQL = f"""
@@ -209,9 +209,13 @@ SELECT prodid, features::VARCHAR AS items FROM ({PRODUCT_TEXTS_SQL}) WHERE items
 def feature_sections(spark: SparkSession, location: str) -> DataFrame:
     """The document's four marketing and feature members, with their fixed headings."""
     texts = content.product_texts(read_catalog(spark, location), [MARKETING_TEXT, PRODUCT_FEATURES])
-    members = [value for key, value in text_members().items() if key != BOX_KEY]
-    names = ["mkt_desc", "features", "ksp_features", "mkt_ksp_features"]
-    return texts.select("prodid", *members).toDF("prodid", *names)
+    columns = {
+        "ccs-mkt-desc": "mkt_desc",
+        "ccs-features": "features",
+        "ccs-ksp-features": "ksp_features",
+        "ccs-mkt-ksp-features": "mkt_ksp_features",
+    }
+    return document_members(texts, keys=columns).withColumnsRenamed(columns)
 
 
 FEATURE_SECTIONS_SQL = f"""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cataloom.operators import document_insights, documents
-from cataloom.operators.documents import STANDARD, DocumentOptions
+from cataloom.operators import document_insights, documents, layout
+from cataloom.operators.layout import STANDARD, DocumentOptions
 from cataloom.operators.requests import enrich_documents
 from cataloom.queries.content import PRODUCT_TEXTS_SQL, product_texts_sql
 from cataloom.queries.images import IMAGE_GALLERY_SQL
@@ -128,9 +128,9 @@ def documents_without_empty_sections(spark: SparkSession, location: str) -> Data
     """All documents without the members that have no data, and how many members are left."""
     options = DocumentOptions(omit_empty=True)
     sections = documents.product_sections(read_catalog(spark, location), options=options)
-    members = documents.document_members(sections, options)
-    present = " + ".join(f"int(`{key}` IS NOT NULL)" for key in documents.member_keys(members))
-    document = documents.document_text(members).alias("document")
+    members = layout.document_members(sections, options)
+    present = " + ".join(f"int(`{key}` IS NOT NULL)" for key in layout.MEMBERS)
+    document = layout.document_text().alias("document")
     return members.select("prodid", F.expr(f"{present} AS section_count"), document)
 
 
@@ -182,7 +182,7 @@ NATURAL LEFT JOIN (SELECT prodid, count(DISTINCT request_id) requests FROM docum
 def approx_document_sizes(spark: SparkSession, location: str) -> DataFrame:
     """Estimated size percentiles of documents and their members, to plan caches and limits."""
     sections = documents.product_sections(read_catalog(spark, location))
-    return document_insights.size_percentiles(documents.document_members(sections))
+    return document_insights.size_percentiles(layout.document_members(sections))
 
 
 def _documents(spark: SparkSession, location: str, options: DocumentOptions) -> DataFrame:

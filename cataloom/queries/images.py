@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cataloom.functions.json_text import json_value
 from cataloom.operators import images
-from cataloom.operators.documents import gallery_members
+from cataloom.operators.layout import PICTURE_MEMBERS, document_members
 from cataloom.sources.catalog import read_catalog
 
 # Every decoded attribute value, with its number if it is written as a 32-bit integer.
@@ -87,7 +87,8 @@ QUALIFY width = max(width) OVER (PARTITION BY prodid, imageid)
 
 def image_variants(spark: SparkSession, location: str) -> DataFrame:
     """Each picture's widest rendition with the addresses of its two thumbnails."""
-    return images.image_variants(_renditions(spark, location))
+    catalog = read_catalog(spark, location)
+    return images.image_variants(images.image_renditions(catalog), catalog.links)
 
 
 IMAGE_VARIANTS_SQL = f"""
@@ -127,7 +128,7 @@ QUALIFY row_number() OVER (PARTITION BY prodid {_GALLERY_ORDER}) = 1
 def gallery_sections(spark: SparkSession, location: str) -> DataFrame:
     """The document's three picture members, for consumers that refresh pictures alone."""
     galleries = images.image_gallery(image_variants(spark, location))
-    members = galleries.select("prodid", *gallery_members().values())
+    members = document_members(galleries, keys=PICTURE_MEMBERS)
     return members.toDF("prodid", "tiled_gallery", "gallery", "standard_image")
 
 

@@ -44,7 +44,7 @@ FROM (
 
 def spec_gaps(spark: SparkSession, location: str) -> DataFrame:
     """The attributes that a product lacks although most products of its category have them."""
-    return spec_insights.spec_gaps(spec_insights.categorized_lines(read_catalog(spark, location)))
+    return spec_insights.spec_gaps(read_catalog(spark, location))
 
 
 SPEC_GAPS_SQL = f"""

@@ -50,7 +50,7 @@ def stream_document_refresh(spark: SparkSession, location: str) -> DataFrame:
     published = PublishedDocuments(spark, folder)
     files = stream_table(spark, location, DELIVERIES)
     deliveries.start_document_refresh(files, catalog, store, published).awaitTermination()
-    return published.table.read()
+    return published.read()
 
 
 STREAM_DOCUMENT_REFRESH_SQL = f"""

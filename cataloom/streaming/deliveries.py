@@ -10,7 +10,8 @@ from cataloom.functions.scalars import utc_date
 from cataloom.jobs.content_store import ContentStore
 from cataloom.jobs.published_documents import PublishedDocuments
 from cataloom.operators.deliveries import content_manifest, judge_deliveries
-from cataloom.plans.staging import stage
+from cataloom.plans.skew import skew_join
+from cataloom.plans.staging import stage, stage_if_large
 from cataloom.sources.catalog import Catalog
 from cataloom.sources.schemas import TableSchema
 from cataloom.sources.tables import Table
@@ -82,7 +83,7 @@ def start_delivery_quality(
     """
     table = quality_table(deliveries.sparkSession, folder)
     counts = (
-        judge_deliveries(content_manifest(assets), deliveries)
+        judge_deliveries(stage_if_large(content_manifest(assets)), deliveries)
         .groupBy(
             utc_date("modified_at").alias("delivery_day"),
             F.expr("left(path, instr(path, '/') - 1) AS directory"),
@@ -108,5 +109,5 @@ def _store_batch(
         .where("place = 1")
     )
     held = store.table.read().selectExpr("contentguid", f"{precedence} AS held")
-    winners = offers.join(held, "contentguid", "left").where("held IS NULL OR offered > held")
-    store.table.upsert(winners, label)
+    compared = skew_join(offers, held, "contentguid", "left", like=judged)
+    store.table.upsert(compared.where("held IS NULL OR offered > held"), label)

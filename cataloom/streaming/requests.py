@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cataloom.functions.scalars import utc_date
-from cataloom.operators.documents import STANDARD, DocumentOptions, product_documents
+from cataloom.operators.documents import product_documents
+from cataloom.operators.layout import STANDARD, DocumentOptions
 from cataloom.operators.requests import answer_requests, unique_requests
 from cataloom.operators.selection import product_ids
 from cataloom.plans.skew import skew_join
@@ -63,11 +64,12 @@ def start_responses(
     def write_batch(batch: DataFrame, label: str) -> None:
         calls = stage(_dated_requests(batch, "prodid", "extra_json"))
         if responses.version():
-            calls = calls.join(_same_days(responses, calls), "request_id", "left_anti")
+            answered = _same_days(responses, calls).select("request_id")
+            calls = stage(skew_join(calls, answered, "request_id", "left_anti"))
         if isinstance(source, Catalog):
             documents = product_documents(source, calls, options).where("known")
         else:
-            documents = source.read().join(calls.select("prodid").distinct(), "prodid", "left_semi")
+            documents = source.read()
         responses.append(answer_requests(calls, documents, options), label)
 
     return start_batches(requests, write_batch, f"{folder}/response_progress", interval)
@@ -102,7 +104,8 @@ def start_product_demand(
             F.expr("count(DISTINCT caller) AS caller_count"),
             F.expr("max(requested_at) AS last_requested_at"),
         )
-        demand.upsert(counts.join(known, "prodid", "left").fillna({"known": False}), label)
+        checked = skew_join(stage_if_large(counts), known, "prodid", "left")
+        demand.upsert(checked.fillna({"known": False}), label)
         seen.append(calls, label)
 
     return start_batches(requests, write_batch, f"{folder}/demand_progress", interval)

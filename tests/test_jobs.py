@@ -110,7 +110,7 @@ def test_a_stopped_refresh_misses_no_product_and_rebuilds_no_other(
     published.refresh(catalog, store)
     assert_rows(published.table.changed_keys(first_version), [("REVISED",), ("NEW",)])
     rebuilt = product_documents(catalog.replace(content=store.table.read())).drop("known")
-    assert rows_of(published.table.read().drop("content_as_of")) == rows_of(rebuilt)
+    assert rows_of(published.read().drop("content_as_of")) == rows_of(rebuilt)
 
     last_version = published.table.version()
     published.refresh(catalog, store)

@@ -68,7 +68,7 @@ def test_document_refresh(spark, catalog, folder, feed, rough_location):
         return deliveries.start_document_refresh(log, catalog, store, published)
 
     feed("deliveries", start, "documents")
-    assert_matches_sql(published.table.read(), rough_location, streams.STREAM_DOCUMENT_REFRESH_SQL)
+    assert_matches_sql(published.read(), rough_location, streams.STREAM_DOCUMENT_REFRESH_SQL)
 
 
 def test_delivery_quality(spark, catalog, folder, feed, rough_location):
