@@ -15,24 +15,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cataloom import queries
 from cataloom.jobs.catalog_import import import_catalog
-from cataloom.jobs.catalog_maintenance import compact_vocabularies, extract_products
+from cataloom.jobs.catalog_maintenance import (
+    compact_vocabularies,
+    extract_products,
+    remove_repeated_rows,
+)
 from cataloom.jobs.content_store import ContentStore
 from cataloom.jobs.export import export_documents, export_to_table
 from cataloom.jobs.publish import publish_catalog
 from cataloom.jobs.published_documents import PublishedDocuments
 from cataloom.jobs.storefront import write_listing_feed, write_search_index
+from cataloom.learning.categories import propose_categories, score_catalog
 from cataloom.operators.documents import product_document, product_documents
 from cataloom.operators.layout import DocumentOptions
 from cataloom.plans.staging import staging_scope
 from cataloom.session import build_session
-from cataloom.sources.catalog import Catalog, read_catalog, read_table
+from cataloom.sources.catalog import Catalog, read_catalog, read_table, stream_table
 from cataloom.sources.download_folder import read_download_folder
-from cataloom.sources.schemas import DELIVERIES
+from cataloom.sources.schemas import DELIVERIES, REQUESTS, TableSchema
+from cataloom.streaming.deliveries import (
+    start_content_load,
+    start_delivery_quality,
+    start_document_refresh,
+)
+from cataloom.streaming.requests import start_product_demand, start_responses
 
 Arguments = argparse.Namespace
 
 _ARGUMENTS = {
     "catalog": {"help": "folder of the catalog's Parquet tables"},
+    "previous": {"help": "folder of the catalog that the documents were built from"},
+    "model": {"help": "folder of the category model"},
     "target": {"help": "folder to write to"},
     "dump": {"help": "folder of the supplier's delimited text files"},
     "export": {"help": "folder of a JSON Lines export"},
@@ -45,13 +58,17 @@ _ARGUMENTS = {
     "--downloads": {"help": "take files from this download folder, not from content_files"},
     "--delimiter": {"default": ",", "help": "the character between fields"},
     "--mode": {"choices": ["full", "append", "merge"], "default": "merge"},
+    "--published": {"help": "look documents up in this published table instead of building them"},
+    "--interval": {"help": "keep running, with a batch this often, as in '1 minute'"},
+    "--batch-bytes": {"type": int, "default": 2**34, "help": "the most input for one batch"},
     "--selling-points": {"action": "store_true", "help": "add the key selling points"},
     "--plain-text": {"action": "store_true", "help": "resolve XML escapes"},
     "--omit-empty": {"action": "store_true", "help": "leave out sections without data"},
-    "--pairing": {"choices": ["pad", "cycle"], "default": "pad", "help": "how features are paired"},
+    "--pairing": {"choices": ["pad", "cycle"], "default": "pad", "help": "how to pair features"},
     "--strict-numbers": {"action": "store_true", "help": "fail on a bad image attribute"},
     "--features-from": {"metavar": "PRODID", "help": "show this product's features everywhere"},
 }
+_STREAM_OPTIONS = ("--interval", "--batch-bytes")
 _DOCUMENT_OPTIONS = tuple(f"--{field.name.replace('_', '-')}" for field in fields(DocumentOptions))
 
 
@@ -108,6 +125,10 @@ def _deliveries(spark: SparkSession, given: Arguments) -> DataFrame:
     return read_table(spark, given.catalog, DELIVERIES)
 
 
+def _log(spark: SparkSession, given: Arguments, schema: TableSchema) -> DataFrame:
+    return stream_table(spark, given.catalog, schema, maxBytesPerTrigger=given.batch_bytes)
+
+
 def _ids(spark: SparkSession, given: Arguments) -> DataFrame | None:
     return spark.read.text(given.id_file).toDF("prodid") if given.id_file else None
 
@@ -163,6 +184,13 @@ def _refresh(spark: SparkSession, given: Arguments) -> None:
     published.refresh(read_catalog(spark, given.catalog), _existing_store(spark, given))
 
 
+def _follow(spark: SparkSession, given: Arguments) -> None:
+    """Bring a table of published documents from one catalog to the next."""
+    before, after = read_catalog(spark, given.previous), read_catalog(spark, given.catalog)
+    published = PublishedDocuments(spark, given.target, _options(given))
+    published.follow_catalog(before, after, _existing_store(spark, given))
+
+
 def _tabulate(spark: SparkSession, given: Arguments) -> dict:
     """Turn a JSON Lines export into a typed table."""
     return {"products": export_to_table(spark, given.export, given.target).read().count()}
@@ -174,6 +202,12 @@ def _extract(spark: SparkSession, given: Arguments) -> dict:
     return {table.table_name: table.rows_kept for table in counts.collect()}
 
 
+def _deduplicate(spark: SparkSession, given: Arguments) -> dict:
+    """Write the catalog without repeated rows."""
+    counts = remove_repeated_rows(read_catalog(spark, given.catalog), given.target)
+    return {table.table_name: table.rows_kept for table in counts.collect()}
+
+
 def _compact(spark: SparkSession, given: Arguments) -> None:
     """Write the specification tables with smaller vocabularies."""
     compact_vocabularies(read_catalog(spark, given.catalog), given.target)
@@ -189,6 +223,56 @@ def _index(spark: SparkSession, given: Arguments) -> None:
     write_search_index(_catalog(spark, given), given.target)
 
 
+def _train(spark: SparkSession, given: Arguments) -> dict:
+    """Learn product categories and save the model."""
+    with staging_scope(spark):
+        report = propose_categories(read_catalog(spark, given.catalog), given.model)
+    return {"held_out_accuracy": report.accuracy}
+
+
+def _categorize(spark: SparkSession, given: Arguments) -> None:
+    """Write the category that a saved model predicts for each product to a new Parquet folder."""
+    with staging_scope(spark):
+        score_catalog(read_catalog(spark, given.catalog), given.model).write.parquet(given.target)
+
+
+def _stream_load(spark: SparkSession, given: Arguments) -> None:
+    """Load XML files into a content store as they arrive, never replacing stored rows."""
+    files, store = _log(spark, given, DELIVERIES), ContentStore(spark, given.store)
+    assets = read_catalog(spark, given.catalog).assets
+    start_content_load(files, assets, store, given.interval).awaitTermination()
+
+
+def _stream_refresh(spark: SparkSession, given: Arguments) -> None:
+    """Keep a content store and published documents current as XML files arrive."""
+    files, store = _log(spark, given, DELIVERIES), _existing_store(spark, given)
+    catalog = read_catalog(spark, given.catalog)
+    published = PublishedDocuments(spark, given.target, _options(given))
+    start_document_refresh(files, catalog, store, published, given.interval).awaitTermination()
+
+
+def _stream_quality(spark: SparkSession, given: Arguments) -> None:
+    """Count arriving files by day, directory and outcome."""
+    files, assets = _log(spark, given, DELIVERIES), read_catalog(spark, given.catalog).assets
+    start_delivery_quality(files, assets, given.target, given.interval).awaitTermination()
+
+
+def _stream_responses(spark: SparkSession, given: Arguments) -> None:
+    """Answer document requests as they arrive."""
+    if given.published is None:
+        source = _catalog(spark, given)
+    elif not (source := PublishedDocuments(spark, given.published).table).version():
+        raise SystemExit(f"There are no documents at {given.published}; write them with 'refresh'.")
+    calls = _log(spark, given, REQUESTS)
+    start_responses(calls, source, given.target, given.interval, _options(given)).awaitTermination()
+
+
+def _stream_demand(spark: SparkSession, given: Arguments) -> None:
+    """Count document requests by day and product as they arrive."""
+    calls, catalog = _log(spark, given, REQUESTS), read_catalog(spark, given.catalog)
+    start_product_demand(calls, catalog, given.target, given.interval).awaitTermination()
+
+
 def _report(spark: SparkSession, given: Arguments) -> None:
     """Write the result of a ready-made query to a new Parquet folder."""
     available = named_queries()
@@ -206,10 +290,25 @@ _COMMANDS = {
     "export": (_export, "catalog", "target", "--store", "--id-file", *_DOCUMENT_OPTIONS),
     "publish": (_publish, "catalog", "target", "--downloads", *_DOCUMENT_OPTIONS),
     "refresh": (_refresh, "catalog", "store", "target", *_DOCUMENT_OPTIONS),
+    "follow": (_follow, "previous", "catalog", "store", "target", *_DOCUMENT_OPTIONS),
     "tabulate": (_tabulate, "export", "target"),
     "extract": (_extract, "catalog", "id_file", "target"),
+    "deduplicate": (_deduplicate, "catalog", "target"),
     "compact-vocabularies": (_compact, "catalog", "target"),
     "feed": (_feed, "catalog", "target"),
     "index": (_index, "catalog", "target", "--store"),
+    "train": (_train, "catalog", "model"),
+    "categorize": (_categorize, "catalog", "model", "target"),
+    "stream-load": (_stream_load, "catalog", "store", *_STREAM_OPTIONS),
+    "stream-refresh": (
+        _stream_refresh,
+        *("catalog", "store", "target", *_STREAM_OPTIONS, *_DOCUMENT_OPTIONS),
+    ),
+    "stream-quality": (_stream_quality, "catalog", "target", *_STREAM_OPTIONS),
+    "stream-responses": (
+        _stream_responses,
+        *("catalog", "target", "--store", "--published", *_STREAM_OPTIONS, *_DOCUMENT_OPTIONS),
+    ),
+    "stream-demand": (_stream_demand, "catalog", "target", *_STREAM_OPTIONS),
     "report": (_report, "name", "catalog", "target"),
 }

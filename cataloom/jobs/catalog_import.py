@@ -29,7 +29,9 @@ class ImportResult:
     quarantine: DataFrame
 
 
-def import_catalog(spark: SparkSession, dump: str, target: str, **options: str | bool) -> ImportResult:
+def import_catalog(
+    spark: SparkSession, dump: str, target: str, **options: str | bool
+) -> ImportResult:
     """Import the ten tables from ``dump`` as the next version of the catalog at ``target``.
 
     A table is a file or folder with its name, in any case and with any ending. All tables and
@@ -48,7 +50,7 @@ def import_catalog(spark: SparkSession, dump: str, target: str, **options: str |
 
     records = dict(zip(schemas, map_concurrently(spark, read, schemas)))
     with VersionedFolder(spark, target).new_version() as folder:
-        outcomes = map_concurrently(spark, lambda name: _store(records[name], name, folder), schemas)
+        outcomes = map_concurrently(spark, lambda item: _store(*item, folder), records.items())
 
     if set_aside := [path for path in outcomes if path]:
         quarantine = spark.read.schema(_QUARANTINE_SCHEMA).parquet(*set_aside)
@@ -57,7 +59,7 @@ def import_catalog(spark: SparkSession, dump: str, target: str, **options: str |
     return ImportResult(read_catalog(spark, folder), quarantine)
 
 
-def _store(records: DataFrame, table: str, folder: str) -> str | None:
+def _store(table: str, records: DataFrame, folder: str) -> str | None:
     """Write one table, and return where its malformed records went, if it has any.
 
     They are counted while the table is written, so a clean table is parsed only once.

@@ -1,4 +1,4 @@
-"""Writes a changed copy of a catalog: cut to some products, or with smaller vocabularies."""
+"""Writes a changed copy of a catalog: for some products, without repeats, or with fewer terms."""
 
 from __future__ import annotations
 
@@ -14,7 +14,9 @@ from cataloom.sources.catalog import Catalog, write_catalog
 from cataloom.sources.schemas import CATALOG_TABLES, TableSchema
 from cataloom.sources.tables import Table
 
-TERM_MAPPING = TableSchema("term_mapping", {"vocabulary": "string", "id": "string", "new_id": "string"})
+TERM_MAPPING = TableSchema(
+    "term_mapping", {"vocabulary": "string", "id": "string", "new_id": "string"}
+)
 
 
 def extract_products(catalog: Catalog, ids: ProductIds, target: str) -> DataFrame:
@@ -23,18 +25,17 @@ def extract_products(catalog: Catalog, ids: ProductIds, target: str) -> DataFram
     Returns ``table_name, rows_in, rows_kept`` for the ten tables.
     """
     with staging_scope(catalog.spark):
-        extract = write_catalog(select_products(catalog, ids), target)
-    names = [(schema.name,) for schema in CATALOG_TABLES.values()]
-    tallies = [
-        source[table].selectExpr(f"'{schema.name}' AS table_name", f"true AS {side}")
-        for side, source in {"given": catalog, "kept": extract}.items()
-        for table, schema in CATALOG_TABLES.items()
-    ]
-    return (
-        union_all([*tallies, literal_table(catalog.spark, names, "table_name string")])
-        .groupBy("table_name")
-        .agg(F.expr("count(given) AS rows_in"), F.expr("count(kept) AS rows_kept"))
-    )
+        return _row_counts(catalog, write_catalog(select_products(catalog, ids), target))
+
+
+def remove_repeated_rows(catalog: Catalog, target: str) -> DataFrame:
+    """Write the catalog with each row once, so that copies no longer double lines and pictures.
+
+    Rows that share a key but differ all stay, since only an editor can choose among them.
+    Returns ``table_name, rows_in, rows_kept`` for the ten tables.
+    """
+    unique = {table: catalog[table].distinct() for table in CATALOG_TABLES if table != "content"}
+    return _row_counts(catalog, write_catalog(catalog.replace(**unique), target))
 
 
 def compact_vocabularies(catalog: Catalog, target: str) -> DataFrame:
@@ -47,3 +48,17 @@ def compact_vocabularies(catalog: Catalog, target: str) -> DataFrame:
         mapping.replace(term_mapping(catalog.require(*SPEC_TABLES)))
         write_catalog(apply_term_mapping(catalog, mapping.read()), target, *SPEC_TABLES)
     return mapping.read()
+
+
+def _row_counts(given: Catalog, kept: Catalog) -> DataFrame:
+    names = [(schema.name,) for schema in CATALOG_TABLES.values()]
+    tallies = [
+        catalog[table].selectExpr(f"'{schema.name}' AS table_name", f"true AS {side}")
+        for side, catalog in {"given": given, "kept": kept}.items()
+        for table, schema in CATALOG_TABLES.items()
+    ]
+    return (
+        union_all([*tallies, literal_table(given.spark, names, "table_name string")])
+        .groupBy("table_name")
+        .agg(F.expr("count(given) AS rows_in"), F.expr("count(kept) AS rows_kept"))
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.operators.deliveries import compare_with_store, validate_files
+from cataloom.plans.concurrency import run_concurrently
 from cataloom.plans.staging import stage, staging_scope
 from cataloom.sources.schemas import CATALOG_TABLES, TableSchema
 from cataloom.sources.tables import Table
@@ -62,16 +63,20 @@ class ContentStore:
         stored = self.table.read().selectExpr("contentguid", "'already_stored' AS clash")
         compared = validate_files(assets, deliveries).join(stored, "contentguid", "left")
         with staging_scope(self.spark):
-            files = stage(compared.withColumn("reject_reason", F.coalesce("reject_reason", "clash")))
+            reason = F.coalesce("reject_reason", "clash")
+            files = stage(compared.withColumn("reject_reason", reason))
             self.quarantine.replace(files.where("reject_reason IS NOT NULL"))
             self.table.append(files.where("reject_reason IS NULL"))
 
     def merge(self, assets: DataFrame, deliveries: DataFrame) -> None:
-        """Add new good files and replace changed ones. A missing or bad file harms no stored row."""
+        """Add new good files and replace changed ones. A missing or bad file harms no row."""
         with staging_scope(self.spark):
             files = stage(compare_with_store(validate_files(assets, deliveries), self.table.read()))
-            self.quarantine.replace(files.where("reject_reason IS NOT NULL"))
-            self.merge_actions.replace(files.where("reject_reason IS NULL"))
+            run_concurrently(
+                self.spark,
+                lambda: self.quarantine.replace(files.where("reject_reason IS NOT NULL")),
+                lambda: self.merge_actions.replace(files.where("reject_reason IS NULL")),
+            )
             self.table.upsert(files.where("action <> 'unchanged'"))
 
     def purge(self, links: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""A table of all product documents that follows the content store at the cost of the changes."""
+"""A table of all product documents that follows its sources at the cost of their changes."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cataloom.functions.json_text import enclose_members
 from cataloom.functions.scalars import byte_slice
 from cataloom.jobs.content_store import ContentStore
+from cataloom.operators.changes import changed_products
 from cataloom.operators.content import TEXT_TABLES, per_product, product_texts
 from cataloom.operators.documents import product_sections
 from cataloom.operators.layout import (
@@ -62,14 +63,26 @@ class PublishedDocuments:
         return self.table.read().select("prodid", "document", "content_as_of")
 
     def rebuild(self, catalog: Catalog, store: ContentStore) -> None:
-        """Build every document anew, as is needed after a change of options or of other tables."""
+        """Build every document anew, as is needed after a change of options."""
         label, content = f"{_LABEL}{store.table.version()}", store.table.read()
         with staging_scope(self.spark):
-            sections = product_sections(catalog.replace(content=content), options=self.options)
-            parts = document_members(sections, self.options).select(
-                "prodid", *(member_text(keys).alias(part) for part, keys in _PARTS.items())
-            )
-            self.table.replace(_table_rows(parts, catalog, content), label)
+            self.table.replace(self._build(catalog, content), label)
+
+    def follow_catalog(self, before: Catalog, after: Catalog, store: ContentStore) -> None:
+        """Go from the catalog that the documents were built from to the supplier's next one.
+
+        Only products that the differences reach are built, and withdrawn ones are removed.
+        """
+        self.refresh(after, store)
+        if self.options.features_from is not None:
+            self.rebuild(after, store)
+            return
+        with staging_scope(self.spark):
+            content = store.table.read()
+            versions = [catalog.replace(content=content.limit(0)) for catalog in (before, after)]
+            built = stage(self._build(after, content, stage(changed_products(*versions))))
+            self.table.upsert(built.where("known"))
+            self.table.delete(built.where("NOT known"))
 
     def refresh(self, catalog: Catalog, store: ContentStore) -> None:
         """Rebuild the text of the products whose stored content has changed, if there are any."""
@@ -89,6 +102,15 @@ class PublishedDocuments:
             parts = self._with_new_text(self.table.read().join(touched, "prodid"), chosen)
             self.table.upsert(_table_rows(parts, chosen, content), label)
 
+    def _build(
+        self, catalog: Catalog, content: DataFrame, ids: DataFrame | None = None
+    ) -> DataFrame:
+        sections = product_sections(catalog.replace(content=content), ids, self.options)
+        parts = document_members(sections, self.options).select(
+            "prodid", "known", *(member_text(keys).alias(part) for part, keys in _PARTS.items())
+        )
+        return _table_rows(parts, catalog, content)
+
     def _with_new_text(self, published: DataFrame, catalog: Catalog) -> DataFrame:
         options, document = self.options, F.col("document")
         spec_start = F.expr("octet_length(document) - 1 - spec_bytes")
@@ -106,7 +128,7 @@ def _table_rows(parts: DataFrame, catalog: Catalog, content: DataFrame) -> DataF
     delivered = per_product(catalog, content.select("contentguid", "modified_at").dropna())
     ages = delivered.groupBy("prodid").agg(F.expr("max(modified_at) AS content_as_of"))
     return parts.join(ages, "prodid", "left").select(
-        "prodid",
+        *parts.drop(*_PARTS).columns,
         enclose_members(F.array_remove(F.array(*_PARTS), "")).alias("document"),
         "content_as_of",
         F.octet_length("pictures").alias("picture_bytes"),

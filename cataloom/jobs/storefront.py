@@ -28,7 +28,8 @@ def write_listing_feed(
     with staging_scope(spark), VersionedFolder(spark, folder).new_version() as path:
         feed = listing_feed(catalog, columns)
         write_delimited(feed, path)
-    return read_delimited(spark, path, TableSchema("listing_feed", dict(feed.dtypes))).drop(MALFORMED)
+    schema = TableSchema("listing_feed", dict(feed.dtypes))
+    return read_delimited(spark, path, schema).drop(MALFORMED)
 
 
 def write_search_index(catalog: Catalog, folder: str) -> Table:

@@ -15,8 +15,9 @@ from cataloom.operators.images import IMAGE_TABLES, image_assets, image_attribut
 from cataloom.operators.specs import EXT_ROLES, MAIN_ROLES
 from cataloom.plans.reshape import literal_table, union_all
 from cataloom.plans.skew import skew_join, split_hot
+from cataloom.plans.staging import stage_if_large
 from cataloom.plans.windows import with_group_totals
-from cataloom.sources.catalog import Catalog
+from cataloom.sources.catalog import PRODUCT_TABLES, Catalog
 from cataloom.sources.schemas import CATALOG_TABLES
 
 # The columns of each table that point to another table, with the table they point to.
@@ -56,7 +57,7 @@ def with_product_count(catalog: Catalog, findings: DataFrame) -> DataFrame:
 
 
 def control_totals(catalog: Catalog) -> DataFrame:
-    """Rows, nulls, distinct values and bytes of every column, to compare two copies of a catalog."""
+    """Rows, nulls, distinct values and bytes of every column, to compare copies of a catalog."""
     catalog.require()
     columns = {table: schema.columns for table, schema in CATALOG_TABLES.items()}
     return _value_counts(catalog, columns).groupBy("table_name", "column_name").agg(
@@ -80,7 +81,8 @@ def integrity_audit(catalog: Catalog) -> DataFrame:
         for table, keys in FOREIGN_KEYS.items()
         for column, target in keys.items()
     )
-    used = _value_counts(catalog, FOREIGN_KEYS).selectExpr("*", f"CASE {target_of_column} END target")
+    target = F.expr(f"CASE {target_of_column} END")
+    used = _value_counts(catalog, FOREIGN_KEYS).withColumn("target", target)
     definitions = union_all(
         catalog[target].selectExpr(f"'{target}' AS target", f"{INTENDED_KEYS[target][0]} AS value")
         for target in sorted(targets)
@@ -127,6 +129,37 @@ def repeated_keys(catalog: Catalog) -> DataFrame:
     )
 
 
+def near_miss_ids(catalog: Catalog) -> DataFrame:
+    """``kind, id, likely_id, row_count``: ids that miss another only by case or white space.
+
+    Ids match exactly, so the rows under such an id never reach the document they were meant for.
+    An ``asset`` id is a link's that is not registered, while ``likely_id`` is. For a ``product``
+    id, ``likely_id`` is the spelling with the most rows. Ties go to the smallest.
+    """
+    catalog.require("assets", *PRODUCT_TABLES)
+    mentions = [
+        catalog.assets.selectExpr("'asset' AS kind", "contentguid AS id", "true AS registered"),
+        catalog.links.selectExpr("'asset' AS kind", "contentguid AS id", "true AS used"),
+        *(
+            catalog[table].selectExpr("'product' AS kind", "prodid AS id", "true AS used")
+            for table in PRODUCT_TABLES
+        ),
+    ]
+    spellings = (
+        union_all(mentions)
+        .where("id IS NOT NULL")
+        .groupBy("kind", "id")
+        .agg(F.expr("count(used) AS row_count"), F.expr("count(registered) > 0 AS registered"))
+        .withColumn("folded", F.expr(r"upper(btrim(id, ' \t\r\n'))"))
+    )
+    best = F.expr("min(IF(registered OR kind = 'product', struct(-row_count, id), NULL))")
+    return (
+        with_group_totals(stage_if_large(spellings), ["folded", "kind"], {"best": best})
+        .where("id <> best.id AND NOT registered")
+        .selectExpr("kind", "id", "best.id AS likely_id", "row_count")
+    )
+
+
 def change_impact(catalog: Catalog, min_products: int = 2) -> DataFrame:
     """``kind, id, product_count`` for the assets and terms that at least so many products use."""
     catalog.require(*(table for table, _ in SHARED_IDS.values()))
@@ -165,7 +198,9 @@ def image_attribute_faults(catalog: Catalog) -> DataFrame:
     )
     stated = skew_join(image_attributes(catalog), values, "metavalueid", "left")
     expected = image_assets(catalog).selectExpr(
-        "contentguid", f"explode(array{tuple(IMAGE_ATTRIBUTES.values())}) metaatrid", "true expected"
+        "contentguid",
+        f"explode(array{tuple(IMAGE_ATTRIBUTES.values())}) AS metaatrid",
+        "true AS expected",
     )
     fault = f"""CASE
         WHEN count(expected) = count(*) THEN 'missing'
@@ -204,7 +239,7 @@ def missing_thumbnails(renditions: DataFrame) -> DataFrame:
 
 
 def unparsable_content(catalog: Catalog) -> DataFrame:
-    """``contentguid, mediatypeid, problem, product_count`` of stored documents that give no text."""
+    """``contentguid, mediatypeid, problem, product_count`` of stored XML that does not parse."""
     parsed = parse_content(catalog.require("content", "links").content).where("nodes IS NULL")
     problem = "IF(content IS NULL, 'null_content', 'bad_xml') AS problem"
     return with_product_count(catalog, parsed.selectExpr("contentguid", "mediatypeid", problem))
@@ -221,7 +256,8 @@ def feature_pairing_audit(catalog: Catalog) -> DataFrame:
         WHEN node.depth = {ITEM_DEPTH} THEN IF(node.text IS NULL, '|', 'T')
         WHEN node.depth = {NAME_DEPTH} AND node.text IS NOT NULL THEN 'N'
     END), '')"""
-    regular = f"transform(regexp_extract_all({outline}, '[|]([NT]*)'), item -> item IN ('NT', 'TN'))"
+    items = f"regexp_extract_all({outline}, '[|]([NT]*)')"
+    regular = f"transform({items}, item -> item IN ('NT', 'TN'))"
     audited = parsed.withColumn("regular", F.expr(regular)).selectExpr(
         "contentguid",
         "size(regular) AS item_count",

@@ -16,9 +16,9 @@ from cataloom.plans.skew import skew_join
 from cataloom.plans.staging import stage_if_large
 from cataloom.plans.windows import OrderedGroups
 
-_DIRECTORY_OF_TYPE = " ".join(f"WHEN {code} THEN '{name}'" for code, name in XML_DIRECTORIES.items())
-_TYPE_OF_DIRECTORY = " ".join(f"WHEN '{name}' THEN {code}" for code, name in XML_DIRECTORIES.items())
-_PATH = f"concat(CASE mediatypeid {_DIRECTORY_OF_TYPE} END, '/', contentguid, '.xml') AS path"
+_TO_DIRECTORY = " ".join(f"WHEN {code} THEN '{name}'" for code, name in XML_DIRECTORIES.items())
+_TO_MEDIA_TYPE = " ".join(f"WHEN '{name}' THEN {code}" for code, name in XML_DIRECTORIES.items())
+_PATH = f"concat(CASE mediatypeid {_TO_DIRECTORY} END, '/', contentguid, '.xml') AS path"
 
 
 def content_manifest(assets: DataFrame) -> DataFrame:
@@ -31,14 +31,14 @@ def with_path_parts(deliveries: DataFrame) -> DataFrame:
     """Keep deliveries at ``DIRECTORY/<contentguid>.xml``, adding that id and the media type."""
     parts = deliveries.where("endswith(path, '.xml')").selectExpr(
         "*",
-        f"CASE substring_index(path, '/', 1) {_TYPE_OF_DIRECTORY} END AS mediatypeid",
+        f"CASE substring_index(path, '/', 1) {_TO_MEDIA_TYPE} END AS mediatypeid",
         r"regexp_extract(path, r'(?s)/(.*)\.xml\z', 1) AS contentguid",
     )
     return parts.where("mediatypeid IS NOT NULL")
 
 
 def wanted_files(assets: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The manifest with the ``file_bytes, delivery_id, modified_at`` of each path's newest delivery.
+    """The manifest with ``file_bytes, delivery_id, modified_at`` of each path's newest delivery.
 
     They are null where nothing was delivered. Both sides are folded to one row per asset id, with
     a slot for each media type, so the bytes cross one shuffle and stay partitioned by asset id.
@@ -48,7 +48,8 @@ def wanted_files(assets: DataFrame, deliveries: DataFrame) -> DataFrame:
         for code in XML_TYPES
     ]
     slots = ", ".join(f"{code}, {file}" for code, file in zip(XML_TYPES, newest))
-    delivered = with_path_parts(deliveries).groupBy("contentguid").agg(F.expr(f"map({slots}) files"))
+    files = F.expr(f"map({slots}) AS files")
+    delivered = with_path_parts(deliveries).groupBy("contentguid").agg(files)
     registered = of_types(assets, XML_TYPES).groupBy("contentguid")
     wanted = registered.agg(F.expr("collect_set(mediatypeid) AS types"))
     return (
@@ -60,7 +61,7 @@ def wanted_files(assets: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def file_checksums(assets: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The manifest with each file's ``size_bytes`` and ``sha256``; null if it is missing or empty."""
+    """The manifest with each file's ``size_bytes`` and ``sha256``; null if missing or empty."""
     return wanted_files(assets, deliveries).selectExpr(
         "contentguid",
         "mediatypeid",
@@ -145,7 +146,8 @@ def _with_file_fault(files: DataFrame) -> DataFrame:
         WHEN NOT well_formed THEN 'bad_xml'
     END"""
     parsed = files.withColumn("well_formed", is_well_formed("file_bytes"))
-    return parsed.selectExpr(*files.columns, "length(file_bytes) AS size_bytes", f"{fault} AS fault")
+    size = "length(file_bytes) AS size_bytes"
+    return parsed.selectExpr(*files.columns, size, f"{fault} AS fault")
 
 
 def _with_key_fault(files: DataFrame) -> DataFrame:

@@ -16,16 +16,18 @@ from cataloom.sources.catalog import Catalog
 PLACEHOLDER_PRODUCTS = 100
 
 
-def product_families(catalog: Catalog, placeholder_products: int = PLACEHOLDER_PRODUCTS) -> DataFrame:
+def product_families(
+    catalog: Catalog, placeholder_products: int = PLACEHOLDER_PRODUCTS
+) -> DataFrame:
     """``prodid, family_id, family_size`` for every product with an image.
 
     A family is all products that shared images connect, along chains of any length, and is named
     after its smallest id. The products of an image are tied to one of them, not to each other.
     """
     catalog.require("assets", "links")
-    uses = stage_if_large(
-        skew_join(catalog.links.dropna(), image_assets(catalog), "contentguid", "left_semi").distinct()
-    )
+    images = image_assets(catalog).select("contentguid").distinct()
+    image_links = skew_join(catalog.links.dropna(), images, "contentguid", "left_semi")
+    uses = stage_if_large(image_links.distinct())
     anchors = (
         uses.groupBy("contentguid")
         .agg(F.expr("min(prodid) AS anchor"), F.expr("count(*) AS products"))
@@ -55,7 +57,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in count():
-        edges = stage(edges.where("a <> b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+        undirected = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = stage(undirected.distinct())
         if edges.isEmpty():
             break
         lower = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS offer"

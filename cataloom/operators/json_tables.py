@@ -33,7 +33,8 @@ def parse_objects(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def member_rows(parsed: DataFrame) -> DataFrame:
     """Turn :func:`parse_objects` into a row of ``pos, member_key, member_value`` per member."""
-    exploded = parsed.selectExpr("* EXCEPT (members, rejected)", "posexplode(members) (pos, member)")
+    others = "* EXCEPT (members, rejected)"
+    exploded = parsed.selectExpr(others, "posexplode(members) AS (pos, member)")
     return exploded.selectExpr(
         "* EXCEPT (member)", "member.key AS member_key", "member.value AS member_value"
     )
@@ -45,7 +46,7 @@ def json_members(rows: DataFrame, column: str) -> DataFrame:
 
 
 def json_rejects(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The other columns of ``rows``, with ``column_name, json`` for each input that is no object."""
+    """The other columns of ``rows``, and ``column_name, json`` of each input that is no object."""
     others = [column for column in rows.columns if column not in columns]
     inputs = rows.unpivot(others, list(columns), "column_name", "json")
     return parse_objects(inputs, ["json"]).where("rejected").drop("members", "rejected")
@@ -92,7 +93,8 @@ def key_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Within an object, sorting puts equal keys side by side, so only the final counts are shuffled.
     """
     typed = F.transform(
-        "members", lambda member: F.struct(member.key.alias("k"), json_type(member.value).alias("t"))
+        "members",
+        lambda member: F.struct(member.key.alias("k"), json_type(member.value).alias("t")),
     )
     objects = parse_objects(rows, columns).select(F.sort_array(typed).alias("typed"))
     flagged = objects.selectExpr(

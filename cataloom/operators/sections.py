@@ -54,7 +54,8 @@ class Section:
         starts = f"""filter(
             sequence(0, size({entries}) - 1),
             i -> i = 0 OR {entries}[i].{head} IS DISTINCT FROM {entries}[i - 1].{head})"""
-        block = f"slice({entries}, start + 1, coalesce(get(starts, n + 1), size({entries})) - start)"
+        end = f"coalesce(get(starts, n + 1), size({entries}))"
+        block = f"slice({entries}, start + 1, {end} - start)"
         # The outer transform runs once; it only gives the block starts a name.
         return f"""transform(array({starts}), starts -> transform(starts, (start, n) ->
             struct({entries}[start].{head} AS {head}, {self._items(block)} AS items)))[0]"""

@@ -23,7 +23,7 @@ _LONGEST_TWO_LINE_SET = 100
 
 
 def similar_products(catalog: Catalog, threshold: float = 0.8) -> DataFrame:
-    """``prodid_a, prodid_b, similarity`` for every pair whose Jaccard similarity reaches ``threshold``.
+    """``prodid_a, prodid_b, similarity``: all pairs whose Jaccard similarity reaches ``threshold``.
 
     A product's set is its distinct lines with section, name and value, each represented by a
     64-bit hash. ``prodid_a`` is the smaller id.
@@ -39,7 +39,8 @@ def similar_products(catalog: Catalog, threshold: float = 0.8) -> DataFrame:
         compared = skew_join(compared, lines, f"set_{side}")
     similar_sets = (
         compared.selectExpr("*", "size(array_intersect(lines_a, lines_b)) AS shared")
-        .selectExpr("set_a", "set_b", "shared / (size(lines_a) + size(lines_b) - shared) similarity")
+        .selectExpr("*", "size(lines_a) + size(lines_b) - shared AS together")
+        .selectExpr("set_a", "set_b", "shared / together AS similarity")
         .where(F.col("similarity") >= threshold)
     )
     shared_sets = products.groupBy("set_id").count().where("count > 1")
@@ -103,8 +104,10 @@ def _signatures(sets: DataFrame, side: str, overlap: Fraction, two_line_limit: i
     partners = f"slice(prefix, {first}, IF(size <= {two_line_limit}, size(prefix), 1))"
     return (
         sets.selectExpr("*", "bigint(size(lines)) AS size")
-        .selectExpr("*", f"slice(lines, unshared + 1, greatest({prefix_length} - unshared, 0)) prefix")
+        .selectExpr("*", f"greatest({prefix_length} - unshared, 0) AS signing")
+        .selectExpr("*", "slice(lines, unshared + 1, signing) AS prefix")
         .selectExpr("*", "posexplode(prefix) AS (place, line)")
         .selectExpr("*", f"explode({partners}) AS partner")
-        .selectExpr(f"set_id set_{side}", f"size size_{side}", "xxhash64(line, partner) AS signature")
+        .selectExpr("set_id", "size", "xxhash64(line, partner)")
+        .toDF(f"set_{side}", f"size_{side}", "signature")
     )

@@ -83,6 +83,32 @@ CATALOG_REPEATED_KEYS_SQL = " UNION ALL ".join(
 )
 
 
+def near_miss_ids(spark: SparkSession, location: str) -> DataFrame:
+    """The product and asset ids that are probably others, written in another case or padded."""
+    return audits.near_miss_ids(read_catalog(spark, location))
+
+
+NEAR_MISS_IDS_SQL = r"""
+WITH used AS (
+    SELECT 'product' AS kind, prodid AS id, count(*) AS row_count FROM (
+        FROM cds_digcontent_links UNION ALL BY NAME FROM cds_stdnez
+        UNION ALL BY NAME FROM cds_mspecez UNION ALL BY NAME FROM cds_especez
+    ) GROUP BY prodid
+    UNION ALL SELECT 'asset', contentguid, count(*) FROM cds_digcontent_links GROUP BY contentguid
+), candidate AS (
+    FROM used WHERE kind = 'product'
+    UNION FROM (SELECT 'asset' AS kind, contentguid AS id FROM cds_digcontent)
+          NATURAL LEFT JOIN used
+)
+SELECT used.kind, used.id, first(other.id ORDER BY other.row_count DESC, other.id) AS likely_id,
+       used.row_count
+FROM used JOIN candidate other ON used.kind = other.kind
+    AND upper(trim(used.id, e' \t\r\n')) = upper(trim(other.id, e' \t\r\n'))
+GROUP BY ALL
+HAVING likely_id <> used.id AND (used.kind = 'product' OR NOT bool_or(other.id = used.id))
+"""
+
+
 def change_impact(spark: SparkSession, location: str) -> DataFrame:
     """How many products depend on each shared asset or term, to know before editing it."""
     return audits.change_impact(read_catalog(spark, location))
@@ -111,7 +137,8 @@ SELECT *, {_PRODUCT_COUNT} FROM (
     FROM (
         SELECT contentguid, 1 AS place FROM cds_digcontent WHERE mediatypeid IN (4, 5, 10, 14)
         UNION ALL SELECT nullif(regexp_extract(path,
-            '^(?:MARKETING_TEXT|KEY_SELLING_POINTS|WHATS_IN_THE_BOX|PRODUCT_FEATURES)/([^/]+)\.xml$',
+            '^(?:MARKETING_TEXT|KEY_SELLING_POINTS|WHATS_IN_THE_BOX|PRODUCT_FEATURES)'
+            || '/([^/]+)\.xml$',
             1), ''), 2 FROM content_files
         UNION ALL SELECT contentguid, 3 FROM cds_digcontent_data
     ) WHERE contentguid IS NOT NULL GROUP BY contentguid

@@ -93,7 +93,8 @@ def xml_text_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 XML_TEXT_LINES_SQL = f"""
-SELECT contentguid, mediatypeid, pos, escaped AS line FROM ({SHOWN_TEXT_SQL}) WHERE mediatypeid <> 14
+SELECT contentguid, mediatypeid, pos, escaped AS line
+FROM ({SHOWN_TEXT_SQL}) WHERE mediatypeid <> 14
 """
 
 
@@ -110,7 +111,7 @@ FROM ({SHOWN_TEXT_SQL}) WHERE mediatypeid = 14 GROUP BY ALL
 
 
 def xml_feature_pairs_cycled(spark: SparkSession, location: str) -> DataFrame:
-    """Feature names and texts with both lists repeated until they end together, as older feeds did."""
+    """Feature names and texts, both lists repeated until they end together, as in older feeds."""
     return content.feature_pairs(read_catalog(spark, location).content, "cycle")
 
 

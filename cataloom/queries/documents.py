@@ -40,6 +40,9 @@ def sections_sql(ids: str = PRODUCT_IDS_SQL, texts: str = PRODUCT_TEXTS_SQL) ->
 def members_sql(ids: str = PRODUCT_IDS_SQL, options: DocumentOptions = STANDARD) -> str:
     """SQL for a row per product and possible member, with whether the member is ``shown``."""
     texts = product_texts_sql("plain" if options.plain_text else "escaped")
+    features = "features"
+    if options.features_from is not None:
+        features = f"(SELECT features FROM ({texts}) WHERE prodid = '{options.features_from}')"
     headed = "json_object('head', 'Product Features', 'items', features)"
     points = ", 'ksp', json_object('name', 'Key Selling Points', 'lines', selling_points)"
     description = "IF(described, coalesce(to_json(standard_desc), 'null'), NULL)"
@@ -51,7 +54,8 @@ def members_sql(ids: str = PRODUCT_IDS_SQL, options: DocumentOptions = STANDARD)
         ('ccs-tiled-gallery', {gallery}, images),
         ('ccs-gallery', {gallery}, images),
         ('ccs-standard-image',
-         IF(images IS NULL, NULL, json_object('json_array_elements', json_extract(images, 0))), images),
+         IF(images IS NULL, NULL, json_object('json_array_elements', json_extract(images, 0))),
+         images),
         ('ccs-mkt-desc', json_object('lines', marketing), marketing),
         ('ccs-in-the-box', json_object('lines', box), box),
         ('ccs-features', json_object('items', features), features),
@@ -64,7 +68,7 @@ def members_sql(ids: str = PRODUCT_IDS_SQL, options: DocumentOptions = STANDARD)
         ('ccs-product-name', {description}, to_json(standard_desc)),
         ('ccs-main-spec', json_object('items', main_spec), main_spec),
         ('ccs-ext-spec', json_object('blocks', ext_spec), ext_spec)
-    ]) AS member {sections_sql(ids, texts)})
+    ]) AS member FROM (SELECT * REPLACE ({features} AS features) {sections_sql(ids, texts)}))
     """
 
 
@@ -124,6 +128,18 @@ def documents_plain_text(spark: SparkSession, location: str) -> DataFrame:
 DOCUMENTS_PLAIN_TEXT_SQL = documents_sql(options=DocumentOptions(plain_text=True))
 
 
+def documents_with_shared_features(
+    spark: SparkSession, location: str, prodid: str = EXAMPLE_PRODUCT
+) -> DataFrame:
+    """All documents with one product's features in each, to match older feeds that did that."""
+    return _documents(spark, location, DocumentOptions(features_from=prodid))
+
+
+DOCUMENTS_WITH_SHARED_FEATURES_SQL = documents_sql(
+    options=DocumentOptions(features_from=EXAMPLE_PRODUCT)
+)
+
+
 def documents_without_empty_sections(spark: SparkSession, location: str) -> DataFrame:
     """All documents without the members that have no data, and how many members are left."""
     options = DocumentOptions(omit_empty=True)
@@ -175,7 +191,9 @@ SELECT prodid, standard_desc IS NOT NULL AS has_description,
        coalesce(len(json_extract(ext_spec, '$[*].items[*]')), 0) AS ext_spec_count,
        coalesce(requests, 0) AS request_count
 {sections_sql()}
-NATURAL LEFT JOIN (SELECT prodid, count(DISTINCT request_id) requests FROM document_requests GROUP BY 1)
+NATURAL LEFT JOIN (
+    SELECT prodid, count(DISTINCT request_id) AS requests FROM document_requests GROUP BY prodid
+)
 """
 
 

@@ -109,7 +109,8 @@ def image_gallery(spark: SparkSession, location: str) -> DataFrame:
 
 
 IMAGE_GALLERY_SQL = f"""
-SELECT prodid, to_json(list(struct_pack("full", w, h, s200, p75) {_GALLERY_ORDER}))::VARCHAR AS images
+SELECT prodid,
+       to_json(list(struct_pack("full", w, h, s200, p75) {_GALLERY_ORDER}))::VARCHAR AS images
 FROM ({IMAGE_VARIANTS_SQL}) GROUP BY prodid
 """
 
@@ -133,7 +134,8 @@ def gallery_sections(spark: SparkSession, location: str) -> DataFrame:
 
 
 GALLERY_SECTIONS_SQL = f"""
-SELECT prodid, json_object('images', images::JSON)::VARCHAR AS tiled_gallery, tiled_gallery AS gallery,
+SELECT prodid, json_object('images', images::JSON)::VARCHAR AS tiled_gallery,
+       tiled_gallery AS gallery,
        json_object('json_array_elements', json_extract(images, 0))::VARCHAR AS standard_image
 FROM ({IMAGE_GALLERY_SQL})
 """

@@ -19,7 +19,8 @@ from cataloom.sources.catalog import read_catalog
 
 CATEGORIZED_LINES_SQL = f"""
 FROM ({EXT_SPEC_ROWS_SQL}) LEFT JOIN (
-    SELECT prodid, min(lines) AS category FROM ({MAIN_SPEC_ROWS_SQL}) WHERE name = 'Category' GROUP BY 1
+    SELECT prodid, min(lines) AS category
+    FROM ({MAIN_SPEC_ROWS_SQL}) WHERE name = 'Category' GROUP BY prodid
 ) USING (prodid)
 """
 
@@ -50,7 +51,9 @@ def spec_gaps(spark: SparkSession, location: str) -> DataFrame:
 SPEC_GAPS_SQL = f"""
 WITH line AS ({CATEGORIZED_LINES_SQL}), usual AS (
     SELECT category, head, name, count(DISTINCT prodid) / any_value(products) AS coverage
-    FROM line NATURAL JOIN (SELECT category, count(DISTINCT prodid) AS products FROM line GROUP BY 1)
+    FROM line NATURAL JOIN (
+        SELECT category, count(DISTINCT prodid) AS products FROM line GROUP BY category
+    )
     WHERE head IS NOT NULL AND name IS NOT NULL GROUP BY ALL HAVING coverage >= 0.8
 )
 SELECT prodid, head, name, category, coverage
@@ -105,11 +108,15 @@ def product_listing_feed(spark: SparkSession, location: str) -> DataFrame:
 PRODUCT_LISTING_FEED_SQL = f"""
 FROM ({PRODUCT_IDS_SQL})
 NATURAL LEFT JOIN (SELECT prodid, product_name FROM ({STANDARD_DESCRIPTION_SQL}))
-NATURAL LEFT JOIN (SELECT prodid, "full" AS image_url, s200 AS thumbnail_url FROM ({STANDARD_IMAGE_SQL}))
+NATURAL LEFT JOIN (
+    SELECT prodid, "full" AS image_url, s200 AS thumbnail_url FROM ({STANDARD_IMAGE_SQL})
+)
 NATURAL LEFT JOIN (
     SELECT prodid, min(lines) FILTER (name = 'Category') AS category,
-           min(lines) FILTER (name = 'Maker') AS maker, min(lines) FILTER (name = 'Finish') AS finish,
-           min(lines) FILTER (name = 'Room') AS room, min(lines) FILTER (name = 'Net Mass') AS net_mass,
+           min(lines) FILTER (name = 'Maker') AS maker,
+           min(lines) FILTER (name = 'Finish') AS finish,
+           min(lines) FILTER (name = 'Room') AS room,
+           min(lines) FILTER (name = 'Net Mass') AS net_mass,
            min(lines) FILTER (name = 'Guarantee') AS guarantee
     FROM (FROM ({MAIN_SPEC_ROWS_SQL})
           QUALIFY row_number() OVER (PARTITION BY prodid, name ORDER BY displayorder, lines) = 1)

@@ -19,7 +19,8 @@ _JSON_COLUMNS = ("context_json", "extra_json")
 REQUEST_JSON_SQL = r"""
 SELECT DISTINCT request_id, column_name, json,
        json_valid(json) AND regexp_matches(json, '^\s*\{') AND NOT regexp_matches(
-           regexp_replace(json, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[}\]]|nan|inf') AS is_object
+           regexp_replace(json, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[}\]]|nan|inf'
+       ) AS is_object
 FROM document_requests UNPIVOT (json FOR column_name IN (context_json, extra_json))
 """
 
@@ -27,7 +28,8 @@ FROM document_requests UNPIVOT (json FOR column_name IN (context_json, extra_jso
 REQUEST_MEMBERS_SQL = rf"""
 WITH token AS (
     SELECT request_id, column_name, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS n
-    FROM (SELECT *, regexp_extract_all(trim(json, e' \t\r\n')[2:-2], '(?s)"(?:[^"\\]|\\.)*"|.') tokens
+    FROM (SELECT *, trim(json, e' \t\r\n')[2:-2] AS inside,
+                 regexp_extract_all(inside, '(?s)"(?:[^"\\]|\\.)*"|.') AS tokens
           FROM ({REQUEST_JSON_SQL}) WHERE is_object)
 ), cut AS (
     SELECT *, token = ',' AND
@@ -35,7 +37,8 @@ WITH token AS (
     FROM token WINDOW so_far AS (PARTITION BY request_id, column_name ORDER BY n)
 ), member AS (
     SELECT request_id, column_name, pos, regexp_extract(
-        string_agg(token, '' ORDER BY n), '(?s)("(?:[^"\\]|\\.)*")\s*:\s*(.*\S)', ['k', 'v']) AS part
+        string_agg(token, '' ORDER BY n), '(?s)("(?:[^"\\]|\\.)*")\s*:\s*(.*\S)', ['k', 'v']
+    ) AS part
     FROM (SELECT *, count_if(is_cut) OVER (PARTITION BY request_id, column_name ORDER BY n) AS pos
           FROM cut)
     GROUP BY ALL
@@ -47,7 +50,8 @@ FROM member WHERE part.k <> ''
 
 # The members of each request's extra_json, as the text that is appended to a document.
 APPENDED_MEMBERS_SQL = f"""
-SELECT request_id, string_agg(',' || to_json(member_key) || ':' || member_value, '' ORDER BY pos) tail
+SELECT request_id,
+       string_agg(',' || to_json(member_key) || ':' || member_value, '' ORDER BY pos) AS tail
 FROM ({REQUEST_MEMBERS_SQL}) WHERE column_name = 'extra_json' GROUP BY request_id
 """
 
@@ -80,7 +84,8 @@ def json_members(spark: SparkSession, location: str) -> DataFrame:
     """
     requests = unique_requests(read_table(spark, location, REQUESTS), "extra_json")
     parsed = json_tables.parse_objects(requests, ["extra_json"]).drop("extra_json")
-    return json_tables.member_rows(parsed.observe("json_rejects", F.expr("count_if(rejected) inputs")))
+    rejects = F.expr("count_if(rejected) AS inputs")
+    return json_tables.member_rows(parsed.observe("json_rejects", rejects))
 
 
 JSON_MEMBERS_SQL = f"""

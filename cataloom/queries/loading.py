@@ -38,7 +38,8 @@ FROM cds_digcontent NATURAL JOIN (
 # Every delivery with its text, and with what is wrong with its bytes, if anything.
 CHECKED_FILES_SQL = rf"""
 WITH decoded AS (SELECT *, try(decode(file_bytes)) AS text FROM content_files)
-SELECT * EXCLUDE (text), regexp_replace(text, '^\x{{FEFF}}?(<\?xml\s[^>]*\?>)?', '') AS content, CASE
+SELECT * EXCLUDE (text),
+       regexp_replace(text, '^\x{{FEFF}}?(<\?xml\s[^>]*\?>)?', '') AS content, CASE
     WHEN octet_length(file_bytes) = 0 THEN 'missing_or_empty'
     WHEN text IS NULL THEN 'bad_utf8'
     WHEN delivery_id NOT IN (SELECT contentguid FROM ({
@@ -85,9 +86,7 @@ FROM judged
 
 def content_full_load(spark: SparkSession, location: str) -> DataFrame:
     """A content store filled from scratch with every good registered file."""
-    store = ContentStore(spark, new_folder(spark, "store"))
-    store.full_load(read_catalog(spark, location).assets, read_table(spark, location, DELIVERIES))
-    return store.table.read().select(*_STORED)
+    return _loaded_store(spark, location).table.read().select(*_STORED)
 
 
 CONTENT_FULL_LOAD_SQL = f"""
@@ -95,12 +94,28 @@ SELECT contentguid, mediatypeid, content FROM ({CONTENT_VALIDATE_SQL}) WHERE rej
 """
 
 
+def content_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    """What a full load sets aside, with the delivery to ask the supplier about."""
+    rejects = _loaded_store(spark, location).quarantine.read()
+    return rejects.select("contentguid", "mediatypeid", "path", "delivery_id", "reject_reason")
+
+
+CONTENT_QUARANTINE_SQL = f"""
+SELECT contentguid, mediatypeid, path, delivery_id, reject_reason
+FROM ({CONTENT_VALIDATE_SQL})
+LEFT JOIN ({CONTENT_MANIFEST_SQL}) USING (contentguid, mediatypeid)
+LEFT JOIN (FROM content_files {NEWEST_PER_PATH_SQL}) USING (path)
+WHERE reject_reason IS NOT NULL
+"""
+
+
 def content_append_load(spark: SparkSession, location: str) -> DataFrame:
     """A copy of the store after adding the files it lacks; ``origin`` tells old rows from new."""
     catalog = read_catalog(spark, location).require("assets", "content")
     store = ContentStore(spark, new_folder(spark, "store")).adopt(catalog.content)
     store.append_load(catalog.assets, read_table(spark, location, DELIVERIES))
-    return store.table.read().selectExpr(*_STORED, "nvl2(delivery_id, 'loaded', 'stored') AS origin")
+    origin = "IF(delivery_id IS NULL, 'stored', 'loaded') AS origin"
+    return store.table.read().selectExpr(*_STORED, origin)
 
 
 CONTENT_APPEND_LOAD_SQL = f"""
@@ -111,7 +126,7 @@ SELECT *, 'loaded' FROM ({CONTENT_FULL_LOAD_SQL}) ANTI JOIN cds_digcontent_data
 
 
 def content_upsert(spark: SparkSession, location: str) -> DataFrame:
-    """A copy of the store after merging in new and revised files, with what happened to each row."""
+    """A copy of the store after merging in new and revised files, with what became of each row."""
     catalog = read_catalog(spark, location).require("assets", "content")
     store = ContentStore(spark, new_folder(spark, "store")).adopt(catalog.content)
     store.merge(catalog.assets, read_table(spark, location, DELIVERIES))
@@ -124,7 +139,8 @@ SELECT contentguid, coalesce(incoming.mediatypeid, held.mediatypeid) AS mediatyp
        coalesce(incoming.content, held.content) AS content, CASE
     WHEN incoming.contentguid IS NULL THEN 'kept'
     WHEN held.contentguid IS NULL THEN 'inserted'
-    WHEN incoming.mediatypeid = held.mediatypeid AND incoming.content = held.content THEN 'unchanged'
+    WHEN incoming.mediatypeid = held.mediatypeid AND incoming.content = held.content
+        THEN 'unchanged'
     ELSE 'updated'
 END AS action
 FROM cds_digcontent_data held FULL JOIN ({CONTENT_FULL_LOAD_SQL}) incoming USING (contentguid)
@@ -158,7 +174,8 @@ def content_version_history(spark: SparkSession, location: str) -> DataFrame:
 
 CONTENT_VERSION_HISTORY_SQL = """
 WITH numbered AS (
-    SELECT *, count_if(differs) OVER (PARTITION BY path ORDER BY modified_at, delivery_id) AS version
+    SELECT *,
+           count_if(differs) OVER (PARTITION BY path ORDER BY modified_at, delivery_id) AS version
     FROM (
         SELECT *, file_bytes IS DISTINCT FROM
                   lag(file_bytes) OVER (PARTITION BY path ORDER BY modified_at, delivery_id) differs
@@ -170,3 +187,9 @@ SELECT path, version::INT AS version, make_timestamp(epoch_us(min(modified_at)))
        count(*) AS delivery_count, sha256(min(file_bytes)) AS sha256
 FROM numbered GROUP BY path, version
 """
+
+
+def _loaded_store(spark: SparkSession, location: str) -> ContentStore:
+    store = ContentStore(spark, new_folder(spark, "store"))
+    store.full_load(read_catalog(spark, location).assets, read_table(spark, location, DELIVERIES))
+    return store

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cataloom.jobs.catalog_maintenance import compact_vocabularies, extract_products
+from cataloom.jobs.catalog_maintenance import (
+    compact_vocabularies,
+    extract_products,
+    remove_repeated_rows,
+)
 from cataloom.plans.staging import new_folder
 from cataloom.sources.catalog import read_catalog, read_table
 from cataloom.sources.schemas import CATALOG_TABLES, REQUESTS
@@ -27,7 +31,9 @@ WITH wanted AS (SELECT prodid FROM document_requests),
      attributes AS (FROM cds_digcontent_meta SEMI JOIN links USING (contentguid)),
      attribute_values AS (FROM cds_digcontent_meta_valvoc SEMI JOIN attributes USING (metavalueid)),
      main_terms AS (FROM cds_mvocez WHERE id IN (SELECT unnest([hdrid, bodyid]) FROM main_lines)),
-     ext_terms AS (FROM cds_evocez WHERE id IN (SELECT unnest([sectid, hdrid, bodyid]) FROM ext_lines))
+     ext_terms AS (
+         FROM cds_evocez WHERE id IN (SELECT unnest([sectid, hdrid, bodyid]) FROM ext_lines)
+     )
 """ + " UNION ALL ".join(
     f"""
     SELECT '{schema.name}' AS table_name, (SELECT count(*) FROM {schema.name}) AS rows_in,
@@ -37,6 +43,21 @@ WITH wanted AS (SELECT prodid FROM document_requests),
 )
 
 
+def catalog_deduplication(spark: SparkSession, location: str) -> DataFrame:
+    """The row counts of a copy of the catalog that has every row only once."""
+    catalog = read_catalog(spark, location).require()
+    return remove_repeated_rows(catalog, new_folder(spark, "catalog"))
+
+
+CATALOG_DEDUPLICATION_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{schema.name}' AS table_name, count(*) AS rows_in, count(DISTINCT whole) AS rows_kept
+    FROM {schema.name} whole
+    """
+    for schema in CATALOG_TABLES.values()
+)
+
+
 def vocabulary_compaction(spark: SparkSession, location: str) -> DataFrame:
     """What became of each term when equal ones were merged and unused ones dropped."""
     return compact_vocabularies(read_catalog(spark, location), new_folder(spark, "compacted"))

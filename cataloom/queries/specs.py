@@ -12,7 +12,9 @@ from cataloom.sources.catalog import read_catalog
 def standard_description(spark: SparkSession, location: str) -> DataFrame:
     """Each product's description, which also serves as its name."""
     descriptions = specs.standard_description(read_catalog(spark, location))
-    return descriptions.selectExpr("prodid", "description standard_desc", "description product_name")
+    return descriptions.selectExpr(
+        "prodid", "description AS standard_desc", "description AS product_name"
+    )
 
 
 STANDARD_DESCRIPTION_SQL = """

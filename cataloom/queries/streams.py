@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cataloom.jobs.content_store import ContentStore
 from cataloom.jobs.published_documents import PublishedDocuments
 from cataloom.plans.staging import new_folder
-from cataloom.queries.documents import PRODUCT_DOCUMENTS_SQL, PRODUCT_IDS_SQL, REQUESTED_DOCUMENTS_SQL
+from cataloom.queries.documents import (
+    PRODUCT_DOCUMENTS_SQL,
+    PRODUCT_IDS_SQL,
+    REQUESTED_DOCUMENTS_SQL,
+)
 from cataloom.queries.json_objects import APPENDED_MEMBERS_SQL, REQUEST_JSON_SQL
 from cataloom.queries.loading import CHECKED_FILES_SQL, CONTENT_MANIFEST_SQL, over_store_sql
 from cataloom.sources.catalog import read_catalog, stream_table
@@ -58,7 +62,9 @@ WITH newest AS (
     FROM (
         FROM cds_digcontent_data
         UNION ALL BY NAME FROM ({JUDGED_DELIVERIES_SQL}) WHERE outcome = 'good'
-    ) QUALIFY row_number() OVER (PARTITION BY contentguid ORDER BY utc_time DESC, delivery_id DESC) = 1
+    ) QUALIFY row_number() OVER (
+        PARTITION BY contentguid ORDER BY utc_time DESC, delivery_id DESC
+    ) = 1
 )
 FROM ({over_store_sql("FROM newest", PRODUCT_DOCUMENTS_SQL)}) NATURAL LEFT JOIN (
     SELECT prodid, max(utc_time) AS content_as_of
@@ -85,7 +91,8 @@ FROM ({JUDGED_DELIVERIES_SQL}) GROUP BY ALL
 def stream_document_responses(spark: SparkSession, location: str) -> DataFrame:
     """The status, size and digest of the response written for each document request."""
     folder = new_folder(spark, "responses")
-    calls, catalog = stream_table(spark, location, REQUESTS), read_catalog(spark, location).require()
+    catalog = read_catalog(spark, location).require()
+    calls = stream_table(spark, location, REQUESTS)
     requests.start_responses(calls, catalog, folder).awaitTermination()
     responses = requests.response_table(spark, folder).read()
     return responses.selectExpr(

@@ -44,7 +44,10 @@ class TableSchema:
             return rows
         spelling = self.match_columns(rows.columns)
         return rows.selectExpr(
-            *(f"CAST(`{spelling[name]}` AS {kind}) AS {name}" for name, kind in self.columns.items())
+            *(
+                f"CAST(`{spelling[name]}` AS {kind}) AS {name}"
+                for name, kind in self.columns.items()
+            )
         )
 
 

@@ -24,10 +24,11 @@ _VERSION_OF_FILE = (
     r"CAST(regexp_extract(_metadata.file_path, r'.*/v([0-9]+)\.', 1) AS bigint) AS {}"
 )
 
-# After every so many changes, a table is compacted if they have reached this share of its size.
-# That keeps reads quick while no byte is rewritten more than a few times.
+# After every so many changes, a table is compacted if they have reached this share of its size,
+# or this number. That keeps reads quick without rewriting a large table for a few rows.
 _COMPACTION_INTERVAL = 20
 _COMPACTION_SHARE = 0.25
+_MAX_CHANGES = 1_000
 
 
 class Table:
@@ -73,10 +74,13 @@ class Table:
         return current.select(*self.schema.columns)
 
     def changed_keys(self, since: int) -> DataFrame | None:
-        """The keys written or deleted after version ``since``; ``None`` if all were replaced."""
+        """The keys written or deleted after version ``since``.
+
+        ``None`` means any: the table was replaced, or some of those changes have been cleared away.
+        """
         newer = takewhile(lambda version: version.number > since, self.versions.finished())
         changes = [version for version in newer if version.kind != "compact"]
-        if any(version.kind == "full" for version in changes):
+        if any(version.kind == "full" for version in changes) or self.versions.has_gap(since):
             return None
         deletions = [version for version in changes if version.kind == "delete"]
         written = self._rows(changes).select(*self.key)
@@ -100,7 +104,7 @@ class Table:
 
     def compact(self) -> None:
         """Fold all changes into a new full copy."""
-        self._write("compact", self.read(), None)
+        self._write("compact", self.read(), self.last_label())
 
     def superseded(self) -> list[str]:
         """The folders that :meth:`read` no longer needs, for a retention policy to act on."""
@@ -149,5 +153,7 @@ class Table:
         *changes, oldest = self._live()
         if not changes or len(changes) % _COMPACTION_INTERVAL:
             return False
+        if len(changes) >= _MAX_CHANGES:
+            return True
         changed = sum(filesystem.total_bytes(self.spark, version.path) for version in changes)
         return changed >= _COMPACTION_SHARE * filesystem.total_bytes(self.spark, oldest.path)

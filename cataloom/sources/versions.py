@@ -55,6 +55,11 @@ class VersionedFolder:
             raise FileNotFoundError(f"{self.location} holds no finished output.")
         return version.path
 
+    def has_gap(self, after: int) -> bool:
+        """Whether someone has removed a version whose number is greater than ``after``."""
+        numbers = [version.number for version in self._started() if version.number > after]
+        return len(numbers) < max(numbers, default=after) - after
+
     @contextmanager
     def new_version(self, kind: str = "full", label: str | None = None) -> Iterator[str]:
         """Give the path of the next version, and mark it finished if the block succeeds."""

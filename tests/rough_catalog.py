@@ -10,10 +10,12 @@ from cataloom.codes import XML_DIRECTORIES
 from tests.support import at
 
 TEXTS = ["Yes", "yes", "Yes ", "", 'a "b" \\ c', "x\ty\nz", "é", "é", "Ａ", "📦", "&amp;", None]
-MEASURES = ["0.3 g", "2.9 g", "3 g", "3.0 g", "3.1 g", "30 g", "31 g", "900 g", "3 kg", "3  g", "0 g"]
+MEASURES = [f"{grams} g" for grams in (0.3, 2.9, 3, 3.0, 3.1, 30, 31, 900)]
+MEASURES += ["3 kg", "3  g", "0 g"]
 NAMES = ["Category", "Maker", "Net Mass", "Finish", "Maker", "maker", None]
 HEADS = ["Basics", "Basics", "Size & Mass", None]
-NUMBERS = ["75", "200", "400", "640", "+75", " 0200\t", "-2147483648", "75px", "2147483648", "", None]
+NUMBERS = ["75", "200", "400", "640", "+75", " 0200\t", "-2147483648"]
+NUMBERS += ["75px", "2147483648", "", None]
 
 INLINE_XML = [
     "plain words",
@@ -68,12 +70,14 @@ def rough_tables(seed):
         rows += random.sample(rows, len(rows) // 12)
         return random.sample(rows, len(rows))
 
+    def optional_name():
+        return pick(["", *[f"<strong>{pick(INLINE_XML)}</strong>"] * 3])
+
     def xml(media_type):
         if random.random() < 0.15:
             return pick(BROKEN_XML)
         items = "".join(
-            f"<li>{pick(['', *[f'<strong>{pick(INLINE_XML)}</strong>'] * 3])}{pick(INLINE_XML)}</li>"
-            for _ in range(random.randrange(4))
+            f"<li>{optional_name()}{pick(INLINE_XML)}</li>" for _ in range(random.randrange(4))
         )
         body = pick(INLINE_XML) if media_type == 4 else f'\n <ul class="a>b">{items}</ul>'
         root = pick(["body"] * 9 + ["Body"])
@@ -86,21 +90,26 @@ def rough_tables(seed):
             guid = f"IMG-{picture}-{size}"
             assets.append((guid, 15, f"https://media.example/{picture % 9}/{size}.jpg"))
             links += [(prodid, guid) for prodid in owners]
-            others = [pick([0, 1, 2, 2, 2, 2, random.randrange(len(NUMBERS) + 1)]) for _ in range(2)]
+            others = [
+                pick([0, 1, 2, 2, 2, 2, random.randrange(len(NUMBERS) + 1)]) for _ in range(2)
+            ]
             attributes += [(guid, code, f"N{n}") for code, n in zip((3, 4, 7), (width, *others))]
             attributes += [(guid, 8, f"I{picture % 5}"), (guid, 6, "N7")]
     attribute_values = [(f"N{n}", text) for n, text in enumerate(NUMBERS)]
-    attribute_values += [("I0", "a"), ("I1", "A"), ("I2", "7"), ("I3", "b"), ("I3", "c"), ("I4", None)]
+    attribute_values += [("I0", "a"), ("I1", "A"), ("I2", "7")]
+    attribute_values += [("I3", "b"), ("I3", "c"), ("I4", None)]
 
     content, deliveries = [], []
     guids = [f"XML-{number}" for number in range(120)] + ["X" * 36, "X" * 37, "a/b", ""]
     for guid in guids:
         media_types = random.sample(sorted(XML_DIRECTORIES), pick([1, 1, 1, 2]))
         assets += [(guid, media_type, None) for media_type in media_types]
-        links += [(often_first(products), guid) for _ in range(25 if guid == "XML-0" else pick([0, 1, 2]))]
+        link_count = 25 if guid == "XML-0" else pick([0, 1, 2])
+        links += [(often_first(products), guid) for _ in range(link_count)]
         text = xml(media_types[0])
         if random.random() < 0.8:
-            content.append((guid, pick([media_types[0]] * 12 + [None, 11]), pick([text] * 12 + [None])))
+            stored_type = pick([media_types[0]] * 12 + [None, 11])
+            content.append((guid, stored_type, pick([text] * 12 + [None])))
         for _ in range(50 if guid == "XML-1" else random.randrange(4)):
             media_type = pick(media_types)
             data = pick([text, xml(media_type)]).encode()
@@ -113,7 +122,8 @@ def rough_tables(seed):
     def terms(prefix, texts):
         return [(f"{prefix}{number}", text) for number, text in enumerate(texts)]
 
-    vocabulary = [*terms("S", HEADS), *terms("H", NAMES), *terms("B", TEXTS * 2), *terms("M", MEASURES)]
+    vocabulary = terms("S", HEADS) + terms("H", NAMES)
+    vocabulary += terms("B", TEXTS * 2) + terms("M", MEASURES)
     vocabulary += [("B3", "second text"), ("B4", TEXTS[4]), ("unused", "Yes"), (None, "Yes")]
 
     def line():

@@ -23,7 +23,7 @@ KETTLE = {
         for code, value in [(3, f"v{w}"), (4, "v75"), (7, "v200"), (8, "front")]
     ],
     "attribute_values": [("v75", "75"), ("v200", "200"), ("v640", "640"), ("front", "shot-1")],
-    "links": [("kettle", guid) for guid in ("img75", "img200", "img640", "m", "k", "b-es", "b-en", "f")]
+    "links": [("kettle", guid) for guid in "img75 img200 img640 m k b-es b-en f".split()]
     + [("spoon", "b-en")],
     "content": [
         ("m", 4, "<body>Boils &amp; pours<br/>quietly</body>"),
@@ -33,9 +33,17 @@ KETTLE = {
         ("f", 14, "<body><ul><li><strong>Spout</strong>No drips</li><li>Cordless</li></ul></body>"),
     ],
     "descriptions": [("kettle", 'Kettle 9"'), ("kettle", "Zinc kettle"), ("spoon", None)],
-    "main_lines": [("kettle", "mass", "kg", 2), ("kettle", "room", "l", 1), ("kettle", "?", "l", 0)],
+    "main_lines": [
+        ("kettle", "mass", "kg", 2),
+        ("kettle", "room", "l", 1),
+        ("kettle", "?", "l", 0),
+    ],
     "main_terms": [("mass", "Mass"), ("kg", "1 kg"), ("room", "Room"), ("l", "1.7 l")],
-    "ext_lines": [("kettle", "s2", "hot", "c"), ("kettle", "s1", "in", "v"), ("kettle", "s3", "an", "v")],
+    "ext_lines": [
+        ("kettle", "s2", "hot", "c"),
+        ("kettle", "s1", "in", "v"),
+        ("kettle", "s3", "an", "v"),
+    ],
     "ext_terms": [
         ("s1", "Power & Heat"),
         ("s2", "Power & Heat"),
@@ -71,7 +79,9 @@ KETTLE_DOCUMENT = {
     },
     "ccs-standard-desc": 'Kettle 9"',
     "ccs-product-name": 'Kettle 9"',
-    "ccs-main-spec": {"items": [{"name": "Room", "lines": "1.7 l"}, {"name": "Mass", "lines": "1 kg"}]},
+    "ccs-main-spec": {
+        "items": [{"name": "Room", "lines": "1.7 l"}, {"name": "Mass", "lines": "1 kg"}]
+    },
     "ccs-ext-spec": {
         "blocks": [
             {"head": "Basics", "items": [{"name": "Supply", "lines": "110 V ¦ 230 V"}]},

@@ -41,7 +41,9 @@ NOT_OBJECTS = [
 
 VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.text(max_size=5),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
+    lambda inner: (
+        st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3)
+    ),
     max_leaves=4,
 )
 VALUE_TEXTS = st.builds(json.dumps, VALUES, indent=st.sampled_from([None, 1]))
@@ -51,7 +53,9 @@ few_examples = settings(max_examples=5, deadline=None, derandomize=True, databas
 
 
 def written(members, space=" "):
-    texts = [f"{json.dumps(key, ensure_ascii=bool(space))}{space}:{value}" for key, value in members]
+    texts = [
+        f"{json.dumps(key, ensure_ascii=bool(space))}{space}:{value}" for key, value in members
+    ]
     return f"{space}{{{f'{space},'.join(texts)}{space}}}"
 
 
@@ -64,7 +68,8 @@ def test_merges(spark):
 
 def test_anything_but_an_object_is_rejected(spark):
     inputs = literal_table(spark, [('{"a":1}', text) for text in NOT_OBJECTS], "a string, b string")
-    assert_rows(json_merge(inputs, ["a", "b"]).drop("a"), [(text, None, True) for text in NOT_OBJECTS])
+    merged = json_merge(inputs, ["a", "b"]).drop("a")
+    assert_rows(merged, [(text, None, True) for text in NOT_OBJECTS])
 
 
 def test_strict_mode_fails_on_a_rejected_input(spark):
@@ -80,7 +85,8 @@ def test_members_come_out_as_written_and_go_back_together(spark, objects):
     inputs = literal_table(spark, list(enumerate(map(written, objects))), "id int, json string")
     members = json_members(inputs, "json").drop("json")
     assert_rows(
-        members, [(n, pos, *member) for n, each in enumerate(objects) for pos, member in enumerate(each)]
+        members,
+        [(n, pos, *member) for n, each in enumerate(objects) for pos, member in enumerate(each)],
     )
     assert_rows(
         json_from_members(members, ["id"], Order(ascending=("pos",))),
@@ -92,7 +98,8 @@ def test_members_come_out_as_written_and_go_back_together(spark, objects):
 @given(OBJECTS)
 def test_merging_is_associative(spark, objects):
     texts = list(map(written, objects))
-    inputs = literal_table(spark, list(zip(texts, texts[1:], texts[2:])), "a string, b string, c string")
+    triples = list(zip(texts, texts[1:], texts[2:]))
+    inputs = literal_table(spark, triples, "a string, b string, c string")
 
     def in_two_steps(first, second):
         inner = json_merge(inputs, first).withColumnRenamed("merged", "inner").drop("rejected")

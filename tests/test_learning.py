@@ -1,4 +1,4 @@
-"""The models are accurate on held-out data, repeatable, and cope with having little to learn from."""
+"""The models are accurate on held-out data, repeatable, and cope with little to learn from."""
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,8 @@ def test_categories_of_held_out_products(sample, tmp_path):
     predictions = report.predictions.toPandas().set_index("prodid")
     checked = predictions.dropna()
     assert checked.index.str[-1].isin(["0", "5"]).all()
-    assert report.accuracy == pytest.approx((checked.known_category == checked.predicted_category).mean())
+    right = checked.known_category == checked.predicted_category
+    assert report.accuracy == pytest.approx(right.mean())
     assert report.accuracy > 0.9
 
     scored_later = dict(score_catalog(sample, str(tmp_path)).collect())
@@ -32,8 +33,19 @@ def test_categories_of_held_out_products(sample, tmp_path):
 
 def test_held_out_categories_are_never_learned(catalog_of, tmp_path):
     catalog = catalog_of(
-        descriptions=[("P1", "kettle"), ("P2", "spoon"), ("P5", "Kettle"), ("P6", "spoon"), ("P7", None)],
-        main_lines=[("P1", "c", "k", 1), ("P2", "c", "s", 1), ("P2", "c", "x", 0), ("P5", "c", "x", 1)],
+        descriptions=[
+            ("P1", "kettle"),
+            ("P2", "spoon"),
+            ("P5", "Kettle"),
+            ("P6", "spoon"),
+            ("P7", None),
+        ],
+        main_lines=[
+            ("P1", "c", "k", 1),
+            ("P2", "c", "s", 1),
+            ("P2", "c", "x", 0),
+            ("P5", "c", "x", 1),
+        ],
         main_terms=[("c", "Category"), ("k", "Kettles"), ("s", "Spoons"), ("x", "Wrong")],
     )
     report = propose_categories(catalog, str(tmp_path))
@@ -66,7 +78,8 @@ def test_templates_explain_most_of_the_variance_and_are_repeatable(spark, sample
 @pytest.mark.parametrize(("names", "clusters"), [("", 0), ("aa", 1), ("aab", 2)])
 def test_templates_of_very_few_products(catalog_of, names, clusters):
     catalog = catalog_of(
-        ext_lines=[(f"P{n}", "a", name, "a") for n, name in enumerate(names)] + [("Q", "a", "n", "a")],
+        ext_lines=[(f"P{n}", "a", name, "a") for n, name in enumerate(names)]
+        + [("Q", "a", "n", "a")],
         ext_terms=[("a", "A"), ("b", "B"), ("n", None)],
     )
     found = template_clusters(catalog).collect()

@@ -21,7 +21,8 @@ from tests.support import assert_rows, physical_plan, rows_of, session_settings
 def test_a_salted_join_equals_a_plain_one(spark, large_plans, how):
     keys = ["hot"] * 40 + ["unmatched"] * 20 + [None] * 20 + list("abcdef")
     rows = literal_table(spark, [(key, n % 7) for n, key in enumerate(keys)], "key string, n int")
-    lookup = literal_table(spark, [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, m int")
+    matches = [("hot", 1), ("hot", 2), ("a", 3), (None, 4)]
+    lookup = literal_table(spark, matches, "key string, m int")
     joined = skew_join(rows, lookup, "key", how)
     assert "_shard" in physical_plan(joined)
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
@@ -29,7 +30,8 @@ def test_a_salted_join_equals_a_plain_one(spark, large_plans, how):
 
 @pytest.mark.parametrize("other_column", ["id", "0"], ids=["distinct rows", "exact copies"])
 def test_a_key_with_a_third_of_all_rows_is_spread_over_tasks(spark, large_plans, other_column):
-    rows = spark.range(0, 60_000, 1, 16).selectExpr("IF(id % 3 = 0, 0, id) key", f"{other_column} n")
+    ids = spark.range(0, 60_000, 1, 16)
+    rows = ids.selectExpr("IF(id % 3 = 0, 0, id) AS key", f"{other_column} AS n")
     settings = {
         HOT_KEY_SETTING: "500",
         "spark.sql.shuffle.partitions": "20",
@@ -50,14 +52,16 @@ def test_small_tables_are_joined_directly(spark):
 def test_windows_over_a_hot_group_carry_on_across_slices(spark, large_plans):
     sizes = {"a": 3, "hot": 200, "z": 1}
     rows = [(key, step, step % 5) for key, size in sizes.items() for step in range(size)]
-    groups = OrderedGroups.of(literal_table(spark, rows, "key string, step int, n int"), "key", ["step"])
+    table = literal_table(spark, rows, "key string, step int, n int")
+    groups = OrderedGroups.of(table, "key", ["step"])
     assert groups.table.where("key = 'hot'").select("_slice").distinct().count() > 3
 
     expected = []
     for key, size in sizes.items():
         values = [step % 5 for step in range(size)]
         expected += zip([key] * size, range(size), values, [None, *values], accumulate(values))
-    assert_rows(groups.with_previous("before", "n").with_running_total("sum", F.col("n")).rows, expected)
+    windowed = groups.with_previous("before", "n").with_running_total("sum", F.col("n"))
+    assert_rows(windowed.rows, expected)
 
 
 def test_staged_tables_live_in_the_shared_folder_until_their_scope_ends(spark):

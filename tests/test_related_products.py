@@ -50,7 +50,8 @@ def near_copies(location_of):
             lost = random.randint(0, 1 + copy * size // 70) if copy > 2 else 0
             gained = random.sample(range(900), random.randint(0, lost))
             lines += [(f"P{size}-{copy}", "S", "H", str(n)) for n in original[lost:] + gained]
-    terms = [("S", "Section"), ("H", "Name"), *((str(n), str(n % 890) if n else None) for n in range(900))]
+    terms = [("S", "Section"), ("H", "Name")]
+    terms += [(str(n), str(n % 890) if n else None) for n in range(900)]
     return location_of(ext_lines=lines + lines[::9], ext_terms=terms)
 
 

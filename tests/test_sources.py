@@ -43,8 +43,15 @@ def test_catalogs_in_other_formats_and_in_databases(spark, tmp_path):
 
 def test_a_download_folder_is_read_byte_for_byte(spark, tmp_path):
     root = tmp_path / "down loads [1]"
-    wanted = {"MARKETING_TEXT/a b%41é.xml": b"\xff\x00\r\n", "PRODUCT_FEATURES/x.xml": b"<a/>" * 9999}
-    others = {"MARKETING_TEXT/empty.xml": b"", "MARKETING_TEXT/a.xml.part": b"a", "OTHER/a.xml": b"a"}
+    wanted = {
+        "MARKETING_TEXT/a b%41é.xml": b"\xff\x00\r\n",
+        "PRODUCT_FEATURES/x.xml": b"<a/>" * 9999,
+    }
+    others = {
+        "MARKETING_TEXT/empty.xml": b"",
+        "MARKETING_TEXT/a.xml.part": b"a",
+        "OTHER/a.xml": b"a",
+    }
     for path, data in (wanted | others).items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)
         (root / path).write_bytes(data)

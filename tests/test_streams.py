@@ -31,10 +31,12 @@ def feed(spark, tmp_path):
         Random(2).shuffle(rows)
 
         def arrive(part):
-            write_rows(tmp_path / f"{schema.name}.parquet" / f"{part}.parquet", schema, rows[part::3])
+            path = tmp_path / f"{schema.name}.parquet" / f"{part}.parquet"
+            write_rows(path, schema, rows[part::3])
 
         def catch_up():
-            start(stream_table(spark, str(tmp_path), schema, maxFilesPerTrigger=1)).awaitTermination()
+            stream = stream_table(spark, str(tmp_path), schema, maxFilesPerTrigger=1)
+            start(stream).awaitTermination()
 
         arrive(0)
         catch_up()
@@ -49,7 +51,11 @@ def feed(spark, tmp_path):
 
 def test_content_load(spark, catalog, folder, feed, rough_location):
     store = ContentStore(spark, folder).adopt(catalog.content)
-    feed("deliveries", lambda log: deliveries.start_content_load(log, catalog.assets, store), "content")
+
+    def start(log):
+        return deliveries.start_content_load(log, catalog.assets, store)
+
+    feed("deliveries", start, "content")
     stored = store.table.read().drop("modified_at")
     assert_matches_sql(stored, rough_location, streams.STREAM_CONTENT_LOAD_SQL)
     assert_matches_sql(
@@ -83,7 +89,11 @@ def test_delivery_quality(spark, catalog, folder, feed, rough_location):
 def test_responses_from_published_documents(spark, catalog, folder, feed, rough_location):
     published = PublishedDocuments(spark, folder)
     published.rebuild(catalog, ContentStore(spark, folder).adopt(catalog.content))
-    feed("requests", lambda log: requests.start_responses(log, published.table, folder), "responses")
+
+    def start(log):
+        return requests.start_responses(log, published.table, folder)
+
+    feed("requests", start, "responses")
     digests = requests.response_table(spark, folder).read().selectExpr(
         "* EXCEPT (request_day, response)",
         "octet_length(response) AS response_bytes",
