@@ -4,9 +4,13 @@ import json
 
 import pytest
 
-from cataloom import read_export
+from cataloom import ContentStore, read_export
 from cataloom.cli import main
+from cataloom.queries.streams import STREAM_PRODUCT_DEMAND_SQL
 from cataloom.sources.schemas import CATALOG_TABLES
+from cataloom.streaming.deliveries import quality_table
+from cataloom.streaming.requests import demand_table
+from tests.support import assert_matches_sql
 
 RECORDS = {
     "assets": "m;4;\nunused;4;\n",
@@ -48,6 +52,16 @@ def test_from_a_dump_to_documents(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "report")).count() == 2
 
 
+def test_streams_catch_up_and_stop(spark, rough_location, tmp_path):
+    for command in ("stream-load", "stream-quality", "stream-demand"):
+        main([command, rough_location, str(tmp_path)])
+    counted = quality_table(spark, str(tmp_path)).read().where("outcome <> 'good'")
+    set_aside = ContentStore(spark, str(tmp_path)).quarantine.read()
+    assert set_aside.count() == counted.groupBy().sum("delivery_count").first()[0]
+    demand = demand_table(spark, str(tmp_path)).read()
+    assert_matches_sql(demand, rough_location, STREAM_PRODUCT_DEMAND_SQL)
+
+
 def test_mistakes_are_explained(spark, tmp_path):
     with pytest.raises(SystemExit, match="Choose from: .*product_documents"):
         main(["report", "nonsense", str(tmp_path), str(tmp_path)])

@@ -7,6 +7,7 @@ import pytest
 
 from cataloom import (
     ContentStore,
+    DocumentOptions,
     PublishedDocuments,
     export_documents,
     product_documents,
@@ -18,6 +19,7 @@ from cataloom.jobs.catalog_maintenance import compact_vocabularies, extract_prod
 from cataloom.jobs.export import UNREADABLE_LINES, export_to_table
 from cataloom.operators.specs import ext_spec_rows, main_spec_rows
 from cataloom.plans.reshape import literal_table
+from cataloom.sources.catalog import read_table
 from cataloom.sources.schemas import DELIVERIES
 from cataloom.sources.tables import Table
 from cataloom.sources.versions import VersionedFolder
@@ -117,6 +119,43 @@ def test_a_stopped_refresh_misses_no_product_and_rebuilds_no_other(
     assert published.table.version() == last_version
 
 
+@pytest.mark.parametrize(
+    "options",
+    [
+        DocumentOptions(omit_empty=True, selling_points=True, plain_text=True, pairing="cycle"),
+        DocumentOptions(features_from="P0"),
+    ],
+    ids=["spliced", "shared features"],
+)
+def test_a_refresh_keeps_to_the_options(spark, rough_location, tmp_path, options):
+    catalog = read_catalog(spark, rough_location)
+    store = ContentStore(spark, str(tmp_path)).adopt(catalog.content)
+    published = PublishedDocuments(spark, str(tmp_path), options)
+    published.rebuild(catalog, store)
+    store.merge(catalog.assets, read_table(spark, rough_location, DELIVERIES))
+    store.table.delete(catalog.content.where("endswith(contentguid, '0')"))
+    published.refresh(catalog, store)
+    rebuilt = product_documents(catalog.replace(content=store.table.read()), options=options)
+    assert rows_of(published.read().drop("content_as_of")) == rows_of(rebuilt.drop("known"))
+
+
+def test_following_a_catalog_adds_and_removes_products(spark, store, catalog, catalog_of, tmp_path):
+    published = PublishedDocuments(spark, str(tmp_path / "published"))
+    published.rebuild(catalog, store)
+    first_version = published.table.version()
+    after = catalog.replace(
+        links=catalog.links.where("prodid <> 'BROKEN'"),
+        descriptions=catalog_of(descriptions=[("SAME", "Kettle"), ("ADDED", "Spoon")]).descriptions,
+    )
+    with stopped_before_finishing("documents"):
+        published.follow_catalog(catalog, after, store)
+    published.follow_catalog(catalog, after, store)
+
+    assert_rows(published.table.changed_keys(first_version), [("SAME",), ("ADDED",), ("BROKEN",)])
+    rebuilt = product_documents(after).drop("known")
+    assert rows_of(published.read().drop("content_as_of")) == rows_of(rebuilt)
+
+
 def test_a_rebuild_shows_changes_to_the_other_tables(spark, store, catalog, tmp_path):
     published = PublishedDocuments(spark, str(tmp_path / "published"))
     published.rebuild(catalog, store)

@@ -33,6 +33,12 @@ NOT_OBJECTS = [
     '{"a":"\t"}',
     '{"a":"\\x41"}',
     '{"a" 1}',
+    '{"a":}',
+    '{"a":1 "b":2}',
+    '{"a":1,,"b":2}',
+    '{"a":1',
+    "{,}",
+    "{1:2}",
     '{"\\ud800":1}',
     "{}{}",
     "{} ok",

@@ -1,7 +1,7 @@
 """Hot keys are spread out, and nothing about a result depends on that."""
 
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cataloom.plans.concurrency import map_concurrently
+from cataloom.plans.pivot import pivot_all
 from cataloom.plans.reshape import literal_table
 from cataloom.plans.sizing import HOT_KEY_SETTING
-from cataloom.plans.skew import skew_join
+from cataloom.plans.skew import colocate, skew_join
 from cataloom.plans.staging import shared_folder, stage, staging_scope
-from cataloom.plans.windows import OrderedGroups
+from cataloom.plans.windows import OrderedGroups, with_group_totals
 from tests.support import assert_rows, physical_plan, rows_of, session_settings
 
 
@@ -49,6 +50,61 @@ def test_small_tables_are_joined_directly(spark):
     assert "_shard" not in physical_plan(skew_join(rows, rows.distinct(), "key"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_few_rows_filter_a_large_lookup_before_any_shuffle(spark, how):
+    rows = literal_table(spark, [(7,), (7,), (-1,), (None,)], "key bigint")
+    lookup = spark.range(3_000_000).selectExpr("id AS key", "id * 2 AS twice")
+    joined = skew_join(rows, lookup, "key", how)
+    assert "BroadcastHashJoin" in physical_plan(joined)
+    assert rows_of(joined) == rows_of(rows.join(lookup.where("key < 10"), "key", how))
+
+
+def test_a_hot_key_is_aggregated_before_it_is_shuffled(spark, large_plans):
+    def first_step(key):
+        rows = spark.range(100).selectExpr(f"{key} AS key", "id % 2 AS n")
+        plan = physical_plan(colocate(rows, ["key"]).distinct())
+        return max(["Exchange", "HashAggregate"], key=plan.rindex)
+
+    assert first_step("id") == "Exchange"
+    assert first_step("IF(id % 3 = 0, 0, id)") == "HashAggregate"
+
+
+@pytest.mark.parametrize("sampled", [None, ["a"]], ids=["own keys", "part of the key"])
+def test_totals_of_hot_groups_equal_those_of_a_window(spark, large_plans, sampled):
+    keys = [("x", 1)] * 30 + [("x", None)] * 30 + [(None, None)] * 9 + [("x", 2), ("y", 1)] * 2
+    rows = literal_table(spark, [(*key, n) for n, key in enumerate(keys)], "a string, b int, n int")
+    like = rows.select(sampled) if sampled else None
+    totalled = with_group_totals(rows, ["a", "b"], {"total": F.sum("n")}, like)
+    assert "Union" in physical_plan(totalled)
+    assert rows_of(totalled) == rows_of(rows.selectExpr("*", "sum(n) OVER (PARTITION BY a, b)"))
+
+
+def test_a_pivot_gives_every_choice_for_hot_and_ordinary_keys(spark, large_plans):
+    groups = {"hot": [*range(1, 60, 2), 1, 2, 4], "hot but odd": [1] * 20, "a": [1, 2, 2], "b": [2]}
+    rows = [(key, {"n": n}) for key, numbers in groups.items() for n in numbers]
+    pivoted = pivot_all(
+        literal_table(spark, rows, "key string, value struct<n:int>"),
+        ["key"],
+        {"even": "value.n % 2 = 0", "odd": "value.n % 2 = 1"},
+    )
+    expected = [
+        (key, (even,), (odd,))
+        for key, numbers in groups.items()
+        for even, odd in product(numbers, numbers)
+        if (even % 2, odd % 2) == (0, 1)
+    ]
+    assert "_shard" in physical_plan(pivoted)
+    assert_rows(pivoted, expected)
+
+
+def test_exact_copies_are_cut_into_slices_too(spark, large_plans):
+    copies = spark.range(0, 400, 1, 8).selectExpr("IF(id < 0, id, 0) AS key", "key AS step")
+    groups = OrderedGroups.of(copies, "key", ["step"])
+    assert groups.table.select("_slice").distinct().count() > 3
+    positions = groups.with_running_total("position", F.lit(1)).rows.select("position")
+    assert_rows(positions, [(n,) for n in range(1, 401)])
+
+
 def test_windows_over_a_hot_group_carry_on_across_slices(spark, large_plans):
     sizes = {"a": 3, "hot": 200, "z": 1}
     rows = [(key, step, step % 5) for key, size in sizes.items() for step in range(size)]

@@ -16,9 +16,12 @@ SQL = {
 
 # Between them, these take every plan that only a large or skewed catalog takes.
 SIZE_DEPENDENT = [
+    "catalog_repeated_keys",
+    "change_impact",
     "content_version_history",
     "document_section_diff",
     "image_attribute_faults",
+    "near_miss_ids",
     "product_documents",
     "product_search_index",
     "product_select",

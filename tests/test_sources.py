@@ -1,6 +1,7 @@
 """Reading catalogs and folders, and the tables that jobs write."""
 
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 
 import pytest
 from hypothesis import given, settings
@@ -131,6 +132,20 @@ def test_a_table_applies_its_changes_in_order(spark, table):
     assert all(Path(folder).exists() for folder in table.superseded())
 
 
+def test_a_table_without_its_superseded_folders_claims_no_history(spark, table, tmp_path):
+    table.replace(pairs(spark, a=1, b=1))
+    table.upsert(pairs(spark, a=2), "two")
+    table.compact()
+    superseded = ignore_patterns(*(Path(folder).name for folder in table.superseded()))
+    copytree(tmp_path / "v1.0", tmp_path / "kept", ignore=superseded)
+
+    kept = Table(spark, str(tmp_path / "kept"), PAIRS, key=["key"])
+    assert_rows(kept.read(), [("a", 2), ("b", 1)])
+    assert kept.last_label() == "two"
+    assert kept.changed_keys(1) is None
+    assert kept.changed_keys(2).isEmpty()
+
+
 def test_an_unfinished_write_is_invisible_and_a_repeated_label_is_skipped(spark, table):
     table.append(pairs(spark, a=1), "one")
     with stopped_before_finishing("pairs"):
