@@ -26,13 +26,18 @@ from cataloom.jobs.publish import publish_catalog
 from cataloom.jobs.published_documents import PublishedDocuments
 from cataloom.jobs.storefront import write_listing_feed, write_search_index
 from cataloom.learning.categories import propose_categories, score_catalog
+from cataloom.operators.deliveries import content_manifest
 from cataloom.operators.documents import product_document, product_documents
 from cataloom.operators.layout import DocumentOptions
 from cataloom.plans.staging import staging_scope
 from cataloom.session import build_session
 from cataloom.sources.catalog import Catalog, read_catalog, read_table, stream_table
-from cataloom.sources.download_folder import read_download_folder
-from cataloom.sources.schemas import DELIVERIES, REQUESTS, TableSchema
+from cataloom.sources.download_folder import (
+    fetch_files,
+    read_download_folder,
+    stream_download_folder,
+)
+from cataloom.sources.schemas import DELIVERIES, REQUESTS
 from cataloom.streaming.deliveries import (
     start_content_load,
     start_delivery_quality,
@@ -41,6 +46,7 @@ from cataloom.streaming.deliveries import (
 from cataloom.streaming.requests import start_product_demand, start_responses
 
 Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], dict | str | None]
 
 _ARGUMENTS = {
     "catalog": {"help": "folder of the catalog's Parquet tables"},
@@ -56,6 +62,7 @@ _ARGUMENTS = {
     "--id-file": {"help": "only the products in this text file, one id per line"},
     "--store": {"help": "take XML from this content store, not from the catalog's own table"},
     "--downloads": {"help": "take files from this download folder, not from content_files"},
+    "--no-listing": {"action": "store_true", "help": "open the wanted downloads one by one"},
     "--delimiter": {"default": ",", "help": "the character between fields"},
     "--mode": {"choices": ["full", "append", "merge"], "default": "merge"},
     "--published": {"help": "look documents up in this published table instead of building them"},
@@ -68,17 +75,20 @@ _ARGUMENTS = {
     "--strict-numbers": {"action": "store_true", "help": "fail on a bad image attribute"},
     "--features-from": {"metavar": "PRODID", "help": "show this product's features everywhere"},
 }
+_FILE_OPTIONS = ("--downloads", "--no-listing")
 _STREAM_OPTIONS = ("--interval", "--batch-bytes")
 _DOCUMENT_OPTIONS = tuple(f"--{field.name.replace('_', '-')}" for field in fields(DocumentOptions))
 
+_COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
+
 
 def main(command_line: Sequence[str] | None = None) -> None:
     """Run one command, and print what it reports."""
     parser = argparse.ArgumentParser("cataloom", description="Product documents on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (run, *arguments) in _COMMANDS.items():
+    for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, downloads=None)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     given = parser.parse_args(command_line)
@@ -105,6 +115,16 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
+    """Offer a function as a command that takes these of the ``_ARGUMENTS``."""
+
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = (run, arguments)
+        return run
+
+    return register
+
+
 def _catalog(spark: SparkSession, given: Arguments) -> Catalog:
     catalog = read_catalog(spark, given.catalog)
     if given.store is None:
@@ -120,13 +140,21 @@ def _existing_store(spark: SparkSession, given: Arguments) -> ContentStore:
 
 
 def _deliveries(spark: SparkSession, given: Arguments) -> DataFrame:
-    if given.downloads:
+    if not given.downloads:
+        return read_table(spark, given.catalog, DELIVERIES)
+    if not given.no_listing:
         return read_download_folder(spark, given.downloads)
-    return read_table(spark, given.catalog, DELIVERIES)
+    return fetch_files(content_manifest(read_catalog(spark, given.catalog).assets), given.downloads)
 
 
-def _log(spark: SparkSession, given: Arguments, schema: TableSchema) -> DataFrame:
-    return stream_table(spark, given.catalog, schema, maxBytesPerTrigger=given.batch_bytes)
+def _arriving_files(spark: SparkSession, given: Arguments) -> DataFrame:
+    if given.downloads:
+        return stream_download_folder(spark, given.downloads, maxBytesPerTrigger=given.batch_bytes)
+    return stream_table(spark, given.catalog, DELIVERIES, maxBytesPerTrigger=given.batch_bytes)
+
+
+def _arriving_requests(spark: SparkSession, given: Arguments) -> DataFrame:
+    return stream_table(spark, given.catalog, REQUESTS, maxBytesPerTrigger=given.batch_bytes)
 
 
 def _ids(spark: SparkSession, given: Arguments) -> DataFrame | None:
@@ -138,12 +166,14 @@ def _options(given: Arguments) -> DocumentOptions:
     return DocumentOptions(**{name: getattr(given, name) for name in names})
 
 
+@_command("import", "dump", "target", "--delimiter")
 def _import(spark: SparkSession, given: Arguments) -> dict:
     """Import the supplier's delimited text files as a Parquet catalog."""
     result = import_catalog(spark, given.dump, given.target, sep=given.delimiter)
     return {"records_quarantined": result.quarantine.count()}
 
 
+@_command("load", "catalog", "store", "--mode", *_FILE_OPTIONS)
 def _load(spark: SparkSession, given: Arguments) -> dict:
     """Load delivered XML files into a content store."""
     store = ContentStore(spark, given.store)
@@ -152,6 +182,7 @@ def _load(spark: SparkSession, given: Arguments) -> dict:
     return {"stored": store.table.read().count(), "set_aside": store.quarantine.read().count()}
 
 
+@_command("purge", "catalog", "store")
 def _purge(spark: SparkSession, given: Arguments) -> dict:
     """Delete the stored XML that no product uses."""
     store = _existing_store(spark, given)
@@ -159,12 +190,14 @@ def _purge(spark: SparkSession, given: Arguments) -> dict:
     return {"stored": store.table.read().count()}
 
 
+@_command("document", "catalog", "prodid", "--store", *_DOCUMENT_OPTIONS)
 def _document(spark: SparkSession, given: Arguments) -> str:
     """Print the document of one product."""
     with staging_scope(spark):
         return product_document(_catalog(spark, given), given.prodid, _options(given))
 
 
+@_command("export", "catalog", "target", "--store", "--id-file", *_DOCUMENT_OPTIONS)
 def _export(spark: SparkSession, given: Arguments) -> dict:
     """Export documents as JSON Lines."""
     with staging_scope(spark):
@@ -172,18 +205,21 @@ def _export(spark: SparkSession, given: Arguments) -> dict:
         return {"documents_written": export_documents(documents, given.target)}
 
 
+@_command("publish", "catalog", "target", *_FILE_OPTIONS, *_DOCUMENT_OPTIONS)
 def _publish(spark: SparkSession, given: Arguments) -> dict:
     """Load the delivered files, build all documents and export them."""
     catalog, files = read_catalog(spark, given.catalog), _deliveries(spark, given)
     return asdict(publish_catalog(catalog, files, given.target, _options(given)))
 
 
+@_command("refresh", "catalog", "store", "target", *_DOCUMENT_OPTIONS)
 def _refresh(spark: SparkSession, given: Arguments) -> None:
     """Bring a table of published documents level with a content store."""
     published = PublishedDocuments(spark, given.target, _options(given))
     published.refresh(read_catalog(spark, given.catalog), _existing_store(spark, given))
 
 
+@_command("follow", "previous", "catalog", "store", "target", *_DOCUMENT_OPTIONS)
 def _follow(spark: SparkSession, given: Arguments) -> None:
     """Bring a table of published documents from one catalog to the next."""
     before, after = read_catalog(spark, given.previous), read_catalog(spark, given.catalog)
@@ -191,38 +227,45 @@ def _follow(spark: SparkSession, given: Arguments) -> None:
     published.follow_catalog(before, after, _existing_store(spark, given))
 
 
+@_command("tabulate", "export", "target")
 def _tabulate(spark: SparkSession, given: Arguments) -> dict:
     """Turn a JSON Lines export into a typed table."""
     return {"products": export_to_table(spark, given.export, given.target).read().count()}
 
 
+@_command("extract", "catalog", "id_file", "target")
 def _extract(spark: SparkSession, given: Arguments) -> dict:
     """Cut a self-contained catalog for some products."""
     counts = extract_products(read_catalog(spark, given.catalog), _ids(spark, given), given.target)
     return {table.table_name: table.rows_kept for table in counts.collect()}
 
 
+@_command("deduplicate", "catalog", "target")
 def _deduplicate(spark: SparkSession, given: Arguments) -> dict:
     """Write the catalog without repeated rows."""
     counts = remove_repeated_rows(read_catalog(spark, given.catalog), given.target)
     return {table.table_name: table.rows_kept for table in counts.collect()}
 
 
+@_command("compact-vocabularies", "catalog", "target")
 def _compact(spark: SparkSession, given: Arguments) -> None:
     """Write the specification tables with smaller vocabularies."""
     compact_vocabularies(read_catalog(spark, given.catalog), given.target)
 
 
+@_command("feed", "catalog", "target")
 def _feed(spark: SparkSession, given: Arguments) -> None:
     """Write the listing feed as delimited text."""
     write_listing_feed(read_catalog(spark, given.catalog), given.target)
 
 
+@_command("index", "catalog", "target", "--store")
 def _index(spark: SparkSession, given: Arguments) -> None:
     """Write the search index."""
     write_search_index(_catalog(spark, given), given.target)
 
 
+@_command("train", "catalog", "model")
 def _train(spark: SparkSession, given: Arguments) -> dict:
     """Learn product categories and save the model."""
     with staging_scope(spark):
@@ -230,49 +273,64 @@ def _train(spark: SparkSession, given: Arguments) -> dict:
     return {"held_out_accuracy": report.accuracy}
 
 
+@_command("categorize", "catalog", "model", "target")
 def _categorize(spark: SparkSession, given: Arguments) -> None:
     """Write the category that a saved model predicts for each product to a new Parquet folder."""
     with staging_scope(spark):
         score_catalog(read_catalog(spark, given.catalog), given.model).write.parquet(given.target)
 
 
+@_command("stream-load", "catalog", "store", "--downloads", *_STREAM_OPTIONS)
 def _stream_load(spark: SparkSession, given: Arguments) -> None:
     """Load XML files into a content store as they arrive, never replacing stored rows."""
-    files, store = _log(spark, given, DELIVERIES), ContentStore(spark, given.store)
+    files, store = _arriving_files(spark, given), ContentStore(spark, given.store)
     assets = read_catalog(spark, given.catalog).assets
     start_content_load(files, assets, store, given.interval).awaitTermination()
 
 
+@_command("stream-refresh", "catalog", "store", "target", *_STREAM_OPTIONS, *_DOCUMENT_OPTIONS)
 def _stream_refresh(spark: SparkSession, given: Arguments) -> None:
     """Keep a content store and published documents current as XML files arrive."""
-    files, store = _log(spark, given, DELIVERIES), _existing_store(spark, given)
+    files, store = _arriving_files(spark, given), _existing_store(spark, given)
     catalog = read_catalog(spark, given.catalog)
     published = PublishedDocuments(spark, given.target, _options(given))
     start_document_refresh(files, catalog, store, published, given.interval).awaitTermination()
 
 
+@_command("stream-quality", "catalog", "target", "--downloads", *_STREAM_OPTIONS)
 def _stream_quality(spark: SparkSession, given: Arguments) -> None:
     """Count arriving files by day, directory and outcome."""
-    files, assets = _log(spark, given, DELIVERIES), read_catalog(spark, given.catalog).assets
+    files, assets = _arriving_files(spark, given), read_catalog(spark, given.catalog).assets
     start_delivery_quality(files, assets, given.target, given.interval).awaitTermination()
 
 
+@_command(
+    "stream-responses",
+    "catalog",
+    "target",
+    "--store",
+    "--published",
+    *_STREAM_OPTIONS,
+    *_DOCUMENT_OPTIONS,
+)
 def _stream_responses(spark: SparkSession, given: Arguments) -> None:
     """Answer document requests as they arrive."""
     if given.published is None:
         source = _catalog(spark, given)
     elif not (source := PublishedDocuments(spark, given.published).table).version():
         raise SystemExit(f"There are no documents at {given.published}; write them with 'refresh'.")
-    calls = _log(spark, given, REQUESTS)
+    calls = _arriving_requests(spark, given)
     start_responses(calls, source, given.target, given.interval, _options(given)).awaitTermination()
 
 
+@_command("stream-demand", "catalog", "target", *_STREAM_OPTIONS)
 def _stream_demand(spark: SparkSession, given: Arguments) -> None:
     """Count document requests by day and product as they arrive."""
-    calls, catalog = _log(spark, given, REQUESTS), read_catalog(spark, given.catalog)
+    calls, catalog = _arriving_requests(spark, given), read_catalog(spark, given.catalog)
     start_product_demand(calls, catalog, given.target, given.interval).awaitTermination()
 
 
+@_command("report", "name", "catalog", "target")
 def _report(spark: SparkSession, given: Arguments) -> None:
     """Write the result of a ready-made query to a new Parquet folder."""
     available = named_queries()
@@ -280,35 +338,3 @@ def _report(spark: SparkSession, given: Arguments) -> None:
         raise SystemExit(f"Unknown query {given.name}. Choose from: {', '.join(sorted(available))}")
     with staging_scope(spark):
         available[given.name](spark, given.catalog).write.parquet(given.target)
-
-
-_COMMANDS = {
-    "import": (_import, "dump", "target", "--delimiter"),
-    "load": (_load, "catalog", "store", "--downloads", "--mode"),
-    "purge": (_purge, "catalog", "store"),
-    "document": (_document, "catalog", "prodid", "--store", *_DOCUMENT_OPTIONS),
-    "export": (_export, "catalog", "target", "--store", "--id-file", *_DOCUMENT_OPTIONS),
-    "publish": (_publish, "catalog", "target", "--downloads", *_DOCUMENT_OPTIONS),
-    "refresh": (_refresh, "catalog", "store", "target", *_DOCUMENT_OPTIONS),
-    "follow": (_follow, "previous", "catalog", "store", "target", *_DOCUMENT_OPTIONS),
-    "tabulate": (_tabulate, "export", "target"),
-    "extract": (_extract, "catalog", "id_file", "target"),
-    "deduplicate": (_deduplicate, "catalog", "target"),
-    "compact-vocabularies": (_compact, "catalog", "target"),
-    "feed": (_feed, "catalog", "target"),
-    "index": (_index, "catalog", "target", "--store"),
-    "train": (_train, "catalog", "model"),
-    "categorize": (_categorize, "catalog", "model", "target"),
-    "stream-load": (_stream_load, "catalog", "store", *_STREAM_OPTIONS),
-    "stream-refresh": (
-        _stream_refresh,
-        *("catalog", "store", "target", *_STREAM_OPTIONS, *_DOCUMENT_OPTIONS),
-    ),
-    "stream-quality": (_stream_quality, "catalog", "target", *_STREAM_OPTIONS),
-    "stream-responses": (
-        _stream_responses,
-        *("catalog", "target", "--store", "--published", *_STREAM_OPTIONS, *_DOCUMENT_OPTIONS),
-    ),
-    "stream-demand": (_stream_demand, "catalog", "target", *_STREAM_OPTIONS),
-    "report": (_report, "name", "catalog", "target"),
-}

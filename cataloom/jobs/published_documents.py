@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,6 @@ DOCUMENTS = TableSchema(
 )
 
 _PARTS = {"pictures": PICTURE_MEMBERS, "texts": TEXT_MEMBERS, "specs": SPEC_MEMBERS}
-_LABEL = "store-"
 
 
 class PublishedDocuments:
@@ -48,8 +49,8 @@ class PublishedDocuments:
     lengths of the first and the last part, so new XML text can be put between them without a look
     at the eight catalog tables that they come from.
 
-    Every write is labelled with the version of the store that it reflects. A refresh starts from
-    that label, so however a run was stopped, the next one finds all the products that are behind.
+    Writes are labelled with the options and the version of the store that they reflect. A refresh
+    starts from that label, so however a run was stopped, the next finds all that is behind.
     """
 
     def __init__(self, spark: SparkSession, folder: str, options: DocumentOptions = STANDARD):
@@ -57,14 +58,15 @@ class PublishedDocuments:
         self.folder = folder
         self.options = options
         self.table = Table(spark, folder, DOCUMENTS, key=["prodid"])
+        self._label_start = f"options-{crc32(repr(options).encode()):08x}-store-"
 
     def read(self) -> DataFrame:
         """``prodid, document, content_as_of``: the last is the time of its newest XML delivery."""
         return self.table.read().select("prodid", "document", "content_as_of")
 
     def rebuild(self, catalog: Catalog, store: ContentStore) -> None:
-        """Build every document anew, as is needed after a change of options."""
-        label, content = f"{_LABEL}{store.table.version()}", store.table.read()
+        """Build every document anew."""
+        label, content = self._label(store), store.table.read()
         with staging_scope(self.spark):
             self.table.replace(self._build(catalog, content), label)
 
@@ -73,23 +75,29 @@ class PublishedDocuments:
 
         Only products that the differences reach are built, and withdrawn ones are removed.
         """
-        self.refresh(after, store)
         if self.options.features_from is not None:
             self.rebuild(after, store)
             return
+        self.refresh(after, store)
         with staging_scope(self.spark):
             content = store.table.read()
+            # The store, not either catalog's own content table, is the source of the XML.
             versions = [catalog.replace(content=content.limit(0)) for catalog in (before, after)]
             built = stage(self._build(after, content, stage(changed_products(*versions))))
             self.table.upsert(built.where("known"))
             self.table.delete(built.where("NOT known"))
 
     def refresh(self, catalog: Catalog, store: ContentStore) -> None:
-        """Rebuild the text of the products whose stored content has changed, if there are any."""
-        last_label, label = self.table.last_label(), f"{_LABEL}{store.table.version()}"
+        """Rebuild the text of the products whose stored content has changed, if there are any.
+
+        A table that is new, or was written with other options, is built in full.
+        """
+        last_label, label = self.table.last_label() or "", self._label(store)
         if last_label == label:
             return
-        changed = last_label and store.table.changed_keys(int(last_label.removeprefix(_LABEL)))
+        changed = None
+        if last_label.startswith(self._label_start):
+            changed = store.table.changed_keys(int(last_label.removeprefix(self._label_start)))
         if changed is None or self.options.features_from is not None:
             self.rebuild(catalog, store)
             return
@@ -102,6 +110,9 @@ class PublishedDocuments:
             parts = self._with_new_text(self.table.read().join(touched, "prodid"), chosen)
             self.table.upsert(_table_rows(parts, chosen, content), label)
 
+    def _label(self, store: ContentStore) -> str:
+        return f"{self._label_start}{store.table.version()}"
+
     def _build(
         self, catalog: Catalog, content: DataFrame, ids: DataFrame | None = None
     ) -> DataFrame:

@@ -52,7 +52,7 @@ def of_types(rows: DataFrame, media_types: Iterable[int]) -> DataFrame:
 
 def per_product(catalog: Catalog, per_asset: DataFrame) -> DataFrame:
     """Add ``prodid`` to rows with a ``contentguid``, repeating them for every link."""
-    return skew_join(catalog.links.dropna(), per_asset, "contentguid")
+    return skew_join(catalog.links.dropna(), per_asset, "contentguid", like=catalog.links)
 
 
 def product_content(catalog: Catalog, media_types: Iterable[int] = XML_TYPES) -> DataFrame:

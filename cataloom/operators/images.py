@@ -15,6 +15,7 @@ from cataloom.functions.ordering import Order
 from cataloom.functions.scalars import strict_int
 from cataloom.operators.sections import Section, gather
 from cataloom.plans.pivot import pivot_all
+from cataloom.plans.reshape import union_all
 from cataloom.plans.skew import skew_join
 from cataloom.plans.staging import stage_if_large
 from cataloom.plans.windows import OrderedGroups, with_group_totals
@@ -64,8 +65,14 @@ def checked_renditions(catalog: Catalog) -> DataFrame:
     ``bad_numbers`` names the values that are no integers, as in ``width=75px``, or is null.
     """
     catalog.require(*IMAGE_TABLES)
-    described = skew_join(image_assets(catalog), _attribute_columns(catalog), "contentguid")
-    linked = skew_join(catalog.links.dropna(), described, "contentguid")
+    asset_rows = union_all([catalog.assets, catalog.attributes])
+    linked = skew_join(
+        catalog.links.dropna(),
+        _described_assets(catalog, asset_rows),
+        "contentguid",
+        like=catalog.links,
+        lookup_like=asset_rows,
+    )
     return linked.selectExpr(*PICTURE, "contentguid", "url", *NUMBER_ATTRIBUTES, "bad_numbers")
 
 
@@ -117,17 +124,20 @@ def image_variants(renditions: DataFrame, links: DataFrame | None = None) -> Dat
     """``prodid, imageid, weight, full, w, h, s200, p75`` for pictures with both thumbnails.
 
     There is one row for each choice of a widest rendition and of the two thumbnails. Given the
-    catalog's ``links``, hot products are looked for there, which saves a pass over the renditions.
+    catalog's ``links``, hot products are looked for there, which saves staging the renditions.
     """
-    greatest = {"greatest_width": F.max("width")}
+    measured = renditions.where(_IN_A_PICTURE).drop("contentguid")
+    if links is None:
+        measured = stage_if_large(measured)
+    like = measured if links is None else links
     candidates = (
-        with_group_totals(renditions.where(_IN_A_PICTURE), PICTURE, greatest, like=links)
+        with_group_totals(measured, PICTURE, {"greatest_width": F.max("width")}, like)
         .where(f"width = greatest_width OR width IN {tuple(THUMBNAIL_WIDTHS.values())}")
         .selectExpr(*PICTURE, "struct(width, greatest_width, height, weight, url) AS value")
     )
     widths = {"widest": "value.greatest_width", **THUMBNAIL_WIDTHS}
     roles = {role: f"value.width = {width}" for role, width in widths.items()}
-    return pivot_all(candidates, PICTURE, roles, like=links).selectExpr(*_VARIANT_COLUMNS)
+    return pivot_all(candidates, PICTURE, roles, like).selectExpr(*_VARIANT_COLUMNS)
 
 
 def image_gallery(variants: DataFrame) -> DataFrame:
@@ -166,20 +176,24 @@ def gallery_sizes(renditions: DataFrame) -> DataFrame:
     )
 
 
-def _attribute_columns(catalog: Catalog) -> DataFrame:
-    """One row per asset and choice of a value for each attribute."""
-    attributes = image_attributes(catalog)
+def _described_assets(catalog: Catalog, asset_rows: DataFrame) -> DataFrame:
+    """One row per image asset and choice of a URL and of a value for each attribute."""
     values = catalog.attribute_values.withColumn("number", strict_int("metavaluename"))
     # Text is carried only where it will be shown: for image ids and for bad numbers.
     shows_text = f"metaatrid = {IMAGE_ATTRIBUTES['imageid']} OR number IS NULL"
-    decoded = skew_join(attributes, values, "metavalueid").selectExpr(
-        "contentguid",
-        f"struct(metaatrid, number, IF({shows_text}, metavaluename, NULL) AS text) AS value",
+    decoded = skew_join(image_attributes(catalog), values, "metavalueid").selectExpr(
+        "contentguid", "metaatrid", "number", f"IF({shows_text}, metavaluename, NULL) AS text"
     )
+    # The URL goes through the pivot as an attribute without a code, which saves a join.
+    urls = image_assets(catalog).withColumnRenamed("url", "text")
+    facts = union_all([decoded, urls]).withColumn("value", F.struct("metaatrid", "number", "text"))
     columns = {name: f"value.metaatrid = {code}" for name, code in IMAGE_ATTRIBUTES.items()}
+    columns["url"] = "value.metaatrid IS NULL"
+
     faults = ", ".join(f"'{name}=' || {name}.text" for name in NUMBER_ATTRIBUTES)
-    return pivot_all(decoded, ["contentguid"], columns, like=attributes).selectExpr(
+    return pivot_all(facts, ["contentguid"], columns, like=asset_rows).selectExpr(
         "contentguid",
+        "url.text AS url",
         "imageid.text AS imageid",
         *(f"{name}.number AS {name}" for name in NUMBER_ATTRIBUTES),
         f"nullif(concat_ws('; ', {faults}), '') AS bad_numbers",

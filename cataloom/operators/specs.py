@@ -109,6 +109,6 @@ def _decode(lines: DataFrame, terms: DataFrame, roles: Mapping[str, str]) -> Dat
     values = texts(terms, "bodyid")
     hot = hot_keys(lines, ["bodyid"], share=_FREQUENT_SHARE)
     if hot is None:
-        return labelled.join(values, "bodyid")
+        return skew_join(values, labelled, "bodyid")
     frequent = skew_join(labelled, stage(hot.only(values)), "bodyid", like=lines)
-    return frequent.unionByName(hot.without(labelled).join(values, "bodyid"))
+    return frequent.unionByName(skew_join(values, hot.without(labelled), "bodyid"))

@@ -39,6 +39,10 @@ def pivot_all(
     if hot is None:
         return pivoted
 
+    # A key that lacks one column gives nothing, so its other columns must not be multiplied first.
+    has_all = F.expr(" AND ".join(f"bool_or({condition})" for condition in columns.values()))
+    complete = stage(hot.groupBy(*keys).agg(has_all.alias("has_all")).where("has_all"))
+    hot = skew_join(hot, complete, keys, "left_semi")
     parts = [stage(hot.where(condition).toDF(*keys, name)) for name, condition in columns.items()]
     joined, *smaller = sorted(parts, key=input_bytes, reverse=True)
     for part in smaller:

@@ -6,8 +6,8 @@ partition only when both sides come straight from a shuffle, and judges it by in
 than by fan-out, so hot keys are found and spread here.
 
 Finding them reads the key columns of ``rows`` once more, which is cheap for a stored or staged
-table. Where ``rows`` is costly to compute, pass the stored table that it comes from as ``like``,
-and that is sampled instead.
+table. Where ``rows`` is costly to compute, pass the stored table that it comes from as ``like``.
+Its non-null keys are then sampled instead, and only once however many steps ask.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ MAX_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_SHARD = 200
 
+# What has been found in each table, for as long as its DataFrame is in use.
+_samples: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -48,17 +52,17 @@ class HotKeys:
         """All other rows."""
         return self._join(rows, "left_anti")
 
-    def salt(self, rows: DataFrame) -> DataFrame:
-        """Add ``_shard``, which deals the rows of a hot key out to its shards."""
+    def salt(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that deals the rows of a hot key out to its shards."""
         # The partition id parts exact copies of a row. Neither it nor the hash depends on row
         # order, so a task that is run again deals its rows out the same way.
         dealt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "_shards")
-        shard = F.coalesce(dealt, F.lit(0)).alias("_shard")
+        shard = F.coalesce(dealt, F.lit(0)).alias(name)
         return self._join(rows, "left").select(*rows.columns, shard)
 
-    def repeat(self, rows: DataFrame) -> DataFrame:
-        """Add ``_shard``, repeating the rows of a hot key for each of its shards."""
-        shard = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1)) AS _shard")
+    def repeat(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the same column, repeating the rows of a hot key for each of its shards."""
+        shard = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))").alias(name)
         return self._join(rows, "left").select(*rows.columns, shard)
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
@@ -74,26 +78,15 @@ def hot_keys(
     They come from a sample, which affects only how work is spread and never a result. If ``like``
     has just some of the key columns, every key that shares a hot value of those counts as hot.
     """
-    source = rows if like is None else like
-    if is_small(source):
+    if is_small(rows if like is None else like):
         return None
-    columns = [key for key in keys if key in source.columns]
-    rows_per_shard = setting(rows.sparkSession, HOT_KEY_SETTING)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SHARD / rows_per_shard)
-    sampled_per_shard = rows_per_shard * fraction
-    counts = (
-        source.select(*columns)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*columns))
-        .count()
-        .where(F.col("count") > share * sampled_per_shard)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    if not counts:
-        return None
-    shards = [(key_hash, math.ceil(count / sampled_per_shard)) for key_hash, count in counts]
-    return HotKeys(columns, literal_table(rows.sparkSession, shards, "_key_hash long, _shards int"))
+    if like is None:
+        return _sample(rows, list(keys), share)
+    columns = [key for key in keys if key in like.columns]
+    found = _samples.setdefault(like, {})
+    if (question := (*columns, share)) not in found:
+        found[question] = _sample(like.dropna(subset=columns), columns, share)
+    return found[question]
 
 
 def split_hot(
@@ -122,12 +115,14 @@ def skew_join(
     on: str | Sequence[str],
     how: str = "inner",
     like: DataFrame | None = None,
+    lookup_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows for each key.
+    """Join ``rows``, whose keys may be hot, to a ``lookup``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Whichever side passes Spark's
     size check is broadcast. Otherwise the rows of each hot key are dealt out to several shards,
-    and only that key's lookup rows are repeated for each.
+    and only that key's lookup rows are repeated for each. If the lookup of an inner join may have
+    hot keys too, name the table to sample as ``lookup_like``, and the same is done in reverse.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if (is_small(rows) and is_small(lookup)) or will_broadcast(lookup):
@@ -137,7 +132,32 @@ def skew_join(
         # the lookup during the scan. So a small batch never shuffles a whole table.
         wanted = lookup if how == "inner" else lookup.join(rows, keys, "left_semi")
         return rows.join(wanted, keys, how)
-    hot = hot_keys(rows, keys, like)
-    if hot is None:
-        return rows.join(lookup, keys, how)
-    return hot.salt(rows).join(hot.repeat(lookup), [*keys, "_shard"], how).drop("_shard")
+
+    shards = []
+    if hot := hot_keys(rows, keys, like):
+        rows, lookup = hot.salt(rows, "_shard"), hot.repeat(lookup, "_shard")
+        shards.append("_shard")
+    if how == "inner" and lookup_like is not None and (hot := hot_keys(lookup, keys, lookup_like)):
+        rows, lookup = hot.repeat(rows, "_lookup_shard"), hot.salt(lookup, "_lookup_shard")
+        shards.append("_lookup_shard")
+    return rows.join(lookup, [*keys, *shards], how).drop("_shard", "_lookup_shard")
+
+
+def _sample(rows: DataFrame, columns: list[str], share: float) -> HotKeys | None:
+    spark = rows.sparkSession
+    rows_per_shard = setting(spark, HOT_KEY_SETTING)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SHARD / rows_per_shard)
+    sampled_per_shard = rows_per_shard * fraction
+    counts = (
+        rows.select(*columns)
+        .sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*columns))
+        .count()
+        .where(F.col("count") > share * sampled_per_shard)
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS)
+    )
+    if not counts:
+        return None
+    shards = [(key_hash, math.ceil(count / sampled_per_shard)) for key_hash, count in counts]
+    return HotKeys(columns, literal_table(spark, shards, "_key_hash bigint, _shards int"))

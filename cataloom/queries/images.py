@@ -87,8 +87,7 @@ QUALIFY width = max(width) OVER (PARTITION BY prodid, imageid)
 
 def image_variants(spark: SparkSession, location: str) -> DataFrame:
     """Each picture's widest rendition with the addresses of its two thumbnails."""
-    catalog = read_catalog(spark, location)
-    return images.image_variants(images.image_renditions(catalog), catalog.links)
+    return images.image_variants(_renditions(spark, location))
 
 
 IMAGE_VARIANTS_SQL = f"""
@@ -104,8 +103,7 @@ _GALLERY_ORDER = 'ORDER BY weight DESC NULLS FIRST, w DESC, imageid, "full", h,
 
 def image_gallery(spark: SparkSession, location: str) -> DataFrame:
     """Each product's picture gallery as an ordered JSON list."""
-    galleries = images.image_gallery(image_variants(spark, location))
-    return galleries.select("prodid", json_value("images").alias("images"))
+    return _galleries(spark, location).select("prodid", json_value("images").alias("images"))
 
 
 IMAGE_GALLERY_SQL = f"""
@@ -128,8 +126,7 @@ QUALIFY row_number() OVER (PARTITION BY prodid {_GALLERY_ORDER}) = 1
 
 def gallery_sections(spark: SparkSession, location: str) -> DataFrame:
     """The document's three picture members, for consumers that refresh pictures alone."""
-    galleries = images.image_gallery(image_variants(spark, location))
-    members = document_members(galleries, keys=PICTURE_MEMBERS)
+    members = document_members(_galleries(spark, location), keys=PICTURE_MEMBERS)
     return members.toDF("prodid", "tiled_gallery", "gallery", "standard_image")
 
 
@@ -143,3 +140,9 @@ FROM ({IMAGE_GALLERY_SQL})
 
 def _renditions(spark: SparkSession, location: str) -> DataFrame:
     return images.image_renditions(read_catalog(spark, location))
+
+
+def _galleries(spark: SparkSession, location: str) -> DataFrame:
+    catalog = read_catalog(spark, location)
+    variants = images.image_variants(images.image_renditions(catalog), catalog.links)
+    return images.image_gallery(variants)

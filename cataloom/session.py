@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One document plan generates more classes than the default cache holds, so every stream batch
+    # and every further job would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operation slows down building large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -1,21 +1,40 @@
-"""Reads a download folder of many small XML files."""
+"""Reads a download folder of many small XML files as deliveries.
+
+A folder holds one file per path, so ``delivery_id`` is always 0. Missing directories, empty files
+and files that vanish during the job give no rows; a load reports them as missing.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cataloom.codes import XML_DIRECTORIES
 from cataloom.plans.reshape import literal_table
 from cataloom.sources import filesystem
 from cataloom.sources.schemas import DELIVERIES
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_OPTIONS = {"pathGlobFilter": "*.xml", "recursiveFileLookup": True, "ignoreMissingFiles": True}
 
-def read_download_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files ``<root>/<DIRECTORY>/*.xml`` as deliveries, each read whole by an executor.
+# A directory and one plain file name. Paths are made from the supplier's ids, and must not be able
+# to lead out of the folder.
+_PLAIN_PATH = r"\A[A-Z_]+/[^/\\\x00]+\.xml\z"
+_LONGEST_NAME_BYTES = 255
 
-    A folder holds one file per path, so ``delivery_id`` is always 0. Missing directories, empty
-    files and files that vanish during the job give no rows; a load reports them as missing.
-    """
+# Reading a small file from remote storage is mostly waiting, so each task has several under way.
+_READS_PER_TASK = 16
+
+
+def read_download_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The files ``<root>/<DIRECTORY>/*.xml``, each read whole by an executor."""
     present = set(filesystem.child_names(spark, root))
     directories = [
         filesystem.escape_glob(f"{root}/{directory}")
@@ -24,16 +43,59 @@ def read_download_folder(spark: SparkSession, root: str) -> DataFrame:
     ]
     if not directories:
         return literal_table(spark, [], DELIVERIES.ddl)
-    system, path = filesystem.resolve(spark, root)
-    prefix = system.makeQualified(path).toString().rstrip("/") + "/"
-    return (
-        spark.read.format("binaryFile")
-        .options(pathGlobFilter="*.xml", recursiveFileLookup=True, ignoreMissingFiles=True)
-        .load(directories)
-        .selectExpr(
-            "0L AS delivery_id",
-            f"substring(path, {len(prefix) + 1}) AS path",
-            "modificationTime AS modified_at",
-            "content AS file_bytes",
-        )
+    return _as_deliveries(spark.read.load(directories, "binaryFile", **_OPTIONS), root)
+
+
+def stream_download_folder(spark: SparkSession, root: str, **options: str | int) -> DataFrame:
+    """The same files as a stream. Spark reads each path once, so it misses later revisions.
+
+    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    """
+    directories = f"{filesystem.escape_glob(root)}/{{{','.join(XML_DIRECTORIES.values())}}}"
+    files = spark.readStream.load(directories, "binaryFile", _FILE_SCHEMA, **_OPTIONS, **options)
+    return _as_deliveries(files, root)
+
+
+def fetch_files(manifest: DataFrame, root: str) -> DataFrame:
+    """The files at each ``path`` of ``manifest``, for a folder with too many files to list.
+
+    Every executor opens its own share of the paths, so no process ever holds them all. ``root``
+    must be a location that PyArrow can open.
+    """
+    spark = manifest.sparkSession
+    uri = filesystem.qualified(spark, root).toUri().toASCIIString()
+    fields = to_arrow_schema(StructType.fromDDL(DELIVERIES.ddl))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = fs.FileSystem.from_uri(uri)
+
+        def read_file(path: str) -> dict | None:
+            found = system.get_file_info(f"{folder}/{path}")
+            if not (found.is_file and found.size):
+                return None
+            try:
+                with system.open_input_file(found.path) as file:
+                    return dict(zip(fields.names, (0, path, found.mtime, file.read())))
+            except FileNotFoundError:
+                return None
+
+        with ThreadPoolExecutor(_READS_PER_TASK) as pool:
+            for batch in batches:
+                files = pool.map(read_file, batch["path"].to_pylist())
+                yield from pa.Table.from_pylist(list(filter(None, files)), fields).to_batches()
+
+    short = F.expr(f"octet_length(substring_index(path, '/', -1)) <= {_LONGEST_NAME_BYTES}")
+    paths = manifest.select("path").where(F.col("path").rlike(_PLAIN_PATH) & short)
+    # Paths are so small that Spark would otherwise give them to very few tasks.
+    shared_out = paths.repartition(4 * spark.sparkContext.defaultParallelism, "path")
+    return shared_out.mapInArrow(read, DELIVERIES.ddl)
+
+
+def _as_deliveries(files: DataFrame, root: str) -> DataFrame:
+    prefix = filesystem.qualified(files.sparkSession, root).toString().rstrip("/") + "/"
+    return files.selectExpr(
+        "0L AS delivery_id",
+        f"substring(path, {len(prefix) + 1}) AS path",
+        "modificationTime AS modified_at",
+        "content AS file_bytes",
     )

@@ -14,6 +14,12 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> JavaObject:
+    """The absolute Hadoop ``Path`` of a location, with its scheme."""
+    system, path = resolve(spark, location)
+    return system.makeQualified(path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     system, path = resolve(spark, location)

@@ -36,6 +36,7 @@ def test_from_a_dump_to_documents(spark, tmp_path, capsys):
 
     assert run("import", dump, catalog, "--delimiter", ";") == {"records_quarantined": 0}
     assert run("load", catalog, store, "--downloads", downloads) == {"stored": 2, "set_aside": 0}
+    assert run("load", catalog, store, "--downloads", downloads, "--no-listing")["set_aside"] == 0
     assert run("purge", catalog, store) == {"stored": 1}
 
     document = run("document", catalog, "kettle", "--store", store, "--plain-text", "--omit-empty")

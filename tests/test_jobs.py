@@ -139,6 +139,14 @@ def test_a_refresh_keeps_to_the_options(spark, rough_location, tmp_path, options
     assert rows_of(published.read().drop("content_as_of")) == rows_of(rebuilt.drop("known"))
 
 
+def test_a_refresh_with_other_options_leaves_no_old_document(spark, store, catalog, tmp_path):
+    PublishedDocuments(spark, str(tmp_path)).refresh(catalog, store)
+    published = PublishedDocuments(spark, str(tmp_path), DocumentOptions(omit_empty=True))
+    published.refresh(catalog, store)
+    member_counts = [len(json.loads(row.document)) for row in published.read().collect()]
+    assert sorted(member_counts) == [0, 2, 2, 2]
+
+
 def test_following_a_catalog_adds_and_removes_products(spark, store, catalog, catalog_of, tmp_path):
     published = PublishedDocuments(spark, str(tmp_path / "published"))
     published.rebuild(catalog, store)

@@ -12,7 +12,7 @@ from cataloom.plans.concurrency import map_concurrently
 from cataloom.plans.pivot import pivot_all
 from cataloom.plans.reshape import literal_table
 from cataloom.plans.sizing import HOT_KEY_SETTING
-from cataloom.plans.skew import colocate, skew_join
+from cataloom.plans.skew import colocate, hot_keys, skew_join
 from cataloom.plans.staging import shared_folder, stage, staging_scope
 from cataloom.plans.windows import OrderedGroups, with_group_totals
 from tests.support import assert_rows, physical_plan, rows_of, session_settings
@@ -45,6 +45,26 @@ def test_a_key_with_a_third_of_all_rows_is_spread_over_tasks(spark, large_plans,
     assert max(per_task.values()) < 8_000
 
 
+def test_both_sides_of_an_inner_join_may_have_hot_keys(spark, large_plans):
+    def table(column, **sizes):
+        rows = [(key, n) for key, size in sizes.items() for n in range(size)]
+        return literal_table(spark, rows, f"key string, {column} int")
+
+    rows = table("n", both=20, left=30, right=2, neither=1)
+    lookup = table("m", both=15, left=2, right=30, neither=1)
+    joined = skew_join(rows, lookup, "key", lookup_like=lookup)
+    assert "_lookup_shard" in physical_plan(joined)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key"))
+
+
+def test_a_stored_table_is_sampled_once_and_its_null_keys_are_not_hot(spark, large_plans):
+    stored = spark.range(60).selectExpr("IF(id < 30, NULL, id) AS a", "greatest(id, 30) AS b")
+    assert hot_keys(stored.dropna(), ["a"], like=stored) is None
+    assert hot_keys(stored, ["a"]) is not None
+    found = hot_keys(stored.dropna(), ["b"], like=stored)
+    assert found is hot_keys(stored.distinct(), ["b"], like=stored) is not None
+
+
 def test_small_tables_are_joined_directly(spark):
     rows = literal_table(spark, [("hot",)] * 50, "key string")
     assert "_shard" not in physical_plan(skew_join(rows, rows.distinct(), "key"))

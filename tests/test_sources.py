@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from cataloom import CatalogError, import_catalog, read_catalog, read_database, read_download_folder
 from cataloom.plans.reshape import literal_table
 from cataloom.sources.delimited import read_delimited, write_delimited
+from cataloom.sources.download_folder import fetch_files
 from cataloom.sources.schemas import CATALOG_TABLES, TableSchema
 from cataloom.sources.tables import Table
 from tests.support import assert_rows, rows_of, stopped_before_finishing, write_rows
@@ -60,6 +61,12 @@ def test_a_download_folder_is_read_byte_for_byte(spark, tmp_path):
     assert_rows(files.select("path", "file_bytes"), wanted.items())
     assert read_download_folder(spark, str(tmp_path / "nothing")).isEmpty()
 
+    (tmp_path / "outside.xml").write_bytes(b"<a/>")
+    odd_names = ["missing", "../../outside", "nul\0", "é" * 200]
+    paths = [*wanted, *(f"MARKETING_TEXT/{name}.xml" for name in ["empty", *odd_names]), None]
+    manifest = literal_table(spark, [(path,) for path in paths], "path string")
+    assert_rows(fetch_files(manifest, str(root)).select("path", "file_bytes"), wanted.items())
+
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(AWKWARD_TEXT, st.none() | st.integers(-9, 9), AWKWARD_TEXT), min_size=80))

@@ -7,9 +7,16 @@ import pytest
 from cataloom import ContentStore, PublishedDocuments, read_catalog
 from cataloom.queries import streams
 from cataloom.sources.catalog import stream_table
+from cataloom.sources.download_folder import stream_download_folder
 from cataloom.streaming import deliveries, requests
 from tests.rough_catalog import rough_tables
-from tests.support import SCHEMAS, assert_matches_sql, stopped_before_finishing, write_rows
+from tests.support import (
+    SCHEMAS,
+    assert_matches_sql,
+    assert_rows,
+    stopped_before_finishing,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -66,6 +73,18 @@ def test_content_load(spark, catalog, folder, feed, rough_location):
     )
 
 
+def test_content_load_from_a_real_folder(spark, catalog_of, folder, tmp_path):
+    assets = catalog_of(assets=[("early", 4, None), ("late", 10, None)]).assets
+    store, downloads = ContentStore(spark, folder), tmp_path / "downloads"
+    for path in ("MARKETING_TEXT/early.xml", "WHATS_IN_THE_BOX/late.xml"):
+        (downloads / path).parent.mkdir(parents=True)
+        (downloads / path).write_text("<body/>")
+        files = stream_download_folder(spark, str(downloads))
+        deliveries.start_content_load(files, assets, store).awaitTermination()
+    stored = store.table.read().select("contentguid", "mediatypeid", "content")
+    assert_rows(stored, [("early", 4, "<body/>"), ("late", 10, "<body/>")])
+
+
 def test_document_refresh(spark, catalog, folder, feed, rough_location):
     store = ContentStore(spark, folder).adopt(catalog.content)
     published = PublishedDocuments(spark, folder)
