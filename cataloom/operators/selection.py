@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cataloom.operators.specs import EXT_ROLES, MAIN_ROLES, used_term_ids
 from cataloom.plans.concurrency import map_concurrently
 from cataloom.plans.reshape import literal_table, union_all
+from cataloom.plans.sizing import input_bytes, will_broadcast
 from cataloom.plans.skew import skew_join
 from cataloom.plans.staging import stage_if_large
 from cataloom.sources.catalog import PRODUCT_TABLES, Catalog
@@ -19,6 +20,9 @@ ProductIds = str | Iterable[str] | DataFrame
 
 ASSET_TABLES = ("assets", "attributes", "content")
 
+# A selection with less than this share of the links counts as a few products.
+_FEW = 0.25
+
 
 def product_ids(catalog: Catalog) -> DataFrame:
     """The distinct ``prodid`` values of the links, descriptions and specification lines."""
@@ -30,7 +34,8 @@ def product_ids(catalog: Catalog) -> DataFrame:
 def products_using(catalog: Catalog, assets: DataFrame) -> DataFrame:
     """The ``prodid`` of every link to one of the given ``contentguid`` values."""
     wanted = assets.selectExpr("contentguid")
-    return skew_join(catalog.links.dropna(), wanted, "contentguid", "left_semi").select("prodid")
+    used = skew_join(catalog.links.dropna(), wanted, "contentguid", "left_semi", like=catalog.links)
+    return used.select("prodid")
 
 
 class Selection:
@@ -45,45 +50,54 @@ class Selection:
             self.ids = literal_table(spark, [(prodid,) for prodid in self._listed], "prodid string")
 
     def apply(
-        self, catalog: Catalog, tables: Iterable[str] = (*PRODUCT_TABLES, *ASSET_TABLES)
+        self, catalog: Catalog, tables: Collection[str] = (*PRODUCT_TABLES, *ASSET_TABLES)
     ) -> Catalog:
-        """Reduce the product and asset ``tables``, which must include the links.
+        """A catalog in which ``tables``, which must include the links, name only these products.
 
-        Listed ids become a filter that reaches the scans. What is kept of a large table is staged,
-        so that each is read once and Spark sees how little is left: it then scans the asset tables
-        against the kept links instead of shuffling them.
+        Listed ids become a filter that reaches the scans. If only a small share of the links is
+        left, the asset tables are cut down as well, and all is staged so that Spark sees how little
+        it is. For a large share that would cost more than it saves.
         """
-        tables = list(tables)
         catalog.require(*tables)
-
-        def reduce(among: Iterable[str], keep: Callable[[DataFrame], DataFrame]) -> dict:
-            names = [table for table in among if table in tables]
-            kept = map_concurrently(
-                catalog.spark, lambda table: stage_if_large(keep(catalog[table])), names
-            )
-            return dict(zip(names, kept))
-
-        of_products = reduce(PRODUCT_TABLES, self._rows_of_products)
-        linked = of_products["links"].select("contentguid").distinct()
-        of_assets = reduce(
-            ASSET_TABLES, lambda rows: skew_join(rows, linked, "contentguid", "left_semi")
-        )
-        return catalog.replace(**of_products, **of_assets)
-
-    def _rows_of_products(self, rows: DataFrame) -> DataFrame:
+        links = stage_if_large(self.rows_of(catalog.links))
+        others = [table for table in PRODUCT_TABLES if table in tables and table != "links"]
+        kept = {table: self.rows_of(catalog[table]) for table in others}
+
+        few = self._listed is not None or input_bytes(links) < _FEW * input_bytes(catalog.links)
+        if few:
+            of_assets = [table for table in ASSET_TABLES if table in tables]
+            kept |= {table: _linked_rows(catalog[table], links) for table in of_assets}
+        if few or not will_broadcast(self.ids):
+            kept = _staged(catalog.spark, kept)
+        return catalog.replace(links=links, **kept)
+
+    def rows_of(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose ``prodid`` is wanted."""
         if self._listed is None:
-            return skew_join(rows, self.ids, "prodid", "left_semi")
+            return skew_join(rows, self.ids, "prodid", "left_semi", like=rows)
         return rows.where(F.col("prodid").isin(self._listed))
 
 
 def select_products(catalog: Catalog, ids: ProductIds) -> Catalog:
     """A self-contained catalog of the given products, with only the assets and terms they use."""
-    kept = Selection(catalog.spark, ids).apply(catalog.require())
-    value_ids = kept.attributes.selectExpr("metavalueid").distinct()
-    main_ids = used_term_ids(kept.main_lines, MAIN_ROLES)
-    ext_ids = used_term_ids(kept.ext_lines, EXT_ROLES)
-    return kept.replace(
-        attribute_values=skew_join(kept.attribute_values, value_ids, "metavalueid", "left_semi"),
-        main_terms=skew_join(kept.main_terms, main_ids, "id", "left_semi"),
-        ext_terms=skew_join(kept.ext_terms, ext_ids, "id", "left_semi"),
-    )
+    spark, wanted = catalog.require().spark, Selection(catalog.spark, ids)
+    kept = _staged(spark, {table: wanted.rows_of(catalog[table]) for table in PRODUCT_TABLES})
+    linked = {table: _linked_rows(catalog[table], kept["links"]) for table in ASSET_TABLES}
+    kept |= linked | {"attributes": stage_if_large(linked["attributes"])}
+    used_ids = {
+        "attribute_values": kept["attributes"].select("metavalueid").distinct(),
+        "main_terms": used_term_ids(kept["main_lines"], MAIN_ROLES),
+        "ext_terms": used_term_ids(kept["ext_lines"], EXT_ROLES),
+    }
+    for table, used in used_ids.items():
+        kept[table] = skew_join(catalog[table], used, used.columns, "left_semi")
+    return catalog.replace(**kept)
+
+
+def _linked_rows(rows: DataFrame, links: DataFrame) -> DataFrame:
+    linked = links.select("contentguid").distinct()
+    return skew_join(rows, linked, "contentguid", "left_semi", like=rows)
+
+
+def _staged(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return dict(zip(tables, map_concurrently(spark, stage_if_large, tables.values())))

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.operators.specs import ext_spec_rows
-from cataloom.plans.skew import skew_join
+from cataloom.plans.skew import colocate, skew_join
 from cataloom.plans.staging import stage, stage_if_large
+from cataloom.plans.windows import with_group_totals
 from cataloom.sources.catalog import Catalog
 
 # Signatures of two lines grow with the square of a prefix, so longer sets sign with single lines.
@@ -30,7 +31,7 @@ def similar_products(catalog: Catalog, threshold: float = 0.8) -> DataFrame:
     """
     if not 0.5 < threshold <= 1:
         raise ValueError(f"threshold must be above 0.5 and at most 1, not {threshold}")
-    products = stage(_line_sets(ext_spec_rows(catalog)))
+    products = stage(_line_sets(catalog))
     sets = stage_if_large(products.drop("prodid").dropDuplicates(["set_id"]))
 
     compared = _candidates(sets, Fraction(threshold).limit_denominator(10_000))
@@ -55,11 +56,29 @@ def similar_products(catalog: Catalog, threshold: float = 0.8) -> DataFrame:
     )
 
 
-def _line_sets(rows: DataFrame) -> DataFrame:
+def identical_products(catalog: Catalog) -> DataFrame:
+    """``prodid, group_id, group_size`` for the products whose set of lines another has too.
+
+    A group is named after its smallest id. Unlike its pairs, its rows grow only with its size.
+    """
+    # Two sums of independent hashes stand for a set, so not even one product's lines are collected.
+    sums = ", ".join(f"sum(CAST(xxhash64({seed}, line) AS decimal(19)))" for seed in (1, 2))
+    sets = _distinct_lines(catalog).groupBy("prodid").agg(F.expr(f"struct({sums}) AS line_set"))
+    totals = {"group_id": F.min("prodid"), "group_size": F.count("*")}
+    grouped = with_group_totals(stage_if_large(sets), ["line_set"], totals)
+    return grouped.where("group_size > 1").drop("line_set")
+
+
+def _distinct_lines(catalog: Catalog) -> DataFrame:
+    """``prodid, line``: the hash of each line with section, name and value, once per product."""
+    whole = ext_spec_rows(catalog).dropna()
+    hashed = whole.selectExpr("prodid", "xxhash64(head, name, lines) AS line")
+    return colocate(hashed, ["prodid"], like=catalog.ext_lines).distinct()
+
+
+def _line_sets(catalog: Catalog) -> DataFrame:
     """``prodid, set_id, lines`` with the rarest lines first, and how many are ``unshared``."""
-    lines = stage_if_large(
-        rows.dropna().selectExpr("prodid", "xxhash64(head, name, lines) AS line").distinct()
-    )
+    lines = stage_if_large(_distinct_lines(catalog))
     holders = lines.groupBy("line").agg(F.expr("count(*) AS holders")).where("holders > 1")
     return (
         skew_join(lines, stage_if_large(holders), "line", "left")

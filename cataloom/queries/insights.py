@@ -148,6 +148,20 @@ def similar_products(spark: SparkSession, location: str) -> DataFrame:
     return similarity.similar_products(read_catalog(spark, location))
 
 
+def identical_products(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of products with the very same extended specification: probably listed twice."""
+    return similarity.identical_products(read_catalog(spark, location))
+
+
+IDENTICAL_PRODUCTS_SQL = f"""
+SELECT prodid, min(prodid) OVER same AS group_id, count(*) OVER same AS group_size
+FROM (
+    SELECT prodid, list_sort(list(DISTINCT [head, name, lines])) AS line_set
+    FROM ({EXT_SPEC_ROWS_SQL}) WHERE COLUMNS(*) IS NOT NULL GROUP BY prodid
+) WINDOW same AS (PARTITION BY line_set) QUALIFY group_size > 1
+"""
+
+
 def product_families(spark: SparkSession, location: str) -> DataFrame:
     """Families of products that share pictures, directly or along a chain."""
     return families.product_families(read_catalog(spark, location))

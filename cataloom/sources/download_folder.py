@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from cataloom.codes import XML_DIRECTORIES
 from cataloom.plans.reshape import literal_table
+from cataloom.plans.sizing import input_bytes
 from cataloom.sources import filesystem
 from cataloom.sources.schemas import DELIVERIES
 
@@ -29,6 +30,9 @@ _OPTIONS = {"pathGlobFilter": "*.xml", "recursiveFileLookup": True, "ignoreMissi
 _PLAIN_PATH = r"\A[A-Z_]+/[^/\\\x00]+\.xml\z"
 _LONGEST_NAME_BYTES = 255
 
+# Spark counts every file as megabytes, and would start a task for every few dozen.
+_BYTES_PER_TASK = 4 * 1024 * 1024
+
 # Reading a small file from remote storage is mostly waiting, so each task has several under way.
 _READS_PER_TASK = 16
 
@@ -43,7 +47,9 @@ def read_download_folder(spark: SparkSession, root: str) -> DataFrame:
     ]
     if not directories:
         return literal_table(spark, [], DELIVERIES.ddl)
-    return _as_deliveries(spark.read.load(directories, "binaryFile", **_OPTIONS), root)
+    files = spark.read.load(directories, "binaryFile", **_OPTIONS)
+    tasks = max(_least_tasks(spark), input_bytes(files) // _BYTES_PER_TASK)
+    return _as_deliveries(files.coalesce(tasks), root)
 
 
 def stream_download_folder(spark: SparkSession, root: str, **options: str | int) -> DataFrame:
@@ -87,8 +93,11 @@ def fetch_files(manifest: DataFrame, root: str) -> DataFrame:
     short = F.expr(f"octet_length(substring_index(path, '/', -1)) <= {_LONGEST_NAME_BYTES}")
     paths = manifest.select("path").where(F.col("path").rlike(_PLAIN_PATH) & short)
     # Paths are so small that Spark would otherwise give them to very few tasks.
-    shared_out = paths.repartition(4 * spark.sparkContext.defaultParallelism, "path")
-    return shared_out.mapInArrow(read, DELIVERIES.ddl)
+    return paths.repartition(_least_tasks(spark), "path").mapInArrow(read, DELIVERIES.ddl)
+
+
+def _least_tasks(spark: SparkSession) -> int:
+    return 4 * spark.sparkContext.defaultParallelism
 
 
 def _as_deliveries(files: DataFrame, root: str) -> DataFrame:

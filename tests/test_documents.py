@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from cataloom import (
     CatalogError,
@@ -12,8 +13,11 @@ from cataloom import (
     read_catalog,
     register_sql,
 )
+from cataloom.operators.content import TEXT_TABLES, product_content
 from cataloom.operators.documents import empty_document
-from tests.support import physical_plan
+from cataloom.operators.selection import Selection
+from cataloom.plans.reshape import literal_table
+from tests.support import physical_plan, rows_of
 
 KETTLE = {
     "assets": [(f"img{w}", 15, f"https://media.example/{w}.jpg") for w in (75, 200, 640)],
@@ -137,6 +141,16 @@ def test_listed_ids_match_exactly_and_unknown_ones_get_the_empty_document(spark,
     assert empty_document(spark) == compact(EMPTY_DOCUMENT)
 
 
+def test_a_few_ids_in_a_table_leave_only_their_assets(spark, sample_catalogs, large_plans):
+    catalog = read_catalog(spark, str(sample_catalogs / "sf0.01"))
+    prodid = product_content(catalog).first().prodid
+    ids = literal_table(spark, [(prodid,), (prodid,), (None,)], "prodid string")
+    chosen = Selection(spark, ids).apply(catalog, TEXT_TABLES)
+    own = product_content(catalog).where(F.col("prodid") == prodid)
+    assert rows_of(product_content(chosen)) == rows_of(own)
+    assert rows_of(chosen.content) == rows_of(own.drop("prodid").distinct())
+
+
 def test_no_ids_give_no_documents(kitchen):
     assert product_documents(kitchen, []).isEmpty()
 

@@ -22,6 +22,7 @@ SIZE_DEPENDENT = [
     "document_section_diff",
     "image_attribute_faults",
     "near_miss_ids",
+    "product_document_lookup",
     "product_documents",
     "product_search_index",
     "product_select",
@@ -38,7 +39,9 @@ SIZE_DEPENDENT = [
 ON_SAMPLE_CATALOG = [
     "catalog_publish",
     "content_upsert",
+    "identical_products",
     "json_merge",
+    "near_miss_ids",
     "product_documents",
     "spec_gaps",
     "spec_measure_outliers",
