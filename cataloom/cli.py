@@ -64,6 +64,7 @@ _ARGUMENTS = {
     "--downloads": {"help": "take files from this download folder, not from content_files"},
     "--no-listing": {"action": "store_true", "help": "open the wanted downloads one by one"},
     "--delimiter": {"default": ",", "help": "the character between fields"},
+    "--single-line": {"action": "store_true", "help": "no value has a line break: split big files"},
     "--mode": {"choices": ["full", "append", "merge"], "default": "merge"},
     "--published": {"help": "look documents up in this published table instead of building them"},
     "--interval": {"help": "keep running, with a batch this often, as in '1 minute'"},
@@ -166,10 +167,11 @@ def _options(given: Arguments) -> DocumentOptions:
     return DocumentOptions(**{name: getattr(given, name) for name in names})
 
 
-@_command("import", "dump", "target", "--delimiter")
+@_command("import", "dump", "target", "--delimiter", "--single-line")
 def _import(spark: SparkSession, given: Arguments) -> dict:
     """Import the supplier's delimited text files as a Parquet catalog."""
-    result = import_catalog(spark, given.dump, given.target, sep=given.delimiter)
+    options = {"sep": given.delimiter, "multiLine": not given.single_line}
+    result = import_catalog(spark, given.dump, given.target, **options)
     return {"records_quarantined": result.quarantine.count()}
 
 

@@ -41,6 +41,7 @@ def remove_repeated_rows(catalog: Catalog, target: str) -> DataFrame:
 def compact_vocabularies(catalog: Catalog, target: str) -> DataFrame:
     """Write both vocabularies without unused or duplicate terms, and both tables of lines to match.
 
+    With the catalog's own folder as ``target``, they take the place of the four old tables at once.
     Returns the mapping from old to new ids, which is also kept in ``target`` as ``TERM_MAPPING``.
     """
     mapping = Table(catalog.spark, target, TERM_MAPPING)

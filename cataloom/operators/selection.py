@@ -23,6 +23,9 @@ ASSET_TABLES = ("assets", "attributes", "content")
 # A selection with less than this share of the links counts as a few products.
 _FEW = 0.25
 
+# More ids than this are joined as a table, rather than written into the plan.
+_LONGEST_FILTER = 1_000
+
 
 def product_ids(catalog: Catalog) -> DataFrame:
     """The distinct ``prodid`` values of the links, descriptions and specification lines."""
@@ -46,8 +49,9 @@ class Selection:
             self._listed = None
             self.ids = stage_if_large(ids.selectExpr("prodid").dropna().distinct())
         else:
-            self._listed = sorted({ids} if isinstance(ids, str) else set(ids) - {None})
-            self.ids = literal_table(spark, [(prodid,) for prodid in self._listed], "prodid string")
+            listed = sorted({ids} if isinstance(ids, str) else set(ids) - {None})
+            self._listed = listed if len(listed) <= _LONGEST_FILTER else None
+            self.ids = literal_table(spark, [(prodid,) for prodid in listed], "prodid string")
 
     def apply(
         self, catalog: Catalog, tables: Collection[str] = (*PRODUCT_TABLES, *ASSET_TABLES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.plans.concurrency import map_concurrently
@@ -69,12 +70,21 @@ class Catalog:
 def read_catalog(spark: SparkSession, location: str, file_format: str = "parquet") -> Catalog:
     """A catalog whose tables are the files or folders ``<location>/<table>.<file_format>``.
 
-    If ``location`` was written by :func:`write_catalog` or an import, its newest finished version
-    is read.
+    If :func:`write_catalog` or an import has written to ``location``, each table is read from the
+    newest finished version that has it.
     """
-    version = VersionedFolder(spark, location).latest()
-    folder = version.path if version else location
-    return Catalog(spark, lambda name: _open(spark, folder, name, file_format))
+    whole, partial = location, []
+    for version in VersionedFolder(spark, location).finished():
+        if version.kind == "full":
+            whole = version.path
+            break
+        partial.append(version.path)
+
+    def open_table(name: str) -> DataFrame:
+        holders = (at for at in partial if filesystem.exists(spark, f"{at}/{name}.{file_format}"))
+        return _open(spark, next(holders, whole), name, file_format)
+
+    return Catalog(spark, open_table)
 
 
 def read_database(spark: SparkSession, database: str) -> Catalog:
@@ -91,7 +101,7 @@ def read_database(spark: SparkSession, database: str) -> Catalog:
 def write_catalog(catalog: Catalog, target: str, *tables: str) -> Catalog:
     """Write the named tables, or all ten, as the next version of ``target``, and open that."""
     spark = catalog.require(*tables).spark
-    with VersionedFolder(spark, target).new_version() as folder:
+    with VersionedFolder(spark, target).new_version("partial" if tables else "full") as folder:
 
         def write(table: str) -> tuple[str, DataFrame]:
             path = f"{folder}/{CATALOG_TABLES[table].name}.parquet"
@@ -99,7 +109,7 @@ def write_catalog(catalog: Catalog, target: str, *tables: str) -> Catalog:
             return table, spark.read.schema(CATALOG_TABLES[table].ddl).parquet(path)
 
         written = map_concurrently(spark, write, tables or CATALOG_TABLES)
-    return read_catalog(spark, folder).replace(**dict(written))
+    return read_catalog(spark, target).replace(**dict(written))
 
 
 def read_table(spark: SparkSession, location: str, schema: TableSchema) -> DataFrame:
@@ -115,6 +125,12 @@ def stream_table(
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
     """
     path = _locate(spark, location, schema.name, "parquet")
+    try:
+        schema.match_columns(spark.read.parquet(path).columns)
+    except AnalysisException as error:
+        # A log may start without any file to check.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the plain path of one file.
         path = f"{filesystem.escape_glob(location)}/{{{schema.name}}}.parquet"

@@ -5,6 +5,7 @@ Values are quoted as in RFC 4180. An empty field is null, and ``""`` is the empt
 
 from __future__ import annotations
 
+import csv
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +36,16 @@ def read_delimited(
     Header names may come in any case and order, and further columns are ignored. ``MALFORMED``
     holds the text of a record that has too few or too many fields or a bad number, else null.
 
-    ``options`` go to Spark's CSV reader: ``sep`` and ``lineSep`` for other dialects, and
-    ``multiLine=False`` if no value has a line break, which lets Spark split a large file.
+    Records end as the header does, with or without a carriage return. ``options`` go to Spark's
+    CSV reader: ``sep`` for another delimiter, and ``multiLine=False`` if no value has a line break,
+    which lets Spark split a large file.
     """
-    options = {**_DIALECT, "multiLine": True, "lineSep": "\n", **options}
-    header = spark.read.options(**options).csv(location).columns
+    # Left to find the line end itself, the CSV reader would also rewrite those inside values.
+    first = spark.read.text(location, lineSep="\n").first()
+    first_line = first.value if first else ""
+    line_end = "\r\n" if first_line.endswith("\r") else "\n"
+    options = {**_DIALECT, "sep": ",", "multiLine": True, "lineSep": line_end, **options}
+    header = next(csv.reader([first_line], delimiter=options["sep"]), [])
     schema.match_columns(header)
     fields = [f"`{name}` {schema.columns.get(name.lower(), 'string')}" for name in header]
     # Spark reads any field that equals its null marker as null, quoted or not. By default that

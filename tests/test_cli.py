@@ -9,8 +9,8 @@ from cataloom.cli import main
 from cataloom.queries.streams import STREAM_PRODUCT_DEMAND_SQL
 from cataloom.sources.schemas import CATALOG_TABLES
 from cataloom.streaming.deliveries import quality_table
-from cataloom.streaming.requests import demand_table
-from tests.support import assert_matches_sql
+from cataloom.streaming.requests import demand_table, response_table
+from tests.support import assert_matches_sql, at
 
 RECORDS = {
     "assets": "m;4;\nunused;4;\n",
@@ -63,6 +63,29 @@ def test_streams_catch_up_and_stop(spark, rough_location, tmp_path):
     assert_matches_sql(demand, rough_location, STREAM_PRODUCT_DEMAND_SQL)
 
 
+def test_requests_are_answered_from_documents_that_a_stream_keeps(spark, location_of, tmp_path):
+    tables = {
+        "assets": [("m", 4, None)],
+        "links": [("kettle", "m")],
+        "requests": [(1, at(2), "shop.example", "kettle", None, '{"price": 1.50}')],
+    }
+    first = location_of(**tables)
+    second = location_of(
+        **tables,
+        descriptions=[("kettle", "Kettle")],
+        deliveries=[(1, "MARKETING_TEXT/m.xml", at(1), b"<body>Quick</body>")],
+    )
+    folder = str(tmp_path)
+    main(["load", first, folder])
+    main(["refresh", first, folder, folder])
+    main(["follow", first, second, folder, folder])
+    main(["stream-refresh", second, folder, folder])
+    main(["stream-responses", second, folder, "--published", folder])
+    response = json.loads(response_table(spark, folder).read().first().response)
+    assert response["ccs-product-name"] == "Kettle"
+    assert (response["ccs-mkt-desc"], response["price"]) == ({"lines": ["Quick"]}, 1.5)
+
+
 def test_mistakes_are_explained(spark, tmp_path):
     with pytest.raises(SystemExit, match="Choose from: .*product_documents"):
         main(["report", "nonsense", str(tmp_path), str(tmp_path)])

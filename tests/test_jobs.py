@@ -230,3 +230,16 @@ def test_compacted_vocabularies_give_the_same_lines(spark, rough_location, tmp_p
     assert compacted.ext_lines.count() == whole.ext_lines.count()
     for decode in (main_spec_rows, ext_spec_rows):
         assert rows_of(decode(compacted)) == rows_of(decode(whole))
+
+
+def test_a_catalog_compacted_in_place_keeps_its_other_tables(spark, location_of):
+    location = location_of(
+        descriptions=[("P", "Kettle")],
+        main_lines=[("P", "a", "b", 1)],
+        main_terms=[("a", "Same"), ("b", "Same"), ("c", "Unused")],
+    )
+    compact_vocabularies(read_catalog(spark, location), location)
+    compacted = read_catalog(spark, location)
+    assert_rows(compacted.main_terms, [("a", "Same")])
+    assert_rows(compacted.main_lines, [("P", "a", "a", 1)])
+    assert_rows(compacted.descriptions, [("P", "Kettle")])

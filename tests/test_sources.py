@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from cataloom import CatalogError, import_catalog, read_catalog, read_database, read_download_folder
 from cataloom.plans.reshape import literal_table
+from cataloom.sources.catalog import stream_table
 from cataloom.sources.delimited import read_delimited, write_delimited
 from cataloom.sources.download_folder import fetch_files
 from cataloom.sources.schemas import CATALOG_TABLES, TableSchema
@@ -33,6 +34,14 @@ def test_a_missing_column_is_named(spark, tmp_path):
         read_catalog(spark, str(tmp_path)).require("descriptions")
 
 
+def test_a_stream_names_a_missing_column_but_may_start_empty(spark, tmp_path):
+    (tmp_path / "pairs.parquet").mkdir()
+    assert stream_table(spark, str(tmp_path), PAIRS).isStreaming
+    write_rows(tmp_path / "pairs.parquet" / "0.parquet", TableSchema("", {"key": "string"}), [])
+    with pytest.raises(CatalogError, match="pairs has no column value"):
+        stream_table(spark, str(tmp_path), PAIRS)
+
+
 def test_catalogs_in_other_formats_and_in_databases(spark, tmp_path):
     rows = literal_table(spark, [("P", "Kettle")], "prodid string, description string")
     rows.write.orc(str(tmp_path / "cds_stdnez.orc"))
@@ -77,6 +86,15 @@ def test_delimited_files_lose_nothing(spark, tmp_path_factory, rows):
     assert_rows(read_delimited(spark, folder, schema), [(*row, None) for row in rows])
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("header", ["id,text", '\N{BYTE ORDER MARK}"ID","Text"'])
+def test_windows_line_ends_stay_out_of_the_last_column(spark, tmp_path, header, multi_line):
+    path = tmp_path / "terms.csv"
+    path.write_bytes(f'{header}\r\n1,plain\r\n2,"quoted"\r\n3,\r\n'.encode())
+    terms = read_delimited(spark, str(path), CATALOG_TABLES["main_terms"], multiLine=multi_line)
+    assert_rows(terms, [("1", "plain", None), ("2", "quoted", None), ("3", None, None)])
+
+
 @pytest.fixture
 def dump(tmp_path):
     """A supplier's dump whose tables are just headers, all in upper case."""
