@@ -31,7 +31,7 @@ from cataloom.operators.documents import product_document, product_documents
 from cataloom.operators.layout import DocumentOptions
 from cataloom.plans.staging import staging_scope
 from cataloom.session import build_session
-from cataloom.sources.catalog import Catalog, read_catalog, read_table, stream_table
+from cataloom.sources.catalog import BATCH_BYTES, Catalog, read_catalog, read_table, stream_table
 from cataloom.sources.download_folder import (
     fetch_files,
     read_download_folder,
@@ -68,7 +68,7 @@ _ARGUMENTS = {
     "--mode": {"choices": ["full", "append", "merge"], "default": "merge"},
     "--published": {"help": "look documents up in this published table instead of building them"},
     "--interval": {"help": "keep running, with a batch this often, as in '1 minute'"},
-    "--batch-bytes": {"type": int, "default": 2**34, "help": "the most input for one batch"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the most input for one batch"},
     "--selling-points": {"action": "store_true", "help": "add the key selling points"},
     "--plain-text": {"action": "store_true", "help": "resolve XML escapes"},
     "--omit-empty": {"action": "store_true", "help": "leave out sections without data"},
@@ -150,12 +150,12 @@ def _deliveries(spark: SparkSession, given: Arguments) -> DataFrame:
 
 def _arriving_files(spark: SparkSession, given: Arguments) -> DataFrame:
     if given.downloads:
-        return stream_download_folder(spark, given.downloads, maxBytesPerTrigger=given.batch_bytes)
-    return stream_table(spark, given.catalog, DELIVERIES, maxBytesPerTrigger=given.batch_bytes)
+        return stream_download_folder(spark, given.downloads, given.batch_bytes)
+    return stream_table(spark, given.catalog, DELIVERIES, given.batch_bytes)
 
 
 def _arriving_requests(spark: SparkSession, given: Arguments) -> DataFrame:
-    return stream_table(spark, given.catalog, REQUESTS, maxBytesPerTrigger=given.batch_bytes)
+    return stream_table(spark, given.catalog, REQUESTS, given.batch_bytes)
 
 
 def _ids(spark: SparkSession, given: Arguments) -> DataFrame | None:

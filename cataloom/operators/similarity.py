@@ -22,6 +22,9 @@ from cataloom.sources.catalog import Catalog
 # Signatures of two lines grow with the square of a prefix, so longer sets sign with single lines.
 _LONGEST_TWO_LINE_SET = 100
 
+# Rows multiply when they are paired, so each side of a task gets only this share of the usual.
+_GRID_SHARE = 0.01
+
 
 def similar_products(catalog: Catalog, threshold: float = 0.8) -> DataFrame:
     """``prodid_a, prodid_b, similarity``: all pairs whose Jaccard similarity reaches ``threshold``.
@@ -50,7 +53,7 @@ def similar_products(catalog: Catalog, threshold: float = 0.8) -> DataFrame:
     pairs = similar_sets.unionByName(equal_sets)
     for side in "ab":
         members = products.selectExpr(f"set_id AS set_{side}", f"prodid AS {side}")
-        pairs = skew_join(members, pairs, f"set_{side}")
+        pairs = _many_to_many(members, stage_if_large(pairs), f"set_{side}")
     return pairs.where("set_a <> set_b OR a < b").selectExpr(
         "least(a, b) AS prodid_a", "greatest(a, b) AS prodid_b", "similarity"
     )
@@ -69,6 +72,11 @@ def identical_products(catalog: Catalog) -> DataFrame:
     return grouped.where("group_size > 1").drop("line_set")
 
 
+def _many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join that cuts a key with many rows on both sides into a grid of small tasks."""
+    return skew_join(left, right, key, lookup_like=right, share=_GRID_SHARE)
+
+
 def _distinct_lines(catalog: Catalog) -> DataFrame:
     """``prodid, line``: the hash of each line with section, name and value, once per product."""
     whole = ext_spec_rows(catalog).dropna()
@@ -102,7 +110,7 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     shorter = _signatures(sets, "a", 2 * threshold / (1 + threshold), limit)
     longer = _signatures(sets, "b", threshold, int(limit / threshold))
     return stage_if_large(
-        skew_join(longer, shorter, "signature")
+        _many_to_many(longer, shorter, "signature")
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
         .where(f"size_a * {threshold.denominator} >= size_b * {threshold.numerator}")
         .selectExpr("set_a", "set_b")

@@ -27,7 +27,7 @@ from cataloom.plans.staging import stage
 # Any key beyond this many has less than a ten-thousandth of the rows, and is treated as usual.
 MAX_HOT_KEYS = 10_000
 
-_SAMPLED_ROWS_PER_SHARD = 200
+_SAMPLED_ROWS_PER_TASK = 200
 
 # What has been found in each table, for as long as its DataFrame is in use.
 _samples: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
@@ -116,6 +116,7 @@ def skew_join(
     how: str = "inner",
     like: DataFrame | None = None,
     lookup_like: DataFrame | None = None,
+    share: float = 1.0,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup``.
 
@@ -123,6 +124,7 @@ def skew_join(
     size check is broadcast. Otherwise the rows of each hot key are dealt out to several shards,
     and only that key's lookup rows are repeated for each. If the lookup of an inner join may have
     hot keys too, name the table to sample as ``lookup_like``, and the same is done in reverse.
+    Where each row gives much output, make shards smaller by naming their ``share`` of a task.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if (is_small(rows) and is_small(lookup)) or will_broadcast(lookup):
@@ -134,10 +136,11 @@ def skew_join(
         return rows.join(wanted, keys, how)
 
     shards = []
-    if hot := hot_keys(rows, keys, like):
+    if hot := hot_keys(rows, keys, like, share):
         rows, lookup = hot.salt(rows, "_shard"), hot.repeat(lookup, "_shard")
         shards.append("_shard")
-    if how == "inner" and lookup_like is not None and (hot := hot_keys(lookup, keys, lookup_like)):
+    two_sided = how == "inner" and lookup_like is not None
+    if two_sided and (hot := hot_keys(lookup, keys, lookup_like, share)):
         rows, lookup = hot.repeat(rows, "_lookup_shard"), hot.salt(lookup, "_lookup_shard")
         shards.append("_lookup_shard")
     return rows.join(lookup, [*keys, *shards], how).drop("_shard", "_lookup_shard")
@@ -145,15 +148,15 @@ def skew_join(
 
 def _sample(rows: DataFrame, columns: list[str], share: float) -> HotKeys | None:
     spark = rows.sparkSession
-    rows_per_shard = setting(spark, HOT_KEY_SETTING)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SHARD / rows_per_shard)
-    sampled_per_shard = rows_per_shard * fraction
+    rows_per_task = setting(spark, HOT_KEY_SETTING)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
+    sampled_per_shard = max(2, rows_per_task * share * fraction)
     counts = (
         rows.select(*columns)
         .sample(fraction, seed=0)
         .groupBy(F.xxhash64(*columns))
         .count()
-        .where(F.col("count") > share * sampled_per_shard)
+        .where(F.col("count") > sampled_per_shard)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )

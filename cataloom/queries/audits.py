@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cataloom.operators import audits
+from cataloom.operators import asset_audits, key_audits
 from cataloom.operators.images import image_renditions
 from cataloom.queries.content import SHOWN_TEXT_SQL, XML_NODES_SQL
 from cataloom.queries.images import ATTRIBUTE_VALUES_SQL, IMAGE_RENDITIONS_SQL
@@ -18,7 +18,7 @@ _PRODUCT_COUNT = """(
 
 def catalog_scan(spark: SparkSession, location: str) -> DataFrame:
     """Control totals of every column of the ten tables, read with their declared schemas."""
-    return audits.control_totals(read_catalog(spark, location))
+    return key_audits.control_totals(read_catalog(spark, location))
 
 
 CATALOG_SCAN_SQL = " UNION ALL ".join(
@@ -35,7 +35,7 @@ CATALOG_SCAN_SQL = " UNION ALL ".join(
 
 def catalog_integrity_audit(spark: SparkSession, location: str) -> DataFrame:
     """The rows that documents lose or multiply through null, unknown or repeated ids."""
-    return audits.integrity_audit(read_catalog(spark, location))
+    return key_audits.integrity_audit(read_catalog(spark, location))
 
 
 CATALOG_INTEGRITY_AUDIT_SQL = " UNION ALL ".join(
@@ -61,7 +61,7 @@ CATALOG_INTEGRITY_AUDIT_SQL = " UNION ALL ".join(
 
 def catalog_repeated_keys(spark: SparkSession, location: str) -> DataFrame:
     """The keys that occur more than once, telling plain copies from conflicts."""
-    return audits.repeated_keys(read_catalog(spark, location))
+    return key_audits.repeated_keys(read_catalog(spark, location))
 
 
 CATALOG_REPEATED_KEYS_SQL = " UNION ALL ".join(
@@ -85,7 +85,7 @@ CATALOG_REPEATED_KEYS_SQL = " UNION ALL ".join(
 
 def near_miss_ids(spark: SparkSession, location: str) -> DataFrame:
     """The product and asset ids that are probably others, written in another case or padded."""
-    return audits.near_miss_ids(read_catalog(spark, location))
+    return key_audits.near_miss_ids(read_catalog(spark, location))
 
 
 NEAR_MISS_IDS_SQL = r"""
@@ -111,7 +111,7 @@ HAVING likely_id <> used.id AND (used.kind = 'product' OR NOT bool_or(other.id =
 
 def change_impact(spark: SparkSession, location: str) -> DataFrame:
     """How many products depend on each shared asset or term, to know before editing it."""
-    return audits.change_impact(read_catalog(spark, location))
+    return key_audits.change_impact(read_catalog(spark, location))
 
 
 CHANGE_IMPACT_SQL = """
@@ -127,7 +127,7 @@ FROM (
 def content_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Registry, download folder and store side by side: what to fetch, load or clean up."""
     deliveries = read_table(spark, location, DELIVERIES)
-    return audits.content_reconciliation(read_catalog(spark, location), deliveries)
+    return asset_audits.content_reconciliation(read_catalog(spark, location), deliveries)
 
 
 CONTENT_RECONCILIATION_SQL = rf"""
@@ -148,7 +148,7 @@ SELECT *, {_PRODUCT_COUNT} FROM (
 
 def image_attribute_faults(spark: SparkSession, location: str) -> DataFrame:
     """The image assets whose attributes make them vanish, show nulls or appear twice."""
-    return audits.image_attribute_faults(read_catalog(spark, location))
+    return asset_audits.image_attribute_faults(read_catalog(spark, location))
 
 
 IMAGE_ATTRIBUTE_FAULTS_SQL = f"""
@@ -171,7 +171,7 @@ SELECT *, {_PRODUCT_COUNT} FROM (
 
 def missing_thumbnails(spark: SparkSession, location: str) -> DataFrame:
     """The thumbnails that must be made before a picture can appear in its gallery."""
-    return audits.missing_thumbnails(image_renditions(read_catalog(spark, location)))
+    return asset_audits.missing_thumbnails(image_renditions(read_catalog(spark, location)))
 
 
 MISSING_THUMBNAILS_SQL = f"""
@@ -188,7 +188,7 @@ FROM (
 
 def unparsable_content(spark: SparkSession, location: str) -> DataFrame:
     """The stored documents that give no text because they are null or not well-formed."""
-    return audits.unparsable_content(read_catalog(spark, location))
+    return asset_audits.unparsable_content(read_catalog(spark, location))
 
 
 UNPARSABLE_CONTENT_SQL = f"""
@@ -201,7 +201,7 @@ WHERE mediatypeid IN (4, 5, 10, 14)
 
 def feature_pairing_audit(spark: SparkSession, location: str) -> DataFrame:
     """The feature documents in which pairing by position can put a name beside the wrong text."""
-    return audits.feature_pairing_audit(read_catalog(spark, location))
+    return asset_audits.feature_pairing_audit(read_catalog(spark, location))
 
 
 FEATURE_PAIRING_AUDIT_SQL = f"""
@@ -225,7 +225,7 @@ SELECT *, {_PRODUCT_COUNT} FROM (
 
 def xml_lost_text(spark: SparkSession, location: str) -> DataFrame:
     """The stored documents whose markup hides text from product documents."""
-    return audits.lost_text(read_catalog(spark, location))
+    return asset_audits.lost_text(read_catalog(spark, location))
 
 
 XML_LOST_TEXT_SQL = rf"""

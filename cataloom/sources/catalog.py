@@ -15,6 +15,9 @@ from cataloom.sources.versions import VersionedFolder
 # The tables that name products. There is no product table: a product is an id in any of these.
 PRODUCT_TABLES = ("links", "descriptions", "main_lines", "ext_lines")
 
+# A stream works off a backlog in batches of about this size, saving its progress after each.
+BATCH_BYTES = 16 * 1024**3
+
 
 class Catalog:
     """The ten tables of a product catalog, as DataFrames with their declared schemas.
@@ -118,12 +121,9 @@ def read_table(spark: SparkSession, location: str, schema: TableSchema) -> DataF
 
 
 def stream_table(
-    spark: SparkSession, location: str, schema: TableSchema, **options: str | int
+    spark: SparkSession, location: str, schema: TableSchema, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The same table as a stream of its files, present and future.
-
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
-    """
+    """The same table as a stream of its files, present and future."""
     path = _locate(spark, location, schema.name, "parquet")
     try:
         schema.match_columns(spark.read.parquet(path).columns)
@@ -134,7 +134,8 @@ def stream_table(
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the plain path of one file.
         path = f"{filesystem.escape_glob(location)}/{{{schema.name}}}.parquet"
-    return spark.readStream.schema(schema.ddl).options(**options).parquet(path)
+    reader = spark.readStream.schema(schema.ddl).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path)
 
 
 def _locate(spark: SparkSession, location: str, name: str, file_format: str) -> str:

@@ -20,6 +20,7 @@ from cataloom.codes import XML_DIRECTORIES
 from cataloom.plans.reshape import literal_table
 from cataloom.plans.sizing import input_bytes
 from cataloom.sources import filesystem
+from cataloom.sources.catalog import BATCH_BYTES
 from cataloom.sources.schemas import DELIVERIES
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -52,14 +53,13 @@ def read_download_folder(spark: SparkSession, root: str) -> DataFrame:
     return _as_deliveries(files.coalesce(tasks), root)
 
 
-def stream_download_folder(spark: SparkSession, root: str, **options: str | int) -> DataFrame:
-    """The same files as a stream. Spark reads each path once, so it misses later revisions.
-
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
-    """
+def stream_download_folder(
+    spark: SparkSession, root: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The same files as a stream. Spark reads each path once, so it misses later revisions."""
     directories = f"{filesystem.escape_glob(root)}/{{{','.join(XML_DIRECTORIES.values())}}}"
-    files = spark.readStream.load(directories, "binaryFile", _FILE_SCHEMA, **_OPTIONS, **options)
-    return _as_deliveries(files, root)
+    reader = spark.readStream.options(**_OPTIONS, maxBytesPerTrigger=batch_bytes)
+    return _as_deliveries(reader.load(directories, "binaryFile", _FILE_SCHEMA), root)
 
 
 def fetch_files(manifest: DataFrame, root: str) -> DataFrame:

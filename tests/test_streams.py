@@ -42,7 +42,7 @@ def feed(spark, tmp_path):
             write_rows(path, schema, rows[part::3])
 
         def catch_up():
-            stream = stream_table(spark, str(tmp_path), schema, maxFilesPerTrigger=1)
+            stream = stream_table(spark, str(tmp_path), schema, batch_bytes=1)
             start(stream).awaitTermination()
 
         arrive(0)
