@@ -11,7 +11,7 @@ from cataloom.functions.json_text import enclose_members
 from cataloom.functions.scalars import byte_slice
 from cataloom.jobs.content_store import ContentStore
 from cataloom.operators.changes import changed_products
-from cataloom.operators.content import TEXT_TABLES, per_product, product_texts
+from cataloom.operators.content import per_product, product_texts
 from cataloom.operators.documents import product_sections
 from cataloom.operators.layout import (
     PICTURE_MEMBERS,
@@ -22,8 +22,9 @@ from cataloom.operators.layout import (
     document_members,
     member_text,
 )
-from cataloom.operators.selection import Selection, products_using
-from cataloom.plans.staging import stage, staging_scope
+from cataloom.operators.selection import products_using
+from cataloom.plans.skew import skew_join
+from cataloom.plans.staging import stage, stage_if_large, staging_scope
 from cataloom.sources.catalog import Catalog
 from cataloom.sources.schemas import TableSchema
 from cataloom.sources.tables import Table
@@ -102,12 +103,11 @@ class PublishedDocuments:
             self.rebuild(catalog, store)
             return
         with staging_scope(self.spark):
-            content = store.table.read()
-            touched = stage(products_using(catalog, changed).distinct())
-            chosen = Selection(self.spark, touched).apply(
-                catalog.replace(content=content), TEXT_TABLES
-            )
-            parts = self._with_new_text(self.table.read().join(touched, "prodid"), chosen)
+            touched = stage(products_using(catalog, changed.distinct()).distinct())
+            links = stage_if_large(skew_join(catalog.links, touched, "prodid", "left_semi"))
+            content = stage_if_large(store.table.read(links.select("contentguid").distinct()))
+            chosen = catalog.replace(links=links, content=content)
+            parts = self._with_new_text(self.table.read(touched), chosen)
             self.table.upsert(_table_rows(parts, chosen, content), label)
 
     def _label(self, store: ContentStore) -> str:

@@ -63,20 +63,19 @@ class Selection:
         it is. For a large share that would cost more than it saves.
         """
         catalog.require(*tables)
-        links = stage_if_large(self.rows_of(catalog.links))
+        links = stage_if_large(self._wanted(catalog.links))
         others = [table for table in PRODUCT_TABLES if table in tables and table != "links"]
-        kept = {table: self.rows_of(catalog[table]) for table in others}
+        kept = {table: self._wanted(catalog[table]) for table in others}
 
         few = self._listed is not None or input_bytes(links) < _FEW * input_bytes(catalog.links)
         if few:
             of_assets = [table for table in ASSET_TABLES if table in tables]
             kept |= {table: _linked_rows(catalog[table], links) for table in of_assets}
         if few or not will_broadcast(self.ids):
-            kept = _staged(catalog.spark, kept)
+            kept = dict(zip(kept, map_concurrently(catalog.spark, stage_if_large, kept.values())))
         return catalog.replace(links=links, **kept)
 
-    def rows_of(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose ``prodid`` is wanted."""
+    def _wanted(self, rows: DataFrame) -> DataFrame:
         if self._listed is None:
             return skew_join(rows, self.ids, "prodid", "left_semi", like=rows)
         return rows.where(F.col("prodid").isin(self._listed))
@@ -84,24 +83,19 @@ class Selection:
 
 def select_products(catalog: Catalog, ids: ProductIds) -> Catalog:
     """A self-contained catalog of the given products, with only the assets and terms they use."""
-    spark, wanted = catalog.require().spark, Selection(catalog.spark, ids)
-    kept = _staged(spark, {table: wanted.rows_of(catalog[table]) for table in PRODUCT_TABLES})
-    linked = {table: _linked_rows(catalog[table], kept["links"]) for table in ASSET_TABLES}
-    kept |= linked | {"attributes": stage_if_large(linked["attributes"])}
+    chosen = Selection(catalog.spark, ids).apply(catalog.require(), PRODUCT_TABLES)
+    kept = {table: _linked_rows(catalog[table], chosen.links) for table in ASSET_TABLES}
+    kept["attributes"] = stage_if_large(kept["attributes"])
     used_ids = {
         "attribute_values": kept["attributes"].select("metavalueid").distinct(),
-        "main_terms": used_term_ids(kept["main_lines"], MAIN_ROLES),
-        "ext_terms": used_term_ids(kept["ext_lines"], EXT_ROLES),
+        "main_terms": used_term_ids(chosen.main_lines, MAIN_ROLES),
+        "ext_terms": used_term_ids(chosen.ext_lines, EXT_ROLES),
     }
     for table, used in used_ids.items():
         kept[table] = skew_join(catalog[table], used, used.columns, "left_semi")
-    return catalog.replace(**kept)
+    return chosen.replace(**kept)
 
 
 def _linked_rows(rows: DataFrame, links: DataFrame) -> DataFrame:
     linked = links.select("contentguid").distinct()
     return skew_join(rows, linked, "contentguid", "left_semi", like=rows)
-
-
-def _staged(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return dict(zip(tables, map_concurrently(spark, stage_if_large, tables.values())))

@@ -61,14 +61,22 @@ class Table:
         """The label of the newest write that has one."""
         return next((version.label for version in self.versions.finished() if version.label), None)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not affect the returned DataFrame."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now; later writes do not affect the returned DataFrame.
+
+        With ``keys``, only the rows that have one of them. They are picked before changes are
+        applied, so looking up a few never shuffles the table.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, self.key, "left_semi")
+
         live = self._live()
         retiring = [version for version in live if version.kind in _RETIRING_KINDS]
         if not retiring:
-            return self._rows(live).select(*self.schema.columns)
-        rows = self._rows(live, _VERSION_OF_FILE.format("_written"))
-        retired = self._keys(retiring).selectExpr("*", _VERSION_OF_FILE.format("_retired"))
+            return wanted(self._rows(live)).select(*self.schema.columns)
+        rows = wanted(self._rows(live, _VERSION_OF_FILE.format("_written")))
+        retired = wanted(self._keys(retiring).selectExpr("*", _VERSION_OF_FILE.format("_retired")))
         same_key = [rows[column] == retired[column] for column in self.key]
         current = rows.join(retired, [*same_key, F.expr("_written < _retired")], "left_anti")
         return current.select(*self.schema.columns)

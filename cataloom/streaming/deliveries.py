@@ -10,7 +10,6 @@ from cataloom.functions.scalars import utc_date
 from cataloom.jobs.content_store import ContentStore
 from cataloom.jobs.published_documents import PublishedDocuments
 from cataloom.operators.deliveries import content_manifest, judge_deliveries
-from cataloom.plans.skew import skew_join
 from cataloom.plans.staging import stage, stage_if_large
 from cataloom.sources.catalog import Catalog
 from cataloom.sources.schemas import TableSchema
@@ -108,6 +107,7 @@ def _store_batch(
         .withColumn("place", F.row_number().over(best_first))
         .where("place = 1")
     )
-    held = store.table.read().selectExpr("contentguid", f"{precedence} AS held")
-    compared = skew_join(offers, held, "contentguid", "left", like=judged)
-    store.table.upsert(compared.where("held IS NULL OR offered > held"), label)
+    stored = store.table.read(judged.select("contentguid").distinct())
+    held = stored.selectExpr("contentguid", f"{precedence} AS held")
+    winners = offers.join(held, "contentguid", "left").where("held IS NULL OR offered > held")
+    store.table.upsert(winners, label)

@@ -69,7 +69,7 @@ def start_responses(
         if isinstance(source, Catalog):
             documents = product_documents(source, calls, options).where("known")
         else:
-            documents = source.read()
+            documents = source.read(calls.select("prodid").distinct())
         responses.append(answer_requests(calls, documents, options), label)
 
     return start_batches(requests, write_batch, f"{folder}/response_progress", interval)

@@ -1,11 +1,12 @@
 """Every query whose result is also stated in SQL must give exactly the rows of that SQL."""
 
 import inspect
+import re
 
 import pytest
 
 from cataloom.cli import named_queries
-from tests.support import assert_matches_sql, session_settings
+from tests.support import assert_matches_sql, physical_plan, session_settings
 
 QUERIES = named_queries()
 SQL = {
@@ -14,6 +15,8 @@ SQL = {
     if (text := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
+UNSCALABLE_STEP = re.compile("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython")
+
 # Between them, these take every plan that only a large or skewed catalog takes.
 SIZE_DEPENDENT = [
     "catalog_repeated_keys",
@@ -52,7 +55,9 @@ ON_SAMPLE_CATALOG = [
 
 @pytest.mark.parametrize("name", SQL)
 def test_on_a_rough_catalog(spark, rough_location, name):
-    assert_matches_sql(QUERIES[name](spark, rough_location), rough_location, SQL[name])
+    result = QUERIES[name](spark, rough_location)
+    assert_matches_sql(result, rough_location, SQL[name])
+    assert not UNSCALABLE_STEP.search(physical_plan(result))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

@@ -148,6 +148,7 @@ def test_a_table_applies_its_changes_in_order(spark, table):
     table.upsert(pairs(spark))
     assert_rows(table.read(), [("a", 2), ("c", None), ("d", 3)])
     assert_rows(first_rows, [("a", 1), ("b", 1), ("c", None)])
+    assert_rows(table.read(pairs(spark, a=0, b=0, z=0).select("key")), [("a", 2)])
 
     table.compact()
     assert_rows(table.read(), [("a", 2), ("c", None), ("d", 3)])
