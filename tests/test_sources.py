@@ -70,6 +70,7 @@ def test_a_download_folder_is_read_byte_for_byte(spark, tmp_path):
     assert_rows(files.select("path", "file_bytes"), wanted.items())
     assert read_download_folder(spark, str(tmp_path / "nothing")).isEmpty()
 
+    # These ids are made up for the test; one tries to lead out of the folder.
     (tmp_path / "outside.xml").write_bytes(b"<a/>")
     odd_names = ["missing", "../../outside", "nul\0", "é" * 200]
     paths = [*wanted, *(f"MARKETING_TEXT/{name}.xml" for name in ["empty", *odd_names]), None]
