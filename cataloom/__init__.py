@@ -1,5 +1,6 @@
 """Cataloom weaves a supplier's normalized product catalog into one JSON document per product."""
 
+from cataloom.functions.json_text import register_json_functions
 from cataloom.jobs.catalog_import import import_catalog
 from cataloom.jobs.content_store import ContentStore
 from cataloom.jobs.export import export_documents, read_export
@@ -34,5 +35,6 @@ __all__ = [
     "read_database",
     "read_download_folder",
     "read_export",
+    "register_json_functions",
     "register_sql",
 ]

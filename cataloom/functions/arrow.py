@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 
-def map_values(
-    function: Callable[..., Any], column: Column | str, result_type: pa.DataType, *fixed: Any
-) -> Column:
-    """Compute ``function(value, *fixed)`` once for each distinct value in a batch; null stays null.
+def column_function(
+    function: Callable[..., Any], result_type: pa.DataType, *fixed: Any
+) -> Callable[[Column | str], Column]:
+    """A UDF that calls ``function(value, *fixed)`` once per distinct non-null value of a batch.
 
     The function travels inside the plan, so executors need not have this package installed.
     The call is marked nondeterministic only to keep the optimizer from copying it into
@@ -28,4 +28,4 @@ def map_values(
         return pa.array(results, result_type).take(coded.indices)
 
     apply.__name__ = function.__name__.lstrip("_")
-    return F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()(column)
+    return F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()

@@ -13,10 +13,10 @@ from collections.abc import Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cataloom.functions.arrow import map_values
+from cataloom.functions.arrow import column_function
 from cataloom.functions.scalars import byte_slice
 
 _MEMBERS = pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())]))
@@ -92,7 +92,23 @@ def object_members(text: Column | str) -> Column:
     result is null unless the text is one strictly valid JSON object. Spark's own JSON functions
     forgive single quotes and trailing text and rewrite values, so this uses Python's decoder.
     """
-    return map_values(_object_members, text, _MEMBERS, _StrictDecoder())
+    return column_function(_object_members, _MEMBERS, _StrictDecoder())(text)
+
+
+def register_json_functions(spark: SparkSession) -> None:
+    """Offer ``json_members(object)`` and ``json_merge(first, second)`` to SQL.
+
+    The first is :func:`object_members`. The second appends one object's members to another's,
+    taking null as ``{}``, and is null if there are none or if an input is no object.
+    """
+    spark.udf.register("json_members", column_function(_object_members, _MEMBERS, _StrictDecoder()))
+    spark.sql(
+        """CREATE OR REPLACE TEMPORARY FUNCTION json_merge(a STRING, b STRING) RETURNS STRING
+        RETURN nullif('{' || array_join(transform(
+            json_members(coalesce(a, '{}')) || json_members(coalesce(b, '{}')),
+            member -> btrim(to_json(array(member.key)), '[]') || ':' || member.value
+        ), ',') || '}', '{}')"""
+    )
 
 
 def member_texts(members: Column | str) -> Column:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cataloom.functions.arrow import map_values
+from cataloom.functions.arrow import column_function
 
 # The characters that stay escaped in published text, with their escapes. The ampersand is first
 # because the other escapes contain it.
@@ -26,7 +26,7 @@ _NODES = pa.list_(pa.struct([("depth", pa.int8()), ("text", pa.string())]))
 
 def is_well_formed(data: Column | str) -> Column:
     """Whether the bytes are one well-formed XML 1.0 document in UTF-8, without a DOCTYPE."""
-    return map_values(_well_formed, data, pa.bool_())
+    return column_function(_well_formed, pa.bool_())(data)
 
 
 def xml_nodes(content: Column | str, path: str) -> Column:
@@ -38,7 +38,7 @@ def xml_nodes(content: Column | str, path: str) -> Column:
     not. The result is null for content that :func:`is_well_formed` would refuse.
     """
     steps = {(depth, name): depth + 1 for depth, name in enumerate(path.split("/")[1:])}
-    return map_values(_xml_nodes, F.call_function("binary", content), _NODES, steps)
+    return column_function(_xml_nodes, _NODES, steps)(F.call_function("binary", content))
 
 
 def xml_escape(text: Column | str) -> Column:

@@ -62,9 +62,22 @@ def ext_spec(catalog: Catalog) -> DataFrame:
     return gather([EXT_SPEC.entries(ext_spec_rows(catalog))], [EXT_SPEC])
 
 
+def named_main_rows(catalog: Catalog, *names: str) -> DataFrame:
+    """The rows of :func:`main_spec_rows` that have one of ``names``.
+
+    Decoding through a large vocabulary takes several passes, so other lines are dropped first.
+    """
+    terms = catalog.require("main_lines", "main_terms").main_terms
+    if not will_broadcast(terms):
+        ids = stage(terms.where(F.col("text").isin(*names)).selectExpr("id AS hdrid").distinct())
+        lines = skew_join(catalog.main_lines, ids, "hdrid", "left_semi")
+        catalog = catalog.replace(main_lines=stage(lines))
+    return main_spec_rows(catalog).where(F.col("name").isin(*names))
+
+
 def product_categories(catalog: Catalog) -> DataFrame:
     """``prodid, category`` for the products that state one; of several, the smallest."""
-    stated = main_spec_rows(catalog).where(f"name = '{CATEGORY_NAME}' AND lines IS NOT NULL")
+    stated = named_main_rows(catalog, CATEGORY_NAME).where("lines IS NOT NULL")
     return stated.groupBy("prodid").agg(F.expr("min(lines) AS category"))
 
 

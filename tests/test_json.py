@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
+from cataloom import register_json_functions
 from cataloom.functions.ordering import Order
 from cataloom.operators.json_tables import json_from_members, json_members, json_merge
 from cataloom.plans.reshape import literal_table
@@ -72,6 +73,14 @@ def test_merges(spark):
     assert "Exchange" not in physical_plan(merged)
 
 
+def test_merges_from_sql(spark):
+    register_json_functions(spark)
+    cases = [*MERGES, ('{"a":1}', "[1]", None)]
+    inputs = literal_table(spark, [case[:2] for case in cases], "a string, b string")
+    assert_rows(inputs.selectExpr("*", "json_merge(a, b)"), cases)
+    assert_rows(spark.sql("""SELECT inline(json_members('{"a": 1.50}'))"""), [("a", "1.50")])
+
+
 def test_anything_but_an_object_is_rejected(spark):
     inputs = literal_table(spark, [('{"a":1}', text) for text in NOT_OBJECTS], "a string, b string")
     merged = json_merge(inputs, ["a", "b"]).drop("a")
