@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.operators.images import image_assets
+from cataloom.plans.graphs import connected_components
 from cataloom.plans.skew import skew_join
 from cataloom.plans.staging import stage, stage_if_large
 from cataloom.sources.catalog import Catalog
@@ -45,39 +44,3 @@ def product_families(
         F.expr("min(prodid) AS family_id"), F.expr("count(*) AS family_size")
     )
     return skew_join(members, families, "component").drop("component")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for the nodes that the edges ``a, b`` tie to some other node.
-
-    A component is named after one of its nodes. In each pass, every node merges into whichever of
-    itself and its neighbors has the lowest hash, and the edges between merged nodes form the next
-    graph. A new hash for each pass shrinks any graph, a long chain too, by a constant share, so
-    the number of passes is logarithmic and their total work is linear.
-    """
-    merges = []
-    for seed in count():
-        undirected = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = stage(undirected.distinct())
-        if edges.isEmpty():
-            break
-        lower = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS offer"
-        merged = stage_if_large(
-            edges.selectExpr("explode(array(a, b)) AS node", lower)
-            .groupBy("node")
-            .agg(F.expr(f"min(struct(xxhash64({seed}, offer), offer)).offer AS component"))
-        )
-        merges.append(merged)
-        edges = _relabel(_relabel(edges, "a", merged), "b", merged)
-
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    for merged in reversed(merges):
-        components = _relabel(merged, "component", components)
-    return components
-
-
-def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by what they were merged into, if anything."""
-    labels = merged.selectExpr(f"node AS {column}", "component AS label")
-    relabelled = skew_join(rows, labels, column, "left")
-    return relabelled.withColumn(column, F.coalesce("label", column)).drop("label")

@@ -6,29 +6,41 @@ size. The shared folder is the one named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.plans.sizing import is_small
 from cataloom.sources import filesystem
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without the setting."""
+    """The folder that all executors can reach.
+
+    Only a local session may go without the setting. It gets a temporary folder, which is removed
+    when Python exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cataloom-"))
+    temporary = tempfile.mkdtemp(prefix="cataloom-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -37,14 +49,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder, and return that table."""
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path for intermediate files, which the enclosing :func:`staging_scope` removes."""
     folder = new_folder(spark, "staged")
     if (staged := _staged_in_scope.get()) is not None:
         staged.append(folder)
+    return folder
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a table in the shared folder, and return that table."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folders[table] = folder
+    return table
 
 
 def stage_if_large(rows: DataFrame) -> DataFrame:
@@ -52,6 +72,27 @@ def stage_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else stage(rows)
 
 
+def stage_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Stage ``rows`` so that any number of later groupings by ``key`` need no shuffle."""
+    spark = rows.sparkSession
+    folder, name = scratch_folder(spark), f"staged_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=folder, compression="zstd")
+    table = spark.table(name).select(*rows.columns)
+    # The plan above already knows the files and their layout, and they outlive the catalog entry.
+    spark.sql(f"DROP TABLE {name}")
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove staged tables that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            _remove(table.sparkSession, folder)
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that were staged inside the block when it ends.
@@ -66,5 +107,23 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _staged_in_scope.reset(token)
         for folder in staged:
-            system, path = filesystem.resolve(spark, folder)
-            system.delete(path, True)
+            _remove(spark, folder)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as the action ends.
+
+    A chain of staged steps then needs the local disk of its largest step, not of all steps.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _remove(spark: SparkSession, staged_folder: str) -> None:
+    system, path = filesystem.resolve(spark, staged_folder)
+    system.delete(path, True)
