@@ -1,8 +1,9 @@
 """A one-layer causal self-attention model, small enough to read a whole corpus on CPUs.
 
-Each position attends to itself and those before it. What it gathers picks a mixture of latent
-states, and each state has its own distribution over symbols. That is an exact distribution over the
-next symbol, at the price of a softmax over a few states and not over the vocabulary.
+Each position attends to itself and those before it, by their content and by a learned bias for each
+distance. What it gathers picks a mixture of latent states, and each state has its own distribution
+over symbols. That is an exact distribution over the next symbol, at the price of a softmax over a
+few states and not over the vocabulary.
 
 A window is ``CONTEXT + 1`` symbols, of which the last ``STRIDE`` are predicted. The windows of a
 text overlap so that each symbol is predicted once, after more than ``CONTEXT - STRIDE`` others.
@@ -20,11 +21,13 @@ from cataloom.llm.arrays import ranges
 CONTEXT = 16
 STRIDE = 12
 WIDTH = 8
-STATES = 8
+STATES = 12
 
 Weights = dict[str, np.ndarray]
 
-_VISIBLE = np.tri(STRIDE, CONTEXT, CONTEXT - STRIDE, np.float32)
+# How far each predicting position lies after each position of its window; negative for the future.
+_DISTANCES = np.arange(CONTEXT - STRIDE, CONTEXT)[:, None] - np.arange(CONTEXT)
+_VISIBLE = _DISTANCES >= 0
 _WINDOWS_PER_BATCH = 384
 
 
@@ -71,9 +74,9 @@ def initial_weights(symbol_counts: np.ndarray, seed: int) -> Weights:
     symbols = len(symbol_counts)
     weights = {
         "embedding": random.normal(0, 0.3, (symbols, WIDTH)),
-        "position": random.normal(0, 0.3, (CONTEXT, WIDTH)),
+        "distance": -0.5 * np.abs(np.arange(CONTEXT) - 1),
         "query": random.normal(0, 0.1, (WIDTH, WIDTH)),
-        "value": random.normal(0, 0.3, (STATES, WIDTH)),
+        "value": random.normal(0, 1, (STATES, WIDTH)),
         "residual": random.normal(0, 0.3, (STATES, WIDTH)),
         "emission": random.normal(np.log(symbol_counts), 0.5, (STATES, symbols)),
     }
@@ -112,7 +115,7 @@ def gradients(weights: Weights, batch: Windows) -> Weights:
     credit = _totals(batch.symbols[:, -STRIDE:], posterior, symbols)
     return {
         "embedding": _totals(batch.symbols[:, :-1], by_input.reshape(-1, WIDTH).T, symbols).T,
-        "position": by_input.sum(axis=0),
+        "distance": np.bincount(_DISTANCES[_VISIBLE], by_score.sum(axis=0)[_VISIBLE]),
         "query": seen.latest.T @ by_query,
         "value": by_logit @ seen.gathered.reshape(-1, WIDTH),
         "residual": by_logit @ seen.latest,
@@ -142,11 +145,11 @@ class Adam:
 
 def _forward(weights: Weights, emitted: np.ndarray, symbols: np.ndarray) -> _Activations:
     # With one head, the key projection folds into "query" and the output projection into "value".
-    inputs = weights["embedding"].take(symbols[:, :-1], axis=0) + weights["position"]
+    inputs = weights["embedding"].take(symbols[:, :-1], axis=0)
     latest = inputs[:, -STRIDE:].reshape(-1, WIDTH)
     queries = (latest @ weights["query"]).reshape(-1, STRIDE, WIDTH)
     attention = _exponentiate(queries @ inputs.mT)
-    attention *= _VISIBLE
+    attention *= _exponentiate(weights["distance"][_DISTANCES]) * _VISIBLE
     attention *= 1 / _row_sums(attention)
     gathered = attention @ inputs
     logits = weights["residual"] @ latest.T + weights["value"] @ gathered.reshape(-1, WIDTH).T

@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,10 @@ _MAX_BROADCAST_WORD_BYTES = 48
 # divide its probability in proportion to their counts.
 _SYMBOLS = 2048
 
-# Each phase's share of the documents, in 64ths, and its learning rate. The first ones are short,
-# because weights that have not yet settled on the same features average badly.
-_PHASES = ((1, 0.05), (5, 0.03), (58, 0.01))
+# Each phase's share of the documents, in 64ths. The first ones are short, because weights that have
+# not yet settled on the same features average badly.
+_PHASES = (1, 5, 58)
+_LEARNING_RATE = 0.03
 
 _PARTIAL_SCORES = """doc_id long, n_tokens long, n_known long, log_counts double, score double,
     other_words array<string>"""
@@ -143,11 +145,10 @@ def train_language_model(
     frequent_words = broadcast(_frequent_words(word_counts, max_broadcast_words))
     speller = _Speller(vocabulary, frequent_words, broadcast(symbol_of))
     weights = attention.initial_weights(symbol_counts, seed)
-    lots = bounds_of([share for share, _ in _PHASES]).tolist()
-    lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(lots[-1]))
-    for first, (share, learning_rate) in zip(lots, _PHASES):
-        phase = texts.where(lot.between(first, first + share - 1)).select("text")
-        weights = _train_phase(phase, speller, weights, learning_rate, seed)
+    lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(sum(_PHASES)))
+    for first, stop in pairwise(bounds_of(_PHASES).tolist()):
+        phase = texts.where(lot.between(first, stop - 1)).select("text")
+        weights = _train_phase(phase, speller, weights, seed)
     return LanguageModel(word_counts, tokens or 0, distinct, weights, log_shares, speller)
 
 
@@ -188,12 +189,12 @@ def _frequent_words(word_counts: DataFrame, limit: int) -> pa.Table:
 
 
 def _train_phase(
-    texts: DataFrame, speller: _Speller, weights: attention.Weights, learning_rate: float, seed: int
+    texts: DataFrame, speller: _Speller, weights: attention.Weights, seed: int
 ) -> attention.Weights:
     """The mean of the weights that the tasks reach, each counting by the subwords it has read."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        adam, random, read = attention.Adam(weights, learning_rate), np.random.default_rng(seed), 0
+        adam, random, read = attention.Adam(weights, _LEARNING_RATE), np.random.default_rng(seed), 0
         for batch in small_batches(batches):
             ids, bounds, _ = speller.read(ended_words(batch["text"]))
             read += len(ids)
