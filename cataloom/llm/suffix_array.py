@@ -193,7 +193,8 @@ def _maximal_repeats(
         # that many bytes to the left, so that their next byte there is diverse.
         reaching = (suffix for suffix in members if len(suffix.before) + right >= min_length)
         leftward = sorted(reaching, key=lambda suffix: suffix.before[::-1])
-        for left, group in _prefix_intervals([suffix.before[::-1] for suffix in leftward], leftward):
+        contexts = [suffix.before[::-1] for suffix in leftward]
+        for left, group in _prefix_intervals(contexts, leftward):
             if left + right < min_length:
                 continue
             # A set that agrees on its next byte to the right is found in a deeper interval.
@@ -265,7 +266,9 @@ def _segment(
         )
 
 
-def _segments(text: bytes, min_length: int, anchor_bytes: int) -> dict[tuple[bytes, int], list[int]]:
+def _segments(
+    text: bytes, min_length: int, anchor_bytes: int
+) -> dict[tuple[bytes, int], list[int]]:
     """Where each (segment, offset of its anchor) starts."""
     starts = defaultdict(list)
     for base in range(0, len(text) - min_length + 1, _STRETCH):

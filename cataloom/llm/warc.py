@@ -1,9 +1,9 @@
 """Writes web pages as WARC archives, and makes archives seekable by their records.
 
 An archive that was compressed as one gzip stream can only be read from its start, by one task.
-:func:`normalise_archives` inflates such a file once, writes each record as a gzip member of its own,
-and puts an index of the members' offsets beside it. Any number of tasks can then share the archive,
-or fetch single records from it.
+:func:`normalise_archives` inflates such a file once, writes each record as its own gzip member, and
+puts an index of the members' offsets beside it. Any number of tasks can then share the archive, or
+fetch single records from it.
 
 Tasks stream the archives through PyArrow's file systems, so they may lie on a shared disk, HDFS, S3
 or GCS, and be of any size.
@@ -25,6 +25,7 @@ from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -278,7 +279,8 @@ def _parse_record(record: bytes) -> dict:
 
 
 def _resolve(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    # PyArrow has its own name for the S3 scheme, and takes only ASCII.
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation))
 
 
 def _open(uri: str) -> BinaryIO:
