@@ -27,6 +27,8 @@ _OPENING = re.compile(r"[ \t\r\n]*\{[ \t\r\n]*")
 _COLON = re.compile(r"[ \t\r\n]*:[ \t\r\n]*")
 _COMMA = re.compile(r"[ \t\r\n]*,[ \t\r\n]*")
 _CLOSING = re.compile(r"[ \t\r\n]*\}[ \t\r\n]*")
+_SPACE = re.compile(r"[ \t\r\n]*")
+_CLOSER_OF = {"{": "}", "[": "]"}
 
 # The type of a JSON value by its first character; any other character starts a number.
 _TYPE_BY_INITIAL = {
@@ -162,10 +164,46 @@ def _object_members(text: str, decoder: json.JSONDecoder) -> list[tuple[bytes, s
             key, end = decoder.raw_decode(text, before_key.end())
             if not (colon := _COLON.match(text, end)):
                 return None
-            _, end = decoder.raw_decode(text, colon.end())
+            end = _value_end(text, colon.end(), decoder)
             # Encoding fails for half of a surrogate pair, which no text column can hold.
             members.append((key.encode(), text[colon.end() : end]))
             before_key = _COMMA.match(text, end)
-    except (ValueError, RecursionError):
+    except ValueError:
         return None
     return members if _CLOSING.fullmatch(text, end) else None
+
+
+def _value_end(text: str, start: int, decoder: json.JSONDecoder) -> int:
+    try:
+        return decoder.raw_decode(text, start)[1]
+    except RecursionError:
+        return _deep_value_end(text, start, decoder)
+
+
+def _deep_value_end(text: str, at: int, decoder: json.JSONDecoder) -> int:
+    """Walk a value of any depth with a stack of its open brackets, decoding only its scalars."""
+    closers: list[str] = []
+    while True:
+        # A value starts here, after its key if it stands in an object.
+        if closers and closers[-1] == "}":
+            if not text.startswith('"', at):
+                raise ValueError("A key is missing")
+            at = _after(_COLON, text, decoder.raw_decode(text, at)[1])
+        if closer := _CLOSER_OF.get(text[at : at + 1]):
+            closers.append(closer)
+            at = _after(_SPACE, text, at + 1)
+            if not text.startswith(closer, at):
+                continue
+        else:
+            at = decoder.raw_decode(text, at)[1]
+        while closers and text.startswith(closers[-1], at := _after(_SPACE, text, at)):
+            at += len(closers.pop())
+        if not closers:
+            return at
+        at = _after(_COMMA, text, at)
+
+
+def _after(punctuation: re.Pattern, text: str, at: int) -> int:
+    if not (found := punctuation.match(text, at)):
+        raise ValueError("Punctuation is missing")
+    return found.end()

@@ -1,7 +1,8 @@
 """Proposes a category for products from their description and extended specification.
 
-The model is multinomial naive Bayes. Training is one counting pass, so it scales to any number
-of products, and the same catalog always gives the same model.
+The model is multinomial naive Bayes, kept as a table of the clues that each category has shown and
+applied by a join. So it takes any number of products, clues and categories, and no clue shares a
+weight with another. Weights are whole millionths, whose sums are the same in any order.
 """
 
 from __future__ import annotations
@@ -9,10 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.operators.specs import (
@@ -22,22 +20,64 @@ from cataloom.operators.specs import (
     standard_description,
 )
 from cataloom.plans.reshape import union_all
-from cataloom.plans.skew import colocate
+from cataloom.plans.sizing import will_broadcast
+from cataloom.plans.skew import colocate, skew_join
 from cataloom.plans.staging import stage
 from cataloom.sources.catalog import Catalog
 from cataloom.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
-# The model is a matrix of categories by hashed clues that every task receives. With very many
-# categories it gets fewer columns, so that it stays within 64 MB.
-_MAX_COLUMNS = 2**15
-_MAX_WEIGHTS = 2**23
-
-# Most columns are empty for a category, so the usual smoothing of 1 would drown small categories.
+# A category lacks most clues, so the usual smoothing of 1 would drown small categories.
 _SMOOTHING = 0.01
 
 
+@dataclass(frozen=True)
+class CategoryModel:
+    """Two tables of logarithms.
+
+    ``categories`` has each ``category``'s ``prior``, and what it scores ``per_clue`` that it has
+    never shown. ``weights`` has what a ``clue`` adds to that for a ``category`` that has shown it.
+    """
+
+    categories: DataFrame
+    weights: DataFrame
+
+    def save(self, folder: str) -> None:
+        """Write the model as the next version of ``folder``."""
+        with VersionedFolder(self.weights.sparkSession, folder).new_version() as path:
+            self.categories.write.parquet(f"{path}/categories")
+            self.weights.write.parquet(f"{path}/weights")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> CategoryModel:
+        """The newest model in ``folder``."""
+        path = VersionedFolder(spark, folder).latest_path()
+        return cls(spark.read.parquet(f"{path}/categories"), spark.read.parquet(f"{path}/weights"))
+
+    def predict(self, clues: DataFrame) -> DataFrame:
+        """``prodid, predicted_category``: the likeliest category that shares a product's clue.
+
+        A product that shares none with any gets the most common category, or null if there is none.
+        """
+        # While the weights fit a broadcast, clues fan out only after their product's one shuffle.
+        grouped = colocate(clues, ["prodid"]) if will_broadcast(self.weights) else clues
+        matches = skew_join(grouped, self.weights, "clue")
+        familiar = skew_join(clues, self.weights.select("clue").distinct(), "clue", "left_semi")
+        evidence = matches.groupBy("prodid", "category").agg(F.expr("sum(weight) AS evidence"))
+        likeliest = (
+            skew_join(evidence, self.categories, "category")
+            .join(familiar.groupBy("prodid").count(), "prodid")
+            .groupBy("prodid")
+            .agg(F.expr("max(struct(prior + count * per_clue + evidence, category)) AS best"))
+        )
+        usual = self.categories.agg(F.expr("max(struct(prior, category)).category")).first()[0]
+        products = clues.select("prodid").distinct().join(likeliest, "prodid", "left")
+        return products.select(
+            "prodid", F.coalesce("best.category", F.lit(usual)).alias("predicted_category")
+        )
+
+
 @dataclass(frozen=True)
 class CategoryReport:
     """``prodid, known_category, predicted_category``, and the accuracy on held-out products."""
@@ -47,46 +87,33 @@ class CategoryReport:
 
 
 def product_clues(catalog: Catalog) -> DataFrame:
-    """``prodid, clues``: the description's words and the attributes that a product fills, hashed.
-
-    Hashing before collecting bounds the set, however many lines a product has.
-    """
+    """``prodid, clue``: 64-bit hashes of a description's words and of the attributes filled."""
     word = r"explode_outer(regexp_extract_all(lower(description), r'[\p{L}\p{M}]+', 0)) AS word"
     words = standard_description(catalog).dropna().selectExpr("prodid", word)
     hashes = [
-        words.selectExpr("prodid", "hash(word) AS clue"),
-        ext_spec_rows(catalog).selectExpr("prodid", "hash(0, head, name) AS clue"),
+        words.selectExpr("prodid", "xxhash64(word) AS clue"),
+        ext_spec_rows(catalog).selectExpr("prodid", "xxhash64(0, head, name) AS clue"),
     ]
-    clues = colocate(union_all(hashes), ["prodid"], like=catalog.ext_lines)
-    return clues.groupBy("prodid").agg(F.expr(f"collect_set(pmod(clue, {_MAX_COLUMNS})) AS clues"))
-
+    return union_all(hashes).distinct()
 
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Fit a model to rows of ``clues`` and ``known_category``; ``None`` if there are no rows."""
-    labels = StringIndexer(
-        inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc"
-    ).fit(examples)
-    categories = list(labels.labelsArray[0])
-    if not categories:
-        return None
-    columns = max(1, min(_MAX_COLUMNS, _MAX_WEIGHTS // len(categories)))
-    vectors = HashingTF(inputCol="clues", outputCol="features", numFeatures=columns, binary=True)
-    bayes = NaiveBayes(smoothing=_SMOOTHING).fit(vectors.transform(labels.transform(examples)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
-    return PipelineModel([vectors, bayes, names])
 
-
-def predict(model: PipelineModel | None, products: DataFrame) -> DataFrame:
-    """Replace the ``clues`` of each row by its ``predicted_category``."""
-    if model is None:
-        return products.selectExpr("* EXCEPT (clues)", "CAST(NULL AS string) AS predicted_category")
-    return model.transform(products).select(*products.columns, "predicted_category").drop("clues")
+def train(clues: DataFrame, examples: DataFrame) -> CategoryModel:
+    """Fit a model to the ``clues`` of the products in ``examples``, of ``prodid, category``."""
+    counts = stage(skew_join(clues, examples, "prodid").groupBy("category", "clue").count())
+    unseen_mass = _SMOOTHING * counts.select("clue").distinct().count()
+    priors = examples.groupBy("category").agg(_millionths(F.count("*")).alias("prior"))
+    categories = (
+        counts.groupBy("category")
+        .agg(_millionths(_SMOOTHING / (F.sum("count") + unseen_mass)).alias("per_clue"))
+        .join(priors, "category")
+    )
+    weight = _millionths(1 + F.col("count") / _SMOOTHING).alias("weight")
+    return CategoryModel(categories, counts.select("clue", "category", weight))
 
 
 def score_catalog(catalog: Catalog, model_folder: str) -> DataFrame:
     """``prodid, predicted_category`` for all products, by the newest model saved in the folder."""
-    model = PipelineModel.load(VersionedFolder(catalog.spark, model_folder).latest_path())
-    return predict(model, product_clues(catalog))
+    return CategoryModel.load(catalog.spark, model_folder).predict(stage(product_clues(catalog)))
 
 
 def propose_categories(
@@ -98,15 +125,21 @@ def propose_categories(
     """
     catalog.require("descriptions", *SPEC_TABLES)
     held_out = F.expr("right(prodid, 1) IN ('0', '5')") if held_out is None else held_out
-    categories = product_categories(catalog).withColumnRenamed("category", "known_category")
-    products = stage(product_clues(catalog).join(categories, "prodid", "left"))
-    teaches = ~held_out & F.isnotnull("known_category")
-
-    model = train(products.where(teaches))
-    if model is not None:
-        with VersionedFolder(catalog.spark, model_folder).new_version() as folder:
-            model.save(folder)
-    predictions = predict(model, products.where(~teaches))
+    clues, categories = stage(product_clues(catalog)), stage(product_categories(catalog))
+    examples = categories.where(~held_out)
+    train(clues, examples).save(model_folder)
+
+    asked = stage(skew_join(clues, examples, "prodid", "left_anti"))
+    predicted = CategoryModel.load(catalog.spark, model_folder).predict(asked)
+    predictions = stage(
+        predicted.join(categories, "prodid", "left").selectExpr(
+            "prodid", "category AS known_category", "predicted_category"
+        )
+    )
     accuracy = predictions.selectExpr("avg(double(known_category = predicted_category))").first()[0]
     log.info("Accuracy on held-out products: %s", accuracy)
     return CategoryReport(predictions, accuracy)
+
+
+def _millionths(ratio: Column) -> Column:
+    return F.round(F.log(ratio) * 1e6).cast("long")

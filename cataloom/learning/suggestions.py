@@ -36,8 +36,8 @@ _SLOT = ["prodid", *ATTRIBUTE]
 _FACET = ["category", *ATTRIBUTE]
 _PROPOSAL = [*_SLOT, "lines", "evidence", "confidence"]
 
-# Values that are quoted in running text are short, such as "Deep Teal" or "1.5 m".
-_PHRASE_WORDS = 3
+# A value is looked for in running text by this many of its first words, which for most is all.
+_LEAD_WORDS = 3
 
 
 def suggest_values(catalog: Catalog, min_coverage: float = 0.8) -> DataFrame:
@@ -99,13 +99,24 @@ def _text_statements(catalog: Catalog, categories: DataFrame, shares: DataFrame)
 
 def _quoted(texts: DataFrame, owner: str, text: str, phrases: DataFrame) -> DataFrame:
     """``owner, phrase`` for each of the ``phrases`` that occurs anywhere in the owner's text."""
+    worded = stage_if_large(texts.select(owner, words(F.lower(text)).alias("words")))
     runs = (
-        stage_if_large(texts.select(owner, words(F.lower(text)).alias("words")))
-        .selectExpr("*", "posexplode_outer(words) AS (start, word)")
-        .selectExpr("*", f"explode(sequence(1, {_PHRASE_WORDS})) AS length")
-        .selectExpr(owner, "array_join(slice(words, start + 1, length), ' ') AS phrase")
+        worded.selectExpr("*", "posexplode_outer(words) AS (start, word)")
+        .selectExpr("*", f"explode(sequence(1, {_LEAD_WORDS})) AS length")
+        .selectExpr(owner, "start", "array_join(slice(words, start + 1, length), ' ') AS lead")
     )
-    return skew_join(runs, phrases, "phrase", "left_semi")
+    leads = phrases.selectExpr(
+        f"substring_index(phrase, ' ', {_LEAD_WORDS}) AS lead", "size(split(phrase, ' ')) AS length"
+    )
+    begun = skew_join(runs, stage(leads.distinct()), "lead")
+    whole = "array_join(slice(words, place.start + 1, place.length), ' ')"
+    candidates = (
+        begun.groupBy(owner)
+        .agg(F.expr("collect_set(struct(start, length)) AS places"))
+        .join(worded, owner)
+        .selectExpr(owner, f"explode(transform(places, place -> {whole})) AS phrase")
+    )
+    return skew_join(stage_if_large(candidates), phrases, "phrase", "left_semi")
 
 
 def _from_statements(statements: DataFrame, known: DataFrame, gaps: DataFrame) -> DataFrame:

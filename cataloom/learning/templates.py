@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +16,9 @@ from cataloom.operators.spec_insights import lines_by_product
 from cataloom.plans.staging import stage
 from cataloom.sources.catalog import Catalog
 
-# The vectors have a column for each of the most common attributes, which bounds the centers' size.
-_MAX_COLUMNS = 2**13
+# Every attribute is counted in one of this many columns, by its hash. That bounds the size of the
+# centers, and nearly keeps the distances between sets, however many attributes the catalog has.
+_COLUMNS = 2**13
 _FINE_CLUSTERS_PER_TEMPLATE = 5
 _PASSES = 3
 _SETS_PER_PARTITION = 20_000
@@ -43,7 +44,7 @@ def template_clusters(catalog: Catalog, templates: int = 20) -> DataFrame:
 
     # K-means samples by position, so a fixed layout of the rows is what makes it repeatable.
     layout = sets.repartition(set_count // _SETS_PER_PARTITION + 2, "attributes")
-    vectors = _vectorizer(sets)
+    vectors = HashingTF(inputCol="attributes", outputCol="features", numFeatures=_COLUMNS)
     examples = vectors.transform(layout.sortWithinPartitions("attributes"))
     fine_clusters = templates * _FINE_CLUSTERS_PER_TEMPLATE
     kmeans = KMeans(k=fine_clusters, maxIter=_PASSES, weightCol="weight", solver="row", seed=0)
@@ -59,19 +60,6 @@ def template_clusters(catalog: Catalog, templates: int = 20) -> DataFrame:
     )
 
 
-def _vectorizer(sets: DataFrame) -> CountVectorizerModel:
-    """Chooses the columns; unlike ``CountVectorizer``, it breaks ties the same way every time."""
-    common = (
-        sets.selectExpr("explode(attributes) AS attribute", "weight")
-        .groupBy("attribute")
-        .agg(F.expr("sum(weight) AS products"))
-        .orderBy(F.desc("products"), "attribute")
-        .take(_MAX_COLUMNS)
-    )
-    columns = [row.attribute for row in common]
-    return CountVectorizerModel.from_vocabulary(columns, "attributes", "features")
-
-
 def _merge_centers(centers: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarray:
     """The group of each center, after always merging the two that add the least squared error."""
     weights = np.maximum(weights, 1e-9)

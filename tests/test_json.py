@@ -121,3 +121,17 @@ def test_merging_is_associative(spark, objects):
         return rows_of(json_merge(inner, second).drop("inner"))
 
     assert in_two_steps(["a", "b"], ["inner", "c"]) == in_two_steps(["b", "c"], ["a", "inner"])
+
+
+def test_depth_never_decides_whether_an_object_is_valid(spark):
+    def nested(core):
+        return '{"a" : [ 1, ' * 25_000 + core + ' ] , "b":{}}' * 25_000
+
+    valid = ['"]}"', "[ ]", '{"k":[true,null,-1.5e3]}']
+    invalid = ["", "[1,]", "[1}", '{"k":1,}', '{"k" 1}', "{1:2}", "NaN", "1 2", "["]
+    rows = [(core, nested(core), '{"z":0}') for core in valid + invalid]
+    merged = json_merge(literal_table(spark, rows, "core string, a string, b string"), ["a", "b"])
+    assert {row.core: row.merged for row in merged.where("NOT rejected").collect()} == {
+        core: '{"a":' + nested(core)[7:].removesuffix(' , "b":{}}') + ',"b":{},"z":0}'
+        for core in valid
+    }

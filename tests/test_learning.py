@@ -1,5 +1,8 @@
 """The models are accurate on held-out data, repeatable, and cope with little to learn from."""
 
+from itertools import product
+from string import ascii_lowercase
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -106,3 +109,44 @@ def test_suggestions_recover_hidden_values_better_than_the_category_alone(sample
     assert right.mean() > (checked.usual_value == checked.lines).mean() + 0.2
     assert right[checked.confidence > 0.8].mean() > 0.9
     assert right.mean() == pytest.approx(checked.confidence.mean(), abs=0.1)
+
+
+def test_rare_attributes_tell_templates_apart_among_any_number_of_common_ones(catalog_of):
+    lines = [(f"common{n}", "0", str(name), "0") for n in range(4) for name in range(8200)]
+    lines += [
+        (f"group{group}-{n}", "0", str(9000 + 50 * group + name), "0")
+        for group in range(3)
+        for n in range(2)
+        for name in range(50)
+    ]
+    catalog = catalog_of(ext_lines=lines, ext_terms=[(str(n), str(n)) for n in range(9200)])
+    clusters = {row.prodid: row.cluster for row in template_clusters(catalog).collect()}
+    assert len(set(clusters.values())) == 4
+
+
+def test_thousands_of_categories_keep_their_own_clues(catalog_of, tmp_path):
+    words = ["".join(letters) for letters in product(ascii_lowercase[:17], repeat=3)]
+    products = [(f"{word}-{digit}", word) for word in words for digit in "01"]
+    catalog = catalog_of(
+        descriptions=products,
+        main_lines=[(prodid, "name", word, 1) for prodid, word in products],
+        main_terms=[("name", "Category"), *((word, word) for word in words)],
+    )
+    assert propose_categories(catalog, str(tmp_path)).accuracy == 1
+
+
+def test_a_value_of_any_length_is_found_in_text(catalog_of):
+    finishes = ["Brushed Dark Stainless Steel Trim", "Brushed Dark Stainless Iron", "Teal"]
+    described = [(f"P{n}", finishes[n % 3]) for n in range(33)]
+    catalog = catalog_of(
+        descriptions=[(prodid, f"Comes in {finish.lower()}!") for prodid, finish in described],
+        main_lines=[(prodid, "c", "k", 1) for prodid, _ in described],
+        main_terms=[("c", "Category"), ("k", "Kettles")],
+        ext_lines=[(prodid, "Body", "Finish", finish) for prodid, finish in described[3:]]
+        + [(prodid, "Body", "Body", "Body") for prodid, _ in described],
+        ext_terms=[(text, text) for text in ("Body", "Finish", *finishes)],
+    )
+    assert_rows(
+        suggest_values(catalog).select("prodid", "suggested_value", "evidence"),
+        [(prodid, finish, "text") for prodid, finish in described[:3]],
+    )
