@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.operators.deliveries import compare_with_store, validate_files
@@ -13,7 +13,9 @@ from cataloom.sources.tables import Table
 
 _ORIGIN = {"delivery_id": "bigint", "modified_at": "timestamp"}
 
-STORE = TableSchema("content", {**CATALOG_TABLES["content"].columns, **_ORIGIN})
+STORE = TableSchema(
+    "content", {**CATALOG_TABLES["content"].columns, **_ORIGIN, "provisional": "boolean"}
+)
 QUARANTINE = TableSchema(
     "quarantine",
     {"contentguid": "string", "mediatypeid": "int", "path": "string"}
@@ -28,7 +30,8 @@ class ContentStore:
 
     Attributes:
         table: the documents, with the ``delivery_id`` and ``modified_at`` of the file each came
-            from. ``contentguid`` is unique and never null.
+            from. ``contentguid`` is unique and never null. A row is ``provisional`` if the loading
+            stream wrote it, which may yet come upon an earlier delivery of the same id.
         quarantine: the files that were not loaded, with a ``reject_reason``. A batch load
             replaces it, as it judges all wanted files anew; a stream adds to it.
         merge_actions: what the last :meth:`merge` did with each good file.
@@ -48,15 +51,23 @@ class ContentStore:
         """Start from an existing content table, unless this store has been written before."""
         if not self.table.version():
             no_origin = {column: F.lit(None).cast(kind) for column, kind in _ORIGIN.items()}
-            self.table.replace(content.withColumns(no_origin))
+            self.table.replace(_settled(content.withColumns(no_origin)))
         return self
 
-    def full_load(self, assets: DataFrame, deliveries: DataFrame) -> None:
-        """Replace everything stored by the good files that the registry calls for."""
+    def full_load(
+        self, assets: DataFrame, deliveries: DataFrame, label: str | None = None
+    ) -> tuple[int, int]:
+        """Replace everything stored by the good files that the registry calls for.
+
+        Returns how many files were loaded, and how many were set aside.
+        """
+        tally = Observation()
+        counts = [F.count("content").alias("loaded"), F.count("reject_reason").alias("rejected")]
         with staging_scope(self.spark):
-            files = stage(validate_files(assets, deliveries))
+            files = stage(validate_files(assets, deliveries).observe(tally, *counts))
             self.quarantine.replace(files.where("reject_reason IS NOT NULL"))
-            self.table.replace(files.where("reject_reason IS NULL"))
+            self.table.replace(_settled(files.where("reject_reason IS NULL")), label)
+        return tally.get.get("loaded", 0), tally.get.get("rejected", 0)
 
     def append_load(self, assets: DataFrame, deliveries: DataFrame) -> None:
         """Add the good files whose id is new; the others are set aside as ``already_stored``."""
@@ -66,7 +77,7 @@ class ContentStore:
             reason = F.coalesce("reject_reason", "clash")
             files = stage(compared.withColumn("reject_reason", reason))
             self.quarantine.replace(files.where("reject_reason IS NOT NULL"))
-            self.table.append(files.where("reject_reason IS NULL"))
+            self.table.append(_settled(files.where("reject_reason IS NULL")))
 
     def merge(self, assets: DataFrame, deliveries: DataFrame) -> None:
         """Add new good files and replace changed ones. A missing or bad file harms no row."""
@@ -77,9 +88,33 @@ class ContentStore:
                 lambda: self.quarantine.replace(files.where("reject_reason IS NOT NULL")),
                 lambda: self.merge_actions.replace(files.where("reject_reason IS NULL")),
             )
-            self.table.upsert(files.where("action <> 'unchanged'"))
+            self.table.upsert(_settled(files.where("action <> 'unchanged'")))
 
-    def purge(self, links: DataFrame) -> None:
-        """Delete the documents that no product links to."""
+    def purge(self, links: DataFrame) -> list[str]:
+        """Delete the documents that no product links to, and then :meth:`clear_superseded`."""
         used = links.dropna().selectExpr("contentguid").distinct()
-        self.table.delete(self.table.read().join(used, "contentguid", "left_anti"))
+        with staging_scope(self.spark):
+            stored = self.table.read().select("contentguid")
+            unused = stage(stored.join(used, "contentguid", "left_anti"))
+            if not unused.isEmpty():
+                self.table.delete(unused)
+        return self.clear_superseded()
+
+    def empty(self) -> list[str]:
+        """Leave the store readable but without rows, and then :meth:`clear_superseded`."""
+        if not (stored := self.table.read()).isEmpty():
+            self.table.replace(stored.limit(0))
+        return self.clear_superseded()
+
+    def clear_superseded(self) -> list[str]:
+        """Rewrite the store without replaced and deleted XML, and free the space that is ours.
+
+        Returns the superseded folders of other runs. No reader needs them, but this library removes
+        only what the running process has written, so they are left to a retention policy.
+        """
+        tables = (self.table, self.quarantine, self.merge_actions)
+        return [folder for table in tables for folder in table.clear_superseded()]
+
+
+def _settled(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("provisional", F.lit(False))

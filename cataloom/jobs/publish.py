@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cataloom.codes import XML_TYPES
 from cataloom.jobs.content_store import ContentStore
 from cataloom.jobs.export import export_documents
+from cataloom.operators.content import of_types
 from cataloom.operators.documents import product_documents
 from cataloom.operators.layout import STANDARD, DocumentOptions
 from cataloom.plans.staging import staging_scope
 from cataloom.sources.catalog import Catalog
 from cataloom.sources.schemas import CATALOG_TABLES
-from cataloom.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class PublishReport:
-    """What a run did. ``resumed`` is true if it took over the finished load of a stopped run."""
+    """What a run did. ``resumed`` is true if an earlier run had already loaded the same files."""
 
     files_loaded: int
     files_rejected: int
@@ -35,25 +38,31 @@ def publish_catalog(
 ) -> PublishReport:
     """Fill ``<target>/store`` from ``deliveries`` and export all documents to ``<target>/export``.
 
-    The catalog's own content table is not read. An export is labelled with the store version it
-    was built from, so a store without its export shows that a run stopped after loading; the next
-    run then goes straight on to the documents.
+    The catalog's own content table is not read. A load is labelled with a fingerprint of its
+    inputs, and a run that finds the store just as such a load left it goes on to the documents.
     """
     spark = catalog.require(*CATALOG_TABLES.keys() - {"content"}).spark
     store = ContentStore(spark, f"{target}/store")
     export_folder = f"{target}/export"
 
-    exported = VersionedFolder(spark, export_folder).latest()
-    loaded = store.table.version()
-    resumed = loaded > 0 and (exported is None or exported.label != f"store-{loaded}")
-    if not resumed:
-        store.full_load(catalog.assets, deliveries)
+    label, latest = _input_label(catalog.assets, deliveries), store.table.versions.latest()
+    resumed = latest is not None and (latest.kind, latest.label) == ("full", label)
+    if resumed:
+        loaded, rejected = store.table.read().count(), store.quarantine.read().count()
+    else:
+        loaded, rejected = store.full_load(catalog.assets, deliveries, label)
 
-    content = store.table.read()
     with staging_scope(spark):
-        documents = product_documents(catalog.replace(content=content), options=options)
-        written = export_documents(documents, export_folder, f"store-{store.table.version()}")
-    rejected = store.quarantine.read().count()
-    report = PublishReport(content.count(), rejected, written, resumed, export_folder)
+        documents = product_documents(catalog.replace(content=store.table.read()), options=options)
+        written = export_documents(documents, export_folder)
+    report = PublishReport(loaded, rejected, written, resumed, export_folder)
     log.info("%s", report)
     return report
+
+
+def _input_label(assets: DataFrame, deliveries: DataFrame) -> str:
+    """Names which files are wanted and which were delivered when, without reading any of them."""
+    wanted = of_types(assets, XML_TYPES).select(F.xxhash64("contentguid", "mediatypeid"))
+    delivered = deliveries.select(F.xxhash64("path", "delivery_id", "modified_at"))
+    totals = wanted.union(delivered).toDF("h").selectExpr("count(*)", "sum(CAST(h AS decimal(19)))")
+    return "inputs-" + hashlib.sha256(repr(tuple(totals.first())).encode()).hexdigest()[:16]

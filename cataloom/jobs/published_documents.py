@@ -58,7 +58,7 @@ class PublishedDocuments:
         self.spark = spark
         self.folder = folder
         self.options = options
-        self.table = Table(spark, folder, DOCUMENTS, key=["prodid"])
+        self.table = Table(spark, folder, DOCUMENTS, key=["prodid"], sort_by=["prodid"])
         self._label_start = f"options-{crc32(repr(options).encode()):08x}-store-"
 
     def read(self) -> DataFrame:

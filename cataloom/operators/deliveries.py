@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.codes import MAX_GUID_LENGTH, XML_DIRECTORIES, XML_TYPES
+from cataloom.functions.scalars import utc_date
 from cataloom.functions.xml_text import is_well_formed, without_declaration
 from cataloom.operators.content import of_types
 from cataloom.plans.skew import skew_join
-from cataloom.plans.staging import stage_if_large
+from cataloom.plans.staging import stage, stage_if_large
 from cataloom.plans.windows import OrderedGroups
 
 _TO_DIRECTORY = " ".join(f"WHEN {code} THEN '{name}'" for code, name in XML_DIRECTORIES.items())
 _TO_MEDIA_TYPE = " ".join(f"WHEN '{name}' THEN {code}" for code, name in XML_DIRECTORIES.items())
 _PATH = f"concat(CASE mediatypeid {_TO_DIRECTORY} END, '/', contentguid, '.xml') AS path"
+_REASON_IF_LISTED = "IF(mediatypeid IS NULL, 'unlisted', fault)"
 
 
 def content_manifest(assets: DataFrame) -> DataFrame:
@@ -84,17 +86,36 @@ def validate_files(assets: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def judge_deliveries(manifest: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Label every delivery on its own; this works on streams too.
+    """Label every delivery on its own.
 
     It gains ``contentguid``, ``mediatypeid`` and ``size_bytes``. ``reject_reason`` is the first of
     ``unlisted``, ``bad_key``, ``missing_or_empty``, ``bad_utf8`` and ``bad_xml`` that applies.
     Where none does, ``content`` is the text without byte-order mark and XML declaration.
     """
-    if deliveries.isStreaming:
-        listed = _with_file_fault(deliveries).join(manifest, "path", "left")
-    else:
-        listed = _with_file_fault(skew_join(deliveries, manifest, "path", "left"))
-    return _with_verdict(_with_key_fault(listed), "IF(mediatypeid IS NULL, 'unlisted', fault)")
+    listed = _with_file_fault(skew_join(deliveries, manifest, "path", "left"))
+    return _with_verdict(_with_key_fault(listed), _REASON_IF_LISTED)
+
+
+def delivery_outcomes(manifest: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``delivery_day, directory, outcome, delivery_count, total_bytes`` by UTC day.
+
+    The outcome is ``good`` or a reason of :func:`judge_deliveries`. Files are checked and counted
+    as they are read, so a path that comes a million times meets the manifest as a few rows.
+    """
+    counted = stage(
+        _with_file_fault(deliveries)
+        .groupBy("path", utc_date("modified_at").alias("delivery_day"), "fault")
+        .agg(F.expr("count(*) AS files"), F.expr("sum(size_bytes) AS bytes"))
+    )
+    return (
+        _with_key_fault(skew_join(counted, manifest, "path", "left"))
+        .groupBy(
+            "delivery_day",
+            F.expr("left(path, instr(path, '/') - 1) AS directory"),
+            F.expr(f"coalesce({_REASON_IF_LISTED}, 'good') AS outcome"),
+        )
+        .agg(F.expr("sum(files) AS delivery_count"), F.expr("sum(bytes) AS total_bytes"))
+    )
 
 
 def compare_with_store(files: DataFrame, stored: DataFrame) -> DataFrame:

@@ -43,13 +43,15 @@ def answer_requests(
     A request without a product id, or whose ``extra_json`` is no object, is ``rejected`` and gets
     no response. One for an id that ``documents`` lacks is ``unknown`` and gets the empty document.
     """
-    found = skew_join(requests, documents.selectExpr("prodid", "document"), "prodid", "left")
+    # Parsed first, so that the large documents never wait in line for Python.
+    parsed, texts = parse_objects(requests, ["extra_json"]), documents.select("prodid", "document")
+    found = skew_join(parsed, texts, "prodid", "left", like=requests)
     status = """CASE
         WHEN prodid IS NULL OR rejected THEN 'rejected'
         WHEN document IS NULL THEN 'unknown'
         ELSE 'ok'
     END"""
-    judged = parse_objects(found, ["extra_json"]).withColumn("status", F.expr(status))
+    judged = found.withColumn("status", F.expr(status))
     document = F.coalesce("document", F.lit(empty_document(requests.sparkSession, options)))
     response = F.when(F.expr("status <> 'rejected'"), append_members(document, F.col("members")))
     return judged.select(*requests.columns, "status", response.alias("response"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.jobs.content_store import ContentStore
 from cataloom.operators import deliveries
+from cataloom.plans.reshape import literal_table
 from cataloom.plans.staging import new_folder
 from cataloom.queries.content import XML_NODES_SQL
 from cataloom.sources.catalog import read_catalog, read_table
@@ -167,6 +168,46 @@ FROM cds_digcontent_data LEFT JOIN cds_digcontent_links USING (contentguid) GROU
 """
 
 
+def content_store_cleanup(spark: SparkSession, location: str) -> DataFrame:
+    """What a store shows and what its files hold, once merged, emptied and loaded twice.
+
+    Superseded data is cleared at each stage, so ``held_rows`` never exceeds ``row_count``.
+    """
+    catalog = read_catalog(spark, location).require("assets", "content")
+    files = read_table(spark, location, DELIVERIES)
+    store = ContentStore(spark, new_folder(spark, "store")).adopt(catalog.content)
+
+    def measure(stage: str) -> tuple:
+        sizes = store.table.read().selectExpr("count(*)", "nvl(sum(octet_length(content)), 0)")
+        return stage, *sizes.first(), store.table.held_rows()
+
+    store.merge(catalog.assets, files)
+    store.clear_superseded()
+    stages = [measure("merged")]
+    store.empty()
+    stages.append(measure("emptied"))
+    for _ in range(2):
+        store.full_load(catalog.assets, files)
+    store.clear_superseded()
+    stages.append(measure("reloaded"))
+    schema = "stage string, row_count bigint, content_bytes bigint, held_rows bigint"
+    return literal_table(spark, stages, schema)
+
+
+CONTENT_STORE_CLEANUP_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{stage}' AS stage, count(*) AS row_count,
+           coalesce(sum(strlen(content)), 0)::BIGINT AS content_bytes, count(*) AS held_rows
+    FROM ({rows})
+    """
+    for stage, rows in [
+        ("merged", CONTENT_UPSERT_SQL),
+        ("emptied", "FROM cds_digcontent_data WHERE false"),
+        ("reloaded", CONTENT_FULL_LOAD_SQL),
+    ]
+)
+
+
 def content_version_history(spark: SparkSession, location: str) -> DataFrame:
     """The versions that each delivered file has gone through, with their periods of validity."""
     return deliveries.version_history(read_table(spark, location, DELIVERIES))

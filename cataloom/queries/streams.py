@@ -34,7 +34,7 @@ def stream_content_load(spark: SparkSession, location: str) -> DataFrame:
     store = ContentStore(spark, new_folder(spark, "store")).adopt(catalog.content)
     files = stream_table(spark, location, DELIVERIES)
     deliveries.start_content_load(files, catalog.assets, store).awaitTermination()
-    return store.table.read().drop("modified_at")
+    return store.table.read().drop("modified_at", "provisional")
 
 
 STREAM_CONTENT_LOAD_SQL = f"""

@@ -52,6 +52,14 @@ def create_marker(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def move(spark: SparkSession, location: str, target: str) -> None:
+    """Give a file another path, which must be free, on the same file system."""
+    system, path = resolve(spark, location)
+    _, new_path = resolve(spark, target)
+    if not (system.mkdirs(new_path.getParent()) and system.rename(path, new_path)):
+        raise OSError(f"Cannot move {location} to {target}.")
+
+
 def escape_glob(location: str) -> str:
     """A glob pattern that matches exactly this location."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

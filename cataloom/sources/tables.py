@@ -7,7 +7,8 @@ write costs what it changes, and a read is a scan with one anti join against the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from cataloom.sources.versions import Version, VersionedFolder
 
 _WHOLE_KINDS = ("full", "compact")
 _RETIRING_KINDS = ("upsert", "delete")
+_DAY_FOLDER = "day"
 _VERSION_OF_FILE = (
     r"CAST(regexp_extract(_metadata.file_path, r'.*/v([0-9]+)\.', 1) AS bigint) AS {}"
 )
@@ -36,6 +38,10 @@ class Table:
 
     Every write is all or nothing, and may carry a ``label``. A change is skipped if the newest
     labelled write has the same one, which makes a repeated step or stream batch harmless.
+
+    Full copies have a folder for each value of ``partition_by``. With ``day``, a date column that
+    is part of any key, every write has a folder for each day. ``sort_by`` orders each file's rows,
+    so that a filter on those columns skips most of its pages.
     """
 
     def __init__(
@@ -45,11 +51,15 @@ class Table:
         schema: TableSchema,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        day: str | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.schema = schema
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.day = day
+        self.sort_by = list(sort_by)
         self.versions = VersionedFolder(spark, f"{folder}/{schema.name}")
 
     def version(self) -> int:
@@ -61,11 +71,14 @@ class Table:
         """The label of the newest write that has one."""
         return next((version.label for version in self.versions.finished() if version.label), None)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, keys: DataFrame | None = None, days: Collection[date] | None = None
+    ) -> DataFrame:
         """The rows as they are now; later writes do not affect the returned DataFrame.
 
         With ``keys``, only the rows that have one of them. They are picked before changes are
-        applied, so looking up a few never shuffles the table.
+        applied, so looking up a few never shuffles the table. With ``days``, only the rows of those
+        days; the files of other days are not even listed.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
@@ -73,10 +86,11 @@ class Table:
 
         live = self._live()
         retiring = [version for version in live if version.kind in _RETIRING_KINDS]
-        if not retiring:
-            return wanted(self._rows(live)).select(*self.schema.columns)
-        rows = wanted(self._rows(live, _VERSION_OF_FILE.format("_written")))
-        retired = wanted(self._keys(retiring).selectExpr("*", _VERSION_OF_FILE.format("_retired")))
+        if not self._paths(retiring, "keys", days):
+            return wanted(self._rows(live, days)).select(*self.schema.columns)
+        rows = wanted(self._rows(live, days, _VERSION_OF_FILE.format("_written")))
+        retired = self._keys(retiring, days).selectExpr("*", _VERSION_OF_FILE.format("_retired"))
+        retired = wanted(retired)
         same_key = [rows[column] == retired[column] for column in self.key]
         current = rows.join(retired, [*same_key, F.expr("_written < _retired")], "left_anti")
         return current.select(*self.schema.columns)
@@ -115,8 +129,32 @@ class Table:
         self._write("compact", self.read(), self.last_label())
 
     def superseded(self) -> list[str]:
-        """The folders that :meth:`read` no longer needs, for a retention policy to act on."""
-        return [version.path for version in list(self.versions.finished())[len(self._live()) :]]
+        """The folders that :meth:`read` does not need, for a retention policy to act on."""
+        return [version.path for version in self._superseded()]
+
+    def clear_superseded(self) -> list[str]:
+        """Leave no replaced or deleted row in a live file, and free what this process can.
+
+        Superseded folders that it wrote itself are removed, which ends the life of DataFrames that
+        were read before. Those of other runs are returned. Deletions hold only keys, and stay for
+        :meth:`changed_keys`.
+        """
+        if any(version.kind in _RETIRING_KINDS for version in self._live()):
+            self.compact()
+        with_rows = [version for version in self._superseded() if version.kind != "delete"]
+        return [version.path for version in with_rows if not self.versions.discard(version)]
+
+    def held_rows(self) -> int:
+        """The number of rows in all of the table's files, whether or not a reader gets them."""
+        folders = (f"{version.path}/rows" for version in self.versions.started())
+        held = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+        reader = self.spark.read.schema(self.schema.ddl)
+        return reader.parquet(*held, recursiveFileLookup=True).count()
+
+    def _superseded(self) -> list[Version]:
+        live = self._live()
+        newest = live[0].number if live else 0
+        return [v for v in self.versions.started() if v.number < newest and v not in live]
 
     def _live(self) -> list[Version]:
         live = []
@@ -126,34 +164,59 @@ class Table:
                 break
         return live
 
-    def _rows(self, versions: Sequence[Version], *extra: str) -> DataFrame:
+    def _rows(
+        self, versions: Sequence[Version], days: Collection[date] | None = None, *extra: str
+    ) -> DataFrame:
         # A full copy may be partitioned, so it cannot share a scan with the changes.
         scans = [
-            self.spark.read.schema(self.schema.ddl).parquet(*paths).selectExpr("*", *extra)
+            self._scan(paths, self.schema.ddl).selectExpr("*", *extra)
             for kinds in (_WHOLE_KINDS, ("append", "upsert"))
-            if (paths := [f"{version.path}/rows" for version in versions if version.kind in kinds])
+            if (paths := self._paths([v for v in versions if v.kind in kinds], "rows", days))
         ]
         if scans:
             return union_all(scans)
         return literal_table(self.spark, [], f"{self.schema.ddl}, _written bigint")
 
-    def _keys(self, versions: Sequence[Version]) -> DataFrame:
+    def _keys(self, versions: Sequence[Version], days: Collection[date] | None = None) -> DataFrame:
         schema = ", ".join(f"{column} {self.schema.columns[column]}" for column in self.key)
-        paths = [f"{version.path}/keys" for version in versions]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._scan(self._paths(versions, "keys", days), schema)
+
+    def _paths(
+        self, versions: Sequence[Version], part: str, days: Collection[date] | None
+    ) -> list[str]:
+        folders = [f"{version.path}/{part}" for version in versions]
+        if days is None:
+            return folders
+        wanted = {f"{_DAY_FOLDER}={day}" for day in days}
+        return [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in wanted.intersection(filesystem.child_names(self.spark, folder))
+        ]
+
+    def _scan(self, paths: Sequence[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=bool(self.day))
+
+    def _save(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        if self.day:
+            rows, partition_by = rows.withColumn(_DAY_FOLDER, F.col(self.day)), [_DAY_FOLDER]
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *self.sort_by)
+        rows.write.partitionBy(*partition_by).parquet(path)
 
     def _write(self, kind: str, rows: DataFrame, label: str | None) -> None:
         if label and kind not in _WHOLE_KINDS and label == self.last_label():
             return
         with self.versions.new_version(kind, label) as folder:
+            self.versions.claim(folder)
             if kind != "delete":
                 partitions = self.partition_by if kind in _WHOLE_KINDS else []
-                self.schema.conform(rows).write.partitionBy(partitions).parquet(f"{folder}/rows")
+                self._save(self.schema.conform(rows), f"{folder}/rows", partitions)
             if kind == "upsert":
-                rows = self.spark.read.schema(self.schema.ddl).parquet(f"{folder}/rows")
+                rows = self._scan([f"{folder}/rows"], self.schema.ddl)
             if kind in _RETIRING_KINDS:
                 # Apart from the rows, the keys show the planner their own, much smaller size.
-                rows.select(*self.key).write.parquet(f"{folder}/keys")
+                self._save(rows.select(*self.key), f"{folder}/keys")
         if kind not in _WHOLE_KINDS and self._compaction_due():
             self.compact()
 

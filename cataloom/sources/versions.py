@@ -2,13 +2,15 @@
 
 Overwriting a folder destroys the old output before the new one exists. Here each write goes to a
 new numbered subfolder, which counts only once a marker file is in it. Readers never see half of a
-write, a stopped job can simply be run again, and nothing is ever deleted. A folder has one writer
-at a time.
+write, and a stopped job can simply be run again. A folder has one writer at a time.
+
+A process can discard versions that it has written itself, and no others.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +23,9 @@ FINISHED_MARKER = "_FINISHED"
 
 _FOLDER_NAME = re.compile(r"v([0-9]{8,})\.([a-z]+)(?:\.([\w-]+))?")
 
+# The subfolders that this process has made, each with the name of a file that only it put there.
+_own_versions: dict[str, str] = {}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -41,7 +46,7 @@ class VersionedFolder:
 
     def finished(self) -> Iterator[Version]:
         """The finished versions, newest first."""
-        for version in self._started():
+        for version in self.started():
             if filesystem.exists(self.spark, f"{version.path}/{FINISHED_MARKER}"):
                 yield version
 
@@ -57,20 +62,39 @@ class VersionedFolder:
 
     def has_gap(self, after: int) -> bool:
         """Whether someone has removed a version whose number is greater than ``after``."""
-        numbers = [version.number for version in self._started() if version.number > after]
+        numbers = [version.number for version in self.started() if version.number > after]
         return len(numbers) < max(numbers, default=after) - after
 
     @contextmanager
     def new_version(self, kind: str = "full", label: str | None = None) -> Iterator[str]:
         """Give the path of the next version, and mark it finished if the block succeeds."""
-        number = max((version.number for version in self._started()), default=0) + 1
+        number = max((version.number for version in self.started()), default=0) + 1
         name = ".".join(filter(None, [f"v{number:08d}", kind, label]))
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        yield f"{self.location}/{name}"
-        filesystem.create_marker(self.spark, f"{self.location}/{name}/{FINISHED_MARKER}")
-
-    def _started(self) -> list[Version]:
+        path = f"{self.location}/{name}"
+        yield path
+        filesystem.create_marker(self.spark, f"{path}/{FINISHED_MARKER}")
+
+    def claim(self, path: str) -> None:
+        """Create the folder of a new version as this process's own, which it may later discard."""
+        _own_versions[path] = f"_WRITER-{uuid.uuid4().hex}"
+        filesystem.create_marker(self.spark, f"{path}/{_own_versions[path]}")
+
+    def discard(self, version: Version) -> bool:
+        """Remove a version if this process has claimed it, and say whether it has."""
+        token = _own_versions.get(version.path)
+        if not (token and filesystem.exists(self.spark, f"{version.path}/{token}")):
+            return False
+        # The marker goes first, so that no reader counts on what a stop leaves behind.
+        for location in (f"{version.path}/{FINISHED_MARKER}", version.path):
+            system, path = filesystem.resolve(self.spark, location)
+            system.delete(path, True)
+        del _own_versions[version.path]
+        return True
+
+    def started(self) -> list[Version]:
+        """All versions, finished or not, newest first."""
         versions = [
             Version(int(match[1]), match[2], match[3], f"{self.location}/{name}")
             for name in filesystem.child_names(self.spark, self.location)

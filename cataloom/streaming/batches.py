@@ -15,7 +15,6 @@ def start_batches(
     write_batch: Callable[[DataFrame, str], None],
     progress_folder: str,
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``write_batch(rows, label)`` for each batch, saving progress in ``progress_folder``.
 
@@ -33,7 +32,6 @@ def start_batches(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(run)
-        .outputMode(output_mode)
         .option("checkpointLocation", progress_folder)
         .trigger(**trigger)
         .start()

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cataloom.functions.scalars import utc_date
 from cataloom.jobs.content_store import ContentStore
 from cataloom.jobs.published_documents import PublishedDocuments
-from cataloom.operators.deliveries import content_manifest, judge_deliveries
-from cataloom.plans.staging import stage, stage_if_large
+from cataloom.operators.deliveries import content_manifest, delivery_outcomes, judge_deliveries
+from cataloom.plans.staging import stage
 from cataloom.sources.catalog import Catalog
 from cataloom.sources.schemas import TableSchema
 from cataloom.sources.tables import Table
@@ -27,9 +26,9 @@ DELIVERY_QUALITY = TableSchema(
     },
 )
 
-# Which of an id's rows the store should hold: the one for which this is greatest. A row that was
-# stored before the stream began has a null delivery, which a struct sorts lowest.
-_FIRST_WINS = "struct(delivery_id IS NULL, ~delivery_id)"
+# Which of an id's rows the store should hold: the one for which this is greatest. A row without a
+# delivery has nulls there, which a struct sorts lowest.
+_FIRST_WINS = "struct(provisional IS NOT TRUE, ~delivery_id)"
 _NEWEST_WINS = "struct(modified_at, delivery_id)"
 
 
@@ -38,11 +37,14 @@ def start_content_load(
 ) -> StreamingQuery:
     """Load files as they arrive. An id keeps what was stored before, or else its first good file.
 
-    "First" is by ``delivery_id``, not by the order in which the stream happens to read them.
+    "First" is by ``delivery_id``, not by the order in which the stream happens to read them. So a
+    row that this stream wrote may yield to a lower id; a row that anything else wrote never does.
     """
+    manifest = stage(content_manifest(assets))
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        _store_batch(batch, label, assets, store, _FIRST_WINS)
+        offers = batch.withColumn("provisional", F.lit(True))
+        _store_batch(offers, label, manifest, store, _FIRST_WINS)
 
     return start_batches(deliveries, write_batch, f"{store.folder}/load_progress", interval)
 
@@ -59,9 +61,11 @@ def start_document_refresh(
     The documents are first published, or brought level with the store, if they are not.
     """
     published.refresh(catalog, store)
+    manifest = stage(content_manifest(catalog.assets))
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        _store_batch(batch, label, catalog.assets, store, _NEWEST_WINS)
+        offers = batch.withColumn("provisional", F.lit(False))
+        _store_batch(offers, label, manifest, store, _NEWEST_WINS)
         published.refresh(catalog, store)
 
     return start_batches(deliveries, write_batch, f"{published.folder}/refresh_progress", interval)
@@ -77,27 +81,25 @@ def start_delivery_quality(
 ) -> StreamingQuery:
     """Count deliveries and their bytes by UTC day, directory and outcome: ``good`` or a reason.
 
-    The counts are Spark's own streaming state. It grows by a few dozen rows a day, so it can be
-    kept for good and late files still count.
+    Each batch is counted by itself and added to the table, which grows by a few dozen rows a day.
     """
     table = quality_table(deliveries.sparkSession, folder)
-    counts = (
-        judge_deliveries(stage_if_large(content_manifest(assets)), deliveries)
-        .groupBy(
-            utc_date("modified_at").alias("delivery_day"),
-            F.expr("left(path, instr(path, '/') - 1) AS directory"),
-            F.expr("coalesce(reject_reason, 'good') AS outcome"),
-        )
-        .agg(F.expr("count(*) AS delivery_count"), F.expr("sum(size_bytes) AS total_bytes"))
-    )
-    return start_batches(counts, table.upsert, f"{folder}/quality_progress", interval, "update")
+    manifest = stage(content_manifest(assets))
+
+    def write_batch(batch: DataFrame, label: str) -> None:
+        counts = stage(delivery_outcomes(manifest, batch))
+        both = counts.unionByName(table.read(counts.select(*table.key)))
+        totals = [F.sum(column).alias(column) for column in ("delivery_count", "total_bytes")]
+        table.upsert(both.groupBy(*table.key).agg(*totals), label)
+
+    return start_batches(deliveries, write_batch, f"{folder}/quality_progress", interval)
 
 
 def _store_batch(
-    batch: DataFrame, label: str, assets: DataFrame, store: ContentStore, precedence: str
+    batch: DataFrame, label: str, manifest: DataFrame, store: ContentStore, precedence: str
 ) -> None:
     """Quarantine the bad deliveries, and store each id's best one if it beats the stored row."""
-    judged = stage(judge_deliveries(content_manifest(assets), batch).drop("file_bytes"))
+    judged = stage(judge_deliveries(manifest, batch).drop("file_bytes"))
     store.quarantine.append(judged.where("reject_reason IS NOT NULL"), label)
 
     best_first = Window.partitionBy("contentguid").orderBy(F.desc("offered"))

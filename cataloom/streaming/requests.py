@@ -2,11 +2,13 @@
 
 A request may be logged again at any later time, so what has been seen is kept in tables rather
 than in streaming state, which could never let go of it. Copies of a request have the same day,
-so a batch reads only the days that it spans.
+so a batch reads only the days that occur in it, however far apart they lie.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,18 +18,22 @@ from cataloom.operators.documents import product_documents
 from cataloom.operators.layout import STANDARD, DocumentOptions
 from cataloom.operators.requests import answer_requests, unique_requests
 from cataloom.operators.selection import product_ids
+from cataloom.plans.reshape import union_all
 from cataloom.plans.skew import skew_join
-from cataloom.plans.staging import stage, stage_if_large
+from cataloom.plans.staging import stage
 from cataloom.sources.catalog import Catalog
 from cataloom.sources.schemas import TableSchema
 from cataloom.sources.tables import Table
 from cataloom.streaming.batches import start_batches
 
-_REQUEST = {"request_id": "bigint", "request_day": "date", "prodid": "string"}
+_REQUEST = {"request_id": "bigint", "request_day": "date"}
 
-RESPONSES = TableSchema("responses", _REQUEST | {"status": "string", "response": "string"})
-SEEN_REQUESTS = TableSchema(
-    "seen_requests", _REQUEST | {"requested_at": "timestamp", "caller": "string"}
+RESPONSES = TableSchema(
+    "responses", _REQUEST | {"prodid": "string", "status": "string", "response": "string"}
+)
+SEEN_REQUESTS = TableSchema("seen_requests", _REQUEST)
+SEEN_CALLERS = TableSchema(
+    "seen_callers", {"request_day": "date", "prodid": "string", "caller": "string"}
 )
 DEMAND = TableSchema(
     "product_demand",
@@ -44,7 +50,7 @@ DEMAND = TableSchema(
 
 def response_table(spark: SparkSession, folder: str) -> Table:
     """The table that :func:`start_responses` keeps in ``folder``."""
-    return Table(spark, folder, RESPONSES, ["request_id"], partition_by=["request_day"])
+    return Table(spark, folder, RESPONSES, ["request_id"], day="request_day")
 
 
 def start_responses(
@@ -56,20 +62,20 @@ def start_responses(
 ) -> StreamingQuery:
     """Write one response for each request, as :func:`answer_requests` builds it.
 
-    With a catalog as ``source``, each batch builds just the documents it is asked for. With a
+    With a catalog as ``source``, its documents are built once, when the stream starts. With a
     table of published documents, each batch looks them up in its current rows.
     """
     responses = response_table(requests.sparkSession, folder)
+    built = None
+    if isinstance(source, Catalog):
+        built = stage(product_documents(source, options=options).sortWithinPartitions("prodid"))
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        calls = stage(_dated_requests(batch, "prodid", "extra_json"))
+        calls, days = _dated_requests(batch, "prodid", "extra_json")
         if responses.version():
-            answered = _same_days(responses, calls).select("request_id")
+            answered = responses.read(days=days).select("request_id")
             calls = stage(skew_join(calls, answered, "request_id", "left_anti"))
-        if isinstance(source, Catalog):
-            documents = product_documents(source, calls, options).where("known")
-        else:
-            documents = source.read(calls.select("prodid").distinct())
+        documents = source.read(calls.select("prodid").distinct()) if built is None else built
         responses.append(answer_requests(calls, documents, options), label)
 
     return start_batches(requests, write_batch, f"{folder}/response_progress", interval)
@@ -77,7 +83,7 @@ def start_responses(
 
 def demand_table(spark: SparkSession, folder: str) -> Table:
     """The table that :func:`start_product_demand` keeps in ``folder``."""
-    return Table(spark, folder, DEMAND, ["request_day", "prodid"], partition_by=["request_day"])
+    return Table(spark, folder, DEMAND, ["request_day", "prodid"], day="request_day")
 
 
 def start_product_demand(
@@ -85,38 +91,45 @@ def start_product_demand(
 ) -> StreamingQuery:
     """Keep exact counts of requests and callers by UTC day and product, and whether it is known.
 
-    Each batch is added to the requests seen, and the days and products in it are counted anew.
+    Each batch adds its new requests and callers to the counts, so no day is ever counted again.
     """
     spark = requests.sparkSession
     demand = demand_table(spark, folder)
-    seen = Table(spark, folder, SEEN_REQUESTS, partition_by=["request_day"])
-    known = stage_if_large(product_ids(catalog)).withColumn("known", F.lit(True))
+    seen_requests = Table(spark, folder, SEEN_REQUESTS, day="request_day")
+    seen_callers = Table(spark, folder, SEEN_CALLERS, day="request_day")
+    known = stage(product_ids(catalog)).withColumn("known", F.lit(True))
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        calls = stage(_dated_requests(batch.where("prodid IS NOT NULL"), "prodid", "caller"))
-        history = calls
-        if seen.version():
-            touched = calls.select(*demand.key).distinct()
-            earlier = skew_join(_same_days(seen, calls), touched, demand.key, "left_semi")
-            history = earlier.unionByName(calls).distinct()
-        counts = history.groupBy(*demand.key).agg(
-            F.expr("count(*) AS request_count"),
-            F.expr("count(DISTINCT caller) AS caller_count"),
-            F.expr("max(requested_at) AS last_requested_at"),
-        )
-        checked = skew_join(stage_if_large(counts), known, "prodid", "left")
-        demand.upsert(checked.fillna({"known": False}), label)
-        seen.append(calls, label)
+        calls, days = _dated_requests(batch.where("prodid IS NOT NULL"), "prodid", "caller")
+        new_calls = _unseen(calls, seen_requests, days)
+        callers = new_calls.select(*SEEN_CALLERS.columns).dropna().distinct()
+        new_callers = _unseen(callers, seen_callers, days)
+        parts = [
+            demand.read(new_calls.select(*demand.key).distinct(), days),
+            new_calls.selectExpr("*", "1L AS request_count", "requested_at AS last_requested_at"),
+            new_callers.selectExpr("*", "1L AS caller_count"),
+        ]
+        totals = [
+            F.expr("sum(request_count) AS request_count"),
+            F.expr("coalesce(sum(caller_count), 0) AS caller_count"),
+            F.expr("max(last_requested_at) AS last_requested_at"),
+        ]
+        counts = stage(union_all(parts).groupBy(*demand.key).agg(*totals))
+        # Each table is written before those that it was computed from. So when a stopped batch is
+        # replayed, the writes that are still missing come out as they would have.
+        demand.upsert(skew_join(counts, known, "prodid", "left").fillna({"known": False}), label)
+        seen_callers.append(new_callers, label)
+        seen_requests.append(new_calls, label)
 
     return start_batches(requests, write_batch, f"{folder}/demand_progress", interval)
 
 
-def _dated_requests(batch: DataFrame, *columns: str) -> DataFrame:
-    calls = unique_requests(batch, "requested_at", *columns)
-    return calls.withColumn("request_day", utc_date("requested_at"))
+def _dated_requests(batch: DataFrame, *columns: str) -> tuple[DataFrame, list[date]]:
+    """Each request of a batch once, with its ``request_day``, and the days that occur."""
+    unique = unique_requests(batch, "requested_at", *columns)
+    calls = stage(unique.withColumn("request_day", utc_date("requested_at")))
+    return calls, [day for (day,) in calls.select("request_day").distinct().collect()]
 
 
-def _same_days(table: Table, calls: DataFrame) -> DataFrame:
-    """The table's rows from the days that ``calls`` span; the filter skips all other files."""
-    first, last = calls.selectExpr("min(request_day)", "max(request_day)").first()
-    return table.read().where(F.col("request_day").between(F.lit(first), F.lit(last)))
+def _unseen(rows: DataFrame, seen: Table, days: list[date]) -> DataFrame:
+    return stage(skew_join(rows, seen.read(days=days), list(seen.schema.columns), "left_anti"))

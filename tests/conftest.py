@@ -8,7 +8,7 @@ import pytest
 from cataloom import build_session, read_catalog
 from cataloom.plans.sizing import HOT_KEY_SETTING, SMALL_INPUT_SETTING
 from tests.rough_catalog import rough_tables
-from tests.support import session_settings, write_tables
+from tests.support import as_next_catalog, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,12 +43,15 @@ def large_plans(spark):
 @pytest.fixture(scope="session")
 def sample_catalogs():
     """The folder that holds the sample catalogs sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
 def rough_location(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("rough"), **rough_tables(seed=1))
+    following = as_next_catalog(**rough_tables(seed=2))
+    return write_tables(tmp_path_factory.mktemp("rough"), **rough_tables(seed=1), **following)
 
 
 @pytest.fixture

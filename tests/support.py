@@ -1,5 +1,6 @@
 """Writes small catalogs and compares results."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -11,9 +12,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from cataloom.sources import filesystem
-from cataloom.sources.schemas import CATALOG_TABLES, DELIVERIES, REQUESTS
-
-SCHEMAS = {**CATALOG_TABLES, "deliveries": DELIVERIES, "requests": REQUESTS}
+from cataloom.sources.schemas import CATALOG_TABLES, DELIVERIES, REQUESTS, TableSchema
+from cataloom.sources.versions import FINISHED_MARKER
+
+_STACKED = {table: schema for table, schema in CATALOG_TABLES.items() if table != "content"}
+_STACKED_COLUMNS = {name: kind for t in _STACKED.values() for name, kind in t.columns.items()}
+
+SCHEMAS = {
+    **CATALOG_TABLES,
+    "deliveries": DELIVERIES,
+    "requests": REQUESTS,
+    "next_content": TableSchema("next_cds_digcontent_data", CATALOG_TABLES["content"].columns),
+    "next_rows": TableSchema("next_catalog", {"table_name": "string", **_STACKED_COLUMNS}),
+}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -43,6 +54,16 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def as_next_catalog(**tables):
+    """The two tables in which the given ones arrive as the next catalog."""
+    stacked = [
+        (schema.name, *map(dict(zip(schema.columns, row)).get, _STACKED_COLUMNS))
+        for table, schema in _STACKED.items()
+        for row in tables.get(table, [])
+    ]
+    return {"next_content": tables.get("content", []), "next_rows": stacked}
+
+
 def run_sql(location, query):
     """Run DuckDB SQL over a catalog's tables and return an Arrow table."""
     with duckdb.connect() as database:
@@ -92,7 +113,7 @@ def stopped_before_finishing(table):
     create_marker = filesystem.create_marker
 
     def fail_for_table(spark, location):
-        if f"/{table}/v" in location:
+        if re.search(rf"/{table}/(v[^/]+|_runs/.+)/{FINISHED_MARKER}$", location):
             raise InterruptedError("stopped by the test")
         create_marker(spark, location)
 

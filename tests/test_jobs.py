@@ -2,7 +2,9 @@
 
 import json
 from pathlib import Path
+from shutil import copytree
 
+import pyarrow.parquet as pq
 import pytest
 
 from cataloom import (
@@ -17,12 +19,14 @@ from cataloom import (
 )
 from cataloom.jobs.catalog_maintenance import compact_vocabularies, extract_products
 from cataloom.jobs.export import UNREADABLE_LINES, export_to_table
+from cataloom.jobs.storefront import write_listing_feed
 from cataloom.operators.specs import ext_spec_rows, main_spec_rows
 from cataloom.plans.reshape import literal_table
+from cataloom.sources import filesystem
 from cataloom.sources.catalog import read_table
+from cataloom.sources.outbox import replacing_files
 from cataloom.sources.schemas import DELIVERIES
 from cataloom.sources.tables import Table
-from cataloom.sources.versions import VersionedFolder
 from tests.support import assert_rows, at, rows_of, stopped_before_finishing
 
 
@@ -98,6 +102,38 @@ def test_a_purge_can_be_stopped_and_repeated(store, catalog):
         assert_stored(store, same="old", revised="old", broken="old")
 
 
+def ids_in_files(folder):
+    files = Path(folder).glob("content/*/rows/**/*.parquet")
+    return sorted(guid for file in files for guid in pq.read_table(file)["contentguid"].to_pylist())
+
+
+def test_no_file_holds_purged_or_replaced_xml(store, catalog, files):
+    assert store.purge(catalog.links) == []
+    assert ids_in_files(store.folder) == ["broken", "revised", "same"]
+
+    store.merge(catalog.assets, files)
+    with stopped_before_finishing("content"):
+        store.clear_superseded()
+    for _ in range(2):
+        assert store.clear_superseded() == []
+        assert_stored(store, same="old", revised="new", broken="old", new="new")
+        assert ids_in_files(store.folder) == ["broken", "new", "revised", "same"]
+
+    assert store.empty() == []
+    emptied = store.table.version()
+    store.empty()
+    assert_stored(store)
+    assert (ids_in_files(store.folder), store.table.version()) == ([], emptied)
+
+
+def test_the_folders_of_other_runs_are_named_but_never_removed(spark, store, catalog, tmp_path):
+    inherited = ContentStore(spark, str(copytree(store.folder, tmp_path / "inherited")))
+    (superseded,) = inherited.purge(catalog.links)
+    assert Path(superseded, "rows").exists() and inherited.table.held_rows() == 7
+    live_files = spark.read.parquet(*inherited.table.read().inputFiles())
+    assert_rows(live_files.select("contentguid"), [("same",), ("revised",), ("broken",)])
+
+
 def test_a_stopped_refresh_misses_no_product_and_rebuilds_no_other(
     spark, store, catalog, files, tmp_path
 ):
@@ -177,15 +213,59 @@ def test_publishing_resumes_after_a_finished_load(spark, catalog, files, tmp_pat
     with pytest.raises(FileNotFoundError, match="no finished output"):
         read_export(spark, str(tmp_path / "export"))
 
-    resumed = publish_catalog(catalog, files.limit(0), str(tmp_path))
+    store = ContentStore(spark, str(tmp_path / "store"))
+    loaded_version = store.table.version()
+    resumed = publish_catalog(catalog, files.repartition(3), str(tmp_path))
     assert (resumed.files_loaded, resumed.files_rejected, resumed.documents_written) == (3, 1, 4)
-    assert resumed.resumed
+    assert resumed.resumed and store.table.version() == loaded_version
 
     following = publish_catalog(catalog, files.limit(0), str(tmp_path))
     assert (following.files_loaded, following.files_rejected, following.resumed) == (0, 4, False)
     assert read_export(spark, following.export_folder).count() == 4
 
 
+def test_a_restart_loads_what_was_delivered_after_the_stop(spark, catalog, files, tmp_path):
+    with stopped_before_finishing("export"):
+        publish_catalog(catalog, files, str(tmp_path))
+    later = [(2, "MARKETING_TEXT/same.xml", at(2), body("later").encode())]
+    delivered = files.union(literal_table(spark, later, DELIVERIES.ddl))
+    report = publish_catalog(catalog, delivered, str(tmp_path))
+    exported = read_export(spark, report.export_folder).where("prodid = 'SAME'")
+    assert not report.resumed and '["later"]' in exported.first().document
+
+
+def test_a_shop_reads_each_product_once_without_the_library(spark, catalog, tmp_path):
+    export, feed = tmp_path / "export", tmp_path / "feed"
+    export.mkdir()
+    (export / "_notes").write_text("Someone else's file.")
+    documents = catalog.links.dropna().selectExpr("prodid", "'{}' AS document")
+    for _ in range(2):
+        export_documents(documents, str(export))
+        write_listing_feed(catalog, str(feed))
+    for recursive in (False, True):
+        assert spark.read.text(str(export), recursiveFileLookup=recursive).count() == 4
+        assert spark.read.csv(str(feed), header=True, recursiveFileLookup=recursive).count() == 4
+    assert (export / "_notes").exists() and (export / "_FINISHED").exists()
+
+
+def test_an_export_stopped_while_swapping_is_unfinished_until_the_next(spark, tmp_path):
+    documents = spark.range(0, 4, 1, 4).selectExpr("string(id) AS prodid", "'{}' AS document")
+    export_documents(documents, str(tmp_path))
+    move = filesystem.move
+
+    def fail_for_one_new_file(session, location, target):
+        if "/new/part-00002" in location:
+            raise InterruptedError("stopped by the test")
+        move(session, location, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "move", fail_for_one_new_file)
+        export_documents(documents, str(tmp_path))
+    assert not (tmp_path / "_FINISHED").exists()
+    export_documents(documents, str(tmp_path))
+    assert spark.read.text(str(tmp_path)).count() == 4
+
+
 def test_an_export_replaces_the_last_only_when_it_is_finished(spark, tmp_path):
     def export(*rows):
         documents = literal_table(spark, rows, "prodid string, document string")
@@ -207,7 +287,7 @@ def test_unreadable_lines_of_an_export_are_set_aside(spark, tmp_path):
     good = {"prodid": "P", "document": {"ccs-in-the-box": {"lines": ["a", None]}}}
     # These lines are damaged for the test.
     bad = ['{"prodid":"Q","docu', '{"prodid":"R","document":{"ccs-gallery":7}}', '{"prodid":"S"}']
-    with VersionedFolder(spark, str(tmp_path / "export")).new_version() as folder:
+    with replacing_files(spark, str(tmp_path / "export")) as folder:
         Path(folder).mkdir(parents=True)
         Path(folder, "lines.txt").write_text("\n".join([json.dumps(good), *bad]))
     products = export_to_table(spark, str(tmp_path / "export"), str(tmp_path))

@@ -1,19 +1,22 @@
 """Streams give the result of the whole input, however it is cut up, ordered or interrupted."""
 
+import re
 from random import Random
 
 import pytest
 
 from cataloom import ContentStore, PublishedDocuments, read_catalog
 from cataloom.queries import streams
-from cataloom.sources.catalog import stream_table
+from cataloom.sources.catalog import read_table, stream_table
 from cataloom.sources.download_folder import stream_download_folder
+from cataloom.sources.tables import Table
 from cataloom.streaming import deliveries, requests
 from tests.rough_catalog import rough_tables
 from tests.support import (
     SCHEMAS,
     assert_matches_sql,
     assert_rows,
+    at,
     stopped_before_finishing,
     write_rows,
 )
@@ -63,7 +66,7 @@ def test_content_load(spark, catalog, folder, feed, rough_location):
         return deliveries.start_content_load(log, catalog.assets, store)
 
     feed("deliveries", start, "content")
-    stored = store.table.read().drop("modified_at")
+    stored = store.table.read().drop("modified_at", "provisional")
     assert_matches_sql(stored, rough_location, streams.STREAM_CONTENT_LOAD_SQL)
     assert_matches_sql(
         store.quarantine.read().selectExpr("delivery_id", "path", "reject_reason AS outcome"),
@@ -73,6 +76,24 @@ def test_content_load(spark, catalog, folder, feed, rough_location):
     )
 
 
+@pytest.mark.parametrize("load", ["full_load", "append_load", "merge"])
+def test_content_load_never_replaces_what_a_batch_load_stored(spark, location_of, folder, load):
+    def delivery(number, guid):
+        return number, f"MARKETING_TEXT/{guid}.xml", at(number), f"<body>{number}</body>".encode()
+
+    assets, log = [("a", 4, None), ("b", 4, None)], SCHEMAS["deliveries"]
+    first = location_of(assets=assets, deliveries=[delivery(8, "a"), delivery(9, "a")])
+    store, registry = ContentStore(spark, folder), read_catalog(spark, first).assets
+    getattr(store, load)(registry, read_table(spark, first, log))
+    for number in (6, 2):
+        arrived = [delivery(number, "a"), delivery(number + 1, "b")]
+        write_rows(f"{folder}/{log.name}.parquet/{number}.parquet", log, arrived)
+        files = stream_table(spark, folder, log)
+        deliveries.start_content_load(files, registry, store).awaitTermination()
+    stored = store.table.read().select("contentguid", "content")
+    assert_rows(stored, [("a", "<body>9</body>"), ("b", "<body>3</body>")])
+
+
 def test_content_load_from_a_real_folder(spark, catalog_of, folder, tmp_path):
     assets = catalog_of(assets=[("early", 4, None), ("late", 10, None)]).assets
     store, downloads = ContentStore(spark, folder), tmp_path / "downloads"
@@ -121,8 +142,36 @@ def test_responses_from_published_documents(spark, catalog, folder, feed, rough_
     assert_matches_sql(digests, rough_location, streams.STREAM_DOCUMENT_RESPONSES_SQL)
 
 
-@pytest.mark.parametrize("stop_at", ["product_demand", "seen_requests"])
+@pytest.mark.parametrize("stop_at", ["product_demand", "seen_callers", "seen_requests"])
 def test_product_demand(spark, catalog, folder, feed, rough_location, stop_at):
     feed("requests", lambda log: requests.start_product_demand(log, catalog, folder), stop_at)
     counts = requests.demand_table(spark, folder).read()
     assert_matches_sql(counts, rough_location, streams.STREAM_PRODUCT_DEMAND_SQL)
+
+
+def test_a_very_late_request_reads_only_the_days_of_its_batch(spark, catalog, folder, monkeypatch):
+    log = SCHEMAS["requests"]
+
+    def count(batch, *days):
+        rows = [(100 * batch + day, at(24 * (day - 1)), "shop", "P0", None, None) for day in days]
+        write_rows(f"{folder}/{log.name}.parquet/{batch}.parquet", log, rows)
+        calls = stream_table(spark, folder, log)
+        requests.start_product_demand(calls, catalog, folder).awaitTermination()
+
+    def recording_read(table, *arguments, read=Table.read, **options):
+        rows = read(table, *arguments, **options)
+        files_read.extend(file for file in rows.inputFiles() if folder in file)
+        return rows
+
+    count(1, *range(1, 11))
+    count(2, *range(10, 21))
+    files_read = []
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", recording_read)
+        count(3, 1, 20)
+    assert {re.search(r"day=2025-03-(\d+)", file)[1] for file in files_read} == {"01", "20"}
+    counts = requests.demand_table(spark, folder).read()
+    assert_rows(
+        counts.selectExpr("day(request_day)", "request_count", "caller_count"),
+        [(day, 2 if day in (1, 10, 20) else 1, 1) for day in range(1, 21)],
+    )
