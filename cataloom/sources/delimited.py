@@ -1,6 +1,10 @@
-"""Delimited text files with a header, read and written without loss.
+r"""Delimited text files with a header, read and written without loss.
 
 Values are quoted as in RFC 4180. An empty field is null, and ``""`` is the empty string.
+
+Quoted values may span lines, so such a file can only be read from its start, by one task. In the
+*escaped* dialect, which database dumps use, line feeds, carriage returns and backslashes are
+written as ``\n``, ``\r`` and ``\\``. Every record is then one line, and many tasks can share a file.
 """
 
 from __future__ import annotations
@@ -9,6 +13,7 @@ import csv
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cataloom.sources.schemas import TableSchema
 
@@ -22,14 +27,27 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_ESCAPE = r"replace(replace(replace(`{0}`, '\\', '\\\\'), '\n', '\\n'), '\r', '\\r')"
+# Between two escaped backslashes, every backslash begins some other escape.
+_UNESCAPE = r"""IF(NOT contains(`{0}`, '\\'), `{0}`, array_join(transform(
+    split(`{0}`, '\\\\\\\\'), part -> replace(replace(part, '\\n', '\n'), '\\r', '\r')), '\\'))"""
+
 
-def write_delimited(rows: DataFrame, folder: str, delimiter: str = ",") -> None:
+def write_delimited(
+    rows: DataFrame, folder: str, delimiter: str = ",", escaped: bool = False
+) -> None:
     """Write ``rows`` to a new folder of UTF-8 files, each with a header."""
+    if escaped:
+        rows = _rewrite_texts(rows, _ESCAPE)
     rows.write.options(**_DIALECT, sep=delimiter, lineSep="\n").csv(folder)
 
 
 def read_delimited(
-    spark: SparkSession, location: str | list[str], schema: TableSchema, **options: str | bool
+    spark: SparkSession,
+    location: str | list[str],
+    schema: TableSchema,
+    escaped: bool = False,
+    **options: str | bool,
 ) -> DataFrame:
     """Read files with a header into the declared columns, plus a column ``MALFORMED``.
 
@@ -38,13 +56,13 @@ def read_delimited(
 
     Records end as the header does, with or without a carriage return. ``options`` go to Spark's
     CSV reader: ``sep`` for another delimiter, and ``multiLine=False`` if no value has a line break,
-    which lets Spark split a large file.
+    which lets Spark split a large file, as it does one that is ``escaped``.
     """
     # Left to find the line end itself, the CSV reader would also rewrite those inside values.
     first = spark.read.text(location, lineSep="\n").first()
     first_line = first.value if first else ""
     line_end = "\r\n" if first_line.endswith("\r") else "\n"
-    options = {**_DIALECT, "sep": ",", "multiLine": True, "lineSep": line_end, **options}
+    options = {**_DIALECT, "sep": ",", "multiLine": not escaped, "lineSep": line_end, **options}
     header = next(csv.reader([first_line], delimiter=options["sep"]), [])
     schema.match_columns(header)
     fields = [f"`{name}` {schema.columns.get(name.lower(), 'string')}" for name in header]
@@ -55,4 +73,10 @@ def read_delimited(
         .options(**options, enforceSchema=False, nullValue=uuid.uuid4().hex)
         .csv(location, columnNameOfCorruptRecord=MALFORMED)
     )
-    return TableSchema(schema.name, {**schema.columns, MALFORMED: "string"}).conform(records)
+    records = TableSchema(schema.name, {**schema.columns, MALFORMED: "string"}).conform(records)
+    return _rewrite_texts(records, _UNESCAPE) if escaped else records
+
+
+def _rewrite_texts(rows: DataFrame, expression: str) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name != MALFORMED]
+    return rows.withColumns({name: F.expr(expression.format(name)) for name in texts})

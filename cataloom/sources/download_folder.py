@@ -1,20 +1,21 @@
 """Reads a download folder of many small XML files as deliveries.
 
 A folder holds one file per path, so ``delivery_id`` is always 0. Missing directories, empty files
-and files that vanish during the job give no rows; a load reports them as missing.
+and files that vanish during the job fail nothing; a load reports them as missing or empty.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cataloom.codes import XML_DIRECTORIES
 from cataloom.plans.reshape import literal_table
@@ -36,10 +37,15 @@ _BYTES_PER_TASK = 4 * 1024 * 1024
 
 # Reading a small file from remote storage is mostly waiting, so each task has several under way.
 _READS_PER_TASK = 16
+_FILES_PER_TASK = 20_000
 
 
 def read_download_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files ``<root>/<DIRECTORY>/*.xml``, each read whole by an executor."""
+    """All files ``<root>/<DIRECTORY>/*.xml``, for a store that only Spark can open.
+
+    Spark lists them in one process, which suits up to a few million; :func:`fetch_files` has no
+    such limit.
+    """
     present = set(filesystem.child_names(spark, root))
     directories = [
         filesystem.escape_glob(f"{root}/{directory}")
@@ -63,37 +69,47 @@ def stream_download_folder(
 
 
 def fetch_files(manifest: DataFrame, root: str) -> DataFrame:
-    """The files at each ``path`` of ``manifest``, for a folder with too many files to list.
+    """The files at each ``path`` of ``manifest``, however many the folder holds.
 
-    Every executor opens its own share of the paths, so no process ever holds them all. ``root``
-    must be a location that PyArrow can open.
+    Every executor opens its own share of the paths, so no process ever lists or holds them all. A
+    query that does not use ``file_bytes`` reads none. ``root`` must be a location that PyArrow can
+    open.
     """
     spark = manifest.sparkSession
-    uri = filesystem.qualified(spark, root).toUri().toASCIIString()
-    fields = to_arrow_schema(StructType.fromDDL(DELIVERIES.ddl))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = fs.FileSystem.from_uri(uri)
-
-        def read_file(path: str) -> dict | None:
-            found = system.get_file_info(f"{folder}/{path}")
-            if not (found.is_file and found.size):
-                return None
-            try:
-                with system.open_input_file(found.path) as file:
-                    return dict(zip(fields.names, (0, path, found.mtime, file.read())))
-            except FileNotFoundError:
-                return None
-
-        with ThreadPoolExecutor(_READS_PER_TASK) as pool:
-            for batch in batches:
-                files = pool.map(read_file, batch["path"].to_pylist())
-                yield from pa.Table.from_pylist(list(filter(None, files)), fields).to_batches()
+    # PyArrow has its own name for the S3 scheme.
+    uri = re.sub("^s3[an]:", "s3:", filesystem.qualified(spark, root).toUri().toASCIIString())
+
+    def per_file(action: Callable[[fs.FileSystem, str], object], result: pa.DataType) -> Column:
+        def visit_files(paths: pa.Array) -> pa.Array:
+            system, folder = fs.FileSystem.from_uri(uri)
+            with ThreadPoolExecutor(_READS_PER_TASK) as pool:
+                found = pool.map(lambda path: action(system, f"{folder}/{path}"), paths.to_pylist())
+                return pa.array(list(found), result)
+
+        return F.arrow_udf(visit_files, from_arrow_type(result)).asNondeterministic()("path")
+
+    def time_if_filled(system: fs.FileSystem, path: str) -> datetime | None:
+        found = system.get_file_info(path)
+        return found.mtime if found.is_file and found.size else None
+
+    def read(system: fs.FileSystem, path: str) -> bytes:
+        try:
+            with system.open_input_file(path) as file:
+                return file.read()
+        except FileNotFoundError:
+            return b""
 
     short = F.expr(f"octet_length(substring_index(path, '/', -1)) <= {_LONGEST_NAME_BYTES}")
     paths = manifest.select("path").where(F.col("path").rlike(_PLAIN_PATH) & short)
     # Paths are so small that Spark would otherwise give them to very few tasks.
-    return paths.repartition(_least_tasks(spark), "path").mapInArrow(read, DELIVERIES.ddl)
+    tasks = max(spark.sparkContext.defaultParallelism, paths.count() // _FILES_PER_TASK)
+    return (
+        paths.repartition(tasks, "path")
+        .selectExpr("0L AS delivery_id", "path")
+        .withColumn("modified_at", per_file(time_if_filled, pa.timestamp("us", "UTC")))
+        .where("modified_at IS NOT NULL")
+        .withColumn("file_bytes", per_file(read, pa.binary()))
+    )
 
 
 def _least_tasks(spark: SparkSession) -> int:

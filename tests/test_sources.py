@@ -14,7 +14,14 @@ from cataloom.sources.delimited import read_delimited, write_delimited
 from cataloom.sources.download_folder import fetch_files
 from cataloom.sources.schemas import CATALOG_TABLES, TableSchema
 from cataloom.sources.tables import Table
-from tests.support import assert_rows, rows_of, stopped_before_finishing, write_rows
+from tests.support import (
+    assert_rows,
+    physical_plan,
+    rows_of,
+    session_settings,
+    stopped_before_finishing,
+    write_rows,
+)
 
 PAIRS = TableSchema("pairs", {"key": "string", "value": "int"})
 AWKWARD_TEXT = st.none() | st.text('"\\,\n\r\t #\0\N{BYTE ORDER MARK}a📦', max_size=4)
@@ -75,16 +82,29 @@ def test_a_download_folder_is_read_byte_for_byte(spark, tmp_path):
     odd_names = ["missing", "../../outside", "nul\0", "é" * 200]
     paths = [*wanted, *(f"MARKETING_TEXT/{name}.xml" for name in ["empty", *odd_names]), None]
     manifest = literal_table(spark, [(path,) for path in paths], "path string")
-    assert_rows(fetch_files(manifest, str(root)).select("path", "file_bytes"), wanted.items())
+    fetched = fetch_files(manifest, str(root))
+    assert_rows(fetched.select("path", "file_bytes"), wanted.items())
+    assert physical_plan(fetched.drop("file_bytes")).count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("escaped", [False, True])
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(AWKWARD_TEXT, st.none() | st.integers(-9, 9), AWKWARD_TEXT), min_size=80))
-def test_delimited_files_lose_nothing(spark, tmp_path_factory, rows):
+def test_delimited_files_lose_nothing(spark, tmp_path_factory, escaped, rows):
     schema = TableSchema("texts", {"first": "string", "number": "int", "last": "string"})
     folder = str(tmp_path_factory.mktemp("delimited") / "texts")
-    write_delimited(literal_table(spark, rows, schema.ddl), folder)
-    assert_rows(read_delimited(spark, folder, schema), [(*row, None) for row in rows])
+    write_delimited(literal_table(spark, rows, schema.ddl), folder, escaped=escaped)
+    assert_rows(read_delimited(spark, folder, schema, escaped), [(*row, None) for row in rows])
+
+
+def test_one_escaped_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    rows = [(f'line {n}\r\n"quoted", C:\\new\\\\root\\\n', n) for n in range(5000)]
+    folder = str(tmp_path / "pairs")
+    write_delimited(literal_table(spark, rows, PAIRS.ddl).coalesce(1), folder, escaped=True)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        records = read_delimited(spark, folder, PAIRS, escaped=True)
+        assert len(rows_of(records.selectExpr("spark_partition_id()"))) > 8
+        assert_rows(records, [(*row, None) for row in rows])
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
