@@ -12,13 +12,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 
 def column_function(
-    function: Callable[..., Any], result_type: pa.DataType, *fixed: Any
+    function: Callable[..., Any], result_type: pa.DataType, *fixed: Any, movable: bool = False
 ) -> Callable[[Column | str], Column]:
     """A UDF that calls ``function(value, *fixed)`` once per distinct non-null value of a batch.
 
     The function travels inside the plan, so executors need not have this package installed.
     The call is marked nondeterministic only to keep the optimizer from copying it into
-    filters, which would parse every value twice.
+    filters, which would parse every value twice. That also keeps filters from moving below the
+    call; a ``movable`` one is not marked.
     """
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
 
@@ -28,4 +29,5 @@ def column_function(
         return pa.array(results, result_type).take(coded.indices)
 
     apply.__name__ = function.__name__.lstrip("_")
-    return F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()
+    udf = F.arrow_udf(apply, from_arrow_type(result_type))
+    return udf if movable else udf.asNondeterministic()

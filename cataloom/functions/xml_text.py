@@ -29,16 +29,18 @@ def is_well_formed(data: Column | str) -> Column:
     return column_function(_well_formed, pa.bool_())(data)
 
 
-def xml_nodes(content: Column | str, path: str) -> Column:
+def xml_nodes(content: Column | str, path: str, movable: bool = False) -> Column:
     """The elements and text nodes of a document, in order, as ``struct<depth, text>``.
 
     ``depth`` places a node along ``path``: for ``/body/ul/li`` it is 1 at ``/body``, 3 at
     ``/body/ul/li`` and -1 anywhere off that path. An element has null text, and a text node has
     its parent's depth. Tags, comments and processing instructions end a text node; CDATA does
-    not. The result is null for content that :func:`is_well_formed` would refuse.
+    not. The result is null for content that :func:`is_well_formed` would refuse. ``movable`` is as
+    in :func:`~cataloom.functions.arrow.column_function`.
     """
     steps = {(depth, name): depth + 1 for depth, name in enumerate(path.split("/")[1:])}
-    return column_function(_xml_nodes, _NODES, steps)(F.call_function("binary", content))
+    parse = column_function(_xml_nodes, _NODES, steps, movable=movable)
+    return parse(F.call_function("binary", content))
 
 
 def xml_escape(text: Column | str) -> Column:

@@ -67,17 +67,8 @@ def parse_content(content: DataFrame, media_types: Iterable[int] = XML_TYPES) ->
 
     Only feature documents have names. All three are null for content that does not parse.
     """
-
-    def text_at(depth: str) -> Column:
-        return F.expr(f"filter(nodes, node -> node.depth = {depth} AND node.text IS NOT NULL).text")
-
     documents = spread(of_types(content, media_types), "contentguid")
-    return documents.withColumn("nodes", xml_nodes("content", TEXT_PATH)).withColumns(
-        {
-            "names": text_at(f"IF(mediatypeid = {PRODUCT_FEATURES}, {NAME_DEPTH}, NULL)"),
-            "texts": text_at(f"IF(mediatypeid = {MARKETING_TEXT}, {BODY_DEPTH}, {ITEM_DEPTH})"),
-        }
-    )
+    return _with_texts(documents, xml_nodes("content", TEXT_PATH))
 
 
 def shown_text(content: DataFrame, media_types: Iterable[int] = XML_TYPES) -> DataFrame:
@@ -99,26 +90,45 @@ def feature_pairs(content: DataFrame, pairing: Pairing = "pad") -> DataFrame:
     ``pad`` fills the shorter list with nulls; ``cycle`` repeats both until they end together.
     """
     pairs = _escaped(_pair(parse_content(content, [PRODUCT_FEATURES]), pairing))
-    return pairs.selectExpr("contentguid", "pos", "name", "lines")
+    return pairs.where("pos IS NOT NULL").selectExpr("contentguid", "pos", "name", "lines")
+
+
+def parsed_links(catalog: Catalog, media_types: Iterable[int], how: str = "inner") -> DataFrame:
+    """Each product's links, joined to their parsed documents, from one pass over the store.
+
+    A ``left`` join also keeps the links that lead to no such document.
+    """
+    parsed = parse_content(catalog.require(*TEXT_TABLES).content, media_types)
+    links = catalog.links.where("prodid IS NOT NULL")
+    return skew_join(links, parsed.drop("content", "nodes"), "contentguid", how, like=catalog.links)
+
+
+def parsed_per_link(catalog: Catalog, media_types: Iterable[int]) -> DataFrame:
+    """The left join of :func:`parsed_links`, with a document parsed once for each of its links.
+
+    That is wasteful for all products, but a filter on ``prodid`` then spares all other XML.
+    """
+    documents = of_types(catalog.require(*TEXT_TABLES).content, media_types)
+    linked = catalog.links.where("prodid IS NOT NULL").join(documents, "contentguid", "left")
+    # Naming the product keeps the parsing above the join with the links.
+    content = F.expr("IF(length(prodid) >= 0, content, NULL)")
+    return _with_texts(linked, xml_nodes(content, TEXT_PATH, movable=True))
 
 
 def text_entries(
-    catalog: Catalog, media_types: Iterable[int], pairing: Pairing = "pad", plain: bool = False
+    links: DataFrame, media_types: Iterable[int], pairing: Pairing = "pad", plain: bool = False
 ) -> DataFrame:
-    """Entries for the ``TEXT_SECTIONS`` of the given media types, from one pass over the store.
+    """Entries for the ``TEXT_SECTIONS`` of the given media types, from :func:`parsed_links`.
 
-    Text stays XML-escaped unless ``plain`` is set.
+    A link without text gives a row without an entry. Text stays XML-escaped unless ``plain``.
     """
-    sections = {media_type: TEXT_SECTIONS[media_type] for media_type in media_types}
-    parsed = parse_content(catalog.require(*TEXT_TABLES).content, sections)
-    pairs = _pair(per_product(catalog, parsed.drop("content", "nodes")), pairing)
-    return (pairs if plain else _escaped(pairs)).select(
-        "prodid",
-        *(
-            F.when(F.expr(f"mediatypeid = {media_type}"), section.entry()).alias(section.name)
-            for media_type, section in sections.items()
-        ),
-    )
+
+    def entry(media_type: int) -> Column:
+        section, has_text = TEXT_SECTIONS[media_type], f"mediatypeid = {media_type} AND pos >= 0"
+        return F.when(F.expr(has_text), section.entry()).alias(section.name)
+
+    pairs = _pair(links, pairing)
+    return (pairs if plain else _escaped(pairs)).select("prodid", *map(entry, media_types))
 
 
 def product_texts(
@@ -126,7 +136,21 @@ def product_texts(
 ) -> DataFrame:
     """``prodid`` and the lists of :func:`text_entries`, for the products that have any."""
     sections = {media_type: TEXT_SECTIONS[media_type] for media_type in media_types}
-    return gather([text_entries(catalog, sections, pairing, plain)], list(sections.values()))
+    entries = text_entries(parsed_links(catalog, sections), sections, pairing, plain)
+    filled = entries.dropna("all", subset=[section.name for section in sections.values()])
+    return gather([filled], list(sections.values()))
+
+
+def _with_texts(documents: DataFrame, nodes: Column) -> DataFrame:
+    def text_at(depth: str) -> Column:
+        return F.expr(f"filter(nodes, node -> node.depth = {depth} AND node.text IS NOT NULL).text")
+
+    return documents.withColumn("nodes", nodes).withColumns(
+        {
+            "names": text_at(f"IF(mediatypeid = {PRODUCT_FEATURES}, {NAME_DEPTH}, NULL)"),
+            "texts": text_at(f"IF(mediatypeid = {MARKETING_TEXT}, {BODY_DEPTH}, {ITEM_DEPTH})"),
+        }
+    )
 
 
 def _escaped(pairs: DataFrame) -> DataFrame:
@@ -134,19 +158,23 @@ def _escaped(pairs: DataFrame) -> DataFrame:
 
 
 def _pair(documents: DataFrame, pairing: Pairing) -> DataFrame:
-    """Add ``pos, name, lines``, with one row for each pair; other types give a row per text."""
+    """Add ``pos, name, lines``, with one row for each pair; other types give a row per text.
+
+    A document without any gives one row, in which all three are null.
+    """
     if pairing == "pad":
-        pairs = documents.selectExpr("*", "posexplode(arrays_zip(names, texts)) AS (pos, pair)")
+        zipped = "posexplode_outer(arrays_zip(names, texts)) AS (pos, pair)"
+        pairs = documents.selectExpr("*", zipped)
         return pairs.selectExpr("*", "pair.names AS name", "pair.texts AS lines")
     if pairing != "cycle":
         raise ValueError(f"pairing must be 'pad' or 'cycle', not {pairing!r}")
     # The texts are gone through in laps, so that no array of the full length is ever built.
     laps = """sequence(0, coalesce(array_min(filter(
         transform(names, (name, i) -> i + 1L), n -> n * size(texts) % size(names) = 0)), 1) - 1)"""
+    paired = f"IF(mediatypeid <> {PRODUCT_FEATURES} OR size(names) > 0, texts, NULL)"
     return (
-        documents.where(f"mediatypeid <> {PRODUCT_FEATURES} OR size(names) > 0")
-        .selectExpr("*", f"explode({laps}) AS lap")
-        .selectExpr("*", "posexplode(texts) AS (step, lines)")
+        documents.selectExpr("*", f"explode({laps}) AS lap")
+        .selectExpr("*", f"posexplode_outer({paired}) AS (step, lines)")
         .selectExpr("*", "CAST(lap * size(texts) + step AS int) AS pos")
         .selectExpr("*", "get(names, try_mod(pos, size(names))) AS name")
     )

@@ -11,8 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.codes import PRODUCT_FEATURES
-from cataloom.operators.content import TEXT_SECTIONS, TEXT_TABLES, product_texts, text_entries
-from cataloom.operators.images import GALLERY, image_renditions, image_variants
+from cataloom.operators.content import (
+    TEXT_SECTIONS,
+    TEXT_TABLES,
+    parsed_links,
+    parsed_per_link,
+    product_texts,
+    text_entries,
+)
+from cataloom.operators.images import (
+    GALLERY,
+    checked_renditions,
+    checked_renditions_per_link,
+    image_variants,
+    usable_renditions,
+)
 from cataloom.operators.layout import (
     SECTION_TYPES,
     STANDARD,
@@ -21,16 +34,12 @@ from cataloom.operators.layout import (
     document_text,
 )
 from cataloom.operators.sections import gather
-from cataloom.operators.selection import ProductIds, Selection, product_ids
-from cataloom.operators.specs import (
-    EXT_SPEC,
-    MAIN_SPEC,
-    ext_spec_rows,
-    main_spec_rows,
-    standard_description,
-)
+from cataloom.operators.selection import ProductIds, Selection
+from cataloom.operators.specs import EXT_SPEC, MAIN_SPEC, spec_entries, standard_description
 from cataloom.plans.concurrency import run_concurrently
-from cataloom.plans.reshape import literal_table
+from cataloom.plans.reshape import literal_table, union_all
+from cataloom.plans.sizing import expecting_few_rows
+from cataloom.plans.staging import staging_scope
 from cataloom.sources.catalog import Catalog
 
 
@@ -41,13 +50,13 @@ def product_documents(
 
     An id that no table has is not ``known``, and gets a document of headings and null lists.
     """
-    members = document_members(product_sections(catalog, ids, options), options)
-    return members.select("prodid", "known", document_text().alias("document"))
+    return _documents(product_sections(catalog, ids, options), options)
 
 
 def product_document(catalog: Catalog, prodid: str, options: DocumentOptions = STANDARD) -> str:
     """The document of one product."""
-    return product_documents(catalog, prodid, options).first().document
+    with staging_scope(catalog.spark):
+        return product_documents(catalog, prodid, options).first().document
 
 
 def empty_document(spark: SparkSession, options: DocumentOptions = STANDARD) -> str:
@@ -57,11 +66,17 @@ def empty_document(spark: SparkSession, options: DocumentOptions = STANDARD) ->
     return document_members(no_product, options).select(document_text()).first()[0]
 
 
-def register_sql(documents: DataFrame, options: DocumentOptions = STANDARD) -> None:
+def register_sql(source: Catalog | DataFrame, options: DocumentOptions = STANDARD) -> None:
     """Offer documents to SQL as the view ``product_documents`` and as ``product_document(id)``.
 
-    ``documents`` may be a published table, or :func:`product_documents` to build on demand.
+    ``source`` is a table of documents, or a catalog to build them from on demand. The view over a
+    catalog is made for lookups: it parses and pivots only the assets of the ids that are asked for.
     """
+    documents = source
+    if isinstance(source, Catalog):
+        with expecting_few_rows():
+            entries = _entries(source.require(), options, per_link=True)
+        documents = _documents(_sections(source, [entries], options), options)
     spark = documents.sparkSession
     documents.createOrReplaceTempView("product_documents")
     spark.sql(
@@ -83,10 +98,20 @@ def product_sections(
     """
     catalog.require()
     if ids is None:
-        entries = _entries(catalog, options)
-    else:
-        selection = Selection(catalog.spark, ids)
-        entries = [*_entries(selection.apply(catalog), options), selection.ids]
+        return _sections(catalog, [_entries(catalog, options)], options)
+    selection = Selection(catalog.spark, ids)
+    filtered = selection.filtered(catalog)
+    with expecting_few_rows(filtered is not None):
+        entries = _entries(filtered or selection.apply(catalog), options)
+    return _sections(catalog, [entries, selection.ids], options)
+
+
+def _documents(sections: DataFrame, options: DocumentOptions) -> DataFrame:
+    members = document_members(sections, options)
+    return members.select("prodid", "known", document_text().alias("document"))
+
+
+def _sections(catalog: Catalog, entries: list[DataFrame], options: DocumentOptions) -> DataFrame:
     texts = [TEXT_SECTIONS[media_type] for media_type in options.media_types]
     sections = gather(
         entries,
@@ -102,19 +127,30 @@ def product_sections(
     return sections.withColumn("features", features.select("features").scalar())
 
 
-def _entries(catalog: Catalog, options: DocumentOptions) -> list[DataFrame]:
-    """What each source contributes. In a large catalog each first looks for its hot keys."""
+def _entries(catalog: Catalog, options: DocumentOptions, per_link: bool = False) -> DataFrame:
+    """What all sources contribute. In a large catalog each first looks for its hot keys.
+
+    Links and lines that show nothing still give a row, so no scan is needed just to find the ids.
+    """
 
     def pictures() -> DataFrame:
-        renditions = image_renditions(catalog, options.strict_numbers)
+        checked = checked_renditions_per_link(catalog) if per_link else checked_renditions(catalog)
+        renditions = usable_renditions(checked, options.strict_numbers)
         return GALLERY.entries(image_variants(renditions, catalog.links))
 
-    return run_concurrently(
+    def texts() -> DataFrame:
+        if per_link:
+            links = parsed_per_link(catalog, options.media_types)
+        else:
+            links = parsed_links(catalog, options.media_types, "left")
+        return text_entries(links, options.media_types, options.pairing, options.plain_text)
+
+    sources = run_concurrently(
         catalog.spark,
         pictures,
-        lambda: text_entries(catalog, options.media_types, options.pairing, options.plain_text),
-        lambda: MAIN_SPEC.entries(main_spec_rows(catalog)),
-        lambda: EXT_SPEC.entries(ext_spec_rows(catalog)),
+        texts,
+        lambda: spec_entries(catalog, MAIN_SPEC),
+        lambda: spec_entries(catalog, EXT_SPEC),
         lambda: standard_description(catalog).selectExpr("*", "true AS described"),
-        lambda: product_ids(catalog).selectExpr("prodid", "true AS known"),
     )
+    return union_all(sources).withColumn("known", F.lit(True))

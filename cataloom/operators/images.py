@@ -68,7 +68,7 @@ def checked_renditions(catalog: Catalog) -> DataFrame:
     asset_rows = union_all([catalog.assets, catalog.attributes])
     linked = skew_join(
         catalog.links.dropna(),
-        _described_assets(catalog, asset_rows),
+        _described(_asset_facts(catalog), ["contentguid"], like=asset_rows),
         "contentguid",
         like=catalog.links,
         lookup_like=asset_rows,
@@ -76,6 +76,18 @@ def checked_renditions(catalog: Catalog) -> DataFrame:
     return linked.selectExpr(*PICTURE, "contentguid", "url", *NUMBER_ATTRIBUTES, "bad_numbers")
 
 
+def checked_renditions_per_link(catalog: Catalog) -> DataFrame:
+    """The rows of :func:`checked_renditions`, with an asset pivoted once for each of its products.
+
+    That is wasteful for all products, but a filter on ``prodid`` then spares all other assets.
+    """
+    catalog.require(*IMAGE_TABLES)
+    uses = catalog.links.dropna().groupBy("prodid", "contentguid").count()
+    described = _described(uses.join(_asset_facts(catalog), "contentguid"), uses.columns)
+    linked = described.withColumn("link", F.explode(F.sequence(F.lit(1), "count")))
+    return linked.selectExpr(*PICTURE, "contentguid", "url", *NUMBER_ATTRIBUTES, "bad_numbers")
+
+
 def image_renditions(catalog: Catalog, strict: bool = False) -> DataFrame:
     """``prodid, imageid, contentguid, url, width, height, weight`` of each linked image.
 
@@ -176,8 +188,8 @@ def gallery_sizes(renditions: DataFrame) -> DataFrame:
     )
 
 
-def _described_assets(catalog: Catalog, asset_rows: DataFrame) -> DataFrame:
-    """One row per image asset and choice of a URL and of a value for each attribute."""
+def _asset_facts(catalog: Catalog) -> DataFrame:
+    """``contentguid`` and a struct ``value``, for each URL and each decoded attribute."""
     values = catalog.attribute_values.withColumn("number", strict_int("metavaluename"))
     # Text is carried only where it will be shown: for image ids and for bad numbers.
     shows_text = f"metaatrid = {IMAGE_ATTRIBUTES['imageid']} OR number IS NULL"
@@ -186,13 +198,17 @@ def _described_assets(catalog: Catalog, asset_rows: DataFrame) -> DataFrame:
     )
     # The URL goes through the pivot as an attribute without a code, which saves a join.
     urls = image_assets(catalog).withColumnRenamed("url", "text")
-    facts = union_all([decoded, urls]).withColumn("value", F.struct("metaatrid", "number", "text"))
+    return union_all([decoded, urls]).withColumn("value", F.struct("metaatrid", "number", "text"))
+
+
+def _described(facts: DataFrame, keys: list[str], like: DataFrame | None = None) -> DataFrame:
+    """One row per key and choice of a URL and of a value for each attribute."""
     columns = {name: f"value.metaatrid = {code}" for name, code in IMAGE_ATTRIBUTES.items()}
     columns["url"] = "value.metaatrid IS NULL"
 
     faults = ", ".join(f"'{name}=' || {name}.text" for name in NUMBER_ATTRIBUTES)
-    return pivot_all(facts, ["contentguid"], columns, like=asset_rows).selectExpr(
-        "contentguid",
+    return pivot_all(facts, keys, columns, like).selectExpr(
+        *keys,
         "url.text AS url",
         "imageid.text AS imageid",
         *(f"{name}.number AS {name}" for name in NUMBER_ATTRIBUTES),

@@ -12,7 +12,7 @@ from cataloom.plans.concurrency import map_concurrently
 from cataloom.plans.reshape import literal_table, union_all
 from cataloom.plans.sizing import input_bytes, will_broadcast
 from cataloom.plans.skew import skew_join
-from cataloom.plans.staging import stage_if_large
+from cataloom.plans.staging import stage, stage_if_large
 from cataloom.sources.catalog import PRODUCT_TABLES, Catalog
 
 # One id, several, or a table with a column prodid.
@@ -20,6 +20,13 @@ ProductIds = str | Iterable[str] | DataFrame
 
 ASSET_TABLES = ("assets", "attributes", "content")
 
+# For each table of products: its columns that refer to other tables, those tables, and their key.
+_REFERENCES = {
+    "links": (["contentguid"], ASSET_TABLES, "contentguid"),
+    "main_lines": (MAIN_ROLES, ["main_terms"], "id"),
+    "ext_lines": (EXT_ROLES, ["ext_terms"], "id"),
+}
+
 # A selection with less than this share of the links counts as a few products.
 _FEW = 0.25
 
@@ -47,12 +54,34 @@ class Selection:
     def __init__(self, spark: SparkSession, ids: ProductIds):
         if isinstance(ids, DataFrame):
             self._listed = None
-            self.ids = stage_if_large(ids.selectExpr("prodid").dropna().distinct())
+            self.ids = stage(ids.selectExpr("prodid").dropna().distinct())
         else:
             listed = sorted({ids} if isinstance(ids, str) else set(ids) - {None})
             self._listed = listed if len(listed) <= _LONGEST_FILTER else None
             self.ids = literal_table(spark, [(prodid,) for prodid in listed], "prodid string")
 
+    def filtered(self, catalog: Catalog) -> Catalog | None:
+        """The catalog of a few listed products, cut by filters that reach the scans, or ``None``.
+
+        One small job finds the assets and terms that they use. Nothing is staged, and tables that
+        are sorted by their ids skip nearly all of their pages.
+        """
+        if self._listed is None:
+            return None
+        kept = {table: self._wanted(catalog.require()[table]) for table in PRODUCT_TABLES}
+        mentions = union_all(
+            kept[table].selectExpr(f"'{table}' AS table", f"explode(array({', '.join(ids)})) AS id")
+            for table, (ids, _, _) in _REFERENCES.items()
+        )
+        used = mentions.distinct().orderBy("id").take(_LONGEST_FILTER + 1)
+        if len(used) > _LONGEST_FILTER:
+            return None
+        for table, (_, targets, key) in _REFERENCES.items():
+            ids = [row.id for row in used if row.table == table and row.id is not None]
+            is_used = F.col(key).isin(ids)
+            kept |= {target: catalog[target].where(is_used) for target in targets}
+        return catalog.replace(**kept)
+
     def apply(
         self, catalog: Catalog, tables: Collection[str] = (*PRODUCT_TABLES, *ASSET_TABLES)
     ) -> Catalog:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cataloom.codes import CATEGORY_NAME
 from cataloom.functions.ordering import Order
 from cataloom.operators.sections import Section, gather
-from cataloom.plans.sizing import is_small, will_broadcast
+from cataloom.plans.sizing import few_rows_expected, is_small, will_broadcast
 from cataloom.plans.skew import hot_keys, skew_join
 from cataloom.plans.staging import stage
 from cataloom.sources.catalog import Catalog
@@ -52,6 +52,20 @@ def ext_spec_rows(catalog: Catalog) -> DataFrame:
     return decoded.selectExpr("prodid", "head", "name", "lines")
 
 
+def spec_entries(catalog: Catalog, section: Section) -> DataFrame:
+    """The entries of ``MAIN_SPEC`` or ``EXT_SPEC``, and a row without one for each dropped line.
+
+    So the result names every product that has a line, whether or not that can be decoded.
+    """
+    if section is MAIN_SPEC:
+        lines, terms, roles = catalog.main_lines, catalog.main_terms, MAIN_ROLES
+    else:
+        lines, terms, roles = catalog.ext_lines, catalog.ext_terms, EXT_ROLES
+    decoded = F.expr(" AND ".join(f"has_{role}" for role in roles.values()))
+    entry = F.when(decoded, section.entry()).alias(section.name)
+    return _decode(lines, terms, roles, "left").select("prodid", entry)
+
+
 def main_spec(catalog: Catalog) -> DataFrame:
     """``prodid, main_spec``: each product's lines in display order."""
     return gather([MAIN_SPEC.entries(main_spec_rows(catalog))], [MAIN_SPEC])
@@ -91,28 +105,31 @@ def used_term_ids(lines: DataFrame, roles: Collection[str]) -> DataFrame:
     return ids.distinct()
 
 
-def _decode(lines: DataFrame, terms: DataFrame, roles: Mapping[str, str]) -> DataFrame:
+def _decode(
+    lines: DataFrame, terms: DataFrame, roles: Mapping[str, str], how: str = "inner"
+) -> DataFrame:
     """Add the text of every coded column, shuffling as few lines as the vocabulary's size allows.
 
     A vocabulary grows with the catalog, but its sections, names and most frequent values are a
     small core that most lines use. When the whole is too large to broadcast, that core is staged
-    so that its true size is known. Only lines with rarer values then go through a shuffle, and
-    it has no hot key left in it.
+    so that its true size is known. Only the other lines go through a shuffle, salted if some of
+    their values are still hot. After a ``left`` join, ``has_<text>`` is null for an unknown id.
     """
     lines = lines.where("prodid IS NOT NULL")
 
     def texts(vocabulary: DataFrame, column: str) -> DataFrame:
-        return vocabulary.selectExpr(f"id AS {column}", f"text AS {roles[column]}")
+        role = roles[column]
+        return vocabulary.selectExpr(f"id AS {column}", f"text AS {role}", f"true AS has_{role}")
 
     def look_up(rows: DataFrame, vocabulary: DataFrame, columns: Iterable[str]) -> DataFrame:
         for column in columns:
-            rows = skew_join(rows, texts(vocabulary, column), column, like=lines)
+            rows = skew_join(rows, texts(vocabulary, column), column, how, like=lines)
         return rows
 
     def terms_used_in(columns: Collection[str]) -> DataFrame:
         return stage(terms.join(stage(used_term_ids(lines, columns)), "id", "left_semi"))
 
-    if will_broadcast(terms):
+    if few_rows_expected() or will_broadcast(terms):
         return look_up(lines, terms, roles)
     if is_small(lines):
         return look_up(lines, terms_used_in(roles), roles)
@@ -122,6 +139,8 @@ def _decode(lines: DataFrame, terms: DataFrame, roles: Mapping[str, str]) -> Dat
     values = texts(terms, "bodyid")
     hot = hot_keys(lines, ["bodyid"], share=_FREQUENT_SHARE)
     if hot is None:
-        return skew_join(values, labelled, "bodyid")
-    frequent = skew_join(labelled, stage(hot.only(values)), "bodyid", like=lines)
-    return frequent.unionByName(skew_join(values, hot.without(labelled), "bodyid"))
+        return labelled.join(values, "bodyid", how)
+    core = stage(hot.only(values))
+    frequent = skew_join(hot.only(labelled), core, "bodyid", how, like=hot.only(lines))
+    rarer = skew_join(hot.without(labelled), values, "bodyid", how, like=hot.without(lines))
+    return frequent.unionByName(rarer)

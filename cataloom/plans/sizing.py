@@ -5,6 +5,10 @@ They use the file sizes that Spark already knows, and run no job.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_SETTING = "spark.cataloom.smallInputBytes"
@@ -16,6 +20,26 @@ _DEFAULTS = {SMALL_INPUT_SETTING: 16 * 1024 * 1024, HOT_KEY_SETTING: 200_000}
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 _SMALLEST_SHARE = 1024 * 1024
 
+_few_rows: ContextVar[bool] = ContextVar("few_rows", default=False)
+
+
+@contextmanager
+def expecting_few_rows(few: bool = True) -> Iterator[None]:
+    """Build direct plans in the block, which run no job and stage nothing while they are built.
+
+    This is for plans whose filters leave few rows of large files, which file sizes cannot show.
+    """
+    token = _few_rows.set(few)
+    try:
+        yield
+    finally:
+        _few_rows.reset(token)
+
+
+def few_rows_expected() -> bool:
+    """Whether the plan is being built inside :func:`expecting_few_rows`."""
+    return _few_rows.get()
+
 
 def setting(spark: SparkSession, name: str) -> int:
     """The session's value for one of this module's settings, or its default."""
@@ -30,6 +54,8 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all input of ``rows`` is less than one task's load, so that skew cannot hurt."""
+    if few_rows_expected():
+        return True
     return input_bytes(rows) <= setting(rows.sparkSession, SMALL_INPUT_SETTING)
 
 

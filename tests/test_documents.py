@@ -1,6 +1,8 @@
 """The shape of a document, checked against examples written by hand."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from cataloom.operators.content import TEXT_TABLES, product_content
 from cataloom.operators.documents import empty_document
 from cataloom.operators.selection import Selection
 from cataloom.plans.reshape import literal_table
-from tests.support import physical_plan, rows_of
+from cataloom.plans.staging import shared_folder
+from tests.support import physical_plan, rows_of, session_settings
 
 KETTLE = {
     "assets": [(f"img{w}", 15, f"https://media.example/{w}.jpg") for w in (75, 200, 640)],
@@ -186,6 +189,44 @@ def test_lookup_from_sql(spark, kitchen):
     assert "EqualTo(prodid,kettle)" in physical_plan(spark.sql("SELECT product_document('kettle')"))
 
 
+def parsed_documents_in(query):
+    """How many rows the executed plan of ``query`` has sent to the XML parser."""
+
+    def walk(node):
+        if node.nodeName() == "ArrowEvalPython":
+            yield node.metrics().apply("pythonNumRowsReceived").value()
+        for group in (node.children(), node.subqueries()):
+            for place in range(group.size()):
+                yield from walk(group.apply(place))
+
+    return list(walk(query._jdf.queryExecution().executedPlan()))
+
+
+@pytest.mark.parametrize("pairing", ["pad", "cycle"])
+def test_a_lookup_from_sql_parses_only_the_xml_of_its_product(spark, kitchen, pairing):
+    register_sql(kitchen, DocumentOptions(pairing=pairing))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        lookup = spark.sql("SELECT product_document('spoon')")
+        assert '{"lines":["Lid","Guide"]}' in lookup.collect()[0][0]
+    assert set(parsed_documents_in(lookup)) == {1}
+
+
+def test_the_view_for_lookups_holds_the_same_documents(spark, rough_location):
+    catalog = read_catalog(spark, rough_location)
+    register_sql(catalog)
+    assert rows_of(spark.table("product_documents")) == rows_of(product_documents(catalog))
+
+
+@pytest.mark.parametrize("longest_filter", [1000, 3], ids=["filters", "joins"])
+def test_a_lookup_leaves_nothing_staged(spark, kitchen, large_plans, monkeypatch, longest_filter):
+    monkeypatch.setattr("cataloom.operators.selection._LONGEST_FILTER", longest_filter)
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    register_sql(kitchen)
+    assert product_document(kitchen, "kettle") == compact(KETTLE_DOCUMENT)
+    assert set(shared.iterdir()) == before
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(CatalogError, match="Table cds_digcontent is missing"):
         product_documents(read_catalog(spark, str(tmp_path)))
@@ -194,6 +235,7 @@ def test_a_missing_table_is_named(spark, tmp_path):
 def test_all_documents_take_one_pass_over_the_xml_and_no_single_task(kitchen):
     plan = physical_plan(product_documents(kitchen))
     assert plan.count("ArrowEvalPython") == 1
+    assert not re.search(r"FileScan parquet \[prodid#\d+\]", plan)
     for unwanted in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython"):
         assert unwanted not in plan
 

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cataloom.operators.specs import main_spec_rows
 from cataloom.plans.concurrency import map_concurrently
 from cataloom.plans.pivot import pivot_all
 from cataloom.plans.reshape import literal_table
@@ -45,6 +46,23 @@ def test_a_key_with_a_third_of_all_rows_is_spread_over_tasks(spark, large_plans,
     assert max(per_task.values()) < 8_000
 
 
+def test_values_beyond_the_broadcast_ones_are_spread_too(catalog_of, large_plans, monkeypatch):
+    monkeypatch.setattr("cataloom.plans.skew.MAX_HOT_KEYS", 2)
+    catalog = catalog_of(
+        main_lines=[(f"P{n}", "0", str(n % 4), 1) for n in range(40_000)],
+        main_terms=[(str(n), str(n)) for n in range(4)],
+    )
+    settings = {
+        HOT_KEY_SETTING: "500",
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with session_settings(catalog.spark, settings):
+        per_task = rows_of(main_spec_rows(catalog).select(F.spark_partition_id()))
+    assert per_task.total() == 40_000
+    assert max(per_task.values()) < 6_000
+
+
 def test_both_sides_of_an_inner_join_may_have_hot_keys(spark, large_plans):
     def table(column, **sizes):
         rows = [(key, n) for key, size in sizes.items() for n in range(size)]
