@@ -4,16 +4,20 @@ Products with equal sets of lines are folded into one set first. The distinct se
 by prefix filtering: with lines ordered from rare to common, two sets that overlap enough must share
 two of their first few lines. Only sets that do are compared in full. Asking for two shared lines
 rather than one keeps candidates few even when, in a large catalog, no single line is rare.
+Their sizes, the places of the shared lines and a bitmap of each set rule out most of the rest.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cataloom.operators.selection import product_ids
 from cataloom.operators.specs import ext_spec_rows
+from cataloom.plans.reshape import union_all
 from cataloom.plans.skew import colocate, skew_join
 from cataloom.plans.staging import stage, stage_if_large
 from cataloom.plans.windows import with_group_totals
@@ -22,6 +26,10 @@ from cataloom.sources.catalog import Catalog
 # Signatures of two lines grow with the square of a prefix, so longer sets sign with single lines.
 _LONGEST_TWO_LINE_SET = 100
 
+# Sizes within a band differ by less than this factor. A set's bitmap has so many 64-bit words.
+_BAND_RATIO = 1.5
+_BITMAP_WORDS = 2
+
 # Rows multiply when they are paired, so each side of a task gets only this share of the usual.
 _GRID_SHARE = 0.01
 
@@ -32,21 +40,9 @@ def similar_products(catalog: Catalog, threshold: float = 0.8) -> DataFrame:
     A product's set is its distinct lines with section, name and value, each represented by a
     64-bit hash. ``prodid_a`` is the smaller id.
     """
-    if not 0.5 < threshold <= 1:
-        raise ValueError(f"threshold must be above 0.5 and at most 1, not {threshold}")
-    products = stage(_line_sets(catalog))
-    sets = stage_if_large(products.drop("prodid").dropDuplicates(["set_id"]))
-
-    compared = _candidates(sets, Fraction(threshold).limit_denominator(10_000))
-    for side in "ab":
-        lines = sets.selectExpr(f"set_id AS set_{side}", f"lines AS lines_{side}")
-        compared = skew_join(compared, lines, f"set_{side}")
-    similar_sets = (
-        compared.selectExpr("*", "size(array_intersect(lines_a, lines_b)) AS shared")
-        .selectExpr("*", "size(lines_a) + size(lines_b) - shared AS together")
-        .selectExpr("set_a", "set_b", "shared / together AS similarity")
-        .where(F.col("similarity") >= threshold)
-    )
+    products = stage(_line_sets(_distinct_lines(catalog)))
+    sets = _distinct_sets(products)
+    similar_sets = _verified(candidate_sets(sets, sets, threshold), sets, threshold)
     shared_sets = products.groupBy("set_id").count().where("count > 1")
     equal_sets = shared_sets.selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity")
 
@@ -59,6 +55,72 @@ def similar_products(catalog: Catalog, threshold: float = 0.8) -> DataFrame:
     )
 
 
+def replacement_products(before: Catalog, after: Catalog, threshold: float = 0.5) -> DataFrame:
+    """``prodid, replacement_id, similarity`` for each product that ``after`` no longer has.
+
+    The replacement is the product of ``after`` whose set of lines is most similar to the one that
+    the withdrawn product had, and of several the smallest id. Without one that reaches
+    ``threshold``, it and the similarity are null.
+    """
+    withdrawn = stage(product_ids(before).join(product_ids(after), "prodid", "left_anti"))
+    last_lines = stage(skew_join(before.ext_lines, withdrawn, "prodid", "left_semi"))
+    lines = _distinct_lines(before.replace(ext_lines=last_lines)).union(_distinct_lines(after))
+    products = stage(_line_sets(lines))
+    gone = stage(products.join(withdrawn, "prodid", "left_semi"))
+    listed = products.join(withdrawn, "prodid", "left_anti")
+    wanted, offered = _distinct_sets(gone), _distinct_sets(listed)
+
+    candidates = [
+        candidate_sets(wanted, offered, threshold),
+        candidate_sets(offered, wanted, threshold).toDF("set_b", "set_a"),
+        wanted.selectExpr("set_id AS set_a", "set_id AS set_b"),
+    ]
+    similar_sets = _verified(union_all(candidates), _distinct_sets(products), threshold)
+    firsts = listed.groupBy(F.col("set_id").alias("set_b")).agg(F.expr("min(prodid) AS first"))
+    best = (
+        skew_join(stage_if_large(similar_sets), firsts, "set_b")
+        .groupBy(F.col("set_a").alias("set_id"))
+        .agg(
+            F.expr("min(struct(-similarity, first)).first AS replacement_id"),
+            F.expr("max(similarity) AS similarity"),
+        )
+    )
+    replaced = skew_join(gone.select("prodid", "set_id"), best, "set_id").drop("set_id")
+    return withdrawn.join(replaced, "prodid", "left")
+
+
+def distinct_line_sets(catalog: Catalog) -> DataFrame:
+    """Each different set of lines that the products have, as :func:`candidate_sets` takes them."""
+    return _distinct_sets(_line_sets(_distinct_lines(catalog)))
+
+
+def candidate_sets(shorter: DataFrame, longer: DataFrame, threshold: float) -> DataFrame:
+    """``set_a, set_b``: a set of ``shorter`` and one of ``longer`` that may reach the threshold.
+
+    Of two sets of one size, that with the smaller id counts as shorter. A set shares at least ``t``
+    of its lines with a similar shorter one, and ``2t / (1 + t)`` with a similar longer one.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
+    least = Fraction(math.floor(threshold * 10_000 + 1e-9) or 1, 10_000)
+    limit, t, whole = _LONGEST_TWO_LINE_SET, least.numerator, least.denominator
+    shortest_partner = f"(size * {t} + {whole - 1}) DIV {whole}"
+    pairs = _many_to_many(
+        _signatures(longer, "b", least, int(limit / least), shortest_partner),
+        _signatures(shorter, "a", 2 * least / (1 + least), limit, "size"),
+        "signature",
+    )
+    # Each line flips one bit of its set's bitmap, so sets differ in at least as many lines as bits.
+    differing = " + ".join(f"bit_count(bits_a[{n}] ^ bits_b[{n}])" for n in range(_BITMAP_WORDS))
+    return stage_if_large(
+        pairs.where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
+        .where(f"least(reach_a, reach_b) * {whole + t} >= (size_a + size_b) * {t}")
+        .where(f"({differing}) * {whole + t} <= (size_a + size_b) * {whole - t}")
+        .selectExpr("set_a", "set_b")
+        .distinct()
+    )
+
+
 def identical_products(catalog: Catalog) -> DataFrame:
     """``prodid, group_id, group_size`` for the products whose set of lines another has too.
 
@@ -84,9 +146,9 @@ def _distinct_lines(catalog: Catalog) -> DataFrame:
     return colocate(hashed, ["prodid"], like=catalog.ext_lines).distinct()
 
 
-def _line_sets(catalog: Catalog) -> DataFrame:
+def _line_sets(lines: DataFrame) -> DataFrame:
     """``prodid, set_id, lines`` with the rarest lines first, and how many are ``unshared``."""
-    lines = stage_if_large(_distinct_lines(catalog))
+    lines = stage_if_large(lines)
     holders = lines.groupBy("line").agg(F.expr("count(*) AS holders")).where("holders > 1")
     return (
         skew_join(lines, stage_if_large(holders), "line", "left")
@@ -100,41 +162,56 @@ def _line_sets(catalog: Catalog) -> DataFrame:
     )
 
 
-def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``set_a, set_b``: all pairs of sets that can reach the threshold, the shorter set first.
+def _distinct_sets(products: DataFrame) -> DataFrame:
+    return stage_if_large(products.drop("prodid").dropDuplicates(["set_id"]))
 
-    A set shares at least ``t`` of its lines with a similar shorter one, and at least
-    ``2t / (1 + t)`` of them with a similar longer one.
-    """
-    limit = _LONGEST_TWO_LINE_SET
-    shorter = _signatures(sets, "a", 2 * threshold / (1 + threshold), limit)
-    longer = _signatures(sets, "b", threshold, int(limit / threshold))
-    return stage_if_large(
-        _many_to_many(longer, shorter, "signature")
-        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-        .where(f"size_a * {threshold.denominator} >= size_b * {threshold.numerator}")
-        .selectExpr("set_a", "set_b")
-        .distinct()
+
+def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``set_a, set_b, similarity`` of the candidates that do reach the threshold."""
+    for side in "ab":
+        lines = sets.selectExpr(f"set_id AS set_{side}", f"lines AS lines_{side}")
+        candidates = skew_join(candidates, lines, f"set_{side}")
+    return (
+        candidates.selectExpr("*", "size(array_intersect(lines_a, lines_b)) AS shared")
+        .selectExpr("*", "size(lines_a) + size(lines_b) - shared AS together")
+        .selectExpr("set_a", "set_b", "shared / together AS similarity")
+        .where(F.col("similarity") >= threshold)
     )
 
 
-def _signatures(sets: DataFrame, side: str, overlap: Fraction, two_line_limit: int) -> DataFrame:
+def _signatures(
+    sets: DataFrame, side: str, overlap: Fraction, two_line_limit: int, least_size: str
+) -> DataFrame:
     """The signatures of sets that must share ``overlap`` of their lines with a partner.
 
     If all but ``k`` lines are shared, two of the first ``k + 2`` are. Lines that no other product
-    has use up places in that prefix, but need no signature.
+    has use up places in that prefix, but need no signature. A signature also names a band of sizes,
+    and a set signs in each band from ``least_size`` to its own. ``reach`` is the most lines that it
+    can share with a set if those of the signature are the first they share.
     """
     spare = 1 - overlap
     prefix_length = f"size * {spare.numerator} DIV {spare.denominator} + 2"
-    # A line signs together with each later line of the prefix, and in a long set with itself.
-    first = f"IF(size > {_LONGEST_TWO_LINE_SET}, place + 1, place + 2)"
-    partners = f"slice(prefix, {first}, IF(size <= {two_line_limit}, size(prefix), 1))"
+    # A line signs together with each later line of the prefix. It signs by itself in a long set,
+    # and in one so short that a single shared line may be enough.
+    alone = f"size > {_LONGEST_TWO_LINE_SET} OR size * {overlap.numerator} <= {overlap.denominator}"
+    partners = f"slice(prefix, first + 1, IF(size <= {two_line_limit}, size(prefix), 1))"
+    bands = f"sequence(int(log({_BAND_RATIO}, {least_size})), int(log({_BAND_RATIO}, size)))"
+    bits = f"""transform(sequence(0, {_BITMAP_WORDS - 1}), word -> aggregate(
+        filter(lines, line -> pmod(line >> 6, {_BITMAP_WORDS}) = word),
+        0L, (flipped, line) -> flipped ^ shiftleft(1L, int(line & 63))))"""
     return (
-        sets.selectExpr("*", "bigint(size(lines)) AS size")
+        sets.selectExpr("*", "bigint(size(lines)) AS size", f"{bits} AS bits")
         .selectExpr("*", f"greatest({prefix_length} - unshared, 0) AS signing")
         .selectExpr("*", "slice(lines, unshared + 1, signing) AS prefix")
         .selectExpr("*", "posexplode(prefix) AS (place, line)")
-        .selectExpr("*", f"explode({partners}) AS partner")
-        .selectExpr("set_id", "size", "xxhash64(line, partner)")
-        .toDF(f"set_{side}", f"size_{side}", "signature")
+        .selectExpr("*", f"IF({alone}, place, place + 1) AS first")
+        .selectExpr("*", f"posexplode({partners}) AS (step, partner)")
+        .selectExpr("*", f"explode({bands}) AS band")
+        .selectExpr(
+            f"set_id AS set_{side}",
+            f"size AS size_{side}",
+            f"bits AS bits_{side}",
+            f"size - unshared - first - step + int(partner <> line) AS reach_{side}",
+            "xxhash64(line, partner, band) AS signature",
+        )
     )

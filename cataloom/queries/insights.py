@@ -15,7 +15,7 @@ from cataloom.queries.content import SHOWN_TEXT_SQL
 from cataloom.queries.documents import PRODUCT_IDS_SQL
 from cataloom.queries.images import STANDARD_IMAGE_SQL
 from cataloom.queries.specs import EXT_SPEC_ROWS_SQL, MAIN_SPEC_ROWS_SQL, STANDARD_DESCRIPTION_SQL
-from cataloom.sources.catalog import read_catalog
+from cataloom.sources.catalog import read_catalog, read_next_catalog
 
 CATEGORIZED_LINES_SQL = f"""
 FROM ({EXT_SPEC_ROWS_SQL}) LEFT JOIN (
@@ -148,6 +148,12 @@ def similar_products(spark: SparkSession, location: str) -> DataFrame:
     return similarity.similar_products(read_catalog(spark, location))
 
 
+def withdrawn_product_replacements(spark: SparkSession, location: str) -> DataFrame:
+    """For each product that the next catalog withdraws, the closest one to redirect its page to."""
+    catalog, following = read_catalog(spark, location), read_next_catalog(spark, location)
+    return similarity.replacement_products(catalog, following)
+
+
 def identical_products(spark: SparkSession, location: str) -> DataFrame:
     """Groups of products with the very same extended specification: probably listed twice."""
     return similarity.identical_products(read_catalog(spark, location))

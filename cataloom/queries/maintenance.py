@@ -9,8 +9,9 @@ from cataloom.jobs.catalog_maintenance import (
     extract_products,
     remove_repeated_rows,
 )
+from cataloom.jobs.change_capture import apply_change_feed, write_change_feed
 from cataloom.plans.staging import new_folder
-from cataloom.sources.catalog import read_catalog, read_table
+from cataloom.sources.catalog import read_catalog, read_next_catalog, read_table, write_catalog
 from cataloom.sources.schemas import CATALOG_TABLES, REQUESTS
 
 
@@ -80,3 +81,29 @@ VOCABULARY_COMPACTION_SQL = " UNION ALL ".join(
         ("ext", "cds_evocez", "cds_especez", "sectid, hdrid, bodyid"),
     ]
 )
+
+
+def catalog_change_capture(spark: SparkSession, location: str) -> DataFrame:
+    """The written feed of row changes up to the next catalog, after applying it to a copy."""
+    catalog, folder = read_catalog(spark, location), new_folder(spark, "changes")
+    feed = write_change_feed(catalog, read_next_catalog(spark, location), folder).read()
+    write_catalog(catalog, f"{folder}/catalog")
+    apply_change_feed(feed, f"{folder}/catalog")
+    return feed
+
+
+CATALOG_CHANGE_CAPTURE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{schema.name}' AS table_name,
+           to_json(struct_pack({", ".join(sorted(schema.columns))}))::VARCHAR AS row_json,
+           count(old) AS old_count, count(*) - count(old) AS new_count
+    FROM (
+        SELECT *, true AS old FROM {schema.name} UNION ALL BY NAME FROM {
+            f"next_{schema.name}"
+            if table == "content"
+            else f"next_catalog WHERE table_name = '{schema.name}'"
+        }
+    ) GROUP BY row_json HAVING old_count <> new_count
+    """
+    for table, schema in CATALOG_TABLES.items()
+)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.plans.concurrency import map_concurrently
 from cataloom.sources import filesystem
-from cataloom.sources.schemas import CATALOG_TABLES, CatalogError, TableSchema
+from cataloom.sources.schemas import CATALOG_TABLES, NEXT_CATALOG, CatalogError, TableSchema
 from cataloom.sources.versions import VersionedFolder
 
 # The tables that name products. There is no product table: a product is an id in any of these.
@@ -90,6 +90,23 @@ def read_catalog(spark: SparkSession, location: str, file_format: str = "parquet
     return Catalog(spark, open_table)
 
 
+def read_next_catalog(spark: SparkSession, location: str) -> Catalog:
+    """The supplier's following dump, where it lies beside a catalog in two tables.
+
+    ``next_cds_digcontent_data`` is its XML store. ``next_catalog`` stacks the other nine tables,
+    and names the one that a row belongs to in ``table_name``.
+    """
+
+    def open_table(name: str) -> DataFrame:
+        if name == CATALOG_TABLES["content"].name:
+            return _open(spark, location, f"next_{name}", "parquet")
+        stacked = _open(spark, location, NEXT_CATALOG.name, "parquet")
+        NEXT_CATALOG.match_columns(stacked.columns)
+        return stacked.where(f"table_name = '{name}'")
+
+    return Catalog(spark, open_table)
+
+
 def read_database(spark: SparkSession, database: str) -> Catalog:
     """A catalog whose tables are registered with Spark in ``database``."""
 

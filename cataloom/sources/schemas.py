@@ -80,6 +80,9 @@ CATALOG_TABLES = {
     "ext_terms": _table("cds_evocez", id="string", text="string"),
 }
 
+# The next dump of all those tables but the content, stacked. It has their columns besides this one.
+NEXT_CATALOG = _table("next_catalog", table_name="string")
+
 # Every file that has arrived in the download folder. No column is null, and delivery_id is unique.
 DELIVERIES = _table(
     "content_files",

@@ -1,7 +1,13 @@
-"""A change to any table reaches exactly the products that use the changed row."""
+"""Changes between two catalogs: the rows that differ, and the products that they reach."""
 
+import pytest
+
+from cataloom import CatalogError, read_catalog
+from cataloom.jobs.change_capture import apply_change_feed, row_changes, write_change_feed
 from cataloom.operators.changes import changed_products
-from tests.support import assert_rows
+from cataloom.sources.catalog import read_next_catalog, write_catalog
+from cataloom.sources.schemas import CATALOG_TABLES
+from tests.support import assert_rows, rows_of, stopped_before_finishing
 
 UNCHANGED = {
     "links": [
@@ -48,3 +54,34 @@ def test_changes_reach_their_products_and_row_order_is_none(catalog_of):
     expected = ["added", "withdrawn", *(f"by {cause}" for cause in causes)]
     found = changed_products(version(BEFORE, 1), version(AFTER, -1))
     assert_rows(found, [(prodid,) for prodid in expected])
+
+
+def test_a_feed_counts_copies_and_tells_null_from_empty(spark, catalog_of, tmp_path):
+    before = catalog_of(main_lines=[("P", "h", None, 1)], descriptions=[("P", "é"), ("Q", "same")])
+    after = catalog_of(
+        main_lines=[("P", "h", "", 1)], descriptions=[*[("P", "é")] * 3, ("Q", "same")]
+    )
+    assert_rows(
+        row_changes(before, after),
+        [
+            ("cds_mspecez", '{"bodyid":null,"displayorder":1,"hdrid":"h","prodid":"P"}', 1, 0),
+            ("cds_mspecez", '{"bodyid":"","displayorder":1,"hdrid":"h","prodid":"P"}', 0, 1),
+            ("cds_stdnez", '{"description":"é","prodid":"P"}', 1, 3),
+        ],
+    )
+    with pytest.raises(CatalogError, match="next_catalog is missing"):
+        row_changes(before, read_next_catalog(spark, str(tmp_path)))
+
+
+def test_a_feed_gives_the_next_catalog_however_often_it_is_applied(spark, rough_location, tmp_path):
+    before, after = read_catalog(spark, rough_location), read_next_catalog(spark, rough_location)
+    feed, stored = write_change_feed(before, after, str(tmp_path)).read(), f"{tmp_path}/stored"
+    write_catalog(before, stored)
+    with stopped_before_finishing("stored"):
+        apply_change_feed(feed, stored)
+    assert rows_of(read_catalog(spark, stored).links) == rows_of(before.links)
+    expected = {table: rows_of(after[table]) for table in CATALOG_TABLES}
+    for _ in range(2):
+        apply_change_feed(feed, stored)
+        updated = read_catalog(spark, stored)
+        assert {table: rows_of(updated[table]) for table in CATALOG_TABLES} == expected

@@ -8,16 +8,27 @@ import pytest
 
 from cataloom import read_catalog
 from cataloom.operators.families import product_families
-from cataloom.operators.similarity import similar_products
+from cataloom.operators.similarity import (
+    candidate_sets,
+    distinct_line_sets,
+    replacement_products,
+    similar_products,
+)
+from cataloom.queries.insights import withdrawn_product_replacements
 from cataloom.queries.specs import EXT_SPEC_ROWS_SQL
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import as_next_catalog, assert_rows, rows_of, run_sql
 
 
-def all_similar_pairs(location, threshold=0.8):
+def line_sets(location):
     sets = defaultdict(set)
     for prodid, *line in rows_of(run_sql(location, EXT_SPEC_ROWS_SQL)):
         if None not in line:
             sets[prodid].add(tuple(line))
+    return sets
+
+
+def all_similar_pairs(location, threshold=0.8):
+    sets = line_sets(location)
     scored = [
         (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(sorted(sets, key=str.encode), 2)
@@ -55,7 +66,7 @@ def near_copies(location_of):
     return location_of(ext_lines=lines + lines[::9], ext_terms=terms)
 
 
-@pytest.mark.parametrize("threshold", [0.6, 0.8, 1.0])
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 0.8, 1.0])
 def test_every_similar_pair_is_found(spark, near_copies, threshold):
     expected = all_similar_pairs(near_copies, threshold)
     assert len(expected) > 50
@@ -71,6 +82,52 @@ def test_similar_pairs_of_the_sample_catalog(spark, sample_catalogs):
     assert_rows(similar_products(read_catalog(spark, location)), all_similar_pairs(location))
 
 
+def test_a_catalog_without_rare_lines_has_few_candidates(spark, location_of):
+    random = Random(5)
+    choices = [[random.randrange(3) for _ in range(30)] for _ in range(600)]
+    choices += [[(values[0] + 1) % 3, *values[1:]] for values in choices[:50]]
+    location = location_of(
+        ext_lines=[
+            (f"P{number}", "0", str(name), str(value))
+            for number, values in enumerate(choices)
+            for name, value in enumerate(values)
+        ],
+        ext_terms=[(str(n), str(n)) for n in range(30)],
+    )
+    catalog, expected = read_catalog(spark, location), all_similar_pairs(location)
+    assert_rows(similar_products(catalog), expected)
+    sets = distinct_line_sets(catalog)
+    assert len(expected) <= candidate_sets(sets, sets, 0.8).count() < 2 * len(expected)
+
+
+def test_a_withdrawn_product_gets_the_most_similar_listed_one(spark, near_copies):
+    before, sets = read_catalog(spark, near_copies), line_sets(near_copies)
+    listed = {prodid for prodid in sets if prodid.endswith(("-0", "-9", "-13"))}
+    after = before.replace(ext_lines=before.ext_lines.where(before.ext_lines.prodid.isin(listed)))
+
+    def best(prodid):
+        own = sets[prodid]
+        score, other = min((-len(own & sets[b]) / len(own | sets[b]), b) for b in listed)
+        return (prodid, other, -score) if score <= -0.5 else (prodid, None, None)
+
+    withdrawn = {row.prodid for row in before.ext_lines.collect()} - listed - {None}
+    assert_rows(replacement_products(before, after), map(best, withdrawn))
+
+
+def test_replacements_compare_texts_and_one_line_may_be_enough(spark, location_of):
+    location = location_of(
+        ext_lines=[("gone", "a", "a", "a"), ("odd", "a", "a", "b"), ("linked", "a", "a", "a")],
+        ext_terms=[("a", "Same"), ("b", "Odd")],
+        **as_next_catalog(
+            links=[("linked", None)],
+            ext_lines=[("new", "b", "b", "b"), ("new", "b", "b", "a")],
+            ext_terms=[("b", "Same"), ("a", "Extra")],
+        ),
+    )
+    replacements = withdrawn_product_replacements(spark, location)
+    assert_rows(replacements, [("gone", "new", 0.5), ("odd", None, None)])
+
+
 def test_a_long_chain_is_one_family_and_a_placeholder_is_no_tie(spark, location_of):
     chain = Random(4).sample([f"P{number}" for number in range(500)], 500)
     links = [(prodid, f"step{n + side}") for n, prodid in enumerate(chain) for side in (0, 1)]
