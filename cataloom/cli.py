@@ -20,6 +20,7 @@ from cataloom.jobs.catalog_maintenance import (
     extract_products,
     remove_repeated_rows,
 )
+from cataloom.jobs.change_capture import CHANGE_FEED, apply_change_feed, write_change_feed
 from cataloom.jobs.content_store import ContentStore
 from cataloom.jobs.export import export_documents, export_to_table
 from cataloom.jobs.publish import publish_catalog
@@ -29,6 +30,8 @@ from cataloom.learning.categories import propose_categories, score_catalog
 from cataloom.operators.deliveries import content_manifest
 from cataloom.operators.documents import product_document, product_documents
 from cataloom.operators.layout import DocumentOptions
+from cataloom.operators.similarity import replacement_products
+from cataloom.plans.reports import collect_reports
 from cataloom.plans.staging import staging_scope
 from cataloom.session import build_session
 from cataloom.sources.catalog import BATCH_BYTES, Catalog, read_catalog, read_table, stream_table
@@ -38,6 +41,7 @@ from cataloom.sources.download_folder import (
     stream_download_folder,
 )
 from cataloom.sources.schemas import DELIVERIES, REQUESTS
+from cataloom.sources.tables import Table
 from cataloom.streaming.deliveries import (
     start_content_load,
     start_delivery_quality,
@@ -50,7 +54,8 @@ Command = Callable[[SparkSession, Arguments], dict | str | None]
 
 _ARGUMENTS = {
     "catalog": {"help": "folder of the catalog's Parquet tables"},
-    "previous": {"help": "folder of the catalog that the documents were built from"},
+    "previous": {"help": "folder of the catalog's previous dump"},
+    "feed": {"help": "folder of a feed of row changes"},
     "model": {"help": "folder of the category model"},
     "target": {"help": "folder to write to"},
     "dump": {"help": "folder of the supplier's delimited text files"},
@@ -62,9 +67,10 @@ _ARGUMENTS = {
     "--id-file": {"help": "only the products in this text file, one id per line"},
     "--store": {"help": "take XML from this content store, not from the catalog's own table"},
     "--downloads": {"help": "take files from this download folder, not from content_files"},
-    "--no-listing": {"action": "store_true", "help": "open the wanted downloads one by one"},
+    "--list-downloads": {"action": "store_true", "help": "list the folder, if only Spark reads it"},
     "--delimiter": {"default": ",", "help": "the character between fields"},
     "--single-line": {"action": "store_true", "help": "no value has a line break: split big files"},
+    "--escaped": {"action": "store_true", "help": "line breaks are written \\n: split big files"},
     "--mode": {"choices": ["full", "append", "merge"], "default": "merge"},
     "--published": {"help": "look documents up in this published table instead of building them"},
     "--interval": {"help": "keep running, with a batch this often, as in '1 minute'"},
@@ -76,7 +82,7 @@ _ARGUMENTS = {
     "--strict-numbers": {"action": "store_true", "help": "fail on a bad image attribute"},
     "--features-from": {"metavar": "PRODID", "help": "show this product's features everywhere"},
 }
-_FILE_OPTIONS = ("--downloads", "--no-listing")
+_FILE_OPTIONS = ("--downloads", "--list-downloads")
 _STREAM_OPTIONS = ("--interval", "--batch-bytes")
 _DOCUMENT_OPTIONS = tuple(f"--{field.name.replace('_', '-')}" for field in fields(DocumentOptions))
 
@@ -143,7 +149,7 @@ def _existing_store(spark: SparkSession, given: Arguments) -> ContentStore:
 def _deliveries(spark: SparkSession, given: Arguments) -> DataFrame:
     if not given.downloads:
         return read_table(spark, given.catalog, DELIVERIES)
-    if not given.no_listing:
+    if given.list_downloads:
         return read_download_folder(spark, given.downloads)
     return fetch_files(content_manifest(read_catalog(spark, given.catalog).assets), given.downloads)
 
@@ -167,11 +173,11 @@ def _options(given: Arguments) -> DocumentOptions:
     return DocumentOptions(**{name: getattr(given, name) for name in names})
 
 
-@_command("import", "dump", "target", "--delimiter", "--single-line")
+@_command("import", "dump", "target", "--delimiter", "--single-line", "--escaped")
 def _import(spark: SparkSession, given: Arguments) -> dict:
     """Import the supplier's delimited text files as a Parquet catalog."""
-    options = {"sep": given.delimiter, "multiLine": not given.single_line}
-    result = import_catalog(spark, given.dump, given.target, **options)
+    options = {"sep": given.delimiter, "multiLine": not (given.single_line or given.escaped)}
+    result = import_catalog(spark, given.dump, given.target, escaped=given.escaped, **options)
     return {"records_quarantined": result.quarantine.count()}
 
 
@@ -188,15 +194,50 @@ def _load(spark: SparkSession, given: Arguments) -> dict:
 def _purge(spark: SparkSession, given: Arguments) -> dict:
     """Delete the stored XML that no product uses."""
     store = _existing_store(spark, given)
-    store.purge(read_catalog(spark, given.catalog).links)
-    return {"stored": store.table.read().count()}
+    superseded = store.purge(read_catalog(spark, given.catalog).links)
+    return {"stored": store.table.read().count(), "superseded": superseded}
+
+
+@_command("empty", "store")
+def _empty(spark: SparkSession, given: Arguments) -> dict:
+    """Leave a content store without rows, and name the folders that it no longer needs."""
+    return {"superseded": _existing_store(spark, given).empty()}
+
+
+@_command("clear", "store")
+def _clear(spark: SparkSession, given: Arguments) -> dict:
+    """Rewrite a content store without replaced XML, and name the folders it no longer needs."""
+    return {"superseded": _existing_store(spark, given).clear_superseded()}
+
+
+@_command("capture", "previous", "catalog", "feed")
+def _capture(spark: SparkSession, given: Arguments) -> dict:
+    """Write the row changes between two dumps of a catalog as a feed."""
+    before, after = read_catalog(spark, given.previous), read_catalog(spark, given.catalog)
+    return {"changed_rows": write_change_feed(before, after, given.feed).read().count()}
+
+
+@_command("apply", "feed", "catalog")
+def _apply(spark: SparkSession, given: Arguments) -> None:
+    """Bring a catalog up to date from a feed of row changes."""
+    feed = Table(spark, given.feed, CHANGE_FEED)
+    if not feed.version():
+        raise SystemExit(f"There is no feed at {given.feed}; write it with 'capture'.")
+    apply_change_feed(feed.read(), given.catalog)
+
+
+@_command("redirects", "previous", "catalog", "target")
+def _redirects(spark: SparkSession, given: Arguments) -> None:
+    """Write the closest listed product for each withdrawn one to a new Parquet folder."""
+    before, after = read_catalog(spark, given.previous), read_catalog(spark, given.catalog)
+    with staging_scope(spark):
+        replacement_products(before, after).write.parquet(given.target)
 
 
 @_command("document", "catalog", "prodid", "--store", *_DOCUMENT_OPTIONS)
 def _document(spark: SparkSession, given: Arguments) -> str:
     """Print the document of one product."""
-    with staging_scope(spark):
-        return product_document(_catalog(spark, given), given.prodid, _options(given))
+    return product_document(_catalog(spark, given), given.prodid, _options(given))
 
 
 @_command("export", "catalog", "target", "--store", "--id-file", *_DOCUMENT_OPTIONS)
@@ -333,10 +374,11 @@ def _stream_demand(spark: SparkSession, given: Arguments) -> None:
 
 
 @_command("report", "name", "catalog", "target")
-def _report(spark: SparkSession, given: Arguments) -> None:
-    """Write the result of a ready-made query to a new Parquet folder."""
+def _report(spark: SparkSession, given: Arguments) -> dict | None:
+    """Write the result of a ready-made query to a new Parquet folder, and say what it left out."""
     available = named_queries()
     if given.name not in available:
         raise SystemExit(f"Unknown query {given.name}. Choose from: {', '.join(sorted(available))}")
-    with staging_scope(spark):
+    with staging_scope(spark), collect_reports() as left_out:
         available[given.name](spark, given.catalog).write.parquet(given.target)
+    return left_out or None

@@ -9,6 +9,7 @@ from cataloom.codes import BOX_CONTENTS, KEY_SELLING_POINTS, MARKETING_TEXT, PRO
 from cataloom.functions.json_text import json_value
 from cataloom.operators import content
 from cataloom.operators.layout import SELLING_POINTS, document_members
+from cataloom.plans.reports import reporting
 from cataloom.sources.catalog import read_catalog
 
 # The tags and text nodes of every stored document with one root, properly nested tags, and only
@@ -84,12 +85,12 @@ END
 def xml_text_lines(spark: SparkSession, location: str) -> DataFrame:
     """The text lines of the stored marketing, selling-point and box documents.
 
-    The number of documents that cannot be parsed is reported to the session's listeners as the
-    observed metric ``unparsable_content``; the query of that name lists them.
+    Documents that cannot be parsed are counted for :func:`~cataloom.plans.reports.collect_reports`,
+    and the query ``unparsable_content`` lists them.
     """
     parsed = content.parse_content(read_catalog(spark, location).content, content.LINE_TYPES)
-    unparsable = F.expr("count_if(texts IS NULL) AS documents")
-    return content.text_lines(parsed.observe("unparsable_content", unparsable))
+    unparsable = F.expr("count_if(texts IS NULL)")
+    return content.text_lines(reporting(parsed, "unparsable_content", unparsable))
 
 
 XML_TEXT_LINES_SQL = f"""

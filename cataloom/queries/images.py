@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cataloom.functions.json_text import json_value
 from cataloom.operators import images
 from cataloom.operators.layout import PICTURE_MEMBERS, document_members
+from cataloom.plans.reports import reporting
 from cataloom.sources.catalog import read_catalog
 
 # Every decoded attribute value, with its number if it is written as a 32-bit integer.
@@ -36,12 +37,12 @@ WHERE prodid IS NOT NULL
 def image_renditions(spark: SparkSession, location: str) -> DataFrame:
     """The coded attributes of each product's image assets as columns.
 
-    The number of renditions dropped for a bad number is reported to the session's listeners as
-    the observed metric ``dropped_renditions``; :func:`dropped_renditions` lists them.
+    Renditions with a bad number are counted for :func:`~cataloom.plans.reports.collect_reports`,
+    and :func:`dropped_renditions` lists them.
     """
     checked = images.checked_renditions(read_catalog(spark, location))
-    dropped = F.expr("count(bad_numbers) AS renditions")
-    return images.usable_renditions(checked.observe("dropped_renditions", dropped))
+    dropped = F.count("bad_numbers")
+    return images.usable_renditions(reporting(checked, "dropped_renditions", dropped))
 
 
 IMAGE_RENDITIONS_SQL = f"""

@@ -9,6 +9,7 @@ from cataloom.functions.json_text import json_string
 from cataloom.operators import json_tables
 from cataloom.operators.requests import unique_requests
 from cataloom.operators.specs import MAIN_SPEC, main_spec_rows
+from cataloom.plans.reports import reporting
 from cataloom.queries.specs import MAIN_SPEC_ROWS_SQL
 from cataloom.sources.catalog import read_catalog, read_table
 from cataloom.sources.schemas import REQUESTS
@@ -79,13 +80,12 @@ FROM (
 def json_members(spark: SparkSession, location: str) -> DataFrame:
     """The top-level members of each request's ``extra_json``, one per row.
 
-    The number of inputs that are no object is reported to the session's listeners as the observed
-    metric ``json_rejects``; :func:`json_rejects` lists them.
+    Inputs that are no object are counted for :func:`~cataloom.plans.reports.collect_reports`, and
+    :func:`json_rejects` lists them.
     """
     requests = unique_requests(read_table(spark, location, REQUESTS), "extra_json")
     parsed = json_tables.parse_objects(requests, ["extra_json"]).drop("extra_json")
-    rejects = F.expr("count_if(rejected) AS inputs")
-    return json_tables.member_rows(parsed.observe("json_rejects", rejects))
+    return json_tables.member_rows(reporting(parsed, "json_rejects", F.count_if("rejected")))
 
 
 JSON_MEMBERS_SQL = f"""

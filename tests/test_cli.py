@@ -4,13 +4,13 @@ import json
 
 import pytest
 
-from cataloom import ContentStore, read_export
+from cataloom import ContentStore, read_catalog, read_export
 from cataloom.cli import main
 from cataloom.queries.streams import STREAM_PRODUCT_DEMAND_SQL
 from cataloom.sources.schemas import CATALOG_TABLES
 from cataloom.streaming.deliveries import quality_table
 from cataloom.streaming.requests import demand_table, response_table
-from tests.support import assert_matches_sql, at
+from tests.support import assert_matches_sql, assert_rows, at
 
 RECORDS = {
     "assets": "m;4;\nunused;4;\n",
@@ -36,8 +36,10 @@ def test_from_a_dump_to_documents(spark, tmp_path, capsys):
 
     assert run("import", dump, catalog, "--delimiter", ";") == {"records_quarantined": 0}
     assert run("load", catalog, store, "--downloads", downloads) == {"stored": 2, "set_aside": 0}
-    assert run("load", catalog, store, "--downloads", downloads, "--no-listing")["set_aside"] == 0
-    assert run("purge", catalog, store) == {"stored": 1}
+    assert run("empty", store) == {"superseded": []}
+    assert run("load", catalog, store, "--downloads", downloads, "--list-downloads")["stored"] == 2
+    assert run("clear", store) == {"superseded": []}
+    assert run("purge", catalog, store) == {"stored": 1, "superseded": []}
 
     document = run("document", catalog, "kettle", "--store", store, "--plain-text", "--omit-empty")
     assert document["ccs-mkt-desc"] == {"lines": ["Tea & more"]}
@@ -53,6 +55,23 @@ def test_from_a_dump_to_documents(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "report")).count() == 2
 
 
+def test_a_report_says_what_its_query_left_out(spark, location_of, tmp_path, capsys):
+    # The second document is cut off for the test.
+    location = location_of(content=[("a", 4, "<body>a</body>"), ("b", 4, "<body")])
+    main(["report", "xml_text_lines", location, str(tmp_path / "lines")])
+    assert json.loads(capsys.readouterr().out) == {"unparsable_content": 1}
+
+
+def test_from_one_dump_to_the_next(spark, location_of, tmp_path, capsys):
+    old, new = (location_of(descriptions=[(prodid, "Kettle")]) for prodid in ("old", "new"))
+    main(["redirects", old, new, str(tmp_path / "redirects")])
+    assert_rows(spark.read.parquet(str(tmp_path / "redirects")), [("old", None, None)])
+    main(["capture", old, new, str(tmp_path)])
+    assert json.loads(capsys.readouterr().out) == {"changed_rows": 2}
+    main(["apply", str(tmp_path), old])
+    assert_rows(read_catalog(spark, old).descriptions, [("new", "Kettle")])
+
+
 def test_streams_catch_up_and_stop(spark, rough_location, tmp_path):
     for command in ("stream-load", "stream-quality", "stream-demand"):
         main([command, rough_location, str(tmp_path)])
