@@ -10,7 +10,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -59,12 +59,14 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder, and return that table."""
-    spark = rows.sparkSession
+    return _write(rows, scratch_folder(rows.sparkSession))
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and remove the tables that it staged on the way there."""
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    table = spark.read.schema(rows.schema).parquet(folder)
-    _folders[table] = folder
-    return table
+    with staging_scope(spark), short_lived_shuffles(spark):
+        return _write(build(), folder)
 
 
 def stage_if_large(rows: DataFrame) -> DataFrame:
@@ -124,6 +126,13 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
 def _remove(spark: SparkSession, staged_folder: str) -> None:
     system, path = filesystem.resolve(spark, staged_folder)
     system.delete(path, True)
