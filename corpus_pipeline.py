@@ -10,6 +10,7 @@ of ``docs``, whatever they are. A null text counts as empty, and an empty table
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from cataloom.llm.exact_dedup import drop_exact_duplicates
 from cataloom.llm.mixing import mix_sources
 from cataloom.llm.queries import quality_model, read_table
 from cataloom.llm.simhash import drop_near_duplicates
-from cataloom.plans.staging import release, short_lived_shuffles, stage, staging_scope
+from cataloom.plans.staging import release, stage_result, staging_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +60,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each to the Parquet table that the one before wrote."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        with short_lived_shuffles(spark):
-            spent, docs = docs, stage(apply(spark, docs, sf_dir))
+    *filters, (_, last) = STAGES
+    for _, apply in filters:
+        spent, docs = docs, stage_result(spark, partial(apply, spark, docs, sf_dir))
         release(spent)
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def main() -> None:
