@@ -145,8 +145,8 @@ def _from_peers(groups: DataFrame, known: DataFrame, gaps: DataFrame) -> DataFra
     majority's share; a small one leans on how well such groups agree on the attribute at all.
     """
     question = ["peers", *ATTRIBUTE]
-    asked = stage(gaps.join(groups, "prodid"))
-    voters = known.where("is_first").join(groups, "prodid")
+    asked = stage(skew_join(gaps, groups, "prodid"))
+    voters = skew_join(known.where("is_first"), groups, "prodid")
     majorities = (
         skew_join(voters, asked.select(*question).distinct(), question, "left_semi", like=groups)
         .groupBy(*question, "lines")

@@ -10,6 +10,7 @@ from cataloom.operators.documents import empty_document
 from cataloom.operators.json_tables import parse_objects
 from cataloom.operators.layout import STANDARD, DocumentOptions
 from cataloom.plans.skew import skew_join
+from cataloom.plans.staging import stage
 
 
 def unique_requests(requests: DataFrame, *columns: str) -> DataFrame:
@@ -20,19 +21,21 @@ def unique_requests(requests: DataFrame, *columns: str) -> DataFrame:
 def enrich_documents(documents: DataFrame, requests: DataFrame) -> DataFrame:
     """``prodid, request_id, document``, with the newest valid ``extra_json`` of each appended.
 
-    Requests are reduced to the newest per product in each task, before any shuffle.
+    Requests are reduced to the newest per product in each task, before any shuffle. Only that one
+    is parsed, unless it turns out to be no object.
     """
+
+    def newest(rows: DataFrame, column: str) -> DataFrame:
+        last = F.expr(f"max(struct(requested_at, request_id, {column})) AS last")
+        return rows.groupBy("prodid").agg(last).select("prodid", "last.*")
+
     offered = requests.where("prodid IS NOT NULL AND extra_json IS NOT NULL")
-    newest = (
-        parse_objects(offered, ["extra_json"])
-        .where("NOT rejected")
-        .groupBy("prodid")
-        .agg(F.expr("max(struct(requested_at, request_id, members)) AS newest"))
-    )
-    enriched = append_members(F.col("document"), F.col("newest.members"))
-    return documents.join(newest, "prodid", "left").select(
-        "prodid", "newest.request_id", enriched.alias("document")
-    )
+    tried = stage(parse_objects(newest(offered, "extra_json"), ["extra_json"]))
+    others = skew_join(offered, tried.where("rejected").select("prodid"), "prodid", "left_semi")
+    fallbacks = newest(parse_objects(others, ["extra_json"]).where("NOT rejected"), "members")
+    chosen = tried.where("NOT rejected").select(*fallbacks.columns).union(fallbacks)
+    enriched = append_members(F.col("document"), F.col("members")).alias("document")
+    return documents.join(chosen, "prodid", "left").select("prodid", "request_id", enriched)
 
 
 def answer_requests(
