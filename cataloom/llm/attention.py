@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from cataloom.llm.arrays import ranges
 
@@ -56,16 +57,20 @@ def windows(
 
     No window sees another text: ``padding`` stands before a text's start and after its end.
     """
-    counts = -(-np.diff(bounds) // STRIDE)
+    lengths = np.diff(bounds)
+    counts = -(-lengths // STRIDE)
     texts = np.repeat(np.arange(len(counts)), counts)
-    firsts = bounds[texts] + STRIDE * ranges(np.zeros_like(counts), counts)
+    done = STRIDE * ranges(np.zeros_like(counts), counts)
+    padded = np.insert(symbols, np.repeat(bounds, CONTEXT), padding)
+    every_window = sliding_window_view(padded, CONTEXT + 1)
+    starts = bounds[texts] + CONTEXT * texts + done + STRIDE - 1
+    left = lengths[texts] - done
+
     order = random.permutation(len(texts)) if random else np.arange(len(texts))
     for start in range(0, len(order), _WINDOWS_PER_BATCH):
         batch = order[start : start + _WINDOWS_PER_BATCH]
-        places = firsts[batch, None] + np.arange(STRIDE - CONTEXT - 1, STRIDE)
-        inside = (bounds[texts[batch], None] <= places) & (places < bounds[texts[batch] + 1, None])
-        filled = np.where(inside, symbols.take(places, mode="clip"), np.intp(padding))
-        yield Windows(filled, inside[:, -STRIDE:], texts[batch])
+        real = np.arange(STRIDE) < left[batch, None]
+        yield Windows(every_window[starts[batch]].astype(np.intp), real, texts[batch])
 
 
 def initial_weights(symbol_counts: np.ndarray, seed: int) -> Weights:
@@ -85,8 +90,8 @@ def initial_weights(symbol_counts: np.ndarray, seed: int) -> Weights:
 
 def emissions(weights: Weights) -> np.ndarray:
     """For each state, the probability of each symbol."""
-    masses = np.exp(weights["emission"] - weights["emission"].max(axis=1, keepdims=True)) + 1e-20
-    return masses / masses.sum(axis=1, keepdims=True)
+    masses = _exponentiate(weights["emission"] - weights["emission"].max(axis=1, keepdims=True))
+    return masses * (1 / masses.sum(axis=1, keepdims=True))
 
 
 def probabilities(weights: Weights, emitted: np.ndarray, symbols: np.ndarray) -> np.ndarray:

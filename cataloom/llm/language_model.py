@@ -22,9 +22,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from cataloom.llm import attention
-from cataloom.llm.arrays import Words, bounds_of, lists_of, small_batches
+from cataloom.llm.arrays import Words, as_bytes, bounds_of, lists_of, small_batches
 from cataloom.llm.corpus import text_or_empty
 from cataloom.llm.subwords import ended_words, load_vocabulary, spell
 from cataloom.plans.skew import skew_join
@@ -57,15 +58,20 @@ class _Speller:
 
     def read(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The subword ids of texts, their bounds, and each distinct word's count if broadcast."""
-        frequent = self.frequent_words.value
-        places = pc.index_in(words.distinct, frequent["word"])
-        counts = frequent["count"].take(places).fill_null(0).to_numpy()
-        rows = places.fill_null(0).to_numpy().copy()
-        others = np.flatnonzero(counts == 0)
-        rows[others] = len(frequent) + np.arange(len(others))
-        fresh = spell(words.distinct.take(others), self.vocabulary.value)
-        spellings = pa.concat_arrays([*frequent["ids"].cast(fresh.type).chunks, fresh])
-        spelled = spellings.take(rows).take(words.codes)
+        frequent, frequent_hashes = self.frequent_words.value
+        # In the order of their hashes, the words walk through the table once from start to end.
+        hashes = _hashes(words.distinct)
+        order = np.argsort(hashes)
+        distinct, rows = words.distinct.take(order), np.searchsorted(frequent_hashes, hashes[order])
+        nearest = frequent.take(pa.array(rows, mask=rows == len(frequent)))
+        found = pc.equal(nearest["word"], distinct).fill_null(False).to_numpy()
+        fresh = spell(distinct.filter(~found), self.vocabulary.value)
+        spellings = pa.concat_arrays([*nearest["ids"].cast(fresh.type).chunks, fresh])
+
+        counts, places = np.zeros((2, len(order)), np.int64)
+        counts[order] = pc.if_else(found, nearest["count"], 0)
+        places[order] = np.where(found, np.arange(len(order)), len(order) + np.cumsum(~found) - 1)
+        spelled = spellings.take(places).take(words.codes)
         return spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[words.bounds], counts
 
     def windows(
@@ -142,7 +148,7 @@ def train_language_model(
     symbol_counts = np.bincount(symbol_of, subword_counts)
     log_shares = np.log10(subword_counts / symbol_counts[symbol_of])
 
-    frequent_words = broadcast(_frequent_words(word_counts, max_broadcast_words))
+    frequent_words = broadcast(_by_hash(_frequent_words(word_counts, max_broadcast_words)))
     speller = _Speller(vocabulary, frequent_words, broadcast(symbol_of))
     weights = attention.initial_weights(symbol_counts, seed)
     lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(sum(_PHASES)))
@@ -188,6 +194,17 @@ def _frequent_words(word_counts: DataFrame, limit: int) -> pa.Table:
     return short.where(F.col("count") > int(too_low.max(initial=0))).toArrow().combine_chunks()
 
 
+def _by_hash(words: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The rows in the order of their words' hashes, and those, so that no task builds an index."""
+    hashes = _hashes(words["word"].combine_chunks())
+    order = np.argsort(hashes)
+    return words.take(order), hashes[order]
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, as_bytes(words)), np.uint64, len(words))
+
+
 def _train_phase(
     texts: DataFrame, speller: _Speller, weights: attention.Weights, seed: int
 ) -> attention.Weights:

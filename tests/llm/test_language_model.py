@@ -109,7 +109,7 @@ def test_odd_texts_score_alike_whichever_words_are_broadcast(spark, large_plans,
     texts = dict(enumerate([*training, prose(1, 100_000, 90), "UNSEEN " * 50]))
     docs = with_clashing_columns(corpus(spark, texts.values()))
     model = train_language_model(docs.where(f"doc_id < {len(training)}"), None, broadcast_words)
-    assert len(model.speller.frequent_words.value) <= broadcast_words
+    assert len(model.speller.frequent_words.value[0]) <= broadcast_words
     found = by_id(model.score(docs))
     assert_unigram_scores(found, texts, training)
 
