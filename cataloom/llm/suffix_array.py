@@ -18,7 +18,8 @@ Step 2 tells segments apart by a 128-bit hash; step 3 compares bytes.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched, chain, groupby, pairwise
 from operator import attrgetter
@@ -59,6 +60,24 @@ class _Suffix(NamedTuple):
     text: bytes
 
 
+# A repeat's id, and the segment, offset and length of one of its occurrences.
+_Occurrence = tuple[bytes | None, bytes, int, int]
+
+
+@dataclass(frozen=True)
+class _Search:
+    """What to look for, and what to ``report`` of each anchor's sorted suffixes."""
+
+    report: Callable[[list[_Suffix], int], Iterator[_Occurrence]]
+    min_length: int
+    anchor_bytes: int
+    max_anchor_segments: int
+
+    def with_longer_anchors(self) -> _Search:
+        """The same search, with a quarter of the places in a window left for its anchor."""
+        return replace(self, anchor_bytes=(3 * self.min_length + self.anchor_bytes + 3) // 4)
+
+
 def repeat_groups(
     docs: DataFrame, min_length: int = MIN_LENGTH, max_anchor_segments: int = MAX_ANCHOR_SEGMENTS
 ) -> DataFrame:
@@ -69,7 +88,9 @@ def repeat_groups(
     that spans several segments is a chain of overlapping repeats. ``repeat_id`` is a hash of the
     bytes. A repeated row is a copy like any other, and its places are listed once.
     """
-    found = _repeats(_texts(docs), min_length, min(_ANCHOR_BYTES, min_length), max_anchor_segments)
+    anchor_bytes = min(_ANCHOR_BYTES, min_length)
+    search = _Search(_maximal_repeats, min_length, anchor_bytes, max_anchor_segments)
+    found = _repeats(_texts(docs), search)
     return found.selectExpr("lower(hex(repeat_id)) AS repeat_id", "key.doc_id", "start", "length")
 
 
@@ -82,8 +103,8 @@ def remove_repeats(
     ``kept`` is the other bytes; it is binary because a cut may fall inside a character. Rows that
     share an id, or lack one, are still judged by their own texts.
     """
-    texts = _texts(docs)
-    found = _repeats(texts, min_length, min(_ANCHOR_BYTES, min_length), max_anchor_segments)
+    texts, anchor_bytes = _texts(docs), min(_ANCHOR_BYTES, min_length)
+    found = _repeats(texts, _Search(_covered_parts, min_length, anchor_bytes, max_anchor_segments))
     with short_lived_shuffles(docs.sparkSession):
         runs = stage(_covered_runs(found))
     release(found)
@@ -109,26 +130,29 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), F.lit(1).cast("long").alias("copies"), text)
 
 
-def _repeats(texts: DataFrame, min_length: int, anchor_bytes: int, crowd: int) -> DataFrame:
+def _repeats(texts: DataFrame, search: _Search) -> DataFrame:
     """``repeat_id, key, start, length`` for ``texts``, each of which stands for ``copies``."""
-    texts = texts.select("key", "copies", "text")
+    if search.min_length < 1:
+        raise ValueError("A repeat needs at least one byte.")
+    texts = texts.select("key", "copies", "text").where(F.length("text") >= search.min_length)
     schema = f"{texts.select('key', 'copies').schema.toDDL()}, {_SEGMENTS}"
     with short_lived_shuffles(texts.sparkSession):
-        long_enough = texts.where(F.length("text") >= min_length)
-        places = stage(long_enough.mapInArrow(partial(_segment, min_length, anchor_bytes), schema))
-        shared = stage(_of_recurring_anchors(places))
-        release(places)
+        cut = partial(_segment, search.min_length, search.anchor_bytes)
+        places = stage(texts.mapInArrow(cut, schema))
+        recurring = stage(_recurring_anchors(places))
+        shared = stage(skew_join(places, recurring, "anchor", "left_semi"))
+        release(places, recurring)
         segments = stage(_distinct_segments(shared, texts))
-        crowded = stage(segments.groupBy("anchor").count().where(F.col("count") > max(crowd, 1)))
+        sizes = segments.groupBy("anchor").count()
+        crowded = stage(sizes.where(F.col("count") > search.max_anchor_segments))
 
-        if anchor_bytes == min_length or crowded.isEmpty():
-            found = _scan_suffixes(segments, min_length)
+        if search.anchor_bytes == search.min_length or crowded.isEmpty():
+            found = _scan_suffixes(segments, search)
         else:
             hot = skew_join(segments, crowded, "anchor", "left_semi")
-            longer = min_length - (min_length - anchor_bytes) // 4
-            within = _repeats(hot.withColumnRenamed("segment", "key"), min_length, longer, crowd)
+            within = _repeats(hot.withColumnRenamed("segment", "key"), search.with_longer_anchors())
             usual = skew_join(segments, crowded, "anchor", "left_anti")
-            found = _scan_suffixes(usual, min_length).union(within)
+            found = _scan_suffixes(usual, search).union(within)
 
         occurrences = stage(
             skew_join(shared.select("segment", "key", "starts").distinct(), found, "segment")
@@ -139,9 +163,9 @@ def _repeats(texts: DataFrame, min_length: int, anchor_bytes: int, crowd: int) -
     return occurrences
 
 
-def _of_recurring_anchors(places: DataFrame) -> DataFrame:
-    recurring = places.groupBy("anchor").agg(F.expr("sum(copies * size(starts)) AS uses"))
-    return skew_join(places, recurring.where("uses > 1").select("anchor"), "anchor", "left_semi")
+def _recurring_anchors(places: DataFrame) -> DataFrame:
+    uses = places.groupBy("anchor").agg(F.expr("sum(copies * size(starts)) AS uses"))
+    return uses.where("uses > 1").select("anchor")
 
 
 def _distinct_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -157,14 +181,14 @@ def _distinct_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _scan_suffixes(segments: DataFrame, min_length: int) -> DataFrame:
+def _scan_suffixes(segments: DataFrame, search: _Search) -> DataFrame:
     """``repeat_id, segment, offset, length`` for the maximal repeats of each anchor's segments."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(map(_Suffix, *batch.to_pydict().values()) for batch in batches)
         # A repeated input row gives its segments twice.
         arrays = (list(dict.fromkeys(group)) for _, group in groupby(rows, attrgetter("anchor")))
-        found = chain.from_iterable(_maximal_repeats(array, min_length) for array in arrays)
+        found = chain.from_iterable(search.report(array, search.min_length) for array in arrays)
         for some in batched(found, _ROWS_PER_BATCH):
             types = [pa.binary(), pa.binary(), pa.int32(), pa.int32()]
             columns = list(map(pa.array, zip(*some), types))
@@ -184,9 +208,19 @@ def _scan_suffixes(segments: DataFrame, min_length: int) -> DataFrame:
     )
 
 
-def _maximal_repeats(
-    array: list[_Suffix], min_length: int
-) -> Iterator[tuple[bytes, bytes, int, int]]:
+def _covered_parts(array: list[_Suffix], min_length: int) -> Iterator[_Occurrence]:
+    """What the maximal repeats cover of each segment: one range, since all of them hold its anchor.
+
+    Repeats nest, so that near copies have many more occurrences than ranges.
+    """
+    covered: dict[bytes, tuple[int, int]] = {}
+    for _, segment, offset, length in _maximal_repeats(array, min_length):
+        start, end = covered.get(segment, (offset, offset))
+        covered[segment] = min(start, offset), max(end, offset + length)
+    return ((None, segment, start, end - start) for segment, (start, end) in covered.items())
+
+
+def _maximal_repeats(array: list[_Suffix], min_length: int) -> Iterator[_Occurrence]:
     """The occurrences of the maximal repeats among one anchor's sorted suffixes."""
     for right, members in _prefix_intervals([suffix.text for suffix in array], array):
         # Each interval of the reversed left contexts is a set of occurrences that agree on exactly
