@@ -45,9 +45,8 @@ def exact_duplicate_groups(docs: DataFrame, max_filter_words: int = MAX_FILTER_W
     digests = stage(docs.select("doc_id", text_digest().alias("text_sha256")))
     repeats = RepeatFilter.of(digests, "text_sha256", max_filter_words)
     unique, suspects = repeats.split(digests, "text_sha256")
-    groups = suspects.groupBy("text_sha256").agg(
-        F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
+    totals = [F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
+    groups = stage(suspects.groupBy("text_sha256").agg(*totals))
     return (
         unique.selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
         .unionByName(skew_join(suspects, groups, "text_sha256"))
