@@ -11,8 +11,8 @@ ODD_TEXTS = [
     " \t\r\n",
     "one",
     " Two\x0bWORDS\x0c",
-    "no break here \x1c nor\x85here",
-    "École İ K straße \U0001f600\U0001f600 日本語 \x00 end",
+    "no\N{NO-BREAK SPACE}break\N{EM SPACE}here \x1c nor\x85here",
+    "École İ \N{KELVIN SIGN} straße \U0001f600\U0001f600 日本語 \x00 end",
 ]
 
 # Named like the operators' working columns, in other case too, and in ways that need quoting.
