@@ -14,7 +14,14 @@ from cataloom.plans.pivot import pivot_all
 from cataloom.plans.reshape import literal_table
 from cataloom.plans.sizing import HOT_KEY_SETTING
 from cataloom.plans.skew import colocate, hot_keys, skew_join
-from cataloom.plans.staging import shared_folder, stage, staging_scope
+from cataloom.plans.staging import (
+    release,
+    shared_folder,
+    stage,
+    stage_bucketed,
+    stage_result,
+    staging_scope,
+)
 from cataloom.plans.windows import OrderedGroups, with_group_totals
 from tests.support import assert_rows, physical_plan, rows_of, session_settings
 
@@ -174,3 +181,21 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_a_staged_result_stays_until_it_is_released(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    result = stage_result(spark, lambda: stage(spark.range(5)).where("id > 2"))
+    assert_rows(result, [(3,), (4,)])
+    release(result.select("id"))
+    assert len(set(shared.iterdir()) - before) == 1
+    release(result)
+    assert set(shared.iterdir()) == before
+
+
+def test_a_bucketed_table_is_grouped_without_a_shuffle_or_a_catalog_entry(spark):
+    counts = stage_bucketed(spark.range(90).selectExpr("id % 3 AS key"), "key", 4).groupBy("key")
+    assert "Exchange" not in physical_plan(counts.count())
+    assert_rows(counts.count(), [(0, 30), (1, 30), (2, 30)])
+    assert not spark.catalog.listTables(pattern="staged_*")

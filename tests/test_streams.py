@@ -6,6 +6,8 @@ from random import Random
 import pytest
 
 from cataloom import ContentStore, PublishedDocuments, read_catalog
+from cataloom.operators.deliveries import content_manifest, delivery_outcomes
+from cataloom.plans.skew import skew_join
 from cataloom.queries import streams
 from cataloom.sources.catalog import read_table, stream_table
 from cataloom.sources.download_folder import stream_download_folder
@@ -126,6 +128,23 @@ def test_delivery_quality(spark, catalog, folder, feed, rough_location):
     assert_matches_sql(counts, rough_location, streams.STREAM_DELIVERY_QUALITY_SQL)
 
 
+def test_a_hot_path_meets_the_manifest_as_one_row(spark, catalog_of, monkeypatch):
+    def counting_join(rows, *arguments):
+        joined_rows.append(rows.count())
+        return skew_join(rows, *arguments)
+
+    joined_rows = []
+    monkeypatch.setattr("cataloom.operators.deliveries.skew_join", counting_join)
+    log = spark.range(30_000).selectExpr(
+        "'MARKETING_TEXT/a.xml' AS path",
+        "timestamp_seconds(id) AS modified_at",
+        "binary('<body/>') AS file_bytes",
+    )
+    counts = delivery_outcomes(content_manifest(catalog_of(assets=[("a", 4, None)]).assets), log)
+    assert_rows(counts.drop("delivery_day"), [("MARKETING_TEXT", "good", 30_000, 210_000)])
+    assert joined_rows == [1]
+
+
 def test_responses_from_published_documents(spark, catalog, folder, feed, rough_location):
     published = PublishedDocuments(spark, folder)
     published.rebuild(catalog, ContentStore(spark, folder).adopt(catalog.content))
