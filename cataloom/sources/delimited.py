@@ -4,7 +4,7 @@ Values are quoted as in RFC 4180. An empty field is null, and ``""`` is the empt
 
 Quoted values may span lines, so such a file can only be read from its start, by one task. In the
 *escaped* dialect, which database dumps use, line feeds, carriage returns and backslashes are
-written as ``\n``, ``\r`` and ``\\``. Every record is then one line, and many tasks can share a file.
+written as ``\n``, ``\r`` and ``\\``. Every record is then one line, and tasks can share a file.
 """
 
 from __future__ import annotations
