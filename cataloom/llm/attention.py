@@ -31,6 +31,12 @@ _DISTANCES = np.arange(CONTEXT - STRIDE, CONTEXT)[:, None] - np.arange(CONTEXT)
 _VISIBLE = _DISTANCES >= 0
 _WINDOWS_PER_BATCH = 384
 
+# Attention scores up to this size are exponentiated as they are; a decay keeps most of them so.
+_SAFE_SCORE = 40
+_QUERY_DECAY = 0.3
+# After about so many steps, the learning rate falls with the square root of their number.
+_FULL_RATE_STEPS = 200
+
 
 class Windows(NamedTuple):
     """Some windows: their ``symbols``, which predictions are ``real``, and their ``texts``."""
@@ -90,8 +96,7 @@ def initial_weights(symbol_counts: np.ndarray, seed: int) -> Weights:
 
 def emissions(weights: Weights) -> np.ndarray:
     """For each state, the probability of each symbol."""
-    masses = _exponentiate(weights["emission"] - weights["emission"].max(axis=1, keepdims=True))
-    return masses * (1 / masses.sum(axis=1, keepdims=True))
+    return _softmax(weights["emission"], axis=1)
 
 
 def probabilities(weights: Weights, emitted: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -129,7 +134,7 @@ def gradients(weights: Weights, batch: Windows) -> Weights:
 
 
 class Adam:
-    """Updates its own copy of some weights by the Adam rule."""
+    """Updates its own copy of some weights by the Adam rule, at a falling rate."""
 
     def __init__(self, weights: Weights, learning_rate: float):
         self.weights = {name: values.copy() for name, values in weights.items()}
@@ -140,7 +145,9 @@ class Adam:
     def learn(self, batch: Windows) -> None:
         """Take one step down the gradient of a batch."""
         self._steps += 1
-        rate = self._learning_rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate = self._learning_rate / (1 + self._steps / _FULL_RATE_STEPS) ** 0.5
+        self.weights["query"] *= 1 - _QUERY_DECAY * rate
+        rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients(self.weights, batch).items():
             mean, squares = self._moments[name]
             mean += 0.1 * (gradient - mean)
@@ -153,23 +160,43 @@ def _forward(weights: Weights, emitted: np.ndarray, symbols: np.ndarray) -> _Act
     inputs = weights["embedding"].take(symbols[:, :-1], axis=0)
     latest = inputs[:, -STRIDE:].reshape(-1, WIDTH)
     queries = (latest @ weights["query"]).reshape(-1, STRIDE, WIDTH)
-    attention = _exponentiate(queries @ inputs.mT)
-    attention *= _exponentiate(weights["distance"][_DISTANCES]) * _VISIBLE
-    attention *= 1 / _row_sums(attention)
+    attention = _masked_softmax(queries @ inputs.mT + weights["distance"][_DISTANCES])
     gathered = attention @ inputs
     logits = weights["residual"] @ latest.T + weights["value"] @ gathered.reshape(-1, WIDTH).T
-    states = _exponentiate(logits)
-    states *= 1 / states.sum(axis=0)
+    states = _softmax(logits, axis=0)
     joint = states * emitted.take(symbols[:, -STRIDE:].ravel(), axis=1)
     return _Activations(inputs, latest, queries, attention, gathered, states, joint)
 
 
+def _masked_softmax(scores: np.ndarray) -> np.ndarray:
+    """Each position's attention over those that it can see.
+
+    Large scores are shifted. Clipping would hide their differences from the loss but not from the
+    gradient, which would then drive them apart without end.
+    """
+    if scores.min() < -_SAFE_SCORE or scores.max() > _SAFE_SCORE:
+        top = np.where(_VISIBLE, scores, -np.inf).max(axis=2, keepdims=True)
+        scores -= np.where(np.abs(top) > _SAFE_SCORE, top, 0)
+        np.clip(scores, -1.5 * _SAFE_SCORE, _SAFE_SCORE, out=scores)
+    masses = _exponentiate(scores)
+    masses *= _VISIBLE.astype(masses.dtype)
+    masses *= 1 / _row_sums(masses)
+    return masses
+
+
+def _softmax(logits: np.ndarray, axis: int) -> np.ndarray:
+    """Probabilities along an axis, none so small that the product of two could underflow."""
+    shifted = logits - logits.max(axis=axis, keepdims=True)
+    masses = _exponentiate(np.maximum(shifted, -30, out=shifted))
+    masses *= 1 / masses.sum(axis=axis, keepdims=True)
+    return masses
+
+
 def _exponentiate(scores: np.ndarray) -> np.ndarray:
     """``(1 + x / 1024) ** 1024`` in place, which is several times as fast as ``exp``.
 
     The results are normalised afterwards, so the small difference costs no probability mass.
     """
-    np.clip(scores, -40, 40, out=scores)
     scores *= 1 / 1024
     scores += 1
     for _ in range(10):

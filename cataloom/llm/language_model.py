@@ -42,7 +42,7 @@ _SYMBOLS = 2048
 # Each phase's share of the documents, in 64ths. The first ones are short, because weights that have
 # not yet settled on the same features average badly.
 _PHASES = (1, 5, 58)
-_LEARNING_RATE = 0.03
+_LEARNING_RATE = 0.06
 
 _PARTIAL_SCORES = """doc_id long, n_tokens long, n_known long, log_counts double, score double,
     other_words array<string>"""

@@ -61,7 +61,16 @@ def test_predictions_sum_to_one_and_ignore_what_follows(weights, place):
     assert all(np.allclose(chances[:place], variants[0][:place]) for chances in variants)
 
 
-def test_gradients_match_finite_differences(weights):
+@pytest.mark.parametrize("shift", [-500, 60, 500])
+def test_attention_is_the_same_however_far_all_scores_drift(weights, shift):
+    text = np.random.default_rng(4).integers(SYMBOLS, size=41)
+    drifted = {**weights, "distance": weights["distance"] + shift}
+    assert chances_of(drifted, text) == pytest.approx(chances_of(weights, text), rel=0.01)
+
+
+@pytest.mark.parametrize("shift", [0, 100])
+def test_gradients_match_finite_differences(weights, shift):
+    weights["distance"] += shift
     generator = np.random.default_rng(3)
     text = generator.integers(SYMBOLS, size=41)
     (batch,) = attention.windows(text, np.array([0, len(text)]), padding=0)
