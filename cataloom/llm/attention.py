@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 from numpy.lib.stride_tricks import sliding_window_view
 
 from cataloom.llm.arrays import ranges
@@ -37,6 +38,11 @@ _QUERY_DECAY = 0.3
 # After about so many steps, the learning rate falls with the square root of their number.
 _FULL_RATE_STEPS = 200
 
+_VECTOR_EXP = any(
+    not loop["current"].startswith("baseline")
+    for loop in opt_func_info("^exp$", "float32").get("exp", {}).values()
+)
+
 
 class Windows(NamedTuple):
     """Some windows: their ``symbols``, which predictions are ``real``, and their ``texts``."""
@@ -48,6 +54,7 @@ class Windows(NamedTuple):
 
 class _Activations(NamedTuple):
     inputs: np.ndarray
+    keys: np.ndarray
     latest: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
@@ -95,8 +102,8 @@ def initial_weights(symbol_counts: np.ndarray, seed: int) -> Weights:
 
 
 def emissions(weights: Weights) -> np.ndarray:
-    """For each state, the probability of each symbol."""
-    return _softmax(weights["emission"], axis=1)
+    """For each symbol, its probability in each state."""
+    return _transposed(_softmax(weights["emission"], axis=1))
 
 
 def probabilities(weights: Weights, emitted: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -109,27 +116,30 @@ def gradients(weights: Weights, batch: Windows) -> Weights:
     emitted = emissions(weights)
     seen = _forward(weights, emitted, batch.symbols)
     share = batch.real.ravel() / np.float32(batch.real.sum())
-    posterior = seen.joint * (share / seen.joint.sum(axis=0))
-    by_logit = seen.states * share - posterior
+    posterior = np.multiply(seen.joint, share / seen.joint.sum(axis=0), out=seen.joint)
+    by_logit = np.multiply(seen.states, share, out=seen.states)
+    by_logit -= posterior
 
     by_gathered = (by_logit.T @ weights["value"]).reshape(-1, STRIDE, WIDTH)
-    by_score = by_gathered @ seen.inputs.mT
-    by_score -= _row_sums(by_gathered * seen.gathered)
+    by_score = by_gathered @ seen.keys
+    by_score -= _row_sums(by_gathered * seen.gathered, CONTEXT)
     by_score *= seen.attention
     by_query = (by_score @ seen.inputs).reshape(-1, WIDTH)
-    by_input = seen.attention.mT @ by_gathered + by_score.mT @ seen.queries
-    by_latest = by_logit.T @ weights["residual"] + by_query @ weights["query"].T
+    by_input = seen.attention.mT @ by_gathered
+    by_input += by_score.mT @ seen.queries
+    by_latest = by_logit.T @ weights["residual"]
+    by_latest += by_query @ _transposed(weights["query"])
     by_input[:, -STRIDE:] += by_latest.reshape(-1, STRIDE, WIDTH)
 
-    symbols = len(weights["embedding"])
-    credit = _totals(batch.symbols[:, -STRIDE:], posterior, symbols)
+    credit = _totals(batch.symbols[:, -STRIDE:], posterior, len(emitted))
+    by_symbol = _totals(batch.symbols[:, :-1], by_input.reshape(-1, WIDTH).T, len(emitted))
     return {
-        "embedding": _totals(batch.symbols[:, :-1], by_input.reshape(-1, WIDTH).T, symbols).T,
+        "embedding": _transposed(by_symbol),
         "distance": np.bincount(_DISTANCES[_VISIBLE], by_score.sum(axis=0)[_VISIBLE]),
         "query": seen.latest.T @ by_query,
         "value": by_logit @ seen.gathered.reshape(-1, WIDTH),
         "residual": by_logit @ seen.latest,
-        "emission": emitted * credit.sum(axis=1, keepdims=True) - credit,
+        "emission": _transposed(emitted) * credit.sum(axis=1, keepdims=True) - credit,
     }
 
 
@@ -150,6 +160,8 @@ class Adam:
         rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients(self.weights, batch).items():
             mean, squares = self._moments[name]
+            # The moments of unseen symbols would else decay to subnormal numbers, which are slow.
+            gradient += 1e-15
             mean += 0.1 * (gradient - mean)
             squares += 0.01 * (np.square(gradient) - squares)
             self.weights[name] -= rate * mean / (np.sqrt(squares) + 1e-7)
@@ -158,14 +170,16 @@ class Adam:
 def _forward(weights: Weights, emitted: np.ndarray, symbols: np.ndarray) -> _Activations:
     # With one head, the key projection folds into "query" and the output projection into "value".
     inputs = weights["embedding"].take(symbols[:, :-1], axis=0)
-    latest = inputs[:, -STRIDE:].reshape(-1, WIDTH)
+    keys, latest = _transposed(inputs), inputs[:, -STRIDE:].reshape(-1, WIDTH)
     queries = (latest @ weights["query"]).reshape(-1, STRIDE, WIDTH)
-    attention = _masked_softmax(queries @ inputs.mT + weights["distance"][_DISTANCES])
+    attention = _masked_softmax(queries @ keys + weights["distance"][_DISTANCES])
     gathered = attention @ inputs
-    logits = weights["residual"] @ latest.T + weights["value"] @ gathered.reshape(-1, WIDTH).T
-    states = _softmax(logits, axis=0)
-    joint = states * emitted.take(symbols[:, -STRIDE:].ravel(), axis=1)
-    return _Activations(inputs, latest, queries, attention, gathered, states, joint)
+    logits = latest @ _transposed(weights["residual"])
+    logits += gathered.reshape(-1, WIDTH) @ _transposed(weights["value"])
+    states = _softmax(_transposed(logits), axis=0)
+    joint = _transposed(emitted.take(symbols[:, -STRIDE:].ravel(), axis=0))
+    joint *= states
+    return _Activations(inputs, keys, latest, queries, attention, gathered, states, joint)
 
 
 def _masked_softmax(scores: np.ndarray) -> np.ndarray:
@@ -180,7 +194,7 @@ def _masked_softmax(scores: np.ndarray) -> np.ndarray:
         np.clip(scores, -1.5 * _SAFE_SCORE, _SAFE_SCORE, out=scores)
     masses = _exponentiate(scores)
     masses *= _VISIBLE.astype(masses.dtype)
-    masses *= 1 / _row_sums(masses)
+    masses /= _row_sums(masses, CONTEXT)
     return masses
 
 
@@ -193,10 +207,13 @@ def _softmax(logits: np.ndarray, axis: int) -> np.ndarray:
 
 
 def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    """``(1 + x / 1024) ** 1024`` in place, which is several times as fast as ``exp``.
+    """``exp`` in place.
 
-    The results are normalised afterwards, so the small difference costs no probability mass.
+    Where NumPy has no vector code for it, ``(1 + x / 1024) ** 1024`` is several times as fast. The
+    results are normalised afterwards, so the small difference costs no probability mass.
     """
+    if _VECTOR_EXP:
+        return np.exp(scores, out=scores)
     scores *= 1 / 1024
     scores += 1
     for _ in range(10):
@@ -204,13 +221,21 @@ def _exponentiate(scores: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums along a short last axis, which a matrix product gives faster than a reduction."""
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A transposed copy; small matrices multiply several times as fast as through a view."""
+    return np.ascontiguousarray(matrices.mT)
+
+
+def _row_sums(values: np.ndarray, repeats: int) -> np.ndarray:
+    """Repeated sums along a short last axis, by a matrix product, which beats a reduction."""
     *others, last = values.shape
-    return (values.reshape(-1, last) @ np.ones(last, values.dtype)).reshape(*others, 1)
+    ones = np.ones((last, repeats), values.dtype)
+    return (values.reshape(-1, last) @ ones).reshape(*others, repeats)
 
 
 def _totals(symbols: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """Add up the columns of ``rows`` by their symbol."""
-    flat = symbols.ravel()
-    return np.array([np.bincount(flat, row, size) for row in rows], rows.dtype)
+    flat, totals = symbols.ravel(), np.zeros((len(rows), size), rows.dtype)
+    for total, row in zip(totals, rows):
+        np.add.at(total, flat, row)
+    return totals
