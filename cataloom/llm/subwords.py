@@ -22,6 +22,8 @@ _DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Merging takes quadratic time in the length of a word, so longer ones are encoded in parts.
 _LONGEST_PART = 256
+# No subword spans two words of visible characters, so that many can be encoded as one text.
+_VISIBLE_WORD = r"^[\p{L}\p{M}\p{N}\p{P}\p{S}]+$"
 
 
 def load_vocabulary(path: str | None = None) -> tiktoken.Encoding:
@@ -52,6 +54,25 @@ def ended_words(texts: pa.Array) -> Words:
 
 def spell(words: pa.Array, vocabulary: tiktoken.Encoding) -> pa.ListArray:
     """The subword ids of each word, as it is written after a space."""
+    visible = pc.match_substring_regex(words, _VISIBLE_WORD).to_numpy(zero_copy_only=False)
+    plain = visible & (pc.binary_length(words).to_numpy() <= _LONGEST_PART)
+    together = _spell_together(words.filter(plain), vocabulary)
+    apart = _spell_apart(words.filter(~plain), vocabulary)
+    places = np.where(plain, np.cumsum(plain), len(together) + np.cumsum(~plain)) - 1
+    return pa.concat_arrays([together, apart]).take(places)
+
+
+def _spell_together(words: pa.Array, vocabulary: tiktoken.Encoding) -> pa.ListArray:
+    """Encode words in one call, and cut the result before each subword that begins with a space."""
+    text = b" ".join([b"", *as_bytes(words)]).decode()
+    ids = np.array(vocabulary.encode_ordinary(text), np.int32)
+    used = np.flatnonzero(np.bincount(ids)).tolist()
+    begins_word = np.zeros(vocabulary.n_vocab, bool)
+    begins_word[used] = [piece.startswith(b" ") for piece in vocabulary.decode_tokens_bytes(used)]
+    return lists_of(ids, np.diff(np.flatnonzero(begins_word[ids]), append=len(ids)))
+
+
+def _spell_apart(words: pa.Array, vocabulary: tiktoken.Encoding) -> pa.ListArray:
     spellings = [_spell(word.decode(errors="replace"), vocabulary) for word in as_bytes(words)]
     ids = np.fromiter(chain.from_iterable(spellings), np.int32)
     return lists_of(ids, np.fromiter(map(len, spellings), np.int64))

@@ -19,8 +19,9 @@ from tests.support import assert_rows
 SYMBOLS = 9
 
 
-@pytest.fixture
-def weights():
+@pytest.fixture(params=[True, False], ids=["exp", "squaring"])
+def weights(request, monkeypatch):
+    monkeypatch.setattr(attention, "_VECTOR_EXP", request.param)
     initial = attention.initial_weights(np.arange(1, SYMBOLS + 1), seed=1)
     return {name: 2 * values.astype(np.float64) for name, values in initial.items()}
 
@@ -90,6 +91,16 @@ def test_subword_ids_spell_the_word_however_long():
         assert vocabulary.decode(ids) == f" {word}" and vocabulary.eot_token not in ids
 
 
+def test_a_word_is_spelled_alike_whatever_its_neighbors():
+    vocabulary = load_vocabulary()
+    parts = ["the", "'s", "é", "42", "?!", "\xa0", "\N{EM SPACE}", "\x00", "\u0301", "\U0001f600"]
+    chance = random.Random(0)
+    words = ["".join(chance.choices(parts, k=chance.randint(1, 3))) for _ in range(3000)]
+    expected = [vocabulary.encode_ordinary(f" {word}") for word in words]
+    assert spell(pa.array(words), vocabulary).to_pylist() == expected
+    assert spell(pa.array([], pa.string()), vocabulary).to_pylist() == []
+
+
 def test_the_query_counts_only_the_training_documents(spark, sample_corpus, sample_texts):
     found = by_id(queries.language_model_scores(spark, sample_corpus))
     held_out = {n for n in sample_texts if zlib.crc32(str(n).encode()) % 7 == 2}
