@@ -25,13 +25,14 @@ from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh3_64_hexdigest
 
 from cataloom.llm.corpus import text_or_empty
 from cataloom.plans.skew import skew_join
@@ -98,7 +99,9 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
 
     Records keep their bytes and their order. The index is a JSON Lines file that is named like its
     archive plus :data:`INDEX_SUFFIX`. Both files get their names only once they are complete, so a
-    task may fail or run twice, and ``_SUCCESS`` marks the finished folder.
+    task may fail or run twice, and ``_SUCCESS`` marks the finished folder. A ``*.warc.gz`` file
+    directly in ``source`` keeps its name. Any other, such as one in a partition's folder, gets a
+    hash of its path added, so that none overwrites another.
 
     Returns ``archive, records, error`` for each file. One that is cut off or damaged keeps the
     whole records before the damage, and has an ``error``.
@@ -108,7 +111,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
     files = spark.read.load(source, "binaryFile", pathGlobFilter="*.gz")
     system, path = filesystem.resolve(spark, target)
     system.mkdirs(path)
-    rewrite = partial(_normalise_files, system.makeQualified(path).toUri().toASCIIString(), level)
+    rewrite = partial(_normalise_files, _uri(spark, source), _uri(spark, target), level)
     names = files.select("_metadata.file_path", "_metadata.file_name")
     report = stage(names.mapInArrow(rewrite, from_arrow_schema(_REPORT)))
     filesystem.create_marker(spark, f"{target}/_SUCCESS")
@@ -180,12 +183,24 @@ def _record(captured_at: datetime) -> Column:
     )
 
 
+def _uri(spark: SparkSession, folder: str) -> str:
+    system, path = filesystem.resolve(spark, folder)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
+def _archive_name(source: str, path: str, name: str) -> str:
+    folder, file = (unquote(urlsplit(uri).path) for uri in (source, path))
+    if file.rpartition("/")[0] == folder and name.endswith(".warc.gz"):
+        return name
+    stem = re.sub(r"(\.txt|\.warc)?\.gz$", "", name)
+    return f"{stem}-{xxh3_64_hexdigest(file.removeprefix(folder).encode())}.warc.gz"
+
+
 def _normalise_files(
-    target: str, level: int, batches: Iterator[pa.RecordBatch]
+    source: str, target: str, level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-        name = file["file_name"]
-        archive = f"{target}/{name.removesuffix('.txt.gz').removesuffix('.warc.gz')}.warc.gz"
+        archive = f"{target}/{_archive_name(source, file['file_path'], file['file_name'])}"
         with (
             _open(file["file_path"]) as compressed,
             _create(archive + INDEX_SUFFIX) as index,

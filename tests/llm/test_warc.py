@@ -123,3 +123,15 @@ def test_a_damaged_archive_keeps_the_records_before_the_damage(spark, tmp_path):
 def test_no_pages_give_no_records(spark, tmp_path):
     pages_of(spark, []).write.parquet(f"{tmp_path}/pages.parquet")
     assert_rows(queries.archived_pages(spark, str(tmp_path)), [])
+
+
+def test_archives_of_the_same_name_do_not_overwrite_each_other(spark, tmp_path):
+    names = ["day=1/a.warc.gz", "day=1/a.txt.gz", "day=2/a.warc.gz"]
+    for name in names:
+        file = tmp_path / "crawl" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        whole = f"WARC/1.1\r\nContent-Length: {len(name)}\r\n\r\n{name}\r\n\r\n"
+        file.write_bytes(gzip.compress(whole.encode()))
+    warc.normalise_archives(spark, str(tmp_path / "crawl"), str(tmp_path / "seekable"))
+    records = warc.read_records(warc.read_index(spark, str(tmp_path / "seekable"))).collect()
+    assert sorted(bytes(row.payload).decode() for row in records) == sorted(names)
