@@ -27,7 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -108,23 +108,39 @@ def remove_repeats(
     with short_lived_shuffles(docs.sparkSession):
         runs = stage(_covered_runs(found))
     release(found)
+    between_runs = _pieces(
+        F.when(F.col("removed").isNotNull(), F.col("text")),
+        F.array_prepend("removed.end", 0),
+        F.array_append("removed.start", F.length("text")),
+    )
     # The pieces are joined as strings, which keeps their bytes whether or not they are valid UTF-8.
-    pieces = """zip_with(
-        array_prepend(removed.end, 0),
-        array_append(removed.start, length(text)),
-        (start, end) -> string(substring(text, start + 1, end - start)))"""
-    return (
-        texts.join(runs, "key", "left")
-        .withColumn("removed", F.coalesce("removed", F.array()))
-        .selectExpr(
-            "key.doc_id",
-            "bigint(length(text)) AS n_bytes",
-            "removed",
-            f"binary(array_join({pieces}, '')) AS kept",
-        )
+    rejoined = F.array_join(between_runs.cast("array<string>"), "").cast("binary")
+    return texts.join(runs, "key", "left").select(
+        "key.doc_id",
+        F.length("text").cast("long").alias("n_bytes"),
+        F.coalesce("removed", F.array()).alias("removed"),
+        F.coalesce(rejoined, "text").alias("kept"),
     )
 
 
+def _pieces(text: Column, starts: Column, ends: Column) -> Column:
+    """The given byte ranges of a text, or null for null.
+
+    Spark's own ``substring`` copies a whole binary value for each range, which takes quadratic time
+    in a long text with many ranges.
+    """
+
+    @F.arrow_udf("array<binary>")
+    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        pieces = [
+            None if text is None else [text[start:end] for start, end in zip(*bounds)]
+            for text, *bounds in zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist())
+        ]
+        return pa.array(pieces, pa.list_(pa.binary()))
+
+    return cut(text, starts, ends)
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     text = text_or_empty().cast("binary").alias("text")
     return docs.select(row_key().alias("key"), F.lit(1).cast("long").alias("copies"), text)
@@ -174,10 +190,14 @@ def _distinct_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
         F.expr("sum(copies * size(starts)) AS copies"),
         F.expr("min(struct(key, starts[0] AS start)) AS place"),
     )
+    part = "struct(anchor, segment, anchor_at, copies, place.start, place.start + length AS end)"
     return (
-        wanted.join(texts.drop("copies"), F.col("place.key") == F.col("key"))
-        .withColumn("text", F.expr("substring(text, place.start + 1, length)"))
-        .select("anchor", "segment", "anchor_at", "copies", "text")
+        wanted.groupBy(F.col("place.key").alias("key"))
+        .agg(F.collect_list(F.expr(part)).alias("parts"))
+        .join(texts, "key")
+        .withColumn("text", _pieces(F.col("text"), F.col("parts.start"), F.col("parts.end")))
+        .select(F.inline(F.arrays_zip("parts", "text")))
+        .select("parts.anchor", "parts.segment", "parts.anchor_at", "parts.copies", "text")
     )
 
 

@@ -50,6 +50,15 @@ def test_repeats_at_the_threshold_within_one_text_and_inside_characters(spark):
     assert_matches_brute_force(spark, texts, 400)
 
 
+def test_very_long_texts_with_thousands_of_separate_repeats(spark):
+    passages = [prose(seed, 80) for seed in range(10_000)]
+    result = remove_repeats(corpus(spark, ["|".join(passages), "#".join(passages)]))
+    assert_rows(
+        result.selectExpr("doc_id", "size(removed)", "kept"),
+        [(0, 10_000, b"|" * 9_999), (1, 10_000, b"#" * 9_999)],
+    )
+
+
 @pytest.mark.parametrize("min_length", [1, 30, 100])
 def test_nested_and_overlapping_repeats(spark, min_length):
     texts = [text for seed in range(40) for text in patchwork(seed, 2, max(min_length, 10))]
