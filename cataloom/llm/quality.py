@@ -174,10 +174,10 @@ def _fit(rows: SparseRows, labels: np.ndarray, rank: int, seed: int) -> np.ndarr
     parameters = random.normal(0, 0.01, (1 + rank, _FEATURES)).astype(np.float32)
     squared = np.full_like(parameters, _INITIAL_SQUARED_GRADIENT)
     for _ in range(_STEPS):
-        chosen = random.integers(len(labels), size=_BATCH_EXAMPLES)
+        chosen, draws = np.unique_counts(random.integers(len(labels), size=_BATCH_EXAMPLES))
         batch = rows.take(chosen)
         odds, factor_sums = logits(parameters, batch)
-        errors = np.repeat(_sigmoid(odds) - labels[chosen], batch.sizes) / _BATCH_EXAMPLES
+        errors = np.repeat((_sigmoid(odds) - labels[chosen]) * draws / _BATCH_EXAMPLES, batch.sizes)
         own = parameters[1:].take(batch.features, axis=1) * batch.values
         others = np.repeat(factor_sums, batch.sizes, axis=1) - own
         gradient = _WEIGHT_DECAY * parameters
