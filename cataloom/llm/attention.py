@@ -3,7 +3,8 @@
 Each position attends to itself and those before it, by their content and by a learned bias for each
 distance. What it gathers picks a mixture of latent states, and each state has its own distribution
 over symbols. That is an exact distribution over the next symbol, at the price of a softmax over a
-few states and not over the vocabulary.
+few states and not over the vocabulary. So few cannot learn to spell, so one more state goes on from
+the previous symbol as the training words do. Attention gives it its weight, like any other state.
 
 A window is ``CONTEXT + 1`` symbols, of which the last ``STRIDE`` are predicted. The windows of a
 text overlap so that each symbol is predicted once, after more than ``CONTEXT - STRIDE`` others.
@@ -23,7 +24,7 @@ from cataloom.llm.arrays import ranges
 CONTEXT = 16
 STRIDE = 12
 WIDTH = 8
-STATES = 12
+STATES = 9
 
 Weights = dict[str, np.ndarray]
 
@@ -52,6 +53,21 @@ class Windows(NamedTuple):
     texts: np.ndarray
 
 
+class Emissions(NamedTuple):
+    """A symbol's probability in each state, ``learned[symbol]``, and in the spelling state."""
+
+    learned: np.ndarray
+    successors: np.ndarray
+
+    def of(self, symbols: np.ndarray) -> np.ndarray:
+        """A row per state, the spelling state last, with a column per predicted symbol."""
+        previous, predicted = symbols[:, -STRIDE - 1 : -1].ravel(), symbols[:, -STRIDE:].ravel()
+        chances = np.empty((STATES + 1, len(predicted)), self.learned.dtype)
+        chances[:-1] = self.learned.take(predicted, axis=0).T
+        chances[-1] = self.successors.take(previous * len(self.successors) + predicted)
+        return chances
+
+
 class _Activations(NamedTuple):
     inputs: np.ndarray
     keys: np.ndarray
@@ -94,26 +110,26 @@ def initial_weights(symbol_counts: np.ndarray, seed: int) -> Weights:
         "embedding": random.normal(0, 0.3, (symbols, WIDTH)),
         "distance": -0.5 * np.abs(np.arange(CONTEXT) - 1),
         "query": random.normal(0, 0.1, (WIDTH, WIDTH)),
-        "value": random.normal(0, 1, (STATES, WIDTH)),
-        "residual": random.normal(0, 0.3, (STATES, WIDTH)),
+        "value": random.normal(0, 1, (STATES + 1, WIDTH)),
+        "residual": random.normal(0, 0.3, (STATES + 1, WIDTH)),
         "emission": random.normal(np.log(symbol_counts), 0.5, (STATES, symbols)),
     }
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def emissions(weights: Weights) -> np.ndarray:
-    """For each symbol, its probability in each state."""
-    return _transposed(_softmax(weights["emission"], axis=1))
+def emissions(weights: Weights, successors: np.ndarray) -> Emissions:
+    """What the states emit. Row ``i`` of ``successors`` is the distribution after symbol ``i``."""
+    return Emissions(_transposed(_softmax(weights["emission"], axis=1)), successors)
 
 
-def probabilities(weights: Weights, emitted: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+def probabilities(weights: Weights, emitted: Emissions, symbols: np.ndarray) -> np.ndarray:
     """The probability of each window's last ``STRIDE`` symbols, given :func:`emissions`."""
     return _forward(weights, emitted, symbols).joint.sum(axis=0).reshape(-1, STRIDE)
 
 
-def gradients(weights: Weights, batch: Windows) -> Weights:
+def gradients(weights: Weights, successors: np.ndarray, batch: Windows) -> Weights:
     """The gradient of the mean negative log probability of a batch's real predictions."""
-    emitted = emissions(weights)
+    emitted = emissions(weights, successors)
     seen = _forward(weights, emitted, batch.symbols)
     share = batch.real.ravel() / np.float32(batch.real.sum())
     posterior = np.multiply(seen.joint, share / seen.joint.sum(axis=0), out=seen.joint)
@@ -131,15 +147,15 @@ def gradients(weights: Weights, batch: Windows) -> Weights:
     by_latest += by_query @ _transposed(weights["query"])
     by_input[:, -STRIDE:] += by_latest.reshape(-1, STRIDE, WIDTH)
 
-    credit = _totals(batch.symbols[:, -STRIDE:], posterior, len(emitted))
-    by_symbol = _totals(batch.symbols[:, :-1], by_input.reshape(-1, WIDTH).T, len(emitted))
+    credit = _totals(batch.symbols[:, -STRIDE:], posterior[:-1], len(successors))
+    by_symbol = _totals(batch.symbols[:, :-1], by_input.reshape(-1, WIDTH).T, len(successors))
     return {
         "embedding": _transposed(by_symbol),
         "distance": np.bincount(_DISTANCES[_VISIBLE], by_score.sum(axis=0)[_VISIBLE]),
         "query": seen.latest.T @ by_query,
         "value": by_logit @ seen.gathered.reshape(-1, WIDTH),
         "residual": by_logit @ seen.latest,
-        "emission": _transposed(emitted) * credit.sum(axis=1, keepdims=True) - credit,
+        "emission": _transposed(emitted.learned) * credit.sum(axis=1, keepdims=True) - credit,
     }
 
 
@@ -152,13 +168,13 @@ class Adam:
         self._learning_rate = learning_rate
         self._steps = 0
 
-    def learn(self, batch: Windows) -> None:
+    def learn(self, successors: np.ndarray, batch: Windows) -> None:
         """Take one step down the gradient of a batch."""
         self._steps += 1
         rate = self._learning_rate / (1 + self._steps / _FULL_RATE_STEPS) ** 0.5
         self.weights["query"] *= 1 - _QUERY_DECAY * rate
         rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        for name, gradient in gradients(self.weights, batch).items():
+        for name, gradient in gradients(self.weights, successors, batch).items():
             mean, squares = self._moments[name]
             # The moments of unseen symbols would else decay to subnormal numbers, which are slow.
             gradient += 1e-15
@@ -167,7 +183,7 @@ class Adam:
             self.weights[name] -= rate * mean / (np.sqrt(squares) + 1e-7)
 
 
-def _forward(weights: Weights, emitted: np.ndarray, symbols: np.ndarray) -> _Activations:
+def _forward(weights: Weights, emitted: Emissions, symbols: np.ndarray) -> _Activations:
     # With one head, the key projection folds into "query" and the output projection into "value".
     inputs = weights["embedding"].take(symbols[:, :-1], axis=0)
     keys, latest = _transposed(inputs), inputs[:, -STRIDE:].reshape(-1, WIDTH)
@@ -177,7 +193,7 @@ def _forward(weights: Weights, emitted: np.ndarray, symbols: np.ndarray) -> _Act
     logits = latest @ _transposed(weights["residual"])
     logits += gathered.reshape(-1, WIDTH) @ _transposed(weights["value"])
     states = _softmax(_transposed(logits), axis=0)
-    joint = _transposed(emitted.take(symbols[:, -STRIDE:].ravel(), axis=0))
+    joint = emitted.of(symbols)
     joint *= states
     return _Activations(inputs, keys, latest, queries, attention, gathered, states, joint)
 

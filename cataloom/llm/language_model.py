@@ -55,6 +55,7 @@ class _Speller:
     vocabulary: Broadcast
     frequent_words: Broadcast
     symbol_of: Broadcast
+    successors: Broadcast
 
     def read(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The subword ids of texts, their bounds, and each distinct word's count if broadcast."""
@@ -149,7 +150,8 @@ def train_language_model(
     log_shares = np.log10(subword_counts / symbol_counts[symbol_of])
 
     frequent_words = broadcast(_by_hash(_frequent_words(word_counts, max_broadcast_words)))
-    speller = _Speller(vocabulary, frequent_words, broadcast(symbol_of))
+    successors = broadcast(_successors(word_counts, symbol_of, symbol_counts))
+    speller = _Speller(vocabulary, frequent_words, broadcast(symbol_of), successors)
     weights = attention.initial_weights(symbol_counts, seed)
     lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(sum(_PHASES)))
     for first, stop in pairwise(bounds_of(_PHASES).tolist()):
@@ -185,6 +187,31 @@ def _subword_counts(word_counts: DataFrame, size: int) -> np.ndarray:
     return np.bincount(ids.to_numpy(), totals.to_numpy(), size)
 
 
+def _successors(
+    word_counts: DataFrame, symbol_of: np.ndarray, symbol_counts: np.ndarray
+) -> np.ndarray:
+    """For each symbol, the distribution of the next one within words, over all training words.
+
+    Each row gets one more count, shared out by frequency, so that nothing is impossible. At most
+    the square of ``_SYMBOLS`` counts are collected, however large the corpus.
+    """
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            symbols = symbol_of.take(batch["ids"].flatten().to_numpy()).astype(np.int32)
+            words = pc.list_parent_indices(batch["ids"]).to_numpy()
+            inner = np.flatnonzero(words[:-1] == words[1:])
+            pairs, which = np.unique_inverse(symbols[inner] * _SYMBOLS + symbols[inner + 1])
+            counts = np.bincount(which, batch["count"].to_numpy()[words[inner]])
+            yield pa.record_batch({"pair": pairs, "count": counts.astype(np.int64)})
+
+    found = word_counts.select("ids", "count").mapInArrow(count_pairs, "pair int, count long")
+    pairs, totals = found.groupBy("pair").sum("count").toArrow().columns
+    table = np.tile(np.float32(symbol_counts / symbol_counts.sum()), (_SYMBOLS, 1))
+    table.flat[pairs.to_numpy()] += totals.to_numpy()
+    return table / table.sum(axis=1, keepdims=True)
+
+
 def _frequent_words(word_counts: DataFrame, limit: int) -> pa.Table:
     """The short words above the lowest count that leaves at most ``limit`` of them."""
     short = word_counts.where(F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES)
@@ -216,7 +243,7 @@ def _train_phase(
             ids, bounds, _ = speller.read(ended_words(batch["text"]))
             read += len(ids)
             for windows in speller.windows(ids, bounds, random):
-                adam.learn(windows)
+                adam.learn(speller.successors.value, windows)
         if read:
             flat = np.concatenate([values.ravel() for values in adam.weights.values()])
             places, reads = np.arange(len(flat)), np.full(len(flat), read)
@@ -242,7 +269,7 @@ def _score(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Score texts, leaving the unigram terms of the words that are not broadcast to a join."""
-    emitted = attention.emissions(weights)
+    emitted = attention.emissions(weights, speller.successors.value)
     for batch in small_batches(batches):
         words = ended_words(batch["text"])
         ids, bounds, counts = speller.read(words)

@@ -17,6 +17,7 @@ from tests.llm.samples import ODD_TEXTS, by_id, corpus, prose, with_clashing_col
 from tests.support import assert_rows
 
 SYMBOLS = 9
+SUCCESSORS = np.random.default_rng(0).dirichlet(np.ones(SYMBOLS), SYMBOLS)
 
 
 @pytest.fixture(params=[True, False], ids=["exp", "squaring"])
@@ -28,7 +29,8 @@ def weights(request, monkeypatch):
 
 def chances_of(weights, text):
     (batch,) = attention.windows(np.array(text), np.array([0, len(text)]), padding=0)
-    return attention.probabilities(weights, attention.emissions(weights), batch.symbols)[batch.real]
+    emitted = attention.emissions(weights, SUCCESSORS)
+    return attention.probabilities(weights, emitted, batch.symbols)[batch.real]
 
 
 def assert_unigram_scores(found, texts, training):
@@ -75,7 +77,7 @@ def test_gradients_match_finite_differences(weights, shift):
     generator = np.random.default_rng(3)
     text = generator.integers(SYMBOLS, size=41)
     (batch,) = attention.windows(text, np.array([0, len(text)]), padding=0)
-    for name, gradient in attention.gradients(weights, batch).items():
+    for name, gradient in attention.gradients(weights, SUCCESSORS, batch).items():
         step = 1e-5 * np.sign(gradient) * generator.random(gradient.shape)
         higher, lower = (
             -np.log(chances_of({**weights, name: weights[name] + moved}, text)).mean()
@@ -123,6 +125,16 @@ def test_attention_finds_a_cue_two_words_back_in_held_out_text(spark):
     assert found[0].score > found[1].score + 400
 
 
+def test_successors_are_counted_within_words_and_also_for_words_that_are_not_broadcast(spark):
+    model = train_language_model(corpus(spark, ["sky, sky, sky. fire", "SKY, sky red"]), None, 0)
+    vocabulary, successors = model.speller.vocabulary.value, model.speller.successors.value
+    ids = [vocabulary.encode_single_token(piece) for piece in (" sky", ",", ".", " red")]
+    sky, *following = model.speller.symbol_of.value[ids]
+    assert successors[sky, following] == pytest.approx([3 / 5, 1 / 5, 0], abs=1e-3)
+    assert successors.min() > 0
+    assert successors.sum(axis=1) == pytest.approx(1, rel=1e-5)
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 20])
 def test_odd_texts_score_alike_whichever_words_are_broadcast(spark, large_plans, broadcast_words):
     training = [*ODD_TEXTS, *[prose(n, 50, 30 + n) for n in range(20)], "x" * 3000]
