@@ -161,6 +161,36 @@ def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = r"""
+    WITH texts AS (
+        SELECT doc_id, item_id, is_item,
+            regexp_extract_all(
+                translate(coalesce(text, ''),
+                    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+        FROM (
+            SELECT doc_id, text, false AS is_item FROM documents
+            UNION ALL BY NAME SELECT item_id, text, true AS is_item FROM benchmark)),
+    wanted AS (
+        SELECT item_id,
+            unnest([words[i:i + 9] FOR i IN generate_series(1, greatest(len(words) - 9, 1))])
+                AS passage
+        FROM texts WHERE is_item AND len(words) > 0),
+    places AS (
+        SELECT doc_id, generate_subscripts(words, 1) AS place,
+            unnest([words[i:i + 9] FOR i IN generate_series(1, len(words))]) AS ahead
+        FROM texts WHERE NOT is_item),
+    hits AS (
+        SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + len(passage))) AS hit
+        FROM places JOIN wanted ON ahead[1] = passage[1] AND ahead[1:len(passage)] = passage)
+    SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+        n_hit > 0 AS contaminated
+    FROM (SELECT doc_id, len(words) AS n_words FROM texts WHERE NOT is_item)
+    LEFT JOIN hits USING (doc_id)
+    GROUP BY doc_id, n_words"""
+
+
 def repeated_words(spark: SparkSession, location: str) -> DataFrame:
     """What is left of each document without the word sequences that the corpus had before."""
     return remove_repeated_windows(read_table(spark, location, "documents")).select(
@@ -168,5 +198,24 @@ def repeated_words(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+REPEATED_WORDS_SQL = r"""
+    WITH places AS (
+        SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word,
+            unnest([words[i:i + 19] FOR i IN generate_series(1, len(words))]) AS passage
+        FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') words FROM documents)),
+    judged AS (
+        SELECT doc_id, place, word,
+            len(passage) = 20
+                AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS seen
+        FROM places),
+    covered AS (
+        SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone
+        FROM judged)
+    SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
+        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+    FROM documents LEFT JOIN covered USING (doc_id)
+    GROUP BY doc_id"""
+
+
 def _count(items: Column) -> Column:
     return F.size(items).cast("long")
