@@ -177,9 +177,12 @@ BENCHMARK_CONTAMINATION_SQL = r"""
                 AS passage
         FROM texts WHERE is_item AND len(words) > 0),
     places AS (
-        SELECT doc_id, generate_subscripts(words, 1) AS place,
-            unnest([words[i:i + 9] FOR i IN generate_series(1, len(words))]) AS ahead
-        FROM texts WHERE NOT is_item),
+        SELECT doc_id, place, list(word) OVER onward AS ahead
+        FROM (
+            SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word
+            FROM texts WHERE NOT is_item)
+        WINDOW onward AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)),
     hits AS (
         SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + len(passage))) AS hit
         FROM places JOIN wanted ON ahead[1] = passage[1] AND ahead[1:len(passage)] = passage)
@@ -200,14 +203,17 @@ def repeated_words(spark: SparkSession, location: str) -> DataFrame:
 
 REPEATED_WORDS_SQL = r"""
     WITH places AS (
-        SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word,
-            unnest([words[i:i + 19] FOR i IN generate_series(1, len(words))]) AS passage
+        SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word
         FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') words FROM documents)),
+    windows AS (
+        SELECT *, list(word) OVER ahead AS passage FROM places
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)),
     judged AS (
         SELECT doc_id, place, word,
             len(passage) = 20
                 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS seen
-        FROM places),
+        FROM windows),
     covered AS (
         SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone
         FROM judged)
