@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -83,3 +83,27 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def lists_of(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """Cut ``values`` into consecutive lists of the given sizes."""
     return pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), values)
+
+
+def run_starts(columns: Sequence[np.ndarray], order: np.ndarray) -> np.ndarray:
+    """Whether each row, in the given order, differs from the one before it."""
+    first = np.arange(len(order)) == 0
+    for column in columns:
+        ordered = column[order]
+        first[1:] |= ordered[1:] != ordered[:-1]
+    return first
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit integers with their bits scrambled, one to one."""
+    # The multipliers of the SplitMix64 generator.
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
+
+
+def sigmoid(odds: np.ndarray) -> np.ndarray:
+    """Log odds as probabilities."""
+    return np.exp(-np.logaddexp(0, -odds))

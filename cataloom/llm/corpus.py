@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,12 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def ascii_lower(word: Column) -> Column:
+    """A word with A-Z in lower case, and every other letter as it is."""
+    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(translated)
+
+
 def row_key() -> Column:
     """A join key that tells documents apart even where their ids repeat or are null."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")

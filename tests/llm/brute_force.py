@@ -1,6 +1,7 @@
 """The operators' definitions, computed in the plainest way on dictionaries of id and text."""
 
 import hashlib
+import os
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -99,5 +100,70 @@ def without_repeated_words(texts, window_words):
     return result
 
 
+def one_edit_apart(a, b):
+    a, b = sorted([a, b], key=len)
+    same = len(os.path.commonprefix([a, b]))
+    return a != b and b[same + 1 :] == a[same + (len(a) == len(b)) :]
+
+
+def spelling_variants(words, min_length=7, min_count=2, min_ratio=10):
+    """Rows of word, form, root, n, n_near and form_n."""
+    counts = Counter(word for word in words if word and len(word) >= min_length)
+    counts = {word: n for word, n in counts.items() if n >= min_count}
+
+    # One edit leaves either the first letters of a word alone, or its last.
+    def ends(word, length):
+        edge = min(length // 2, 5)
+        return [(length, "head", word[:edge]), (length, "tail", word[len(word) - edge :])]
+
+    alike, near, forms = defaultdict(set), {}, {}
+    for word in counts:
+        for end in ends(word, len(word)):
+            alike[end].add(word)
+    for word, n in counts.items():
+        lengths = range(len(word) - 1, len(word) + 2)
+        others = set().union(*(alike[end] for length in lengths for end in ends(word, length)))
+        near[word] = [other for other in others if one_edit_apart(word, other)]
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= min_ratio * n else None
+
+    def root(word):
+        return root(forms[word]) if forms[word] else word
+
+    return [
+        (word, form, root(word), counts[word], len(near[word]), counts.get(form))
+        for word, form in forms.items()
+    ]
+
+
+def conversations(rows):
+    """For each id of rows of id, turn, role and text: its roles and texts in order."""
+    found = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        if conv_id is not None:
+            found[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    return {conv_id: [turn[2:] for turn in sorted(turns)] for conv_id, turns in found.items()}
+
+
+def trie_nodes(paths):
+    """A row for each distinct beginning of the paths, as the trie's report has them."""
+    members, ends, children = defaultdict(list), defaultdict(list), defaultdict(set)
+    for conv_id, path in sorted(paths.items()):
+        ends[tuple(path)].append(str(conv_id))
+        for depth in range(len(path) + 1):
+            members[tuple(path[:depth])].append(conv_id)
+    leaves, saved, rows = {}, {}, []
+    for node in sorted(members, key=len, reverse=True):
+        own, below = members[node], children[node]
+        leaves[node] = sum(leaves[child] for child in below) or 1
+        words = len(words_of(node[-1][1])) if node else 0
+        saved[node] = (len(own) - 1) * words + sum(saved[child] for child in below)
+        parent = members[node[:-1]][0] if node else None
+        totals = (len(own), len(below), leaves[node], saved[node], sha256(",".join(ends[node])))
+        rows.append((own[0], len(node), parent, *totals))
+        children[node[:-1]].add(node)
+    return rows
+
+
 def as_rows(result):
     return [(doc_id, *values) for doc_id, values in result.items()]
