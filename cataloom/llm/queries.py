@@ -1,15 +1,22 @@
 """Each corpus operator, run with its usual settings over the tables of one location.
 
-The tables are ``documents``, ``labels``, ``benchmark`` and ``pages``. Where an operator's result is
-as large as the corpus, the query reports counts and digests of it.
+The tables are ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``. Where an
+operator's result is as large as the corpus, the query reports counts and digests of it.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import batched, chain, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cataloom.llm import warc
+from cataloom.llm import toxicity, warc
+from cataloom.llm.conversation_trie import Trie
 from cataloom.llm.corpus import in_fold
 from cataloom.llm.decontamination import benchmark_overlap
 from cataloom.llm.exact_dedup import exact_duplicate_groups
@@ -23,9 +30,11 @@ from cataloom.llm.suffix_array import remove_repeats
 from cataloom.plans.staging import scratch_folder, staging_scope
 
 # The documents that each model does not learn from, as a number of folds and one of them.
-_QUALITY_HELD_OUT = (5, 0)
+_LABELS_HELD_OUT = (5, 0)
 _LANGUAGE_HELD_OUT = (7, 2)
 
+_ROWS_PER_BATCH = 10_000
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One Parquet table of a corpus."""
@@ -34,7 +43,7 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, location: str) -> QualityModel:
     """The quality classifier that a corpus's labels give, with a fifth of them held out."""
-    labels = read_table(spark, location, "labels").where(~in_fold(*_QUALITY_HELD_OUT))
+    labels = read_table(spark, location, "labels").where(~in_fold(*_LABELS_HELD_OUT))
     return fit_quality_model(read_table(spark, location, "documents"), labels, ["n_chars"])
 
 
@@ -49,7 +58,7 @@ def quality_scores(spark: SparkSession, location: str) -> DataFrame:
     scored = quality_model(spark, location).score(read_table(spark, location, "documents"))
     return scored.select(
         "doc_id",
-        in_fold(*_QUALITY_HELD_OUT).alias("held_out"),
+        in_fold(*_LABELS_HELD_OUT).alias("held_out"),
         "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
     )
@@ -223,5 +232,49 @@ REPEATED_WORDS_SQL = r"""
     GROUP BY doc_id"""
 
 
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """How likely each document is to be toxic, and where, with a fifth of the labels held out."""
+    docs, held_out = read_table(spark, location, "documents"), in_fold(*_LABELS_HELD_OUT)
+    labels = read_table(spark, location, "labels").where(~held_out)
+    places = F.transform("offending", lambda span: F.concat_ws(":", span.start, span.end))
+    scored = toxicity.fit_toxicity_model(docs, labels).score(docs.select("doc_id", "text"))
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.array_join(places, ",").alias("offending_spans"),
+    )
+
+
+def trie_report(trie: Trie) -> DataFrame:
+    """Each node of a trie with ``ends_sha256``, the digest of the ids that end there.
+
+    The ids are listed in ascending order with commas. They are hashed one run at a time, so those
+    of a conversation with millions of copies are never held together.
+    """
+
+    def digest(runs: Iterator[dict]) -> str:
+        hashed = hashlib.sha256(next(runs)["listed"].encode())
+        for run in runs:
+            hashed.update(f",{run['listed']}".encode())
+        return hashed.hexdigest()
+
+    def digest_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = chain.from_iterable(batch.to_pylist() for batch in batches)
+        nodes = groupby(runs, itemgetter("conv_id", "depth"))
+        for some in batched(((*node, digest(own)) for node, own in nodes), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*some))), ["conv_id", "depth", "ends_sha256"])
+
+    digests = (
+        trie.endings.repartition("conv_id", "depth")
+        .sortWithinPartitions("conv_id", "depth", F.get("ended", 0))
+        .selectExpr("conv_id", "depth", "array_join(CAST(ended AS array<string>), ',') AS listed")
+        .mapInArrow(digest_nodes, "conv_id long, depth long, ends_sha256 string")
+    )
+    no_endings = {"ends_sha256": hashlib.sha256().hexdigest()}
+    return trie.nodes.join(digests, ["conv_id", "depth"], "left").fillna(no_endings)
+
+
 def _count(items: Column) -> Column:
     return F.size(items).cast("long")
