@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cataloom.operators.deliveries import compare_with_store, validate_files
 from cataloom.plans.concurrency import run_concurrently
 from cataloom.plans.staging import stage, staging_scope
+from cataloom.sources.retention import Cleanup
 from cataloom.sources.schemas import CATALOG_TABLES, TableSchema
 from cataloom.sources.tables import Table
 
@@ -90,7 +91,7 @@ class ContentStore:
             )
             self.table.upsert(_settled(files.where("action <> 'unchanged'")))
 
-    def purge(self, links: DataFrame) -> list[str]:
+    def purge(self, links: DataFrame) -> Cleanup:
         """Delete the documents that no product links to, and then :meth:`clear_superseded`."""
         used = links.dropna().selectExpr("contentguid").distinct()
         with staging_scope(self.spark):
@@ -100,20 +101,24 @@ class ContentStore:
                 self.table.delete(unused)
         return self.clear_superseded()
 
-    def empty(self) -> list[str]:
+    def empty(self) -> Cleanup:
         """Leave the store readable but without rows, and then :meth:`clear_superseded`."""
         if not (stored := self.table.read()).isEmpty():
             self.table.replace(stored.limit(0))
         return self.clear_superseded()
 
-    def clear_superseded(self) -> list[str]:
+    def clear_superseded(self) -> Cleanup:
         """Rewrite the store without replaced and deleted XML, and free the space that is ours.
 
-        Returns the superseded folders of other runs. No reader needs them, but this library removes
-        only what the running process has written, so they are left to a retention policy.
+        This library removes only what the running process has written. The superseded folders of
+        other runs are reported as ``left``: until they are removed, the old XML stays on disk, and
+        the rewritten copy comes on top of it.
         """
-        tables = (self.table, self.quarantine, self.merge_actions)
-        return [folder for table in tables for folder in table.clear_superseded()]
+        return (
+            self.table.clear_superseded()
+            | self.quarantine.clear_superseded()
+            | self.merge_actions.clear_superseded()
+        )
 
 
 def _settled(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from cataloom.operators.storefront import LISTING_COLUMNS, listing_feed, search_
 from cataloom.plans.staging import staging_scope
 from cataloom.sources.catalog import Catalog
 from cataloom.sources.delimited import MALFORMED, read_delimited, write_delimited
-from cataloom.sources.outbox import finished_files, replacing_files
+from cataloom.sources.outbox import Outbox
 from cataloom.sources.schemas import TableSchema
 from cataloom.sources.tables import Table
 
@@ -24,12 +24,12 @@ def write_listing_feed(
     catalog: Catalog, folder: str, columns: Mapping[str, str] = LISTING_COLUMNS
 ) -> DataFrame:
     """Replace the feed in ``folder``, as delimited files, and read those back."""
-    spark = catalog.spark
-    with staging_scope(spark), replacing_files(spark, folder) as path:
+    spark, outbox = catalog.spark, Outbox(catalog.spark, folder)
+    with staging_scope(spark), outbox.new_release() as path:
         feed = listing_feed(catalog, columns)
         write_delimited(feed, path)
     schema = TableSchema("listing_feed", dict(feed.dtypes))
-    return read_delimited(spark, finished_files(spark, folder), schema).drop(MALFORMED)
+    return read_delimited(spark, outbox.current_files(), schema).drop(MALFORMED)
 
 
 def write_search_index(catalog: Catalog, folder: str) -> Table:

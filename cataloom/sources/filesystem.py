@@ -40,6 +40,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file directly inside a folder, by name; none if it does not exist."""
+    system, path = resolve(spark, folder)
+    found = system.listStatus(path) if system.exists(path) else []
+    return {status.getPath().getName(): status.getLen() for status in found if status.isFile()}
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files below a folder."""
     system, path = resolve(spark, folder)

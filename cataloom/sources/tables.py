@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.plans.reshape import literal_table, union_all
-from cataloom.sources import filesystem
+from cataloom.sources import filesystem, retention
 from cataloom.sources.schemas import TableSchema
 from cataloom.sources.versions import Version, VersionedFolder
 
@@ -132,17 +132,17 @@ class Table:
         """The folders that :meth:`read` does not need, for a retention policy to act on."""
         return [version.path for version in self._superseded()]
 
-    def clear_superseded(self) -> list[str]:
+    def clear_superseded(self) -> retention.Cleanup:
         """Leave no replaced or deleted row in a live file, and free what this process can.
 
         Superseded folders that it wrote itself are removed, which ends the life of DataFrames that
-        were read before. Those of other runs are returned. Deletions hold only keys, and stay for
+        were read before. Those of other runs are reported. Deletions hold only keys, and stay for
         :meth:`changed_keys`.
         """
         if any(version.kind in _RETIRING_KINDS for version in self._live()):
             self.compact()
-        with_rows = [version for version in self._superseded() if version.kind != "delete"]
-        return [version.path for version in with_rows if not self.versions.discard(version)]
+        with_rows = [version.path for version in self._superseded() if version.kind != "delete"]
+        return retention.free(self.spark, with_rows)
 
     def held_rows(self) -> int:
         """The number of rows in all of the table's files, whether or not a reader gets them."""
@@ -208,7 +208,7 @@ class Table:
         if label and kind not in _WHOLE_KINDS and label == self.last_label():
             return
         with self.versions.new_version(kind, label) as folder:
-            self.versions.claim(folder)
+            retention.claim(self.spark, folder)
             if kind != "delete":
                 partitions = self.partition_by if kind in _WHOLE_KINDS else []
                 self._save(self.schema.conform(rows), f"{folder}/rows", partitions)

@@ -3,14 +3,11 @@
 Overwriting a folder destroys the old output before the new one exists. Here each write goes to a
 new numbered subfolder, which counts only once a marker file is in it. Readers never see half of a
 write, and a stopped job can simply be run again. A folder has one writer at a time.
-
-A process can discard versions that it has written itself, and no others.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,9 +20,6 @@ FINISHED_MARKER = "_FINISHED"
 
 _FOLDER_NAME = re.compile(r"v([0-9]{8,})\.([a-z]+)(?:\.([\w-]+))?")
 
-# The subfolders that this process has made, each with the name of a file that only it put there.
-_own_versions: dict[str, str] = {}
-
 
 @dataclass(frozen=True)
 class Version:
@@ -76,23 +70,6 @@ class VersionedFolder:
         yield path
         filesystem.create_marker(self.spark, f"{path}/{FINISHED_MARKER}")
 
-    def claim(self, path: str) -> None:
-        """Create the folder of a new version as this process's own, which it may later discard."""
-        _own_versions[path] = f"_WRITER-{uuid.uuid4().hex}"
-        filesystem.create_marker(self.spark, f"{path}/{_own_versions[path]}")
-
-    def discard(self, version: Version) -> bool:
-        """Remove a version if this process has claimed it, and say whether it has."""
-        token = _own_versions.get(version.path)
-        if not (token and filesystem.exists(self.spark, f"{version.path}/{token}")):
-            return False
-        # The marker goes first, so that no reader counts on what a stop leaves behind.
-        for location in (f"{version.path}/{FINISHED_MARKER}", version.path):
-            system, path = filesystem.resolve(self.spark, location)
-            system.delete(path, True)
-        del _own_versions[version.path]
-        return True
-
     def started(self) -> list[Version]:
         """All versions, finished or not, newest first."""
         versions = [

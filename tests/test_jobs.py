@@ -2,7 +2,7 @@
 
 import json
 from pathlib import Path
-from shutil import copytree
+from shutil import copytree, ignore_patterns
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,7 +24,7 @@ from cataloom.operators.specs import ext_spec_rows, main_spec_rows
 from cataloom.plans.reshape import literal_table
 from cataloom.sources import filesystem
 from cataloom.sources.catalog import read_table
-from cataloom.sources.outbox import replacing_files
+from cataloom.sources.outbox import Outbox
 from cataloom.sources.schemas import DELIVERIES
 from cataloom.sources.tables import Table
 from tests.support import assert_rows, at, rows_of, stopped_before_finishing
@@ -108,18 +108,19 @@ def ids_in_files(folder):
 
 
 def test_no_file_holds_purged_or_replaced_xml(store, catalog, files):
-    assert store.purge(catalog.links) == []
+    cleanup = store.purge(catalog.links)
+    assert sum(cleanup.freed.values()) > 0 and cleanup.left == {}
     assert ids_in_files(store.folder) == ["broken", "revised", "same"]
 
     store.merge(catalog.assets, files)
     with stopped_before_finishing("content"):
         store.clear_superseded()
     for _ in range(2):
-        assert store.clear_superseded() == []
+        assert store.clear_superseded().left == {}
         assert_stored(store, same="old", revised="new", broken="old", new="new")
         assert ids_in_files(store.folder) == ["broken", "new", "revised", "same"]
 
-    assert store.empty() == []
+    assert store.empty().left == {}
     emptied = store.table.version()
     store.empty()
     assert_stored(store)
@@ -128,12 +129,29 @@ def test_no_file_holds_purged_or_replaced_xml(store, catalog, files):
 
 def test_the_folders_of_other_runs_are_named_but_never_removed(spark, store, catalog, tmp_path):
     inherited = ContentStore(spark, str(copytree(store.folder, tmp_path / "inherited")))
-    (superseded,) = inherited.purge(catalog.links)
+    (superseded,) = inherited.purge(catalog.links).left
     assert Path(superseded, "rows").exists() and inherited.table.held_rows() == 7
     live_files = spark.read.parquet(*inherited.table.read().inputFiles())
     assert_rows(live_files.select("contentguid"), [("same",), ("revised",), ("broken",)])
 
 
+def test_a_store_without_the_folders_that_were_left_holds_no_old_row(
+    spark, store, catalog, files, tmp_path
+):
+    store.merge(catalog.assets, files)
+    inherited = ContentStore(spark, str(copytree(store.folder, tmp_path / "inherited")))
+    foreign = Path(inherited.folder, "content", "v00000000.full")
+    foreign.mkdir()
+    cleanup = inherited.clear_superseded()
+    assert cleanup.freed == {} and str(foreign) not in cleanup.left
+    assert str(cleanup).startswith(f"Nothing was freed. {sum(cleanup.left.values())} bytes")
+
+    unneeded = ignore_patterns(*(Path(folder).name for folder in cleanup.left))
+    tidied = ContentStore(spark, str(copytree(inherited.folder, tmp_path / "tidy", ignore=unneeded)))
+    assert_stored(tidied, same="old", revised="new", broken="old", unused="old", new="new")
+    assert tidied.table.held_rows() == 5
+
+
 def test_a_stopped_refresh_misses_no_product_and_rebuilds_no_other(
     spark, store, catalog, files, tmp_path
 ):
@@ -254,7 +272,7 @@ def test_an_export_stopped_while_swapping_is_unfinished_until_the_next(spark, tm
     move = filesystem.move
 
     def fail_for_one_new_file(session, location, target):
-        if "/new/part-00002" in location:
+        if "/files/part-00002" in location:
             raise InterruptedError("stopped by the test")
         move(session, location, target)
 
@@ -287,7 +305,7 @@ def test_unreadable_lines_of_an_export_are_set_aside(spark, tmp_path):
     good = {"prodid": "P", "document": {"ccs-in-the-box": {"lines": ["a", None]}}}
     # These lines are damaged for the test.
     bad = ['{"prodid":"Q","docu', '{"prodid":"R","document":{"ccs-gallery":7}}', '{"prodid":"S"}']
-    with replacing_files(spark, str(tmp_path / "export")) as folder:
+    with Outbox(spark, str(tmp_path / "export")).new_release() as folder:
         Path(folder).mkdir(parents=True)
         Path(folder, "lines.txt").write_text("\n".join([json.dumps(good), *bad]))
     products = export_to_table(spark, str(tmp_path / "export"), str(tmp_path))
