@@ -1,10 +1,11 @@
-"""Writes a changed copy of a catalog: for some products, without repeats, or with fewer terms."""
+"""Writes a changed copy of a catalog: cut down, without repeats, with fewer terms, or repaired."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cataloom.operators.near_misses import affected_rows, id_repairs, repaired_catalog
 from cataloom.operators.selection import ProductIds, select_products
 from cataloom.operators.specs import SPEC_TABLES
 from cataloom.operators.vocabulary import apply_term_mapping, term_mapping
@@ -17,6 +18,15 @@ from cataloom.sources.tables import Table
 TERM_MAPPING = TableSchema(
     "term_mapping", {"vocabulary": "string", "id": "string", "new_id": "string"}
 )
+ID_REPAIRS = TableSchema(
+    "id_repairs",
+    dict.fromkeys(["table_name", "column_name", "given_id", "likely_id"], "string")
+    | {"row_count": "bigint"},
+)
+REPAIRED_ROWS = TableSchema(
+    "repaired_rows",
+    {"table_name": "string", "row_json": "string", "likely_ids": "map<string,string>"},
+)
 
 
 def extract_products(catalog: Catalog, ids: ProductIds, target: str) -> DataFrame:
@@ -51,6 +61,22 @@ def compact_vocabularies(catalog: Catalog, target: str) -> DataFrame:
     return mapping.read()
 
 
+def repair_near_misses(catalog: Catalog, target: str) -> DataFrame:
+    """Write the catalog with the ids put right that miss another only by case or white space.
+
+    ``target`` also gets ``REPAIRED_ROWS``, each changed row as it was given, to send back to the
+    supplier, and ``ID_REPAIRS``, the replaced values, which is returned. The catalog comes last, so
+    none is ever finished without its record.
+    """
+    repairs = Table(catalog.spark, target, ID_REPAIRS)
+    with staging_scope(catalog.spark):
+        repairs.replace(id_repairs(catalog))
+        found = repairs.read()
+        Table(catalog.spark, target, REPAIRED_ROWS).replace(affected_rows(catalog, found))
+        write_catalog(repaired_catalog(catalog, found), target)
+    return found
+
+
 def _row_counts(given: Catalog, kept: Catalog) -> DataFrame:
     names = [(schema.name,) for schema in CATALOG_TABLES.values()]
     tallies = [

@@ -8,6 +8,7 @@ from cataloom.jobs.catalog_maintenance import (
     compact_vocabularies,
     extract_products,
     remove_repeated_rows,
+    repair_near_misses,
 )
 from cataloom.jobs.change_capture import apply_change_feed, write_change_feed
 from cataloom.plans.staging import new_folder
@@ -83,6 +84,43 @@ VOCABULARY_COMPACTION_SQL = " UNION ALL ".join(
 )
 
 
+def near_miss_repair(spark: SparkSession, location: str) -> DataFrame:
+    """The ids that were put right in a copy of the catalog: wrong only in case or white space."""
+    return repair_near_misses(read_catalog(spark, location), new_folder(spark, "repaired"))
+
+
+NEAR_MISS_REPAIR_SQL = r"""
+WITH cell AS (
+    UNPIVOT (
+        SELECT 'cds_digcontent_links' AS table_name, prodid, contentguid FROM cds_digcontent_links
+        UNION ALL BY NAME SELECT 'cds_digcontent_meta' AS table_name, * FROM cds_digcontent_meta
+        UNION ALL BY NAME SELECT 'cds_stdnez' AS table_name, * FROM cds_stdnez
+        UNION ALL BY NAME SELECT 'cds_mspecez' AS table_name, * FROM cds_mspecez
+        UNION ALL BY NAME SELECT 'cds_especez' AS table_name, * FROM cds_especez
+    ) ON prodid, contentguid, metavalueid, sectid, hdrid, bodyid
+    INTO NAME column_name VALUE given_id
+), used AS (
+    SELECT table_name, column_name, given_id, count(*) AS row_count,
+           IF(column_name IN ('sectid', 'hdrid', 'bodyid'), table_name, column_name) AS kind
+    FROM cell GROUP BY ALL
+), candidate AS (
+    SELECT kind, given_id AS id, sum(row_count) AS weight FROM used WHERE kind = 'prodid'
+    GROUP BY ALL
+    UNION SELECT 'contentguid', contentguid, 0 FROM cds_digcontent
+    UNION SELECT 'contentguid', contentguid, 0 FROM cds_digcontent_data
+    UNION SELECT 'metavalueid', metavalueid, 0 FROM cds_digcontent_meta_valvoc
+    UNION SELECT 'cds_mspecez', id, 0 FROM cds_mvocez
+    UNION SELECT 'cds_especez', id, 0 FROM cds_evocez
+)
+SELECT table_name, column_name, given_id,
+       first(id ORDER BY used.kind <> 'prodid' AND id = given_id DESC, weight DESC, id) likely_id,
+       row_count
+FROM used JOIN candidate ON used.kind = candidate.kind
+    AND lower(trim(given_id, e' \t\r\n')) = lower(trim(id, e' \t\r\n'))
+GROUP BY ALL HAVING likely_id <> given_id
+"""
+
+
 def catalog_change_capture(spark: SparkSession, location: str) -> DataFrame:
     """The written feed of row changes up to the next catalog, after applying it to a copy."""
     catalog, folder = read_catalog(spark, location), new_folder(spark, "changes")
