@@ -4,6 +4,9 @@
 MARKETING_TEXT = 4
 KEY_SELLING_POINTS = 5
 BOX_CONTENTS = 10
+DATA_SHEET = 11
+USER_MANUAL = 12
+QUICK_START_GUIDE = 13
 PRODUCT_FEATURES = 14
 IMAGE = 15
 
@@ -16,6 +19,15 @@ XML_DIRECTORIES = {
 }
 XML_TYPES = tuple(XML_DIRECTORIES)
 
+# The media types that products offer for download, with the directory names as the supplier spells
+# them, and the usual ending of their files.
+DOWNLOAD_DIRECTORIES = {
+    DATA_SHEET: "PRODUCT_DATA_SHEET",
+    USER_MANUAL: "USER_MANUAL",
+    QUICK_START_GUIDE: "QUICK_START_GUID",
+}
+DOWNLOAD_ENDING = ".pdf"
+
 # The attributes that an image asset needs in order to be shown, by attribute id.
 IMAGE_ATTRIBUTES = {"width": 3, "height": 4, "weight": 7, "imageid": 8}
 

@@ -1,10 +1,11 @@
-"""From delivered XML files to the content store."""
+"""From delivered files to the content store and the download store."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.jobs.content_store import ContentStore
+from cataloom.jobs.download_store import DownloadStore
 from cataloom.operators import deliveries
 from cataloom.plans.reshape import literal_table
 from cataloom.plans.staging import new_folder
@@ -230,6 +231,49 @@ FROM numbered GROUP BY path, version
 """
 
 
+def product_downloads(spark: SparkSession, location: str) -> DataFrame:
+    """Each product's data sheets, manuals and guides, with a checksum where a file was loaded."""
+    catalog = read_catalog(spark, location).require("assets", "links")
+    return _loaded_downloads(spark, location).of_products(catalog.links)
+
+
+_DOWNLOADS_SQL = f"""
+SELECT contentguid, mediatypeid, url, path, octet_length(file_bytes) AS size_bytes,
+       sha256(file_bytes) AS sha256
+FROM (
+    SELECT contentguid, mediatypeid, min(url) AS url,
+           directory || '/' || contentguid || '.pdf' AS path
+    FROM cds_digcontent NATURAL JOIN (
+        VALUES (11, 'PRODUCT_DATA_SHEET'), (12, 'USER_MANUAL'), (13, 'QUICK_START_GUID')
+    ) directories(mediatypeid, directory)
+    WHERE contentguid IS NOT NULL GROUP BY ALL
+) LEFT JOIN (
+    SELECT path, nullif(file_bytes, ''::BLOB) AS file_bytes FROM content_files {NEWEST_PER_PATH_SQL}
+) USING (path)
+"""
+
+PRODUCT_DOWNLOADS_SQL = f"""
+SELECT DISTINCT prodid, contentguid, mediatypeid, url, size_bytes, sha256
+FROM ({_DOWNLOADS_SQL}) JOIN cds_digcontent_links USING (contentguid) WHERE prodid IS NOT NULL
+"""
+
+
+def missing_downloads(spark: SparkSession, location: str) -> DataFrame:
+    """The data sheets, manuals and guides to fetch again, with their addresses and paths."""
+    return _loaded_downloads(spark, location).missing()
+
+
+MISSING_DOWNLOADS_SQL = f"""
+SELECT contentguid, mediatypeid, url, path FROM ({_DOWNLOADS_SQL}) WHERE size_bytes IS NULL
+"""
+
+
+def _loaded_downloads(spark: SparkSession, location: str) -> DownloadStore:
+    store = DownloadStore(spark, new_folder(spark, "downloads"))
+    store.load(read_catalog(spark, location).assets, read_table(spark, location, DELIVERIES))
+    return store
+
+
 def _loaded_store(spark: SparkSession, location: str) -> ContentStore:
     store = ContentStore(spark, new_folder(spark, "store"))
     store.full_load(read_catalog(spark, location).assets, read_table(spark, location, DELIVERIES))

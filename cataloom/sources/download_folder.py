@@ -1,4 +1,4 @@
-"""Reads a download folder of many small XML files as deliveries.
+"""Reads a download folder of many files, by default its XML files, as deliveries.
 
 A folder holds one file per path, so ``delivery_id`` is always 0. Missing directories, empty files
 and files that vanish during the job fail nothing; a load reports them as missing or empty.
@@ -7,7 +7,7 @@ and files that vanish during the job fail nothing; a load reports them as missin
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -25,11 +25,12 @@ from cataloom.sources.catalog import BATCH_BYTES
 from cataloom.sources.schemas import DELIVERIES
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_OPTIONS = {"pathGlobFilter": "*.xml", "recursiveFileLookup": True, "ignoreMissingFiles": True}
+_OPTIONS = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
+_XML_ENDING = ".xml"
 
 # A directory and one plain file name. Paths are made from the supplier's ids, and must not be able
 # to lead out of the folder.
-_PLAIN_PATH = r"\A[A-Z_]+/[^/\\\x00]+\.xml\z"
+_PLAIN_PATH = r"\A[A-Z_]+/[^/\\\x00]+\z"
 _LONGEST_NAME_BYTES = 255
 
 # Spark counts every file as megabytes, and would start a task for every few dozen.
@@ -40,21 +41,23 @@ _READS_PER_TASK = 16
 _FILES_PER_TASK = 20_000
 
 
-def read_download_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All files ``<root>/<DIRECTORY>/*.xml``, for a store that only Spark can open.
+def read_download_folder(
+    spark: SparkSession,
+    root: str,
+    directories: Iterable[str] = XML_DIRECTORIES.values(),
+    ending: str = _XML_ENDING,
+) -> DataFrame:
+    """All files ``<root>/<directory>/*<ending>``, for a store that only Spark can open.
 
     Spark lists them in one process, which suits up to a few million; :func:`fetch_files` has no
     such limit.
     """
     present = set(filesystem.child_names(spark, root))
-    directories = [
-        filesystem.escape_glob(f"{root}/{directory}")
-        for directory in XML_DIRECTORIES.values()
-        if directory in present
-    ]
-    if not directories:
+    paths = [filesystem.escape_glob(f"{root}/{name}") for name in directories if name in present]
+    if not paths:
         return literal_table(spark, [], DELIVERIES.ddl)
-    files = spark.read.load(directories, "binaryFile", **_OPTIONS)
+    names = f"*{filesystem.escape_glob(ending)}"
+    files = spark.read.load(paths, "binaryFile", pathGlobFilter=names, **_OPTIONS)
     tasks = max(_least_tasks(spark), input_bytes(files) // _BYTES_PER_TASK)
     return _as_deliveries(files.coalesce(tasks), root)
 
@@ -65,11 +68,14 @@ def stream_download_folder(
     """The same files as a stream. Spark reads each path once, so it misses later revisions."""
     directories = f"{filesystem.escape_glob(root)}/{{{','.join(XML_DIRECTORIES.values())}}}"
     reader = spark.readStream.options(**_OPTIONS, maxBytesPerTrigger=batch_bytes)
-    return _as_deliveries(reader.load(directories, "binaryFile", _FILE_SCHEMA), root)
+    files = reader.load(directories, "binaryFile", _FILE_SCHEMA, pathGlobFilter=f"*{_XML_ENDING}")
+    return _as_deliveries(files, root)
 
 
-def fetch_files(manifest: DataFrame, root: str) -> DataFrame:
-    """The files at each ``path`` of ``manifest``, however many the folder holds.
+def fetch_files(
+    manifest: DataFrame, root: str, ending: str = _XML_ENDING, files_per_task: int = _FILES_PER_TASK
+) -> DataFrame:
+    """The files at each ``path`` of ``manifest`` with that ending, however many the folder holds.
 
     Every executor opens its own share of the paths, so no process ever lists or holds them all. A
     query that does not use ``file_bytes`` reads none. ``root`` must be a location that PyArrow can
@@ -100,9 +106,10 @@ def fetch_files(manifest: DataFrame, root: str) -> DataFrame:
             return b""
 
     short = F.expr(f"octet_length(substring_index(path, '/', -1)) <= {_LONGEST_NAME_BYTES}")
-    paths = manifest.select("path").where(F.col("path").rlike(_PLAIN_PATH) & short)
+    plain = F.col("path").rlike(_PLAIN_PATH) & F.col("path").endswith(ending)
+    paths = manifest.select("path").where(plain & short)
     # Paths are so small that Spark would otherwise give them to very few tasks.
-    tasks = max(spark.sparkContext.defaultParallelism, paths.count() // _FILES_PER_TASK)
+    tasks = max(spark.sparkContext.defaultParallelism, paths.count() // files_per_task)
     return (
         paths.repartition(tasks, "path")
         .selectExpr("0L AS delivery_id", "path")
