@@ -3,9 +3,17 @@
 from cataloom.functions.json_text import register_json_functions
 from cataloom.jobs.catalog_import import import_catalog
 from cataloom.jobs.content_store import ContentStore
-from cataloom.jobs.export import export_documents, read_export
+from cataloom.jobs.download_store import DownloadStore
+from cataloom.jobs.export import (
+    export_documents,
+    free_exports,
+    read_export,
+    replaced_exports,
+    restore_export,
+)
 from cataloom.jobs.publish import publish_catalog
 from cataloom.jobs.published_documents import PublishedDocuments
+from cataloom.jobs.serving_store import ServingStore
 from cataloom.operators.documents import (
     product_document,
     product_documents,
@@ -23,9 +31,12 @@ __all__ = [
     "CatalogError",
     "ContentStore",
     "DocumentOptions",
+    "DownloadStore",
     "PublishedDocuments",
+    "ServingStore",
     "build_session",
     "export_documents",
+    "free_exports",
     "import_catalog",
     "product_document",
     "product_documents",
@@ -37,4 +48,6 @@ __all__ = [
     "read_export",
     "register_json_functions",
     "register_sql",
+    "replaced_exports",
+    "restore_export",
 ]

@@ -22,7 +22,7 @@ from cataloom.operators.layout import (
     document_members,
     member_text,
 )
-from cataloom.operators.selection import products_using
+from cataloom.operators.selection import product_ids, products_using
 from cataloom.plans.skew import skew_join
 from cataloom.plans.staging import stage, stage_if_large, staging_scope
 from cataloom.sources.catalog import Catalog
@@ -39,6 +39,9 @@ DOCUMENTS = TableSchema(
         "spec_bytes": "int",
     },
 )
+DOCUMENT_CHANGES = TableSchema(
+    "document_changes", {"after_version": "bigint", "prodid": "string", "status": "string"}
+)
 
 _PARTS = {"pictures": PICTURE_MEMBERS, "texts": TEXT_MEMBERS, "specs": SPEC_MEMBERS}
 
@@ -51,7 +54,8 @@ class PublishedDocuments:
     at the eight catalog tables that they come from.
 
     Writes are labelled with the options and the version of the store that they reflect. A refresh
-    starts from that label, so however a run was stopped, the next finds all that is behind.
+    starts from that label, so however a run was stopped, the next finds all that is behind. Where
+    no content store is given, the XML is that of the catalog's own content table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, options: DocumentOptions = STANDARD):
@@ -59,34 +63,55 @@ class PublishedDocuments:
         self.folder = folder
         self.options = options
         self.table = Table(spark, folder, DOCUMENTS, key=["prodid"], sort_by=["prodid"])
-        self._label_start = f"options-{crc32(repr(options).encode()):08x}-store-"
+        self.change_log = Table(spark, folder, DOCUMENT_CHANGES)
+        self._options_label = f"options-{crc32(repr(options).encode()):08x}"
+        self._label_start = f"{self._options_label}-store-"
 
     def read(self) -> DataFrame:
         """``prodid, document, content_as_of``: the last is the time of its newest XML delivery."""
         return self.table.read().select("prodid", "document", "content_as_of")
 
-    def rebuild(self, catalog: Catalog, store: ContentStore) -> None:
+    def changes(self, since: int = 0) -> DataFrame:
+        """``prodid, status`` of what :meth:`follow_catalog` has done since a version of the table.
+
+        The status is ``new``, ``changed`` or ``withdrawn``. Consumers need fetch only these.
+        """
+        logged = self.change_log.read().where(F.col("after_version") >= since)
+        return logged.select("prodid", "status").distinct()
+
+    def rebuild(self, catalog: Catalog, store: ContentStore | None = None) -> None:
         """Build every document anew."""
-        label, content = self._label(store), store.table.read()
+        label, content = self._label(store), _content(catalog, store)
         with staging_scope(self.spark):
             self.table.replace(self._build(catalog, content), label)
 
-    def follow_catalog(self, before: Catalog, after: Catalog, store: ContentStore) -> None:
+    def follow_catalog(
+        self, before: Catalog, after: Catalog, store: ContentStore | None = None
+    ) -> None:
         """Go from the catalog that the documents were built from to the supplier's next one.
 
-        Only products that the differences reach are built, and withdrawn ones are removed.
+        Only products that the differences reach are built, and of those only the rows that come
+        out different are written. Withdrawn products are removed. Each change is logged before it
+        is made, so a stopped run can be repeated without a miss, and a finished one changes nothing.
+        A table that is new, or was written with other options, is built in full first.
         """
-        if self.options.features_from is not None:
-            self.rebuild(after, store)
-            return
-        self.refresh(after, store)
-        with staging_scope(self.spark):
-            content = store.table.read()
+        content = _content(after, store)
+        if store is not None:
             # The store, not either catalog's own content table, is the source of the XML.
-            versions = [catalog.replace(content=content.limit(0)) for catalog in (before, after)]
-            built = stage(self._build(after, content, stage(changed_products(*versions))))
-            self.table.upsert(built.where("known"))
-            self.table.delete(built.where("NOT known"))
+            before, after = (side.replace(content=content.limit(0)) for side in (before, after))
+        for catalog in (before, after):
+            catalog.require()
+        if store is not None:
+            self.refresh(after, store)
+        elif self.table.last_label() != self._label(None):
+            self.rebuild(before)
+
+        with staging_scope(self.spark):
+            if self.options.features_from is None:
+                reached = changed_products(before, after)
+            else:
+                reached = product_ids(before).union(product_ids(after))
+            self._apply(stage(self._differences(self._build(after, content, stage(reached)))))
 
     def refresh(self, catalog: Catalog, store: ContentStore) -> None:
         """Rebuild the text of the products whose stored content has changed, if there are any.
@@ -110,9 +135,35 @@ class PublishedDocuments:
             parts = self._with_new_text(self.table.read(touched), chosen)
             self.table.upsert(_table_rows(parts, chosen, content), label)
 
-    def _label(self, store: ContentStore) -> str:
+    def _label(self, store: ContentStore | None) -> str:
+        if store is None:
+            return f"{self._options_label}-catalog"
         return f"{self._label_start}{store.table.version()}"
 
+    def _differences(self, built: DataFrame) -> DataFrame:
+        """The built rows that the table does not hold as they are, with their ``status``."""
+        held = self.table.read().selectExpr(
+            "prodid", "unhex(sha2(document, 256)) AS held_digest", "content_as_of AS held_as_of"
+        )
+        status = """CASE
+            WHEN held_digest IS NULL THEN IF(known, 'new', NULL)
+            WHEN NOT known THEN 'withdrawn'
+            WHEN held_digest <> unhex(sha2(document, 256)) THEN 'changed'
+            WHEN NOT held_as_of <=> content_as_of THEN 'unchanged'
+        END"""
+        compared = built.join(held, "prodid", "left").withColumn("status", F.expr(status))
+        return compared.where("status IS NOT NULL")
+
+    def _apply(self, differences: DataFrame) -> None:
+        counts = dict(differences.groupBy("status").count().collect())
+        if counts.keys() - {"unchanged"}:
+            entries = differences.withColumn("after_version", F.lit(self.table.version()))
+            self.change_log.append(entries.where("status <> 'unchanged'"))
+        if counts.keys() - {"withdrawn"}:
+            self.table.upsert(differences.where("known"))
+        if "withdrawn" in counts:
+            self.table.delete(differences.where("NOT known"))
+
     def _build(
         self, catalog: Catalog, content: DataFrame, ids: DataFrame | None = None
     ) -> DataFrame:
@@ -135,6 +186,12 @@ class PublishedDocuments:
         return members.select(*kept.columns, member_text(TEXT_MEMBERS).alias("texts"))
 
 
+def _content(catalog: Catalog, store: ContentStore | None) -> DataFrame:
+    if store is None:
+        return catalog.content.withColumn("modified_at", F.lit(None).cast("timestamp"))
+    return store.table.read()
+
+
 def _table_rows(parts: DataFrame, catalog: Catalog, content: DataFrame) -> DataFrame:
     delivered = per_product(catalog, content.select("contentguid", "modified_at").dropna())
     ages = delivered.groupBy("prodid").agg(F.expr("max(modified_at) AS content_as_of"))
