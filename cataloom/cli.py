@@ -14,23 +14,33 @@ from dataclasses import asdict, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from cataloom import queries
+from cataloom.codes import DOWNLOAD_ENDING
 from cataloom.jobs.catalog_import import import_catalog
 from cataloom.jobs.catalog_maintenance import (
     compact_vocabularies,
     extract_products,
     remove_repeated_rows,
+    repair_near_misses,
 )
 from cataloom.jobs.change_capture import CHANGE_FEED, apply_change_feed, write_change_feed
 from cataloom.jobs.content_store import ContentStore
-from cataloom.jobs.export import export_documents, export_to_table
+from cataloom.jobs.download_store import DownloadStore
+from cataloom.jobs.export import (
+    export_documents,
+    export_to_table,
+    free_exports,
+    replaced_exports,
+    restore_export,
+)
 from cataloom.jobs.publish import publish_catalog
 from cataloom.jobs.published_documents import PublishedDocuments
+from cataloom.jobs.serving_store import ServingStore
 from cataloom.jobs.storefront import write_listing_feed, write_search_index
 from cataloom.learning.categories import propose_categories, score_catalog
 from cataloom.operators.deliveries import content_manifest
 from cataloom.operators.documents import product_document, product_documents
 from cataloom.operators.layout import DocumentOptions
-from cataloom.operators.similarity import replacement_products
+from cataloom.operators.replacements import replacement_products
 from cataloom.plans.reports import collect_reports
 from cataloom.plans.staging import staging_scope
 from cataloom.session import build_session
@@ -40,6 +50,7 @@ from cataloom.sources.download_folder import (
     read_download_folder,
     stream_download_folder,
 )
+from cataloom.sources.retention import Cleanup
 from cataloom.sources.schemas import DELIVERIES, REQUESTS
 from cataloom.sources.tables import Table
 from cataloom.streaming.deliveries import (
@@ -61,6 +72,7 @@ _ARGUMENTS = {
     "dump": {"help": "folder of the supplier's delimited text files"},
     "export": {"help": "folder of a JSON Lines export"},
     "store": {"help": "folder of the content store"},
+    "serving": {"help": "folder of the serving store"},
     "prodid": {"help": "a product id"},
     "name": {"help": "name of a function in cataloom.queries"},
     "id_file": {"help": "text file with one product id per line"},
@@ -68,6 +80,9 @@ _ARGUMENTS = {
     "--store": {"help": "take XML from this content store, not from the catalog's own table"},
     "--downloads": {"help": "take files from this download folder, not from content_files"},
     "--list-downloads": {"action": "store_true", "help": "list the folder, if only Spark reads it"},
+    "--ending": {"default": DOWNLOAD_ENDING, "help": "the ending of the files' names"},
+    "--keep": {"type": int, "default": 0, "help": "spare so many of the last replaced exports"},
+    "--number": {"type": int, "help": "the export to restore, as 'exports' lists it"},
     "--delimiter": {"default": ",", "help": "the character between fields"},
     "--single-line": {"action": "store_true", "help": "no value has a line break: split big files"},
     "--escaped": {"action": "store_true", "help": "line breaks are written \\n: split big files"},
@@ -173,6 +188,15 @@ def _options(given: Arguments) -> DocumentOptions:
     return DocumentOptions(**{name: getattr(given, name) for name in names})
 
 
+def _cleanup_report(cleanup: Cleanup) -> dict:
+    return {**asdict(cleanup), "message": str(cleanup)}
+
+
+def _store_report(store: ContentStore, cleanup: Cleanup) -> dict:
+    rows = {"stored": store.table.read().count(), "held_on_disk": store.table.held_rows()}
+    return rows | _cleanup_report(cleanup)
+
+
 @_command("import", "dump", "target", "--delimiter", "--single-line", "--escaped")
 def _import(spark: SparkSession, given: Arguments) -> dict:
     """Import the supplier's delimited text files as a Parquet catalog."""
@@ -194,20 +218,33 @@ def _load(spark: SparkSession, given: Arguments) -> dict:
 def _purge(spark: SparkSession, given: Arguments) -> dict:
     """Delete the stored XML that no product uses."""
     store = _existing_store(spark, given)
-    superseded = store.purge(read_catalog(spark, given.catalog).links)
-    return {"stored": store.table.read().count(), "superseded": superseded}
+    return _store_report(store, store.purge(read_catalog(spark, given.catalog).links))
 
 
 @_command("empty", "store")
 def _empty(spark: SparkSession, given: Arguments) -> dict:
     """Leave a content store without rows, and name the folders that it no longer needs."""
-    return {"superseded": _existing_store(spark, given).empty()}
+    store = _existing_store(spark, given)
+    return _store_report(store, store.empty())
 
 
 @_command("clear", "store")
 def _clear(spark: SparkSession, given: Arguments) -> dict:
     """Rewrite a content store without replaced XML, and name the folders it no longer needs."""
-    return {"superseded": _existing_store(spark, given).clear_superseded()}
+    store = _existing_store(spark, given)
+    return _store_report(store, store.clear_superseded())
+
+
+@_command("load-downloads", "catalog", "target", "--ending", *_FILE_OPTIONS)
+def _load_downloads(spark: SparkSession, given: Arguments) -> dict:
+    """Load data sheets, manuals and quick start guides, and list those that have no file."""
+    store = DownloadStore(spark, given.target, given.ending)
+    assets = read_catalog(spark, given.catalog).assets
+    if given.downloads:
+        store.load_folder(assets, given.downloads, given.list_downloads)
+    else:
+        store.load(assets, read_table(spark, given.catalog, DELIVERIES))
+    return {"stored": store.files.read().count(), "missing": store.missing().count()}
 
 
 @_command("capture", "previous", "catalog", "feed")
@@ -248,6 +285,38 @@ def _export(spark: SparkSession, given: Arguments) -> dict:
         return {"documents_written": export_documents(documents, given.target)}
 
 
+@_command("exports", "export")
+def _exports(spark: SparkSession, given: Arguments) -> dict:
+    """List the replaced exports that a folder keeps, the last to be replaced first."""
+    return {"replaced": [asdict(release) for release in replaced_exports(spark, given.export)]}
+
+
+@_command("restore", "export", "--number")
+def _restore(spark: SparkSession, given: Arguments) -> dict:
+    """Make a replaced export current again, and keep the one that it replaces."""
+    return {"restored": restore_export(spark, given.export, given.number)}
+
+
+@_command("free", "export", "--keep")
+def _free(spark: SparkSession, given: Arguments) -> dict:
+    """Name the folders of the replaced exports that need not be kept, with their sizes."""
+    return _cleanup_report(free_exports(spark, given.export, given.keep))
+
+
+@_command("serve", "catalog", "serving", "--store", *_DOCUMENT_OPTIONS)
+def _serve(spark: SparkSession, given: Arguments) -> dict:
+    """Write all documents to a store that is laid out for fetching single ones."""
+    manifest = ServingStore(spark, given.serving).publish(_catalog(spark, given), _options(given))
+    return {"stored_products": manifest.products, "files": manifest.shards}
+
+
+@_command("lookup", "serving", "prodid")
+def _lookup(spark: SparkSession, given: Arguments) -> str:
+    """Print the document of one product from a serving store."""
+    ServingStore(spark, given.serving).register_sql()
+    return spark.sql("SELECT product_document(?)", [given.prodid]).first()[0]
+
+
 @_command("publish", "catalog", "target", *_FILE_OPTIONS, *_DOCUMENT_OPTIONS)
 def _publish(spark: SparkSession, given: Arguments) -> dict:
     """Load the delivered files, build all documents and export them."""
@@ -270,6 +339,16 @@ def _follow(spark: SparkSession, given: Arguments) -> None:
     published.follow_catalog(before, after, _existing_store(spark, given))
 
 
+@_command("advance", "previous", "catalog", "target", *_DOCUMENT_OPTIONS)
+def _advance(spark: SparkSession, given: Arguments) -> dict:
+    """The same as 'follow' with the catalogs' own XML, and count what became of the products."""
+    before, after = read_catalog(spark, given.previous), read_catalog(spark, given.catalog)
+    published = PublishedDocuments(spark, given.target, _options(given))
+    version = published.table.version()
+    published.follow_catalog(before, after)
+    return dict(sorted(published.changes(version).groupBy("status").count().collect()))
+
+
 @_command("tabulate", "export", "target")
 def _tabulate(spark: SparkSession, given: Arguments) -> dict:
     """Turn a JSON Lines export into a typed table."""
@@ -290,6 +369,13 @@ def _deduplicate(spark: SparkSession, given: Arguments) -> dict:
     return {table.table_name: table.rows_kept for table in counts.collect()}
 
 
+@_command("repair", "catalog", "target")
+def _repair(spark: SparkSession, given: Arguments) -> dict:
+    """Write the catalog with the ids put right that are wrong only in case or white space."""
+    repairs = repair_near_misses(read_catalog(spark, given.catalog), given.target)
+    return dict(sorted(repairs.groupBy("table_name").sum("row_count").collect()))
+
+
 @_command("compact-vocabularies", "catalog", "target")
 def _compact(spark: SparkSession, given: Arguments) -> None:
     """Write the specification tables with smaller vocabularies."""

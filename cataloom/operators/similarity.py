@@ -15,9 +15,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.operators.selection import product_ids
 from cataloom.operators.specs import ext_spec_rows
-from cataloom.plans.reshape import union_all
 from cataloom.plans.skew import colocate, skew_join
 from cataloom.plans.staging import stage, stage_if_large
 from cataloom.plans.windows import with_group_totals
@@ -40,9 +38,10 @@ def similar_products(catalog: Catalog, threshold: float = 0.8) -> DataFrame:
     A product's set is its distinct lines with section, name and value, each represented by a
     64-bit hash. ``prodid_a`` is the smaller id.
     """
-    products = stage(_line_sets(_distinct_lines(catalog)))
+    products = stage(_product_sets(catalog))
     sets = _distinct_sets(products)
-    similar_sets = _verified(candidate_sets(sets, sets, threshold), sets, threshold)
+    compared = with_similarity(candidate_sets(sets, sets, threshold), sets)
+    similar_sets = compared.where(F.col("similarity") >= threshold)
     shared_sets = products.groupBy("set_id").count().where("count > 1")
     equal_sets = shared_sets.selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity")
 
@@ -55,47 +54,20 @@ def similar_products(catalog: Catalog, threshold: float = 0.8) -> DataFrame:
     )
 
 
-def replacement_products(before: Catalog, after: Catalog, threshold: float = 0.5) -> DataFrame:
-    """``prodid, replacement_id, similarity`` for each product that ``after`` no longer has.
-
-    The replacement is the product of ``after`` whose set of lines is most similar to the one that
-    the withdrawn product had, and of several the smallest id. Without one that reaches
-    ``threshold``, it and the similarity are null.
-    """
-    withdrawn = stage(product_ids(before).join(product_ids(after), "prodid", "left_anti"))
-    last_lines = stage(skew_join(before.ext_lines, withdrawn, "prodid", "left_semi"))
-    lines = _distinct_lines(before.replace(ext_lines=last_lines)).union(_distinct_lines(after))
-    products = stage(_line_sets(lines))
-    gone = stage(products.join(withdrawn, "prodid", "left_semi"))
-    listed = products.join(withdrawn, "prodid", "left_anti")
-    wanted, offered = _distinct_sets(gone), _distinct_sets(listed)
-
-    candidates = [
-        candidate_sets(wanted, offered, threshold),
-        candidate_sets(offered, wanted, threshold).toDF("set_b", "set_a"),
-        wanted.selectExpr("set_id AS set_a", "set_id AS set_b"),
-    ]
-    similar_sets = _verified(union_all(candidates), _distinct_sets(products), threshold)
-    firsts = listed.groupBy(F.col("set_id").alias("set_b")).agg(F.expr("min(prodid) AS first"))
-    best = (
-        skew_join(stage_if_large(similar_sets), firsts, "set_b")
-        .groupBy(F.col("set_a").alias("set_id"))
-        .agg(
-            F.expr("min(struct(-similarity, first)).first AS replacement_id"),
-            F.expr("max(similarity) AS similarity"),
-        )
-    )
-    replaced = skew_join(gone.select("prodid", "set_id"), best, "set_id").drop("set_id")
-    return withdrawn.join(replaced, "prodid", "left")
-
-
 def distinct_line_sets(catalog: Catalog) -> DataFrame:
     """Each different set of lines that the products have, as :func:`candidate_sets` takes them."""
-    return _distinct_sets(_line_sets(_distinct_lines(catalog)))
+    return _distinct_sets(_product_sets(catalog))
 
 
 def candidate_sets(shorter: DataFrame, longer: DataFrame, threshold: float) -> DataFrame:
-    """``set_a, set_b``: a set of ``shorter`` and one of ``longer`` that may reach the threshold.
+    """``set_a, set_b``: a set of ``shorter`` and one of ``longer`` that may reach the threshold."""
+    return stage_if_large(bounded_pairs(shorter, longer, threshold).drop("ceiling").distinct())
+
+
+def bounded_pairs(shorter: DataFrame, longer: DataFrame, threshold: float) -> DataFrame:
+    """``set_a, set_b, ceiling``: the candidates, once for each signature that they share.
+
+    If a pair reaches the threshold, its similarity is at most the greatest of its ceilings.
 
     Of two sets of one size, that with the smaller id counts as shorter. A set shares at least ``t``
     of its lines with a similar shorter one, and ``2t / (1 + t)`` with a similar longer one.
@@ -110,14 +82,14 @@ def candidate_sets(shorter: DataFrame, longer: DataFrame, threshold: float) -> D
         _signatures(shorter, "a", 2 * least / (1 + least), limit, "size"),
         "signature",
     )
-    # Each line flips one bit of its set's bitmap, so sets differ in at least as many lines as bits.
-    differing = " + ".join(f"bit_count(bits_a[{n}] ^ bits_b[{n}])" for n in range(_BITMAP_WORDS))
-    return stage_if_large(
+    # Each sharable line flips one bit of a bitmap, so sets differ in at least as many as bits.
+    flipped = " + ".join(f"bit_count(bits_a[{n}] ^ bits_b[{n}])" for n in range(_BITMAP_WORDS))
+    most_shared = f"least(reach_a, reach_b, (sharable_a + sharable_b - ({flipped})) DIV 2)"
+    return (
         pairs.where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-        .where(f"least(reach_a, reach_b) * {whole + t} >= (size_a + size_b) * {t}")
-        .where(f"({differing}) * {whole + t} <= (size_a + size_b) * {whole - t}")
-        .selectExpr("set_a", "set_b")
-        .distinct()
+        .selectExpr("set_a", "set_b", "size_a + size_b AS sizes", f"{most_shared} AS shared")
+        .where(f"shared * {whole + t} >= sizes * {t}")
+        .selectExpr("set_a", "set_b", "shared / (sizes - shared) AS ceiling")
     )
 
 
@@ -128,57 +100,64 @@ def identical_products(catalog: Catalog) -> DataFrame:
     """
     # Two sums of independent hashes stand for a set, so not even one product's lines are collected.
     sums = ", ".join(f"sum(CAST(xxhash64({seed}, line) AS decimal(19)))" for seed in (1, 2))
-    sets = _distinct_lines(catalog).groupBy("prodid").agg(F.expr(f"struct({sums}) AS line_set"))
+    sets = distinct_lines(catalog).groupBy("prodid").agg(F.expr(f"struct({sums}) AS line_set"))
     totals = {"group_id": F.min("prodid"), "group_size": F.count("*")}
     grouped = with_group_totals(stage_if_large(sets), ["line_set"], totals)
     return grouped.where("group_size > 1").drop("line_set")
 
 
-def _many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join that cuts a key with many rows on both sides into a grid of small tasks."""
-    return skew_join(left, right, key, lookup_like=right, share=_GRID_SHARE)
-
-
-def _distinct_lines(catalog: Catalog) -> DataFrame:
+def distinct_lines(catalog: Catalog) -> DataFrame:
     """``prodid, line``: the hash of each line with section, name and value, once per product."""
     whole = ext_spec_rows(catalog).dropna()
     hashed = whole.selectExpr("prodid", "xxhash64(head, name, lines) AS line")
     return colocate(hashed, ["prodid"], like=catalog.ext_lines).distinct()
 
 
-def _line_sets(lines: DataFrame) -> DataFrame:
-    """``prodid, set_id, lines`` with the rarest lines first, and how many are ``unshared``."""
-    lines = stage_if_large(lines)
-    holders = lines.groupBy("line").agg(F.expr("count(*) AS holders")).where("holders > 1")
+def line_sets(lines: DataFrame, holders: DataFrame) -> DataFrame:
+    """Gather ``line`` into ``lines``, rarest first by ``holders``, for each of the other columns.
+
+    Lines that ``holders`` lacks come before all others, and are counted as ``unshared``.
+    """
     return (
         skew_join(lines, stage_if_large(holders), "line", "left")
         .repartition("prodid")
-        .groupBy("prodid")
+        .groupBy(*lines.drop("line").columns)
         .agg(
             F.expr("sort_array(collect_list(struct(holders, line))).line AS lines"),
             F.expr("int(count_if(holders IS NULL)) AS unshared"),
         )
-        .selectExpr("*", "md5(CAST(lines AS string)) AS set_id")
     )
 
 
-def _distinct_sets(products: DataFrame) -> DataFrame:
-    return stage_if_large(products.drop("prodid").dropDuplicates(["set_id"]))
-
-
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """``set_a, set_b, similarity`` of the candidates that do reach the threshold."""
+def with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the exact ``similarity`` of the sets ``set_a`` and ``set_b``."""
+    compared = pairs
     for side in "ab":
         lines = sets.selectExpr(f"set_id AS set_{side}", f"lines AS lines_{side}")
-        candidates = skew_join(candidates, lines, f"set_{side}")
+        compared = skew_join(compared, lines, f"set_{side}")
     return (
-        candidates.selectExpr("*", "size(array_intersect(lines_a, lines_b)) AS shared")
+        compared.selectExpr("*", "size(array_intersect(lines_a, lines_b)) AS shared")
         .selectExpr("*", "size(lines_a) + size(lines_b) - shared AS together")
-        .selectExpr("set_a", "set_b", "shared / together AS similarity")
-        .where(F.col("similarity") >= threshold)
+        .selectExpr(*pairs.columns, "shared / together AS similarity")
     )
 
 
+def _many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join that cuts a key with many rows on both sides into a grid of small tasks."""
+    return skew_join(left, right, key, lookup_like=right, share=_GRID_SHARE)
+
+
+def _product_sets(catalog: Catalog) -> DataFrame:
+    """``prodid, set_id, lines``, and how many of the lines no other product has."""
+    lines = stage_if_large(distinct_lines(catalog))
+    holders = lines.groupBy("line").agg(F.expr("count(*) AS holders")).where("holders > 1")
+    return line_sets(lines, holders).selectExpr("*", "md5(CAST(lines AS string)) AS set_id")
+
+
+def _distinct_sets(products: DataFrame) -> DataFrame:
+    return stage_if_large(products.drop("prodid").dropDuplicates(["set_id"]))
+
+
 def _signatures(
     sets: DataFrame, side: str, overlap: Fraction, two_line_limit: int, least_size: str
 ) -> DataFrame:
@@ -197,7 +176,7 @@ def _signatures(
     partners = f"slice(prefix, first + 1, IF(size <= {two_line_limit}, size(prefix), 1))"
     bands = f"sequence(int(log({_BAND_RATIO}, {least_size})), int(log({_BAND_RATIO}, size)))"
     bits = f"""transform(sequence(0, {_BITMAP_WORDS - 1}), word -> aggregate(
-        filter(lines, line -> pmod(line >> 6, {_BITMAP_WORDS}) = word),
+        filter(lines, (line, n) -> n >= unshared AND pmod(line >> 6, {_BITMAP_WORDS}) = word),
         0L, (flipped, line) -> flipped ^ shiftleft(1L, int(line & 63))))"""
     return (
         sets.selectExpr("*", "bigint(size(lines)) AS size", f"{bits} AS bits")
@@ -210,6 +189,7 @@ def _signatures(
         .selectExpr(
             f"set_id AS set_{side}",
             f"size AS size_{side}",
+            f"size - unshared AS sharable_{side}",
             f"bits AS bits_{side}",
             f"size - unshared - first - step + int(partner <> line) AS reach_{side}",
             "xxhash64(line, partner, band) AS signature",

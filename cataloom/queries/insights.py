@@ -10,6 +10,7 @@ from cataloom.learning.categories import propose_categories
 from cataloom.learning.suggestions import suggest_values
 from cataloom.learning.templates import template_clusters
 from cataloom.operators import families, similarity, spec_insights
+from cataloom.operators.replacements import replacement_products
 from cataloom.plans.staging import new_folder
 from cataloom.queries.content import SHOWN_TEXT_SQL
 from cataloom.queries.documents import PRODUCT_IDS_SQL
@@ -151,7 +152,7 @@ def similar_products(spark: SparkSession, location: str) -> DataFrame:
 def withdrawn_product_replacements(spark: SparkSession, location: str) -> DataFrame:
     """For each product that the next catalog withdraws, the closest one to redirect its page to."""
     catalog, following = read_catalog(spark, location), read_next_catalog(spark, location)
-    return similarity.replacement_products(catalog, following)
+    return replacement_products(catalog, following)
 
 
 def identical_products(spark: SparkSession, location: str) -> DataFrame:

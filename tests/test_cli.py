@@ -1,6 +1,8 @@
 """The command line, from a supplier's dump and download folder to documents."""
 
 import json
+from operator import itemgetter
+from shutil import copytree
 
 import pytest
 
@@ -19,11 +21,19 @@ RECORDS = {
 }
 
 
-def test_from_a_dump_to_documents(spark, tmp_path, capsys):
-    def run(*words):
+@pytest.fixture
+def run(spark, capsys):
+    def run_command(*words):
         main([str(word) for word in words])
         return json.loads(capsys.readouterr().out or "null")
 
+    return run_command
+
+
+def test_from_a_dump_to_documents(spark, run, tmp_path):
+    def cleaned(*words):
+        return itemgetter("stored", "held_on_disk", "left")(run(*words))
+
     dump, downloads = tmp_path / "dump", tmp_path / "downloads"
     catalog, store, export = tmp_path / "catalog", tmp_path / "store", tmp_path / "export"
     dump.mkdir()
@@ -36,10 +46,13 @@ def test_from_a_dump_to_documents(spark, tmp_path, capsys):
 
     assert run("import", dump, catalog, "--delimiter", ";") == {"records_quarantined": 0}
     assert run("load", catalog, store, "--downloads", downloads) == {"stored": 2, "set_aside": 0}
-    assert run("empty", store) == {"superseded": []}
+    assert cleaned("empty", store) == (0, 0, {})
     assert run("load", catalog, store, "--downloads", downloads, "--list-downloads")["stored"] == 2
-    assert run("clear", store) == {"superseded": []}
-    assert run("purge", catalog, store) == {"stored": 1, "superseded": []}
+    assert cleaned("clear", store) == (2, 2, {})
+    assert cleaned("purge", catalog, store) == (1, 1, {})
+    inherited = run("empty", copytree(store, tmp_path / "inherited"))
+    assert (inherited["stored"], inherited["held_on_disk"], len(inherited["left"])) == (0, 1, 1)
+    assert inherited["message"].startswith("Nothing was freed.")
 
     document = run("document", catalog, "kettle", "--store", store, "--plain-text", "--omit-empty")
     assert document["ccs-mkt-desc"] == {"lines": ["Tea & more"]}
@@ -72,6 +85,27 @@ def test_from_one_dump_to_the_next(spark, location_of, tmp_path, capsys):
     assert_rows(read_catalog(spark, old).descriptions, [("new", "Kettle")])
 
 
+def test_from_a_repair_to_a_release_and_back(run, location_of, tmp_path):
+    given = location_of(
+        assets=[("m", 12, None), ("lost", 12, None)],
+        links=[("kettle", "m"), ("kettle", "lost")],
+        descriptions=[("KETTLE ", "Kettle")],
+        deliveries=[(1, "USER_MANUAL/m.pdf", at(1), b"manual")],
+    )
+    repaired, export, folder = tmp_path / "repaired", tmp_path / "export", tmp_path / "tables"
+    assert run("load-downloads", given, folder) == {"stored": 1, "missing": 1}
+    assert run("repair", given, repaired) == {"cds_stdnez": 1}
+    assert run("advance", given, repaired, folder) == {"changed": 1, "withdrawn": 1}
+    assert run("serve", repaired, folder) == {"stored_products": 1, "files": 1}
+    assert run("lookup", folder, "kettle")["ccs-product-name"] == "Kettle"
+
+    for catalog in (given, repaired):
+        run("export", catalog, export)
+    assert run("restore", export) == {"restored": 1}
+    assert [release["number"] for release in run("exports", export)["replaced"]] == [2]
+    assert run("free", export, "--keep", 1)["message"] == "Nothing was freed."
+
+
 def test_streams_catch_up_and_stop(spark, rough_location, tmp_path):
     for command in ("stream-load", "stream-quality", "stream-demand"):
         main([command, rough_location, str(tmp_path)])

@@ -25,6 +25,7 @@ SIZE_DEPENDENT = [
     "document_section_diff",
     "image_attribute_faults",
     "near_miss_ids",
+    "near_miss_repair",
     "product_document_lookup",
     "product_documents",
     "product_search_index",
@@ -45,9 +46,12 @@ ON_SAMPLE_CATALOG = [
     "identical_products",
     "json_merge",
     "near_miss_ids",
+    "near_miss_repair",
     "product_documents",
+    "product_downloads",
     "spec_gaps",
     "spec_measure_outliers",
+    "supplier_catalog_refresh",
     "xml_feature_pairs_cycled",
     "xml_lost_text",
 ]

@@ -7,13 +7,10 @@ from random import Random
 import pytest
 
 from cataloom import read_catalog
+from cataloom.operators import replacements
 from cataloom.operators.families import product_families
-from cataloom.operators.similarity import (
-    candidate_sets,
-    distinct_line_sets,
-    replacement_products,
-    similar_products,
-)
+from cataloom.operators.replacements import replacement_products
+from cataloom.operators.similarity import candidate_sets, distinct_line_sets, similar_products
 from cataloom.queries.insights import withdrawn_product_replacements
 from cataloom.queries.specs import EXT_SPEC_ROWS_SQL
 from tests.support import as_next_catalog, assert_rows, rows_of, run_sql
@@ -100,9 +97,9 @@ def test_a_catalog_without_rare_lines_has_few_candidates(spark, location_of):
     assert len(expected) <= candidate_sets(sets, sets, 0.8).count() < 2 * len(expected)
 
 
-def test_a_withdrawn_product_gets_the_most_similar_listed_one(spark, near_copies):
-    before, sets = read_catalog(spark, near_copies), line_sets(near_copies)
-    listed = {prodid for prodid in sets if prodid.endswith(("-0", "-9", "-13"))}
+def assert_best_replacements(spark, location, listed_endings):
+    before, sets = read_catalog(spark, location), line_sets(location)
+    listed = {prodid for prodid in sets if prodid.endswith(listed_endings)}
     after = before.replace(ext_lines=before.ext_lines.where(before.ext_lines.prodid.isin(listed)))
 
     def best(prodid):
@@ -114,6 +111,28 @@ def test_a_withdrawn_product_gets_the_most_similar_listed_one(spark, near_copies
     assert_rows(replacement_products(before, after), map(best, withdrawn))
 
 
+def test_a_withdrawn_product_gets_the_most_similar_listed_one(spark, near_copies):
+    assert_best_replacements(spark, near_copies, ("-0", "-9", "-13"))
+
+
+def test_a_large_family_verifies_few_pairs_for_each_withdrawn_product(
+    spark, location_of, monkeypatch
+):
+    def counting(pairs, sets, with_similarity=replacements.with_similarity):
+        verified.append(pairs.count())
+        return with_similarity(pairs, sets)
+
+    random, lines, verified = Random(6), [], []
+    for number in range(2000):
+        values = dict.fromkeys(range(30), 0) | {30: number}
+        values |= {name: random.randint(1, 4) for name in random.sample(range(30), 2)}
+        lines += [(f"P{number}", "0", str(name), str(value)) for name, value in values.items()]
+    location = location_of(ext_lines=lines, ext_terms=[(str(n), str(n)) for n in range(2000)])
+    monkeypatch.setattr(replacements, "with_similarity", counting)
+    assert_best_replacements(spark, location, tuple("123456789"))
+    assert sum(verified) < 5 * 200
+
+
 def test_replacements_compare_texts_and_one_line_may_be_enough(spark, location_of):
     location = location_of(
         ext_lines=[("gone", "a", "a", "a"), ("odd", "a", "a", "b"), ("linked", "a", "a", "a")],
@@ -124,8 +143,8 @@ def test_replacements_compare_texts_and_one_line_may_be_enough(spark, location_o
             ext_terms=[("b", "Same"), ("a", "Extra")],
         ),
     )
-    replacements = withdrawn_product_replacements(spark, location)
-    assert_rows(replacements, [("gone", "new", 0.5), ("odd", None, None)])
+    found = withdrawn_product_replacements(spark, location)
+    assert_rows(found, [("gone", "new", 0.5), ("odd", None, None)])
 
 
 def test_a_long_chain_is_one_family_and_a_placeholder_is_no_tie(spark, location_of):
