@@ -57,9 +57,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder, and return that table."""
-    return _write(rows, scratch_folder(rows.sparkSession))
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once, into a table in the shared folder, and return that table.
+
+    A filter on the columns ``partition_by`` then reads only the rows that pass it.
+    """
+    return _write(rows, scratch_folder(rows.sparkSession), *partition_by)
 
 
 def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -126,8 +129,8 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _write(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder)
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _folders[table] = folder
     return table
