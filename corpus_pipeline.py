@@ -24,27 +24,42 @@ from cataloom.plans.staging import release, stage_result, staging_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, fitted on the corpus's labels, rejects."""
+    """Drop the documents that the classifier, fitted on the corpus's labels, rejects.
+
+    Each row is judged by itself, whatever its id, so repeated rows stay or go together.
+    """
     return quality_model(spark, sf_dir).keep_good(docs)
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that differ at most in their white space."""
+    """Keep the first of the documents that differ at most in their white space.
+
+    That is the one with the smallest id, where null comes last. A repeated row stays once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that close SimHash fingerprints connect."""
+    """Keep the first document of each group that close SimHash fingerprints connect.
+
+    All rows with the group's smallest id stay; those with a null id only if it has no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Each row is judged by its own text, also where ids are null or shared, and repeats are kept.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out the documents until no source dominates, and shuffle them."""
+    """Repeat and thin out the documents until no source dominates, and shuffle them.
+
+    A null id or source is a value like any other, and repeated rows each get the same copies.
+    """
     return mix_sources(docs)
 
 
