@@ -85,6 +85,13 @@ def lists_of(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), values)
 
 
+def binaries_of(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Cut an array into consecutive byte strings of so many values each."""
+    offsets = (bounds_of(sizes) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
 def run_starts(columns: Sequence[np.ndarray], order: np.ndarray) -> np.ndarray:
     """Whether each row, in the given order, differs from the one before it."""
     first = np.arange(len(order)) == 0

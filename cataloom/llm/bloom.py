@@ -1,0 +1,97 @@
+"""Bloom filters in built-in Spark functions, which let most rows go past a shuffle."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cataloom.llm.corpus import unused_name
+from cataloom.plans.staging import stage
+
+# A filter has at most this many 64-bit words, which bounds its broadcast. Up to 50 million values
+# it lets about one other row in a hundred through. With more it lets more through, which costs
+# shuffling but never changes a result.
+MAX_FILTER_WORDS = 1 << 23
+
+# A value sets one bit in each quarter of a single word, so that one lookup tests all four.
+_LANES = 4
+_LANE_BITS = 16
+_ROWS_PER_WORD = 4
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """``table`` has the ``word`` number and ``bits`` of those of its ``words`` that are not zero."""
+
+    table: DataFrame
+    words: int
+
+    @classmethod
+    def of_values(
+        cls, rows: DataFrame, column: str, max_words: int = MAX_FILTER_WORDS
+    ) -> BloomFilter:
+        """A filter that every value of the column passes."""
+        words, value = min(rows.count() // _ROWS_PER_WORD + 1, max_words), F.col(column)
+        by_word = rows.groupBy(_word(value, words).alias("word"))
+        return cls(stage(by_word.agg(F.bit_or(_mask(value)).alias("bits"))), words)
+
+    @classmethod
+    def of_repeats(
+        cls, rows: DataFrame, column: str, max_words: int = MAX_FILTER_WORDS
+    ) -> BloomFilter:
+        """A filter that every repeated value passes: the bits that a counting filter has twice.
+
+        The counting filter grows with ``rows``, and stays on the executors.
+        """
+        wanted = rows.count() // _ROWS_PER_WORD + 1
+        words = min(wanted, max_words)
+        counting_words = -(-wanted // words) * words
+        value = F.col(column)
+        set_twice = (
+            rows.select(
+                _word(value, counting_words).alias("word"),
+                F.explode(F.array(*_bits(value))).alias("bit"),
+            )
+            .groupBy("word", "bit")
+            .count()
+            .where("count > 1")
+            .groupBy("word")
+            .agg(F.bit_or("bit").alias("bits"))
+        )
+        folded = (
+            set_twice.where(F.bit_count("bits") >= _LANES)
+            .groupBy((F.col("word") % words).alias("word"))
+            .agg(F.bit_or("bits").alias("bits"))
+        )
+        return cls(stage(folded), words)
+
+    def split(self, rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose value in a column does not pass the filter, and those whose value does."""
+        word, bits, value = unused_name(rows, "word"), unused_name(rows, "bits"), F.col(column)
+        probed = rows.join(
+            F.broadcast(self.table.toDF(word, bits)),
+            _word(value, self.words) == F.col(word),
+            "left",
+        )
+        passes = F.coalesce(bits, F.lit(0)).bitwiseAND(_mask(value)) == _mask(value)
+        return probed.where(~passes).drop(word, bits), probed.where(passes).drop(word, bits)
+
+
+def _word(value: Column, words: int) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(words))
+
+
+def _mask(value: Column) -> Column:
+    return reduce(lambda some, more: some.bitwiseOR(more), _bits(value))
+
+
+def _bits(value: Column) -> list[Column]:
+    one = F.lit(1).cast("long")
+    places = [F.pmod(F.hash(value, F.lit(lane)), F.lit(_LANE_BITS)) for lane in range(_LANES)]
+    return [
+        F.call_function("shiftleft", one, place + lane * _LANE_BITS)
+        for lane, place in enumerate(places)
+    ]

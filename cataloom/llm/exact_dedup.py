@@ -9,26 +9,14 @@ Texts are equal if they are identical once each run of ASCII white space is one
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cataloom.llm.bloom import MAX_FILTER_WORDS, BloomFilter
 from cataloom.llm.corpus import text_or_empty, unused_name
 from cataloom.plans.skew import skew_join
 from cataloom.plans.staging import release, stage
 
-# The filter of repeats is folded into at most this many 64-bit words, which bounds its broadcast.
-# Up to 50 million repeated texts it lets about one other row in a hundred through. With more it
-# lets more through, which costs shuffling but never changes a result.
-MAX_FILTER_WORDS = 1 << 23
-
-# A digest sets one bit in each quarter of a single word, so that one lookup tests all four.
-_LANES = 4
-_LANE_BITS = 16
-_ROWS_PER_WORD = 4
-
 
 def text_digest() -> Column:
     """The hexadecimal SHA-256 of ``text``, with each run of white space as one space."""
@@ -43,7 +31,7 @@ def exact_duplicate_groups(docs: DataFrame, max_filter_words: int = MAX_FILTER_W
     ``kept`` says that a row has this id. A repeated row is reported and counted each time.
     """
     digests = stage(docs.select("doc_id", text_digest().alias("text_sha256")))
-    repeats = RepeatFilter.of(digests, "text_sha256", max_filter_words)
+    repeats = BloomFilter.of_repeats(digests, "text_sha256", max_filter_words)
     unique, suspects = repeats.split(digests, "text_sha256")
     totals = [F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
     groups = stage(suspects.groupBy("text_sha256").agg(*totals))
@@ -58,75 +46,16 @@ def drop_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_FILTER_WO
     """Keep exactly one row of each text, unchanged: that with the smallest id, nulls last.
 
     Of rows that agree in both id and text, any one stays. Each task sends on only its own first row
-    of a text, so a text with millions of copies crowds no task.
+    of a text, so a text with millions of copies crowds no task. The second pass knows the suspects
+    by a quick hash of their raw texts, so that only they are normalised again.
     """
-    digest, rank = unused_name(docs, "digest"), unused_name(docs, "rank")
-    hashed = docs.withColumn(digest, text_digest())
-    digests = stage(hashed.select(digest))
-    unique, suspects = RepeatFilter.of(digests, digest, max_filter_words).split(hashed, digest)
+    raw, rank = unused_name(docs, "raw"), unused_name(docs, "rank")
+    hashed = docs.withColumn(raw, F.xxhash64(text_or_empty()))
+    digests = stage(hashed.select(raw, text_digest().alias("digest")))
+    repeats = BloomFilter.of_repeats(digests, "digest", max_filter_words)
+    _, repeated = repeats.split(digests, "digest")
+    unique, suspects = BloomFilter.of_values(repeated, raw, max_filter_words).split(hashed, raw)
     release(digests)
-    by_id = Window.partitionBy(digest).orderBy(F.asc_nulls_last("doc_id"))
+    by_id = Window.partitionBy(text_digest()).orderBy(F.asc_nulls_last("doc_id"))
     firsts = suspects.withColumn(rank, F.row_number().over(by_id)).where(F.col(rank) == 1)
-    return unique.union(firsts.drop(rank)).drop(digest)
-
-
-@dataclass(frozen=True)
-class RepeatFilter:
-    """A Bloom filter of the values that may occur more than once.
-
-    ``table`` holds the ``word`` number and ``bits`` of those of its ``words`` that are not zero.
-    """
-
-    table: DataFrame
-    words: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, column: str, max_words: int = MAX_FILTER_WORDS) -> RepeatFilter:
-        """The first pass. The counting filter grows with ``rows``, and stays on the executors."""
-        wanted = rows.count() // _ROWS_PER_WORD + 1
-        words = min(wanted, max_words)
-        counting_words = -(-wanted // words) * words
-        value = F.col(column)
-        set_twice = (
-            rows.select(
-                _word(value, counting_words).alias("word"),
-                F.explode(F.array(*_bits(value))).alias("bit"),
-            )
-            .groupBy("word", "bit")
-            .count()
-            .where("count > 1")
-            .groupBy("word")
-            .agg(F.bit_or("bit").alias("bits"))
-        )
-        folded = (
-            set_twice.where(F.bit_count("bits") >= _LANES)
-            .groupBy((F.col("word") % words).alias("word"))
-            .agg(F.bit_or("bits").alias("bits"))
-        )
-        return cls(stage(folded), words)
-
-    def split(self, rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-        """The second pass: the rows whose value surely occurs once, and all others."""
-        word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
-        value = F.col(column)
-        probed = rows.join(
-            F.broadcast(self.table.toDF(word, bits)),
-            _word(value, self.words) == F.col(word),
-            "left",
-        )
-        mask = reduce(lambda some, more: some.bitwiseOR(more), _bits(value))
-        passes = F.coalesce(bits, F.lit(0)).bitwiseAND(mask) == mask
-        return probed.where(~passes).drop(word, bits), probed.where(passes).drop(word, bits)
-
-
-def _word(value: Column, words: int) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(words))
-
-
-def _bits(value: Column) -> list[Column]:
-    one = F.lit(1).cast("long")
-    places = [F.pmod(F.hash(value, F.lit(lane)), F.lit(_LANE_BITS)) for lane in range(_LANES)]
-    return [
-        F.call_function("shiftleft", one, place + lane * _LANE_BITS)
-        for lane, place in enumerate(places)
-    ]
+    return unique.union(firsts.drop(rank)).drop(raw)
