@@ -14,11 +14,12 @@ from __future__ import annotations
 import gzip
 import io
 import json
+import math
 import re
 import string
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
@@ -34,7 +35,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_hexdigest
 
+from cataloom.llm.bloom import BloomFilter
 from cataloom.llm.corpus import text_or_empty
+from cataloom.plans.reshape import union_all
 from cataloom.plans.skew import skew_join
 from cataloom.plans.staging import short_lived_shuffles, stage
 from cataloom.sources import filesystem
@@ -45,7 +48,6 @@ _UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 _RECORD_END = b"\r\n\r\n"
 _CHUNK_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
-_MAX_HEADER_BYTES = 16 << 20
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 _INDEX = "offset long, length long, record_id string, record_type string, url string"
@@ -79,22 +81,32 @@ def write_archives(
     with the record id ``urn:page:unknown``, and a repeated row gives a repeated record. A null URL
     becomes ``about:blank``, and line breaks in a URL are percent-encoded.
     """
-    payloads = pages.select("page_id", "url", text_or_empty("html").alias("html")).withColumn(
-        "content", F.sha2("html", 256)
+    payloads = pages.select("page_id", "url", text_or_empty("html").alias("html")).selectExpr(
+        "*", "sha2(html, 256) AS content", "xxhash64(html) AS quick_hash"
     )
     with short_lived_shuffles(pages.sparkSession):
         originals = stage(
             payloads.where(F.octet_length("html") >= min_revisit_bytes)
-            .groupBy("content")
+            .groupBy("content", "quick_hash")
             .agg(F.max("page_id").alias("original_id"), F.count("*").alias("pages"))
             .where("pages > 1")
         )
-        records = skew_join(payloads, originals, "content", "left").select(_record(captured_at))
+        # Only the pages that may have a copy go through the join.
+        repeated = BloomFilter.of_values(originals, "quick_hash")
+        unique, suspects = repeated.split(payloads, "quick_hash")
+        matched = skew_join(suspects, originals.select("content", "original_id"), "content", "left")
+        records = union_all([unique, matched]).select(_record(captured_at))
         writer = records.write.option("zlib.compress.level", "BEST_SPEED")
         writer.text(folder, compression="gzip", lineSep=_RECORD_END.decode())
 
 
-def normalise_archives(spark: SparkSession, source: str, target: str, level: int = 6) -> DataFrame:
+def normalise_archives(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    level: int = 6,
+    max_header_bytes: float = math.inf,
+) -> DataFrame:
     """Rewrite each ``*.gz`` archive of ``source`` into the new folder ``target``, with its index.
 
     Records keep their bytes and their order. The index is a JSON Lines file that is named like its
@@ -104,14 +116,16 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
     hash of its path added, so that none overwrites another.
 
     Returns ``archive, records, error`` for each file. One that is cut off or damaged keeps the
-    whole records before the damage, and has an ``error``.
+    whole records before the damage, and has an ``error``. A header may have any length; to guard
+    tasks against hostile archives, name the ``max_header_bytes`` beyond which it counts as damage.
     """
     if filesystem.exists(spark, target):
         raise FileExistsError(f"{target} exists already.")
     files = spark.read.load(source, "binaryFile", pathGlobFilter="*.gz")
     system, path = filesystem.resolve(spark, target)
     system.mkdirs(path)
-    rewrite = partial(_normalise_files, _uri(spark, source), _uri(spark, target), level)
+    copy = partial(_normalise, level=level, max_header_bytes=max_header_bytes)
+    rewrite = partial(_normalise_files, _uri(spark, source), _uri(spark, target), copy)
     names = files.select("_metadata.file_path", "_metadata.file_name")
     report = stage(names.mapInArrow(rewrite, from_arrow_schema(_REPORT)))
     filesystem.create_marker(spark, f"{target}/_SUCCESS")
@@ -197,7 +211,7 @@ def _archive_name(source: str, path: str, name: str) -> str:
 
 
 def _normalise_files(
-    source: str, target: str, level: int, batches: Iterator[pa.RecordBatch]
+    source: str, target: str, copy: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):
         archive = f"{target}/{_archive_name(source, file['file_path'], file['file_name'])}"
@@ -206,17 +220,17 @@ def _normalise_files(
             _create(archive + INDEX_SUFFIX) as index,
             _create(archive) as members,
         ):
-            records, error = _normalise(gzip.GzipFile(fileobj=compressed), members, index, level)
+            records, error = copy(gzip.GzipFile(fileobj=compressed), members, index)
         yield pa.record_batch([[archive], [records], [error]], _REPORT)
 
 
 def _normalise(
-    inflated: BinaryIO, members: BinaryIO, index: BinaryIO, level: int
+    inflated: BinaryIO, members: BinaryIO, index: BinaryIO, level: int, max_header_bytes: float
 ) -> tuple[int, str | None]:
     """Copy records to members, holding one compressed record at a time; count them."""
     records = offset = 0
     try:
-        while head := _next_head(inflated):
+        while head := _next_head(inflated, max_header_bytes):
             headers = _parse_headers(head)
             member = _compress_record(head, headers.get("content-length", ""), inflated, level)
             entry = {
@@ -234,7 +248,7 @@ def _normalise(
     return records, None
 
 
-def _next_head(inflated: BinaryIO) -> bytes:
+def _next_head(inflated: BinaryIO, max_bytes: float) -> bytes:
     """The next record's header, with the blank line after it; nothing at the end of the archive."""
     while (line := inflated.readline(_CHUNK_BYTES)) in (b"\r\n", b"\n"):
         continue
@@ -243,7 +257,7 @@ def _next_head(inflated: BinaryIO) -> bytes:
     head = bytearray(line)
     while head and not head.endswith(_RECORD_END):
         line = inflated.readline(_CHUNK_BYTES)
-        if not line or len(head) > _MAX_HEADER_BYTES:
+        if not line or len(head) > max_bytes:
             raise DamagedArchive("A record's header does not end.")
         head += line
     return bytes(head)

@@ -75,6 +75,18 @@ def test_pages_come_back_exactly(spark, tmp_path):
     )
 
 
+def test_a_header_may_have_any_length_unless_a_guard_is_asked_for(spark, tmp_path):
+    rows = [(1, "http://a.example/" + "x" * (21 << 20), "first"), (2, None, "second")]
+    pages_of(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    expected = expected_records([(1, "first"), (2, "second")])
+    assert_rows(queries.archived_pages(spark, str(tmp_path)), expected)
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.warc.gz").write_bytes(gzip.compress(record(1, b"") + record("x" * 200, b"")))
+    report = warc.normalise_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out", 1, 200)
+    assert_rows(report.select("records", "error"), [(1, "A record's header does not end.")])
+
+
 def test_small_payloads_can_be_spared_from_revisits(spark, tmp_path):
     rows = [(n, "http://a.example/", html) for n, html in enumerate(["ab", "ab", "abc", "abc"])]
     warc.write_archives(pages_of(spark, rows), f"{tmp_path}/in", min_revisit_bytes=3)
