@@ -22,6 +22,9 @@ from cataloom.plans.staging import stage
 _RESULTS = ("target_weight", "repetition_rate", "copy", "shuffle_key")
 _ROWS_PER_PARTITION = 50_000
 
+# A task makes at most this many copies of one document. More are dealt out in steps of so many.
+COPIES_PER_STEP = 500
+
 
 def mix_sources(
     docs: DataFrame,
@@ -50,17 +53,23 @@ def mix_sources(
     )
     lookup = draws.withColumn("source_key", _source_key()).drop("source")
     passed = F.size(F.filter("cumulative", lambda bound: bound <= _uniform(F.col("draw"))))
-    copies = (
+    counted = (
         skew_join(rows, lookup, "source_key")
-        .withColumn("copies", F.col("fewest") + passed)
-        .withColumn("copy", F.explode(F.expr("IF(copies > 0, sequence(0, copies - 1), NULL)")))
-        .withColumn("shuffle_key", _uniform(F.xxhash64("draw", "copy")))
+        .withColumns({"first": F.lit(0), "copies": F.col("fewest") + passed})
+        .drop("cumulative")
     )
-    expected = draws.agg(F.expr("sum(documents * repetition_rate)")).first()[0] or 0
+    expected, most = draws.selectExpr(
+        "nvl(sum(documents * repetition_rate), 0)", "nvl(max(fewest + size(cumulative)), 0)"
+    ).first()
     partitions = max(
         int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
         math.ceil(expected / _ROWS_PER_PARTITION),
     )
+    if most > COPIES_PER_STEP:
+        counted = _in_steps(counted, partitions)
+    numbers = f"sequence(first, least(first + {COPIES_PER_STEP}, copies) - 1)"
+    copies = counted.withColumn("copy", F.explode(F.expr(f"IF(copies > 0, {numbers}, NULL)")))
+    copies = copies.withColumn("shuffle_key", _uniform(F.xxhash64("draw", "copy")))
     # The keys are uniform, so equal ranges of them balance without the sampling pass of a sort.
     return (
         copies.repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))
@@ -111,6 +120,14 @@ def repetition_rates(
     )
 
 
+def _in_steps(counted: DataFrame, partitions: int) -> DataFrame:
+    """Spread a document with very many ``copies`` over all tasks, each from its own ``first`` on."""
+    is_heavy = F.col("copies") > COPIES_PER_STEP
+    firsts = F.explode(F.expr(f"sequence(0, copies - 1, {COPIES_PER_STEP})"))
+    steps = counted.where(is_heavy).withColumn("first", firsts)
+    return counted.where(~is_heavy).unionByName(steps.repartition(partitions, "draw", "first"))
+
+
 def _with_poisson_table(rates: DataFrame) -> DataFrame:
     """Add the Poisson distribution function of each rate: ``cumulative[i] = P(X <= fewest + i)``.
 

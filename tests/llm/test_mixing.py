@@ -2,15 +2,17 @@
 
 import math
 import statistics
+import struct
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from cataloom.llm import queries
 from cataloom.llm.mixing import mix_sources, repetition_rates
 from tests.llm.samples import ODD_TEXTS, corpus, prose, with_clashing_columns
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows, physical_plan, session_settings
 
 
 @pytest.fixture
@@ -42,6 +44,9 @@ def test_a_rate_too_large_for_the_plain_formula_still_has_its_mean_and_variance(
     copies = [row["count"] for row in mixed.groupBy("doc_id").count().collect()]
     assert statistics.mean(copies) == pytest.approx(1000, rel=0.01)
     assert statistics.variance(copies) == pytest.approx(1000, rel=0.35)
+    numbered = mixed.groupBy("doc_id").agg(F.expr("count(DISTINCT copy) = max(copy) + 1 AS whole"))
+    assert numbered.where("NOT whole").isEmpty() and mixed.distinct().count() == sum(copies)
+    assert "Exchange hashpartitioning(draw" in physical_plan(mixed)
 
 
 def test_the_order_is_random_and_depends_only_on_the_seed(spark, docs):
@@ -82,3 +87,18 @@ def test_the_query_keeps_the_size_and_the_texts(spark, sample_corpus, sample_tex
     mixed = queries.mixed_sources(spark, sample_corpus).collect()
     assert len(mixed) == pytest.approx(len(sample_texts), rel=0.12)
     assert all(row.text == sample_texts[row.doc_id] for row in mixed)
+
+
+def test_the_query_inverts_the_poisson_distribution(spark, sample_corpus, sample_table):
+    rows, expected = sample_table("documents"), []
+    sizes = Counter(row["source"] for row in rows)
+    for row in rows:
+        rate = len(rows) / sum(map(math.sqrt, sizes.values())) / math.sqrt(sizes[row["source"]])
+        draw, text_hash = 42, xxh64_intdigest((row["text"] or "").encode(), 42)
+        for layout, value in [("<i", 0), ("<q", row["doc_id"]), ("<Q", text_hash)]:
+            draw = xxh64_intdigest(struct.pack(layout, value), draw)
+        left, copy = draw / 2**64, 0
+        while (left := left - math.exp(-rate) * rate**copy / math.factorial(copy)) >= 0:
+            expected.append((row["doc_id"], copy))
+            copy += 1
+    assert_rows(queries.mixed_sources(spark, sample_corpus).select("doc_id", "copy"), expected)
