@@ -9,6 +9,9 @@ from cataloom.llm.corpus import text_or_empty
 from cataloom.plans.reshape import literal_table
 from cataloom.plans.staging import stage
 
+# The most text that a sample holds, unless a caller says otherwise.
+MAX_EXAMPLE_BYTES = 64 << 20
+
 
 def labelled_sample(
     docs: DataFrame,

@@ -11,6 +11,7 @@ The model is fitted on a bounded sample of the labelled documents. Scoring needs
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -29,11 +30,14 @@ from cataloom.llm.arrays import (
     bounds_of,
     lists_of,
     ranges,
+    sigmoid,
     small_batches,
     split_words,
     text_slices,
 )
 from cataloom.llm.corpus import text_or_empty, unused_name
+from cataloom.llm.examples import MAX_EXAMPLE_BYTES, labelled_sample
+from cataloom.plans.staging import staging_scope
 
 # The most labelled documents that a model is fitted on.
 MAX_EXAMPLES = 10_000
@@ -61,7 +65,9 @@ _FEATURES = _WORD_FEATURES + _METADATA_FEATURES + _STATISTICS * (1 + _BINS)
 
 _EXAMPLES = "doc_id long, label double, features array<int>, values array<float>"
 
-_STEPS = 600
+# Training takes whole passes over the examples, until it has done both so many and so many steps.
+_LEAST_EPOCHS = 4
+_LEAST_STEPS = 600
 _BATCH_EXAMPLES = 64
 _LEARNING_RATE = 0.15
 _WEIGHT_DECAY = 1e-4
@@ -102,7 +108,7 @@ class QualityModel:
             scores = np.empty(len(texts))
             for part in text_slices(texts):
                 rows = _features(texts[part], metadata[part])
-                scores[part] = _sigmoid(logits(parameters.value, rows)[0].astype(np.float64))
+                scores[part] = sigmoid(logits(parameters.value, rows)[0].astype(np.float64))
             return pa.array(scores)
 
         # Marked so only to keep the optimizer from scoring once more for a filter.
@@ -121,32 +127,19 @@ def fit_quality_model(
     metadata: Sequence[str] = (),
     rank: int = 4,
     max_examples: int = MAX_EXAMPLES,
+    max_bytes: int = MAX_EXAMPLE_BYTES,
     seed: int = 0,
 ) -> QualityModel:
-    """Learn ``quality``, 0 or 1, from at most ``max_examples`` ids of ``labels``, chosen by hash.
+    """Learn ``quality``, 0 or 1, from all of a :func:`~cataloom.llm.examples.labelled_sample`.
 
     ``metadata`` names further columns of ``docs`` to learn from. A number counts by its order of
-    magnitude, anything else by its value, and null is a value too. Null labels are ignored, several
-    labels of one id are averaged, and of several rows with one id the greatest text is used. With
-    no example at all, every document scores 0.5.
+    magnitude, anything else by its value, and null is a value too. With no example at all, every
+    document scores 0.5.
     """
-    sample = (
-        labels.where(F.col("quality").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("label"))
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"))
-        .limit(max_examples)
-    )
-    examples = (
-        docs.select("doc_id", text_or_empty().alias("text"), _metadata(docs, metadata))
-        .join(F.broadcast(sample), "doc_id")
-        .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-        .agg(F.max(F.struct("text", "metadata", "label")).alias("example"))
-        .select("doc_id", "example.*")
-        .mapInArrow(_examples, _EXAMPLES)
-        .toArrow()
-        .sort_by("doc_id")
-    )
+    bounds = {"max_examples": max_examples, "max_bytes": max_bytes, "seed": seed}
+    with staging_scope(docs.sparkSession):
+        sample = labelled_sample(docs, labels, "quality", _metadata(docs, metadata), **bounds)
+        examples = sample.mapInArrow(_examples, _EXAMPLES).toArrow().sort_by("doc_id")
     if not len(examples):
         return QualityModel(np.zeros((1 + rank, _FEATURES), np.float32), tuple(metadata))
     rows = SparseRows(
@@ -168,16 +161,22 @@ def logits(parameters: np.ndarray, rows: SparseRows) -> tuple[np.ndarray, np.nda
     return sums[0] + pairs, sums[1:]
 
 
+def shuffled_batches(examples: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """The row numbers for each step of training. Every pass has each example once."""
+    steps = math.ceil(examples / _BATCH_EXAMPLES)
+    for _ in range(max(_LEAST_EPOCHS, math.ceil(_LEAST_STEPS / steps))):
+        yield from np.array_split(random.permutation(examples), steps)
+
+
 def _fit(rows: SparseRows, labels: np.ndarray, rank: int, seed: int) -> np.ndarray:
     """Minimise the logistic loss with AdaGrad."""
     random = np.random.default_rng(seed)
     parameters = random.normal(0, 0.01, (1 + rank, _FEATURES)).astype(np.float32)
     squared = np.full_like(parameters, _INITIAL_SQUARED_GRADIENT)
-    for _ in range(_STEPS):
-        chosen, draws = np.unique_counts(random.integers(len(labels), size=_BATCH_EXAMPLES))
+    for chosen in shuffled_batches(len(labels), random):
         batch = rows.take(chosen)
         odds, factor_sums = logits(parameters, batch)
-        errors = np.repeat((_sigmoid(odds) - labels[chosen]) * draws / _BATCH_EXAMPLES, batch.sizes)
+        errors = np.repeat((sigmoid(odds) - labels[chosen]) / len(chosen), batch.sizes)
         own = parameters[1:].take(batch.features, axis=1) * batch.values
         others = np.repeat(factor_sums, batch.sizes, axis=1) - own
         gradient = _WEIGHT_DECAY * parameters
@@ -188,10 +187,6 @@ def _fit(rows: SparseRows, labels: np.ndarray, rank: int, seed: int) -> np.ndarr
     return parameters
 
 
-def _sigmoid(odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(odds / 2)) / 2
-
-
 def _metadata(docs: DataFrame, columns: Sequence[str]) -> Column:
     """The feature numbers of a row's values in the given columns."""
     features = []

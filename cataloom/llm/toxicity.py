@@ -36,12 +36,11 @@ from cataloom.llm.arrays import (
     text_slices,
 )
 from cataloom.llm.corpus import text_or_empty, unused_name
-from cataloom.llm.examples import labelled_sample
+from cataloom.llm.examples import MAX_EXAMPLE_BYTES, labelled_sample
 from cataloom.plans.staging import staging_scope
 
-# The most labelled documents that a model is fitted on, and the most text that they may hold.
+# The most labelled documents that a model is fitted on.
 MAX_EXAMPLES = 20_000
-MAX_EXAMPLE_BYTES = 64 << 20
 THRESHOLD = 0.5
 
 FEATURES = 1 << 21

@@ -1,13 +1,18 @@
 """The factorisation machine computes what it claims, and is accurate on labels it has not seen."""
 
-from itertools import combinations
+import math
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+import regex
+from xxhash import xxh32_intdigest
 
-from cataloom.llm import queries
+from cataloom.llm import quality, queries
 from cataloom.llm.corpus import in_fold
-from cataloom.llm.quality import SparseRows, fit_quality_model, logits
+from cataloom.llm.quality import QualityModel, SparseRows, fit_quality_model, logits
+from tests.llm.brute_force import lowered, words_of
 from tests.llm.samples import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
@@ -23,6 +28,45 @@ def test_the_linear_time_score_is_the_sum_over_all_pairs():
         assert score == pytest.approx(terms[:, 0].sum() + pairs)
 
 
+def plain_features(text):
+    """A text's feature numbers and values, one word at a time."""
+    words = words_of(text)
+    hashed = [xxh32_intdigest(lowered(word).encode()) % 2**16 for word in words]
+    count, pairs = max(len(words), 1), list(pairwise(hashed))
+    shares = {feature: n / count for feature, n in Counter(hashed).items()}
+    statistics = [
+        *(sum(bool(regex.search(s, word)) for word in words) / count for s in quality._WORD_SHAPES),
+        math.log2(1 + len(words)) / 16,
+        len(text.encode()) / count / 24,
+        text.count("\n") / count,
+        len(shares) / count,
+        (len(pairs) - len(set(pairs))) / count,
+        math.hypot(*shares.values()),
+    ]
+    features = {feature: math.sqrt(share) for feature, share in shares.items()}
+    for number, value in enumerate(statistics):
+        first = 2**16 + 2**10 + 17 * number
+        features |= {first: min(value, 1), first + 1 + min(int(16 * value), 15): 1}
+    return features
+
+
+def test_a_score_is_the_plain_machine_over_plain_features(spark, sample_texts):
+    parameters = np.random.default_rng(1).normal(0, 0.2, (5, quality._FEATURES))
+    texts = [*ODD_TEXTS, *[text for text in sample_texts.values() if len(text) < 1200][:40]]
+    found = by_id(QualityModel(parameters).score(corpus(spark, texts)))
+    for number, text in enumerate(texts):
+        terms = [parameters[:, f] * value for f, value in plain_features(text or "").items()]
+        odds = sum(term[0] for term in terms) + sum(a[1:] @ b[1:] for a, b in combinations(terms, 2))
+        assert found[number].score == pytest.approx(1 / (1 + math.exp(-odds)), rel=1e-4)
+
+
+@pytest.mark.parametrize("examples", [1, 100, 50_000])
+def test_training_sees_every_example_equally_often(examples):
+    batches = quality.shuffled_batches(examples, np.random.default_rng(0))
+    seen = np.bincount(np.concatenate(list(batches)))
+    assert len(seen) == examples and seen.min() == seen.max() > 1
+
+
 def test_held_out_labels_are_predicted_and_never_learned(
     spark, sample_corpus, sample_table, tmp_path
 ):
