@@ -5,8 +5,10 @@ bytes. The index lists fingerprints under each (position, byte). Walking those l
 bytes that each pair shares, and only pairs that reach ``8 - d`` have their bits compared.
 
 One byte alone would put a 256th of the corpus in each list. So the index is sharded by the first
-two or three bytes that a pair shares, which count towards its tally, and a shard that a large group
-of near copies crowds is cut into tiles. No link is lost by either step.
+two or three bytes that a pair shares, which count towards its tally. A large group of near copies
+still crowds its shards. The bits in which such a shard varies are dealt into ``d + 1`` parts, in one
+of which any close pair agrees, and it is split by each part in turn until a few tiles cover what is
+left. No link is lost by any of these steps.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from xxhash import xxh64_intdigest
 from cataloom.llm.arrays import bounded_slices, ranges
 from cataloom.llm.corpus import row_key, text_or_empty, without
 from cataloom.plans.graphs import connected_components
+from cataloom.plans.reshape import union_all
 from cataloom.plans.skew import skew_join
 from cataloom.plans.staging import release, short_lived_shuffles, stage
 
@@ -31,6 +34,8 @@ MAX_DISTANCE = 4
 
 # A shard with more fingerprints than this is cut into tiles of about this many.
 TILE_SIZE = 4096
+# Tiles repeat their fingerprints, so a shard of more than so many tiles' worth is split instead.
+_MAX_TILED = 4
 
 _HASH_SEED = 42
 _BYTES = 8
@@ -88,20 +93,14 @@ def spanning_links(
     Each task folds its verified pairs into a forest, so that a group of near copies gives edges in
     proportion to its size and not to its square.
     """
-    if not 0 <= max_distance < _BYTES:
-        raise ValueError("Close fingerprints are sure to share a byte only up to a distance of 7.")
     total = fingerprints.count()
-    guaranteed = _BYTES - max_distance
-    shard_bytes = min(guaranteed - 1, max(2, math.ceil(math.log(total + 1, 256)) - 1))
-    # At most max_distance bytes differ, so a pair's first shared bytes lie among these positions.
-    layouts = list(combinations(range(max_distance + shard_bytes), shard_bytes))
-    entries = _tiled(_shard_entries(fingerprints, layouts), tile_size)
-
+    layouts = _layouts(total, max_distance)
+    entries = index_entries(fingerprints, max_distance, tile_size)
     partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = max(4 * partitions, total * len(layouts) // _ENTRIES_PER_GROUP)
 
     def link_tiles(tiles: pa.Table) -> pa.Table:
-        return _link(tiles, guaranteed - shard_bytes, max_distance)
+        return _link(tiles, _BYTES - max_distance - len(layouts[0]), max_distance)
 
     return (
         entries.withColumn("group", F.pmod("tile", F.lit(groups)))
@@ -111,6 +110,25 @@ def spanning_links(
     )
 
 
+def index_entries(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """``fingerprint, first_indexed, tile``: small tiles, in one of which any close pair meets."""
+    entries = _shard_entries(fingerprints, _layouts(fingerprints.count(), max_distance))
+    # A larger shard varies in more bits than it has parts, so every part makes it smaller.
+    too_large = F.col("count") > max(_MAX_TILED * tile_size, 1 << max_distance)
+    tiles = []
+    while True:
+        crowded = stage(entries.groupBy("shard").count().where(F.col("count") > tile_size))
+        if crowded.isEmpty():
+            return union_all([*tiles, entries.withColumnRenamed("shard", "tile")])
+        sized = skew_join(entries, crowded, "shard", "left")
+        tiles.append(_tiled(sized.where(~F.coalesce(too_large, F.lit(False))), tile_size))
+        if crowded.where(too_large).isEmpty():
+            return union_all(tiles)
+        entries = stage(_split(stage(sized.where(too_large).drop("count")), max_distance + 1))
+
+
 def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     printed = fingerprint(text_or_empty(), shingle_words).alias("fingerprint")
     with short_lived_shuffles(docs.sparkSession):
@@ -142,6 +160,15 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(ones > len(hashes) // 2).tobytes(), signed=True)
 
 
+def _layouts(fingerprints: int, max_distance: int) -> list[tuple[int, ...]]:
+    """The positions at which a close pair's first two or three shared bytes may lie."""
+    if not 0 <= max_distance < _BYTES:
+        raise ValueError("Close fingerprints are sure to share a byte only up to a distance of 7.")
+    enough = max(2, math.ceil(math.log(fingerprints + 1, 256)) - 1)
+    shard_bytes = min(_BYTES - max_distance - 1, enough)
+    return list(combinations(range(max_distance + shard_bytes), shard_bytes))
+
+
 def _shard_entries(fingerprints: DataFrame, layouts: list[tuple[int, ...]]) -> DataFrame:
     """Each fingerprint once per layout: its ``shard``, and the first byte left to be indexed."""
     options = [
@@ -156,18 +183,28 @@ def _shard_entries(fingerprints: DataFrame, layouts: list[tuple[int, ...]]) -> D
     )
 
 
-def _tiled(entries: DataFrame, tile_size: int) -> DataFrame:
-    """Replace ``shard`` by ``tile``. A crowded shard is dealt into cells; each two make a tile."""
-    crowded = stage(
-        entries.groupBy("shard")
-        .count()
-        .where(F.col("count") > tile_size)
-        .select("shard", F.ceil(2 * F.col("count") / tile_size).cast("int").alias("cells"))
+def _split(entries: DataFrame, parts: int) -> DataFrame:
+    """Each entry once for each part of its shard's bits, in a new shard that agrees in that part.
+
+    The bits are dealt out from the most evenly divided on, so that all parts tell as much.
+    """
+    bits = (f"struct(abs(avg(getbit(fingerprint, {n})) - 0.5) lean, {n} bit)" for n in range(64))
+    masks = f"""transform(sequence(0, {parts - 1}), part -> aggregate(
+        filter(bits, (bit, place) -> place % {parts} = part),
+        0L, (mask, bit) -> mask | shiftleft(1L, bit))) AS masks"""
+    dealt = entries.groupBy("shard").agg(F.expr(f"sort_array(array({', '.join(bits)})).bit bits"))
+    return (
+        skew_join(entries, stage(dealt.selectExpr("shard", masks)), "shard")
+        .withColumn("mask", F.explode("masks"))
+        .withColumn("shard", F.expr("xxhash64(shard, mask, fingerprint & mask)"))
+        .select(*entries.columns)
     )
-    if crowded.isEmpty():
-        return entries.withColumnRenamed("shard", "tile")
+
+
+def _tiled(entries: DataFrame, tile_size: int) -> DataFrame:
+    """Replace ``shard`` by ``tile``. One with a ``count`` is dealt into cells; two make a tile."""
     return (
-        skew_join(entries, crowded, "shard", "left")
+        entries.withColumn("cells", F.ceil(2 * F.col("count") / tile_size).cast("int"))
         .withColumn("cell", F.pmod(F.hash("fingerprint"), "cells"))
         .withColumn("other", F.explode_outer(F.expr("array_remove(sequence(0, cells - 1), cell)")))
         .selectExpr(
@@ -188,7 +225,10 @@ def _link(tiles: pa.Table, needed: int, max_distance: int) -> pa.Table:
     for part in bounded_slices(work, _PAIRS_AT_ONCE):
         entries = np.repeat(np.arange(part.start, part.stop), work[part])
         partners = postings[ranges(starts[part].ravel(), lengths[part].ravel())]
-        pairs, shared_bytes = np.unique(entries * len(prints) + partners, return_counts=True)
+        # Pairs that earlier links have connected already need no tally.
+        component = roots[node_of]
+        apart = component[entries] != component[partners]
+        pairs, shared_bytes = np.unique_counts(entries[apart] * len(prints) + partners[apart])
         a, b = np.divmod(pairs[shared_bytes >= needed], len(prints))
         close = np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)) <= max_distance
         _unite(roots, node_of[a[close]], node_of[b[close]])

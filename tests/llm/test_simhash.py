@@ -6,7 +6,12 @@ from collections import Counter
 import pytest
 
 from cataloom.llm import queries
-from cataloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
+from cataloom.llm.simhash import (
+    drop_near_duplicates,
+    index_entries,
+    near_duplicate_groups,
+    spanning_links,
+)
 from cataloom.plans.reshape import literal_table
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns
@@ -59,6 +64,17 @@ def test_tiles_of_a_crowded_shard_lose_no_link(spark, large_plans):
     assert linked_groups(spark, crowd, tile_size=40)[0] == expected
 
 
+def test_twice_the_crowd_gives_about_twice_the_rows_to_shuffle(spark):
+    sizes = []
+    for members in (10_000, 20_000):
+        crowd = spark.range(members).selectExpr("shiftleft(xxhash64(id), 16) AS fingerprint")
+        tiles = index_entries(crowd, tile_size=200).groupBy("tile").count()
+        rows, largest = tiles.selectExpr("sum(count)", "max(count)").first()
+        assert largest < 300
+        sizes.append(rows)
+    assert sizes[1] < 2.1 * sizes[0] < 2.1 * 25 * 10_000
+
+
 def test_a_dense_group_gives_a_forest_and_not_its_pairs(spark):
     crowd = {flipped(5, {a, b}) for a in range(64) for b in range(64)}
     groups, edges = linked_groups(spark, crowd)
