@@ -9,8 +9,12 @@ distinct candidates into one packet per bucket, a bucket marks the keys that it
 and the marks go back to the block. Neither texts nor positions are shuffled for this, and a passage
 that a third of the corpus shares costs its bucket one key per block.
 
+Blocks and buckets both grow with the corpus, so in a large one not every block can write to every
+bucket. Packets then go by way of relays. A relay takes the keys of some blocks for a range of
+buckets, passes each distinct key on once, and shares the marks out on the way back.
+
 Levels that only filter use short keys, whose rare collisions add candidates and lose none. The
-level that decides tells windows apart by 96 hash bits within each bucket.
+level that decides tells windows apart by at least 96 hash bits within each bucket.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -27,43 +32,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from cataloom.llm.arrays import SLICE_BYTES, as_bytes, bounds_of, lists_of, split_words
+from cataloom.llm.arrays import (
+    SLICE_BYTES,
+    as_bytes,
+    binaries_of,
+    bounds_of,
+    lists_of,
+    run_starts,
+    split_words,
+)
 from cataloom.llm.corpus import text_or_empty
-from cataloom.plans.staging import release, short_lived_shuffles, stage, stage_bucketed
+from cataloom.plans.staging import (
+    release,
+    short_lived_shuffles,
+    stage,
+    stage_bucketed,
+    stage_result,
+)
 
 WINDOW_WORDS = 20
 
+# A block or relay sends at most this many packets.
+MAX_FAN_OUT = 4096
+
 # Shorter windows repeat by chance too often to rule much out.
 _SHORTEST_LEVEL = 5
-_KEYS_PER_BUCKET = 2_000_000
+_KEYS_PER_BUCKET = 1_000_000
 _BYTES_PER_WORD = 5
 
-_SHORT_ENTRY = np.dtype([("key", "<u4")])
-_DECIDING_ENTRY = np.dtype([("key", "<u4"), ("check", "<u8"), ("doc_id", "<i8")])
 # A bucket's marks: no other block has the window; this block has it first; another has it first.
 _ALONE, _FIRST, _LATER = range(3)
 _LAST_ID = np.iinfo(np.int64).max
 
-_PACKETS = "block long, bucket long, entries binary, candidates binary, repeats long"
-_REPLIES = "block long, bucket long, marks binary, candidates binary, repeats long"
+_PACKETS = "sender long, receiver long, entries binary, candidates binary, repeats long"
+_REPLIES = "sender long, receiver long, marks binary, candidates binary, repeats long"
 
 
 @dataclass(frozen=True)
 class Level:
-    """How windows of one ``length`` are looked up."""
+    """How windows of one ``length`` are looked up: in ``fan_out ** hops`` buckets."""
 
     length: int
-    buckets: int
     deciding: bool
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def of(cls, length: int, deciding: bool, buckets: int, max_fan_out: int) -> Level:
+        """The level that reaches at least so many buckets in the fewest hops."""
+        if max_fan_out < 2:
+            raise ValueError("Packets must be able to go at least two ways.")
+        hops = next(hops for hops in count(1) if max_fan_out**hops >= buckets)
+        return cls(length, deciding, min(math.ceil(buckets ** (1 / hops)), max_fan_out), hops)
 
     @property
     def entry(self) -> np.dtype:
-        """What a packet holds for each window."""
-        return _DECIDING_ENTRY if self.deciding else _SHORT_ENTRY
+        """What a packet holds for each window. Only a relay needs the half that picks a bucket."""
+        key = ("key", "<u4" if self.hops == 1 else "<u8")
+        return np.dtype([key, ("check", "<u8"), ("doc_id", "<i8")] if self.deciding else [key])
+
+    def packets(self, sender: int, hop: int, hashes: np.ndarray, entries: np.ndarray) -> pa.Table:
+        """Cut entries, which are in the order of their hashes, into the packets of one hop.
+
+        Each hop adds a digit of the bucket's number to the receiver's, and drops one of the block's.
+        """
+        ranges = self.fan_out**hop
+        blocks = sender // ranges if hop < self.hops else 0
+        receivers, sizes = np.unique((hashes >> 32) * ranges >> 32, return_counts=True)
+        return pa.table(
+            {
+                "sender": np.full(len(sizes), sender),
+                "receiver": blocks * ranges + receivers.astype(np.int64),
+                "entries": binaries_of(entries, sizes),
+                "candidates": pa.repeat(b"", len(sizes)),
+                "repeats": np.zeros_like(sizes),
+            }
+        )
 
 
 def remove_repeated_windows(
-    docs: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = SLICE_BYTES
+    docs: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    block_bytes: int = SLICE_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """``doc_id, n_words, n_removed, text`` for every row, without the words that came earlier.
 
@@ -78,7 +129,7 @@ def remove_repeated_windows(
     while lengths[0] >= 2 * _SHORTEST_LEVEL - 1:
         lengths.insert(0, math.ceil(lengths[0] / 2))
     blocks, words = _blocks(docs, block_bytes)
-    *_, (level, replies, _) = _levels(blocks, words, lengths, deciding_from=window_words)
+    *_, (level, replies, _) = _levels(blocks, words, lengths, window_words, max_fan_out)
 
     def cut(documents: pa.Table, marks: pa.Table) -> pa.Table:
         block = _Block(documents)
@@ -86,7 +137,7 @@ def remove_repeated_windows(
 
     return (
         blocks.groupBy("block")
-        .cogroup(replies.groupBy("block"))
+        .cogroup(replies.groupBy("sender"))
         .applyInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
     )
 
@@ -97,12 +148,15 @@ def longest_repeated_length(
     """Double the window from ``shortest`` words until none repeats, and give the last that did.
 
     The corpus's longest repeat is at least that long, and less than twice that. Zero means that not
-    even a window of ``shortest`` words repeats.
+    even a window of ``shortest`` words repeats, as in a table without rows or words. Ids play no
+    part, so a repeated row repeats its whole text.
     """
+    if shortest < 1:
+        raise ValueError("A window needs at least one word.")
     blocks, words = _blocks(docs, block_bytes)
     lengths = (shortest << doublings for doublings in count())
     longest = 0
-    for level, replies, survivors in _levels(blocks, words, lengths, deciding_from=shortest):
+    for level, replies, survivors in _levels(blocks, words, lengths, shortest, MAX_FAN_OUT):
         if survivors:
             longest = level.length
         else:
@@ -123,16 +177,16 @@ def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
 
 
 def _levels(
-    blocks: DataFrame, candidates: int, lengths: Iterable[int], deciding_from: int
+    blocks: DataFrame, candidates: int, lengths: Iterable[int], deciding_from: int, max_fan_out: int
 ) -> Iterator[tuple[Level, DataFrame, int]]:
     """Each level, its replies, and about how many windows survive it, up to the first with none."""
-    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     below = replies = None
     for length in lengths:
-        buckets = max(4 * cores, candidates // _KEYS_PER_BUCKET)
-        level = Level(length, buckets, deciding=length >= deciding_from)
-        with short_lived_shuffles(blocks.sparkSession):
-            spent, replies = replies, stage(_look_up(blocks, level, below, replies))
+        buckets = max(min(4 * partitions, max_fan_out), candidates // _KEYS_PER_BUCKET)
+        level = Level.of(length, length >= deciding_from, buckets, max_fan_out)
+        look_up = partial(_look_up, blocks, level, below, replies)
+        spent, replies = replies, stage_result(blocks.sparkSession, look_up)
         if spent is not None:
             release(spent)
         candidates = replies.agg(F.sum("repeats")).first()[0] or 0
@@ -157,37 +211,74 @@ def _look_up(
         both = halves & np.roll(halves, below.length - level.length)
         return block.packets(level, both & block.fitting(level.length))
 
-    def mark(packets: pa.Table) -> pa.Table:
-        return _mark(packets, level)
-
     by_block = blocks.groupBy("block")
     if below is None:
         packets = by_block.applyInArrow(pack_all, _PACKETS)
     else:
-        packets = by_block.cogroup(replies.groupBy("block")).applyInArrow(pack_extended, _PACKETS)
-    return packets.groupBy("bucket").applyInArrow(mark, _REPLIES)
-
-
-def _mark(packets: pa.Table, level: Level) -> pa.Table:
-    """Answer each packet of a bucket with one mark per entry."""
-    entries = np.frombuffer(b"".join(packets["entries"].to_pylist()), level.entry)
-    identity = [entries[name] for name in level.entry.names if name != "doc_id"]
-    order = np.lexsort([entries[name] for name in reversed(level.entry.names)])
-    first = _run_starts(identity, order)
-    marks = np.empty(len(entries), np.uint8)
-    marks[order] = np.where(first, np.where(np.roll(first, -1), _ALONE, _FIRST), _LATER)
-
-    sizes = pc.binary_length(packets["entries"]).to_numpy() // level.entry.itemsize
-    shared = np.diff(bounds_of(marks != _ALONE)[bounds_of(sizes)])
-    return pa.table(
-        {
-            "block": packets["block"],
-            "bucket": packets["bucket"],
-            "marks": _binaries(marks, sizes),
-            "candidates": packets["candidates"],
-            "repeats": packets["repeats"].to_numpy() + shared,
-        }
-    )
+        packets = by_block.cogroup(replies.groupBy("sender")).applyInArrow(pack_extended, _PACKETS)
+    return _replies(packets, level, hop=1)
+
+
+def _replies(packets: DataFrame, level: Level, hop: int) -> DataFrame:
+    """Answer each packet of a hop with one mark per entry."""
+
+    def mark(received: pa.Table) -> pa.Table:
+        return _Inbox(received, level).replies()
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        entries = _Inbox(received, level).distinct
+        return level.packets(received["receiver"][0].as_py(), hop + 1, entries["key"], entries)
+
+    def pass_back(received: pa.Table, onward: pa.Table) -> pa.Table:
+        return _Inbox(received, level).replies(_joined(onward, "marks"))
+
+    if hop == level.hops:
+        return packets.groupBy("receiver").applyInArrow(mark, _REPLIES)
+    relays = stage(packets).groupBy("receiver")
+    onward = _replies(relays.applyInArrow(pass_on, _PACKETS), level, hop + 1)
+    return relays.cogroup(onward.groupBy("sender")).applyInArrow(pass_back, _REPLIES)
+
+
+def _joined(replies: pa.Table, column: str) -> np.ndarray:
+    """The bytes of one sender's replies, in the order in which it sent its entries."""
+    return np.frombuffer(b"".join(replies.sort_by("receiver")[column].to_pylist()), np.uint8)
+
+
+class _Inbox:
+    """The packets of one bucket or relay."""
+
+    def __init__(self, packets: pa.Table, level: Level):
+        entries = np.frombuffer(b"".join(packets["entries"].to_pylist()), level.entry)
+        identity = [entries[name] for name in level.entry.names if name != "doc_id"]
+        self._packets = packets
+        self._sizes = pc.binary_length(packets["entries"]).to_numpy() // level.entry.itemsize
+        self._order = np.lexsort([entries[name] for name in reversed(level.entry.names)])
+        self._first = run_starts(identity, self._order)
+        self._entries = entries
+
+    @property
+    def distinct(self) -> np.ndarray:
+        """The earliest entry for each window, in the order of their keys."""
+        return self._entries[self._order[self._first]]
+
+    def replies(self, onward_marks: np.ndarray | None = None) -> pa.Table:
+        """Mark each entry by the others here, and by the marks that the distinct ones have got."""
+        first, packets = self._first, self._packets
+        in_order = np.where(first, np.where(np.roll(first, -1), _ALONE, _FIRST), _LATER)
+        if onward_marks is not None:
+            in_order = np.maximum(in_order, onward_marks[np.cumsum(first) - 1])
+        marks = np.empty(len(first), np.uint8)
+        marks[self._order] = in_order
+        shared = np.diff(bounds_of(marks != _ALONE)[bounds_of(self._sizes)])
+        return pa.table(
+            {
+                "sender": packets["sender"],
+                "receiver": packets["receiver"],
+                "marks": binaries_of(marks, self._sizes),
+                "candidates": packets["candidates"],
+                "repeats": packets["repeats"].to_numpy() + shared,
+            }
+        )
 
 
 class _Block:
@@ -207,7 +298,7 @@ class _Block:
         return np.arange(len(ends)) + length <= ends
 
     def packets(self, level: Level, candidates: np.ndarray) -> pa.Table:
-        """One packet for each bucket that gets any of the distinct candidate windows."""
+        """One packet for each receiver that gets any of the distinct candidate windows."""
         starts, first, hashes = self._sorted_windows(level, candidates)
         entries = np.empty(np.count_nonzero(first), level.entry)
         entries["key"] = hashes[0][first]
@@ -215,34 +306,24 @@ class _Block:
             owners = np.searchsorted(self.words.bounds, starts[first], "right") - 1
             entries["check"] = hashes[1][first]
             entries["doc_id"] = self.doc_ids.fill_null(_LAST_ID).to_numpy()[owners]
-        # The high half of the hash picks the bucket, so sorted windows are in bucket order.
-        bucket_of = ((hashes[0][first] >> 32) * level.buckets >> 32).astype(np.int64)
-        buckets, sizes = np.unique(bucket_of, return_counts=True)
+        packets = level.packets(self.number, 1, hashes[0][first], entries)
 
         # One packet also carries what only the block knows: its candidates and its own repeats.
-        carrier = np.arange(len(buckets)) == self.number % max(len(buckets), 1)
+        carrier = np.arange(len(packets)) == self.number % max(len(packets), 1)
         bitmap = np.packbits(candidates)
-        return pa.table(
-            {
-                "block": np.full(len(buckets), self.number),
-                "bucket": buckets,
-                "entries": _binaries(entries, sizes),
-                "candidates": _binaries(bitmap, carrier * len(bitmap)),
-                "repeats": carrier * (len(starts) - len(entries)),
-            }
+        return (
+            packets.drop_columns(["candidates", "repeats"])
+            .append_column("candidates", binaries_of(bitmap, carrier * len(bitmap)))
+            .append_column("repeats", pa.array(carrier * (len(starts) - len(entries))))
         )
 
     def repeats(self, level: Level, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """For each word, whether its window also starts elsewhere, and whether it does earlier."""
         repeated, later = np.zeros((2, len(self.words.codes)), bool)
         if len(replies):
-            replies = replies.sort_by("bucket")
-            bitmap, marks = (
-                np.frombuffer(b"".join(replies[name].to_pylist()), np.uint8)
-                for name in ("candidates", "marks")
-            )
-            starts, first, _ = self._sorted_windows(level, np.unpackbits(bitmap))
-            marks = marks[np.cumsum(first) - 1]
+            candidates = np.unpackbits(_joined(replies, "candidates"))
+            starts, first, _ = self._sorted_windows(level, candidates)
+            marks = _joined(replies, "marks")[np.cumsum(first) - 1]
             later[starts] = ~first | (marks == _LATER)
             repeated[starts] = ~first | ~np.roll(first, -1) | (marks != _ALONE)
         return repeated, later
@@ -270,7 +351,7 @@ class _Block:
         lanes = self._word_hashes if level.deciding else self._word_hashes[:1]
         hashes = [_window_hashes(lane[self.words.codes], level.length)[starts] for lane in lanes]
         order = np.lexsort(hashes[::-1])
-        return starts[order], _run_starts(hashes, order), [lane[order] for lane in hashes]
+        return starts[order], run_starts(hashes, order), [lane[order] for lane in hashes]
 
 
 def _window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -285,19 +366,3 @@ def _window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         hashes ^= hashes >> 29
         reached += step
     return hashes
-
-
-def _run_starts(columns: list[np.ndarray], order: np.ndarray) -> np.ndarray:
-    """Whether each row, in the given order, differs from the one before it."""
-    first = np.arange(len(order)) == 0
-    for column in columns:
-        ordered = column[order]
-        first[1:] |= ordered[1:] != ordered[:-1]
-    return first
-
-
-def _binaries(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Cut an array into consecutive byte strings of so many values each."""
-    offsets = (bounds_of(sizes) * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)

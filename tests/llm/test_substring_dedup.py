@@ -1,18 +1,19 @@
 """Level-wise doubling removes exactly the words that remembering all windows does."""
 
+import numpy as np
 import pytest
 
 from cataloom.llm import queries
-from cataloom.llm.substring_dedup import longest_repeated_length, remove_repeated_windows
+from cataloom.llm.substring_dedup import Level, longest_repeated_length, remove_repeated_windows
 from tests.llm.brute_force import as_rows, sha256, without_repeated_words
 from tests.llm.samples import ODD_TEXTS, corpus, prose, with_clashing_columns
 from tests.support import assert_rows, physical_plan
 
 
-def assert_matches_brute_force(spark, texts, window_words):
+def assert_matches_brute_force(spark, texts, window_words, **options):
     docs = with_clashing_columns(corpus(spark, texts))
     expected = without_repeated_words(dict(enumerate(texts)), window_words)
-    assert_rows(remove_repeated_windows(docs, window_words), as_rows(expected))
+    assert_rows(remove_repeated_windows(docs, window_words, **options), as_rows(expected))
 
 
 def test_the_query_matches_brute_force(spark, sample_corpus, sample_texts):
@@ -45,6 +46,35 @@ def test_any_window_length_where_most_halves_repeat_by_chance(spark, window_word
     assert_matches_brute_force(spark, texts, window_words)
 
 
+@pytest.mark.parametrize("max_fan_out", [4, 12], ids=["three hops", "two hops"])
+def test_relays_change_no_result(spark, monkeypatch, max_fan_out):
+    monkeypatch.setattr("cataloom.llm.substring_dedup._KEYS_PER_BUCKET", 150)
+    texts = [prose(seed, 7 * seed % 150, vocabulary=3) for seed in range(120)]
+    assert_matches_brute_force(spark, texts, 9, max_fan_out=max_fan_out)
+
+
+def test_packets_grow_in_proportion_to_the_corpus():
+    hashes = np.sort(np.random.default_rng(0).integers(2**64, size=20_000, dtype=np.uint64))
+    for blocks in (10, 100, 1000):
+        level, packets = Level.of(5, False, blocks, max_fan_out=10), 0
+        senders = dict.fromkeys(range(blocks), hashes)
+        for hop in range(1, level.hops + 1):
+            sent = [level.packets(sender, hop, own, own) for sender, own in senders.items()]
+            rows = [row for table in sent for row in table.to_pylist()]
+            senders = {row["receiver"]: np.frombuffer(row["entries"], "u8") for row in rows}
+            packets += len(rows)
+            assert len(senders) == blocks
+        assert packets == level.hops * 10 * blocks
+
+
+def test_the_longest_repeat_of_odd_long_repeated_and_no_rows(spark):
+    rows = [*ODD_TEXTS, *[(None, prose(1, 100_000))] * 2]
+    assert longest_repeated_length(with_clashing_columns(corpus(spark, rows)), 40_000) == 80_000
+    assert longest_repeated_length(corpus(spark, [])) == 0
+    with pytest.raises(ValueError, match="at least one word"):
+        longest_repeated_length(corpus(spark, []), 0)
+
+
 def test_doubling_goes_on_until_no_candidate_survives(spark):
     assert longest_repeated_length(corpus(spark, [prose(1, 200), prose(1, 79)])) == 40
     assert longest_repeated_length(corpus(spark, [prose(1, 200), prose(1, 4)])) == 0
