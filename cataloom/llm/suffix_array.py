@@ -8,9 +8,11 @@ The array is sparse and sharded, so that no task holds more than a sliver of it:
 2. Equal segments are counted and kept once, and only those whose anchor recurs are read out.
 3. Spark sorts their suffixes from the anchor on. A stack scan over the common prefixes of neighbors
    walks the tree of prefix intervals. Each interval is extended to the left for as long as its
-   occurrences agree, which gives the maximal repeats, each with all of its occurrences.
+   occurrences agree, which gives the segments' maximal repeats, each with all its occurrences.
 4. The segments of an anchor that is crowded, such as one inside boilerplate, are searched as a
    corpus of their own with longer anchors. An anchor as long as a window has just one segment.
+5. Those repeats cover all that is repeated, but end where their segments do. To list whole passages,
+   :mod:`cataloom.llm.prefix_intervals` follows them through the documents from where they start.
 
 Step 2 tells segments apart by a 128-bit hash; step 3 compares bytes.
 """
@@ -18,36 +20,41 @@ Step 2 tells segments apart by a 128-bit hash; step 3 compares bytes.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched, chain, groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from cataloom.llm.arrays import small_batches
+from cataloom.llm.bloom import BloomFilter
 from cataloom.llm.corpus import row_key, text_or_empty
+from cataloom.llm.prefix_intervals import as_batches, byte_ranges, maximal_repeats, prefix_intervals
+from cataloom.plans.reshape import union_all
 from cataloom.plans.skew import skew_join
-from cataloom.plans.staging import release, short_lived_shuffles, stage
+from cataloom.plans.staging import release, short_lived_shuffles, stage, stage_result
 
 MIN_LENGTH = 400
 
-# An anchor with more distinct segments than this is crowded.
+# An anchor is crowded if it has more distinct segments than this, or than an average task gets.
 MAX_ANCHOR_SEGMENTS = 2000
+# So few are never worth splitting.
+_FEW_SEGMENTS = 500
 
 _ANCHOR_BYTES = 64
 # A long text is anchored in overlapping stretches of this many windows.
 _STRETCH = 1 << 16
-_ROWS_PER_BATCH = 20_000
 
 _SEGMENTS = "anchor long, segment binary, length int, anchor_at int, starts array<int>"
-_OCCURRENCES = "repeat_id binary, segment binary, offset int, length int"
+_RANGES = pa.schema({"segment": pa.binary(), "offset": pa.int32(), "length": pa.int32()})
 
 
 class _Suffix(NamedTuple):
@@ -60,37 +67,45 @@ class _Suffix(NamedTuple):
     text: bytes
 
 
-# A repeat's id, and the segment, offset and length of one of its occurrences.
-_Occurrence = tuple[bytes | None, bytes, int, int]
+# A segment, and an offset and a length within it.
+_Range = tuple[bytes, int, int]
 
 
 @dataclass(frozen=True)
 class _Search:
     """What to look for, and what to ``report`` of each anchor's sorted suffixes."""
 
-    report: Callable[[list[_Suffix], int], Iterator[_Occurrence]]
+    report: Callable[[list[_Suffix], int], Iterator[_Range]]
     min_length: int
     anchor_bytes: int
     max_anchor_segments: int
 
     def with_longer_anchors(self) -> _Search:
-        """The same search, with a quarter of the places in a window left for its anchor."""
-        return replace(self, anchor_bytes=(3 * self.min_length + self.anchor_bytes + 3) // 4)
+        """The same search with a sixteenth of the places for an anchor in a window, then one."""
+        spare = self.min_length - self.anchor_bytes if self.anchor_bytes == _ANCHOR_BYTES else 0
+        return replace(self, anchor_bytes=self.min_length - spare // 16)
 
 
 def repeat_groups(
     docs: DataFrame, min_length: int = MIN_LENGTH, max_anchor_segments: int = MAX_ANCHOR_SEGMENTS
 ) -> DataFrame:
-    """``repeat_id, doc_id, start, length``: all occurrences of each repeat, in UTF-8 bytes.
+    """``repeat_id, doc_id, start, length``: all occurrences of each maximal repeat, in UTF-8 bytes.
 
-    A repeat has at least ``min_length`` bytes, and its occurrences, which may overlap but never
-    cross documents, cannot all be extended by the same byte within their segments. So a passage
-    that spans several segments is a chain of overlapping repeats. ``repeat_id`` is a hash of the
-    bytes. A repeated row is a copy like any other, and its places are listed once.
+    Such a repeat has ``min_length`` bytes or more. Its occurrences may overlap but never cross
+    documents, and cannot all be extended by the same byte, to the left or to the right.
+    ``repeat_id`` tells the repeats of one result apart. A repeated row is a copy like any other, and
+    its places are listed once. Repeats nest, so near copies have many more than they have bytes.
     """
-    anchor_bytes = min(_ANCHOR_BYTES, min_length)
-    search = _Search(_maximal_repeats, min_length, anchor_bytes, max_anchor_segments)
-    found = _repeats(_texts(docs), search)
+    texts, anchor_bytes = _texts(docs), min(_ANCHOR_BYTES, min_length)
+
+    def whole_repeats() -> DataFrame:
+        search = _Search(_repeat_starts, min_length, anchor_bytes, max_anchor_segments)
+        starts = stage(_repeats(texts, search).select("key", "start").distinct())
+        _, touched = BloomFilter.of_values(starts, "key").split(texts, "key")
+        distinct = stage(touched.groupBy("key", "text").agg(F.sum("copies").alias("copies")))
+        return maximal_repeats(distinct, starts, min_length, max_anchor_segments)
+
+    found = stage_result(docs.sparkSession, whole_repeats)
     return found.selectExpr("lower(hex(repeat_id)) AS repeat_id", "key.doc_id", "start", "length")
 
 
@@ -104,50 +119,32 @@ def remove_repeats(
     share an id, or lack one, are still judged by their own texts.
     """
     texts, anchor_bytes = _texts(docs), min(_ANCHOR_BYTES, min_length)
-    found = _repeats(texts, _Search(_covered_parts, min_length, anchor_bytes, max_anchor_segments))
-    with short_lived_shuffles(docs.sparkSession):
-        runs = stage(_covered_runs(found))
-    release(found)
-    between_runs = _pieces(
+    search = _Search(_covered_parts, min_length, anchor_bytes, max_anchor_segments)
+    runs = stage_result(docs.sparkSession, lambda: _covered_runs(_repeats(texts, search)))
+    untouched, suspects = BloomFilter.of_values(runs, "key").split(texts, "key")
+    between_runs = byte_ranges(
         F.when(F.col("removed").isNotNull(), F.col("text")),
         F.array_prepend("removed.end", 0),
         F.array_append("removed.start", F.length("text")),
     )
     # The pieces are joined as strings, which keeps their bytes whether or not they are valid UTF-8.
     rejoined = F.array_join(between_runs.cast("array<string>"), "").cast("binary")
-    return texts.join(runs, "key", "left").select(
+    cut = suspects.join(runs, "key", "left").withColumn("rejoined", rejoined)
+    return union_all([untouched, cut]).select(
         "key.doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         F.coalesce("removed", F.array()).alias("removed"),
-        F.coalesce(rejoined, "text").alias("kept"),
+        F.coalesce("rejoined", "text").alias("kept"),
     )
 
 
-def _pieces(text: Column, starts: Column, ends: Column) -> Column:
-    """The given byte ranges of a text, or null for null.
-
-    Spark's own ``substring`` copies a whole binary value for each range, which takes quadratic time
-    in a long text with many ranges.
-    """
-
-    @F.arrow_udf("array<binary>")
-    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        pieces = [
-            None if text is None else [text[start:end] for start, end in zip(*bounds)]
-            for text, *bounds in zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist())
-        ]
-        return pa.array(pieces, pa.list_(pa.binary()))
-
-    return cut(text, starts, ends)
-
-
 def _texts(docs: DataFrame) -> DataFrame:
     text = text_or_empty().cast("binary").alias("text")
     return docs.select(row_key().alias("key"), F.lit(1).cast("long").alias("copies"), text)
 
 
 def _repeats(texts: DataFrame, search: _Search) -> DataFrame:
-    """``repeat_id, key, start, length`` for ``texts``, each of which stands for ``copies``."""
+    """``key, start, length`` of the reported ranges of ``texts``, each of which stands for ``copies``."""
     if search.min_length < 1:
         raise ValueError("A repeat needs at least one byte.")
     texts = texts.select("key", "copies", "text").where(F.length("text") >= search.min_length)
@@ -155,33 +152,37 @@ def _repeats(texts: DataFrame, search: _Search) -> DataFrame:
     with short_lived_shuffles(texts.sparkSession):
         cut = partial(_segment, search.min_length, search.anchor_bytes)
         places = stage(texts.mapInArrow(cut, schema))
-        recurring = stage(_recurring_anchors(places))
-        shared = stage(skew_join(places, recurring, "anchor", "left_semi"))
+        # Where anchors are whole windows, each segment that recurs is a repeat as it stands.
+        whole_windows = search.anchor_bytes == search.min_length
+        unit = "segment" if whole_windows else "anchor"
+        uses = places.groupBy(unit).agg(F.expr("sum(copies * size(starts)) AS uses"))
+        recurring = stage(uses.where("uses > 1").select(unit))
+        shared = stage(skew_join(places, recurring, unit, "left_semi"))
         release(places, recurring)
-        segments = stage(_distinct_segments(shared, texts))
-        sizes = segments.groupBy("anchor").count()
-        crowded = stage(sizes.where(F.col("count") > search.max_anchor_segments))
-
-        if search.anchor_bytes == search.min_length or crowded.isEmpty():
-            found = _scan_suffixes(segments, search)
-        else:
-            hot = skew_join(segments, crowded, "anchor", "left_semi")
-            within = _repeats(hot.withColumnRenamed("segment", "key"), search.with_longer_anchors())
-            usual = skew_join(segments, crowded, "anchor", "left_anti")
-            found = _scan_suffixes(usual, search).union(within)
+        if whole_windows:
+            return shared.selectExpr("key", "explode(starts) AS start", "length")
 
+        segments = stage(_distinct_segments(shared, texts))
+        found = _ranges(segments, search)
         occurrences = stage(
-            skew_join(shared.select("segment", "key", "starts").distinct(), found, "segment")
+            skew_join(shared.select("segment", "key", "starts"), found, "segment")
             .withColumn("start", F.explode("starts"))
-            .selectExpr("repeat_id", "key", "start + offset AS start", "length")
+            .selectExpr("key", "start + offset AS start", "length")
         )
-        release(shared, segments, crowded)
+        release(shared, segments)
     return occurrences
 
 
-def _recurring_anchors(places: DataFrame) -> DataFrame:
-    uses = places.groupBy("anchor").agg(F.expr("sum(copies * size(starts)) AS uses"))
-    return uses.where("uses > 1").select("anchor")
+def _ranges(segments: DataFrame, search: _Search) -> DataFrame:
+    """``segment, offset, length`` of what the search reports, with crowded anchors split."""
+    partitions = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(search.max_anchor_segments, max(segments.count() // partitions, _FEW_SEGMENTS))
+    crowded = stage(segments.groupBy("anchor").count().where(F.col("count") > most))
+    if crowded.isEmpty():
+        return _scan_suffixes(segments, search)
+    hot = skew_join(segments, crowded, "anchor", "left_semi").withColumnRenamed("segment", "key")
+    usual = skew_join(segments, crowded, "anchor", "left_anti")
+    return _scan_suffixes(usual, search).union(_repeats(hot, search.with_longer_anchors()))
 
 
 def _distinct_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -191,28 +192,26 @@ def _distinct_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
         F.expr("min(struct(key, starts[0] AS start)) AS place"),
     )
     part = "struct(anchor, segment, anchor_at, copies, place.start, place.start + length AS end)"
+    _, touched = BloomFilter.of_values(places, "key").split(texts, "key")
     return (
         wanted.groupBy(F.col("place.key").alias("key"))
         .agg(F.collect_list(F.expr(part)).alias("parts"))
-        .join(texts, "key")
-        .withColumn("text", _pieces(F.col("text"), F.col("parts.start"), F.col("parts.end")))
+        .join(touched, "key")
+        .withColumn("text", byte_ranges(F.col("text"), F.col("parts.start"), F.col("parts.end")))
         .select(F.inline(F.arrays_zip("parts", "text")))
         .select("parts.anchor", "parts.segment", "parts.anchor_at", "parts.copies", "text")
     )
 
 
 def _scan_suffixes(segments: DataFrame, search: _Search) -> DataFrame:
-    """``repeat_id, segment, offset, length`` for the maximal repeats of each anchor's segments."""
+    """``segment, offset, length`` for the maximal repeats of each anchor's segments."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(map(_Suffix, *batch.to_pydict().values()) for batch in batches)
         # A repeated input row gives its segments twice.
         arrays = (list(dict.fromkeys(group)) for _, group in groupby(rows, attrgetter("anchor")))
         found = chain.from_iterable(search.report(array, search.min_length) for array in arrays)
-        for some in batched(found, _ROWS_PER_BATCH):
-            types = [pa.binary(), pa.binary(), pa.int32(), pa.int32()]
-            columns = list(map(pa.array, zip(*some), types))
-            yield pa.record_batch(columns, ["repeat_id", "segment", "offset", "length"])
+        return as_batches(found, _RANGES)
 
     return (
         segments.selectExpr(
@@ -224,66 +223,48 @@ def _scan_suffixes(segments: DataFrame, search: _Search) -> DataFrame:
         )
         .repartition("anchor")
         .sortWithinPartitions("anchor", "suffix")
-        .mapInArrow(scan, _OCCURRENCES)
+        .mapInArrow(scan, from_arrow_schema(_RANGES))
     )
 
 
-def _covered_parts(array: list[_Suffix], min_length: int) -> Iterator[_Occurrence]:
+def _covered_parts(array: list[_Suffix], min_length: int) -> Iterator[_Range]:
     """What the maximal repeats cover of each segment: one range, since all of them hold its anchor.
 
     Repeats nest, so that near copies have many more occurrences than ranges.
     """
     covered: dict[bytes, tuple[int, int]] = {}
-    for _, segment, offset, length in _maximal_repeats(array, min_length):
+    for segment, offset, length in _segment_repeats(array, min_length):
         start, end = covered.get(segment, (offset, offset))
         covered[segment] = min(start, offset), max(end, offset + length)
-    return ((None, segment, start, end - start) for segment, (start, end) in covered.items())
+    return ((segment, start, end - start) for segment, (start, end) in covered.items())
 
 
-def _maximal_repeats(array: list[_Suffix], min_length: int) -> Iterator[_Occurrence]:
+def _repeat_starts(array: list[_Suffix], min_length: int) -> Iterator[_Range]:
+    """The distinct windows with which the maximal repeats begin."""
+    repeats = _segment_repeats(array, min_length)
+    return iter({(segment, offset, min_length) for segment, offset, _ in repeats})
+
+
+def _segment_repeats(array: list[_Suffix], min_length: int) -> Iterator[_Range]:
     """The occurrences of the maximal repeats among one anchor's sorted suffixes."""
-    for right, members in _prefix_intervals([suffix.text for suffix in array], array):
+    for right, members in _intervals([suffix.text for suffix in array], array):
         # Each interval of the reversed left contexts is a set of occurrences that agree on exactly
         # that many bytes to the left, so that their next byte there is diverse.
         reaching = (suffix for suffix in members if len(suffix.before) + right >= min_length)
         leftward = sorted(reaching, key=lambda suffix: suffix.before[::-1])
-        contexts = [suffix.before[::-1] for suffix in leftward]
-        for left, group in _prefix_intervals(contexts, leftward):
+        for left, group in _intervals([suffix.before[::-1] for suffix in leftward], leftward):
             if left + right < min_length:
                 continue
             # A set that agrees on its next byte to the right is found in a deeper interval.
             following = {suffix.text[right : right + 1] for suffix in group}
             if len(following) > 1 or following == {b""}:
-                before, text = group[0].before, group[0].text
-                repeat_id = xxh3_128_digest(before[len(before) - left :] + text[:right])
                 for suffix in group:
-                    yield repeat_id, suffix.segment, len(suffix.before) - left, left + right
+                    yield suffix.segment, len(suffix.before) - left, left + right
 
 
-def _prefix_intervals(
-    strings: list[bytes], suffixes: list[_Suffix]
-) -> Iterator[tuple[int, Sequence[_Suffix]]]:
-    """Walk the interval tree of sorted strings bottom-up: each common length, and whose it is.
-
-    A string that has several copies is an interval by itself, of its whole length.
-    """
-    common = [*(_common_prefix(a, b) for a, b in pairwise(strings)), -1]
-    open_intervals = [(-1, 0)]
-    for index, (string, suffix) in enumerate(zip(strings, suffixes)):
-        if suffix.copies > 1 and len(string) > open_intervals[-1][0]:
-            open_intervals.append((len(string), index))
-        first = index
-        while open_intervals[-1][0] > common[index]:
-            length, first = open_intervals.pop()
-            yield length, suffixes[first : index + 1]
-        if open_intervals[-1][0] < common[index]:
-            open_intervals.append((common[index], first))
-
-
-def _common_prefix(a: bytes, b: bytes) -> int:
-    shorter = min(len(a), len(b))
-    differing = int.from_bytes(a[:shorter]) ^ int.from_bytes(b[:shorter])
-    return shorter - (differing.bit_length() + 7) // 8
+def _intervals(strings: list[bytes], suffixes: list[_Suffix]) -> Iterator[tuple[int, list[_Suffix]]]:
+    for length, members in prefix_intervals(strings, (suffix.copies > 1 for suffix in suffixes)):
+        yield length, suffixes[members]
 
 
 def _covered_runs(occurrences: DataFrame) -> DataFrame:

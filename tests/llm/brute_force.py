@@ -86,6 +86,27 @@ def without_repeated_bytes(texts, min_length):
     return result
 
 
+def maximal_repeats(texts, min_length):
+    """The sorted id, start and length of all occurrences, for each maximal repeat."""
+    encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
+    windows = defaultdict(list)
+    for doc_id, text in encoded.items():
+        for start in range(len(text) - min_length + 1):
+            windows[text[start : start + min_length]].append((doc_id, start))
+    found, groups = [], [(min_length, places) for places in windows.values()]
+    while groups:
+        length, places = groups.pop()
+        before = {encoded[n][start - 1] if start else None for n, start in places}
+        if len(places) > 1 and (len(before) > 1 or None in before):
+            following = defaultdict(list)
+            for n, start in places:
+                following[encoded[n][start + length : start + length + 1]].append((n, start))
+            if len(following) > 1 or b"" in following:
+                found.append(sorted((n, start, length) for n, start in places))
+            groups += [(length + 1, own) for byte, own in following.items() if byte]
+    return sorted(found)
+
+
 def without_repeated_words(texts, window_words):
     """For each id: the number of words, how many are removed, and the other words."""
     seen, result = set(), {}

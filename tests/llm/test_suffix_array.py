@@ -8,7 +8,7 @@ import pytest
 
 from cataloom.llm import queries
 from cataloom.llm.suffix_array import remove_repeats, repeat_groups
-from tests.llm.brute_force import as_rows, sha256, without_repeated_bytes
+from tests.llm.brute_force import as_rows, maximal_repeats, sha256, without_repeated_bytes
 from tests.llm.samples import ODD_TEXTS, corpus, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -27,6 +27,13 @@ def assert_matches_brute_force(spark, texts, min_length, **options):
     assert_rows(remove_repeats(docs, min_length, **options), as_rows(expected))
 
 
+def groups_of(spark, texts, *arguments):
+    groups = defaultdict(list)
+    for row in repeat_groups(with_clashing_columns(corpus(spark, texts)), *arguments).collect():
+        groups[row.repeat_id].append((row.doc_id, row.start, row.length))
+    return sorted(map(sorted, groups.values()))
+
+
 def test_the_query_matches_brute_force(spark, sample_corpus, sample_texts):
     expected = [
         (doc_id, size, size - len(kept), len(runs), sha256(kept))
@@ -71,13 +78,23 @@ def test_crowded_anchors_are_split_without_loss(spark, large_plans):
     assert_matches_brute_force(spark, [*texts, *patchwork(7, 5, 100)], 100, max_anchor_segments=2)
 
 
-def test_a_group_lists_all_occurrences_of_its_string(spark):
-    texts = [text.encode() for text in [*patchwork(3, 12, 100), "ab" * 80]]
-    groups = defaultdict(list)
-    for row in repeat_groups(corpus(spark, map(bytes.decode, texts)), 100).collect():
-        groups[row.repeat_id].append((row.doc_id, row.start, row.length))
-    assert max(map(len, groups.values())) > 5
-    for places in groups.values():
+def test_a_passage_of_any_length_is_one_group(spark):
+    passage, long_text = prose(1, 1000)[:5000], prose(2, 12_000)
+    texts = [f"a{passage}b", f"cc{passage}d", *[(2, long_text)] * 2, *ODD_TEXTS]
+    assert groups_of(spark, texts) == [[(0, 1, 5000), (1, 2, 5000)], [(2, 0, len(long_text))]]
+
+
+def test_crowded_groups_are_split_without_loss(spark):
+    texts = [f"{n % 3}shared start {prose(n, 12, vocabulary=2)}" for n in range(25)]
+    assert groups_of(spark, texts, 12, 8) == maximal_repeats(dict(enumerate(texts)), 12)
+
+
+def test_the_groups_are_the_maximal_repeats_with_all_their_occurrences(spark):
+    given = [*patchwork(3, 12, 100), "ab" * 80, *patchwork(4, 3, 1000)]
+    groups, texts = groups_of(spark, given, 100), [text.encode() for text in given]
+    assert groups == maximal_repeats(dict(enumerate(given)), 100)
+    assert max(map(len, groups)) > 5
+    for places in groups:
         doc_id, start, length = places[0]
         string = re.compile(b"(?=%s)" % re.escape(texts[doc_id][start : start + length]))
         found = [(n, at.start(), length) for n, t in enumerate(texts) for at in string.finditer(t)]
@@ -91,3 +108,4 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
         [(1, b""), (1, b""), (1, b"efgh"), (None, b"x"), (None, b"ijkl")],
     )
     assert_rows(remove_repeats(corpus(spark, [])), [])
+    assert groups_of(spark, []) == []
