@@ -50,7 +50,8 @@ def test_hits_are_exact_whether_or_not_the_hashes_fit_a_broadcast(
         f"{prose(2, 20_000)} {passage} {passage}",
         *[f"{n} {passage}" for n in range(20)],
     ]
-    found = benchmark_overlap(corpus(spark, texts), benchmark(spark, items), 10, broadcast_hashes)
+    docs = with_clashing_columns(corpus(spark, texts))
+    found = benchmark_overlap(docs, benchmark(spark, items), 10, broadcast_hashes)
     assert_rows(found, as_rows(benchmark_hits(dict(enumerate(texts)), items)))
 
 
@@ -74,3 +75,11 @@ def test_either_table_may_be_empty(spark):
     some = corpus(spark, [(1, "a b"), (1, "a b")])
     assert_rows(benchmark_overlap(some, benchmark(spark, [])), [(1, 2, (), ())])
     assert_rows(benchmark_overlap(corpus(spark, []), benchmark(spark, ["a"])), [])
+    assert_rows(remove_contaminated_spans(corpus(spark, []), benchmark(spark, ["a"])), [])
+
+
+def test_a_span_is_cut_from_the_far_end_of_a_very_long_text(spark):
+    long_text, passage = prose(1, 100_000), prose(2, 12)
+    docs = corpus(spark, [f"{long_text} {passage} end"])
+    cleaned = remove_contaminated_spans(docs, benchmark(spark, [passage]))
+    assert_rows(cleaned, [(0, f"{long_text} end")])

@@ -1,12 +1,14 @@
 """Each stage of the pipeline removes what it should from its own input, and nothing else."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from cataloom.llm import queries
 from cataloom.plans.staging import stage
 from tests.llm import brute_force
-from tests.llm.samples import ODD_TEXTS, by_id, corpus, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
 
@@ -37,13 +39,36 @@ def test_the_stages_make_their_decisions_in_turn(spark, sample_corpus, sample_ta
 
 
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
-def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, sample_corpus, name):
+def test_a_stage_judges_odd_rows_and_takes_no_rows(spark, sample_corpus, sample_table, name):
     apply = dict(corpus_pipeline.STAGES)[name]
-    rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, None), (None, "long " * 100_000)]
+    long_text, item = prose(1, 100_000), sample_table("benchmark")[0]["text"]
+    rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, None), (None, long_text)]
+    rows += [(None, item), *[(20, row["text"]) for row in sample_table("documents")[:4]] * 2]
     docs = with_clashing_columns(corpus(spark, rows)).selectExpr(
         "*", "string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars"
     )
     result = apply(spark, docs, sample_corpus)
     assert result.columns[: len(docs.columns)] == docs.columns
-    assert {row[: len(docs.columns)] for row in result.collect()} <= set(docs.collect())
+    kept = result.collect()
+    assert {row[: len(docs.columns)] for row in kept} <= set(docs.collect())
     assert_rows(apply(spark, docs.limit(0), sample_corpus), [])
+
+    found, rows = Counter(row[:2] for row in kept), sorted(rows, key=lambda row: row[0] is None)
+    if name == "source_mixing":
+        copies = Counter((row.doc_id, row.text, row.copy) for row in kept)
+        assert copies and all(n == rows.count(copy[:2]) for copy, n in copies.items())
+        return
+    texts = dict(enumerate(text for _, text in rows))
+    if name == "quality_classifier":
+        scored = queries.quality_model(spark, sample_corpus).score(docs).collect()
+        expected = [row[:2] for row in scored if row.score >= 0.3]
+    elif name == "exact_dedup":
+        expected = {brute_force.normalised(row[1]): row for row in reversed(rows)}.values()
+    elif name == "simhash_near_dedup":
+        firsts = brute_force.components({n: brute_force.simhash(t) for n, t in texts.items()})
+        expected = [row for n, row in enumerate(rows) if row[0] == rows[firsts[n]][0]]
+    else:
+        items = [(row["item_id"], row["text"]) for row in sample_table("benchmark")]
+        hits = brute_force.benchmark_hits(texts, items)
+        expected = [row for n, row in enumerate(rows) if not hits[n][1]]
+    assert found == Counter(expected) and 0 < len(kept) < len(rows)
