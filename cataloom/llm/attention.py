@@ -1,10 +1,9 @@
-"""A one-layer causal self-attention model, small enough to read a whole corpus on CPUs.
+"""A one-layer causal self-attention model with a two-level softmax, in NumPy.
 
-Each position attends to itself and those before it, by their content and by a learned bias for each
-distance. What it gathers picks a mixture of latent states, and each state has its own distribution
-over symbols. That is an exact distribution over the next symbol, at the price of a softmax over a
-few states and not over the vocabulary. So few cannot learn to spell, so one more state goes on from
-the previous symbol as the training words do. Attention gives it its weight, like any other state.
+Every symbol has its own input and output vector. A position attends to itself and those before it,
+by their content and by a learned bias for each distance. What it gathers scales and shifts its own
+vector. The result predicts the class of the next symbol, and then the symbol within that class,
+which is an exact distribution over the vocabulary at the price of two small ones.
 
 A window is ``CONTEXT + 1`` symbols, of which the last ``STRIDE`` are predicted. The windows of a
 text overlap so that each symbol is predicted once, after more than ``CONTEXT - STRIDE`` others.
@@ -16,33 +15,29 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.introspect import opt_func_info
 from numpy.lib.stride_tricks import sliding_window_view
 
 from cataloom.llm.arrays import ranges
 
 CONTEXT = 16
 STRIDE = 12
-WIDTH = 8
-STATES = 9
-
-Weights = dict[str, np.ndarray]
+WIDTH = 32
+CLASSES = 48
+WINDOWS_PER_BATCH = 1024
 
 # How far each predicting position lies after each position of its window; negative for the future.
 _DISTANCES = np.arange(CONTEXT - STRIDE, CONTEXT)[:, None] - np.arange(CONTEXT)
 _VISIBLE = _DISTANCES >= 0
-_WINDOWS_PER_BATCH = 384
 
-# Attention scores up to this size are exponentiated as they are; a decay keeps most of them so.
-_SAFE_SCORE = 40
-_QUERY_DECAY = 0.3
-# After about so many steps, the learning rate falls with the square root of their number.
-_FULL_RATE_STEPS = 200
+# Symbols count as at least this frequent when they are dealt into classes, so that none is vast.
+_LEAST_FREQUENCY = 4e-8
+# No softmax gives less than this power of e, since subnormal numbers are very slow.
+_LEAST_EXPONENT = -50
 
-_VECTOR_EXP = any(
-    not loop["current"].startswith("baseline")
-    for loop in opt_func_info("^exp$", "float32").get("exp", {}).values()
-)
+# How much of a row's squared gradients is remembered at its next step.
+_MEMORY = 0.99
+# The matrices that all positions share take smaller steps than the vectors of symbols.
+_SHARED_RATE = 0.1
 
 
 class Windows(NamedTuple):
@@ -53,34 +48,34 @@ class Windows(NamedTuple):
     texts: np.ndarray
 
 
-class Emissions(NamedTuple):
-    """A symbol's probability in each state, ``learned[symbol]``, and in the spelling state."""
-
-    learned: np.ndarray
-    successors: np.ndarray
+class Weights(NamedTuple):
+    """The parts of a network's table. The last column of ``outputs`` and ``classes`` is a bias."""
 
-    def of(self, symbols: np.ndarray) -> np.ndarray:
-        """A row per state, the spelling state last, with a column per predicted symbol."""
-        previous, predicted = symbols[:, -STRIDE - 1 : -1].ravel(), symbols[:, -STRIDE:].ravel()
-        chances = np.empty((STATES + 1, len(predicted)), self.learned.dtype)
-        chances[:-1] = self.learned.take(predicted, axis=0).T
-        chances[-1] = self.successors.take(previous * len(self.successors) + predicted)
-        return chances
+    inputs: np.ndarray
+    outputs: np.ndarray
+    classes: np.ndarray
+    distance: np.ndarray
+    query: np.ndarray
+    scale: np.ndarray
+    shift: np.ndarray
 
 
 class _Activations(NamedTuple):
     inputs: np.ndarray
-    keys: np.ndarray
     latest: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     gathered: np.ndarray
-    states: np.ndarray
-    joint: np.ndarray
+    scales: np.ndarray
+    hidden: np.ndarray
 
 
 def windows(
-    symbols: np.ndarray, bounds: np.ndarray, padding: int, random: np.random.Generator | None = None
+    symbols: np.ndarray,
+    bounds: np.ndarray,
+    padding: int,
+    random: np.random.Generator | None = None,
+    batch_size: int = WINDOWS_PER_BATCH,
 ) -> Iterator[Windows]:
     """Cover the texts ``symbols[bounds[i]:bounds[i + 1]]``, in order or shuffled by ``random``.
 
@@ -96,162 +91,200 @@ def windows(
     left = lengths[texts] - done
 
     order = random.permutation(len(texts)) if random else np.arange(len(texts))
-    for start in range(0, len(order), _WINDOWS_PER_BATCH):
-        batch = order[start : start + _WINDOWS_PER_BATCH]
+    for start in range(0, len(order), batch_size):
+        batch = order[start : start + batch_size]
         real = np.arange(STRIDE) < left[batch, None]
-        yield Windows(every_window[starts[batch]].astype(np.intp), real, texts[batch])
-
-
-def initial_weights(symbol_counts: np.ndarray, seed: int) -> Weights:
-    """Random weights whose predictions are close to the frequencies of the symbols."""
-    random = np.random.default_rng(seed)
-    symbols = len(symbol_counts)
-    weights = {
-        "embedding": random.normal(0, 0.3, (symbols, WIDTH)),
-        "distance": -0.5 * np.abs(np.arange(CONTEXT) - 1),
-        "query": random.normal(0, 0.1, (WIDTH, WIDTH)),
-        "value": random.normal(0, 1, (STATES + 1, WIDTH)),
-        "residual": random.normal(0, 0.3, (STATES + 1, WIDTH)),
-        "emission": random.normal(np.log(symbol_counts), 0.5, (STATES, symbols)),
-    }
-    return {name: values.astype(np.float32) for name, values in weights.items()}
-
-
-def emissions(weights: Weights, successors: np.ndarray) -> Emissions:
-    """What the states emit. Row ``i`` of ``successors`` is the distribution after symbol ``i``."""
-    return Emissions(_transposed(_softmax(weights["emission"], axis=1)), successors)
-
-
-def probabilities(weights: Weights, emitted: Emissions, symbols: np.ndarray) -> np.ndarray:
-    """The probability of each window's last ``STRIDE`` symbols, given :func:`emissions`."""
-    return _forward(weights, emitted, symbols).joint.sum(axis=0).reshape(-1, STRIDE)
-
-
-def gradients(weights: Weights, successors: np.ndarray, batch: Windows) -> Weights:
-    """The gradient of the mean negative log probability of a batch's real predictions."""
-    emitted = emissions(weights, successors)
-    seen = _forward(weights, emitted, batch.symbols)
-    share = batch.real.ravel() / np.float32(batch.real.sum())
-    posterior = np.multiply(seen.joint, share / seen.joint.sum(axis=0), out=seen.joint)
-    by_logit = np.multiply(seen.states, share, out=seen.states)
-    by_logit -= posterior
-
-    by_gathered = (by_logit.T @ weights["value"]).reshape(-1, STRIDE, WIDTH)
-    by_score = by_gathered @ seen.keys
-    by_score -= _row_sums(by_gathered * seen.gathered, CONTEXT)
-    by_score *= seen.attention
-    by_query = (by_score @ seen.inputs).reshape(-1, WIDTH)
-    by_input = seen.attention.mT @ by_gathered
-    by_input += by_score.mT @ seen.queries
-    by_latest = by_logit.T @ weights["residual"]
-    by_latest += by_query @ _transposed(weights["query"])
-    by_input[:, -STRIDE:] += by_latest.reshape(-1, STRIDE, WIDTH)
-
-    credit = _totals(batch.symbols[:, -STRIDE:], posterior[:-1], len(successors))
-    by_symbol = _totals(batch.symbols[:, :-1], by_input.reshape(-1, WIDTH).T, len(successors))
-    return {
-        "embedding": _transposed(by_symbol),
-        "distance": np.bincount(_DISTANCES[_VISIBLE], by_score.sum(axis=0)[_VISIBLE]),
-        "query": seen.latest.T @ by_query,
-        "value": by_logit @ seen.gathered.reshape(-1, WIDTH),
-        "residual": by_logit @ seen.latest,
-        "emission": _transposed(emitted.learned) * credit.sum(axis=1, keepdims=True) - credit,
-    }
-
-
-class Adam:
-    """Updates its own copy of some weights by the Adam rule, at a falling rate."""
-
-    def __init__(self, weights: Weights, learning_rate: float):
-        self.weights = {name: values.copy() for name, values in weights.items()}
-        self._moments = {name: np.zeros((2, *w.shape), w.dtype) for name, w in weights.items()}
-        self._learning_rate = learning_rate
-        self._steps = 0
-
-    def learn(self, successors: np.ndarray, batch: Windows) -> None:
-        """Take one step down the gradient of a batch."""
-        self._steps += 1
-        rate = self._learning_rate / (1 + self._steps / _FULL_RATE_STEPS) ** 0.5
-        self.weights["query"] *= 1 - _QUERY_DECAY * rate
-        rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        for name, gradient in gradients(self.weights, successors, batch).items():
-            mean, squares = self._moments[name]
-            # The moments of unseen symbols would else decay to subnormal numbers, which are slow.
-            gradient += 1e-15
-            mean += 0.1 * (gradient - mean)
-            squares += 0.01 * (np.square(gradient) - squares)
-            self.weights[name] -= rate * mean / (np.sqrt(squares) + 1e-7)
-
-
-def _forward(weights: Weights, emitted: Emissions, symbols: np.ndarray) -> _Activations:
-    # With one head, the key projection folds into "query" and the output projection into "value".
-    inputs = weights["embedding"].take(symbols[:, :-1], axis=0)
-    keys, latest = _transposed(inputs), inputs[:, -STRIDE:].reshape(-1, WIDTH)
-    queries = (latest @ weights["query"]).reshape(-1, STRIDE, WIDTH)
-    attention = _masked_softmax(queries @ keys + weights["distance"][_DISTANCES])
-    gathered = attention @ inputs
-    logits = latest @ _transposed(weights["residual"])
-    logits += gathered.reshape(-1, WIDTH) @ _transposed(weights["value"])
-    states = _softmax(_transposed(logits), axis=0)
-    joint = emitted.of(symbols)
-    joint *= states
-    return _Activations(inputs, keys, latest, queries, attention, gathered, states, joint)
-
-
-def _masked_softmax(scores: np.ndarray) -> np.ndarray:
-    """Each position's attention over those that it can see.
-
-    Large scores are shifted. Clipping would hide their differences from the loss but not from the
-    gradient, which would then drive them apart without end.
-    """
-    if scores.min() < -_SAFE_SCORE or scores.max() > _SAFE_SCORE:
-        top = np.where(_VISIBLE, scores, -np.inf).max(axis=2, keepdims=True)
-        scores -= np.where(np.abs(top) > _SAFE_SCORE, top, 0)
-        np.clip(scores, -1.5 * _SAFE_SCORE, _SAFE_SCORE, out=scores)
-    masses = _exponentiate(scores)
-    masses *= _VISIBLE.astype(masses.dtype)
-    masses /= _row_sums(masses, CONTEXT)
-    return masses
-
-
-def _softmax(logits: np.ndarray, axis: int) -> np.ndarray:
-    """Probabilities along an axis, none so small that the product of two could underflow."""
-    shifted = logits - logits.max(axis=axis, keepdims=True)
-    masses = _exponentiate(np.maximum(shifted, -30, out=shifted))
-    masses *= 1 / masses.sum(axis=axis, keepdims=True)
-    return masses
+        yield Windows(every_window[starts[batch]], real, texts[batch])
 
 
-def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    """``exp`` in place.
+class Network:
+    """A model over symbols that are numbered from the most frequent on.
 
-    Where NumPy has no vector code for it, ``(1 + x / 1024) ** 1024`` is several times as fast. The
-    results are normalised afterwards, so the small difference costs no probability mass.
+    All weights are rows of one ``table``, so that training can update and average just the rows
+    that it touches. Class ``c`` holds the symbols from ``class_bounds[c]`` up to the next bound.
     """
-    if _VECTOR_EXP:
-        return np.exp(scores, out=scores)
-    scores *= 1 / 1024
-    scores += 1
-    for _ in range(10):
-        np.square(scores, out=scores)
-    return scores
-
 
-def _transposed(matrices: np.ndarray) -> np.ndarray:
-    """A transposed copy; small matrices multiply several times as fast as through a view."""
-    return np.ascontiguousarray(matrices.mT)
-
-
-def _row_sums(values: np.ndarray, repeats: int) -> np.ndarray:
-    """Repeated sums along a short last axis, by a matrix product, which beats a reduction."""
-    *others, last = values.shape
-    ones = np.ones((last, repeats), values.dtype)
-    return (values.reshape(-1, last) @ ones).reshape(*others, repeats)
+    def __init__(self, table: np.ndarray, class_bounds: np.ndarray):
+        self.table = table
+        self.class_bounds = class_bounds
+        self._class_of = np.repeat(np.arange(CLASSES, dtype=np.uint8), np.diff(class_bounds))
+
+    @classmethod
+    def initial(cls, counts: np.ndarray, seed: int) -> Network:
+        """A random network whose predictions are close to the given positive, falling counts.
+
+        Classes get equal sums of the square roots of the frequencies, which makes the expected size
+        of the second softmax least.
+        """
+        shares = counts / counts.sum()
+        roots = np.sqrt(np.maximum(shares, _LEAST_FREQUENCY))
+        class_of = np.unique_inverse((np.cumsum(roots) - roots) * CLASSES // roots.sum())[1]
+        rows = 2 * len(counts) + CLASSES + 1 + 3 * WIDTH
+        table = np.random.default_rng(seed).standard_normal((rows, WIDTH), np.float32) / 10
+        network = cls(table, np.searchsorted(class_of, np.arange(CLASSES + 1)))
+
+        weights, class_shares = network.weights, np.bincount(class_of, shares)
+        weights.outputs[:, -1] = np.log(shares / class_shares[class_of])
+        weights.classes[:, -1] = np.log(class_shares)
+        weights.distance[:] = -0.5 * np.abs(np.arange(CONTEXT) - 1)
+        return network
+
+    @property
+    def symbol_type(self) -> np.dtype:
+        """The narrowest integer type that holds every symbol."""
+        return np.min_scalar_type(self.class_bounds[-1])
+
+    @property
+    def weights(self) -> Weights:
+        """Views of the table."""
+        size, shared = self.class_bounds[-1], self.table[-3 * WIDTH :].reshape(3, WIDTH, WIDTH)
+        classes = self.table[2 * size :][: self._class_of[-1] + 1]
+        distance = self.table[-3 * WIDTH - 1, :CONTEXT]
+        return Weights(self.table[:size], self.table[size : 2 * size], classes, distance, *shared)
+
+    def log_probabilities(self, batch: Windows) -> np.ndarray:
+        """The natural log probability of each of a batch's real predictions."""
+        weights, (order, targets) = self.weights, self._by_class(batch)
+        hidden = _forward(weights, batch.symbols).hidden.take(order, axis=0)
+        chances = _chances(weights.classes, hidden, self._class_of.take(targets))
+        for members, own in self._classes(targets):
+            within = targets[own] - members.start
+            chances[own] += _chances(weights.outputs[members], hidden[own], within)
+        found = np.zeros(batch.real.shape, chances.dtype)
+        found.put(order, chances)
+        return found
+
+    def gradient(self, batch: Windows) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows that a batch touches, and its summed loss's gradient in each."""
+        weights, (order, targets) = self.weights, self._by_class(batch)
+        seen, size = _forward(weights, batch.symbols), self.class_bounds[-1]
+        hidden, rows, parts = seen.hidden.take(order, axis=0), [], []
+
+        errors = _errors(weights.classes, hidden, self._class_of.take(targets))
+        by_classes, by_sorted = errors @ hidden, errors.T @ weights.classes
+        for members, own in self._classes(targets):
+            errors = _errors(weights.outputs[members], hidden[own], targets[own] - members.start)
+            by_sorted[own] += errors.T @ weights.outputs[members]
+            rows.append(np.arange(size + members.start, size + members.stop))
+            parts.append(errors @ hidden[own])
+        by_hidden = np.zeros_like(seen.hidden)
+        by_hidden[order] = by_sorted
+        by_hidden[:, -1] = 0
+
+        by_inputs, by_shared = _backward(weights, seen, by_hidden)
+        symbols, by_symbols = _totals(batch.symbols[:, :-1].ravel(), by_inputs)
+        rows += [symbols, 2 * size + np.arange(len(by_classes))]
+        rows.append(np.arange(len(self.table) - len(by_shared), len(self.table)))
+        return np.concatenate(rows), np.concatenate([*parts, by_symbols, by_classes, by_shared])
+
+    def _by_class(self, batch: Windows) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the real predictions in the order of their classes, and their symbols."""
+        places = np.flatnonzero(batch.real)
+        targets = batch.symbols[:, -STRIDE:].take(places)
+        order = np.argsort(self._class_of.take(targets), kind="stable")
+        return places[order], targets[order].astype(np.intp)
+
+    def _classes(self, targets: np.ndarray) -> Iterator[tuple[slice, slice]]:
+        """For each class among sorted targets: its symbols, and the places of those targets."""
+        bounds, start = self.class_bounds.tolist(), 0
+        for number, count in enumerate(np.bincount(self._class_of.take(targets)).tolist()):
+            if count:
+                yield slice(*bounds[number : number + 2]), slice(start, start := start + count)
+
+
+class Optimiser:
+    """Steps against the gradient, each row by the size of its own recent gradients."""
+
+    def __init__(self, network: Network, squares: np.ndarray):
+        self.network = network
+        self.squares = squares
+
+    def learn(self, batch: Windows, rate: float) -> None:
+        """Take one step, in place."""
+        rows, gradient = self.network.gradient(batch)
+        squares = _MEMORY * self.squares[rows] + np.einsum("ij,ij->i", gradient, gradient)
+        self.squares[rows] = squares
+        # Adding one keeps a row that no prediction concerns from taking a full step.
+        gradient *= (np.float32(rate) / np.sqrt(squares + 1))[:, None]
+        gradient[-3 * WIDTH :] *= _SHARED_RATE
+        self.network.table[rows] -= gradient
+
+
+def _forward(weights: Weights, symbols: np.ndarray) -> _Activations:
+    # With one head, the key projection folds into the query's, and the value's into those after it.
+    inputs = weights.inputs.take(symbols[:, :-1], axis=0)
+    latest = inputs[:, -STRIDE:].reshape(-1, WIDTH)
+    queries = (latest @ weights.query).reshape(-1, STRIDE, WIDTH)
+    scores = _products(inputs, queries)
+    scores += np.where(_VISIBLE, weights.distance[_DISTANCES], -np.inf).T[:, None]
+    attention = _masses(scores.reshape(CONTEXT, -1)).reshape(scores.shape)
+    attention *= _VISIBLE.T[:, None].astype(scores.dtype)
+    attention *= 1 / attention.sum(axis=0)
+    gathered = (attention.transpose(1, 2, 0) @ inputs).reshape(-1, WIDTH)
+    scales = gathered @ weights.scale
+    scales += 1
+    hidden = gathered @ weights.shift
+    hidden += latest * scales
+    hidden[:, -1] = 1
+    return _Activations(inputs, latest, queries, attention, gathered, scales, hidden)
+
+
+def _backward(
+    weights: Weights, seen: _Activations, by_hidden: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient of each input position, and of the table's rows from ``distance`` on."""
+    by_scales = by_hidden * seen.latest
+    by_gathered = by_hidden @ weights.shift.T
+    by_gathered += by_scales @ weights.scale.T
+    by_gathered = by_gathered.reshape(-1, STRIDE, WIDTH)
+    by_scores = _products(seen.inputs, by_gathered)
+    by_scores -= (by_scores * seen.attention).sum(axis=0)
+    by_scores *= seen.attention
+
+    by_queries = (by_scores.transpose(1, 2, 0) @ seen.inputs).reshape(-1, WIDTH)
+    by_inputs = seen.attention.transpose(1, 0, 2) @ by_gathered
+    by_inputs += by_scores.transpose(1, 0, 2) @ seen.queries
+    by_latest = by_queries @ weights.query.T
+    by_latest += by_hidden * seen.scales
+    by_inputs[:, -STRIDE:] += by_latest.reshape(-1, STRIDE, WIDTH)
+
+    by_distance = np.bincount(_DISTANCES[_VISIBLE], by_scores.sum(axis=1).T[_VISIBLE], WIDTH)
+    matrices = seen.latest.T @ by_queries, seen.gathered.T @ by_scales, seen.gathered.T @ by_hidden
+    return by_inputs.reshape(-1, WIDTH), np.vstack([by_distance, *matrices], dtype=by_hidden.dtype)
+
+
+def _products(inputs: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Dot products by input position, window and vector. Sums over a first axis are the fastest."""
+    products = np.empty((CONTEXT, len(inputs), STRIDE), inputs.dtype)
+    np.matmul(inputs, vectors.mT, out=products.transpose(1, 0, 2))
+    return products
+
+
+def _masses(logits: np.ndarray) -> np.ndarray:
+    """The softmax of each column before it is normalised, in place."""
+    logits -= logits.max(axis=0)
+    if logits.min() < _LEAST_EXPONENT:
+        logits.clip(_LEAST_EXPONENT, 0, out=logits)
+    return np.exp(logits, out=logits)
+
+
+def _chances(vectors: np.ndarray, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each hidden state, the log probability that it gives to one of the vectors."""
+    masses = _masses(vectors @ hidden.T)
+    return np.log(masses[chosen, np.arange(len(chosen))] / masses.sum(axis=0))
+
+
+def _errors(vectors: np.ndarray, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The gradient of the negative of :func:`_chances` by the logits, a column for each state."""
+    masses = _masses(vectors @ hidden.T)
+    masses /= masses.sum(axis=0)
+    masses[chosen, np.arange(len(chosen))] -= 1
+    return masses
 
 
-def _totals(symbols: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """Add up the columns of ``rows`` by their symbol."""
-    flat, totals = symbols.ravel(), np.zeros((len(rows), size), rows.dtype)
-    for total, row in zip(totals, rows):
-        np.add.at(total, flat, row)
-    return totals
+def _totals(symbols: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct symbols, and the sum of the rows of each."""
+    order = np.argsort(symbols, kind="stable")
+    ordered = symbols[order].astype(np.intp)
+    firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[firsts], np.add.reduceat(rows.take(order, axis=0), firsts)

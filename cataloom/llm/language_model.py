@@ -1,8 +1,7 @@
 """Scores documents with a causal self-attention model that is trained on the corpus itself.
 
-Training reads every subword of every training document once. The documents are dealt into a few
-phases; in each, all tasks improve the current weights on their own rows, and Spark averages what
-they reach. Word counts of the same documents give a unigram score to compare the model's with.
+Training reads every subword of every training document once; see :mod:`cataloom.llm.training`. Word
+counts of the same documents give a unigram score to compare the model's with.
 
 The table of word counts stays distributed. Only its most frequent words are broadcast, along with
 their subword ids, and the others are looked up by a join.
@@ -14,7 +13,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cataloom.llm import attention
-from cataloom.llm.arrays import Words, as_bytes, bounds_of, lists_of, small_batches
-from cataloom.llm.corpus import text_or_empty
+from cataloom.llm import attention, training
+from cataloom.llm.arrays import Words, as_bytes, binaries_of, lists_of, small_batches
+from cataloom.llm.corpus import row_key, text_or_empty
 from cataloom.llm.subwords import ended_words, load_vocabulary, spell
 from cataloom.plans.skew import skew_join
 from cataloom.plans.staging import short_lived_shuffles, stage
@@ -35,15 +33,6 @@ from cataloom.plans.staging import short_lived_shuffles, stage
 MAX_BROADCAST_WORDS = 1 << 19
 _MAX_BROADCAST_WORD_BYTES = 48
 
-# The most frequent subwords are a symbol of the model each. The others share the last symbol, and
-# divide its probability in proportion to their counts.
-_SYMBOLS = 2048
-
-# Each phase's share of the documents, in 64ths. The first ones are short, because weights that have
-# not yet settled on the same features average badly.
-_PHASES = (1, 5, 58)
-_LEARNING_RATE = 0.06
-
 _PARTIAL_SCORES = """doc_id long, n_tokens long, n_known long, log_counts double, score double,
     other_words array<string>"""
 
@@ -55,10 +44,9 @@ class _Speller:
     vocabulary: Broadcast
     frequent_words: Broadcast
     symbol_of: Broadcast
-    successors: Broadcast
 
     def read(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The subword ids of texts, their bounds, and each distinct word's count if broadcast."""
+        """The symbols of texts, their bounds, and each distinct word's count if broadcast."""
         frequent, frequent_hashes = self.frequent_words.value
         # In the order of their hashes, the words walk through the table once from start to end.
         hashes = _hashes(words.distinct)
@@ -73,15 +61,13 @@ class _Speller:
         counts[order] = pc.if_else(found, nearest["count"], 0)
         places[order] = np.where(found, np.arange(len(order)), len(order) + np.cumsum(~found) - 1)
         spelled = spellings.take(places).take(words.codes)
-        return spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[words.bounds], counts
+        symbols = self.symbol_of.value.take(spelled.flatten().to_numpy())
+        return symbols, spelled.offsets.to_numpy()[words.bounds], counts
 
-    def windows(
-        self, ids: np.ndarray, bounds: np.ndarray, random: np.random.Generator | None = None
-    ) -> Iterator[attention.Windows]:
-        """The model's windows over subword ids, padded with the end of a text."""
-        symbol_of = self.symbol_of.value
-        padding = symbol_of[self.vocabulary.value.eot_token]
-        return attention.windows(symbol_of.take(ids), bounds, padding, random)
+    @property
+    def padding(self) -> int:
+        """The symbol for the end of a text, which also stands before its start."""
+        return int(self.symbol_of.value[self.vocabulary.value.eot_token])
 
 
 @dataclass(frozen=True)
@@ -91,8 +77,7 @@ class LanguageModel:
     word_counts: DataFrame
     train_tokens: int
     distinct_tokens: int
-    weights: attention.Weights
-    log_shares: np.ndarray
+    network: attention.Network
     speller: _Speller
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -102,7 +87,8 @@ class LanguageModel:
         those seen in training. ``score`` is the attention model's log10 probability of the text,
         and ``base_score`` that of a unigram model with one added to each count.
         """
-        score_batches = partial(_score, self.speller, self.weights, self.log_shares)
+        table = docs.sparkSession.sparkContext.broadcast(self.network.table)
+        score_batches = partial(_score, self.speller, table, self.network.class_bounds)
         scored = stage(
             docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
             .mapInArrow(score_batches, _PARTIAL_SCORES)
@@ -130,11 +116,12 @@ def train_language_model(
     vocabulary_path: str | None = None,
     max_broadcast_words: int = MAX_BROADCAST_WORDS,
     seed: int = 0,
+    first_shard_symbols: int = training.FIRST_SHARD_SYMBOLS,
 ) -> LanguageModel:
     """Learn from every row of ``docs``, repeated ones each time.
 
-    Counts are exact. The weights also depend on how the rows are split into tasks, as with any
-    parallel gradient descent. Without rows, all subwords are about equally likely.
+    The same rows give the same model, in any order and any partitions. Without rows, all subwords
+    are about equally likely.
     """
     broadcast = docs.sparkSession.sparkContext.broadcast
     vocabulary = broadcast(load_vocabulary(vocabulary_path))
@@ -143,21 +130,18 @@ def train_language_model(
         word_counts = stage(_word_counts(texts, vocabulary))
     tokens, distinct = word_counts.agg(F.sum("count"), F.count("*")).first()
 
-    subword_counts = 1 + _subword_counts(word_counts, vocabulary.value.n_vocab)
-    ranks = np.argsort(np.argsort(-subword_counts, kind="stable"))
-    symbol_of = np.minimum(ranks, _SYMBOLS - 1).astype(np.int16)
-    symbol_counts = np.bincount(symbol_of, subword_counts)
-    log_shares = np.log10(subword_counts / symbol_counts[symbol_of])
+    subword_counts = _subword_counts(word_counts, vocabulary.value.n_vocab)
+    by_frequency = np.argsort(-subword_counts, kind="stable")
+    network = attention.Network.initial(1 + subword_counts[by_frequency], seed)
+    symbol_of = np.argsort(by_frequency).astype(network.symbol_type)
+    frequent_words = _by_hash(_frequent_words(word_counts, max_broadcast_words))
+    speller = _Speller(vocabulary, broadcast(frequent_words), broadcast(symbol_of))
 
-    frequent_words = broadcast(_by_hash(_frequent_words(word_counts, max_broadcast_words)))
-    successors = broadcast(_successors(word_counts, symbol_of, symbol_counts))
-    speller = _Speller(vocabulary, frequent_words, broadcast(symbol_of), successors)
-    weights = attention.initial_weights(symbol_counts, seed)
-    lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(sum(_PHASES)))
-    for first, stop in pairwise(bounds_of(_PHASES).tolist()):
-        phase = texts.where(lot.between(first, stop - 1)).select("text")
-        weights = _train_phase(phase, speller, weights, seed)
-    return LanguageModel(word_counts, tokens or 0, distinct, weights, log_shares, speller)
+    drawn = texts.select(F.xxhash64(F.lit(seed), row_key()).alias("lot"), "text")
+    encoded = drawn.mapInArrow(partial(_encode, speller), "lot long, symbols binary")
+    rounds = training.schedule(int(subword_counts.sum()), first_shard_symbols)
+    training.train(network, encoded, rounds, speller.padding, seed)
+    return LanguageModel(word_counts, tokens or 0, distinct, network, speller)
 
 
 def _word_counts(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
@@ -187,31 +171,6 @@ def _subword_counts(word_counts: DataFrame, size: int) -> np.ndarray:
     return np.bincount(ids.to_numpy(), totals.to_numpy(), size)
 
 
-def _successors(
-    word_counts: DataFrame, symbol_of: np.ndarray, symbol_counts: np.ndarray
-) -> np.ndarray:
-    """For each symbol, the distribution of the next one within words, over all training words.
-
-    Each row gets one more count, shared out by frequency, so that nothing is impossible. At most
-    the square of ``_SYMBOLS`` counts are collected, however large the corpus.
-    """
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            symbols = symbol_of.take(batch["ids"].flatten().to_numpy()).astype(np.int32)
-            words = pc.list_parent_indices(batch["ids"]).to_numpy()
-            inner = np.flatnonzero(words[:-1] == words[1:])
-            pairs, which = np.unique_inverse(symbols[inner] * _SYMBOLS + symbols[inner + 1])
-            counts = np.bincount(which, batch["count"].to_numpy()[words[inner]])
-            yield pa.record_batch({"pair": pairs, "count": counts.astype(np.int64)})
-
-    found = word_counts.select("ids", "count").mapInArrow(count_pairs, "pair int, count long")
-    pairs, totals = found.groupBy("pair").sum("count").toArrow().columns
-    table = np.tile(np.float32(symbol_counts / symbol_counts.sum()), (_SYMBOLS, 1))
-    table.flat[pairs.to_numpy()] += totals.to_numpy()
-    return table / table.sum(axis=1, keepdims=True)
-
-
 def _frequent_words(word_counts: DataFrame, limit: int) -> pa.Table:
     """The short words above the lowest count that leaves at most ``limit`` of them."""
     short = word_counts.where(F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES)
@@ -232,51 +191,24 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, as_bytes(words)), np.uint64, len(words))
 
 
-def _train_phase(
-    texts: DataFrame, speller: _Speller, weights: attention.Weights, seed: int
-) -> attention.Weights:
-    """The mean of the weights that the tasks reach, each counting by the subwords it has read."""
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        adam, random, read = attention.Adam(weights, _LEARNING_RATE), np.random.default_rng(seed), 0
-        for batch in small_batches(batches):
-            ids, bounds, _ = speller.read(ended_words(batch["text"]))
-            read += len(ids)
-            for windows in speller.windows(ids, bounds, random):
-                adam.learn(speller.successors.value, windows)
-        if read:
-            flat = np.concatenate([values.ravel() for values in adam.weights.values()])
-            places, reads = np.arange(len(flat)), np.full(len(flat), read)
-            yield pa.record_batch({"place": places, "value": flat, "read": reads})
-
-    means = (
-        texts.mapInArrow(descend, "place long, value float, read long")
-        .groupBy("place")
-        .agg(F.expr("float(sum(double(value) * read) / sum(read)) AS value"))
-        .toArrow()
-    )
-    if not len(means):
-        return weights
-    flat = means.sort_by("place")["value"].to_numpy()
-    parts = np.split(flat, bounds_of([values.size for values in weights.values()])[1:-1])
-    return {name: part.reshape(old.shape) for (name, old), part in zip(weights.items(), parts)}
+def _encode(speller: _Speller, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        symbols, bounds, _ = speller.read(ended_words(batch["text"]))
+        yield batch.select(["lot"]).append_column("symbols", binaries_of(symbols, np.diff(bounds)))
 
 
 def _score(
-    speller: _Speller,
-    weights: attention.Weights,
-    log_shares: np.ndarray,
-    batches: Iterator[pa.RecordBatch],
+    speller: _Speller, table: Broadcast, class_bounds: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Score texts, leaving the unigram terms of the words that are not broadcast to a join."""
-    emitted = attention.emissions(weights, speller.successors.value)
+    network = attention.Network(table.value, class_bounds)
     for batch in small_batches(batches):
         words = ended_words(batch["text"])
-        ids, bounds, counts = speller.read(words)
-        scores = np.add.reduceat(log_shares.take(ids), bounds[:-1])
-        for symbols, real, texts in speller.windows(ids, bounds):
-            chances = np.where(real, attention.probabilities(weights, emitted, symbols), 1)
-            np.add.at(scores, texts, np.log10(chances.prod(axis=1, dtype=np.float64)))
+        symbols, bounds, counts = speller.read(words)
+        scores = np.zeros(len(batch))
+        for windows in attention.windows(symbols, bounds, speller.padding):
+            chances = network.log_probabilities(windows).sum(axis=1, dtype=np.float64)
+            np.add.at(scores, windows.texts, chances / math.log(10))
 
         starts, other = words.bounds[:-1], (counts == 0)[words.codes]
         others = np.add.reduceat(other, starts, dtype=np.int64)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import base64
+import heapq
 import os
+from contextlib import suppress
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 
 from cataloom.llm.arrays import Words, as_bytes, lists_of, split_words
@@ -20,8 +23,8 @@ END = ""
 _DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How byte-level BPE vocabularies cut text before they merge bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Merging takes quadratic time in the length of a word, so longer ones are encoded in parts.
-_LONGEST_PART = 256
+# The tokenizer takes quadratic time in the length of a word, so longer ones are merged here.
+_LONGEST_PLAIN_WORD = 2048
 # No subword spans two words of visible characters, so that many can be encoded as one text.
 _VISIBLE_WORD = r"^[\p{L}\p{M}\p{N}\p{P}\p{S}]+$"
 
@@ -55,7 +58,7 @@ def ended_words(texts: pa.Array) -> Words:
 def spell(words: pa.Array, vocabulary: tiktoken.Encoding) -> pa.ListArray:
     """The subword ids of each word, as it is written after a space."""
     visible = pc.match_substring_regex(words, _VISIBLE_WORD).to_numpy(zero_copy_only=False)
-    plain = visible & (pc.binary_length(words).to_numpy() <= _LONGEST_PART)
+    plain = visible & (pc.binary_length(words).to_numpy() <= _LONGEST_PLAIN_WORD)
     together = _spell_together(words.filter(plain), vocabulary)
     apart = _spell_apart(words.filter(~plain), vocabulary)
     places = np.where(plain, np.cumsum(plain), len(together) + np.cumsum(~plain)) - 1
@@ -81,7 +84,32 @@ def _spell_apart(words: pa.Array, vocabulary: tiktoken.Encoding) -> pa.ListArray
 def _spell(word: str, vocabulary: tiktoken.Encoding) -> list[int]:
     if word == END:
         return [vocabulary.eot_token]
-    ids = vocabulary.encode_ordinary(" " + word[:_LONGEST_PART])
-    for start in range(_LONGEST_PART, len(word), _LONGEST_PART):
-        ids += vocabulary.encode_ordinary(word[start : start + _LONGEST_PART])
-    return ids
+    if len(word) <= _LONGEST_PLAIN_WORD:
+        return vocabulary.encode_ordinary(f" {word}")
+    pieces = regex.findall(_SPLIT_PATTERN, f" {word}")
+    return [subword for piece in pieces for subword in _merged(piece.encode(), vocabulary)]
+
+
+def _merged(piece: bytes, vocabulary: tiktoken.Encoding) -> list[int]:
+    """Byte-pair encoding with a heap: the lowest-ranked pair merges first, of equals the leftmost."""
+    # Each part is known by where it starts and by where it ends.
+    ends = {start: start + 1 for start in range(len(piece))}
+    starts = {end: start for start, end in ends.items()}
+    pairs = []
+
+    def offer(middle: int) -> None:
+        with suppress(KeyError):
+            start, end = starts[middle], ends[middle]
+            rank = vocabulary.encode_single_token(piece[start:end])
+            heapq.heappush(pairs, (rank, start, middle, end))
+
+    for middle in range(1, len(piece)):
+        offer(middle)
+    while pairs:
+        _, start, middle, end = heapq.heappop(pairs)
+        if (starts.get(middle), ends.get(middle)) == (start, end):
+            del starts[middle], ends[middle]
+            ends[start], starts[end] = end, start
+            offer(start)
+            offer(end)
+    return [vocabulary.encode_single_token(piece[start:end]) for start, end in ends.items()]

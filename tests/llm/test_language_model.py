@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -9,28 +10,48 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cataloom.llm import attention, queries
+from cataloom.llm import attention, queries, training
 from cataloom.llm.language_model import train_language_model
 from cataloom.llm.subwords import load_vocabulary, spell
 from tests.llm.brute_force import lowered, words_of
 from tests.llm.samples import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns
 from tests.support import assert_rows
 
-SYMBOLS = 9
-SUCCESSORS = np.random.default_rng(0).dirichlet(np.ones(SYMBOLS), SYMBOLS)
+SYMBOLS = 150
 
 
-@pytest.fixture(params=[True, False], ids=["exp", "squaring"])
-def weights(request, monkeypatch):
-    monkeypatch.setattr(attention, "_VECTOR_EXP", request.param)
-    initial = attention.initial_weights(np.arange(1, SYMBOLS + 1), seed=1)
-    return {name: 2 * values.astype(np.float64) for name, values in initial.items()}
+@pytest.fixture
+def network():
+    initial = attention.Network.initial(np.arange(SYMBOLS, 0, -1), seed=1)
+    return attention.Network(2 * initial.table.astype(np.float64), initial.class_bounds)
 
 
-def chances_of(weights, text):
+def chances_of(network, text):
     (batch,) = attention.windows(np.array(text), np.array([0, len(text)]), padding=0)
-    emitted = attention.emissions(weights, SUCCESSORS)
-    return attention.probabilities(weights, emitted, batch.symbols)[batch.real]
+    return np.exp(network.log_probabilities(batch)[batch.real])
+
+
+def plain_score(model, text):
+    """A text's log10 probability, one subword at a time and without any batch or mask."""
+    vocabulary, symbol_of = model.speller.vocabulary.value, model.speller.symbol_of.value
+    ids = [n for word in words_of(lowered(text)) for n in vocabulary.encode_ordinary(f" {word}")]
+    overlap = attention.CONTEXT - attention.STRIDE + 1
+    symbols = symbol_of[[vocabulary.eot_token] * overlap + ids + [vocabulary.eot_token]]
+    weights, bounds, score = model.network.weights, model.network.class_bounds, 0
+
+    def softmax(logits):
+        masses = np.exp(np.float64(logits))
+        return masses / masses.sum()
+
+    for place, symbol in enumerate(symbols[overlap:]):
+        seen = weights.inputs[symbols[place - place % attention.STRIDE : place + overlap]][::-1]
+        gathered = softmax(seen @ (seen[0] @ weights.query) + weights.distance[: len(seen)]) @ seen
+        hidden = seen[0] * (1 + gathered @ weights.scale) + gathered @ weights.shift
+        hidden[-1] = 1
+        kind = np.searchsorted(bounds, symbol, "right") - 1
+        within = softmax(weights.outputs[bounds[kind] : bounds[kind + 1]] @ hidden)
+        score += math.log10(softmax(weights.classes @ hidden)[kind] * within[symbol - bounds[kind]])
+    return score
 
 
 def assert_unigram_scores(found, texts, training):
@@ -57,40 +78,48 @@ def test_windows_predict_each_symbol_once_and_see_only_their_own_text():
 
 
 @pytest.mark.parametrize("place", [0, 5, attention.STRIDE - 1, attention.STRIDE, 29])
-def test_predictions_sum_to_one_and_ignore_what_follows(weights, place):
+def test_predictions_sum_to_one_and_ignore_what_follows(network, place):
     text = list(np.random.default_rng(2).integers(SYMBOLS, size=30))
-    variants = [chances_of(weights, [*text[:place], s, *text[place + 1 :]]) for s in range(SYMBOLS)]
+    variants = [chances_of(network, [*text[:place], s, *text[place + 1 :]]) for s in range(SYMBOLS)]
     assert sum(chances[place] for chances in variants) == pytest.approx(1)
     assert all(np.allclose(chances[:place], variants[0][:place]) for chances in variants)
 
 
 @pytest.mark.parametrize("shift", [-500, 60, 500])
-def test_attention_is_the_same_however_far_all_scores_drift(weights, shift):
+def test_attention_is_the_same_however_far_all_scores_drift(network, shift):
     text = np.random.default_rng(4).integers(SYMBOLS, size=41)
-    drifted = {**weights, "distance": weights["distance"] + shift}
-    assert chances_of(drifted, text) == pytest.approx(chances_of(weights, text), rel=0.01)
+    before = chances_of(network, text)
+    network.weights.distance[:] += shift
+    assert chances_of(network, text) == pytest.approx(before)
 
 
 @pytest.mark.parametrize("shift", [0, 100])
-def test_gradients_match_finite_differences(weights, shift):
-    weights["distance"] += shift
-    generator = np.random.default_rng(3)
+def test_gradients_match_finite_differences(network, shift):
+    network.weights.distance[:] += shift
+    generator, bounds = np.random.default_rng(3), network.class_bounds
     text = generator.integers(SYMBOLS, size=41)
     (batch,) = attention.windows(text, np.array([0, len(text)]), padding=0)
-    for name, gradient in attention.gradients(weights, SUCCESSORS, batch).items():
-        step = 1e-5 * np.sign(gradient) * generator.random(gradient.shape)
+    rows, gradient = network.gradient(batch)
+    assert len(set(rows)) == len(rows)
+    for name in attention.Weights._fields:
+        step = np.zeros_like(network.table)
+        part = getattr(attention.Network(step, bounds).weights, name)
+        part[:] = generator.normal(0, 1e-6, part.shape)
         higher, lower = (
-            -np.log(chances_of({**weights, name: weights[name] + moved}, text)).mean()
+            -np.log(chances_of(attention.Network(network.table + moved, bounds), text)).sum()
             for moved in (step, -step)
         )
-        assert (higher - lower) / 2 == pytest.approx((gradient * step).sum(), rel=0.02), name
+        assert (higher - lower) / 2 == pytest.approx((gradient * step[rows]).sum(), rel=1e-4), name
 
 
-def test_subword_ids_spell_the_word_however_long():
-    vocabulary = load_vocabulary()
-    words = ["the", "日本\U0001f600", "<|endoftext|>", "ab" * 50_000]
+def test_subword_ids_are_the_vocabularys_own_however_long_the_word():
+    vocabulary, chance = load_vocabulary(), random.Random(0)
+    words = ["the", "日本\U0001f600", "<|endoftext|>", "ab" * 50_000, "a" * 3001]
+    for parts in ("etaoinsh", ["the", "'s", "é", "42", "?!", "\xa0", "\x1c", "\U0001f600"]):
+        words.append("".join(chance.choices(parts, k=5000)))
     for word, ids in zip(words, spell(pa.array(words), vocabulary).to_pylist()):
         assert vocabulary.decode(ids) == f" {word}" and vocabulary.eot_token not in ids
+        assert ids == vocabulary.encode_ordinary(f" {word}")
 
 
 def test_a_word_is_spelled_alike_whatever_its_neighbors():
@@ -125,14 +154,50 @@ def test_attention_finds_a_cue_two_words_back_in_held_out_text(spark):
     assert found[0].score > found[1].score + 400
 
 
-def test_successors_are_counted_within_words_and_also_for_words_that_are_not_broadcast(spark):
-    model = train_language_model(corpus(spark, ["sky, sky, sky. fire", "SKY, sky red"]), None, 0)
-    vocabulary, successors = model.speller.vocabulary.value, model.speller.successors.value
-    ids = [vocabulary.encode_single_token(piece) for piece in (" sky", ",", ".", " red")]
-    sky, *following = model.speller.symbol_of.value[ids]
-    assert successors[sky, following] == pytest.approx([3 / 5, 1 / 5, 0], abs=1e-3)
-    assert successors.min() > 0
-    assert successors.sum(axis=1) == pytest.approx(1, rel=1e-5)
+def test_a_score_is_the_sum_over_single_predictions(spark, sample_texts):
+    texts = [*ODD_TEXTS, *list(sample_texts.values())[:8]]
+    model = train_language_model(corpus(spark, texts[2::2]))
+    found = by_id(model.score(corpus(spark, texts)))
+    for number, text in enumerate(texts):
+        assert found[number].score == pytest.approx(plain_score(model, text), rel=1e-4)
+
+
+def test_two_rare_subwords_predict_different_successors(spark):
+    vocabulary, chance = load_vocabulary(), random.Random(0)
+    pieces = vocabulary.decode_batch([[number] for number in range(30_000)])
+    words = [piece[1:] for piece in pieces if re.fullmatch(" [a-z]+", piece)]
+    common, (a, b, after_a, after_b) = words[:3000], words[-4:]
+    phrases = [*common, *common, f"{a} {after_a}", f"{b} {after_b}"]
+    texts = [" ".join(chance.sample(phrases, len(phrases))) for _ in range(20)]
+    model = train_language_model(corpus(spark, texts))
+    assert model.speller.symbol_of.value[vocabulary.encode(f" {a} {b}")].min() >= len(common)
+
+    trials = [f"{a} {after_a} {b} {after_b}", f"{a} {after_b} {b} {after_a}"]
+    found = by_id(model.score(corpus(spark, trials)))
+    assert found[0].score > found[1].score + 2
+
+
+def test_partitions_do_not_change_the_model(spark, sample_texts):
+    texts = list(sample_texts.values())[:100]
+    one, many = (
+        train_language_model(corpus(spark, texts, partitions), first_shard_symbols=15_000)
+        for partitions in (1, 32)
+    )
+    assert np.allclose(one.network.table, many.network.table, rtol=0, atol=1e-5)
+
+
+def test_the_model_beats_word_counts_on_held_out_documents(spark, sample_catalogs):
+    scores = queries.language_model_scores(spark, str(sample_catalogs / "sf0.1"))
+    score, base_score = scores.where("held_out").groupBy().sum("score", "base_score").first()
+    assert score > 0.97 * base_score
+
+
+@pytest.mark.parametrize("symbols", [1, 10**7, 4 * 10**13])
+def test_a_few_rounds_read_every_symbol_once_in_shards_that_fit_a_task(symbols):
+    rounds = training.schedule(symbols)
+    assert sum(step.shards * step.symbols for step in rounds) == pytest.approx(symbols)
+    assert len(rounds) < 60 and max(step.symbols for step in rounds) < 10**8
+    assert rounds[0].first_rate > rounds[-1].last_rate == 0
 
 
 @pytest.mark.parametrize("broadcast_words", [0, 20])
