@@ -24,7 +24,7 @@ _ROWS_PER_WORD = 4
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """``table`` has the ``word`` number and ``bits`` of those of its ``words`` that are not zero."""
+    """``table`` has the ``word`` number and ``bits`` of each of its ``words`` that is not zero."""
 
     table: DataFrame
     words: int

@@ -121,7 +121,7 @@ def repetition_rates(
 
 
 def _in_steps(counted: DataFrame, partitions: int) -> DataFrame:
-    """Spread a document with very many ``copies`` over all tasks, each from its own ``first`` on."""
+    """Spread a document with very many ``copies`` over tasks, each from its own ``first`` on."""
     is_heavy = F.col("copies") > COPIES_PER_STEP
     firsts = F.explode(F.expr(f"sequence(0, copies - 1, {COPIES_PER_STEP})"))
     steps = counted.where(is_heavy).withColumn("first", firsts)

@@ -5,10 +5,10 @@ the byte after. Those that begin with one string are the left-diverse intervals
 suffixes that begin with it.
 
 Suffixes run to the end of their documents, so they are read in rounds of growing pieces. Each round
-sorts a group's distinct pieces and scans their intervals. Occurrences that still agree at the end of
-a piece are a group of the next round, unless they also agree to the left. In a crowded group each
-piece ends just after it leaves a randomly chosen one, as in a multikey quicksort, which leaves few
-distinct pieces and splits the group for the next round.
+sorts a group's distinct pieces and scans their intervals. Occurrences that still agree at the end
+of a piece are a group of the next round, unless they also agree to the left. In a crowded group
+each piece ends just after it leaves a randomly chosen one, as in a multikey quicksort, which leaves
+few distinct pieces and splits the group for the next round.
 """
 
 from __future__ import annotations
@@ -47,7 +47,9 @@ class _Piece(NamedTuple):
     text: bytes
 
 
-def prefix_intervals(strings: Sequence[bytes], twice: Iterable[bool]) -> Iterator[tuple[int, slice]]:
+def prefix_intervals(
+    strings: Sequence[bytes], twice: Iterable[bool]
+) -> Iterator[tuple[int, slice]]:
     """Walk the interval tree of sorted strings bottom-up: each common length, and whose it is.
 
     A string that occurs ``twice`` or more is an interval by itself, of its whole length.
@@ -101,8 +103,8 @@ def maximal_repeats(
 ) -> DataFrame:
     """``repeat_id, key, start, length`` of the maximal repeats that begin at ``key, start``.
 
-    ``texts`` has one row of ``key, copies, text`` for each key. With any place, ``starts`` must have
-    every other where the same ``min_length`` bytes begin.
+    ``texts`` has one row of ``key, copies, text`` for each key. With any place, ``starts`` must
+    have every other where the same ``min_length`` bytes begin.
     """
     first_byte = "int(conv(hex(substring(piece, 1, 1)), 16, 10))"
     places = stage(
@@ -158,13 +160,14 @@ def _next_pieces(places: DataFrame, texts: DataFrame, size: int, max_pieces: int
 
     reached = F.col("start") + F.col("depth")
     whole = stage(_with_pieces(places, texts, reached, reached + size))
+    crowded = f"count(*) > {max_pieces} OR sum(length(piece)) > {_MAX_GROUP_BYTES}"
     pivots = stage(
         whole.select("group", "piece")
         .distinct()
         .groupBy("group")
         .agg(
             F.expr("min_by(piece, xxhash64(group, piece)) AS pivot"),
-            F.expr(f"count(*) > {max_pieces} OR sum(length(piece)) > {_MAX_GROUP_BYTES} AS crowded"),
+            F.expr(f"{crowded} AS crowded"),
         )
         .where("crowded")
     )

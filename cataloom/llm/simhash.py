@@ -6,9 +6,9 @@ bytes that each pair shares, and only pairs that reach ``8 - d`` have their bits
 
 One byte alone would put a 256th of the corpus in each list. So the index is sharded by the first
 two or three bytes that a pair shares, which count towards its tally. A large group of near copies
-still crowds its shards. The bits in which such a shard varies are dealt into ``d + 1`` parts, in one
-of which any close pair agrees, and it is split by each part in turn until a few tiles cover what is
-left. No link is lost by any of these steps.
+still crowds its shards. The bits in which such a shard varies are dealt into ``d + 1`` parts, in
+one of which any close pair agrees, and it is split by each part in turn until a few tiles cover
+what is left. No link is lost by any of these steps.
 """
 
 from __future__ import annotations

@@ -94,7 +94,8 @@ class Level:
     def packets(self, sender: int, hop: int, hashes: np.ndarray, entries: np.ndarray) -> pa.Table:
         """Cut entries, which are in the order of their hashes, into the packets of one hop.
 
-        Each hop adds a digit of the bucket's number to the receiver's, and drops one of the block's.
+        A receiver's number has one more digit of the bucket's than its sender's, and one less of
+        the block's.
         """
         ranges = self.fan_out**hop
         blocks = sender // ranges if hop < self.hops else 0

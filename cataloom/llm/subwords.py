@@ -91,7 +91,7 @@ def _spell(word: str, vocabulary: tiktoken.Encoding) -> list[int]:
 
 
 def _merged(piece: bytes, vocabulary: tiktoken.Encoding) -> list[int]:
-    """Byte-pair encoding with a heap: the lowest-ranked pair merges first, of equals the leftmost."""
+    """Byte-pair encoding with a heap: pairs merge by their rank, and then from the left."""
     # Each part is known by where it starts and by where it ends.
     ends = {start: start + 1 for start in range(len(piece))}
     starts = {end: start for start, end in ends.items()}

@@ -11,7 +11,7 @@ The array is sparse and sharded, so that no task holds more than a sliver of it:
    occurrences agree, which gives the segments' maximal repeats, each with all its occurrences.
 4. The segments of an anchor that is crowded, such as one inside boilerplate, are searched as a
    corpus of their own with longer anchors. An anchor as long as a window has just one segment.
-5. Those repeats cover all that is repeated, but end where their segments do. To list whole passages,
+5. Those repeats cover all that is repeated, but end where their segments do. For whole passages,
    :mod:`cataloom.llm.prefix_intervals` follows them through the documents from where they start.
 
 Step 2 tells segments apart by a 128-bit hash; step 3 compares bytes.
@@ -93,8 +93,8 @@ def repeat_groups(
 
     Such a repeat has ``min_length`` bytes or more. Its occurrences may overlap but never cross
     documents, and cannot all be extended by the same byte, to the left or to the right.
-    ``repeat_id`` tells the repeats of one result apart. A repeated row is a copy like any other, and
-    its places are listed once. Repeats nest, so near copies have many more than they have bytes.
+    ``repeat_id`` tells the repeats of one result apart. A repeated row is a copy like any other,
+    and its places are listed once. Repeats nest, so near copies can have more than they have bytes.
     """
     texts, anchor_bytes = _texts(docs), min(_ANCHOR_BYTES, min_length)
 
@@ -144,7 +144,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _repeats(texts: DataFrame, search: _Search) -> DataFrame:
-    """``key, start, length`` of the reported ranges of ``texts``, each of which stands for ``copies``."""
+    """``key, start, length`` of the reported ranges. Each text stands for so many ``copies``."""
     if search.min_length < 1:
         raise ValueError("A repeat needs at least one byte.")
     texts = texts.select("key", "copies", "text").where(F.length("text") >= search.min_length)
@@ -262,7 +262,7 @@ def _segment_repeats(array: list[_Suffix], min_length: int) -> Iterator[_Range]:
                     yield suffix.segment, len(suffix.before) - left, left + right
 
 
-def _intervals(strings: list[bytes], suffixes: list[_Suffix]) -> Iterator[tuple[int, list[_Suffix]]]:
+def _intervals(strings: list[bytes], suffixes: list[_Suffix]) -> Iterator[tuple[int, list]]:
     for length, members in prefix_intervals(strings, (suffix.copies > 1 for suffix in suffixes)):
         yield length, suffixes[members]
 

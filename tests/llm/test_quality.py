@@ -56,7 +56,7 @@ def test_a_score_is_the_plain_machine_over_plain_features(spark, sample_texts):
     found = by_id(QualityModel(parameters).score(corpus(spark, texts)))
     for number, text in enumerate(texts):
         terms = [parameters[:, f] * value for f, value in plain_features(text or "").items()]
-        odds = sum(term[0] for term in terms) + sum(a[1:] @ b[1:] for a, b in combinations(terms, 2))
+        odds = sum(terms)[0] + sum(a[1:] @ b[1:] for a, b in combinations(terms, 2))
         assert found[number].score == pytest.approx(1 / (1 + math.exp(-odds)), rel=1e-4)
 
 
