@@ -82,7 +82,10 @@ def _closest_sets(sets: DataFrame, threshold: float) -> DataFrame:
     return union_all(matches)
 
 
-def _best_matches(wanted: DataFrame, offered: DataFrame, sets: DataFrame, level: float) -> DataFrame:
+def _best_matches(
+    wanted: DataFrame, offered: DataFrame, sets: DataFrame, level: float
+) -> DataFrame:
+    """The best match of each wanted set that has any at this level of similarity."""
     pairs = run_concurrently(
         sets.sparkSession,
         lambda: bounded_pairs(wanted, offered, level),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,11 @@ from cataloom.sources.catalog import Catalog
 # Signatures of two lines grow with the square of a prefix, so longer sets sign with single lines.
 _LONGEST_TWO_LINE_SET = 100
 
-# Sizes within a band differ by less than this factor. A set's bitmap has so many 64-bit words.
+# Sizes within a band differ by less than this factor.
 _BAND_RATIO = 1.5
-_BITMAP_WORDS = 2
+
+# A set has so many bitmaps of 128 bits. Two lines that cancel out in one hardly ever do in all.
+_BITMAPS = 2
 
 # Rows multiply when they are paired, so each side of a task gets only this share of the usual.
 _GRID_SHARE = 0.01
@@ -83,8 +86,9 @@ def bounded_pairs(shorter: DataFrame, longer: DataFrame, threshold: float) -> Da
         "signature",
     )
     # Each sharable line flips one bit of a bitmap, so sets differ in at least as many as bits.
-    flipped = " + ".join(f"bit_count(bits_a[{n}] ^ bits_b[{n}])" for n in range(_BITMAP_WORDS))
-    most_shared = f"least(reach_a, reach_b, (sharable_a + sharable_b - ({flipped})) DIV 2)"
+    words = [f"bit_count(bits_a[{n}] ^ bits_b[{n}])" for n in range(2 * _BITMAPS)]
+    flipped = f"greatest({', '.join(map(' + '.join, batched(words, 2)))})"
+    most_shared = f"least(reach_a, reach_b, (sharable_a + sharable_b - {flipped}) DIV 2)"
     return (
         pairs.where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
         .selectExpr("set_a", "set_b", "size_a + size_b AS sizes", f"{most_shared} AS shared")
@@ -175,11 +179,13 @@ def _signatures(
     alone = f"size > {_LONGEST_TWO_LINE_SET} OR size * {overlap.numerator} <= {overlap.denominator}"
     partners = f"slice(prefix, first + 1, IF(size <= {two_line_limit}, size(prefix), 1))"
     bands = f"sequence(int(log({_BAND_RATIO}, {least_size})), int(log({_BAND_RATIO}, size)))"
-    bits = f"""transform(sequence(0, {_BITMAP_WORDS - 1}), word -> aggregate(
-        filter(lines, (line, n) -> n >= unshared AND pmod(line >> 6, {_BITMAP_WORDS}) = word),
-        0L, (flipped, line) -> flipped ^ shiftleft(1L, int(line & 63))))"""
+    bit = "int(shiftright(line, (word >> 1) * 7) & 127)"
+    bits = f"""transform(sequence(0, {2 * _BITMAPS - 1}), word -> aggregate(
+        filter(lines, (line, n) -> n >= unshared AND {bit} DIV 64 = word % 2),
+        0L, (flipped, line) -> flipped ^ shiftleft(1L, {bit} % 64)))"""
     return (
-        sets.selectExpr("*", "bigint(size(lines)) AS size", f"{bits} AS bits")
+        sets.select("set_id", "lines", "unshared")
+        .selectExpr("*", "bigint(size(lines)) AS size", f"{bits} AS bits")
         .selectExpr("*", f"greatest({prefix_length} - unshared, 0) AS signing")
         .selectExpr("*", "slice(lines, unshared + 1, signing) AS prefix")
         .selectExpr("*", "posexplode(prefix) AS (place, line)")
