@@ -306,8 +306,9 @@ def _free(spark: SparkSession, given: Arguments) -> dict:
 @_command("serve", "catalog", "serving", "--store", *_DOCUMENT_OPTIONS)
 def _serve(spark: SparkSession, given: Arguments) -> dict:
     """Write all documents to a store that is laid out for fetching single ones."""
-    manifest = ServingStore(spark, given.serving).publish(_catalog(spark, given), _options(given))
-    return {"stored_products": manifest.products, "files": manifest.shards}
+    store = ServingStore(spark, given.serving)
+    manifest = store.publish(_catalog(spark, given), _options(given))
+    return {"stored_products": manifest.products, "replaced": store.replaced()}
 
 
 @_command("lookup", "serving", "prodid")

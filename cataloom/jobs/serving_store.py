@@ -1,7 +1,7 @@
 """A store from which SQL fetches one product's document, at a cost that no catalog size changes.
 
 A hash of its id puts each product into one of many Parquet files, and each file is sorted by id and
-cut into small pages. A call repeats the hash, so Spark prunes all files but one, and that file's page
+cut into small pages. A call repeats the hash, so Spark prunes all files but one, and that file's
 index leads to one page. A larger catalog gets more files, not larger ones.
 """
 
@@ -25,7 +25,9 @@ from cataloom.sources.versions import VersionedFolder
 # A call reads one page, which holds about so many bytes and at most so many products.
 _PAGE_BYTES = 128 * 1024
 _MAX_PAGE_ROWS = 500
-# It also reads the file's index, some 70 bytes a page, which this keeps the lesser part.
+# Pages of ids and of documents must end at the same rows, so only huge documents end one sooner.
+_MAX_RAW_PAGE_BYTES = 16 * 1024 * 1024
+# A call also reads the file's index, some 70 bytes a page, which this keeps the lesser part.
 PAGES_PER_FILE = 640
 
 _DOCUMENTS = "prodid string, document string, shard int"
@@ -58,7 +60,7 @@ class ServingStore:
     def publish_documents(
         self, documents: DataFrame, options: DocumentOptions = STANDARD
     ) -> Manifest:
-        """Make rows of a unique ``prodid`` and its ``document``, as published already, the store."""
+        """Make documents that are built already, rows of a unique ``prodid``, the store."""
         with staging_scope(self.spark), self.versions.new_version() as folder:
             retention.claim(self.spark, folder)
             rows = stage(documents.select("prodid", "document").where("prodid IS NOT NULL"))
@@ -67,6 +69,7 @@ class ServingStore:
             shards = 1 + products // (page_rows * self.pages_per_file)
             pages = {
                 "parquet.page.row.count.limit": page_rows,
+                "parquet.page.size": _MAX_RAW_PAGE_BYTES,
                 "parquet.page.size.row.check.min": 1,
                 "parquet.enable.dictionary": False,
             }
@@ -114,8 +117,11 @@ class ServingStore:
         )
         return manifest
 
-    def free_replaced(self) -> retention.Cleanup:
-        """Free the versions before the newest whole one, once no session serves them any more."""
+    def replaced(self) -> list[str]:
+        """The folders of the versions before the newest whole one."""
         latest = self.versions.latest()
-        older = [v.path for v in self.versions.started() if latest and v.number < latest.number]
-        return retention.free(self.spark, older)
+        return [v.path for v in self.versions.started() if latest and v.number < latest.number]
+
+    def free_replaced(self) -> retention.Cleanup:
+        """Free those of them that this process wrote. No session may still be serving one."""
+        return retention.free(self.spark, self.replaced())

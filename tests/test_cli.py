@@ -96,7 +96,7 @@ def test_from_a_repair_to_a_release_and_back(run, location_of, tmp_path):
     assert run("load-downloads", given, folder) == {"stored": 1, "missing": 1}
     assert run("repair", given, repaired) == {"cds_stdnez": 1}
     assert run("advance", given, repaired, folder) == {"changed": 1, "withdrawn": 1}
-    assert run("serve", repaired, folder) == {"stored_products": 1, "files": 1}
+    assert run("serve", repaired, folder) == {"stored_products": 1, "replaced": []}
     assert run("lookup", folder, "kettle")["ccs-product-name"] == "Kettle"
 
     for catalog in (given, repaired):
