@@ -1,4 +1,4 @@
-"""The download store: the files of data sheets, manuals and guides, and which of them are missing."""
+"""The download store: the files of data sheets, manuals and guides, and which are missing."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ class DownloadStore:
         self.load(assets, files)
 
     def missing(self) -> DataFrame:
-        """``contentguid, mediatypeid, url, path`` of the downloads with no file, or an empty one."""
+        """``contentguid, mediatypeid, url, path`` of each download without a non-empty file."""
         return self.downloads.read().where("sha256 IS NULL").drop(*_CHECKSUM)
 
     def of_products(self, links: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ class PublishedDocuments:
 
         Only products that the differences reach are built, and of those only the rows that come
         out different are written. Withdrawn products are removed. Each change is logged before it
-        is made, so a stopped run can be repeated without a miss, and a finished one changes nothing.
+        is made, so a stopped run can be repeated without a miss; a finished one changes nothing.
         A table that is new, or was written with other options, is built in full first.
         """
         content = _content(after, store)

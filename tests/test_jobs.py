@@ -147,7 +147,8 @@ def test_a_store_without_the_folders_that_were_left_holds_no_old_row(
     assert str(cleanup).startswith(f"Nothing was freed. {sum(cleanup.left.values())} bytes")
 
     unneeded = ignore_patterns(*(Path(folder).name for folder in cleanup.left))
-    tidied = ContentStore(spark, str(copytree(inherited.folder, tmp_path / "tidy", ignore=unneeded)))
+    copytree(inherited.folder, tmp_path / "tidied", ignore=unneeded)
+    tidied = ContentStore(spark, str(tmp_path / "tidied"))
     assert_stored(tidied, same="old", revised="new", broken="old", unused="old", new="new")
     assert tidied.table.held_rows() == 5
 
