@@ -27,14 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh32_intdigest
 
-from cataloom.llm.arrays import (
-    as_bytes,
-    bounds_of,
-    sigmoid,
-    small_batches,
-    split_words,
-    text_slices,
-)
+from cataloom.llm.arrays import SLICE_BYTES, as_bytes, bounds_of, sigmoid, split_words, text_slices
 from cataloom.llm.corpus import text_or_empty, unused_name
 from cataloom.llm.examples import MAX_EXAMPLE_BYTES, labelled_sample
 from cataloom.plans.staging import staging_scope
@@ -52,6 +45,8 @@ _SENTENCE_END = r"""[.!?…。！？]["'\p{Pe}\p{Pf}]*$"""
 _PUNCTUATION = "\"'()[]{}<>,.:;!?¡¿«»‘’“”„…。！？、，-–—_/|"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
+_BAG = """bag long, labels array<double>,
+    features array<int>, codes array<int>, sizes array<int>, owners array<int>"""
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "offending": pa.list_(_SPAN)})
 
@@ -169,26 +164,45 @@ def fit_toxicity_model(
     Texts without words teach nothing. With no toxic example no word is learned, and a sentence is
     the less suspect the more sentences were seen.
     """
+    bags = 1 + 2 * max_bytes // SLICE_BYTES
     with staging_scope(docs.sparkSession):
         sample = labelled_sample(
             docs, labels, "toxic", max_examples=max_examples, max_bytes=max_bytes
         )
-        examples = sample.toArrow().sort_by("doc_id").combine_chunks()
-    batches = list(small_batches(examples.to_batches()))
-    bags = [Sentences.of(batch["text"]) for batch in batches]
-    return ToxicityModel(_fit(bags, [batch["label"].to_numpy() for batch in batches]))
+        dealt = sample.withColumn("bag", F.pmod(F.xxhash64("doc_id"), F.lit(bags)))
+        packed = dealt.repartition(bags, "bag").groupBy("bag").applyInArrow(_pack, _BAG).toArrow()
+    return ToxicityModel(_fit([_unpack(packed, row) for row in np.argsort(packed["bag"])]))
 
 
-def _fit(bags: list[Sentences], labels: list[np.ndarray]) -> np.ndarray:
-    """Minimise the loss of all examples plus the sum of the weights, by projected Adam steps."""
+def _pack(examples: pa.Table) -> pa.Table:
+    """Some examples as one row of arrays, which does not depend on their order."""
+    examples = examples.sort_by("doc_id")
+    features, codes, places, owners, _ = Sentences.of(examples["text"].combine_chunks())
+    numbers = {"features": features, "codes": codes, "sizes": np.bincount(places), "owners": owners}
+    arrays = {name: [values.ravel().astype(np.int32)] for name, values in numbers.items()}
+    labels = [examples["label"].to_numpy()]
+    return pa.table({"bag": examples["bag"][:1], "labels": labels, **arrays})
+
+
+def _unpack(packed: pa.Table, row: int) -> tuple[Sentences, np.ndarray]:
+    labels, features, codes, sizes, owners = (c[row].values.to_numpy() for c in packed.columns[1:])
+    places = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    features = features.reshape(-1, 1 + len(STEM_LENGTHS))
+    return Sentences(features, codes, places, owners, len(labels)), labels
+
+
+def _fit(bags: list[tuple[Sentences, np.ndarray]]) -> np.ndarray:
+    """Minimise the loss of labelled texts plus the sum of the weights, by projected Adam steps."""
     weights, gradient, mean, squares = np.zeros((4, FEATURES + 1))
-    sentences = sum(len(bag.owners) for bag in bags)
-    weights[-1] = np.log((sum(map(np.sum, labels)) + 0.5) / (sentences + 100))
-    live = np.unique(np.concatenate([[FEATURES], *(np.unique(bag.features) for bag in bags)]))
+    toxic, sentences, seen = 0.5, 100, np.arange(FEATURES + 1) == FEATURES
+    for bag, labels in bags:
+        toxic, sentences = toxic + labels.sum(), sentences + len(bag.owners)
+        seen[bag.features] = True
+    live, weights[-1] = np.flatnonzero(seen), np.log(toxic / sentences)
     for step in range(1, _STEPS + 1):
         gradient[live], gradient[-1] = _SPARSITY, 0
-        for bag, known in zip(bags, labels):
-            bag.add_gradient(weights, known, gradient)
+        for bag, labels in bags:
+            bag.add_gradient(weights, labels, gradient)
         mean[live] += 0.2 * (gradient[live] - mean[live])
         squares[live] += 0.1 * (np.square(gradient[live]) - squares[live])
         # Adding one keeps a word that few documents have from moving as fast as a common one.
@@ -196,7 +210,7 @@ def _fit(bags: list[Sentences], labels: list[np.ndarray]) -> np.ndarray:
         weights[live] -= _LEARNING_RATE * (1 - step / (_STEPS + 1)) * mean[live] / scale
         weights[live[:-1]] = weights[live[:-1]].clip(0)
         if step % _STEPS_PER_PRUNING == 0:
-            bags = [bag.pruned(weights) for bag in bags]
+            bags = [(bag.pruned(weights), labels) for bag, labels in bags]
             live = live[(weights[live] > 0) | (live == FEATURES)]
     return weights.astype(np.float32)
 
