@@ -1,6 +1,6 @@
 """Groups rare spellings under the frequent word that they are one edit away from.
 
-Letters are hashed to a few symbols, so that the full one-edit neighborhood of a word is about a
+Letters are hashed to a few symbols, so that the full one-edit neighborhood of a word is some two
 hundred strings, whatever the size of the real alphabet. Each word's reduced neighbors are joined to
 the reduced vocabulary, and the matches are verified on the original strings.
 
@@ -31,7 +31,7 @@ from cataloom.plans.staging import release, short_lived_shuffles, stage
 MIN_LENGTH = 7
 MIN_COUNT = 2
 MIN_RATIO = 10
-SYMBOLS = 4
+SYMBOLS = 8
 
 # Most neighbors are no word. A bitmap of the vocabulary's keys keeps them out of the shuffle; this
 # bounds its broadcast. From some ten million words on it lets more through, with the same result.
@@ -39,7 +39,8 @@ MAX_FILTER_BITS = 1 << 27
 _FILTER_BITS_PER_KEY = 32
 
 _LETTER = r"[A-Za-zÀ-ÿ]"
-_LETTERS_AT_ONCE = 100_000
+_LONG_WORD = 256
+_LETTERS_AT_ONCE = 50_000
 _WORDS_PER_TASK = 200_000
 _BASE = 0x9E3779B97F4A7C15
 
@@ -122,15 +123,17 @@ def candidate_pairs(
 
 
 def _verified(pairs: DataFrame) -> DataFrame:
-    """Add ``near``: ``word`` and ``other`` differ, and agree again after the first difference.
+    """Add ``near``: whether ``word`` and ``other`` are exactly one edit apart.
 
-    Spark's ``levenshtein`` would take quadratic time in a long word, even with a threshold.
+    Spark's ``levenshtein`` takes quadratic time even with a threshold. So long words are compared
+    directly: they must differ, and agree again after the first difference.
     """
     agreeing = "zip_with(split(word, ''), split(other, ''), (a, b) -> a <=> b)"
+    differing = f"IF(length(word) > {_LONG_WORD}, int(array_position({agreeing}, false)), NULL)"
     rest = "substring({0}, differing + int(length({0}) >= length({1})))".format
-    near = f"differing > 0 AND {rest('word', 'other')} = {rest('other', 'word')}"
-    compared = pairs.withColumn("differing", F.expr(f"int(array_position({agreeing}, false))"))
-    return compared.withColumn("near", F.expr(near))
+    near = f"""IF(differing IS NULL, levenshtein(word, other, 1) = 1,
+        differing > 0 AND {rest("word", "other")} = {rest("other", "word")})"""
+    return pairs.withColumn("differing", F.expr(differing)).withColumn("near", F.expr(near))
 
 
 def _roots(formed: DataFrame, min_ratio: float) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reduced neighborhoods find exactly the words that comparing the strings does."""
+"""Reduced neighborhoods find just what comparing strings does. All misspellings are made up."""
 
 import random
 from itertools import product
