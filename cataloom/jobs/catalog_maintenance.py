@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.operators.near_misses import affected_rows, id_repairs, repaired_catalog
+from cataloom.operators.near_misses import apply_repairs, id_repairs
 from cataloom.operators.selection import ProductIds, select_products
 from cataloom.operators.specs import SPEC_TABLES
 from cataloom.operators.vocabulary import apply_term_mapping, term_mapping
@@ -71,10 +71,10 @@ def repair_near_misses(catalog: Catalog, target: str) -> DataFrame:
     repairs = Table(catalog.spark, target, ID_REPAIRS)
     with staging_scope(catalog.spark):
         repairs.replace(id_repairs(catalog))
-        found = repairs.read()
-        Table(catalog.spark, target, REPAIRED_ROWS).replace(affected_rows(catalog, found))
-        write_catalog(repaired_catalog(catalog, found), target)
-    return found
+        repaired, affected_rows = apply_repairs(catalog, repairs.read())
+        Table(catalog.spark, target, REPAIRED_ROWS).replace(affected_rows)
+        write_catalog(repaired, target)
+    return repairs.read()
 
 
 def _row_counts(given: Catalog, kept: Catalog) -> DataFrame:

@@ -81,31 +81,26 @@ def id_repairs(catalog: Catalog) -> DataFrame:
     )
 
 
-def repaired_catalog(catalog: Catalog, repairs: DataFrame) -> Catalog:
-    """The catalog with the values of :func:`id_repairs` replaced. No row is dropped or merged."""
-    return catalog.replace(
-        **{
-            table: _with_likely_ids(catalog, table, repairs).withColumns(
-                {column: F.coalesce(f"likely_{column}", column) for column in columns}
-            )
-            for table, columns in _COLUMNS.items()
-        }
-    )
-
+def apply_repairs(catalog: Catalog, repairs: DataFrame) -> tuple[Catalog, DataFrame]:
+    """The catalog with the values of :func:`id_repairs` replaced, and the rows that this affects.
 
-def affected_rows(catalog: Catalog, repairs: DataFrame) -> DataFrame:
-    """``table_name, row_json, likely_ids``: each row to repair as given, and its new values."""
-
-    def of_table(table: str) -> DataFrame:
-        entries = ", ".join(f"'{column}', likely_{column}" for column in _COLUMNS[table])
+    No row is dropped or merged. The affected ones are ``table_name, row_json, likely_ids``: each
+    row as it was given, and its new values by column.
+    """
+    repaired, affected = {}, []
+    for table, columns in _COLUMNS.items():
+        rows = _with_likely_ids(catalog, table, repairs)
+        repaired[table] = rows.withColumns({c: F.coalesce(f"likely_{c}", c) for c in columns})
+        entries = ", ".join(f"'{column}', likely_{column}" for column in columns)
         given = F.to_json(F.struct(*catalog[table].columns), {"ignoreNullFields": "false"})
-        return _with_likely_ids(catalog, table, repairs).select(
-            F.lit(CATALOG_TABLES[table].name).alias("table_name"),
-            given.alias("row_json"),
-            F.expr(f"map_filter(map({entries}), (name, id) -> id IS NOT NULL) AS likely_ids"),
+        affected.append(
+            rows.where(F.coalesce(*(f"likely_{column}" for column in columns)).isNotNull()).select(
+                F.lit(CATALOG_TABLES[table].name).alias("table_name"),
+                given.alias("row_json"),
+                F.expr(f"map_filter(map({entries}), (name, id) -> id IS NOT NULL) AS likely_ids"),
+            )
         )
-
-    return union_all(map(of_table, _COLUMNS)).where("size(likely_ids) > 0")
+    return catalog.replace(**repaired), union_all(affected)
 
 
 def _mentions(catalog: Catalog, table: str) -> DataFrame:
@@ -120,9 +115,13 @@ def _mentions(catalog: Catalog, table: str) -> DataFrame:
 
 
 def _with_likely_ids(catalog: Catalog, table: str, repairs: DataFrame) -> DataFrame:
-    """A table with ``likely_<column>`` beside each column of ids; null where nothing is wrong."""
+    """A table with ``likely_<column>`` beside each column of ids; null where nothing is wrong.
+
+    Each column's repairs are sized by themselves, so a column with few of them costs no shuffle.
+    """
     rows, own = catalog[table], repairs.where(F.col("table_name") == CATALOG_TABLES[table].name)
     for column in _COLUMNS[table]:
         likely = own.where(F.col("column_name") == column).select("given_id", "likely_id")
-        rows = skew_join(rows, likely.toDF(column, f"likely_{column}"), column, "left")
+        lookup = stage_if_large(likely.toDF(column, f"likely_{column}"))
+        rows = skew_join(rows, lookup, column, "left")
     return rows
