@@ -115,7 +115,7 @@ def index_entries(
 ) -> DataFrame:
     """``fingerprint, first_indexed, tile``: small tiles, in one of which any close pair meets."""
     entries = _shard_entries(fingerprints, _layouts(fingerprints.count(), max_distance))
-    # A larger shard varies in more bits than it has parts, so every part makes it smaller.
+    # A larger shard has a varying bit for each part, so every part makes it smaller.
     too_large = F.col("count") > max(_MAX_TILED * tile_size, 1 << max_distance)
     tiles = []
     while True:
@@ -126,7 +126,9 @@ def index_entries(
         tiles.append(_tiled(sized.where(~F.coalesce(too_large, F.lit(False))), tile_size))
         if crowded.where(too_large).isEmpty():
             return union_all(tiles)
-        entries = stage(_split(stage(sized.where(too_large).drop("count")), max_distance + 1))
+        crowds = stage(sized.where(too_large).drop("count").distinct())
+        entries = stage(_split(crowds, max_distance + 1))
+        release(crowds)
 
 
 def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
