@@ -7,7 +7,7 @@ and a product's variants make up its gallery. Repeated input rows multiply throu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.codes import IMAGE, IMAGE_ATTRIBUTES, THUMBNAIL_WIDTHS
@@ -124,12 +124,10 @@ def rendition_order(renditions: DataFrame) -> DataFrame:
 
 
 def widest_rendition(renditions: DataFrame) -> DataFrame:
-    """The widest rendition of each picture, with all ties.
-
-    A filter on a rank lets Spark discard narrower renditions before the shuffle.
-    """
-    rank = F.rank().over(Window.partitionBy(*PICTURE).orderBy(F.desc("width")))
-    return renditions.where(_IN_A_PICTURE).withColumn("rank", rank).where("rank = 1").drop("rank")
+    """The widest rendition of each picture, with all ties, however many they are."""
+    measured = stage_if_large(renditions.where(_IN_A_PICTURE))
+    compared = with_group_totals(measured, PICTURE, {"greatest_width": F.max("width")})
+    return compared.where("width = greatest_width").drop("greatest_width")
 
 
 def image_variants(renditions: DataFrame, links: DataFrame | None = None) -> DataFrame:

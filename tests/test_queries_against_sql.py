@@ -38,6 +38,7 @@ SIZE_DEPENDENT = [
     "stream_content_load",
     "stream_document_responses",
     "vocabulary_compaction",
+    "widest_rendition",
 ]
 
 ON_SAMPLE_CATALOG = [
