@@ -279,10 +279,12 @@ def _document(spark: SparkSession, given: Arguments) -> str:
 
 @_command("export", "catalog", "target", "--store", "--id-file", *_DOCUMENT_OPTIONS)
 def _export(spark: SparkSession, given: Arguments) -> dict:
-    """Export documents as JSON Lines."""
+    """Export documents as JSON Lines, and say how much space the replaced exports take."""
     with staging_scope(spark):
         documents = product_documents(_catalog(spark, given), _ids(spark, given), _options(given))
-        return {"documents_written": export_documents(documents, given.target)}
+        written = export_documents(documents, given.target)
+    sizes = [release.size_bytes for release in replaced_exports(spark, given.target)]
+    return {"documents_written": written, "replaced": len(sizes), "replaced_bytes": sum(sizes)}
 
 
 @_command("exports", "export")

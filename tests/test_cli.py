@@ -59,7 +59,7 @@ def test_from_a_dump_to_documents(spark, run, tmp_path):
     assert "ccs-main-spec" not in document
 
     report = run("export", catalog, export, "--store", store, "--id-file", tmp_path / "ids")
-    assert report == {"documents_written": 1}
+    assert report == {"documents_written": 1, "replaced": 0, "replaced_bytes": 0}
     assert "Tea &amp; more" in read_export(spark, str(export)).first().document
     assert run("tabulate", export, tmp_path / "analysis") == {"products": 1}
     assert run("extract", catalog, tmp_path / "ids", tmp_path / "extract")["cds_stdnez"] == 1
@@ -99,8 +99,7 @@ def test_from_a_repair_to_a_release_and_back(run, location_of, tmp_path):
     assert run("serve", repaired, folder) == {"stored_products": 1, "replaced": []}
     assert run("lookup", folder, "kettle")["ccs-product-name"] == "Kettle"
 
-    for catalog in (given, repaired):
-        run("export", catalog, export)
+    assert [run("export", catalog, export)["replaced"] for catalog in (given, repaired)] == [0, 1]
     assert run("restore", export) == {"restored": 1}
     assert [release["number"] for release in run("exports", export)["replaced"]] == [2]
     assert run("free", export, "--keep", 1)["message"] == "Nothing was freed."
