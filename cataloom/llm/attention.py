@@ -33,6 +33,8 @@ _VISIBLE = _DISTANCES >= 0
 _LEAST_FREQUENCY = 4e-8
 # No softmax gives less than this power of e, since subnormal numbers are very slow.
 _LEAST_EXPONENT = -50
+# Products of up to so many rows stay in the cache, and take the fast path for small matrices.
+_ROWS_AT_ONCE = 640
 
 # How much of a row's squared gradients is remembered at its next step.
 _MEMORY = 0.99
@@ -146,10 +148,12 @@ class Network:
         """The natural log probability of each of a batch's real predictions."""
         weights, (order, targets) = self.weights, self._by_class(batch)
         hidden = _forward(weights, batch.symbols).hidden.take(order, axis=0)
-        chances = _chances(weights.classes, hidden, self._class_of.take(targets))
-        for members, own in self._classes(targets):
-            within = targets[own] - members.start
-            chances[own] += _chances(weights.outputs[members], hidden[own], within)
+        chances = np.zeros(len(targets), hidden.dtype)
+        for rows, places, chosen in self._softmaxes(targets):
+            vectors = np.asfortranarray(self.table[rows])
+            for part in _parts(places):
+                masses = _masses(vectors @ hidden[part].T)
+                chances[part] += np.log(masses.take(_cells(chosen[part])) / masses.sum(axis=0))
         found = np.zeros(batch.real.shape, chances.dtype)
         found.put(order, chances)
         return found
@@ -157,25 +161,28 @@ class Network:
     def gradient(self, batch: Windows) -> tuple[np.ndarray, np.ndarray]:
         """The distinct rows that a batch touches, and its summed loss's gradient in each."""
         weights, (order, targets) = self.weights, self._by_class(batch)
-        seen, size = _forward(weights, batch.symbols), self.class_bounds[-1]
-        hidden, rows, parts = seen.hidden.take(order, axis=0), [], []
-
-        errors = _errors(weights.classes, hidden, self._class_of.take(targets))
-        by_classes, by_sorted = errors @ hidden, errors.T @ weights.classes
-        for members, own in self._classes(targets):
-            errors = _errors(weights.outputs[members], hidden[own], targets[own] - members.start)
-            by_sorted[own] += errors.T @ weights.outputs[members]
-            rows.append(np.arange(size + members.start, size + members.stop))
-            parts.append(errors @ hidden[own])
-        by_hidden = np.zeros_like(seen.hidden)
-        by_hidden[order] = by_sorted
-        by_hidden[:, -1] = 0
-
-        by_inputs, by_shared = _backward(weights, seen, by_hidden)
+        seen = _forward(weights, batch.symbols)
+        hidden, touched, parts = seen.hidden.take(order, axis=0), [], []
+        # The last row stays zero, and stands for the predictions that are not real.
+        by_sorted = np.zeros((len(order) + 1, WIDTH), hidden.dtype)
+        for rows, places, chosen in self._softmaxes(targets):
+            vectors, by_vectors = np.asfortranarray(self.table[rows]), 0
+            for part in _parts(places):
+                errors = _masses(vectors @ hidden[part].T)
+                errors /= errors.sum(axis=0)
+                errors.ravel()[_cells(chosen[part])] -= 1
+                by_sorted[part] += errors.T @ self.table[rows]
+                by_vectors += errors @ hidden[part]
+            touched.append(np.arange(rows.start, rows.stop))
+            parts.append(by_vectors)
+        by_sorted[:, -1] = 0
+        unsorted = np.full(len(seen.hidden), len(order))
+        unsorted[order] = np.arange(len(order))
+
+        by_inputs, by_shared = _backward(weights, seen, by_sorted.take(unsorted, axis=0))
         symbols, by_symbols = _totals(batch.symbols[:, :-1].ravel(), by_inputs)
-        rows += [symbols, 2 * size + np.arange(len(by_classes))]
-        rows.append(np.arange(len(self.table) - len(by_shared), len(self.table)))
-        return np.concatenate(rows), np.concatenate([*parts, by_symbols, by_classes, by_shared])
+        shared = np.arange(len(self.table) - len(by_shared), len(self.table))
+        return np.hstack([*touched, symbols, shared]), np.vstack([*parts, by_symbols, by_shared])
 
     def _by_class(self, batch: Windows) -> tuple[np.ndarray, np.ndarray]:
         """The places of the real predictions in the order of their classes, and their symbols."""
@@ -184,12 +191,20 @@ class Network:
         order = np.argsort(self._class_of.take(targets), kind="stable")
         return places[order], targets[order].astype(np.intp)
 
-    def _classes(self, targets: np.ndarray) -> Iterator[tuple[slice, slice]]:
-        """For each class among sorted targets: its symbols, and the places of those targets."""
-        bounds, start = self.class_bounds.tolist(), 0
-        for number, count in enumerate(np.bincount(self._class_of.take(targets)).tolist()):
+    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """The softmax over the classes, and one within each class that sorted targets have.
+
+        Each comes as its rows of the table, the places of its targets, and what each place chooses.
+        """
+        size, bounds = len(self._class_of), self.class_bounds.tolist()
+        classes = self._class_of.take(targets).astype(np.intp)
+        yield slice(2 * size, 2 * size + len(self.weights.classes)), slice(0, len(targets)), classes
+        within, start = targets - self.class_bounds[classes], 0
+        for number, count in enumerate(np.bincount(classes).tolist()):
             if count:
-                yield slice(*bounds[number : number + 2]), slice(start, start := start + count)
+                rows = slice(size + bounds[number], size + bounds[number + 1])
+                yield rows, slice(start, start + count), within
+                start += count
 
 
 class Optimiser:
@@ -214,16 +229,16 @@ def _forward(weights: Weights, symbols: np.ndarray) -> _Activations:
     # With one head, the key projection folds into the query's, and the value's into those after it.
     inputs = weights.inputs.take(symbols[:, :-1], axis=0)
     latest = inputs[:, -STRIDE:].reshape(-1, WIDTH)
-    queries = (latest @ weights.query).reshape(-1, STRIDE, WIDTH)
+    queries = _times(latest, weights.query).reshape(-1, STRIDE, WIDTH)
     scores = _products(inputs, queries)
     scores += np.where(_VISIBLE, weights.distance[_DISTANCES], -np.inf).T[:, None]
     attention = _masses(scores.reshape(CONTEXT, -1)).reshape(scores.shape)
     attention *= _VISIBLE.T[:, None].astype(scores.dtype)
     attention *= 1 / attention.sum(axis=0)
     gathered = (attention.transpose(1, 2, 0) @ inputs).reshape(-1, WIDTH)
-    scales = gathered @ weights.scale
+    scales = _times(gathered, weights.scale)
     scales += 1
-    hidden = gathered @ weights.shift
+    hidden = _times(gathered, weights.shift)
     hidden += latest * scales
     hidden[:, -1] = 1
     return _Activations(inputs, latest, queries, attention, gathered, scales, hidden)
@@ -234,8 +249,8 @@ def _backward(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The gradient of each input position, and of the table's rows from ``distance`` on."""
     by_scales = by_hidden * seen.latest
-    by_gathered = by_hidden @ weights.shift.T
-    by_gathered += by_scales @ weights.scale.T
+    by_gathered = _times(by_hidden, weights.shift.T)
+    by_gathered += _times(by_scales, weights.scale.T)
     by_gathered = by_gathered.reshape(-1, STRIDE, WIDTH)
     by_scores = _products(seen.inputs, by_gathered)
     by_scores -= (by_scores * seen.attention).sum(axis=0)
@@ -244,12 +259,15 @@ def _backward(
     by_queries = (by_scores.transpose(1, 2, 0) @ seen.inputs).reshape(-1, WIDTH)
     by_inputs = seen.attention.transpose(1, 0, 2) @ by_gathered
     by_inputs += by_scores.transpose(1, 0, 2) @ seen.queries
-    by_latest = by_queries @ weights.query.T
+    by_latest = _times(by_queries, weights.query.T)
     by_latest += by_hidden * seen.scales
     by_inputs[:, -STRIDE:] += by_latest.reshape(-1, STRIDE, WIDTH)
 
-    by_distance = np.bincount(_DISTANCES[_VISIBLE], by_scores.sum(axis=1).T[_VISIBLE], WIDTH)
-    matrices = seen.latest.T @ by_queries, seen.gathered.T @ by_scales, seen.gathered.T @ by_hidden
+    by_pair = np.ones(len(seen.inputs), by_scores.dtype) @ by_scores
+    by_distance = np.bincount(_DISTANCES[_VISIBLE], by_pair.T[_VISIBLE], WIDTH)
+    factors = (seen.latest, by_queries), (seen.gathered, by_scales), (seen.gathered, by_hidden)
+    parts = list(_parts(slice(0, len(by_hidden))))
+    matrices = [sum(given[part].T @ by[part] for part in parts) for given, by in factors]
     return by_inputs.reshape(-1, WIDTH), np.vstack([by_distance, *matrices], dtype=by_hidden.dtype)
 
 
@@ -268,23 +286,31 @@ def _masses(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits, out=logits)
 
 
-def _chances(vectors: np.ndarray, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """For each hidden state, the log probability that it gives to one of the vectors."""
-    masses = _masses(vectors @ hidden.T)
-    return np.log(masses[chosen, np.arange(len(chosen))] / masses.sum(axis=0))
+def _cells(chosen: np.ndarray) -> np.ndarray:
+    """Where a matrix has the chosen row of each column, counting row by row."""
+    return chosen * len(chosen) + np.arange(len(chosen))
+
+
+def _parts(rows: slice) -> Iterator[slice]:
+    for start in range(rows.start, rows.stop, _ROWS_AT_ONCE):
+        yield slice(start, min(start + _ROWS_AT_ONCE, rows.stop))
 
 
-def _errors(vectors: np.ndarray, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The gradient of the negative of :func:`_chances` by the logits, a column for each state."""
-    masses = _masses(vectors @ hidden.T)
-    masses /= masses.sum(axis=0)
-    masses[chosen, np.arange(len(chosen))] -= 1
-    return masses
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    product, matrix = np.empty_like(rows), np.ascontiguousarray(matrix)
+    for part in _parts(slice(0, len(rows))):
+        np.matmul(rows[part], matrix, out=product[part])
+    return product
 
 
 def _totals(symbols: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct symbols, and the sum of the rows of each."""
-    order = np.argsort(symbols, kind="stable")
-    ordered = symbols[order].astype(np.intp)
-    firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    return ordered[firsts], np.add.reduceat(rows.take(order, axis=0), firsts)
+    present = np.bincount(symbols) > 0
+    distinct, places = np.flatnonzero(present), np.empty(len(present), np.intp)
+    places[distinct] = np.arange(len(distinct))
+    # As complex numbers, two columns are added at a time.
+    pairs = rows.view(np.result_type(rows, 1j))
+    totals = np.zeros((len(distinct), pairs.shape[1]), pairs.dtype)
+    cells = np.arange(totals.size).reshape(totals.shape).take(places.take(symbols), axis=0)
+    np.add.at(totals.ravel(), cells.ravel(), pairs.ravel())
+    return distinct, totals.view(rows.dtype)
