@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from cataloom.plans.sizing import is_small
 from cataloom.sources import filesystem
@@ -77,12 +77,20 @@ def stage_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else stage(rows)
 
 
-def stage_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Stage ``rows`` so that any number of later groupings by ``key`` need no shuffle."""
+def stage_bucketed(
+    rows: DataFrame, key: str, buckets: int, fold: Callable[[GroupedData], DataFrame] | None = None
+) -> DataFrame:
+    """Stage ``rows`` so that any number of later groupings by ``key`` need no shuffle.
+
+    ``fold`` may first turn each key's rows into others with that key, however large.
+    """
     spark = rows.sparkSession
     folder, name = scratch_folder(spark), f"staged_{uuid.uuid4().hex}"
     buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    rows = rows.repartition(buckets, key)
+    if fold is not None:
+        rows = fold(rows.groupBy(key))
+    writer = rows.write.bucketBy(buckets, key).option("parquet.page.size.row.check.min", 1)
     writer.saveAsTable(name, format="parquet", path=folder, compression="zstd")
     table = spark.table(name).select(*rows.columns)
     # The plan above already knows the files and their layout, and they outlive the catalog entry.
