@@ -4,10 +4,10 @@ A window of words can only repeat if both of its halves do. So each level looks
 whose halves were repeated at the level before, and doubling ends when no candidate survives, or
 when the wanted length is reached.
 
-The corpus is stored once as blocks of whole documents. At each level a block packs the keys of its
-distinct candidates into one packet per bucket, a bucket marks the keys that it gets more than once,
-and the marks go back to the block. Neither texts nor positions are shuffled for this, and a passage
-that a third of the corpus shares costs its bucket one key per block.
+The corpus is split into words once, and stored as blocks of whole documents. At each level a block
+packs the keys of its distinct candidates into one packet per bucket, a bucket marks the keys that
+it gets more than once, and the marks go back to the block. Neither texts nor positions are shuffled
+for this, and a passage that a third of the corpus shares costs its bucket one key per block.
 
 Blocks and buckets both grow with the corpus, so in a large one not every block can write to every
 bucket. Packets then go by way of relays. A relay takes the keys of some blocks for a range of
@@ -34,6 +34,7 @@ from xxhash import xxh3_128_digest
 
 from cataloom.llm.arrays import (
     SLICE_BYTES,
+    Words,
     as_bytes,
     binaries_of,
     bounds_of,
@@ -64,6 +65,7 @@ _BYTES_PER_WORD = 5
 _ALONE, _FIRST, _LATER = range(3)
 _LAST_ID = np.iinfo(np.int64).max
 
+_BLOCKS = "block long, doc_ids array<long>, words binary, codes binary, bounds binary"
 _PACKETS = "sender long, receiver long, entries binary, candidates binary, repeats long"
 _REPLIES = "sender long, receiver long, marks binary, candidates binary, repeats long"
 
@@ -132,8 +134,8 @@ def remove_repeated_windows(
     blocks, words = _blocks(docs, block_bytes)
     *_, (level, replies, _) = _levels(blocks, words, lengths, window_words, max_fan_out)
 
-    def cut(documents: pa.Table, marks: pa.Table) -> pa.Table:
-        block = _Block(documents)
+    def cut(stored: pa.Table, marks: pa.Table) -> pa.Table:
+        block = _Block(stored)
         return block.without(block.repeats(level, marks)[1], level.length)
 
     return (
@@ -174,7 +176,25 @@ def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     blocks = max(4 * cores, size // block_bytes)
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     with short_lived_shuffles(docs.sparkSession):
-        return stage_bucketed(dealt, "block", blocks // 4), size // _BYTES_PER_WORD
+        stored = stage_bucketed(
+            dealt, "block", blocks // 4, lambda groups: groups.applyInArrow(_coded, _BLOCKS)
+        )
+    return stored, size // _BYTES_PER_WORD
+
+
+def _coded(documents: pa.Table) -> pa.Table:
+    """A block as one row: its documents in order, their distinct words, and each word's code."""
+    documents = documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    words = split_words(documents["text"].combine_chunks())
+    return pa.table(
+        {
+            "block": documents["block"][:1],
+            "doc_ids": lists_of(documents["doc_id"].combine_chunks(), [len(documents)]),
+            "words": [b" ".join(as_bytes(words.distinct))],
+            "codes": [words.codes.astype("<i4").tobytes()],
+            "bounds": [words.bounds.astype("<i8").tobytes()],
+        }
+    )
 
 
 def _levels(
@@ -202,12 +222,12 @@ def _look_up(
 ) -> DataFrame:
     """Send a level's candidates to their buckets, and return the replies."""
 
-    def pack_all(documents: pa.Table) -> pa.Table:
-        block = _Block(documents)
+    def pack_all(stored: pa.Table) -> pa.Table:
+        block = _Block(stored)
         return block.packets(level, block.fitting(level.length))
 
-    def pack_extended(documents: pa.Table, marks: pa.Table) -> pa.Table:
-        block = _Block(documents)
+    def pack_extended(stored: pa.Table, marks: pa.Table) -> pa.Table:
+        block = _Block(stored)
         halves = block.repeats(below, marks)[0]
         both = halves & np.roll(halves, below.length - level.length)
         return block.packets(level, both & block.fitting(level.length))
@@ -253,7 +273,7 @@ class _Inbox:
         identity = [entries[name] for name in level.entry.names if name != "doc_id"]
         self._packets = packets
         self._sizes = pc.binary_length(packets["entries"]).to_numpy() // level.entry.itemsize
-        self._order = np.lexsort([entries[name] for name in reversed(level.entry.names)])
+        self._order = _sorting_order([entries[name] for name in level.entry.names])
         self._first = run_starts(identity, self._order)
         self._entries = entries
 
@@ -285,12 +305,12 @@ class _Inbox:
 class _Block:
     """The words of a block's documents, in the order of the documents."""
 
-    def __init__(self, documents: pa.Table):
-        documents = documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.number = documents["block"][0].as_py()
-        self.doc_ids = documents["doc_id"]
-        self.words = split_words(documents["text"].combine_chunks())
-        digests = b"".join(map(xxh3_128_digest, as_bytes(self.words.distinct)))
+    def __init__(self, stored: pa.Table):
+        self.number, words, codes, bounds = stored.drop_columns("doc_ids").to_pylist()[0].values()
+        self.doc_ids, distinct = stored["doc_ids"][0].values, words.split(b" ")
+        spelled = pa.array(distinct, pa.binary()).view(pa.string())
+        self.words = Words(spelled, np.frombuffer(codes, "<i4"), np.frombuffer(bounds, "<i8"))
+        digests = b"".join(map(xxh3_128_digest, distinct))
         self._word_hashes = np.frombuffer(digests, "<u8").reshape(-1, 2).T
 
     def fitting(self, length: int) -> np.ndarray:
@@ -351,10 +371,15 @@ class _Block:
         starts = np.flatnonzero(candidates)
         lanes = self._word_hashes if level.deciding else self._word_hashes[:1]
         hashes = [_window_hashes(lane[self.words.codes], level.length)[starts] for lane in lanes]
-        order = np.lexsort(hashes[::-1])
+        order = _sorting_order(hashes)
         return starts[order], run_starts(hashes, order), [lane[order] for lane in hashes]
 
 
+def _sorting_order(columns: list[np.ndarray]) -> np.ndarray:
+    """Only a deciding level has several columns, and only there must ties keep their order."""
+    return np.argsort(columns[0]) if len(columns) == 1 else np.lexsort(columns[::-1])
+
+
 def _window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hashes of all windows from those of their words, by mixing halves that may overlap."""
     reached = 1
