@@ -1,12 +1,13 @@
 """Finds the closest listed product for each withdrawn one, exactly, as a top-1 similarity join.
 
-Three things keep the work small, even within a large family of similar products:
+Four things keep the work small, even within a large family of similar products:
 
 1. Only lines that both a withdrawn and a listed product have can be shared. Products that agree in
    those, and in how many others they have, are interchangeable and are searched as one set.
 2. Equal sets are settled first. The threshold then falls step by step, each time only for the sets
    that are still unmatched, so a set with a close partner never meets its distant ones.
 3. Each set's most promising candidate is verified first, and then only those that could beat it.
+4. Both are picked in the tasks that find the candidates, so no other pair is shuffled or stored.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def _two_sided_sets(gone: Catalog, listed: Catalog) -> DataFrame:
 
 def _closest_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """``set_a, first, similarity``: the best match of each withdrawn set that has one."""
-    wanted, offered = sets.where("gone"), sets.where("NOT gone")
+    wanted, offered = sets.where("gone").drop("first"), sets.where("NOT gone")
     whole = wanted.where("unshared = 0").selectExpr("set_id AS set_a", "shape")
     matches = [stage(whole.join(offered, "shape").selectExpr("set_a", "first", "1D AS similarity"))]
     for level in [*(high for high in _HIGHER_THRESHOLDS if high > threshold), threshold]:
@@ -86,30 +87,41 @@ def _best_matches(
     wanted: DataFrame, offered: DataFrame, sets: DataFrame, level: float
 ) -> DataFrame:
     """The best match of each wanted set that has any at this level of similarity."""
-    pairs = run_concurrently(
-        sets.sparkSession,
-        lambda: bounded_pairs(wanted, offered, level),
-        lambda: bounded_pairs(offered, wanted, level).toDF("set_b", "set_a", "ceiling"),
-    )
-    distinct = union_all(pairs).groupBy("set_a", "set_b").agg(F.max("ceiling").alias("ceiling"))
-    firsts = offered.selectExpr("set_id AS set_b", "first")
-    candidates = skew_join(stage(distinct), firsts, "set_b")
-
-    most_promising = F.expr("min(struct(-ceiling, first, set_b)) AS best")
-    favorites = candidates.groupBy("set_a").agg(most_promising)
-    tried = stage(with_similarity(favorites.select("set_a", "best.first", "best.set_b"), sets))
-    bars = tried.selectExpr("set_a", "first AS leader", "similarity AS bar")
-    rivals = (
-        skew_join(candidates, bars, "set_a")
-        .where("(ceiling > bar AND first <> leader) OR (ceiling = bar AND first < leader)")
-        .select("set_a", "first", "set_b")
+    favorites = (
+        _candidates(wanted, offered, level)
+        .groupBy("set_a")
+        .agg(F.expr("min(struct(-ceiling, first, set_b, ceiling)) AS best"))
+        .select("set_a", "best.first", "best.set_b", "best.ceiling")
     )
+    verified = stage(with_similarity(stage(favorites), sets))
+
+    # A favorite that reaches its ceiling has no rival.
+    doubtful = verified.where("similarity < ceiling")
+    if not doubtful.isEmpty():
+        bars = doubtful.selectExpr("set_a AS set_id", "first AS leader", "similarity AS bar")
+        rivals = (
+            _candidates(stage(wanted.join(bars, "set_id")), offered, level, "leader", "bar")
+            .where("(ceiling > bar AND first <> leader) OR (ceiling = bar AND first < leader)")
+            .groupBy("set_a", "first", "set_b")
+            .agg(F.max("ceiling").alias("ceiling"))
+        )
+        verified = verified.unionByName(with_similarity(stage(rivals), sets))
     return (
-        tried.unionByName(with_similarity(stage(rivals), sets))
-        .where(F.col("similarity") >= level)
+        verified.where(F.col("similarity") >= level)
         .groupBy("set_a")
         .agg(
             F.expr("min(struct(-similarity, first)).first AS first"),
             F.expr("max(similarity) AS similarity"),
         )
     )
+
+
+def _candidates(wanted: DataFrame, offered: DataFrame, level: float, *carried: str) -> DataFrame:
+    """Pairs of a wanted ``set_a`` and an offered ``set_b`` of any size, with its ``first`` id."""
+    columns = ["first", *carried]
+    with_longer, with_shorter = run_concurrently(
+        wanted.sparkSession,
+        lambda: bounded_pairs(wanted, offered, level, columns),
+        lambda: bounded_pairs(offered, wanted, level, columns),
+    )
+    return with_longer.unionByName(with_shorter.toDF("set_b", "set_a", "ceiling", *columns))

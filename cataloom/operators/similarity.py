@@ -10,6 +10,7 @@ Their sizes, the places of the shared lines and a bitmap of each set rule out mo
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 from itertools import batched
 
@@ -67,10 +68,13 @@ def candidate_sets(shorter: DataFrame, longer: DataFrame, threshold: float) -> D
     return stage_if_large(bounded_pairs(shorter, longer, threshold).drop("ceiling").distinct())
 
 
-def bounded_pairs(shorter: DataFrame, longer: DataFrame, threshold: float) -> DataFrame:
+def bounded_pairs(
+    shorter: DataFrame, longer: DataFrame, threshold: float, carried: Sequence[str] = ()
+) -> DataFrame:
     """``set_a, set_b, ceiling``: the candidates, once for each signature that they share.
 
-    If a pair reaches the threshold, its similarity is at most the greatest of its ceilings.
+    If a pair reaches the threshold, its similarity is at most the greatest of its ceilings. The
+    columns ``carried``, each of which only one side has, come along so that pairs need no join.
 
     Of two sets of one size, that with the smaller id counts as shorter. A set shares at least ``t``
     of its lines with a similar shorter one, and ``2t / (1 + t)`` with a similar longer one.
@@ -81,8 +85,8 @@ def bounded_pairs(shorter: DataFrame, longer: DataFrame, threshold: float) -> Da
     limit, t, whole = _LONGEST_TWO_LINE_SET, least.numerator, least.denominator
     shortest_partner = f"(size * {t} + {whole - 1}) DIV {whole}"
     pairs = _many_to_many(
-        _signatures(longer, "b", least, int(limit / least), shortest_partner),
-        _signatures(shorter, "a", 2 * least / (1 + least), limit, "size"),
+        _signatures(longer, "b", least, int(limit / least), shortest_partner, carried),
+        _signatures(shorter, "a", 2 * least / (1 + least), limit, "size", carried),
         "signature",
     )
     # Each sharable line flips one bit of a bitmap, so sets differ in at least as many as bits.
@@ -91,9 +95,9 @@ def bounded_pairs(shorter: DataFrame, longer: DataFrame, threshold: float) -> Da
     most_shared = f"least(reach_a, reach_b, (sharable_a + sharable_b - {flipped}) DIV 2)"
     return (
         pairs.where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-        .selectExpr("set_a", "set_b", "size_a + size_b AS sizes", f"{most_shared} AS shared")
+        .selectExpr("*", "size_a + size_b AS sizes", f"{most_shared} AS shared")
         .where(f"shared * {whole + t} >= sizes * {t}")
-        .selectExpr("set_a", "set_b", "shared / (sizes - shared) AS ceiling")
+        .selectExpr("set_a", "set_b", "shared / (sizes - shared) AS ceiling", *carried)
     )
 
 
@@ -163,7 +167,12 @@ def _distinct_sets(products: DataFrame) -> DataFrame:
 
 
 def _signatures(
-    sets: DataFrame, side: str, overlap: Fraction, two_line_limit: int, least_size: str
+    sets: DataFrame,
+    side: str,
+    overlap: Fraction,
+    two_line_limit: int,
+    least_size: str,
+    carried: Sequence[str],
 ) -> DataFrame:
     """The signatures of sets that must share ``overlap`` of their lines with a partner.
 
@@ -177,19 +186,20 @@ def _signatures(
     # A line signs together with each later line of the prefix. It signs by itself in a long set,
     # and in one so short that a single shared line may be enough.
     alone = f"size > {_LONGEST_TWO_LINE_SET} OR size * {overlap.numerator} <= {overlap.denominator}"
-    partners = f"slice(prefix, first + 1, IF(size <= {two_line_limit}, size(prefix), 1))"
+    partners = f"slice(prefix, onset + 1, IF(size <= {two_line_limit}, size(prefix), 1))"
     bands = f"sequence(int(log({_BAND_RATIO}, {least_size})), int(log({_BAND_RATIO}, size)))"
     bit = "int(shiftright(line, (word >> 1) * 7) & 127)"
     bits = f"""transform(sequence(0, {2 * _BITMAPS - 1}), word -> aggregate(
         filter(lines, (line, n) -> n >= unshared AND {bit} DIV 64 = word % 2),
         0L, (flipped, line) -> flipped ^ shiftleft(1L, {bit} % 64)))"""
+    own = [column for column in carried if column in sets.columns]
     return (
-        sets.select("set_id", "lines", "unshared")
+        sets.select("set_id", "lines", "unshared", *own)
         .selectExpr("*", "bigint(size(lines)) AS size", f"{bits} AS bits")
         .selectExpr("*", f"greatest({prefix_length} - unshared, 0) AS signing")
         .selectExpr("*", "slice(lines, unshared + 1, signing) AS prefix")
         .selectExpr("*", "posexplode(prefix) AS (place, line)")
-        .selectExpr("*", f"IF({alone}, place, place + 1) AS first")
+        .selectExpr("*", f"IF({alone}, place, place + 1) AS onset")
         .selectExpr("*", f"posexplode({partners}) AS (step, partner)")
         .selectExpr("*", f"explode({bands}) AS band")
         .selectExpr(
@@ -197,7 +207,8 @@ def _signatures(
             f"size AS size_{side}",
             f"size - unshared AS sharable_{side}",
             f"bits AS bits_{side}",
-            f"size - unshared - first - step + int(partner <> line) AS reach_{side}",
+            f"size - unshared - onset - step + int(partner <> line) AS reach_{side}",
             "xxhash64(line, partner, band) AS signature",
+            *own,
         )
     )

@@ -115,22 +115,32 @@ def test_a_withdrawn_product_gets_the_most_similar_listed_one(spark, near_copies
     assert_best_replacements(spark, near_copies, ("-0", "-9", "-13"))
 
 
-def test_a_large_family_verifies_few_pairs_for_each_withdrawn_product(
+def test_replacements_with_the_plans_for_large_catalogs(spark, near_copies, large_plans):
+    assert_best_replacements(spark, near_copies, ("-5", "-8", "-9", "-12", "-13"))
+
+
+def test_a_large_family_stores_and_verifies_few_pairs_for_each_withdrawn_product(
     spark, location_of, monkeypatch
 ):
     def counting(pairs, sets, with_similarity=replacements.with_similarity):
         verified.append(pairs.count())
         return with_similarity(pairs, sets)
 
-    random, lines, verified = Random(6), [], []
+    def measuring(rows, stage=replacements.stage):
+        stored.append((table := stage(rows)).count())
+        return table
+
+    random, lines, verified, stored = Random(6), [], [], []
     for number in range(2000):
         values = dict.fromkeys(range(30), 0) | {30: number}
         values |= {name: random.randint(1, 4) for name in random.sample(range(30), 2)}
         lines += [(f"P{number}", "0", str(name), str(value)) for name, value in values.items()]
     location = location_of(ext_lines=lines, ext_terms=[(str(n), str(n)) for n in range(2000)])
     monkeypatch.setattr(replacements, "with_similarity", counting)
+    monkeypatch.setattr(replacements, "stage", measuring)
     assert_best_replacements(spark, location, tuple("123456789"))
     assert sum(verified) < 5 * 200
+    assert max(stored) <= len(lines)
 
 
 def test_replacements_compare_texts_and_one_line_may_be_enough(spark, location_of):
