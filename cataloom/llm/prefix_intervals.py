@@ -13,7 +13,7 @@ few distinct pieces and splits the group for the next round.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import batched, chain, count, groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
@@ -48,23 +48,23 @@ class _Piece(NamedTuple):
 
 
 def prefix_intervals(
-    strings: Sequence[bytes], twice: Iterable[bool]
-) -> Iterator[tuple[int, slice]]:
-    """Walk the interval tree of sorted strings bottom-up: each common length, and whose it is.
+    common: Iterable[int], repeated: Iterable[int]
+) -> Iterator[tuple[int, int, int]]:
+    """Walk the interval tree of sorted strings bottom-up: each common length, its first and stop.
 
-    A string that occurs ``twice`` or more is an interval by itself, of its whole length.
+    ``common`` is how far each string agrees with the next, or -1 where a tree ends. ``repeated`` is
+    the length of a string that occurs twice or more, and so is an interval by itself, or else -1.
     """
-    common = [*(common_prefix(a, b) for a, b in pairwise(strings)), -1]
     open_intervals = [(-1, 0)]
-    for index, (string, repeated) in enumerate(zip(strings, twice)):
-        if repeated and len(string) > open_intervals[-1][0]:
-            open_intervals.append((len(string), index))
+    for index, (shared, whole) in enumerate(zip(common, repeated)):
+        if whole > open_intervals[-1][0]:
+            open_intervals.append((whole, index))
         first = index
-        while open_intervals[-1][0] > common[index]:
+        while open_intervals[-1][0] > shared:
             length, first = open_intervals.pop()
-            yield length, slice(first, index + 1)
-        if open_intervals[-1][0] < common[index]:
-            open_intervals.append((common[index], first))
+            yield length, first, index + 1
+        if open_intervals[-1][0] < shared:
+            open_intervals.append((shared, first))
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -197,7 +197,9 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _left_diverse_intervals(pieces: list[_Piece]) -> Iterator[tuple[bytes, bytes, int]]:
     groups, piece_ids, ends_twice, lefts, texts = zip(*pieces)
-    for length, members in prefix_intervals(texts, ends_twice):
-        if not 0 <= min(lefts[members]) == max(lefts[members]):
-            repeat_id = xxh3_128_digest(groups[0] + texts[members.start][:length])
-            yield from ((repeat_id, piece_id, length) for piece_id in piece_ids[members])
+    common = [*(common_prefix(a, b) for a, b in pairwise(texts)), -1]
+    repeated = (len(text) if twice else -1 for text, twice in zip(texts, ends_twice))
+    for length, first, stop in prefix_intervals(common, repeated):
+        if not 0 <= min(lefts[first:stop]) == max(lefts[first:stop]):
+            repeat_id = xxh3_128_digest(groups[0] + texts[first][:length])
+            yield from ((repeat_id, piece_id, length) for piece_id in piece_ids[first:stop])

@@ -23,21 +23,19 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain, groupby, pairwise
-from operator import attrgetter
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from cataloom.llm.anchored_suffixes import RANGES, AnchoredSuffixes, whole_anchors
 from cataloom.llm.arrays import small_batches
 from cataloom.llm.bloom import BloomFilter
 from cataloom.llm.corpus import row_key, text_or_empty
-from cataloom.llm.prefix_intervals import as_batches, byte_ranges, maximal_repeats, prefix_intervals
+from cataloom.llm.prefix_intervals import byte_ranges, maximal_repeats
 from cataloom.plans.reshape import union_all
 from cataloom.plans.skew import skew_join
 from cataloom.plans.staging import release, short_lived_shuffles, stage, stage_result
@@ -54,28 +52,13 @@ _ANCHOR_BYTES = 64
 _STRETCH = 1 << 16
 
 _SEGMENTS = "anchor long, segment binary, length int, anchor_at int, starts array<int>"
-_RANGES = pa.schema({"segment": pa.binary(), "offset": pa.int32(), "length": pa.int32()})
-
-
-class _Suffix(NamedTuple):
-    """A distinct segment, cut in two where its anchor begins."""
-
-    anchor: int
-    segment: bytes
-    copies: int
-    before: bytes
-    text: bytes
-
-
-# A segment, and an offset and a length within it.
-_Range = tuple[bytes, int, int]
 
 
 @dataclass(frozen=True)
 class _Search:
-    """What to look for, and what to ``report`` of each anchor's sorted suffixes."""
+    """What to look for, and what to ``report`` of the sorted suffixes."""
 
-    report: Callable[[list[_Suffix], int], Iterator[_Range]]
+    report: Callable[[AnchoredSuffixes], pa.RecordBatch]
     min_length: int
     anchor_bytes: int
     max_anchor_segments: int
@@ -97,9 +80,9 @@ def repeat_groups(
     and its places are listed once. Repeats nest, so near copies can have more than they have bytes.
     """
     texts, anchor_bytes = _texts(docs), min(_ANCHOR_BYTES, min_length)
+    search = _Search(AnchoredSuffixes.repeat_starts, min_length, anchor_bytes, max_anchor_segments)
 
     def whole_repeats() -> DataFrame:
-        search = _Search(_repeat_starts, min_length, anchor_bytes, max_anchor_segments)
         starts = stage(_repeats(texts, search).select("key", "start").distinct())
         _, touched = BloomFilter.of_values(starts, "key").split(texts, "key")
         distinct = stage(touched.groupBy("key", "text").agg(F.sum("copies").alias("copies")))
@@ -119,7 +102,7 @@ def remove_repeats(
     share an id, or lack one, are still judged by their own texts.
     """
     texts, anchor_bytes = _texts(docs), min(_ANCHOR_BYTES, min_length)
-    search = _Search(_covered_parts, min_length, anchor_bytes, max_anchor_segments)
+    search = _Search(AnchoredSuffixes.covered_parts, min_length, anchor_bytes, max_anchor_segments)
     runs = stage_result(docs.sparkSession, lambda: _covered_runs(_repeats(texts, search)))
     untouched, suspects = BloomFilter.of_values(runs, "key").split(texts, "key")
     between_runs = byte_ranges(
@@ -207,11 +190,8 @@ def _scan_suffixes(segments: DataFrame, search: _Search) -> DataFrame:
     """``segment, offset, length`` for the maximal repeats of each anchor's segments."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(map(_Suffix, *batch.to_pydict().values()) for batch in batches)
-        # A repeated input row gives its segments twice.
-        arrays = (list(dict.fromkeys(group)) for _, group in groupby(rows, attrgetter("anchor")))
-        found = chain.from_iterable(search.report(array, search.min_length) for array in arrays)
-        return as_batches(found, _RANGES)
+        for rows in whole_anchors(batches):
+            yield search.report(AnchoredSuffixes(rows, search.min_length))
 
     return (
         segments.selectExpr(
@@ -223,50 +203,10 @@ def _scan_suffixes(segments: DataFrame, search: _Search) -> DataFrame:
         )
         .repartition("anchor")
         .sortWithinPartitions("anchor", "suffix")
-        .mapInArrow(scan, from_arrow_schema(_RANGES))
+        .mapInArrow(scan, RANGES)
     )
 
 
-def _covered_parts(array: list[_Suffix], min_length: int) -> Iterator[_Range]:
-    """What the maximal repeats cover of each segment: one range, since all of them hold its anchor.
-
-    Repeats nest, so that near copies have many more occurrences than ranges.
-    """
-    covered: dict[bytes, tuple[int, int]] = {}
-    for segment, offset, length in _segment_repeats(array, min_length):
-        start, end = covered.get(segment, (offset, offset))
-        covered[segment] = min(start, offset), max(end, offset + length)
-    return ((segment, start, end - start) for segment, (start, end) in covered.items())
-
-
-def _repeat_starts(array: list[_Suffix], min_length: int) -> Iterator[_Range]:
-    """The distinct windows with which the maximal repeats begin."""
-    repeats = _segment_repeats(array, min_length)
-    return iter({(segment, offset, min_length) for segment, offset, _ in repeats})
-
-
-def _segment_repeats(array: list[_Suffix], min_length: int) -> Iterator[_Range]:
-    """The occurrences of the maximal repeats among one anchor's sorted suffixes."""
-    for right, members in _intervals([suffix.text for suffix in array], array):
-        # Each interval of the reversed left contexts is a set of occurrences that agree on exactly
-        # that many bytes to the left, so that their next byte there is diverse.
-        reaching = (suffix for suffix in members if len(suffix.before) + right >= min_length)
-        leftward = sorted(reaching, key=lambda suffix: suffix.before[::-1])
-        for left, group in _intervals([suffix.before[::-1] for suffix in leftward], leftward):
-            if left + right < min_length:
-                continue
-            # A set that agrees on its next byte to the right is found in a deeper interval.
-            following = {suffix.text[right : right + 1] for suffix in group}
-            if len(following) > 1 or following == {b""}:
-                for suffix in group:
-                    yield suffix.segment, len(suffix.before) - left, left + right
-
-
-def _intervals(strings: list[bytes], suffixes: list[_Suffix]) -> Iterator[tuple[int, list]]:
-    for length, members in prefix_intervals(strings, (suffix.copies > 1 for suffix in suffixes)):
-        yield length, suffixes[members]
-
-
 def _covered_runs(occurrences: DataFrame) -> DataFrame:
     """``key, removed``: a text's occurrences, merged where they overlap or touch."""
     in_order = Window.partitionBy("key").orderBy("start", "end")
