@@ -92,6 +92,25 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows, having):
+    """Run ``rows``, and count those that cross a shuffle with all of the columns ``having``."""
+
+    def walk(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return walk(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return walk(node.plan())
+        children = node.children()
+        moved = sum(walk(children.apply(place)) for place in range(children.size()))
+        if kind == "ShuffleExchangeExec" and {*having} <= {*node.schema().fieldNames()}:
+            moved += node.metrics().apply("shuffleRecordsWritten").value()
+        return moved
+
+    rows.collect()
+    return walk(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}

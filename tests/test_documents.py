@@ -247,3 +247,21 @@ def test_one_id_is_filtered_in_every_scan_that_has_product_ids(kitchen):
         if "FileScan parquet [prodid" in line
     ]
     assert scans and all("= kettle" in scan for scan in scans)
+
+
+def test_common_lines_cross_the_shuffle_as_codes(catalog_of, request):
+    values = ["yes", "twice", "null", "unknown", "long"]
+    catalog = catalog_of(
+        ext_lines=[(f"P{n}", "h", "h", value) for n in range(9) for value in (*values, f"own{n}")],
+        main_lines=[(f"P{n}", "h", "h", order) for n in range(9) for order in (None, 1, 1, n)],
+        main_terms=[("h", "Name")],
+        ext_terms=[
+            *[("h", "Name"), ("yes", "Yes"), ("twice", "Yes"), ("twice", "No"), ("null", None)],
+            *[("long", "Very " * 200), *((f"own{n}", str(n)) for n in range(9))],
+        ],
+    )
+    expected = rows_of(product_documents(catalog))
+    request.getfixturevalue("large_plans")
+    documents = product_documents(catalog)
+    assert all(f"{name}_spec_code" in physical_plan(documents) for name in ("main", "ext"))
+    assert rows_of(documents) == expected

@@ -13,7 +13,7 @@ from cataloom.plans.concurrency import map_concurrently
 from cataloom.plans.pivot import pivot_all
 from cataloom.plans.reshape import literal_table
 from cataloom.plans.sizing import HOT_KEY_SETTING
-from cataloom.plans.skew import colocate, hot_keys, skew_join
+from cataloom.plans.skew import colocate, hot_keys, sifted_join, skew_join
 from cataloom.plans.staging import (
     release,
     shared_folder,
@@ -23,7 +23,7 @@ from cataloom.plans.staging import (
     staging_scope,
 )
 from cataloom.plans.windows import OrderedGroups, with_group_totals
-from tests.support import assert_rows, physical_plan, rows_of, session_settings
+from tests.support import assert_rows, physical_plan, rows_of, session_settings, shuffled_rows
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -104,6 +104,18 @@ def test_a_few_rows_filter_a_large_lookup_before_any_shuffle(spark, how):
     assert rows_of(joined) == rows_of(rows.join(lookup.where("key < 10"), "key", how))
 
 
+@pytest.mark.parametrize("words", [1, 1000], ids=["full filter", "roomy filter"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sifted_join_equals_a_plain_one(spark, large_plans, monkeypatch, how, words):
+    monkeypatch.setattr("cataloom.plans.bloom._SIFTING_WORDS", words)
+    rows = spark.range(2000).selectExpr("nullif(id % 1000, 7) AS key", "id AS n")
+    lookup = spark.range(60).selectExpr("int(nullif(id % 50, 9)) AS key", "id AS m")
+    joined = sifted_join(rows, lookup, "key", how)
+    moved = shuffled_rows(joined, ["n"])
+    assert moved > 500 if words == 1 else 96 <= moved < 110
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+
+
 def test_a_hot_key_is_aggregated_before_it_is_shuffled(spark, large_plans):
     def first_step(key):
         rows = spark.range(100).selectExpr(f"{key} AS key", "id % 2 AS n")
