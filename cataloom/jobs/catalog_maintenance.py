@@ -9,8 +9,11 @@ from cataloom.operators.near_misses import apply_repairs, id_repairs
 from cataloom.operators.selection import ProductIds, select_products
 from cataloom.operators.specs import SPEC_TABLES
 from cataloom.operators.vocabulary import apply_term_mapping, term_mapping
+from cataloom.plans.bloom import sift
+from cataloom.plans.concurrency import map_concurrently
 from cataloom.plans.reshape import literal_table, union_all
-from cataloom.plans.staging import staging_scope
+from cataloom.plans.sizing import is_small
+from cataloom.plans.staging import stage, staging_scope
 from cataloom.sources.catalog import Catalog, write_catalog
 from cataloom.sources.schemas import CATALOG_TABLES, TableSchema
 from cataloom.sources.tables import Table
@@ -44,8 +47,10 @@ def remove_repeated_rows(catalog: Catalog, target: str) -> DataFrame:
     Rows that share a key but differ all stay, since only an editor can choose among them.
     Returns ``table_name, rows_in, rows_kept`` for the ten tables.
     """
-    unique = {table: catalog[table].distinct() for table in CATALOG_TABLES if table != "content"}
-    return _row_counts(catalog, write_catalog(catalog.replace(**unique), target))
+    tables = {table: catalog[table] for table in CATALOG_TABLES if table != "content"}
+    with staging_scope(catalog.spark):
+        unique = dict(zip(tables, map_concurrently(catalog.spark, _each_once, tables.values())))
+        return _row_counts(catalog, write_catalog(catalog.replace(**unique), target))
 
 
 def compact_vocabularies(catalog: Catalog, target: str) -> DataFrame:
@@ -77,6 +82,20 @@ def repair_near_misses(catalog: Catalog, target: str) -> DataFrame:
     return repairs.read()
 
 
+def _each_once(rows: DataFrame) -> DataFrame:
+    """The distinct rows. Hashes are compared first, so that only rows that may repeat move."""
+    if is_small(rows):
+        return rows.distinct()
+    hashed = rows.withColumn("_hash", F.hash(*rows.columns))
+    # Counting before the shuffle would make nothing smaller.
+    counts = hashed.select("_hash").repartition("_hash").groupBy("_hash").count()
+    repeated = stage(counts.where("count > 1").select("_hash"))
+    single, suspects = sift(hashed, repeated, ["_hash"])
+    if single is None:
+        single, suspects = (hashed.join(repeated, "_hash", how) for how in ("anti", "semi"))
+    return single.drop("_hash").unionByName(suspects.drop("_hash").distinct())
+
+
 def _row_counts(given: Catalog, kept: Catalog) -> DataFrame:
     names = [(schema.name,) for schema in CATALOG_TABLES.values()]
     tallies = [

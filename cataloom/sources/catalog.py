@@ -125,7 +125,7 @@ def write_catalog(catalog: Catalog, target: str, *tables: str) -> Catalog:
 
         def write(table: str) -> tuple[str, DataFrame]:
             path = f"{folder}/{CATALOG_TABLES[table].name}.parquet"
-            catalog[table].write.parquet(path)
+            catalog[table].write.parquet(path, compression="zstd")
             return table, spark.read.schema(CATALOG_TABLES[table].ddl).parquet(path)
 
         written = map_concurrently(spark, write, tables or CATALOG_TABLES)
