@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cataloom.codes import IMAGE, XML_TYPES
+from cataloom.operators.content import of_types
+from cataloom.operators.images import image_attributes
 from cataloom.operators.selection import ASSET_TABLES, products_using
 from cataloom.operators.vocabulary import VOCABULARIES
 from cataloom.plans.reshape import union_all
-from cataloom.plans.skew import skew_join
+from cataloom.plans.skew import sifted_join
 from cataloom.plans.staging import stage, stage_if_large
 from cataloom.sources.catalog import PRODUCT_TABLES, Catalog
 
@@ -55,13 +58,13 @@ def changed_products(before: Catalog, after: Catalog) -> DataFrame:
 
     New and withdrawn products are among them. Every other product has the same document in both.
     """
-    changes = stage(changed_keys(before, after))
+    changes = stage(changed_keys(_shown(before), _shown(after)))
 
     def changed(table: str, column: str) -> DataFrame:
         return changes.where(F.col("table") == table).select(F.col("key").alias(column))
 
     def rows_using(table: str, column: str, target: str) -> DataFrame:
-        return skew_join(after[table], changed(target, column), column, "left_semi")
+        return sifted_join(after[table], changed(target, column), column, "left_semi")
 
     assets = [changed(table, "contentguid") for table in ASSET_TABLES]
     assets.append(rows_using("attributes", "metavalueid", "attribute_values").select("contentguid"))
@@ -71,3 +74,12 @@ def changed_products(before: Catalog, after: Catalog) -> DataFrame:
     for terms, lines, roles in VOCABULARIES.values():
         products += [rows_using(lines, column, terms).select("prodid") for column in roles]
     return union_all(products).dropna().distinct()
+
+
+def _shown(catalog: Catalog) -> Catalog:
+    """The catalog without the kinds of assets and attributes that no document shows."""
+    return catalog.require().replace(
+        assets=of_types(catalog.assets, [IMAGE]),
+        attributes=image_attributes(catalog),
+        content=of_types(catalog.content, XML_TYPES),
+    )

@@ -7,6 +7,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cataloom.operators.content import links_to
 from cataloom.operators.specs import EXT_ROLES, MAIN_ROLES, used_term_ids
 from cataloom.plans.concurrency import map_concurrently
 from cataloom.plans.reshape import literal_table, union_all
@@ -43,9 +44,7 @@ def product_ids(catalog: Catalog) -> DataFrame:
 
 def products_using(catalog: Catalog, assets: DataFrame) -> DataFrame:
     """The ``prodid`` of every link to one of the given ``contentguid`` values."""
-    wanted = assets.selectExpr("contentguid")
-    used = skew_join(catalog.links.dropna(), wanted, "contentguid", "left_semi", like=catalog.links)
-    return used.select("prodid")
+    return links_to(catalog, assets.selectExpr("contentguid"), "left_semi").select("prodid")
 
 
 class Selection:

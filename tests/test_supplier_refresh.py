@@ -3,6 +3,7 @@
 import pytest
 
 from cataloom import Catalog, CatalogError, PublishedDocuments, product_documents
+from cataloom.operators.changes import changed_products
 from tests.support import assert_rows, rows_of, stopped_before_finishing
 
 
@@ -40,6 +41,20 @@ def test_a_refresh_can_be_stopped_and_repeated(spark, catalog_of, tmp_path):
     assert published.table.version() == last_version and published.changes(last_version).isEmpty()
 
 
+def test_assets_and_attributes_that_no_document_shows_reach_no_product(catalog_of, large_plans):
+    def version(text):
+        return catalog_of(
+            assets=[("manual", 12, text), ("retyped", 15 if text == "old" else 12, "url")],
+            attributes=[("converted", 6, text), ("resized", 3, text)],
+            links=[(guid, guid) for guid in ("manual", "retyped", "converted", "resized")],
+            ext_lines=[("reworded", "a", "a", "b"), ("same", "a", "a", "a")],
+            ext_terms=[("a", "Same"), ("b", text)],
+        )
+
+    reached = changed_products(version("old"), version("new"))
+    assert_rows(reached, [("retyped",), ("resized",), ("reworded",)])
+
+
 def test_an_unfit_catalog_fails_before_anything_is_written(spark, catalog_of, tmp_path):
     published = PublishedDocuments(spark, str(tmp_path / "published"))
     unfit = Catalog(spark, lambda name: spark.range(1))
