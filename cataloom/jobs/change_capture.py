@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cataloom.functions.json_text import json_value
 from cataloom.plans.concurrency import map_concurrently
 from cataloom.plans.reshape import union_all
-from cataloom.plans.skew import skew_join
+from cataloom.plans.skew import sifted_join
 from cataloom.plans.staging import staging_scope
 from cataloom.sources.catalog import Catalog, read_catalog, write_catalog
 from cataloom.sources.schemas import CATALOG_TABLES, TableSchema
@@ -83,7 +83,7 @@ def _updated(rows: DataFrame, feed: DataFrame, schema: TableSchema) -> DataFrame
         F.from_json("row_json", schema.ddl, {"mode": "FAILFAST"}).alias("row"), "new_count"
     )
     # As structs, rows match even where their values are null.
-    unchanged = skew_join(rows.select(F.struct("*").alias("row")), changes, "row", "left_anti")
+    unchanged = sifted_join(rows.select(F.struct("*").alias("row")), changes, "row", "left_anti")
     last = f"least(first + {_COPIES_AT_ONCE - 1}, new_count)"
     copies = (
         changes.where("new_count > 0")

@@ -3,11 +3,12 @@
 import pytest
 
 from cataloom import CatalogError, read_catalog
+from cataloom.jobs import change_capture
 from cataloom.jobs.change_capture import apply_change_feed, row_changes, write_change_feed
 from cataloom.operators.changes import changed_products
 from cataloom.sources.catalog import read_next_catalog, write_catalog
 from cataloom.sources.schemas import CATALOG_TABLES
-from tests.support import assert_rows, rows_of, stopped_before_finishing
+from tests.support import assert_rows, rows_of, shuffled_rows, stopped_before_finishing
 
 UNCHANGED = {
     "links": [
@@ -85,3 +86,19 @@ def test_a_feed_gives_the_next_catalog_however_often_it_is_applied(spark, rough_
         apply_change_feed(feed, stored)
         updated = read_catalog(spark, stored)
         assert {table: rows_of(updated[table]) for table in CATALOG_TABLES} == expected
+
+
+def test_rows_that_a_feed_leaves_alone_are_not_shuffled(
+    catalog_of, large_plans, monkeypatch, tmp_path
+):
+    def measuring(catalog, *arguments):
+        moved.append(shuffled_rows(catalog.links, ["row"]))
+        return write_catalog(catalog, *arguments)
+
+    same, moved = [("gone", None), *((f"P{n}", "asset") for n in range(1000))], []
+    before, after = catalog_of(links=[*same, (None, "gone")]), catalog_of(links=[*same, same[1]])
+    feed, stored = write_change_feed(before, after, str(tmp_path)).read(), f"{tmp_path}/stored"
+    write_catalog(before, stored)
+    monkeypatch.setattr(change_capture, "write_catalog", measuring)
+    assert_rows(apply_change_feed(feed, stored).links, [*same, same[1]])
+    assert 0 < sum(moved) < 10
