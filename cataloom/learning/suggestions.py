@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.functions.scalars import words
-from cataloom.operators.content import TEXT_TABLES, per_product, shown_text
+from cataloom.operators.content import TEXT_TABLES, links_to, shown_text
 from cataloom.operators.spec_insights import ATTRIBUTE, spec_gaps, stated_values, value_shares
 from cataloom.operators.specs import (
     SPEC_TABLES,
@@ -27,7 +27,8 @@ from cataloom.operators.specs import (
 )
 from cataloom.plans.concurrency import run_concurrently
 from cataloom.plans.reshape import union_all
-from cataloom.plans.skew import skew_join
+from cataloom.plans.sizing import will_broadcast
+from cataloom.plans.skew import sifted_join, skew_join
 from cataloom.plans.staging import stage, stage_if_large
 from cataloom.plans.windows import with_group_totals
 from cataloom.sources.catalog import Catalog
@@ -47,15 +48,21 @@ def suggest_values(catalog: Catalog, min_coverage: float = 0.8) -> DataFrame:
     proposals the most trusted wins; ``confidence`` estimates its chance of being right.
     """
     catalog.require(*SPEC_TABLES, *TEXT_TABLES, "descriptions")
-    known, gaps, categories = run_concurrently(
+    stated, groups, gaps, categories = run_concurrently(
         catalog.spark,
-        lambda: stage(stated_values(catalog).where("category IS NOT NULL")),
+        lambda: stated_values(catalog).where("category IS NOT NULL"),
+        lambda: _peer_groups(catalog),
         lambda: stage(spec_gaps(catalog, min_coverage)),
         lambda: stage(product_categories(catalog)),
     )
+    # Values get their peers while they still lie together by product, which saves a shuffle.
+    known = stage(skew_join(stated, groups, "prodid", "left", like=catalog.ext_lines))
     # Only attributes that some product of a category lacks need to be learned for it.
     open_facets = stage(gaps.select(*_FACET).distinct())
     known = skew_join(known, open_facets, _FACET, "left_semi")
+    if not will_broadcast(open_facets):
+        # Each of the three readers would otherwise repeat that shuffle.
+        known = stage(known)
     shares = stage(value_shares(known))
 
     def own_statements() -> DataFrame:
@@ -65,7 +72,7 @@ def suggest_values(catalog: Catalog, min_coverage: float = 0.8) -> DataFrame:
     proposals = run_concurrently(
         catalog.spark,
         lambda: _from_statements(own_statements(), known, gaps),
-        lambda: _from_peers(_peer_groups(catalog), known, gaps),
+        lambda: _from_peers(groups, known, gaps),
         lambda: _from_category(shares, gaps),
     )
     best = F.expr("max(struct(confidence, evidence, lines)) AS best")
@@ -91,7 +98,7 @@ def _text_statements(catalog: Catalog, categories: DataFrame, shares: DataFrame)
     phrases = stage(shares.where("product_count > 1").select(*_FACET, "lines", phrase))
     in_descriptions = _quoted(standard_description(catalog), "prodid", "description", phrases)
     in_documents = _quoted(shown_text(catalog.content), "contentguid", "text", phrases)
-    found = union_all([in_descriptions, per_product(catalog, in_documents)])
+    found = union_all([in_descriptions, links_to(catalog, stage_if_large(in_documents))])
     mentions = stage_if_large(found.select("prodid", "phrase").distinct())
     matched = skew_join(skew_join(mentions, categories, "prodid"), phrases, ["category", "phrase"])
     return matched.selectExpr(*_SLOT, "lines", "'text' AS evidence")
@@ -108,7 +115,7 @@ def _quoted(texts: DataFrame, owner: str, text: str, phrases: DataFrame) -> Data
     leads = phrases.selectExpr(
         f"substring_index(phrase, ' ', {_LEAD_WORDS}) AS lead", "size(split(phrase, ' ')) AS length"
     )
-    begun = skew_join(runs, stage(leads.distinct()), "lead")
+    begun = sifted_join(runs, stage(leads.distinct()), "lead")
     whole = "array_join(slice(words, place.start + 1, place.length), ' ')"
     candidates = (
         begun.groupBy(owner)
@@ -121,18 +128,22 @@ def _quoted(texts: DataFrame, owner: str, text: str, phrases: DataFrame) -> Data
 
 def _from_statements(statements: DataFrame, known: DataFrame, gaps: DataFrame) -> DataFrame:
     """Statements about gaps, trusted as far as their like are right where the value is known."""
-    answers = known.where("is_first").selectExpr(*_SLOT, "lines AS answer")
-    checked = stage(skew_join(stage_if_large(statements), answers, _SLOT, "left"))
+    # Answers are only compared, so they travel as 64-bit hashes.
+    attribute = F.xxhash64(*ATTRIBUTE).alias("attribute")
+    answers = known.where("is_first").select("prodid", attribute, F.expr("xxhash64(lines) answer"))
+    asked = stage_if_large(statements).select("*", attribute)
+    answered = skew_join(asked, answers, ["prodid", "attribute"], "left")
+    checked = stage(answered.selectExpr(*statements.columns, "xxhash64(lines) = answer AS correct"))
     trust = checked.groupBy(*ATTRIBUTE, "evidence").agg(
-        F.expr("count_if(lines = answer) / (count(answer) + 1) AS confidence")
+        F.expr("count_if(correct) / (count(correct) + 1) AS confidence")
     )
-    unanswered = skew_join(checked.where("answer IS NULL"), gaps, _SLOT, "left_semi")
+    unanswered = skew_join(checked.where("correct IS NULL"), gaps, _SLOT, "left_semi")
     return skew_join(unanswered, stage_if_large(trust), [*ATTRIBUTE, "evidence"])
 
 
 def _peer_groups(catalog: Catalog) -> DataFrame:
     """``prodid, peers``: of the XML documents that a product shares, the one with fewest users."""
-    uses = stage_if_large(per_product(catalog, catalog.content.select("contentguid")).distinct())
+    uses = stage_if_large(links_to(catalog, catalog.content.select("contentguid")).distinct())
     shared = with_group_totals(uses, ["contentguid"], {"users": F.count("*")}).where("users > 1")
     closest = F.expr("min(struct(users, contentguid)).contentguid AS peers")
     return stage(shared.groupBy("prodid").agg(closest))
@@ -146,9 +157,9 @@ def _from_peers(groups: DataFrame, known: DataFrame, gaps: DataFrame) -> DataFra
     """
     question = ["peers", *ATTRIBUTE]
     asked = stage(skew_join(gaps, groups, "prodid"))
-    voters = skew_join(known.where("is_first"), groups, "prodid")
+    voters = known.where("is_first AND peers IS NOT NULL")
     majorities = (
-        skew_join(voters, asked.select(*question).distinct(), question, "left_semi", like=groups)
+        sifted_join(voters, asked.select(*question).distinct(), question, "left_semi", like=groups)
         .groupBy(*question, "lines")
         .agg(F.expr("count(*) AS votes"))
         .groupBy(*question)

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cataloom import read_catalog
+from cataloom.codes import CATEGORY_NAME
+from cataloom.learning import suggestions as suggesting
 from cataloom.learning.categories import propose_categories, score_catalog
 from cataloom.learning.suggestions import suggest_values
 from cataloom.learning.templates import template_clusters
 from cataloom.operators.specs import ext_spec_rows, product_categories
-from tests.support import assert_rows, rows_of, session_settings
+from tests.support import assert_rows, rows_of, session_settings, shuffled_rows
 
 
 @pytest.fixture
@@ -111,6 +113,31 @@ def test_suggestions_recover_hidden_values_better_than_the_category_alone(sample
     assert right.mean() == pytest.approx(checked.confidence.mean(), abs=0.1)
 
 
+def test_only_the_peers_of_a_gap_send_their_values(catalog_of, large_plans, monkeypatch):
+    def measuring(rows, stage_if_large=suggesting.stage_if_large):
+        if "voters" in rows.columns:
+            moved.append(shuffled_rows(rows, ["lines"]))
+        return stage_if_large(rows)
+
+    moved, colours = [], ["Red", "Blue", "Green"]
+    terms = [(text, text) for text in (CATEGORY_NAME, "Kettle", "Body", "Colour", *colours)]
+    catalog = catalog_of(
+        content=[(f"text{n}", 4, "<body>Boils water</body>") for n in range(100)],
+        links=[(f"P{n}", f"text{n // 3}") for n in range(300)],
+        main_lines=[(f"P{n}", CATEGORY_NAME, "Kettle", 1) for n in range(300)],
+        ext_lines=[
+            *((f"P{n}", "Body", "Colour", colours[n // 3 % 3]) for n in range(1, 300)),
+            ("P0", "Body", "Body", "Kettle"),
+        ],
+        main_terms=terms,
+        ext_terms=terms,
+    )
+    monkeypatch.setattr(suggesting, "stage_if_large", measuring)
+    expected = ("P0", "Body", "Colour", "Red", "similar_products", 0.75)
+    assert_rows(suggest_values(catalog), [expected])
+    assert 0 < sum(moved) < 10
+
+
 def test_rare_attributes_tell_templates_apart_among_any_number_of_common_ones(catalog_of):
     lines = [(f"common{n}", "0", str(name), "0") for n in range(4) for name in range(8200)]
     lines += [
