@@ -11,7 +11,7 @@ from cataloom.functions.json_text import enclose_members
 from cataloom.functions.scalars import byte_slice
 from cataloom.jobs.content_store import ContentStore
 from cataloom.operators.changes import changed_products
-from cataloom.operators.content import per_product, product_texts
+from cataloom.operators.content import links_to, product_texts
 from cataloom.operators.documents import product_sections
 from cataloom.operators.layout import (
     PICTURE_MEMBERS,
@@ -62,7 +62,9 @@ class PublishedDocuments:
         self.spark = spark
         self.folder = folder
         self.options = options
-        self.table = Table(spark, folder, DOCUMENTS, key=["prodid"], sort_by=["prodid"])
+        self.table = Table(
+            spark, folder, DOCUMENTS, key=["prodid"], sort_by=["prodid"], compression="zstd"
+        )
         self.change_log = Table(spark, folder, DOCUMENT_CHANGES)
         self._options_label = f"options-{crc32(repr(options).encode()):08x}"
         self._label_start = f"{self._options_label}-store-"
@@ -193,7 +195,7 @@ def _content(catalog: Catalog, store: ContentStore | None) -> DataFrame:
 
 
 def _table_rows(parts: DataFrame, catalog: Catalog, content: DataFrame) -> DataFrame:
-    delivered = per_product(catalog, content.select("contentguid", "modified_at").dropna())
+    delivered = links_to(catalog, content.select("contentguid", "modified_at").dropna())
     ages = delivered.groupBy("prodid").agg(F.expr("max(modified_at) AS content_as_of"))
     return parts.join(ages, "prodid", "left").select(
         *parts.drop(*_PARTS).columns,

@@ -14,6 +14,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cataloom.plans.bloom import sift
 from cataloom.plans.reshape import literal_table, union_all
 from cataloom.sources import filesystem, retention
 from cataloom.sources.schemas import TableSchema
@@ -41,7 +42,8 @@ class Table:
 
     Full copies have a folder for each value of ``partition_by``. With ``day``, a date column that
     is part of any key, every write has a folder for each day. ``sort_by`` orders each file's rows,
-    so that a filter on those columns skips most of its pages.
+    so that a filter on those columns skips most of its pages. ``compression`` names the codec for
+    the rows, in place of the session's.
     """
 
     def __init__(
@@ -53,6 +55,7 @@ class Table:
         partition_by: Sequence[str] = (),
         day: str | None = None,
         sort_by: Sequence[str] = (),
+        compression: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
@@ -60,6 +63,7 @@ class Table:
         self.partition_by = list(partition_by)
         self.day = day
         self.sort_by = list(sort_by)
+        self.compression = compression
         self.versions = VersionedFolder(spark, f"{folder}/{schema.name}")
 
     def version(self) -> int:
@@ -82,18 +86,26 @@ class Table:
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, self.key, "left_semi")
+            if keys is None:
+                return rows
+            return sift(rows, keys, self.key)[1].join(keys, self.key, "left_semi")
 
         live = self._live()
         retiring = [version for version in live if version.kind in _RETIRING_KINDS]
         if not self._paths(retiring, "keys", days):
             return wanted(self._rows(live, days)).select(*self.schema.columns)
-        rows = wanted(self._rows(live, days, _VERSION_OF_FILE.format("_written")))
+        # No change retires the rows of the newest upsert, or those written after it.
+        settled = live.index(retiring[0]) + 1
+        newest = wanted(self._rows(live[:settled], days))
+        older = wanted(self._rows(live[settled:], days, _VERSION_OF_FILE.format("_written")))
         retired = self._keys(retiring, days).selectExpr("*", _VERSION_OF_FILE.format("_retired"))
         retired = wanted(retired)
-        same_key = [rows[column] == retired[column] for column in self.key]
-        current = rows.join(retired, [*same_key, F.expr("_written < _retired")], "left_anti")
-        return current.select(*self.schema.columns)
+        spared, doubtful = sift(older, retired, self.key) if keys is None else (None, older)
+        retired = retired.withColumnsRenamed({column: f"_retired_{column}" for column in self.key})
+        same_key = [F.col(column) == F.col(f"_retired_{column}") for column in self.key]
+        kept = doubtful.join(retired, [*same_key, F.expr("_written < _retired")], "left_anti")
+        parts = [part for part in (spared, kept, newest) if part is not None]
+        return union_all(part.select(*self.schema.columns) for part in parts)
 
     def changed_keys(self, since: int) -> DataFrame | None:
         """The keys written or deleted after version ``since``.
@@ -197,12 +209,14 @@ class Table:
     def _scan(self, paths: Sequence[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=bool(self.day))
 
-    def _save(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    def _save(
+        self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str | None = None
+    ) -> None:
         if self.day:
             rows, partition_by = rows.withColumn(_DAY_FOLDER, F.col(self.day)), [_DAY_FOLDER]
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *self.sort_by)
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path, compression=codec)
 
     def _write(self, kind: str, rows: DataFrame, label: str | None) -> None:
         if label and kind not in _WHOLE_KINDS and label == self.last_label():
@@ -211,7 +225,8 @@ class Table:
             retention.claim(self.spark, folder)
             if kind != "delete":
                 partitions = self.partition_by if kind in _WHOLE_KINDS else []
-                self._save(self.schema.conform(rows), f"{folder}/rows", partitions)
+                conformed = self.schema.conform(rows)
+                self._save(conformed, f"{folder}/rows", partitions, self.compression)
             if kind == "upsert":
                 rows = self._scan([f"{folder}/rows"], self.schema.ddl)
             if kind in _RETIRING_KINDS:
