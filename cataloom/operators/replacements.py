@@ -8,6 +8,9 @@ Four things keep the work small, even within a large family of similar products:
    that are still unmatched, so a set with a close partner never meets its distant ones.
 3. Each set's most promising candidate is verified first, and then only those that could beat it.
 4. Both are picked in the tasks that find the candidates, so no other pair is shuffled or stored.
+
+A set has up to hundreds of signatures, which Spark's size estimates do not see. They are joined
+only while those of the unmatched sets are few enough to broadcast; more are searched in blocks.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cataloom.operators.block_search import closest_in_blocks
 from cataloom.operators.selection import product_ids
 from cataloom.operators.similarity import (
     bounded_pairs,
@@ -30,6 +34,9 @@ from cataloom.sources.catalog import Catalog
 
 _HIGHER_THRESHOLDS = (0.9, 0.7)
 
+# A broadcast takes some 200 bytes for each signature.
+_MAX_SIGNATURES = 250_000
+
 
 def replacement_products(before: Catalog, after: Catalog, threshold: float = 0.5) -> DataFrame:
     """``prodid, replacement_id, similarity`` for each product that ``after`` no longer has.
@@ -87,6 +94,26 @@ def _best_matches(
     wanted: DataFrame, offered: DataFrame, sets: DataFrame, level: float
 ) -> DataFrame:
     """The best match of each wanted set that has any at this level of similarity."""
+    # Each two lines of a set's prefix sign, in about three bands of sizes.
+    prefix = F.size("lines") * (1 - level) + 2
+    if wanted.select(F.sum(prefix * prefix * 3 / 2)).first()[0] <= _MAX_SIGNATURES:
+        pairs = _closest_by_signature(wanted, offered, sets, level)
+    else:
+        pairs = closest_in_blocks(wanted, offered, level)
+    return (
+        pairs.where(F.col("similarity") >= level)
+        .groupBy("set_a")
+        .agg(
+            F.expr("min(struct(-similarity, first)).first AS first"),
+            F.expr("max(similarity) AS similarity"),
+        )
+    )
+
+
+def _closest_by_signature(
+    wanted: DataFrame, offered: DataFrame, sets: DataFrame, level: float
+) -> DataFrame:
+    """Verified pairs, among which is the best match of each wanted set that reaches the level."""
     favorites = (
         _candidates(wanted, offered, level)
         .groupBy("set_a")
@@ -106,14 +133,7 @@ def _best_matches(
             .agg(F.max("ceiling").alias("ceiling"))
         )
         verified = verified.unionByName(with_similarity(stage(rivals), sets))
-    return (
-        verified.where(F.col("similarity") >= level)
-        .groupBy("set_a")
-        .agg(
-            F.expr("min(struct(-similarity, first)).first AS first"),
-            F.expr("max(similarity) AS similarity"),
-        )
-    )
+    return verified
 
 
 def _candidates(wanted: DataFrame, offered: DataFrame, level: float, *carried: str) -> DataFrame:

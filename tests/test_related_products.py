@@ -119,6 +119,24 @@ def test_replacements_with_the_plans_for_large_catalogs(spark, near_copies, larg
     assert_best_replacements(spark, near_copies, ("-5", "-8", "-9", "-12", "-13"))
 
 
+def test_sets_with_many_signatures_are_searched_in_blocks(spark, location_of, monkeypatch):
+    random, lines = Random(8), []
+    for family, size in enumerate([1, 2, 3, 30] * 3 + [1500] * 10):
+        for member in range(3):
+            kept = [1, 0.98, 0.93, 0.85, 0.3][family % 5]
+            values = [family if random.random() < kept else 30 + member for _ in range(size)]
+            lines += [(f"P{family}-{member}", "0", str(n), str(v)) for n, v in enumerate(values)]
+    location = location_of(ext_lines=lines, ext_terms=[(str(n), str(n)) for n in range(1500)])
+    monkeypatch.setattr(replacements, "bounded_pairs", lambda *_: pytest.fail("joined signatures"))
+    assert_best_replacements(spark, location, ("-0", "-1"))
+
+
+def test_replacements_do_not_depend_on_the_blocks(spark, near_copies, monkeypatch):
+    monkeypatch.setattr(replacements, "_MAX_SIGNATURES", 0)
+    monkeypatch.setattr("cataloom.operators.block_search._block_count", lambda sets: 3)
+    assert_best_replacements(spark, near_copies, ("-0", "-9", "-13"))
+
+
 def test_a_large_family_stores_and_verifies_few_pairs_for_each_withdrawn_product(
     spark, location_of, monkeypatch
 ):
