@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -31,6 +32,16 @@ def chances_of(network, text):
     return np.exp(network.log_probabilities(batch)[batch.real])
 
 
+def full_batch(counts):
+    """As many windows as a batch holds, of texts of uneven lengths with these symbol counts."""
+    generator = np.random.default_rng(5)
+    bounds = np.cumsum([0, *generator.integers(1, 100, size=400)])
+    symbols = generator.choice(len(counts), bounds[-1], p=counts / counts.sum())
+    batch = next(attention.windows(symbols, bounds, padding=0))
+    assert len(batch.symbols) == attention.WINDOWS_PER_BATCH
+    return batch
+
+
 def plain_score(model, text):
     """A text's log10 probability, one subword at a time and without any batch or mask."""
     vocabulary, symbol_of = model.speller.vocabulary.value, model.speller.symbol_of.value
@@ -112,6 +123,55 @@ def test_gradients_match_finite_differences(network, shift):
         assert (higher - lower) / 2 == pytest.approx((gradient * step[rows]).sum(), rel=1e-4), name
 
 
+@pytest.mark.parametrize(("method", "vectors"), [("log_probabilities", 5), ("gradient", 13)])
+def test_a_batch_needs_few_working_vectors_for_each_prediction(network, method, vectors):
+    batch = full_batch(np.arange(SYMBOLS, 0, -1))
+    tracemalloc.start()
+    try:
+        getattr(network, method)(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak / batch.real.size / network.table[0].nbytes < vectors
+
+
+@pytest.mark.parametrize("symbols", [3, 20_000])
+def test_a_full_batch_gives_what_its_windows_give_a_few_at_a_time(symbols):
+    counts = 1 / np.arange(1, symbols + 1)
+    initial, batch = attention.Network.initial(counts, seed=1), full_batch(counts)
+    network = attention.Network(2 * initial.table.astype(np.float64), initial.class_bounds)
+    chances, summed = [], np.zeros_like(network.table)
+    for start in range(0, len(batch.symbols), 32):
+        few = attention.Windows(*(field[start : start + 32] for field in batch))
+        chances.append(network.log_probabilities(few))
+        rows, gradient = network.gradient(few)
+        summed[rows] += gradient
+    assert np.allclose(network.log_probabilities(batch), np.vstack(chances), rtol=1e-9)
+    rows, gradient = network.gradient(batch)
+    assert len(set(rows)) == len(rows)
+    summed[rows] -= gradient
+    assert np.abs(summed).max() < 1e-9
+
+
+@pytest.mark.parametrize("shift", [-500, -25, 25, 500])
+@pytest.mark.parametrize("name", ["classes", "outputs"])
+def test_predictions_are_the_same_however_far_all_logits_drift(network, name, shift):
+    network = attention.Network(network.table.astype(np.float32), network.class_bounds)
+    text = np.random.default_rng(4).integers(SYMBOLS, size=41)
+    before = chances_of(network, text)
+    getattr(network.weights, name)[:, -1] += shift
+    assert chances_of(network, text) == pytest.approx(before, rel=1e-3)
+
+
+def test_only_the_shared_matrices_take_smaller_steps(network):
+    batch, expected = full_batch(np.arange(SYMBOLS, 0, -1)), network.table.copy()
+    for row, gradient in zip(*network.gradient(batch)):
+        rate = 0.1 if row >= len(expected) - 3 * attention.WIDTH else 1
+        expected[row] -= rate * gradient / math.sqrt(gradient @ gradient + 1)
+    attention.Optimiser(network, np.zeros(len(expected))).learn(batch, rate=1)
+    assert np.allclose(network.table, expected)
+
+
 def test_subword_ids_are_the_vocabularys_own_however_long_the_word():
     vocabulary, chance = load_vocabulary(), random.Random(0)
     words = ["the", "日本\U0001f600", "<|endoftext|>", "ab" * 50_000, "a" * 3001]
